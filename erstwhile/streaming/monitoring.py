@@ -1,0 +1,90 @@
+"""Watching a raw change stream: what breaks the constraints, and what looks like an accident.
+
+Repeats and late changes count however far apart they arrive, so neither job has a watermark, and
+their state grows by a few numbers for every change.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from typing import Any
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from erstwhile.columns import CHANGE_SEQ, CHANGED_AT, DELETE, OP, REASON
+from erstwhile.functions.time import MICROS_PER_MINUTE, floor_to
+from erstwhile.operators import feed
+from erstwhile.operators.constraints import passed, refused
+from erstwhile.operators.rows import latest_per_key, union_all
+from erstwhile.sources.dataset import Dataset
+from erstwhile.sources.store import Store
+from erstwhile.spec import TableSpec
+from erstwhile.streaming.sink import StoreSink
+
+CHANGE_LOG = "change_log"
+QUARANTINE = "quarantine"
+ALARMS = "alarms"
+
+_ALARM_SCHEMA = """
+    minute_start timestamp_ntz, changed_keys bigint, change_count bigint, delete_count bigint,
+    first_change_at timestamp_ntz
+"""
+
+
+class ValidationSink(StoreSink):
+    """Lands each change once: in ``change_log``, or in ``quarantine`` with a ``reason``."""
+
+    stateful_mode = "append"
+
+    def __init__(self, store: Store, spec: TableSpec, schema: StructType) -> None:
+        super().__init__(store)
+        self._spec = spec
+        if not store.release:
+            with_reason = StructType([*schema.fields, StructField(REASON, StringType())])
+            schemas = {CHANGE_LOG: schema, QUARANTINE: with_reason}
+            store.publish({name: Dataset(store.spark, fields) for name, fields in schemas.items()})
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.dropDuplicates([CHANGE_SEQ]).withColumn(REASON, feed.invalid(self._spec))
+
+    def absorb(self, batch: DataFrame, progress: Mapping[str, Any]) -> None:
+        landed = {CHANGE_LOG: passed(batch), QUARANTINE: refused(batch)}
+        self.store.publish({n: self.store.extended(n, rows) for n, rows in landed.items()}, progress)
+
+
+class MassChangeAlarmSink(StoreSink):
+    """Keeps ``alarms``: the minutes in which at least ``min_keys`` distinct keys were written."""
+
+    stateful_mode = "update"
+
+    def __init__(self, store: Store, key: Sequence[str], min_keys: int) -> None:
+        super().__init__(store)
+        self._key, self._min_keys = key, min_keys
+        if not store.release:
+            store.publish({ALARMS: Dataset(store.spark, StructType.fromDDL(_ALARM_SCHEMA))})
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        changes = feed.usable_changes(stream, self._key).withColumn(
+            "minute_start", floor_to(CHANGED_AT, MICROS_PER_MINUTE)
+        )
+        # A stream cannot count distinct values, but it can count first sightings.
+        new_changes = changes.select("minute_start", CHANGE_SEQ, OP, CHANGED_AT)
+        new_keys = changes.select("minute_start", *self._key).dropDuplicates()
+        return (
+            union_all([new_changes.dropDuplicates([CHANGE_SEQ]), new_keys])
+            .groupBy("minute_start")
+            .agg(
+                F.count(self._key[0]).alias("changed_keys"),
+                F.count(CHANGE_SEQ).alias("change_count"),
+                F.count_if(F.col(OP) == DELETE).alias("delete_count"),
+                F.min(CHANGED_AT).alias("first_change_at"),
+            )
+            .where(F.col("changed_keys") >= self._min_keys)
+        )
+
+    def absorb(self, batch: DataFrame, progress: Mapping[str, Any]) -> None:
+        known = self.store.read(ALARMS).unionByName(batch)
+        alarms = latest_per_key(known, ["minute_start"], ["change_count"])
+        self.store.publish({ALARMS: alarms}, progress)
