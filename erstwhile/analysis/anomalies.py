@@ -1,9 +1,9 @@
 """Ranking transactions by how unlike ordinary ones they are.
 
 Each transaction is described by counts that are large after an accident: a forgotten condition
-writes many rows, gives many the same value and leaves others unchanged. The model is the
-distribution of each count over all transactions. A transaction scores the sum over its counts of
-``-ln P(a count at least this large)``, so no labels and no thresholds are needed.
+writes or deletes many rows, gives many the same value and leaves others unchanged. The model is a
+log-normal distribution for each count, fitted to all transactions. A transaction's score is its
+distance above the ordinary in standard deviations, so no labels and no thresholds are needed.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ from erstwhile.table import VersionedTable
 
 SIGNALS = ("changed_keys", "deletes", "unchanged_updates", "same_value_updates", "invalid_rows")
 
+# Without a floor, a single occurrence of something rare would outweigh a write of every row.
+_MIN_SPREAD = 0.5
+
 
 def transaction_profiles(table: VersionedTable, changes: DataFrame) -> DataFrame:
     """For each ``txn_id`` among the usable changes, its ``first_change_at`` and ``SIGNALS``."""
@@ -45,37 +48,26 @@ def transaction_profiles(table: VersionedTable, changes: DataFrame) -> DataFrame
     return profiles.select(TXN_ID, "first_change_at", *SIGNALS)
 
 
-def learn_surprises(profiles: DataFrame) -> DataFrame:
-    """The ``surprise`` of each ``signal`` at each ``magnitude``: at most 64 rows per signal."""
-    observed = [F.struct(F.lit(s).alias("signal"), _magnitude(s).alias("magnitude")) for s in SIGNALS]
-    histogram = profiles.select(F.inline(F.array(*observed))).groupBy("signal", "magnitude").count()
-    signal = Window.partitionBy("signal")
-    this_large = F.sum("count").over(signal.orderBy(F.desc("magnitude")))
-    surprise = F.ln(F.sum("count").over(signal) / this_large)
-    return histogram.select("signal", "magnitude", surprise.alias("surprise"))
-
+def learn_ordinary(profiles: DataFrame) -> DataFrame:
+    """One row with the ``mean`` and ``spread`` of the logarithm of each signal."""
 
-def score_transactions(profiles: DataFrame, model: DataFrame) -> DataFrame:
-    """Add the ``score`` of each transaction, and the ``main_signal`` behind it.
+    def fitted(signal: str) -> Column:
+        spread = F.greatest(F.stddev_pop(F.log1p(signal)), F.lit(_MIN_SPREAD))
+        return F.struct(F.avg(F.log1p(signal)).alias("mean"), spread.alias("spread")).alias(signal)
 
-    A count larger than any that the model has seen is as surprising as the largest it has.
-    """
-    learned = sorted(model.select("signal", "magnitude", "surprise").collect(), reverse=True)
+    return profiles.agg(*map(fitted, SIGNALS))
 
-    def surprise(signal: str) -> Column:
-        steps = [F.when(_magnitude(signal) >= m, value) for s, m, value in learned if s == signal]
-        return F.coalesce(*steps, F.lit(0.0))
 
-    surprises = {signal: surprise(signal) for signal in SIGNALS}
-    named = [F.struct(v.alias("surprise"), F.lit(s).alias("signal")) for s, v in surprises.items()]
-    return profiles.withColumns(
-        {"score": sum(surprises.values()), "main_signal": F.greatest(*named)["signal"]}
-    )
-
-
-def _magnitude(signal: str) -> Column:
-    """The number of binary digits of a count."""
-    return F.when(F.col(signal) > 0, F.length(F.bin(signal))).otherwise(0)
+def score_transactions(profiles: DataFrame, model: DataFrame) -> DataFrame:
+    """Add the ``score`` of each transaction, and the ``main_signal`` behind it."""
+    excesses = {
+        signal: F.greatest((F.log1p(signal) - F.lit(mean)) / spread, F.lit(0.0))
+        for signal, (mean, spread) in model.first().asDict().items()
+    }
+    # Rounding keeps ties tied, whatever the order in which the model's sums were taken.
+    score = F.round(F.sqrt(sum(excess**2 for excess in excesses.values())), 6)
+    named = [F.struct(e.alias("excess"), F.lit(s).alias("signal")) for s, e in excesses.items()]
+    return profiles.withColumns({"score": score, "main_signal": F.greatest(*named)["signal"]})
 
 
 def _with_replaced_values(table: VersionedTable, changes: DataFrame) -> DataFrame:

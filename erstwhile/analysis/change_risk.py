@@ -1,4 +1,9 @@
-"""A model of which rows will change again soon, learned from how they changed before."""
+"""A model of which rows will change again soon, learned from how they changed before.
+
+It is a logistic regression on how often a row has changed and how long it has existed. Bulk
+writes, such as a yearly pay rise, say nothing about a single row and are left out of both the
+features and the outcomes; counting them makes every row look busy.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +12,6 @@ from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,73 +21,91 @@ from erstwhile.functions.time import instant
 from erstwhile.sources.workspace import checkpoint
 from erstwhile.table import VersionedTable
 
-# The features of a row are its numbers of changes within this many days before the cutoff.
-LOOKBACK_DAYS = (90, 365, 730)
+# Changes are counted over each of these numbers of days before the cutoff.
+LOOKBACK_DAYS = (365, 730)
 
 # The model learns from this many consecutive horizons, the last of which ends at the cutoff.
 TRAINING_HORIZONS = 3
 
-_REGULARIZATION = 0.01
+# A bulk write closes at least this many versions, and one in this many of all closed so far.
+BULK_MIN_ROWS = 10
+BULK_ONE_IN = 200
+
+_REGULARIZATION = 0.001
 
 
-def changes_between(start: datetime, end: datetime) -> Column:
+def changes_between(start: datetime, end: datetime, ignoring: Sequence[datetime] = ()) -> Column:
     """Aggregate over versions: how many were closed after ``start`` and by ``end``."""
-    closed_then = (F.col(VALID_TO) > instant(start)) & (F.col(VALID_TO) <= instant(end))
-    return F.count_if(~F.col(IS_CURRENT) & closed_then)
+    closed_at = F.col(VALID_TO)
+    in_range = (closed_at > instant(start)) & (closed_at <= instant(end))
+    return F.count_if(~F.col(IS_CURRENT) & in_range & ~closed_at.isin([*map(instant, ignoring)]))
 
 
 def train(table: VersionedTable, cutoff: datetime, horizon: timedelta) -> DataFrame:
-    """Fit a logistic model on outcomes known at ``cutoff``: one row, ``intercept`` and ``weights``.
+    """Fit the model on what was known at ``cutoff``.
 
-    Weights cannot be negative: a bulk write that touched every row of one training horizon must
-    not teach the model that busy rows are quiet.
+    The result is one row: ``intercept``, ``weights`` and the instants of the ``bulk_writes``.
     """
+    bulk_writes = _bulk_writes(table, cutoff)
     cutoffs = [cutoff - horizon * n for n in range(1, TRAINING_HORIZONS + 1)]
-    examples = _examples(table, cutoff, cutoffs, horizon).select("counts", "label")
+    examples = _examples(table, cutoffs, horizon, bulk_writes).select("counts", "label")
 
     # One example of each outcome keeps the fit defined on a table with little or no history.
     outcome = F.col("id")
     smoothing = table.spark.range(2).select(
-        F.array_repeat(outcome, len(LOOKBACK_DAYS)), outcome.cast("double")
+        F.array_repeat(outcome, len(LOOKBACK_DAYS) + 1), outcome.cast("double")
     )
-    weighted = examples.union(smoothing).groupBy("counts", "label").count()
+    # Equal examples are merged, which leaves the iterations of the fit very little to read.
+    weighted = checkpoint(examples.union(smoothing).groupBy("counts", "label").count())
     features = array_to_vector(F.transform("counts", lambda count: F.log1p(count)))
-    fitted = LogisticRegression(
-        weightCol="count",
-        regParam=_REGULARIZATION,
-        tol=1e-4,
-        lowerBoundsOnCoefficients=Matrices.dense(1, len(LOOKBACK_DAYS), [0.0] * len(LOOKBACK_DAYS)),
-    ).fit(checkpoint(weighted).withColumn("features", features))
+    regression = LogisticRegression(weightCol="count", regParam=_REGULARIZATION, tol=1e-4)
+    fitted = regression.fit(weighted.withColumn("features", features))
     return table.spark.range(1).select(
         F.lit(fitted.intercept).alias("intercept"),
         F.lit(fitted.coefficients.toArray().tolist()).alias("weights"),
+        F.array(*map(instant, bulk_writes)).cast("array<timestamp_ntz>").alias("bulk_writes"),
     )
 
 
 def score(table: VersionedTable, model: DataFrame, cutoff: datetime) -> DataFrame:
     """The ``risk`` of each key alive at ``cutoff``, from what was known then."""
-    intercept, weights = model.select("intercept", "weights").first()
+    intercept, weights, bulk_writes = model.select("intercept", "weights", "bulk_writes").first()
     terms = (weight * F.log1p(F.col("counts")[place]) for place, weight in enumerate(weights))
     risk = 1 / (1 + F.exp(-sum(terms, F.lit(intercept))))
-    return _examples(table, cutoff, [cutoff], timedelta()).select(*table.key, risk.alias("risk"))
+    examples = _examples(table, [cutoff], timedelta(), bulk_writes)
+    return examples.select(*table.key, risk.alias("risk"))
+
+
+def _bulk_writes(table: VersionedTable, cutoff: datetime) -> list[datetime]:
+    """The instants of the bulk writes up to ``cutoff``; there are ``BULK_ONE_IN`` at most."""
+    history = table.history_data.ending_within(None, cutoff)
+    known = history.where(F.greatest(VALID_FROM, VALID_TO) <= instant(cutoff))
+    least = F.greatest(known.agg(F.count("*")).scalar() / BULK_ONE_IN, F.lit(BULK_MIN_ROWS))
+    bulk = known.groupBy(VALID_TO).count().where(F.col("count") >= least)
+    return sorted(row[VALID_TO] for row in bulk.collect())
 
 
 def _examples(
-    table: VersionedTable, known_at: datetime, cutoffs: Sequence[datetime], horizon: timedelta
+    table: VersionedTable,
+    cutoffs: Sequence[datetime],
+    horizon: timedelta,
+    bulk_writes: Sequence[datetime],
 ) -> DataFrame:
     """For each cutoff and key alive at it, the ``counts`` before and the ``label`` after."""
 
     def example(cutoff: datetime) -> Column:
-        counts = [changes_between(cutoff - timedelta(days), cutoff) for days in LOOKBACK_DAYS]
+        changes = [changes_between(cutoff - timedelta(n), cutoff, bulk_writes) for n in LOOKBACK_DAYS]
+        age = F.datediff(instant(cutoff).cast("date"), F.min(VALID_FROM).cast("date"))
+        changed_next = changes_between(cutoff, cutoff + horizon, bulk_writes) > 0
         return F.struct(
             F.bool_or(alive_at(cutoff)).alias("alive"),
-            F.array(*counts).alias("counts"),
-            (changes_between(cutoff, cutoff + horizon) > 0).cast("double").alias("label"),
+            F.array(*changes, F.least(age, F.lit(max(LOOKBACK_DAYS)))).alias("counts"),
+            changed_next.cast("double").alias("label"),
         )
 
     return (
-        table.versions(min(cutoffs) - timedelta(max(LOOKBACK_DAYS)))
-        .where(F.col(VALID_FROM) <= instant(known_at))
+        table.versions()
+        .where(F.col(VALID_FROM) <= instant(max(cutoffs) + horizon))
         .groupBy(*table.key)
         .agg(F.array(*map(example, cutoffs)).alias("_examples"))
         .select(*table.key, F.inline("_examples"))

@@ -19,7 +19,7 @@ from erstwhile.functions.checksums import value_text
 from erstwhile.functions.logic import comparable, first_label
 from erstwhile.functions.periods import alive_at, has_duration
 from erstwhile.functions.time import Instant, instant, is_closed
-from erstwhile.operators.joins import skew_join
+from erstwhile.operators.joins import splittable_join
 from erstwhile.operators.ordering import Ordered, total
 from erstwhile.operators.rows import top_ranked, union_all
 from erstwhile.sources.workspace import checkpoint
@@ -36,7 +36,7 @@ def change_log(table: VersionedTable) -> DataFrame:
     moment = [*table.key, CHANGED_AT]
     endings = _boundaries(table).where(F.col("ended") > 0)
     started = distinct_versions(table).withColumnRenamed(VALID_FROM, CHANGED_AT)
-    upserts = skew_join(started, endings, moment, "left").withColumn(
+    upserts = splittable_join(started, endings, moment, "left").withColumn(
         OP, F.when(F.col("ended").isNull(), INSERT).otherwise(UPDATE)
     )
     deletes = endings.where((F.col("started") == 0) & is_closed(CHANGED_AT))
@@ -87,7 +87,7 @@ def snapshot_differences(table: VersionedTable, before: Instant, after: Instant)
     change_type = first_label({"added": ~was, "removed": ~is_now, "changed": F.lit(True)})
     keys = alive.groupBy(*table.key).agg(*flags)
     keys = keys.select(*table.key, change_type.alias("change_type"))
-    differences = skew_join(one_sided, keys, table.key)
+    differences = splittable_join(one_sided, keys, table.key)
     return differences.select(*table.key, "side", "change_type", *table.data_columns)
 
 

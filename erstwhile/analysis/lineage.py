@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erstwhile.functions.logic import holds
-from erstwhile.operators.joins import skew_join
+from erstwhile.operators.joins import salted_join, splittable_join
 from erstwhile.sources.workspace import materialize
 
 
@@ -34,20 +36,20 @@ def chain_roots(rows: DataFrame, node: str, link: str, is_root: Column) -> DataF
         # Trails to a root have no holes, so a pass that completes none leaves none to complete.
         if remaining == 0 or rooted == rooted_before:
             break
-        inner, rooted_before = _advance(inner, inner), rooted
+        inner, rooted_before = _advance(inner, inner, splittable_join), rooted
 
-    found = _advance(pointers, inner.where("rooted")).select(
+    found = _advance(pointers, inner.where("rooted"), salted_join).select(
         F.col("node").alias(node), F.col("target").alias("root_id"), "hops"
     )
     return rows.select(node).join(found, node, "left")
 
 
-def _advance(pointers: DataFrame, onward: DataFrame) -> DataFrame:
+def _advance(pointers: DataFrame, onward: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
     """Extend each unrooted pointer by that of its target, dropping those that lead nowhere."""
     next_hop = onward.select(
         F.col("node").alias("target"), F.struct("target", "hops", "rooted").alias("next")
     )
-    advanced = skew_join(pointers.where(~F.col("rooted")), next_hop, ["target"]).select(
+    advanced = join(pointers.where(~F.col("rooted")), next_hop, ["target"]).select(
         "node", "next.target", (F.col("hops") + F.col("next.hops")).alias("hops"), "next.rooted"
     )
     return pointers.where("rooted").union(advanced)

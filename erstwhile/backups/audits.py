@@ -9,16 +9,17 @@ from erstwhile.backups.records import (
     RECORD_ORDER,
     TRANSACTION,
     commits,
+    large_transactions,
     log_records,
     records_of,
     writes_a_row,
 )
 from erstwhile.columns import COMMIT, DELETE, OP, ROLLBACK, WRITES
-from erstwhile.functions.checksums import checksum
+from erstwhile.functions.checksums import checksum, row_crc
 from erstwhile.functions.logic import every_label, first_label, holds
 from erstwhile.functions.time import Instant, instant
 from erstwhile.operators.intervals import interval_gaps
-from erstwhile.operators.joins import overlap_join, skew_join
+from erstwhile.operators.joins import overlap_join, salted_join, splittable_join
 from erstwhile.operators.ordering import Ordered, lowest
 from erstwhile.operators.rows import union_all
 from erstwhile.plans.chains import of_kind, regular_logs
@@ -122,7 +123,7 @@ def log_gaps(manifest: DataFrame) -> DataFrame:
         .union(spans.select("dataset_id", "last_seq", F.lit(_LARGEST_SEQ)))
     )
     gaps = interval_gaps(covered, _DATASET, ("from_seq", "to_seq"))
-    gaps = checkpoint(skew_join(gaps, spans, _DATASET, "left_semi"))
+    gaps = checkpoint(splittable_join(gaps, spans, _DATASET, "left_semi"))
     following = _with_next_snapshot(gaps, manifest, F.col("gap_to"))
     return following.select(*gaps.columns, F.col("snapshot.backup_id").alias("resume_backup_id"))
 
@@ -139,7 +140,7 @@ def mark_obsolete(manifest: DataFrame, window_start: Instant) -> DataFrame:
         .groupBy("dataset_id")
         .agg(F.max("to_seq").alias("anchor_seq"))
     )
-    backups = skew_join(manifest, anchors, _DATASET, "left")
+    backups = splittable_join(manifest, anchors, _DATASET, "left")
     bases = (
         of_kind(backups, DIFF)
         .where(F.col("to_seq") > F.col("anchor_seq"))
@@ -163,7 +164,7 @@ def diff_log_mismatches(manifest: DataFrame, records: DataFrame) -> DataFrame:
     row = ["diff_id", "base_id", "row_key"]
 
     in_diff = records_of(writes, diffs.withColumn("backup_id", F.col("diff_id")))
-    in_logs = _logged_for_diffs(diffs, log_records(records, manifest))
+    in_logs = _logged_for_diffs(diffs, manifest, records)
     touched = (
         union_all(
             [in_diff.select(*row, record.alias("diff")), in_logs.select(*row, record.alias("log"))]
@@ -190,7 +191,7 @@ def diff_log_mismatches(manifest: DataFrame, records: DataFrame) -> DataFrame:
         }
     )
     return (
-        skew_join(touched, in_base, ["base_id", "row_key"], "left")
+        splittable_join(touched, in_base, ["base_id", "row_key"], "left")
         .withColumns({"diff": restored("diff"), "log": restored("log")})
         .select(
             "diff_id",
@@ -212,18 +213,18 @@ def _checkable_diffs(manifest: DataFrame) -> DataFrame:
         {"backup_id": "diff_id", "to_seq": "diff_seq"}
     )
     return (
-        skew_join(skew_join(diffs, bases, ["base_id"]), logged, _DATASET)
+        splittable_join(splittable_join(diffs, bases, ["base_id"]), logged, _DATASET)
         .where(F.col("logged_seq") > F.col("diff_seq"))
         .select("dataset_id", "diff_id", "base_id", "base_seq", "diff_seq")
     )
 
 
-def _logged_for_diffs(diffs: DataFrame, logged: DataFrame) -> DataFrame:
+def _logged_for_diffs(diffs: DataFrame, manifest: DataFrame, records: DataFrame) -> DataFrame:
     """Pair each diff with the writes logged after its base and committed by its own position."""
+    logged, large = log_records(records, manifest), large_transactions(records)
+    committed = salted_join(logged.where(writes_a_row()), commits(logged), TRANSACTION, hot=large)
     committed = checkpoint(
-        skew_join(logged.where(writes_a_row()), commits(logged), TRANSACTION).select(
-            "dataset_id", "row_key", *RECORD_ORDER, OP, "payload", "commit_seq"
-        )
+        committed.select("dataset_id", "row_key", *RECORD_ORDER, OP, "payload", "commit_seq")
     )
     seq, commit_seq, base_seq, diff_seq = map(F.col, ("seq", "commit_seq", "base_seq", "diff_seq"))
     pairs = overlap_join(committed, diffs, _DATASET, (seq, commit_seq), (base_seq, diff_seq))
@@ -234,7 +235,7 @@ def _found_in_files(files: DataFrame, records: DataFrame) -> DataFrame:
     """Each file with the ``found_rows`` and ``found_checksum`` of its records."""
     found = records.groupBy("file_id").agg(
         F.count("*").alias("found_rows"),
-        checksum(records.select(OP, "row_key", "payload").schema).alias("found_checksum"),
+        checksum(row_crc(records.select(OP, "row_key", "payload").schema)).alias("found_checksum"),
     )
     zeros = {name: F.coalesce(name, F.lit(0)) for name in ("found_rows", "found_checksum")}
     return files.join(found, "file_id", "left").withColumns(zeros)

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from erstwhile.functions.checksums import checksum
+from erstwhile.functions.checksums import checksum, row_crc
 from erstwhile.functions.logic import every_label
 from erstwhile.operators.constraints import lacks_key
 from erstwhile.sources.workspace import COMPRESSION
@@ -20,13 +20,14 @@ class Fingerprint(NamedTuple):
 
 
 def fingerprint(rows: DataFrame) -> Fingerprint:
-    return Fingerprint(*map(int, rows.agg(*_figures(rows)).first()))
+    return Fingerprint(*map(int, _with_crc(rows).agg(*_figures()).first()))
 
 
 def write_fingerprinted(rows: DataFrame, path: str) -> Fingerprint:
     """Write ``rows`` compressed to a new folder, taking their fingerprint in the same pass."""
     observed = Observation()
-    rows.observe(observed, *_figures(rows)).write.parquet(path, compression=COMPRESSION)
+    watched = _with_crc(rows).observe(observed, *_figures()).drop("_crc")
+    watched.write.parquet(path, compression=COMPRESSION)
     return Fingerprint(**{name: int(value) for name, value in observed.get.items()})
 
 
@@ -38,7 +39,7 @@ def fingerprint_errors(rows: DataFrame, expected: Fingerprint) -> DataFrame:
             for name, value in expected._asdict().items()
         }
     )
-    found = rows.agg(*_figures(rows))
+    found = _with_crc(rows).agg(*_figures())
     return found.select(F.explode(problems).alias("problem"), F.lit(1).alias("occurrences"))
 
 
@@ -58,5 +59,9 @@ def restore_errors(rows: DataFrame, key: Sequence[str], expected: Fingerprint) -
     return key_errors(rows, key).union(fingerprint_errors(rows, expected))
 
 
-def _figures(rows: DataFrame) -> list[Column]:
-    return [F.count("*").alias("row_count"), checksum(rows.schema).alias("checksum")]
+def _with_crc(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_crc", row_crc(rows.schema))
+
+
+def _figures() -> list[Column]:
+    return [F.count("*").alias("row_count"), checksum(F.col("_crc")).alias("checksum")]

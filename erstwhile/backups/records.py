@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erstwhile.columns import COMMIT, DELETE, OP, TXN_ID, WRITES
-from erstwhile.operators.joins import skew_join
+from erstwhile.operators.hot_keys import HotKeys
+from erstwhile.operators.joins import salted_join
 from erstwhile.operators.rows import latest_per_key
 from erstwhile.plans.chains import regular_logs
 
@@ -21,9 +22,12 @@ def writes_a_row() -> Column:
     return F.col(OP).isin(*WRITES) & F.col("row_key").isNotNull()
 
 
-def records_of(records: DataFrame, backups: DataFrame) -> DataFrame:
-    """The records of ``backups``, each with the columns of its backup."""
-    return skew_join(records, backups, ["backup_id"])
+def records_of(records: DataFrame, backups: DataFrame, large: HotKeys | None = None) -> DataFrame:
+    """The records of ``backups``, each with the columns of its backup.
+
+    Pass the ``large`` backups if they have been measured already.
+    """
+    return salted_join(records, backups, ["backup_id"], hot=large)
 
 
 def log_records(records: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -32,6 +36,11 @@ def log_records(records: DataFrame, manifest: DataFrame) -> DataFrame:
     return records_of(records.where(F.col(TXN_ID).isNotNull()), logs)
 
 
+def large_transactions(records: DataFrame) -> HotKeys:
+    """The transactions that a join must spread over several tasks."""
+    return HotKeys.measure(records.where(F.col(TXN_ID).isNotNull()), [TXN_ID])
+
+
 def commits(logged: DataFrame) -> DataFrame:
     """Each transaction that commits among the ``logged`` records, with its first ``commit_seq``."""
     ends = logged.where(F.col(OP) == COMMIT)

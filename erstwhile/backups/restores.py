@@ -14,11 +14,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erstwhile.backups.records import records_of, surviving_rows, writes_a_row
+from erstwhile.backups.records import large_transactions, records_of, surviving_rows, writes_a_row
 from erstwhile.columns import COMMIT, OP, ROLLBACK, TXN_ID
 from erstwhile.functions.logic import holds
 from erstwhile.functions.time import Instant, instant
-from erstwhile.operators.joins import skew_join
+from erstwhile.operators.hot_keys import HotKeys
+from erstwhile.operators.joins import salted_join, splittable_join
 from erstwhile.operators.rows import union_all
 from erstwhile.plans import chains
 from erstwhile.plans.chains import newest, of_kind, oldest, regular_logs
@@ -75,7 +76,7 @@ def recover_to_instant(manifest: DataFrame, records: DataFrame, target: Instant)
     fulls = newest(of_kind(manifest, FULL).where(F.col("taken_at") <= target))
     steps = checkpoint(applied_steps(chains.log_chains(fulls, regular_logs(manifest))))
     reached = steps.groupBy("dataset_id").agg((F.max("taken_at") >= target).alias("target_reached"))
-    steps = materialize(skew_join(steps, reached, ["dataset_id"]))
+    steps = materialize(splittable_join(steps, reached, ["dataset_id"]))
     in_time = records.where((F.col(OP) != COMMIT) | (F.col("logged_at") <= target))
     return _recover(steps, in_time, reached.columns)
 
@@ -98,7 +99,7 @@ def replay_without_recovery(manifest: DataFrame, records: DataFrame) -> Restored
     stored, logged, ends = _split_records(steps, records, table, "base_position")
     outcomes = ends.groupBy(*table, TXN_ID).agg(F.max(F.col(OP) == ROLLBACK).alias("rolled_back"))
     replayed = (
-        skew_join(logged, outcomes, [*table, TXN_ID], "left")
+        salted_join(logged, outcomes, [*table, TXN_ID], "left", large_transactions(records))
         .where(~holds(F.col("rolled_back")))
         .withColumn("is_pending", F.col("rolled_back").isNull())
     )
@@ -111,7 +112,7 @@ def _follow_logs(bases: DataFrame, manifest: DataFrame) -> tuple[DataFrame, Data
     steps = checkpoint(chains.log_chains(bases, regular_logs(manifest)))
     ends = chains.chain_ends(steps)
     positions = ends.select("dataset_id", "restored_seq")
-    applied = materialize(skew_join(applied_steps(steps), positions, ["dataset_id"]))
+    applied = materialize(splittable_join(applied_steps(steps), positions, ["dataset_id"]))
     return applied, ends.where(F.col("problem").isNotNull())
 
 
@@ -122,7 +123,7 @@ def _recover(
     stored, logged, ends = _split_records(steps, records, table, replay_after)
     transaction = [*table, TXN_ID]
     committed = ends.where(F.col(OP) == COMMIT).select(*transaction).distinct()
-    kept = skew_join(logged, committed, transaction, "left_semi")
+    kept = salted_join(logged, committed, transaction, "left_semi", large_transactions(records))
     return surviving_rows(union_all([stored, kept]), table)
 
 
@@ -136,9 +137,9 @@ def _split_records(
     """
     snapshots = of_kind(steps, FULL, DIFF).select("backup_id", *table)
     logs = of_kind(steps, LOG).select("backup_id", *table, replay_after)
-    writes = records.where(writes_a_row())
+    writes, large = records.where(writes_a_row()), HotKeys.measure(records, ["backup_id"])
     return (
-        records_of(writes, snapshots),
-        records_of(writes, logs).where(F.col("seq") > F.col(replay_after)),
-        records_of(records.where(F.col(OP).isin(COMMIT, ROLLBACK)), logs),
+        records_of(writes, snapshots, large),
+        records_of(writes, logs, large).where(F.col("seq") > F.col(replay_after)),
+        records_of(records.where(F.col(OP).isin(COMMIT, ROLLBACK)), logs, large),
     )

@@ -34,11 +34,15 @@ def value_text(value: Column, data_type: T.DataType) -> Column:
     return value.cast("string")
 
 
-def checksum(fields: Iterable[T.StructField]) -> Column:
-    """Aggregate: the sum over rows of the CRC-32 of ``fields`` joined by ``|``; 0 for no rows.
+def row_crc(fields: Iterable[T.StructField]) -> Column:
+    """The unsigned CRC-32 of ``fields`` as UTF-8 text, joined by ``|``."""
+    texts = [F.coalesce(value_text(F.col(f.name), f.dataType), F.lit(NULL_TEXT)) for f in fields]
+    return F.crc32(F.concat_ws(SEPARATOR, *texts).cast("binary"))
+
 
-    The sum is a ``decimal(38,0)`` because a long overflows after two billion rows.
+def checksum(crc: Column) -> Column:
+    """Aggregate: the sum of ``row_crc`` values; 0 for no rows.
+
+    The sum is a ``decimal(38,0)`` because a long can overflow after two billion rows.
     """
-    texts = [F.coalesce(value_text(F.col(f.name), f.dataType), F.lit(NULL_TEXT)) for f in fields]
-    total = F.sum(F.crc32(F.concat_ws(SEPARATOR, *texts).cast("binary")).cast("decimal(18,0)"))
-    return F.coalesce(total, F.lit(0)).cast("decimal(38,0)")
+    return F.coalesce(F.sum(crc.cast("decimal(18,0)")), F.lit(0)).cast("decimal(38,0)")

@@ -12,7 +12,7 @@ from erstwhile.functions.logic import first_label
 from erstwhile.jobs.common import INCIDENT, WRITE_TIME, listing, printed
 from erstwhile.jobs.registry import job
 from erstwhile.operators import reads, repair, writes
-from erstwhile.operators.joins import skew_join
+from erstwhile.operators.joins import salted_join
 from erstwhile.operators.rows import union_labelled
 from erstwhile.operators.versioning import switch_off, switch_on_reporting
 from erstwhile.sources.table_store import TableStore
@@ -64,7 +64,7 @@ def incident_repair_erase_history(
     table = store.save(table, violations=violations)
 
     outcome = first_label({"blocked": blocked, "repaired": ~blocked, "untouched": F.lit(True)})
-    versions = skew_join(listing(table), candidates.select(*table.key, blocked), table.key, "left")
+    versions = salted_join(listing(table), candidates.select(*table.key, blocked), table.key, "left")
     return versions.withColumn("outcome", outcome).drop("blocked")
 
 

@@ -16,7 +16,6 @@ from erstwhile.operators import feed
 from erstwhile.operators.constraints import passed, refused
 from erstwhile.sources.table_store import TableStore
 from erstwhile.sources.tables import EMPLOYEE, read_table, read_versioned, schema_of
-from erstwhile.sources.workspace import checkpoint
 from erstwhile.streaming.versioning import finished_loads, load_month, pending_months, seed_table
 
 
@@ -33,10 +32,8 @@ def versioned_table_build(
     the dataset ``quarantine``. History is stored under ``history_dir`` if that is given. Returns
     every version, read from the stored table.
     """
-    screened = _screened_feed(spark, data_dir)
-    table = feed.apply_changes(empty_employee_table(spark), passed(screened))
     store = TableStore(spark, output_dir, history_dir)
-    return listing(store.save(table, quarantine=refused(screened).distinct()))
+    return listing(_merge_feed(empty_employee_table(spark), data_dir, store))
 
 
 @job
@@ -49,11 +46,7 @@ def change_feed_merge(
     ``quarantine``. Returns every version of the merged table.
     """
     table = read_versioned(spark, data_dir, "employee")
-    screened = _screened_feed(spark, data_dir)
-    screened = checkpoint(feed.refuse_late(screened, feed.past_writes(table), table.key))
-    merged = feed.apply_changes(table, passed(screened))
-    store = TableStore(spark, output_dir)
-    return listing(store.save(merged, quarantine=refused(screened).distinct()))
+    return listing(_merge_feed(table, data_dir, TableStore(spark, output_dir)))
 
 
 @job
@@ -83,6 +76,8 @@ def feed_state_as_of(
     return printed(state.select(*schema_of("employee").names, was_known.alias("was_known")))
 
 
-def _screened_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    changes = read_table(spark, data_dir, "employee_changes")
-    return changes.withColumn(REASON, feed.invalid(EMPLOYEE))
+def _merge_feed(table: VersionedTable, data_dir: str, store: TableStore) -> VersionedTable:
+    changes = read_table(table.spark, data_dir, "employee_changes")
+    screened = changes.withColumn(REASON, feed.invalid(table.spec))
+    merged, applied = feed.apply_changes(table, passed(screened))
+    return store.save(merged, quarantine=refused(screened).distinct().union(refused(applied)))

@@ -59,6 +59,6 @@ def suspicious_transactions(
     table, store = read_versioned(spark, data_dir, "employee"), Store(spark, output_dir)
     changes = usable_employee_changes(spark, data_dir)
     profiles = checkpoint(anomalies.transaction_profiles(table, changes))
-    model = store.write("model", anomalies.learn_surprises(profiles))
+    model = store.write("model", anomalies.learn_ordinary(profiles))
     store.publish({"model": model, "scores": anomalies.score_transactions(profiles, model.rows)})
     return top_ranked(store.read("scores"), [F.desc("score"), F.desc("changed_keys"), TXN_ID], count)

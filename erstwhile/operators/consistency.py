@@ -15,13 +15,18 @@ from erstwhile.columns import IS_CURRENT, PERIOD, REASON, VALID_FROM, VALID_TO
 from erstwhile.functions.logic import every_label, first_label, holds
 from erstwhile.functions.periods import has_duration
 from erstwhile.functions.time import Instant, instant
-from erstwhile.operators.constraints import passed, refused
-from erstwhile.operators.joins import skew_join
+from erstwhile.operators.joins import salted_join
 from erstwhile.operators.ordering import Ordered, highest
 from erstwhile.operators.rows import union_all
 from erstwhile.sources.workspace import checkpoint
 from erstwhile.table import VersionedTable
 
+# Why a history row is dropped.
+NO_DURATION = "no_duration"
+TOO_RECENT = "too_recent"
+REPEATED = "repeated"
+RIVAL = "rival"
+
 
 class MendedHistory(NamedTuple):
     """History rows that were ``kept``, with ``was_cut``, and ``dropped``, with a ``reason``."""
@@ -70,48 +75,44 @@ def mend_history(table: VersionedTable, now: Instant) -> MendedHistory:
     rows that start together the longest is kept, and each is cut off where the next begins.
     Equal dropped rows may be reported as one; ``dropped_rows`` says how many it stands for.
     """
-    key, limit = table.key, F.col("_limit")
+    key, start = table.key, [*table.key, VALID_FROM]
+    row = F.struct(VALID_TO, *table.data_columns).alias("_row")
+    candidates = table.history.where(has_duration()).select(*start, row)
+    # A limit has no start, which sorts it ahead of the key's history.
     limits = table.current.select(*key, F.col(VALID_FROM).alias("_limit"))
-    reason = first_label({"no_duration": ~has_duration(), "too_recent": F.col(VALID_FROM) >= limit})
-    screened = checkpoint(
-        skew_join(table.history, limits, key, "left")
-        .withColumn("_limit", F.coalesce(limit, instant(now)))
-        .withColumn(REASON, reason)
-    )
-    candidates = passed(screened).select(
-        *key, VALID_FROM, F.struct(VALID_TO, *table.data_columns, limit).alias("_row")
-    )
-    starts = Ordered.grouped(
-        candidates, key, [VALID_FROM], _best=F.max("_row"), _rivals=F.count("*")
+    rivalry = {"_best": F.max("_row"), "_rivals": F.count("*"), "_limit": F.max("_limit")}
+    starts = checkpoint(
+        Ordered.grouped(union_all([limits, candidates]), key, [VALID_FROM], **rivalry)
+        .following(_next_start=VALID_FROM)
+        .before(_limit=highest("_limit"))
+        .rows.withColumn("_limit", F.coalesce("_limit", instant(now)))
     )
-    starts = checkpoint(starts.following(_next_start=VALID_FROM).rows)
 
-    new_end = F.least(VALID_TO, limit, "_next_start")
+    in_time = F.col(VALID_FROM) < F.col("_limit")
+    new_end = F.least(VALID_TO, "_limit", "_next_start")
     kept = (
-        starts.select(*key, VALID_FROM, "_next_start", "_best.*")
+        starts.where(in_time)
+        .select("*", "_best.*")
         .withColumns({"was_cut": new_end < F.col(VALID_TO), VALID_TO: new_end})
         .select(*table.schema.names, "was_cut")
     )
-    unfit = refused(screened).withColumn("dropped_rows", F.lit(1))
-    dropped = union_all([unfit, _losing_rivals(candidates, starts, [*key, VALID_FROM])])
-    return MendedHistory(kept, dropped.select(*table.schema.names, REASON, "dropped_rows"))
 
-
-def _losing_rivals(candidates: DataFrame, starts: DataFrame, start_key: list[str]) -> DataFrame:
-    contested = starts.where(F.col("_rivals") > 1).select(*start_key, "_best")
-    is_best = F.col("_is_best")
-    return (
-        skew_join(candidates, contested, start_key)
-        .groupBy(*start_key, "_row", (F.col("_row") == F.col("_best")).alias("_is_best"))
+    losses = starts.where(~in_time | (F.col("_rivals") > 1))
+    reason = first_label(
+        {TOO_RECENT: ~in_time, REPEATED: F.col("_row") == F.col("_best"), RIVAL: F.lit(True)}
+    )
+    lost = (
+        salted_join(candidates, losses, start)
+        .groupBy(*start, "_row", reason.alias(REASON))
         .count()
-        .select(
-            *start_key,
-            "_row.*",
-            F.when(is_best, "repeated").otherwise("rival").alias(REASON),
-            (F.col("count") - is_best.cast("int")).alias("dropped_rows"),
-        )
+        .withColumn("dropped_rows", F.col("count") - (F.col(REASON) == REPEATED).cast("int"))
         .where(F.col("dropped_rows") > 0)
+        .select("*", "_row.*")
     )
+    timeless = table.history.where(~has_duration())
+    timeless = timeless.withColumns({REASON: F.lit(NO_DURATION), "dropped_rows": F.lit(1)})
+    dropped = union_all([timeless, lost]).select(*table.schema.names, REASON, "dropped_rows")
+    return MendedHistory(kept, dropped)
 
 
 def _periods(table: VersionedTable) -> DataFrame:

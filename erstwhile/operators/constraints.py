@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from erstwhile.columns import REASON
 from erstwhile.errors import ConstraintError
 from erstwhile.functions.logic import any_of, first_label
-from erstwhile.operators.joins import skew_join
-from erstwhile.operators.rows import repeated_keys
+from erstwhile.operators.joins import salted_join
+from erstwhile.operators.rows import repeated_keys, some_rows
 from erstwhile.spec import TableSpec
 
 NO_KEY = "no_key"
@@ -55,7 +55,7 @@ def enforced(spec: TableSpec, name: str, value: Column) -> Column:
 def require_primary_key(rows: DataFrame, key: Sequence[str]) -> None:
     """Refuse rows whose key is null or repeated."""
     counted = rows.groupBy(*key).agg(F.count("*").alias("occurrences"))
-    if faults := counted.where((F.col("occurrences") > 1) | lacks_key(key)).take(1):
+    if faults := some_rows(counted.where((F.col("occurrences") > 1) | lacks_key(key))):
         raise ConstraintError(f"the primary key is null or repeated: {faults[0].asDict()}")
 
 
@@ -73,7 +73,7 @@ def constraint_violations(rows: DataFrame, spec: TableSpec, row_id: str) -> Data
             measured.cast("long").alias("measured"),
         )
 
-    shared = skew_join(rows.select(row_id, *spec.key), repeated_keys(rows, spec.key), spec.key)
+    shared = salted_join(rows.select(row_id, *spec.key), repeated_keys(rows, spec.key), spec.key)
     key_finding = finding(",".join(spec.key), REPEATED_KEY, F.col("occurrences"))
     found = shared.select(row_id, F.inline(F.array(key_finding)))
     findings = [
@@ -112,7 +112,7 @@ def refuse_repeated_keys(screened: DataFrame, key: Sequence[str]) -> DataFrame:
 def refuse_superseded(screened: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """Of the rows that passed so far, keep for each key only the last in unique ``order``."""
     newest = passed(screened).groupBy(*key).agg(F.max(order).alias("_newest"))
-    joined = skew_join(screened, newest, key, "left")
+    joined = salted_join(screened, newest, key, "left")
     return refuse(joined, F.col(order) < F.col("_newest"), SUPERSEDED).select(*screened.columns)
 
 
@@ -129,5 +129,5 @@ def refused(screened: DataFrame) -> DataFrame:
 def _refuse_keys(
     screened: DataFrame, listed: DataFrame, key: Sequence[str], reason: str
 ) -> DataFrame:
-    joined = skew_join(screened, listed.select(*key, F.lit(True).alias("_listed")), key, "left")
+    joined = salted_join(screened, listed.select(*key, F.lit(True).alias("_listed")), key, "left")
     return refuse(joined, F.col("_listed"), reason).select(*screened.columns)

@@ -15,6 +15,7 @@ from erstwhile.columns import PERIOD
 from erstwhile.errors import ConstraintError, SchemaError
 from erstwhile.functions.periods import has_duration
 from erstwhile.functions.time import truncate
+from erstwhile.operators.rows import some_rows
 from erstwhile.sources.dataset import Dataset
 from erstwhile.table import VersionedTable
 
@@ -32,7 +33,7 @@ def alter_column(
     unfit = ~value.try_cast(data_type).try_cast(table.schema[name].dataType).eqNullSafe(value)
     if not nullable:
         unfit |= value.isNull()
-    if examples := table.versions().select(name).where(unfit).take(1):
+    if examples := some_rows(table.versions().select(name).where(unfit)):
         raise ConstraintError(f"{name} cannot become {data_type}: it holds {examples[0][0]!r}")
     others = tuple(column for column in table.spec.not_null if column != name)
     return _reshape(

@@ -19,6 +19,7 @@ from erstwhile.columns import (
     DELETE,
     INSERT,
     OP,
+    PERIOD,
     REASON,
     RECEIVED_AT,
     VALID_FROM,
@@ -28,9 +29,7 @@ from erstwhile.columns import (
 from erstwhile.functions.logic import first_label, holds
 from erstwhile.functions.time import Instant, instant, is_closed
 from erstwhile.operators import constraints
-from erstwhile.operators.constraints import passed, refuse, refused
-from erstwhile.operators.joins import skew_join
-from erstwhile.operators.ordering import Ordered, highest
+from erstwhile.operators.ordering import Ordered, highest, lowest
 from erstwhile.operators.rows import latest_per_key, union_all
 from erstwhile.sources.workspace import checkpoint
 from erstwhile.spec import TableSpec
@@ -63,75 +62,75 @@ def deletions(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     return changes.where(F.col(OP) == DELETE).select(*key, CHANGED_AT)
 
 
-def past_writes(table: VersionedTable, deleted: DataFrame | None = None) -> DataFrame:
-    """Keys and ``changed_at`` instants among which is the last write to each key of a table.
+def history_ends(table: VersionedTable) -> DataFrame:
+    """Key and ``changed_at`` of the last write that history knows for each key."""
+    closed = table.history.where(is_closed(VALID_TO))
+    return closed.groupBy(*table.key).agg(F.max(VALID_TO).alias(CHANGED_AT))
 
-    The last write to a deleted key is found in history, unless the caller has kept the table's
-    ``deletions``, which spares that scan and also knows about deletes of absent rows.
-    """
-    if deleted is None:
-        deleted = table.history.where(is_closed(VALID_TO)).select(*table.key, VALID_TO)
-    return table.current.select(*table.key, F.col(VALID_FROM).alias(CHANGED_AT)).union(deleted)
 
+def refuse_overtaken(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each distinct change, ``late`` if one that arrived before it has a later instant.
 
-def refuse_late(screened: DataFrame, writes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Refuse changes older than one of their key's ``past_writes``: time never runs backwards."""
-    last_writes = writes.groupBy(*key).agg(F.max(CHANGED_AT).alias("_last_write"))
-    joined = skew_join(screened, last_writes, key, "left")
-    return refuse(joined, F.col(CHANGED_AT) < F.col("_last_write"), LATE).select(*screened.columns)
+    That is what applying them one by one would decide, so screening a batch with this makes the
+    outcome independent of how a feed is cut into batches.
+    """
+    change = F.struct(*[name for name in changes.columns if name not in (*key, CHANGE_SEQ)])
+    arrivals = Ordered.grouped(changes, key, [CHANGE_SEQ], _change=F.any_value(change))
+    timeline = arrivals.before(_last_write=highest(f"_change.{CHANGED_AT}"))
+    return timeline.rows.select("*", "_change.*").select(*changes.columns, _lateness())
 
 
-def refuse_overtaken(screened: DataFrame, writes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Like ``refuse_late``, as if the changes were applied one by one in order of arrival.
+def apply_changes(
+    table: VersionedTable, changes: DataFrame, deleted: DataFrame | None = None
+) -> tuple[VersionedTable, DataFrame]:
+    """Apply any number of usable changes, shuffling them once; their order does not matter.
 
-    A change is then also late if one that arrived before it has a later instant, so the outcome
-    does not depend on how a feed is cut into batches. Repeats are removed.
-    """
-    change = F.struct(*[name for name in screened.columns if name not in (*key, CHANGE_SEQ)])
-    arrivals = screened.where(F.col(REASON).isNull()).select(
-        *key, CHANGE_SEQ, CHANGED_AT, change.alias("_change")
-    )
-    # Past writes have no sequence number, which sorts them ahead of all arrivals.
-    timeline = Ordered.grouped(
-        union_all([writes, arrivals]),
-        key,
-        [CHANGE_SEQ],
-        _instant=F.max(CHANGED_AT),
-        _change=F.any_value("_change"),
-    ).before(_last_write=highest("_instant"))
-    changes = timeline.rows.where(F.col(CHANGE_SEQ).isNotNull()).select("*", "_change.*")
-    changes = refuse(changes, F.col(CHANGED_AT) < F.col("_last_write"), LATE)
-    return changes.select(*screened.columns).union(refused(screened).distinct())
-
-
-def apply_changes(table: VersionedTable, changes: DataFrame) -> VersionedTable:
-    """Apply any number of inserts, updates and deletes, building all versions in one shuffle.
-
-    The changes must be usable and not late; their order and their repeats do not matter. Of the
-    changes to a key at one instant the last to arrive counts, so no empty version is made.
+    Returns the table, and each distinct change with a ``reason``: ``late`` if it was refused for
+    predating the last write to its key, since time never runs backwards. Of the changes to a key
+    at one instant the last to arrive counts, so no empty version is made.
+
+    The last write to a deleted key is looked up in history, unless the caller has kept the
+    table's ``deletions``, which spares that scan and also covers deletes of absent rows.
     """
     table.require_versioning("apply changes", on=True)
-    data = [F.col(n).cast(table.schema[n].dataType).alias(n) for n in table.data_columns]
-    key = [F.col(n).cast(table.schema[n].dataType).alias(n) for n in table.key]
-    opened = F.struct(*data, table.spec.open_end.alias(VALID_TO))
-    writes = changes.select(
-        *key,
-        F.col(CHANGED_AT).alias(VALID_FROM),
-        CHANGE_SEQ,
-        F.when(F.col(OP) != DELETE, opened).alias("_row"),
+    key, order = table.key, [CHANGED_AT, CHANGE_SEQ]
+    changes = table.conformed(changes)
+    carried = [name for name in changes.columns if name not in (*key, *order)]
+
+    # One row stands for the past of each key. It has no sequence number, which sorts it ahead of
+    # the changes of its own instant, so exactly the late changes come before it.
+    live = F.struct(*table.data_columns, *PERIOD).alias("_live")
+    current = table.current.select(*key, F.col(VALID_FROM).alias(CHANGED_AT), live)
+    pasts = (
+        union_all([current, history_ends(table) if deleted is None else deleted])
+        .groupBy(*key)
+        .agg(F.max(CHANGED_AT).alias(CHANGED_AT), F.any_value("_live", True).alias("_live"))
+    )
+    writes = changes.select(*key, *order, F.struct(*carried).alias("_change"))
+    one_copy = {name: F.any_value(name) for name in ("_change", "_live")}
+    is_past = F.col(CHANGE_SEQ).isNull()
+    timeline = checkpoint(
+        Ordered.grouped(union_all([pasts, writes]), key, order, measure=writes, **one_copy)
+        .after(_next=lowest(CHANGED_AT), _last_write=highest(F.when(is_past, F.col(CHANGED_AT))))
+        .rows
     )
-    live = table.current.select(*key, VALID_FROM, F.struct(*data, VALID_TO).alias("_row"))
-    last_to_arrive = F.max_by("_row", F.struct(CHANGE_SEQ))
-    timeline = Ordered.grouped(
-        union_all([live, writes]), table.key, [VALID_FROM], _row=last_to_arrive
-    ).following(_closed_at=VALID_FROM)
 
-    # Deletes are dropped only now that each has closed the version before it.
-    versions = timeline.rows.where(F.col("_row").isNotNull())
-    versions = checkpoint(versions.select(*table.key, VALID_FROM, "_closed_at", "_row.*"))
-    closed_at = F.col("_closed_at")
-    closed = versions.where(closed_at.isNotNull()).withColumn(VALID_TO, closed_at)
-    return table.with_current(versions.where(closed_at.isNull())).append_history(closed)
+    opened = F.struct(
+        *[f"_change.{name}" for name in table.data_columns],
+        F.col(CHANGED_AT).alias(VALID_FROM),
+        table.spec.open_end.alias(VALID_TO),
+    )
+    opens = _lateness().isNull() & (F.col("_change")[OP] != DELETE)
+    versions = (
+        timeline.withColumn("_version", F.when(opens, opened).otherwise(F.col("_live")))
+        .where(F.col("_version").isNotNull())
+        .select(*key, "_next", "_version.*")
+    )
+    next_write = F.col("_next")
+    closed = versions.where(next_write > F.col(VALID_FROM)).withColumn(VALID_TO, next_write)
+    table = table.with_current(versions.where(next_write.isNull())).append_history(closed)
+    screened = timeline.where(~is_past).select("*", "_change.*")
+    return table, screened.select(*changes.columns, _lateness())
 
 
 def state_as_of(changes: DataFrame, spec: TableSpec, at: Instant) -> DataFrame:
@@ -179,3 +178,7 @@ def received_states(
         at: rows.where((F.col("_since") <= n) & (F.col("_until") > n)).select(*start.columns)
         for n, at in enumerate(instants)
     }
+
+
+def _lateness() -> Column:
+    return F.when(F.col(CHANGED_AT) < F.col("_last_write"), LATE).alias(REASON)

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
 from erstwhile.operators.rows import latest_per_key, union_all
-from erstwhile.operators.slicing import Slices
+from erstwhile.operators.slicing import SLICE, Slices
 from erstwhile.sources.workspace import checkpoint, materialize
 
 STATE = "state"
@@ -26,8 +26,6 @@ STATE = "state"
 State = Mapping[str, Any]
 Step = Callable[[State | None, Mapping[str, Any]], State]
 
-_SLICE = "_slice"
-
 # The slices of a key run one after the other, so they are larger than those of a window.
 _SLICE_SCALE = 20
 
@@ -48,11 +46,11 @@ def fold_in_order(
     if not slices.cuts:
         return _fold(rows, key, order, step, state_type, {})
 
-    sliced = materialize(rows.withColumn(_SLICE, slices.number()).sortWithinPartitions(_SLICE))
+    sliced = materialize(slices.assign(rows).sortWithinPartitions(SLICE))
     hot_states: dict[Any, State] = {}
     folded = []
     for wave in slices.waves():
-        part = sliced.where(F.col(_SLICE).isin(wave)).drop(_SLICE)
+        part = sliced.where(F.col(SLICE).isin(wave)).drop(SLICE)
         folded.append(checkpoint(_fold(part, key, order, step, state_type, hot_states)))
         last = latest_per_key(folded[-1].where(slices.is_hot()), [key], order).select(key, STATE)
         hot_states = hot_states | {value: state.asDict() for value, state in last.collect()}

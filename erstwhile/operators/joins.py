@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from erstwhile.operators.hot_keys import HotKeys, slice_rows
 from erstwhile.operators.rows import union_labelled
 from erstwhile.sources.workspace import checkpoint
 
@@ -17,7 +19,9 @@ DEFAULT_PLAIN_JOIN_ROWS = 128
 Span = tuple[Column, Column]
 
 _MAX_BROADCAST_KEYS = 200_000
+_MAX_SALTS = 1024
 _KEY_HASH = "_key_hash"
+_SALT = "_salt"
 
 # A grid of level n has cells 2**n wide. The top level has one cell for each sign.
 _LEVEL_STEP = 4
@@ -25,10 +29,38 @@ _TOP_LEVEL = 63
 _CELL = ["_level", "_left_is_longer", "_cell"]
 
 
-def skew_join(
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """An inner or left join that spreads the hot keys of a large ``left`` over many tasks.
+
+    Their rows are salted with the number of the partition that they come from, which divides
+    even copies of one row and is the same when a task is retried. Their partners in ``right``
+    are repeated for every salt.
+
+    Hot keys are measured on ``left``. Where that is costly to compute twice, pass ``hot`` as
+    measured on its source, for all of ``keys`` or some.
+    """
+    hot = hot or HotKeys.measure(left, keys)
+    if not hot.sizes:
+        return splittable_join(left, right, keys, how)
+    salts = min(_MAX_SALTS, max(hot.sizes.values()) // slice_rows(left.sparkSession) + 1)
+    salt = F.when(hot.is_hot(), F.pmod(F.spark_partition_id(), F.lit(salts))).otherwise(0)
+    # Both sides must hash a key alike, also where their types differ.
+    as_on_left = [F.col(name).try_cast(left.schema[name].dataType) for name in hot.columns]
+    last_salt = F.when(replace(hot, columns=as_on_left).is_hot(), salts - 1).otherwise(0)
+    repeated = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+    return splittable_join(left.withColumn(_SALT, salt), repeated, [*keys, _SALT], how).drop(_SALT)
+
+
+def splittable_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An equi-join in which adaptive execution is free to split the hot keys of ``left``.
+    """An equi-join that measures nothing and leaves hot keys to adaptive execution.
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and nothing
     downstream relies on the partitioning. A side that was just aggregated by the key, which is
@@ -69,7 +101,7 @@ def overlap_join(
             .where(_cell_of(begin) == F.col("_cell"))
         )
     else:
-        pairs = skew_join(left, right, keys)
+        pairs = salted_join(left, right, keys)
     overlapping = pairs.where(begin <= F.least("_left.high", "_right.high"))
     return overlapping.drop("_left", "_right", *_CELL)
 
@@ -125,7 +157,7 @@ def _on_grids(
 
     meetings = F.transform(F.coalesce(other_levels, F.lit([_TOP_LEVEL])), meeting)
     return (
-        skew_join(rows, dense, keys, "left")
+        splittable_join(rows, dense, keys, "left")
         .select(*rows.columns, F.inline(F.array_distinct(meetings)))
         .withColumn("_cell", F.explode(F.sequence(_cell_of(span["low"]), _cell_of(span["high"]))))
     )

@@ -10,7 +10,7 @@ from erstwhile.functions.logic import holds
 from erstwhile.functions.periods import retention_cutoff
 from erstwhile.functions.time import Instant
 from erstwhile.operators.intervals import merge_intervals
-from erstwhile.operators.joins import skew_join
+from erstwhile.operators.joins import salted_join
 from erstwhile.operators.ordering import highest, total
 from erstwhile.operators.versioning import truncate
 from erstwhile.table import HISTORY, VersionedTable
@@ -27,7 +27,7 @@ def purge_history(table: VersionedTable, condition: Column | None = None) -> Ver
 def purge_deleted_keys(table: VersionedTable) -> VersionedTable:
     """Remove the whole history of every key that has no current row."""
     table.require_versioning("purge history", on=False)
-    return table.with_history(skew_join(table.history, table.current, table.key, "left_semi"))
+    return table.with_history(salted_join(table.history, table.current, table.key, "left_semi"))
 
 
 def apply_retention(table: VersionedTable, now: Instant | None = None) -> VersionedTable:

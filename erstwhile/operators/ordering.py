@@ -14,9 +14,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from erstwhile.functions.logic import as_column
-from erstwhile.operators.slicing import Slices
+from erstwhile.operators.slicing import SLICE, Slices
 
-_SLICE = "_slice"
 _PLACE = "_place"
 _CARRIED = "_carried"
 _NEIGHBOUR = "_neighbour"
@@ -56,23 +55,36 @@ class Ordered:
     _slices: Slices
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordered:
-        """Sort rows that are unique in ``keys`` and ``order``."""
-        slices = Slices.measure(rows, keys, order)
-        if slices.cuts:
-            rows = rows.withColumn(_SLICE, slices.number())
-        return cls(rows, keys, order, slices)
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        measure: DataFrame | None = None,
+    ) -> Ordered:
+        """Sort rows that are unique in ``keys`` and ``order``.
+
+        Hot keys are looked for in ``rows``, or in a part of them, ``measure``, that is cheaper
+        to read.
+        """
+        slices = Slices.measure(rows if measure is None else measure, keys, order)
+        return cls(slices.assign(rows) if slices.cuts else rows, keys, order, slices)
 
     @classmethod
     def grouped(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        measure: DataFrame | None = None,
+        **aggregates: Column,
     ) -> Ordered:
         """Aggregate the rows that are equal in ``keys`` and ``order``, and sort the groups.
 
         Grouping shares the shuffle of the windows, unless one group is so large that it has to
         be reduced on the map side first.
         """
-        ordered = cls.of(rows, keys, order)
+        ordered = cls.of(rows, keys, order, measure)
         rows, partition = ordered._rows, ordered._partition
         if partition and not ordered._slices.crowded:
             rows = rows.repartition(*partition)
@@ -81,7 +93,7 @@ class Ordered:
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(_SLICE)
+        return self._rows.drop(SLICE)
 
     def before(self, **running: Running) -> Ordered:
         """Add aggregates over the earlier rows of the key."""
@@ -105,7 +117,7 @@ class Ordered:
 
     @property
     def _partition(self) -> list[str]:
-        return [*self._keys, _SLICE] if self._slices.cuts else list(self._keys)
+        return [*self._keys, SLICE] if self._slices.cuts else list(self._keys)
 
     def _running(
         self, running: Mapping[str, Running], direction: Callable[[str], Column], last_row: int
@@ -119,7 +131,7 @@ class Ordered:
             {name: r.aggregate(r.value).over(within) for name, r in running.items()}
         )
         if self._slices.cuts:
-            across = frame(self._keys, [_SLICE], -1)
+            across = frame(self._keys, [SLICE], -1)
             rows = self._join_slice_summaries(
                 rows,
                 {name: r.aggregate(r.value) for name, r in running.items()},
@@ -141,7 +153,7 @@ class Ordered:
         rows = self._rows.withColumn(_NEIGHBOUR, offset(packed).over(within))
         neighbour = F.col(_NEIGHBOUR)
         if self._slices.cuts:
-            across = Window.partitionBy(*self._keys).orderBy(_SLICE)
+            across = Window.partitionBy(*self._keys).orderBy(SLICE)
             rows = self._join_slice_summaries(
                 rows,
                 {_NEIGHBOUR: edge_row(packed, F.struct(*self._order))},

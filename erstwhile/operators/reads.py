@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from erstwhile.columns import IS_CURRENT, PERIOD, VALID_FROM, VALID_TO
 from erstwhile.functions import periods
 from erstwhile.functions.time import Instant
-from erstwhile.operators.joins import skew_join
+from erstwhile.operators.joins import salted_join
 from erstwhile.operators.ordering import Ordered, total
 from erstwhile.sources.workspace import checkpoint
 from erstwhile.table import VersionedTable
@@ -74,13 +74,15 @@ def audit_trail(table: VersionedTable, keys: DataFrame) -> DataFrame:
     ``version_no`` numbers the distinct periods of a key from 1; repeated periods share a number.
     """
     wanted = keys.select(*table.key).distinct()
-    versions = checkpoint(skew_join(table.versions(), wanted, table.key, "left_semi"))
+    # Sorting last by where a row came from lets the sort divide many copies of one period.
+    versions = table.versions().withColumn("_origin", F.spark_partition_id())
+    versions = checkpoint(salted_join(versions, wanted, table.key, "left_semi"))
     order = [VALID_TO, VALID_FROM]
     numbers = Ordered.grouped(versions, table.key, order, version_no=F.lit(1))
     numbers = numbers.through(version_no=total("version_no")).rows
-    numbered = skew_join(versions, numbers, [*table.key, *order])
-    trail = _visible(table, numbered, (*PERIOD, IS_CURRENT, "version_no"))
-    return trail.orderBy(*table.key, *order)
+    numbered = salted_join(versions, numbers, [*table.key, *order])
+    trail = numbered.orderBy(*table.key, *order, "_origin")
+    return _visible(table, trail, (*PERIOD, IS_CURRENT, "version_no"))
 
 
 def _visible(table: VersionedTable, rows: DataFrame, also: Sequence[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from erstwhile.columns import IS_CURRENT, VALID_FROM, VALID_TO
 from erstwhile.functions.periods import alive_at, alive_just_before, has_duration
 from erstwhile.functions.time import Instant, instant, is_closed
 from erstwhile.operators import writes
-from erstwhile.operators.joins import skew_join
+from erstwhile.operators.joins import salted_join
 from erstwhile.operators.rows import latest_per_key
 from erstwhile.table import VersionedTable
 
@@ -69,7 +69,7 @@ def revert_erase_history(
     key = table.key
     restored = good.join(table.current, key, "left_semi").withColumn(VALID_TO, table.spec.open_end)
     others = table.current.join(good, key, "left_anti")
-    spared = skew_join(table.history.where(_touches(incident)), restored, key, "left_anti")
+    spared = salted_join(table.history.where(_touches(incident)), restored, key, "left_anti")
     history = table.history.where(~_touches(incident)).unionByName(spared)
     return table.with_current(others).append_current(restored).with_history(history)
 
@@ -88,7 +88,7 @@ def damaged_values(
 
 def deleted_since(table: VersionedTable, since: Instant) -> DataFrame:
     """The last version of each key that was deleted at or after ``since`` and is still absent."""
-    absent = skew_join(table.history, table.current, table.key, "left_anti")
+    absent = salted_join(table.history, table.current, table.key, "left_anti")
     last = latest_per_key(absent, table.key, [VALID_FROM, VALID_TO])
     return last.where((F.col(VALID_TO) >= instant(since)) & is_closed(VALID_TO))
 

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,6 +41,14 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counted.where(F.col("occurrences") > 1)
 
 
+def some_rows(rows: DataFrame, count: int = 1) -> list[Row]:
+    """Up to ``count`` rows of a result that is expected to have none.
+
+    ``take`` would try a few partitions at a time; this searches all of them at once.
+    """
+    return rows.limit(count).agg(F.collect_list(F.struct("*"))).first()[0]
+
+
 def top_ranked(rows: DataFrame, ranking: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows in ``ranking``, led by their ``place``. Only those are numbered."""
     place = F.row_number().over(Window.orderBy(*ranking))

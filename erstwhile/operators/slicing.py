@@ -19,15 +19,21 @@ from pyspark.sql import types as T
 
 from erstwhile.errors import SchemaError
 from erstwhile.functions.time import micros
+from erstwhile.operators.hot_keys import (
+    MAX_HOT_KEYS,
+    SAMPLE_SEED,
+    SAMPLES_PER_SLICE,
+    HotKeys,
+    slice_rows,
+)
 
-SLICE_ROWS_SETTING = "spark.erstwhile.sliceRows"
-DEFAULT_SLICE_ROWS = 25_000
+# Slices grow once there would be more than this, which bounds the sample that is collected at
+# about 130,000 points. A hot key too small to be among those measured then fits into one slice.
+MAX_SLICES = MAX_HOT_KEYS
 
-# Together these two bound what is collected: about 130,000 short arrays of numbers.
-MAX_SLICES = 8192
-_SAMPLES_PER_SLICE = 16
+SLICE = "_slice"
 
-_SEED = 1
+_POINT = "_point"
 _SMALLEST_LONG = -(2**63)
 
 # The hash of a key followed by its values in the sort columns, all as longs.
@@ -60,21 +66,22 @@ class Slices:
         that would make over ``MAX_SLICES``. Without ``keys``, all rows are one hot key.
         """
         spark = rows.sparkSession
-        slice_rows = scale * int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        size = scale * slice_rows(spark)
         key_hash = F.xxhash64(*keys) if keys else F.lit(0).cast("long")
         coordinates = [key_hash, *(_as_long(rows.schema[name]) for name in order)]
         if keys:
-            sizes = _hot_key_sizes(rows, keys, slice_rows)
+            hot = HotKeys.measure(rows, keys, scale)
+            hot_rows, is_hot = sum(hot.sizes.values()), hot.is_hot()
         else:
-            sizes = {0: rows.count()}
-            slice_rows = min(slice_rows, sizes[0] // spark.sparkContext.defaultParallelism + 1)
-        if not sizes:
+            hot_rows, is_hot = rows.count(), F.lit(True)
+            size = min(size, hot_rows // spark.sparkContext.defaultParallelism + 1)
+        if not hot_rows:
             return cls(coordinates)
 
-        slice_rows = max(slice_rows, sum(sizes.values()) // MAX_SLICES)
-        stride = min(slice_rows, _SAMPLES_PER_SLICE)
-        sample = rows.select(*keys, *order).sample(stride / slice_rows, _SEED)
-        points = sample.where(key_hash.isin(*sizes)).select(F.array(*coordinates)).collect()
+        size = max(size, hot_rows // MAX_SLICES)
+        stride = min(size, SAMPLES_PER_SLICE)
+        sample = rows.select(*keys, *order).sample(stride / size, SAMPLE_SEED)
+        points = sample.where(is_hot).select(F.array(*coordinates)).collect()
         cuts = _every_nth(sorted(tuple(row[0]) for row in points), stride)
         distinct = sorted(set(cuts))
         return cls(coordinates, distinct, crowded=len(distinct) < len(cuts))
@@ -82,19 +89,19 @@ class Slices:
     def is_hot(self) -> Column:
         return self.coordinates[0].isin([cut[0] for cut in self.cuts if len(cut) == 1])
 
-    def number(self) -> Column:
-        """The slice of a row: 0 unless its key is hot, and then rising along the sort order."""
-        if not self.cuts:
-            return F.lit(0)
-        cuts = F.expr(_array_sql(_array_sql(f"{n}L" for n in cut) for cut in self.cuts))
-        point = F.array(*self.coordinates)
-
-        def advance(found: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, found + step - 1) <= point, found + step).otherwise(found)
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add the ``_slice`` of each row: 0 unless its key is hot, then rising along the order.
 
-        halving_steps = [2**bit for bit in reversed(range(len(self.cuts).bit_length()))]
-        cuts_passed = F.aggregate(F.lit(halving_steps), F.lit(0), advance)
-        return F.when(self.is_hot(), cuts_passed).otherwise(0)
+        The number is found by a binary search of the cuts, unrolled so that Spark compiles it.
+        """
+        cuts = F.expr(_array_sql(_array_sql(f"{n}L" for n in cut) for cut in self.cuts))
+        point = F.when(self.is_hot(), F.array(*self.coordinates))
+        rows = rows.withColumns({_POINT: point, SLICE: F.lit(0)})
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            further = F.col(SLICE) + 2**bit
+            is_beyond = F.col(_POINT) >= F.get(cuts, further - 1)
+            rows = rows.withColumn(SLICE, F.when(is_beyond, further).otherwise(F.col(SLICE)))
+        return rows.drop(_POINT)
 
     def waves(self) -> list[list[int]]:
         """Slice numbers in groups: the first slice of every key, then every second, and so on."""

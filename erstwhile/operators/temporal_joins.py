@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from erstwhile.columns import PERIOD, VALID_FROM, VALID_TO
 from erstwhile.functions.periods import has_duration
 from erstwhile.functions.time import micros
-from erstwhile.operators.joins import overlap_join, skew_join
+from erstwhile.operators.joins import overlap_join, salted_join, splittable_join
 from erstwhile.operators.ordering import Ordered, highest, lowest
 from erstwhile.operators.rows import union_all
 from erstwhile.sources.workspace import checkpoint
@@ -86,31 +86,22 @@ def as_of_join(
         F.struct(VALID_FROM, tier.alias("_tier"), VALID_TO, *others).alias("_version"),
     )
     asked = questions.select(*keys, F.col(at).alias("_at"), F.lit(_QUESTION).alias("_tier"))
-    timeline = (
-        Ordered.grouped(
-            union_all([starts, asked.dropna()]), keys, ["_at", "_tier"], _version=F.max("_version")
-        )
-        .before(_newest=highest("_version"), _reach=highest(f"_version.{VALID_TO}"))
-        .after(_next_start=lowest(f"_version.{VALID_FROM}"))
-        .rows
-    )
+    timeline = Ordered.grouped(
+        union_all([starts, asked.dropna()]), keys, ["_at", "_tier"], _starting=F.max("_version")
+    ).before(_version=highest("_starting"), _reach=highest(f"_starting.{VALID_TO}"))
 
+    # Kept are the questions that have an answer, and the versions still alive at the next start.
     is_question = F.col("_tier") == _QUESTION
-    answerable = is_question & (F.col("_reach") > F.col("_at"))
-    outlives_a_start = F.col(f"_version.{VALID_TO}") > F.col("_next_start")
-    needed = checkpoint(
-        timeline.where(answerable | outlives_a_start).select(
-            *keys, "_at", "_tier", F.coalesce("_version", "_newest").alias("_version")
-        )
-    )
     is_alive = F.col(f"_version.{VALID_TO}") > F.col("_at")
+    needed = timeline.rows.where(is_alive | (is_question & (F.col("_reach") > F.col("_at"))))
+    needed = checkpoint(needed.select(*keys, "_at", "_tier", "_version"))
     answers = union_all(
         [
             needed.where(is_question & is_alive),
             _best_covering(needed.where(is_question & ~is_alive), needed.where(~is_question), keys),
         ]
     ).select(*keys, F.col("_at").alias(at), F.col("_version").dropFields("_tier").alias(name))
-    return skew_join(questions, answers, [*keys, at], "left").select(*questions.columns, name)
+    return salted_join(questions, answers, [*keys, at], "left").select(*questions.columns, name)
 
 
 def _best_covering(instants: DataFrame, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -142,4 +133,4 @@ def _best_covering(instants: DataFrame, versions: DataFrame, keys: Sequence[str]
     )
     probes = instants.select(*keys, "_at", sizes.alias("_size"))
     probes = probes.withColumn("_block", block_of(micros("_at")))
-    return skew_join(probes, blocks, [*keys, "_size", "_block"]).groupBy(*keys, "_at").agg(best)
+    return splittable_join(probes, blocks, [*keys, "_size", "_block"]).groupBy(*keys, "_at").agg(best)

@@ -12,6 +12,7 @@ from erstwhile.errors import ConsistencyError, SchemaError
 from erstwhile.functions.time import Instant
 from erstwhile.operators.consistency import period_violations
 from erstwhile.operators.constraints import require_primary_key
+from erstwhile.operators.rows import some_rows
 from erstwhile.sources.dataset import Dataset
 from erstwhile.sources.workspace import checkpoint
 from erstwhile.spec import TableSpec
@@ -48,7 +49,7 @@ def switch_on(table: VersionedTable, check: bool = True) -> VersionedTable:
     """Switch versioning on; with ``check``, refuse a table whose key or periods are unsound."""
     if check:
         require_primary_key(table.current, table.key)
-        if examples := period_violations(table).take(_EXAMPLES):
+        if examples := some_rows(period_violations(table), _EXAMPLES):
             raise ConsistencyError(f"inconsistent periods, for example {examples}")
     return replace(table, versioned=True)
 

@@ -140,7 +140,7 @@ def merge(
     Only rows that really change get a new version, so merging twice changes nothing. With
     ``deletes``, rows that the source lacks are deleted.
     """
-    wanted = source.select(*[_typed(table, n, F.col(n)) for n in (*table.key, *table.data_columns)])
+    wanted = table.conformed(source).select(*table.key, *table.data_columns)
     diff = checkpoint(diff_states(table.current, wanted, table.key, deletes))
     return write_diff(table, diff, at), diff
 
@@ -156,7 +156,7 @@ def _assign(
     _require_assignable(table, assignments)
     stamp = table.spec.stamp(at)
     values = {
-        name: enforced(table.spec, name, _typed(table, name, F.lit(value)))
+        name: enforced(table.spec, name, F.lit(value).cast(table.schema[name].dataType))
         for name, value in assignments.items()
     } | {VALID_FROM: stamp, VALID_TO: table.spec.open_end}
     current = rows.withColumns(
@@ -173,15 +173,9 @@ def _require_assignable(table: VersionedTable, names: Iterable[str]) -> None:
         )
 
 
-def _typed(table: VersionedTable, name: str, value: Column) -> Column:
-    return value.cast(table.schema[name].dataType).alias(name)
-
-
 def _opened(table: VersionedTable, rows: DataFrame, stamp: Column) -> DataFrame:
-    values = {
-        name: enforced(table.spec, name, _typed(table, name, F.col(name)))
-        for name in (*table.key, *table.data_columns)
-    }
+    rows = table.conformed(rows)
+    values = {n: enforced(table.spec, n, F.col(n)) for n in (*table.key, *table.data_columns)}
     return rows.withColumns(values | {VALID_FROM: stamp, VALID_TO: table.spec.open_end})
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erstwhile.functions.logic import first_label
-from erstwhile.operators.joins import skew_join
+from erstwhile.operators.joins import splittable_join
 from erstwhile.operators.rows import latest_per_key
 from erstwhile.plans.rules import DIFF, FULL, GAP, LOG
 from erstwhile.plans.validation import assess_steps
@@ -73,4 +73,4 @@ def chain_ends(chains: DataFrame) -> DataFrame:
 
 def _match_bases(manifest: DataFrame, fulls: DataFrame, how: str) -> DataFrame:
     bases = fulls.select("dataset_id", F.col("backup_id").alias("base_id"))
-    return skew_join(of_kind(manifest, DIFF), bases, bases.columns, how)
+    return splittable_join(of_kind(manifest, DIFF), bases, bases.columns, how)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erstwhile.operators.folding import STATE, fold_in_order
-from erstwhile.operators.joins import skew_join
+from erstwhile.operators.joins import splittable_join
 from erstwhile.operators.rows import union_all
 from erstwhile.plans.chains import diffs_on, newest, of_kind
 from erstwhile.plans.rules import COVER_STATE, FULL, LOG, extend_cover
@@ -24,7 +24,7 @@ def shortest_chains(usable: DataFrame) -> DataFrame:
     fulls = newest(of_kind(usable, FULL)).select(
         "dataset_id", F.col("backup_id").alias("full_id"), F.col("to_seq").alias("full_seq")
     )
-    logs = skew_join(of_kind(usable, LOG), fulls, _DATASET)
+    logs = splittable_join(of_kind(usable, LOG), fulls, _DATASET)
     log_steps = logs.select("dataset_id", "from_seq", "to_seq", F.array("backup_id").alias("ids"))
 
     # A start has no from_seq, which sorts it ahead of the logs.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erstwhile.operators.folding import STATE, fold_in_order
-from erstwhile.operators.joins import skew_join
+from erstwhile.operators.joins import salted_join
 from erstwhile.plans.rules import OK, RESTORE_STATE, take_step
 
 _VERDICT = ("status", "base_position", "position_before", "position_after")
@@ -28,7 +28,7 @@ def assess_steps(steps: DataFrame, plan: str, order: Sequence[str]) -> DataFrame
 def validate_plans(plans: DataFrame, manifest: DataFrame) -> DataFrame:
     """Assess written plans: ``plan_id``, ``step_no``, ``backup_id`` and ``with_recovery``."""
     backups = manifest.select("backup_id", "dataset_id", "kind", "from_seq", "to_seq", "base_id")
-    return assess_steps(skew_join(plans, backups, ["backup_id"], "left"), "plan_id", ["step_no"])
+    return assess_steps(salted_join(plans, backups, ["backup_id"], "left"), "plan_id", ["step_no"])
 
 
 def applied_steps(steps: DataFrame) -> DataFrame:

@@ -18,7 +18,8 @@ from erstwhile.backups.records import (
 )
 from erstwhile.columns import COMMIT, OP, TXN_ID, WRITES
 from erstwhile.functions.logic import holds
-from erstwhile.operators.joins import skew_join
+from erstwhile.operators.hot_keys import HotKeys
+from erstwhile.operators.joins import salted_join, splittable_join
 from erstwhile.operators.rows import union_all, union_labelled
 from erstwhile.plans import chains
 from erstwhile.plans.rules import FULL, LOG
@@ -76,7 +77,7 @@ class CommittedChangesSink(StoreSink):
         revisions = self.store.read(COMMITS).where("is_revision")
         earliest = revisions.groupBy(*TRANSACTION).agg(F.min("commit_seq").alias("_revised"))
         published = self.store.read(COMMITTED)
-        corrected = skew_join(published, earliest, TRANSACTION, "left")
+        corrected = splittable_join(published, earliest, TRANSACTION, "left")
         corrected = corrected.withColumn("commit_seq", F.least("commit_seq", "_revised"))
         return corrected.select(*published.columns)
 
@@ -131,7 +132,8 @@ class StandbySink(StoreSink):
 
     def recovered(self) -> DataFrame:
         """The committed rows of each copy, with its position ``restored_seq``."""
-        rows = skew_join(self._copy.rows(), self.store.read(POSITIONS), ["dataset_id"])
+        large = HotKeys.measure(self.store.read(COPY), ["dataset_id"])
+        rows = salted_join(self._copy.rows(), self.store.read(POSITIONS), ["dataset_id"], hot=large)
         return rows.select("dataset_id", "row_key", "payload", "restored_seq")
 
     def _assess_logs(self, batch: DataFrame) -> DataFrame:
@@ -142,7 +144,7 @@ class StandbySink(StoreSink):
         steps = chains.log_chains(
             copies.withColumn("kind", F.lit(FULL)), logs.withColumn("kind", F.lit(LOG))
         )
-        return skew_join(steps, positions.select("dataset_id", "full_seq"), ["dataset_id"], "left")
+        return splittable_join(steps, positions.select("dataset_id", "full_seq"), ["dataset_id"], "left")
 
 
 def _blank(store: Store, *names: str) -> dict[str, Dataset]:
@@ -171,7 +173,7 @@ def _hold_until_commit(store: Store, logged: DataFrame) -> _Passage:
     held = store.read(HELD).where(is_concerned)
     changes = logged.where(F.col(OP).isin(*WRITES)).select(*held.columns)
     candidates = union_labelled("was_held", {True: held, False: changes})
-    candidates = checkpoint(skew_join(candidates, commits, TRANSACTION, "left"))
+    candidates = checkpoint(salted_join(candidates, commits, TRANSACTION, "left"))
     released = candidates.where(is_committed & ~(F.col("was_held") & was_committed))
     remembered = {
         COMMITS: store.extended(COMMITS, news.withColumn("is_revision", was_committed)),

@@ -41,9 +41,8 @@ def seed_table(store: TableStore, table: VersionedTable) -> TableStore:
     late without reading history.
     """
     if not store.release:
-        ends = feed.past_writes(table.with_current(table.current.limit(0)))
-        deleted = Dataset.of(ends.groupBy(*table.key).agg(F.max(CHANGED_AT).alias(CHANGED_AT)))
-        store.save(table, **{DELETIONS: deleted.emptied() if table.history_data.is_blank else deleted})
+        ends = Dataset.of(feed.history_ends(table))
+        store.save(table, **{DELETIONS: ends.emptied() if table.history_data.is_blank else ends})
     return store
 
 
@@ -57,17 +56,14 @@ class VersioningSink(StoreSink):
     store: TableStore
 
     def absorb(self, batch: DataFrame, progress: Mapping[str, Any]) -> None:
-        table, last_seq = self.store.load(), F.lit(self.store.notes.get(_LAST_SEQ)).cast("long")
-        screened = batch.withColumn(REASON, feed.unusable(table.key))
-        screened = refuse(screened, F.col(CHANGE_SEQ) <= last_seq, REDELIVERED)
-        writes = feed.past_writes(table, self.store.read(DELETIONS))
-        screened = checkpoint(feed.refuse_overtaken(screened, writes, table.key))
+        key, last_seq = self.store.load().key, F.lit(self.store.notes.get(_LAST_SEQ)).cast("long")
         reached = batch.agg(F.greatest(F.max(CHANGE_SEQ), last_seq)).first()[0]
-        self.store.save(
-            feed.apply_changes(table, passed(screened)),
-            {**progress, _LAST_SEQ: reached},
-            **_side_outputs(self.store, screened, table.key),
-        )
+        screened = batch.withColumn(REASON, feed.unusable(key))
+        screened = refuse(screened, F.col(CHANGE_SEQ) <= last_seq, REDELIVERED)
+        in_order = checkpoint(feed.refuse_overtaken(passed(screened), key))
+        rejects = refused(screened).distinct().union(refused(in_order))
+        table, _, outputs = _apply(self.store, passed(in_order), rejects)
+        self.store.save(table, {**progress, _LAST_SEQ: reached}, **outputs)
 
 
 def pending_months(changes: DataFrame, store: TableStore) -> dict[date, DataFrame]:
@@ -96,13 +92,9 @@ def load_month(store: TableStore, month: date, changes: DataFrame) -> None:
     """
     if month.isoformat() <= store.notes.get(_LAST_MONTH, ""):
         return
-    table = store.load()
-    screened = changes.distinct().withColumn(REASON, feed.unusable(table.key))
-    writes = feed.past_writes(table, store.read(DELETIONS))
-    screened = checkpoint(feed.refuse_late(screened, writes, table.key))
-    table = feed.apply_changes(table, passed(screened))
-    outputs = _side_outputs(store, screened, table.key)
-    outputs[LOADS] = store.extended(LOADS, _load_report(month, screened, table))
+    screened = changes.withColumn(REASON, feed.unusable(store.load().key))
+    table, decided, outputs = _apply(store, passed(screened), refused(screened).distinct())
+    outputs[LOADS] = store.extended(LOADS, _load_report(month, decided, table))
     store.save(table, {_LAST_MONTH: month.isoformat()}, **outputs)
 
 
@@ -114,11 +106,17 @@ def finished_loads(store: TableStore) -> DataFrame:
     return no_rows(store.spark, f"{_MONTH} date, {counts}")
 
 
-def _side_outputs(store: TableStore, screened: DataFrame, key: list[str]) -> dict[str, Dataset]:
-    return {
-        REJECTS: store.extended(REJECTS, refused(screened)),
-        DELETIONS: store.extended(DELETIONS, feed.deletions(passed(screened), key)),
+def _apply(
+    store: TableStore, changes: DataFrame, rejects: DataFrame
+) -> tuple[VersionedTable, DataFrame, dict[str, Dataset]]:
+    """The stored table after ``changes``, all rows with their fate, and what else to publish."""
+    table, applied = feed.apply_changes(store.load(), changes, store.read(DELETIONS))
+    decided = applied.unionByName(rejects)
+    outputs = {
+        REJECTS: store.extended(REJECTS, refused(decided)),
+        DELETIONS: store.extended(DELETIONS, feed.deletions(passed(applied), table.key)),
     }
+    return table, decided, outputs
 
 
 def _load_report(month: date, screened: DataFrame, table: VersionedTable) -> DataFrame:

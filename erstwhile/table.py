@@ -93,6 +93,11 @@ class VersionedTable:
         """``rows`` of this table with its computed columns added."""
         return rows.withColumns({name: F.expr(sql) for name, sql in self.spec.computed.items()})
 
+    def conformed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their key and data columns cast to the table's types."""
+        types = {name: self.schema[name].dataType for name in (*self.key, *self.data_columns)}
+        return rows.withColumns({name: F.col(name).cast(to) for name, to in types.items()})
+
     def with_spec(self, **changes: Any) -> VersionedTable:
         return replace(self, spec=replace(self.spec, **changes))
 
