@@ -8,7 +8,7 @@ distance above the ordinary in standard deviations, so no labels and no threshol
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erstwhile.columns import CHANGE_SEQ, CHANGED_AT, DELETE, OP, TXN_ID, VALID_FROM
@@ -71,7 +71,7 @@ def score_transactions(profiles: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def _with_replaced_values(table: VersionedTable, changes: DataFrame) -> DataFrame:
-    """Each distinct change with hashes of its ``_new`` values and of the ``_old`` ones before it."""
+    """Each distinct change with hashes of its ``_new`` values and the ``_old`` ones before it."""
     values = [comparable(F.col(n), table.schema[n].dataType) for n in table.data_columns]
     hashes, is_upsert = F.array(*map(F.xxhash64, values)), F.col(OP) != DELETE
     start = table.current.withColumns({CHANGED_AT: F.col(VALID_FROM), "_new": hashes})

@@ -94,7 +94,8 @@ def _examples(
     """For each cutoff and key alive at it, the ``counts`` before and the ``label`` after."""
 
     def example(cutoff: datetime) -> Column:
-        changes = [changes_between(cutoff - timedelta(n), cutoff, bulk_writes) for n in LOOKBACK_DAYS]
+        starts = [cutoff - timedelta(days) for days in LOOKBACK_DAYS]
+        changes = [changes_between(start, cutoff, bulk_writes) for start in starts]
         age = F.datediff(instant(cutoff).cast("date"), F.min(VALID_FROM).cast("date"))
         changed_next = changes_between(cutoff, cutoff + horizon, bulk_writes) > 0
         return F.struct(

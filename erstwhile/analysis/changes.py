@@ -75,7 +75,8 @@ def column_changes(table: VersionedTable, at: Instant | None = None) -> DataFram
 def snapshot_differences(table: VersionedTable, before: Instant, after: Instant) -> DataFrame:
     """The distinct rows alive at only one of two instants, with ``side`` and ``change_type``."""
     was, is_now = F.col("_before"), F.col("_after")
-    flags = [F.bool_or(alive_at(before)).alias("_before"), F.bool_or(alive_at(after)).alias("_after")]
+    instants = {"_before": before, "_after": after}
+    flags = [F.bool_or(alive_at(at)).alias(name) for name, at in instants.items()]
     versions = table.versions(F.least(instant(before), instant(after)))
     alive = versions.where(alive_at(before) | alive_at(after))
     one_sided = (

@@ -61,9 +61,7 @@ def recover_latest(manifest: DataFrame, records: DataFrame) -> Restored:
 
     The problems are the datasets without a full or with a gap in their logs.
     """
-    fulls = newest(of_kind(manifest, FULL))
-    bases = fulls.unionByName(newest(chains.diffs_on(manifest, fulls)))
-    steps, problems = _follow_logs(bases, manifest)
+    steps, problems = _follow_logs(chains.latest_bases(manifest), manifest)
     return Restored(_recover(steps, records, ["dataset_id", "restored_seq"]), problems)
 
 
@@ -110,7 +108,7 @@ def replay_without_recovery(manifest: DataFrame, records: DataFrame) -> Restored
 def _follow_logs(bases: DataFrame, manifest: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The steps that apply, each with its dataset's ``restored_seq``, and the broken chains."""
     steps = checkpoint(chains.log_chains(bases, regular_logs(manifest)))
-    ends = chains.chain_ends(steps)
+    ends = chains.chain_ends(steps, manifest)
     positions = ends.select("dataset_id", "restored_seq")
     applied = materialize(splittable_join(applied_steps(steps), positions, ["dataset_id"]))
     return applied, ends.where(F.col("problem").isNotNull())

@@ -22,5 +22,4 @@ UPDATE = "U"
 DELETE = "D"
 COMMIT = "C"
 ROLLBACK = "R"
-UPSERTS = (INSERT, UPDATE)
 WRITES = (INSERT, UPDATE, DELETE)

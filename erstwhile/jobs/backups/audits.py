@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from erstwhile.backups import audits
 from erstwhile.backups.history import history_from_fulls
-from erstwhile.jobs.common import backup_store, printed
+from erstwhile.functions.time import instant, micros_between
+from erstwhile.jobs.common import WRITE_TIME, backup_store, printed
 from erstwhile.jobs.registry import job
+from erstwhile.plans.chains import chain_ends, latest_bases, log_chains, regular_logs
 from erstwhile.plans.shortest import shortest_chains
 from erstwhile.plans.validation import validate_plans
 from erstwhile.sources.tables import read_table
@@ -44,6 +46,19 @@ def log_chain_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.log_gaps(read_table(spark, data_dir, "backup_sets"))
 
 
+@job
+def recovery_point_report(
+    spark: SparkSession, data_dir: str, now: datetime = WRITE_TIME
+) -> DataFrame:
+    """Tell for each dataset how much work would be lost if it had to be restored ``now``.
+
+    The answer comes from the manifest alone, for the plan that ``restore_latest`` follows.
+    """
+    manifest = read_table(spark, data_dir, "backup_sets")
+    ends = chain_ends(log_chains(latest_bases(manifest), regular_logs(manifest)), manifest)
+    return ends.withColumn("exposed_micros", micros_between("restored_to", instant(now)))
+
+
 @job
 def diff_log_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate every row on which a full plus its diff disagrees with that full plus its logs."""

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erstwhile.backups.exports import BackupChain, RestorePlan
+from erstwhile.backups.exports import BackupChain, Export, RestorePlan
 from erstwhile.backups.fingerprints import fingerprint, restore_errors
 from erstwhile.backups.schedules import Planned
 from erstwhile.jobs.backups.exports import CHAIN_SCHEDULE, back_up_employees
@@ -102,14 +102,15 @@ def _restore(chain: BackupChain, plans: dict[str, RestorePlan], path: str) -> St
 def _step_figures(chain: BackupChain, plan: RestorePlan, restored: DataFrame) -> DataFrame:
     applied = plan.applied
     states = [chain.restore(applied[:count]) for count in range(1, len(applied))] + [restored]
-    is_row = F.col("is_row")
-    return union_all(
-        union_labelled("is_row", {True: state.select("annual_salary"), False: records.select()}).agg(
-            F.lit(export.name).alias("export_name"),
-            F.lit(export.row_count).cast("long").alias("stored_records"),
-            F.count_if(~is_row).alias("applied_records"),
-            F.count_if(is_row).alias("table_rows"),
-            money_total("annual_salary").alias("salary_total"),
-        )
-        for export, records, state in zip(applied, chain.applied_records(applied), states)
+    return union_all(map(_figures, applied, chain.applied_records(applied), states))
+
+
+def _figures(export: Export, records: DataFrame, state: DataFrame) -> DataFrame:
+    rows = union_labelled("is_row", {True: state.select("annual_salary"), False: records.select()})
+    return rows.agg(
+        F.lit(export.name).alias("export_name"),
+        F.lit(export.row_count).cast("long").alias("stored_records"),
+        F.count_if(~F.col("is_row")).alias("applied_records"),
+        F.count_if("is_row").alias("table_rows"),
+        money_total("annual_salary").alias("salary_total"),
     )

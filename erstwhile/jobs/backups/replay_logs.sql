@@ -29,7 +29,9 @@ WITH RECURSIVE starts AS (
 ), winners AS (
     SELECT * FROM counting
     WHERE row_key IS NOT NULL AND op IN ('I', 'U', 'D')
-    QUALIFY row_number() OVER (PARTITION BY dataset_id, row_key ORDER BY seq DESC, record_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY dataset_id, row_key ORDER BY seq DESC, record_id DESC
+    ) = 1
 ), ends AS (
     SELECT dataset_id, max(pos) AS restored_seq FROM walk GROUP BY dataset_id
 )

@@ -10,6 +10,8 @@ WITH diffs AS (
 ), winners AS (
     SELECT * FROM counting
     WHERE row_key IS NOT NULL AND op IN ('I', 'U', 'D')
-    QUALIFY row_number() OVER (PARTITION BY dataset_id, row_key ORDER BY seq DESC, record_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY dataset_id, row_key ORDER BY seq DESC, record_id DESC
+    ) = 1
 )
 SELECT dataset_id, row_key, payload, diff_id FROM winners WHERE op <> 'D'

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from erstwhile.analysis import changes
 from erstwhile.functions.time import micros_between
+from erstwhile.jobs.common import INCIDENT
 from erstwhile.jobs.registry import job
 from erstwhile.operators.intervals import interval_gaps
 from erstwhile.operators.rows import union_labelled
@@ -27,6 +28,19 @@ def mass_change_detection(spark: SparkSession, data_dir: str, one_in: int = 10)
     return union_labelled("table_name", dict(zip(VERSIONED_PAIRS, concurrently(spark, searches))))
 
 
+@job
+def incident_impact(spark: SparkSession, data_dir: str, incident: datetime = INCIDENT) -> DataFrame:
+    """Show which columns of people a write changed, to choose between a narrow and a full repair.
+
+    Many ``changed_rows`` with a single one of ``new_values`` are the mark of a forgotten condition.
+    """
+    changed = changes.column_changes(read_versioned(spark, data_dir, "people"), incident)
+    by_value = changed.groupBy("column_name", "new_value").count()
+    return by_value.groupBy("column_name").agg(
+        F.sum("count").alias("changed_rows"), F.count("*").alias("new_values")
+    )
+
+
 @job
 def change_log_from_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the inserts, updates and deletes behind the employee versions, as a change feed."""

@@ -14,7 +14,7 @@ from erstwhile.jobs.registry import job
 from erstwhile.operators import reads, repair, writes
 from erstwhile.operators.joins import salted_join
 from erstwhile.operators.rows import union_labelled
-from erstwhile.operators.versioning import switch_off, switch_on_reporting
+from erstwhile.operators.versioning import switch_off, switch_on, switch_on_reporting
 from erstwhile.sources.table_store import TableStore
 from erstwhile.sources.tables import read_versioned
 from erstwhile.sources.workspace import checkpoint, materialize
@@ -58,13 +58,15 @@ def incident_repair_erase_history(
     """
     table, store = read_versioned(spark, data_dir, "people"), TableStore(spark, output_dir)
     good = _keep_snapshot(store, repair.closed_by(table, incident))
-    candidates, blocked = checkpoint(repair.erasure_candidates(table, good, incident)), F.col("blocked")
+    candidates = checkpoint(repair.erasure_candidates(table, good, incident))
+    blocked = F.col("blocked")
     erased = repair.revert_erase_history(switch_off(table), candidates.where(~blocked), incident)
     table, violations = switch_on_reporting(store.stage(erased))
     table = store.save(table, violations=violations)
 
     outcome = first_label({"blocked": blocked, "repaired": ~blocked, "untouched": F.lit(True)})
-    versions = salted_join(listing(table), candidates.select(*table.key, blocked), table.key, "left")
+    verdicts = candidates.select(*table.key, blocked)
+    versions = salted_join(listing(table), verdicts, table.key, "left")
     return versions.withColumn("outcome", outcome).drop("blocked")
 
 
@@ -81,7 +83,8 @@ def incident_repair_one_column(
     Returns the current rows afterwards, with ``was_repaired``.
     """
     table, column = read_versioned(spark, data_dir, "people"), "is_employee"
-    fixes = checkpoint(repair.damaged_values(table, repair.closed_by(table, incident), column, True))
+    good = repair.closed_by(table, incident)
+    fixes = checkpoint(repair.damaged_values(table, good, column, bad_value=True))
     table = writes.update_from(table, fixes, [column], at, check_keys=False)
     table = TableStore(spark, output_dir).save(table)
     repaired = fixes.select(*table.key, F.lit(True).alias("was_repaired"))
@@ -118,6 +121,18 @@ def rollback_to_instant(
     return diff
 
 
+@job
+def rewind_to_instant(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    target: datetime = INCIDENT - timedelta(microseconds=1),
+) -> DataFrame:
+    """Store people and their history as they were at a past instant, and return every version."""
+    rewound = repair.rewind(switch_off(read_versioned(spark, data_dir, "people")), target)
+    return listing(TableStore(spark, output_dir).save(switch_on(rewound, check=False)))
+
+
 @job
 def incident_drill(
     spark: SparkSession,
@@ -140,7 +155,8 @@ def incident_drill(
 
     stages = {"start": start, "damaged": damaged, "kept": kept, "erased": erased}
     live = F.col(IS_CURRENT)
-    of_current_row = [F.max(F.when(live, F.col(n))).alias(n) for n in ("is_salesperson", VALID_FROM)]
+    shown = ("is_salesperson", VALID_FROM)
+    of_current_row = [F.max(F.when(live, F.col(name))).alias(name) for name in shown]
     return printed(
         union_labelled("stage", {name: table.versions() for name, table in stages.items()})
         .groupBy("stage", *start.key)

@@ -50,5 +50,6 @@ def history_growth_forecast(
     months_ahead: int = 9,
 ) -> DataFrame:
     """Fit the growth of each department's history and forecast its size."""
-    history, months = read_table(spark, data_dir, "employee_history"), Months(first_month, last_month)
+    history = read_table(spark, data_dir, "employee_history")
+    months = Months(first_month, last_month)
     return capacity.growth_forecast(history, "department", months, months_ahead)

@@ -61,4 +61,5 @@ def suspicious_transactions(
     profiles = checkpoint(anomalies.transaction_profiles(table, changes))
     model = store.write("model", anomalies.learn_ordinary(profiles))
     store.publish({"model": model, "scores": anomalies.score_transactions(profiles, model.rows)})
-    return top_ranked(store.read("scores"), [F.desc("score"), F.desc("changed_keys"), TXN_ID], count)
+    ranking = [F.desc("score"), F.desc("changed_keys"), TXN_ID]
+    return top_ranked(store.read("scores"), ranking, count)

@@ -2,16 +2,33 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erstwhile.analysis import population
-from erstwhile.functions.time import Months
+from erstwhile.functions.time import Months, to_utc
 from erstwhile.jobs.registry import job
+from erstwhile.operators.views import register_views
 from erstwhile.sources.tables import read_versioned
 
+_TRANSFERS = """
+    SELECT earlier.department AS from_department, later.department AS to_department,
+        count(*) AS employees
+    FROM (
+        SELECT employee_id, max_by(department, struct(valid_from, department)) AS department
+        FROM staff_as_of(CAST(:at AS timestamp_ntz) - make_ym_interval(0, :months))
+        GROUP BY employee_id
+    ) earlier
+    JOIN (
+        SELECT employee_id, max_by(department, struct(valid_from, department)) AS department
+        FROM staff_as_of(:at) GROUP BY employee_id
+    ) later USING (employee_id)
+    WHERE earlier.department <> later.department
+    GROUP BY from_department, to_department
+"""
+
 
 @job
 def monthly_headcount_payroll(
@@ -48,3 +65,15 @@ def peak_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the most employees that each department ever had at one instant, and when."""
     peaks = population.peak_keys(read_versioned(spark, data_dir, "employee"), "department")
     return peaks.withColumnRenamed("peak", "peak_headcount")
+
+
+@job
+def department_transfers(
+    spark: SparkSession, data_dir: str, at: datetime = datetime(2021, 1, 1), months: int = 12
+) -> DataFrame:
+    """Count the moves between departments over some months, by joining the table with its past.
+
+    The report is plain SQL with bound parameters, on the views ``staff`` that it registers.
+    """
+    register_views(read_versioned(spark, data_dir, "employee"), "staff")
+    return spark.sql(_TRANSFERS, {"at": to_utc(at).isoformat(), "months": months})

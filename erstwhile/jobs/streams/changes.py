@@ -16,10 +16,10 @@ from erstwhile.sources.store import Store
 from erstwhile.sources.table_store import TableStore
 from erstwhile.sources.tables import EMPLOYEE, read_table, read_versioned
 from erstwhile.sources.workspace import output_folder
-from erstwhile.streaming import monitoring
+from erstwhile.streaming.alarms import ALARMS, MassChangeAlarmSink
 from erstwhile.streaming.backfill import backfill
-from erstwhile.streaming.monitoring import MassChangeAlarmSink, ValidationSink
 from erstwhile.streaming.replica import ReplicaSink
+from erstwhile.streaming.validation import CHANGE_LOG, QUARANTINE, ValidationSink
 from erstwhile.streaming.versioning import VersioningSink, seed_table
 
 
@@ -30,7 +30,9 @@ def stream_versioning(
     """Grow a stored versioned table from the stream, rejecting changes that run backwards."""
     path = seed_table(TableStore(spark, output_dir), empty_employee_table(spark)).path
     changes = read_table(spark, data_dir, "employee_changes")
-    sink = backfill(changes, lambda: VersioningSink(TableStore(spark, path)), deliveries, CHANGE_SEQ)
+    sink = backfill(
+        changes, lambda: VersioningSink(TableStore(spark, path)), deliveries, in_order_of=CHANGE_SEQ
+    )
     return listing(sink.store.load())
 
 
@@ -50,11 +52,12 @@ def stream_feed_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3
 ) -> DataFrame:
     """Land each change exactly once in a change log or a quarantine, and return the verdicts."""
-    path, changes = output_folder(spark, output_dir), read_table(spark, data_dir, "employee_changes")
+    path = output_folder(spark, output_dir)
+    changes = read_table(spark, data_dir, "employee_changes")
     store = backfill(
         changes, lambda: ValidationSink(Store(spark, path), EMPLOYEE, changes.schema), deliveries
     ).store
-    landed = union_all([store.read(monitoring.CHANGE_LOG), store.read(monitoring.QUARANTINE)])
+    landed = union_all([store.read(CHANGE_LOG), store.read(QUARANTINE)])
     verdict = F.coalesce(REASON, F.lit("accepted")).alias("verdict")
     return landed.select(CHANGE_SEQ, *EMPLOYEE.key, OP, verdict)
 
@@ -68,9 +71,10 @@ def stream_mass_change_alarm(
     one_in: int = 25,
 ) -> DataFrame:
     """Raise an alarm for each minute in which an unusual share of the employees is written."""
-    path, changes = output_folder(spark, output_dir), read_table(spark, data_dir, "employee_changes")
+    path = output_folder(spark, output_dir)
+    changes = read_table(spark, data_dir, "employee_changes")
     min_keys = (read_table(spark, data_dir, "employee").count() + one_in - 1) // one_in
     sink = backfill(
         changes, lambda: MassChangeAlarmSink(Store(spark, path), EMPLOYEE.key, min_keys), deliveries
     )
-    return sink.store.read(monitoring.ALARMS)
+    return sink.store.read(ALARMS)

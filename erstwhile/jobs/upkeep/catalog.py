@@ -81,10 +81,7 @@ def storage_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Store the employee table with monthly history, and report rows, bytes and compression."""
     store = TableStore(spark, output_dir)
     store.save(read_versioned(spark, data_dir, "employee").with_spec(history_grain="month").copy())
-    # The current table is listed even if it has no rows.
-    whole = spark.range(1).select(F.lit("all").alias("partition_name"))
-    current = whole.lateralJoin(store.storage(CURRENT).drop("partition_name"), how="left").fillna(0)
-    parts = {"employee": current, "employee_history": store.storage(HISTORY)}
+    parts = {"employee": store.storage(CURRENT), "employee_history": store.storage(HISTORY)}
     return union_labelled("table_name", parts)
 
 

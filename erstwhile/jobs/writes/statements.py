@@ -51,6 +51,15 @@ def delete_where(
     return listing(TableStore(spark, output_dir).save(table))
 
 
+@job
+def delete_all(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, at: datetime = WRITE_TIME
+) -> DataFrame:
+    """Delete all employees, which empties the current table and loses no version."""
+    table = writes.delete_all(read_versioned(spark, data_dir, "employee"), at)
+    return listing(TableStore(spark, output_dir).save(table))
+
+
 @job
 def computed_columns(spark: SparkSession, data_dir: str, at: datetime = WRITE_TIME) -> DataFrame:
     """Fill in missing preferred names, with search names and languages following each version."""

@@ -29,7 +29,7 @@ from erstwhile.columns import (
 from erstwhile.functions.logic import first_label, holds
 from erstwhile.functions.time import Instant, instant, is_closed
 from erstwhile.operators import constraints
-from erstwhile.operators.ordering import Ordered, highest, lowest
+from erstwhile.operators.ordering import Ordered, lowest
 from erstwhile.operators.rows import latest_per_key, union_all
 from erstwhile.sources.workspace import checkpoint
 from erstwhile.spec import TableSpec
@@ -68,69 +68,47 @@ def history_ends(table: VersionedTable) -> DataFrame:
     return closed.groupBy(*table.key).agg(F.max(VALID_TO).alias(CHANGED_AT))
 
 
-def refuse_overtaken(changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each distinct change, ``late`` if one that arrived before it has a later instant.
-
-    That is what applying them one by one would decide, so screening a batch with this makes the
-    outcome independent of how a feed is cut into batches.
-    """
-    change = F.struct(*[name for name in changes.columns if name not in (*key, CHANGE_SEQ)])
-    arrivals = Ordered.grouped(changes, key, [CHANGE_SEQ], _change=F.any_value(change))
-    timeline = arrivals.before(_last_write=highest(f"_change.{CHANGED_AT}"))
-    return timeline.rows.select("*", "_change.*").select(*changes.columns, _lateness())
-
-
 def apply_changes(
-    table: VersionedTable, changes: DataFrame, deleted: DataFrame | None = None
+    table: VersionedTable,
+    changes: DataFrame,
+    deleted: DataFrame | None = None,
+    in_arrival_order: bool = False,
 ) -> tuple[VersionedTable, DataFrame]:
-    """Apply any number of usable changes, shuffling them once; their order does not matter.
+    """Apply any number of usable changes in one shuffle; the order of the rows does not matter.
 
     Returns the table, and each distinct change with a ``reason``: ``late`` if it was refused for
     predating the last write to its key, since time never runs backwards. Of the changes to a key
     at one instant the last to arrive counts, so no empty version is made.
 
-    The last write to a deleted key is looked up in history, unless the caller has kept the
-    table's ``deletions``, which spares that scan and also covers deletes of absent rows.
+    Args:
+        deleted: The table's ``deletions``, if the caller has kept them. They spare a scan of
+            history for the last write to each deleted key, and cover deletes of absent rows too.
+        in_arrival_order: Decide as if the changes came one by one, so that a change is also late
+            if one that arrived before it has a later instant. The outcome then does not depend
+            on how a feed is cut into batches.
     """
     table.require_versioning("apply changes", on=True)
-    key, order = table.key, [CHANGED_AT, CHANGE_SEQ]
     changes = table.conformed(changes)
-    carried = [name for name in changes.columns if name not in (*key, *order)]
-
-    # One row stands for the past of each key. It has no sequence number, which sorts it ahead of
-    # the changes of its own instant, so exactly the late changes come before it.
-    live = F.struct(*table.data_columns, *PERIOD).alias("_live")
-    current = table.current.select(*key, F.col(VALID_FROM).alias(CHANGED_AT), live)
-    pasts = (
-        union_all([current, history_ends(table) if deleted is None else deleted])
-        .groupBy(*key)
-        .agg(F.max(CHANGED_AT).alias(CHANGED_AT), F.any_value("_live", True).alias("_live"))
-    )
-    writes = changes.select(*key, *order, F.struct(*carried).alias("_change"))
-    one_copy = {name: F.any_value(name) for name in ("_change", "_live")}
-    is_past = F.col(CHANGE_SEQ).isNull()
-    timeline = checkpoint(
-        Ordered.grouped(union_all([pasts, writes]), key, order, measure=writes, **one_copy)
-        .after(_next=lowest(CHANGED_AT), _last_write=highest(F.when(is_past, F.col(CHANGED_AT))))
-        .rows
-    )
+    pasts = _pasts(table, history_ends(table) if deleted is None else deleted)
+    turn = F.col(CHANGE_SEQ) if in_arrival_order else F.lit(0)
+    timeline = checkpoint(_timeline(pasts, changes, table.key, turn))
 
     opened = F.struct(
         *[f"_change.{name}" for name in table.data_columns],
         F.col(CHANGED_AT).alias(VALID_FROM),
         table.spec.open_end.alias(VALID_TO),
     )
-    opens = _lateness().isNull() & (F.col("_change")[OP] != DELETE)
+    opens = F.col(REASON).isNull() & (F.col("_change")[OP] != DELETE)
     versions = (
         timeline.withColumn("_version", F.when(opens, opened).otherwise(F.col("_live")))
         .where(F.col("_version").isNotNull())
-        .select(*key, "_next", "_version.*")
+        .select(*table.key, "_next_write", "_version.*")
     )
-    next_write = F.col("_next")
+    next_write = F.col("_next_write")
     closed = versions.where(next_write > F.col(VALID_FROM)).withColumn(VALID_TO, next_write)
     table = table.with_current(versions.where(next_write.isNull())).append_history(closed)
-    screened = timeline.where(~is_past).select("*", "_change.*")
-    return table, screened.select(*changes.columns, _lateness())
+    screened = timeline.where(F.col("_change").isNotNull()).select("*", "_change.*")
+    return table, screened.select(*changes.columns, REASON)
 
 
 def state_as_of(changes: DataFrame, spec: TableSpec, at: Instant) -> DataFrame:
@@ -180,5 +158,33 @@ def received_states(
     }
 
 
-def _lateness() -> Column:
-    return F.when(F.col(CHANGED_AT) < F.col("_last_write"), LATE).alias(REASON)
+def _pasts(table: VersionedTable, deleted: DataFrame) -> DataFrame:
+    """One row per key: ``changed_at`` of its last write, and its ``_live`` row if it has one."""
+    live = F.struct(*table.data_columns, *PERIOD).alias("_live")
+    current = table.current.select(*table.key, F.col(VALID_FROM).alias(CHANGED_AT), live)
+    return (
+        union_all([current, deleted])
+        .groupBy(*table.key)
+        .agg(F.max(CHANGED_AT).alias(CHANGED_AT), F.any_value("_live", True).alias("_live"))
+    )
+
+
+def _timeline(pasts: DataFrame, changes: DataFrame, key: list[str], turn: Column) -> DataFrame:
+    """Pasts and distinct changes, with the ``reason`` of a late one and the ``_next_write``.
+
+    Writes take effect by ``turn``, and the past, whose turn is null, before all. Among the rows
+    later in time, take the one whose turn comes first: if it came before a change, that change
+    is late, and otherwise it is the next write to be accepted.
+    """
+    order = [CHANGED_AT, CHANGE_SEQ]
+    carried = F.struct(*[name for name in changes.columns if name not in (*key, *order)])
+    writes = changes.select(*key, *order, carried.alias("_change"))
+    one_copy = {name: F.any_value(name) for name in ("_change", "_live")}
+    effect = F.struct(F.when(F.col(CHANGE_SEQ).isNotNull(), turn).alias("turn"), CHANGED_AT)
+    return (
+        Ordered.grouped(union_all([pasts, writes]), key, order, measure=writes, **one_copy)
+        .after(_next=lowest(effect))
+        .rows.withColumn(REASON, F.when(F.col("_next") < effect, LATE))
+        .withColumn("_next_write", F.col("_next")[CHANGED_AT])
+        .drop("_next")
+    )

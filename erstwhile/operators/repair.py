@@ -6,6 +6,7 @@ A repair takes ``good`` rows: one earlier version for each key, from ``state_bef
 
 from __future__ import annotations
 
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -101,6 +102,23 @@ def rollback(
     return writes.merge(table, past, at, deletes=True)
 
 
+def rewind(table: VersionedTable, target: Instant) -> VersionedTable:
+    """Both tables as they were at ``target``, like a restore to that point in time.
+
+    Unlike ``rollback``, this forgets every later version. Retention is switched off, so that the
+    next clean-up does not remove the old history that someone went back to look at.
+    """
+    table.require_versioning("forget later versions", on=False)
+    alive = _one_per_key(table, table.versions(target).where(alive_at(target)))
+    history = table.history_data.ending_within(None, target)
+    retention = table.spec.retention and replace(table.spec.retention, enabled=False)
+    return (
+        table.with_current(alive.withColumn(VALID_TO, table.spec.open_end))
+        .with_history(history.where(F.greatest(VALID_FROM, VALID_TO) <= instant(target)))
+        .with_spec(retention=retention)
+    )
+
+
 def _one_per_key(table: VersionedTable, versions: DataFrame) -> DataFrame:
     """Should versions overlap, take the latest start, and then the current row."""
     return latest_per_key(versions, table.key, [VALID_FROM, IS_CURRENT]).drop(IS_CURRENT)

@@ -115,19 +115,6 @@ class Slices:
         return waves
 
 
-def _hot_key_sizes(rows: DataFrame, keys: Sequence[str], slice_rows: int) -> dict[int, int]:
-    """Estimated rows by key hash, for the keys that fill two slices or more.
-
-    A key beyond the ``MAX_SLICES`` largest needs no cut: it is smaller than their average, and
-    slices grow to that size.
-    """
-    fraction = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
-    counts = rows.select(*keys).sample(fraction, _SEED).groupBy(F.xxhash64(*keys)).count()
-    hot = counts.where(F.col("count") >= 2 * slice_rows * fraction)
-    largest = hot.orderBy(F.desc("count")).limit(MAX_SLICES).collect()
-    return {key_hash: int(count / fraction) for key_hash, count in largest}
-
-
 def _every_nth(points: Sequence[Point], stride: int) -> list[Point]:
     cuts = []
     for key_hash, of_key in groupby(points, key=lambda point: point[0]):

@@ -14,7 +14,7 @@ from erstwhile.columns import PERIOD, VALID_FROM, VALID_TO
 from erstwhile.functions.periods import has_duration
 from erstwhile.functions.time import micros
 from erstwhile.operators.joins import overlap_join, salted_join, splittable_join
-from erstwhile.operators.ordering import Ordered, highest, lowest
+from erstwhile.operators.ordering import Ordered, highest
 from erstwhile.operators.rows import union_all
 from erstwhile.sources.workspace import checkpoint
 
@@ -133,4 +133,5 @@ def _best_covering(instants: DataFrame, versions: DataFrame, keys: Sequence[str]
     )
     probes = instants.select(*keys, "_at", sizes.alias("_size"))
     probes = probes.withColumn("_block", block_of(micros("_at")))
-    return splittable_join(probes, blocks, [*keys, "_size", "_block"]).groupBy(*keys, "_at").agg(best)
+    covering = splittable_join(probes, blocks, [*keys, "_size", "_block"])
+    return covering.groupBy(*keys, "_at").agg(best)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from erstwhile.functions.logic import first_label
 from erstwhile.operators.joins import splittable_join
-from erstwhile.operators.rows import latest_per_key
-from erstwhile.plans.rules import DIFF, FULL, GAP, LOG
+from erstwhile.operators.rows import latest_per_key, union_all
+from erstwhile.plans.rules import DIFF, FULL, GAP, LOG, OK
 from erstwhile.plans.validation import assess_steps
 
 NO_FULL = "no_full"
@@ -48,26 +48,37 @@ def diffs_without_base(manifest: DataFrame) -> DataFrame:
 def log_chains(bases: DataFrame, logs: DataFrame) -> DataFrame:
     """Assess for each dataset its full and optional diff in ``bases``, then its logs in order."""
     stage = F.array_position(F.lit([FULL, DIFF, LOG]), F.col("kind"))
-    steps = bases.unionByName(logs, allowMissingColumns=True)
-    steps = steps.withColumns({"stage": stage, "with_recovery": F.lit(False)})
+    steps = union_all([bases, logs]).withColumns({"stage": stage, "with_recovery": F.lit(False)})
     return assess_steps(steps, "dataset_id", _CHAIN_ORDER)
 
 
-def chain_ends(chains: DataFrame) -> DataFrame:
-    """For each dataset, the ``restored_seq`` at which its chain ends.
+def latest_bases(manifest: DataFrame) -> DataFrame:
+    """For each dataset its newest full and, if there is one, the newest diff on that full."""
+    fulls = newest(of_kind(manifest, FULL))
+    return fulls.unionByName(newest(diffs_on(manifest, fulls)))
+
+
+def chain_ends(chains: DataFrame, manifest: DataFrame) -> DataFrame:
+    """For each dataset of the manifest, the ``restored_seq`` and ``restored_to`` time of its chain.
 
     ``problem`` is ``no_full``, or ``gap`` if logs lie beyond the end; ``logs_resume_at`` then
     tells where the nearest of them begins.
     """
-    restored = F.max_by("position_after", F.struct(*_CHAIN_ORDER))
+    applied_last = F.when(F.col("status") == OK, F.struct(*_CHAIN_ORDER))
+    restored = F.max_by("to_seq", applied_last)
     # Of the logs refused at the furthest position, this finds the one that begins first.
     stall = F.struct("position_after", (-F.col("from_seq")).alias("nearness"), "from_seq")
     last_stall = F.max(F.when(F.col("status") == GAP, stall))
     is_cut_short = last_stall["position_after"] == restored
-    return chains.groupBy("dataset_id").agg(
-        restored.alias("restored_seq"),
-        first_label({NO_FULL: restored.isNull(), GAP: is_cut_short}).alias("problem"),
-        F.when(is_cut_short, last_stall["from_seq"]).alias("logs_resume_at"),
+    return (
+        union_all([chains, manifest.select("dataset_id")])
+        .groupBy("dataset_id")
+        .agg(
+            restored.alias("restored_seq"),
+            F.max_by("taken_at", applied_last).alias("restored_to"),
+            first_label({NO_FULL: restored.isNull(), GAP: is_cut_short}).alias("problem"),
+            F.when(is_cut_short, last_stall["from_seq"]).alias("logs_resume_at"),
+        )
     )
 
 

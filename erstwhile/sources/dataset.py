@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from dataclasses import dataclass, replace
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from erstwhile.columns import VALID_TO
 from erstwhile.functions.time import Instant, first_day, instant
+from erstwhile.operators.rows import no_rows, union_all
 from erstwhile.sources.files import unique_name
 from erstwhile.sources.workspace import COMPRESSION
 
@@ -112,9 +113,7 @@ class Dataset:
         parts = [self._scan(parent, paths, earliest, latest) for parent, paths in siblings.items()]
         if self.unsaved is not None:
             parts.append(self.unsaved)
-        if not parts:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return reduce(lambda left, right: left.union(right), parts)
+        return union_all(parts) if parts else no_rows(self.spark, self.schema)
 
     def _scan(
         self, parent: Folder, paths: list[str], earliest: Instant | None, latest: Instant | None

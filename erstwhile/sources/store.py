@@ -51,9 +51,16 @@ class Store:
         return self.datasets[name].append(rows) if name in self.datasets else Dataset.of(rows)
 
     def write(self, name: str, rows: DataFrame | Dataset, layout: Layout | None = None) -> Dataset:
-        """Write what is unsaved of dataset ``name``, so that it can be checked and then published."""
+        """Write what is unsaved of a dataset, so that it can be checked and then published."""
         return Dataset.of(rows).saved(layout or Layout(f"{self.path}/{name}"))
 
+    def write_all(
+        self, datasets: Mapping[str, DataFrame | Dataset], layouts: Mapping[str, Layout]
+    ) -> dict[str, Dataset]:
+        """``write`` several datasets side by side."""
+        writes = [partial(self.write, n, rows, layouts.get(n)) for n, rows in datasets.items()]
+        return dict(zip(datasets, concurrently(self.spark, writes)))
+
     def publish(
         self,
         datasets: Mapping[str, DataFrame | Dataset],
@@ -61,7 +68,7 @@ class Store:
         layouts: Mapping[str, Layout] | None = None,
     ) -> None:
         """Replace the given datasets and notes in one step; the others stay as they are."""
-        written = self._write_all(datasets, layouts or {})
+        written = self.write_all(datasets, layouts or {})
         self._release(self.datasets | written, self.notes | dict(notes or {}))
 
     def drop(self, name: str) -> None:
@@ -85,12 +92,6 @@ class Store:
         )
         return [path for path in written if path not in used]
 
-    def _write_all(
-        self, datasets: Mapping[str, DataFrame | Dataset], layouts: Mapping[str, Layout]
-    ) -> dict[str, Dataset]:
-        writes = [partial(self.write, n, rows, layouts.get(n)) for n, rows in datasets.items()]
-        return dict(zip(datasets, concurrently(self.spark, writes)))
-
     def _release_file(self, number: int) -> str:
         return f"{self.path}/releases/{number:010d}.json"
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erstwhile.columns import VALID_TO
+from erstwhile.operators.rows import union_all
 from erstwhile.sources.dataset import END_PARTITION, Dataset, Layout
 from erstwhile.sources.files import Files
 from erstwhile.sources.store import Store
@@ -21,6 +22,7 @@ _PARTITION_NAMES = {
     "year": rf"/{END_PARTITION}=(\d+)-[^/]*/[^/]*$",
     "month": rf"/{END_PARTITION}=(\d+-\d+)-[^/]*/[^/]*$",
 }
+_WHOLE = "all"
 _CODEC_SUFFIX = r"\.(zstd|snappy|gz|lz4|lz4raw|lzo|br)\.parquet$"
 
 
@@ -63,7 +65,7 @@ class TableStore(Store):
     def stage(self, table: VersionedTable) -> VersionedTable:
         """Write a table without publishing it, so that it can be checked and then saved."""
         parts = {CURRENT: table.current_data, HISTORY: table.history_data}
-        written = self._write_all(parts, self._layouts(table.spec))
+        written = self.write_all(parts, self._layouts(table.spec))
         return replace(table, current_data=written[CURRENT], history_data=written[HISTORY])
 
     def drop(self, name: str) -> None:
@@ -75,20 +77,22 @@ class TableStore(Store):
     def storage(self, name: str) -> DataFrame:
         """Rows, files, bytes and codec for each partition of a dataset, read from its files.
 
-        Unpartitioned data is reported as partition ``all``. No data column is decoded.
+        Unpartitioned data is reported as partition ``all``, which every dataset but history has
+        even while it is empty. No data column is decoded.
         """
         dataset = self.dataset(name)
-        files = self._file_sizes(dataset, None)
-        for grain in _PARTITION_NAMES:
-            files = files.union(self._file_sizes(dataset, grain))
-        codec = F.nullif(F.regexp_extract("file_path", _CODEC_SUFFIX, 1), F.lit(""))
-        codecs = F.sort_array(F.collect_set(F.coalesce(codec, F.lit("unknown"))))
-        return files.groupBy("partition_name").agg(
+        files = [self._file_sizes(dataset, grain) for grain in (None, *_PARTITION_NAMES)]
+        if name != HISTORY:
+            files.append(self.spark.range(1).select(F.lit(_WHOLE).alias("partition_name")))
+        codec = F.regexp_extract("file_path", _CODEC_SUFFIX, 1)
+        codecs = F.sort_array(F.collect_set(F.when(codec == "", "unknown").otherwise(codec)))
+        figures = union_all(files).groupBy("partition_name").agg(
             F.sum("count").alias("row_count"),
-            F.count("*").alias("file_count"),
+            F.count("file_path").alias("file_count"),
             F.sum("file_size").alias("stored_bytes"),
             F.array_join(codecs, ",").alias("compression_name"),
         )
+        return figures.fillna(0)
 
     def _layouts(self, spec: TableSpec) -> dict[str, Layout]:
         history_path = self._history_path or f"{self.path}/{HISTORY}"
@@ -99,7 +103,7 @@ class TableStore(Store):
 
     def _file_sizes(self, dataset: Dataset, grain: str | None) -> DataFrame:
         paths = [folder.path for folder in dataset.folders if folder.grain == grain]
-        name = F.regexp_extract("file_path", _PARTITION_NAMES[grain], 1) if grain else F.lit("all")
+        name = F.regexp_extract("file_path", _PARTITION_NAMES[grain], 1) if grain else F.lit(_WHOLE)
         return (
             self.spark.read.schema(dataset.schema)
             .parquet(*paths, recursiveFileLookup=True)

@@ -7,7 +7,6 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from erstwhile.backups.records import (
     RECORD_ORDER,
@@ -63,7 +62,7 @@ class CommittedChangesSink(StoreSink):
         super().__init__(store)
         self._manifest = manifest
         if not store.release:
-            store.publish(_blank(store, COMMITS, HELD, COMMITTED))
+            store.publish({n: self._blank(_SCHEMAS[n]) for n in (COMMITS, HELD, COMMITTED)})
 
     def absorb(self, batch: DataFrame, progress: Mapping[str, Any]) -> None:
         passage = _hold_until_commit(self.store, checkpoint(log_records(batch, self._manifest)))
@@ -112,7 +111,8 @@ class StandbySink(StoreSink):
                     F.col("to_seq").alias("restored_seq"),
                 ),
             }
-            store.publish(start | _blank(store, COMMITS, HELD, REFUSED_LOGS))
+            blanks = {name: self._blank(_SCHEMAS[name]) for name in (COMMITS, HELD, REFUSED_LOGS)}
+            store.publish(start | blanks)
 
     def absorb(self, batch: DataFrame, progress: Mapping[str, Any]) -> None:
         steps = checkpoint(self._assess_logs(batch))
@@ -144,11 +144,7 @@ class StandbySink(StoreSink):
         steps = chains.log_chains(
             copies.withColumn("kind", F.lit(FULL)), logs.withColumn("kind", F.lit(LOG))
         )
-        return splittable_join(steps, positions.select("dataset_id", "full_seq"), ["dataset_id"], "left")
-
-
-def _blank(store: Store, *names: str) -> dict[str, Dataset]:
-    return {name: Dataset(store.spark, StructType.fromDDL(_SCHEMAS[name])) for name in names}
+        return splittable_join(steps, positions.drop("restored_seq"), ["dataset_id"], "left")
 
 
 def _hold_until_commit(store: Store, logged: DataFrame) -> _Passage:

@@ -3,28 +3,20 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from erstwhile.errors import StoreError
+from erstwhile.sources.dataset import Dataset
 from erstwhile.sources.files import Files
 from erstwhile.sources.store import Store
-from erstwhile.sources.workspace import checkpoint
 
 _LAST_BATCH = "last_batch"
 
-# State that grows with the stream belongs on disk. A session's own choices take precedence.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 class StoreSink(ABC):
     """A streaming job whose every batch becomes one release of a store.
@@ -34,9 +26,6 @@ class StoreSink(ABC):
     The stream's checkpoint lives in the store, beside the data that it belongs to.
     """
 
-    # The output mode of the stateful operators in ``transform``, if it has any.
-    stateful_mode: str | None = None
-
     def __init__(self, store: Store) -> None:
         self.store = store
 
@@ -54,32 +43,19 @@ class StoreSink(ABC):
         if _LAST_BATCH in self.store.notes and not Files(spark, location).exists(location):
             raise StoreError(f"{location} is gone, so new batches cannot be told from old ones")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = (
+        return (
             self.transform(stream)
             .writeStream.foreachBatch(self.process_batch)
-            .outputMode(self.stateful_mode or "append")
             .option("checkpointLocation", location)
             .trigger(**trigger)
+            .start()
         )
-        with _defaults(spark, _STATE_SETTINGS if self.stateful_mode else {}):
-            return writer.start()
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self.stateful_mode:
-            # Spark commits state as a batch is read, so even a skipped one is read, and only once.
-            batch = checkpoint(batch)
         if batch_id > self.store.notes.get(_LAST_BATCH, -1):
             self.absorb(batch, {_LAST_BATCH: batch_id})
 
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings while a stream starts and takes its own copy of them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    def _blank(self, schema: StructType | str) -> Dataset:
+        """A dataset without rows, with which a new store can be read before its first batch."""
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        return Dataset(self.store.spark, fields)

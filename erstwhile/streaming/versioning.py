@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erstwhile.columns import CHANGE_SEQ, CHANGED_AT, IS_CURRENT, REASON, RECEIVED_AT
+from erstwhile.columns import CHANGE_SEQ, IS_CURRENT, REASON, RECEIVED_AT
 from erstwhile.functions.logic import first_label
 from erstwhile.functions.time import first_day
 from erstwhile.operators import feed
@@ -18,7 +18,7 @@ from erstwhile.operators.rows import no_rows
 from erstwhile.sources.dataset import Dataset
 from erstwhile.sources.files import Files
 from erstwhile.sources.table_store import TableStore
-from erstwhile.sources.workspace import COMPRESSION, checkpoint, output_folder
+from erstwhile.sources.workspace import COMPRESSION, output_folder
 from erstwhile.streaming.sink import StoreSink
 from erstwhile.table import VersionedTable
 
@@ -60,9 +60,7 @@ class VersioningSink(StoreSink):
         reached = batch.agg(F.greatest(F.max(CHANGE_SEQ), last_seq)).first()[0]
         screened = batch.withColumn(REASON, feed.unusable(key))
         screened = refuse(screened, F.col(CHANGE_SEQ) <= last_seq, REDELIVERED)
-        in_order = checkpoint(feed.refuse_overtaken(passed(screened), key))
-        rejects = refused(screened).distinct().union(refused(in_order))
-        table, _, outputs = _apply(self.store, passed(in_order), rejects)
+        table, _, outputs = _apply(self.store, screened, in_arrival_order=True)
         self.store.save(table, {**progress, _LAST_SEQ: reached}, **outputs)
 
 
@@ -93,7 +91,7 @@ def load_month(store: TableStore, month: date, changes: DataFrame) -> None:
     if month.isoformat() <= store.notes.get(_LAST_MONTH, ""):
         return
     screened = changes.withColumn(REASON, feed.unusable(store.load().key))
-    table, decided, outputs = _apply(store, passed(screened), refused(screened).distinct())
+    table, decided, outputs = _apply(store, screened, in_arrival_order=False)
     outputs[LOADS] = store.extended(LOADS, _load_report(month, decided, table))
     store.save(table, {_LAST_MONTH: month.isoformat()}, **outputs)
 
@@ -107,11 +105,12 @@ def finished_loads(store: TableStore) -> DataFrame:
 
 
 def _apply(
-    store: TableStore, changes: DataFrame, rejects: DataFrame
+    store: TableStore, screened: DataFrame, in_arrival_order: bool
 ) -> tuple[VersionedTable, DataFrame, dict[str, Dataset]]:
-    """The stored table after ``changes``, all rows with their fate, and what else to publish."""
-    table, applied = feed.apply_changes(store.load(), changes, store.read(DELETIONS))
-    decided = applied.unionByName(rejects)
+    """The stored table after the changes, each change with its fate, and what else to publish."""
+    deleted = store.read(DELETIONS)
+    table, applied = feed.apply_changes(store.load(), passed(screened), deleted, in_arrival_order)
+    decided = applied.unionByName(refused(screened).distinct())
     outputs = {
         REJECTS: store.extended(REJECTS, refused(decided)),
         DELETIONS: store.extended(DELETIONS, feed.deletions(passed(applied), table.key)),

@@ -13,6 +13,9 @@ from tests.support import STRAINED_SETTINGS, session_with
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.maxMetadataStringLength": "1000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.leafNodeDefaultParallelism": "3",
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

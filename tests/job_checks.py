@@ -13,7 +13,9 @@ from itertools import groupby
 from erstwhile.functions.time import utc_now
 from tests.support import OPEN, bag
 
-USABLE = "(SELECT DISTINCT * FROM employee_changes WHERE employee_id NOTNULL AND op IN ('I','U','D'))"
+USABLE = """(
+    SELECT DISTINCT * FROM employee_changes WHERE employee_id NOTNULL AND op IN ('I', 'U', 'D')
+)"""
 VERSIONS = "(SELECT *, true AS live FROM employee UNION ALL SELECT *, false FROM employee_history)"
 
 
@@ -125,9 +127,8 @@ def export_full(rows, sql):
 
 def history_from_full_backups(rows, sql):
     held = defaultdict(dict)
-    for backup, key, payload in sql(
-        "SELECT backup_id, row_key, payload FROM backup_rows WHERE row_key NOTNULL ORDER BY record_id"
-    ):
+    keyed = "SELECT backup_id, row_key, payload FROM backup_rows WHERE row_key NOTNULL"
+    for backup, key, payload in sql(f"{keyed} ORDER BY record_id"):
         held[backup][key] = [payload]
     listed = "SELECT dataset_id, backup_id, taken_at FROM backup_sets WHERE kind = 'full'"
     expected = []

@@ -187,7 +187,8 @@ class _Maker(random.Random):
                     start = self.choice([logged] * 6 + [logged + 1, logged - 9, end])
                     logged = logged if copy_only else end
                 taken = BACKUP_TIMES[end * len(BACKUP_TIMES) // (5 * count + 2)]
-                backups.append((len(backups) + 1, dataset, kind, copy_only, start, end, base, taken))
+                backup_id = len(backups) + 1
+                backups.append((backup_id, dataset, kind, copy_only, start, end, base, taken))
         return backups
 
     def record(self, kind, start, end):
