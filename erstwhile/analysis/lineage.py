@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from erstwhile.functions.logic import holds
 from erstwhile.operators.joins import salted_join, splittable_join
 from erstwhile.sources.workspace import materialize
 
+_JUMPS_PER_PASS = 3
+
 
 def chain_roots(rows: DataFrame, node: str, link: str, is_root: Column) -> DataFrame:
     """For each ``node``, the ``root_id`` that its ``link`` leads to, and the number of ``hops``.
 
     Both are null where the trail ends at a null, at an absent row or in a cycle.
 
-    Each pass replaces a node's target by its target's target, so a trail of length n takes
-    log n passes. Only nodes that something links to take part; the rest need one final join.
+    Each node has a pointer that jumps to its target's target. A pass makes pointers four times
+    as long, so the number of passes grows only with the logarithm of the longest trail. Only
+    nodes that something links to take part; the rest need one final jump.
     """
     at_root = holds(is_root)
     pointers = rows.select(
@@ -26,30 +27,34 @@ def chain_roots(rows: DataFrame, node: str, link: str, is_root: Column) -> DataF
         F.when(at_root, F.col(node)).otherwise(F.col(link)).alias("target"),
         F.when(at_root, 0).otherwise(1).alias("hops"),
         at_root.alias("rooted"),
-    ).where(F.col("target").isNotNull())
+    )
     targets = pointers.select(F.col("target").alias("node")).distinct()
+    rooted = _jump_to_roots(pointers.join(targets, "node", "left_semi"))
+    found = _jumped(salted_join(pointers, _by_node(rooted), ["target"], "left"))
+    return found.select(F.col("node").alias(node), F.col("target").alias("root_id"), "hops")
+
 
-    inner, rooted_before = pointers.join(targets, "node", "left_semi"), 0
+def _jump_to_roots(pointers: DataFrame) -> DataFrame:
+    """The pointers that can reach a root, pointing at it. A root points at itself."""
+    rooted_before = 0
     while True:
-        inner = materialize(inner)
-        rooted, remaining = inner.agg(F.count_if("rooted"), F.count_if(~F.col("rooted"))).first()
+        progress = Observation()
+        counts = F.count_if("rooted").alias("rooted"), F.count("*").alias("all")
+        pointers = materialize(pointers.observe(progress, *counts))
         # Trails to a root have no holes, so a pass that completes none leaves none to complete.
-        if remaining == 0 or rooted == rooted_before:
-            break
-        inner, rooted_before = _advance(inner, inner, splittable_join), rooted
+        if progress.get["rooted"] in (rooted_before, progress.get["all"]):
+            return pointers.where("rooted")
+        moving = pointers.where(~F.col("rooted"))
+        for _ in range(_JUMPS_PER_PASS):
+            moving = _jumped(splittable_join(moving, _by_node(pointers), ["target"]))
+        pointers, rooted_before = pointers.where("rooted").union(moving), progress.get["rooted"]
 
-    found = _advance(pointers, inner.where("rooted"), salted_join).select(
-        F.col("node").alias(node), F.col("target").alias("root_id"), "hops"
-    )
-    return rows.select(node).join(found, node, "left")
 
+def _by_node(pointers: DataFrame) -> DataFrame:
+    onward = F.struct("target", "hops", "rooted").alias("onward")
+    return pointers.select(F.col("node").alias("target"), onward)
 
-def _advance(pointers: DataFrame, onward: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
-    """Extend each unrooted pointer by that of its target, dropping those that lead nowhere."""
-    next_hop = onward.select(
-        F.col("node").alias("target"), F.struct("target", "hops", "rooted").alias("next")
-    )
-    advanced = join(pointers.where(~F.col("rooted")), next_hop, ["target"]).select(
-        "node", "next.target", (F.col("hops") + F.col("next.hops")).alias("hops"), "next.rooted"
-    )
-    return pointers.where("rooted").union(advanced)
+
+def _jumped(joined: DataFrame) -> DataFrame:
+    hops = (F.col("hops") + F.col("onward.hops")).alias("hops")
+    return joined.select("node", "onward.target", hops, "onward.rooted")

@@ -15,7 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from erstwhile.backups.fingerprints import Fingerprint, fingerprint_errors, write_fingerprinted
+from erstwhile.backups.fingerprints import (
+    Fingerprint,
+    fingerprint,
+    fingerprint_errors,
+    write_fingerprinted,
+)
 from erstwhile.columns import CHANGE_SEQ, RECEIVED_AT
 from erstwhile.errors import BackupError
 from erstwhile.functions.time import instant, to_utc
@@ -66,12 +71,16 @@ class BackupChain:
     """The exports under ``path`` of a table with primary key ``key``.
 
     An export taken at an instant covers what was received before it. Asking for an export whose
-    name is listed already returns that one and writes nothing.
+    name is listed already returns that one and writes nothing. With ``verify``, an export is read
+    back and compared with what was written before it is listed.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None, key: Sequence[str]) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str | None, key: Sequence[str], verify: bool = False
+    ) -> None:
         self.spark = spark
         self.key = list(key)
+        self._verify = verify
         self._files = Files(spark, output_folder(spark, path))
         self.path = self._files.root
         self._manifest = f"{self.path}/manifest"
@@ -183,7 +192,10 @@ class BackupChain:
         if any(to_utc(earlier.taken_at) > to_utc(at) for earlier in self.exports.values()):
             raise BackupError(f"{name} would be older than an export before it")
         number, folder = len(self.exports) + 1, unique_name(f"{name}-")
-        written = write_fingerprinted(rows, f"{self.path}/{folder}")
+        path = f"{self.path}/{folder}"
+        written = write_fingerprinted(rows, path)
+        if self._verify and fingerprint(self.spark.read.parquet(path)) != written:
+            raise BackupError(f"{name} does not read back as it was written")
         export = Export(
             name=name,
             backup_id=number,

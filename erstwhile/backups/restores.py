@@ -29,10 +29,10 @@ from erstwhile.sources.workspace import checkpoint, materialize
 
 
 class Restored(NamedTuple):
-    """The restored ``rows``, and the ``problems`` that an operator should hear about."""
+    """The restored ``rows``, and a ``report`` for the operator."""
 
     rows: DataFrame
-    problems: DataFrame
+    report: DataFrame
 
 
 def restore_fulls(manifest: DataFrame, records: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def restore_fulls(manifest: DataFrame, records: DataFrame) -> DataFrame:
 def restore_diffs(manifest: DataFrame, records: DataFrame) -> Restored:
     """Each dataset from its newest restorable diff and that diff's base, with the ``diff_id``.
 
-    The problems are the diffs whose base is missing.
+    The report lists the diffs whose base is missing.
     """
     backups = newest(chains.diffs_on(manifest, of_kind(manifest, FULL))).select(
         "dataset_id",
@@ -59,7 +59,7 @@ def restore_diffs(manifest: DataFrame, records: DataFrame) -> Restored:
 def recover_latest(manifest: DataFrame, records: DataFrame) -> Restored:
     """Each dataset from its newest full, newest diff and following logs, with ``restored_seq``.
 
-    The problems are the datasets without a full or with a gap in their logs.
+    The report gives the ``chain_ends``, and so the datasets without a full or with a gap.
     """
     steps, problems = _follow_logs(chains.latest_bases(manifest), manifest)
     return Restored(_recover(steps, records, ["dataset_id", "restored_seq"]), problems)
@@ -80,7 +80,7 @@ def recover_to_instant(manifest: DataFrame, records: DataFrame, target: Instant)
 
 
 def run_plans(plans: DataFrame, manifest: DataFrame, records: DataFrame) -> Restored:
-    """The table that each written plan restores. The problems are the refused steps."""
+    """The table that each written plan restores. The report lists the refused steps."""
     steps = materialize(validate_plans(plans, manifest))
     rows = _recover(applied_steps(steps), records, ["plan_id"], replay_after="position_before")
     return Restored(rows, refused_steps(steps).select("plan_id", "step_no", "backup_id", "status"))
@@ -89,8 +89,8 @@ def run_plans(plans: DataFrame, manifest: DataFrame, records: DataFrame) -> Rest
 def replay_without_recovery(manifest: DataFrame, records: DataFrame) -> Restored:
     """Each dataset from its oldest full and all logs, left open, with ``restored_seq``.
 
-    Unfinished transactions stay in, and ``is_pending`` marks their rows. The problems are the
-    datasets without a full or with a gap in their logs.
+    Unfinished transactions stay in, and ``is_pending`` marks their rows. The report gives the
+    ``chain_ends``, and so the datasets without a full or with a gap.
     """
     table = ["dataset_id", "restored_seq"]
     steps, problems = _follow_logs(oldest(of_kind(manifest, FULL)), manifest)
@@ -106,12 +106,12 @@ def replay_without_recovery(manifest: DataFrame, records: DataFrame) -> Restored
 
 
 def _follow_logs(bases: DataFrame, manifest: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The steps that apply, each with its dataset's ``restored_seq``, and the broken chains."""
+    """The steps that apply, each with its dataset's ``restored_seq``, and the chain ends."""
     steps = checkpoint(chains.log_chains(bases, regular_logs(manifest)))
     ends = chains.chain_ends(steps, manifest)
     positions = ends.select("dataset_id", "restored_seq")
     applied = materialize(splittable_join(applied_steps(steps), positions, ["dataset_id"]))
-    return applied, ends.where(F.col("problem").isNotNull())
+    return applied, ends
 
 
 def _recover(

@@ -92,7 +92,7 @@ def export_full(
 
     def export(name: str) -> DataFrame:
         rows = read_table(spark, data_dir, name)
-        chain = BackupChain(spark, f"{output_dir}/{name}", EMPLOYEE.key)
+        chain = BackupChain(spark, f"{output_dir}/{name}", EMPLOYEE.key, verify=True)
         chain.take_full("full", rows, at)
         chain.take_full("full_copy", rows, at, copy_only=True)
         return chain.manifest().select(

@@ -34,8 +34,8 @@ def restore_full(spark: SparkSession, data_dir: str, output_dir: str | None = No
 @job
 def restore_diff(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Restore every dataset from a diff and its full, and report ``diffs_without_base``."""
-    rows, problems = restores.restore_diffs(*backup_store(spark, data_dir))
-    return _publish(Store(spark, output_dir), rows, diffs_without_base=problems)
+    rows, orphans = restores.restore_diffs(*backup_store(spark, data_dir))
+    return _publish(Store(spark, output_dir), rows, diffs_without_base=orphans)
 
 
 @job
@@ -46,10 +46,10 @@ def restore_latest(spark: SparkSession, data_dir: str, output_dir: str | None =
     the written rows as ``key_errors``.
     """
     store = Store(spark, output_dir)
-    rows, problems = restores.recover_latest(*backup_store(spark, data_dir))
+    rows, ends = restores.recover_latest(*backup_store(spark, data_dir))
     restored = store.write(ROWS, rows)
     errors = key_errors(restored.rows, ["dataset_id", "row_key"])
-    return _publish(store, restored, broken_chains=problems, key_errors=errors)
+    return _publish(store, restored, broken_chains=_broken(ends), key_errors=errors)
 
 
 @job
@@ -68,10 +68,11 @@ def restore_point_in_time(
 def replay_logs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay all logs onto each dataset's oldest full, leaving unfinished transactions in.
 
-    Where a gap stopped the replay is reported in ``broken_chains``.
+    Where each copy stands is stored as ``positions``, and where a gap stopped the replay is
+    reported in ``broken_chains``.
     """
-    rows, problems = restores.replay_without_recovery(*backup_store(spark, data_dir))
-    return _publish(Store(spark, output_dir), rows, broken_chains=problems)
+    rows, ends = restores.replay_without_recovery(*backup_store(spark, data_dir))
+    return _publish(Store(spark, output_dir), rows, positions=ends, broken_chains=_broken(ends))
 
 
 @job
@@ -80,8 +81,12 @@ def restore_plans_run(
 ) -> DataFrame:
     """Carry out every written restore plan, recording its ``refused_steps`` and going on."""
     plans = read_table(spark, data_dir, "restore_steps")
-    rows, problems = restores.run_plans(plans, *backup_store(spark, data_dir))
-    return _publish(Store(spark, output_dir), rows, refused_steps=problems)
+    rows, refused = restores.run_plans(plans, *backup_store(spark, data_dir))
+    return _publish(Store(spark, output_dir), rows, refused_steps=refused)
+
+
+def _broken(ends: DataFrame) -> DataFrame:
+    return ends.where(F.col("problem").isNotNull())
 
 
 def _publish(store: Store, rows: DataFrame | Dataset, **reports: DataFrame) -> DataFrame:

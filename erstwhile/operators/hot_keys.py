@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,5 +47,8 @@ class HotKeys:
         largest = hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
         return cls(columns, {key_hash: int(count / fraction) for key_hash, count in largest})
 
+    def largest(self, count: int) -> HotKeys:
+        return replace(self, sizes=dict(Counter(self.sizes).most_common(count)))
+
     def is_hot(self) -> Column:
         return F.xxhash64(*self.columns).isin(list(self.sizes))

@@ -19,6 +19,7 @@ DEFAULT_PLAIN_JOIN_ROWS = 128
 Span = tuple[Column, Column]
 
 _MAX_BROADCAST_KEYS = 200_000
+_MAX_SALTED_KEYS = 128
 _MAX_SALTS = 1024
 _KEY_HASH = "_key_hash"
 _SALT = "_salt"
@@ -40,12 +41,12 @@ def salted_join(
 
     Their rows are salted with the number of the partition that they come from, which divides
     even copies of one row and is the same when a task is retried. Their partners in ``right``
-    are repeated for every salt.
+    are repeated for every salt. What skew remains is left to ``splittable_join``.
 
     Hot keys are measured on ``left``. Where that is costly to compute twice, pass ``hot`` as
     measured on its source, for all of ``keys`` or some.
     """
-    hot = hot or HotKeys.measure(left, keys)
+    hot = (hot or HotKeys.measure(left, keys)).largest(_MAX_SALTED_KEYS)
     if not hot.sizes:
         return splittable_join(left, right, keys, how)
     salts = min(_MAX_SALTS, max(hot.sizes.values()) // slice_rows(left.sparkSession) + 1)

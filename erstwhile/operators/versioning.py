@@ -28,8 +28,8 @@ def add_period(rows: DataFrame, spec: TableSpec, at: Instant | None = None) -> V
     """
     if taken := [name for name in PERIOD if name in rows.columns]:
         raise SchemaError(f"the table already has the columns {taken}")
-    current = Dataset.of(rows.withColumns({VALID_FROM: spec.stamp(at), VALID_TO: spec.open_end}))
-    return VersionedTable(spec, current, current.emptied(), versioned=False)
+    current = rows.withColumns({VALID_FROM: spec.stamp(at), VALID_TO: spec.open_end})
+    return VersionedTable(spec, Dataset.of(current), Dataset.of(current.limit(0)), versioned=False)
 
 
 def attach_history(
@@ -38,7 +38,8 @@ def attach_history(
     """Pair two existing tables with the same columns and switch versioning on."""
     if sorted(current.columns) == sorted(history.columns):
         history = history.select(*current.columns)
-    return switch_on(VersionedTable(spec, Dataset.of(current), Dataset.of(history), False), check)
+    pair = VersionedTable(spec, Dataset.of(current), Dataset.of(history), versioned=False)
+    return switch_on(pair, check)
 
 
 def switch_off(table: VersionedTable) -> VersionedTable:

@@ -41,9 +41,11 @@ def backup_store(spark):
 
 
 def test_recovery_keeps_committed_work_and_reports_broken_chains(backup_store):
-    rows, problems = restores.recover_latest(*backup_store)
+    rows, report = restores.recover_latest(*backup_store)
     assert bag(rows) == bag([(1, "a", "committed", 30), (1, "b", "full", 30), (2, "x", "full", 10)])
-    assert bag(problems) == bag([(2, 10, day(1), "gap", 15), (3, None, None, "no_full", None)])
+    assert bag(report) == bag(
+        [(1, 30, day(3), None, None), (2, 10, day(1), "gap", 15), (3, None, None, "no_full", None)]
+    )
 
 
 def test_an_open_copy_holds_unfinished_work_as_pending(backup_store):
@@ -59,8 +61,8 @@ def test_a_write_before_the_target_counts_only_if_its_commit_does_too(backup_sto
 
 
 def test_a_diff_without_its_base_is_reported(backup_store):
-    rows, problems = restores.restore_diffs(*backup_store)
-    assert rows.isEmpty() and bag(problems.select("backup_id")) == bag([(6,)])
+    rows, report = restores.restore_diffs(*backup_store)
+    assert rows.isEmpty() and bag(report.select("backup_id")) == bag([(6,)])
 
 
 def test_recovering_too_early_closes_a_plan(spark, backup_store):
