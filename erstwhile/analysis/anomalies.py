@@ -73,7 +73,8 @@ def score_transactions(profiles: DataFrame, model: DataFrame) -> DataFrame:
 def _with_replaced_values(table: VersionedTable, changes: DataFrame) -> DataFrame:
     """Each distinct change with hashes of its ``_new`` values and the ``_old`` ones before it."""
     values = [comparable(F.col(n), table.schema[n].dataType) for n in table.data_columns]
-    hashes, is_upsert = F.array(*map(F.xxhash64, values)), F.col(OP) != DELETE
+    hashes = F.array(*map(F.xxhash64, values))
+    is_upsert = F.col(OP) != DELETE
     start = table.current.withColumns({CHANGED_AT: F.col(VALID_FROM), "_new": hashes})
     is_invalid = is_upsert & value_fault(table.spec).isNotNull()
     writes = changes.withColumns({"_new": F.when(is_upsert, hashes), "_invalid": is_invalid})

@@ -57,7 +57,8 @@ def monthly_hot_keys(feed: DataFrame, key: str, share: float) -> DataFrame:
     None is missed, and none with less than half that share is listed.
     """
     threshold = 0.75 * share
-    listed, tracked = math.ceil(1 / threshold), math.ceil(_FREQUENCY_ERROR / (share - threshold))
+    listed = math.ceil(1 / threshold)
+    tracked = math.ceil(_FREQUENCY_ERROR / (share - threshold))
     frequent = F.call_function("approx_top_k", F.col(key), F.lit(listed), F.lit(tracked))
     return (
         feed.where(F.col(key).isNotNull())

@@ -56,7 +56,9 @@ def column_changes(table: VersionedTable, at: Instant | None = None) -> DataFram
         return versions.select(*table.key, F.col(boundary).alias(CHANGED_AT), values)
 
     def change(name: str) -> Column:
-        old, new, data_type = F.col("_old")[name], F.col("_new")[name], table.schema[name].dataType
+        old = F.col("_old")[name]
+        new = F.col("_new")[name]
+        data_type = table.schema[name].dataType
         described = F.struct(
             F.lit(name).alias("column_name"),
             value_text(old, data_type).alias("old_value"),

@@ -47,7 +47,8 @@ def _jump_to_roots(pointers: DataFrame) -> DataFrame:
         moving = pointers.where(~F.col("rooted"))
         for _ in range(_JUMPS_PER_PASS):
             moving = _jumped(splittable_join(moving, _by_node(pointers), ["target"]))
-        pointers, rooted_before = pointers.where("rooted").union(moving), progress.get["rooted"]
+        pointers = pointers.where("rooted").union(moving)
+        rooted_before = progress.get["rooted"]
 
 
 def _by_node(pointers: DataFrame) -> DataFrame:

@@ -62,7 +62,8 @@ def time_weighted_means(
     def span(start: Column | str, end: Column | str) -> Column:
         return F.greatest(micros_between(start, end), F.lit(0)).cast("decimal(13,0)")
 
-    head, tail = span(start_of(first), VALID_FROM), span(VALID_TO, start_of(last + 1))
+    head = span(start_of(first), VALID_FROM)
+    tail = span(VALID_TO, start_of(last + 1))
     month = F.col("_month")
 
     def by_range(value: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -152,6 +154,20 @@ def mark_obsolete(manifest: DataFrame, window_start: Instant) -> DataFrame:
     return marked.select(*manifest.columns, obsolete.alias("is_obsolete"))
 
 
+def storage_totals(backups: DataFrame, files: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The numbers of backups and files, and their bytes, for each group of ``backups``."""
+    size = F.col("file_bytes")
+    figures = {
+        "file_count": F.count("*"),
+        "total_bytes": F.sum(size),
+        "uncompressed_bytes": F.sum(F.when(~F.col("is_compressed"), size)),
+    }
+    sizes = files.groupBy("backup_id").agg(*[value.alias(name) for name, value in figures.items()])
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in figures]
+    sized = backups.join(sizes, "backup_id", "left")
+    return sized.groupBy(*by).agg(F.count("*").alias("backup_count"), *totals)
+
+
 def diff_log_mismatches(manifest: DataFrame, records: DataFrame) -> DataFrame:
     """The rows on which a full plus its diff disagrees with that full plus its logs.
 
@@ -221,7 +237,8 @@ def _checkable_diffs(manifest: DataFrame) -> DataFrame:
 
 def _logged_for_diffs(diffs: DataFrame, manifest: DataFrame, records: DataFrame) -> DataFrame:
     """Pair each diff with the writes logged after its base and committed by its own position."""
-    logged, large = log_records(records, manifest), large_transactions(records)
+    logged = log_records(records, manifest)
+    large = large_transactions(records)
     committed = salted_join(logged.where(writes_a_row()), commits(logged), TRANSACTION, hot=large)
     committed = checkpoint(
         committed.select("dataset_id", "row_key", *RECORD_ORDER, OP, "payload", "commit_seq")

@@ -139,7 +139,9 @@ class BackupChain:
 
     def plan(self, names: Sequence[str]) -> RestorePlan:
         """Check a sequence of exports against the manifest. A refused step changes nothing."""
-        applied, refused, state = [], [], None
+        applied = []
+        refused = []
+        state = None
         for name in names:
             entry = asdict(self.exports[name]) if name in self.exports else {"kind": None}
             state = take_step(state, {**entry, "dataset_id": self.path, "with_recovery": False})
@@ -191,7 +193,8 @@ class BackupChain:
     ) -> Export:
         if any(to_utc(earlier.taken_at) > to_utc(at) for earlier in self.exports.values()):
             raise BackupError(f"{name} would be older than an export before it")
-        number, folder = len(self.exports) + 1, unique_name(f"{name}-")
+        number = len(self.exports) + 1
+        folder = unique_name(f"{name}-")
         path = f"{self.path}/{folder}"
         written = write_fingerprinted(rows, path)
         if self._verify and fingerprint(self.spark.read.parquet(path)) != written:

@@ -135,7 +135,8 @@ def _split_records(
     """
     snapshots = of_kind(steps, FULL, DIFF).select("backup_id", *table)
     logs = of_kind(steps, LOG).select("backup_id", *table, replay_after)
-    writes, large = records.where(writes_a_row()), HotKeys.measure(records, ["backup_id"])
+    writes = records.where(writes_a_row())
+    large = HotKeys.measure(records, ["backup_id"])
     return (
         records_of(writes, snapshots, large),
         records_of(writes, logs, large).where(F.col("seq") > F.col(replay_after)),

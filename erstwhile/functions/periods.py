@@ -13,7 +13,7 @@ from erstwhile.columns import VALID_FROM, VALID_TO
 from erstwhile.functions.time import Instant, instant, shift
 
 # Units of a retention period, each with the number of them that spans every storable instant.
-_RETENTION_UNITS = {"DAY": 3_700_000, "WEEK": 530_000, "MONTH": 120_000, "YEAR": 10_000}
+RETENTION_UNITS = {"DAY": 3_700_000, "WEEK": 530_000, "MONTH": 120_000, "YEAR": 10_000}
 
 
 def has_duration() -> Column:
@@ -54,6 +54,6 @@ def retention_cutoff(now: Instant, period: Column, unit: Column) -> Column:
     """
     cutoffs = [
         F.when(unit == name, shift(now, -F.least(period, F.lit(longest)), name))
-        for name, longest in _RETENTION_UNITS.items()
+        for name, longest in RETENTION_UNITS.items()
     ]
     return F.when(period >= 0, F.coalesce(*cutoffs))

@@ -70,21 +70,9 @@ def obsolete_backups(
     spark: SparkSession, data_dir: str, window_start: datetime = datetime(2021, 10, 25)
 ) -> DataFrame:
     """Report backup storage, and how much of it no restore within the recovery window needs."""
-    size = F.col("file_bytes")
-    figures = {
-        "file_count": F.count("*"),
-        "total_bytes": F.sum(size),
-        "uncompressed_bytes": F.sum(F.when(~F.col("is_compressed"), size)),
-    }
-    files = read_table(spark, data_dir, "backup_files").groupBy("backup_id")
-    sizes = files.agg(*[figure.alias(name) for name, figure in figures.items()])
-    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in figures]
-    return (
-        audits.mark_obsolete(read_table(spark, data_dir, "backup_sets"), window_start)
-        .join(sizes, "backup_id", "left")
-        .groupBy("dataset_id", "kind", "is_obsolete")
-        .agg(F.count("*").alias("backup_count"), *totals)
-    )
+    backups = audits.mark_obsolete(read_table(spark, data_dir, "backup_sets"), window_start)
+    files = read_table(spark, data_dir, "backup_files")
+    return audits.storage_totals(backups, files, ["dataset_id", "kind", "is_obsolete"])
 
 
 @job

@@ -22,7 +22,7 @@ from erstwhile.operators.rows import generate_rows, union_all, union_labelled
 from erstwhile.plans.rules import DIFF, FULL, LOG
 from erstwhile.sources.dataset import Layout
 from erstwhile.sources.store import Store
-from erstwhile.sources.tables import EMPLOYEE, read_table
+from erstwhile.sources.tables import EMPLOYEE, read_table, read_versioned
 from erstwhile.sources.workspace import concurrently, output_folder
 
 CHAIN_SCHEDULE = (
@@ -49,7 +49,7 @@ def back_up_employees(
     spark: SparkSession, data_dir: str, backup_dir: str | None, schedule: Sequence[Planned]
 ) -> tuple[BackupChain, dict[datetime, DataFrame]]:
     """Take the scheduled exports; return the chain and the table's state at each of them."""
-    start = read_table(spark, data_dir, "employee").drop(*PERIOD)
+    start = read_versioned(spark, data_dir, "employee").current.drop(*PERIOD)
     changes = usable_employee_changes(spark, data_dir)
     states = feed.received_states(start, changes, EMPLOYEE.key, [step.at for step in schedule])
     chain = BackupChain(spark, backup_dir, EMPLOYEE.key)
@@ -90,8 +90,7 @@ def export_full(
     """Export current rows and history in full, regular and copy-only, and return the manifest."""
     output_dir = output_folder(spark, output_dir)
 
-    def export(name: str) -> DataFrame:
-        rows = read_table(spark, data_dir, name)
+    def export(name: str, rows: DataFrame) -> DataFrame:
         chain = BackupChain(spark, f"{output_dir}/{name}", EMPLOYEE.key, verify=True)
         chain.take_full("full", rows, at)
         chain.take_full("full_copy", rows, at, copy_only=True)
@@ -104,8 +103,9 @@ def export_full(
             F.lit(chain.diff_base().backup_id).alias("next_diff_base"),
         )
 
-    exports = [partial(export, name) for name in ("employee", "employee_history")]
-    return union_all(concurrently(spark, exports))
+    table = read_versioned(spark, data_dir, "employee")
+    parts = {"employee": table.current, "employee_history": table.history}
+    return union_all(concurrently(spark, [partial(export, *part) for part in parts.items()]))
 
 
 @job
@@ -138,7 +138,8 @@ def bulk_uuid_load(
     Loads that the store has already are not repeated. The key is checked across all loads and
     the row count is noted in the release. Returns the stored rows.
     """
-    size, store = read_table(spark, data_dir, "employee_changes").count(), Store(spark, output_dir)
+    size = read_table(spark, data_dir, "employee_changes").count()
+    store = Store(spark, output_dir)
     for load_no in range(store.notes.get("loads", 0) + 1, loads + 1):
         rows = generate_rows(spark, size, load_no=F.lit(load_no), row_key=F.uuid())
         store.publish({"keys": store.extended("keys", rows)}, {"loads": load_no})

@@ -47,7 +47,8 @@ def plain_table_conversion(
     output_dir = output_folder(spark, output_dir)
     customers = read_table(spark, data_dir, "customer")
     table = switch_on(add_period(customers, CUSTOMER, datetime(2024, 1, 1)))
-    balance, in_building = F.col("c_acctbal"), F.col("c_mktsegment") == "BUILDING"
+    balance = F.col("c_acctbal")
+    in_building = F.col("c_mktsegment") == "BUILDING"
     credit = {"c_acctbal": balance + 100}
     table = writes.update_where(table, credit, in_building, datetime(2024, 2, 1))
     table = writes.delete_where(table, balance < 0, datetime(2024, 3, 1))

@@ -38,7 +38,8 @@ def as_of_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def period_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each range request with the versions of its employee that fit its form and bounds."""
-    table, form = read_versioned(spark, data_dir, "employee"), F.col("period_form")
+    table = read_versioned(spark, data_dir, "employee")
+    form = F.col("period_form")
     requests = read_table(spark, data_dir, "audit_requests").where(form.isin(*_RANGE_FORMS))
     bounds = ("lower_at", "upper_at")
     fits = any_of((form == name) & rule(*map(F.col, bounds)) for name, rule in _RANGE_FORMS.items())

@@ -10,7 +10,7 @@ from erstwhile.columns import IS_CURRENT, PERIOD, VALID_FROM
 from erstwhile.jobs.common import printed
 from erstwhile.jobs.registry import job
 from erstwhile.operators.temporal_joins import as_of_join, period_join
-from erstwhile.sources.tables import read_table, read_versioned
+from erstwhile.sources.tables import read_versioned
 
 _EDITOR = "last_edited_by"
 
@@ -48,5 +48,5 @@ def editor_period_join(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def editor_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each person from editor to editor back to a system account."""
-    people = read_table(spark, data_dir, "people")
+    people = read_versioned(spark, data_dir, "people").current
     return chain_roots(people, "person_id", _EDITOR, F.col("is_system_user"))

@@ -37,7 +37,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.002) ->
 @job
 def approx_version_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how long versions stay current in each department, to choose retention periods."""
-    history = read_table(spark, data_dir, "employee_history")
+    history = read_versioned(spark, data_dir, "employee").history
     return capacity.lifetime_quantiles(history, "department", (50, 90, 99))
 
 
@@ -50,6 +50,6 @@ def history_growth_forecast(
     months_ahead: int = 9,
 ) -> DataFrame:
     """Fit the growth of each department's history and forecast its size."""
-    history = read_table(spark, data_dir, "employee_history")
+    history = read_versioned(spark, data_dir, "employee").history
     months = Months(first_month, last_month)
     return capacity.growth_forecast(history, "department", months, months_ahead)

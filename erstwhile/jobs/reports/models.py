@@ -30,7 +30,8 @@ def change_risk_model(
     Training and scoring see only what was known at ``cutoff``. Beside each ``risk`` stand the
     past year's ``recent_changes``, a naive forecast, and ``did_change``, what really followed.
     """
-    table, horizon = read_versioned(spark, data_dir, "employee"), timedelta(horizon_days)
+    table = read_versioned(spark, data_dir, "employee")
+    horizon = timedelta(horizon_days)
     store = Store(spark, output_dir)
     store.publish({"model": change_risk.train(table, cutoff, horizon)})
     risks = change_risk.score(table, store.read("model"), cutoff)
@@ -56,7 +57,8 @@ def suspicious_transactions(
     All are scored and stored as the dataset ``scores``. Returns the first ``count``, each with
     the instant that a repair needs and the signal that sets it apart most.
     """
-    table, store = read_versioned(spark, data_dir, "employee"), Store(spark, output_dir)
+    table = read_versioned(spark, data_dir, "employee")
+    store = Store(spark, output_dir)
     changes = usable_employee_changes(spark, data_dir)
     profiles = checkpoint(anomalies.transaction_profiles(table, changes))
     model = store.write("model", anomalies.learn_ordinary(profiles))

@@ -41,7 +41,8 @@ def stream_current_replica(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3
 ) -> DataFrame:
     """Keep a copy of the current employees up to date from changes that arrive in any order."""
-    path, table = output_folder(spark, output_dir), read_versioned(spark, data_dir, "employee")
+    path = output_folder(spark, output_dir)
+    table = read_versioned(spark, data_dir, "employee")
     changes = read_table(spark, data_dir, "employee_changes")
     sink = backfill(changes, lambda: ReplicaSink(Store(spark, path), table), deliveries)
     return sink.copy.rows().withColumnRenamed(CHANGED_AT, "updated_at")
@@ -73,7 +74,7 @@ def stream_mass_change_alarm(
     """Raise an alarm for each minute in which an unusual share of the employees is written."""
     path = output_folder(spark, output_dir)
     changes = read_table(spark, data_dir, "employee_changes")
-    min_keys = (read_table(spark, data_dir, "employee").count() + one_in - 1) // one_in
+    min_keys = (read_versioned(spark, data_dir, "employee").current.count() + one_in - 1) // one_in
     sink = backfill(
         changes, lambda: MassChangeAlarmSink(Store(spark, path), EMPLOYEE.key, min_keys), deliveries
     )

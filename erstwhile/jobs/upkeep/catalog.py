@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erstwhile.columns import IS_CURRENT, PERIOD, VALID_TO
-from erstwhile.functions.logic import first_label
-from erstwhile.functions.periods import retention_cutoff
-from erstwhile.functions.time import MICROS_PER_DAY, instant, micros_between
+from erstwhile.analysis.catalog import describe_tables, retention_policies
+from erstwhile.columns import PERIOD
 from erstwhile.jobs.common import WRITE_TIME, printed
 from erstwhile.jobs.registry import job
 from erstwhile.operators.maintenance import apply_retention
@@ -18,12 +16,8 @@ from erstwhile.operators.rows import no_rows, union_all, union_labelled
 from erstwhile.sources.table_store import TableStore
 from erstwhile.sources.tables import VERSIONED_PAIRS, read_table, read_versioned
 from erstwhile.sources.workspace import output_folder
-from erstwhile.spec import Retention
 from erstwhile.table import CURRENT, HISTORY
 
-# The catalog's temporal_type for each role of a table.
-TABLE_ROLES = {"plain": 0, "history": 1, "versioned": 2}
-
 _KEPT_SCHEMA = """
     table_id bigint, table_name string, row_id bigint, valid_from timestamp_ntz,
     valid_to timestamp_ntz
@@ -40,40 +34,21 @@ def retention_enforcement(
     id and period of the history that stays.
     """
     output_dir = output_folder(spark, output_dir)
+    catalog = read_table(spark, data_dir, "table_catalog")
     kept = [no_rows(spark, _KEPT_SCHEMA)]
-    for policy in read_table(spark, data_dir, "table_catalog").where(_is_known_pair()).collect():
-        rule = Retention(policy.retention_period, policy.retention_unit, policy.retention_enabled)
-        table = read_versioned(spark, data_dir, policy.table_name).with_spec(retention=rule)
-        store = TableStore(spark, f"{output_dir}/{policy.table_id}")
-        history = store.save(apply_retention(table, now)).history
-        labels = [F.lit(policy[name]).alias(name) for name in ("table_id", "table_name")]
-        kept.append(history.select(*labels, F.col(table.key[0]).alias("row_id"), *PERIOD))
+    for table_id, name, retention in retention_policies(catalog, VERSIONED_PAIRS):
+        table = read_versioned(spark, data_dir, name).with_spec(retention=retention)
+        table = TableStore(spark, f"{output_dir}/{table_id}").save(apply_retention(table, now))
+        labels = F.lit(table_id).alias("table_id"), F.lit(name).alias("table_name")
+        kept.append(table.history.select(*labels, F.col(table.key[0]).alias("row_id"), *PERIOD))
     return printed(union_all(kept))
 
 
 @job
 def versioning_report(spark: SparkSession, data_dir: str, now: datetime = WRITE_TIME) -> DataFrame:
     """Report each table's role, history table and retention, with live, closed and expired rows."""
-    catalog = read_table(spark, data_dir, "table_catalog")
-    history_names = catalog.select(
-        F.col("table_id").alias("history_table_id"),
-        F.concat_ws(".", "table_schema", "table_name").alias("history_name"),
-    )
-    role = first_label({name: F.col("temporal_type") == n for name, n in TABLE_ROLES.items()})
-    counts = _row_counts(spark, data_dir, catalog.where(_is_known_pair()), now)
-    return (
-        catalog.join(history_names, "history_table_id", "left")
-        .select(
-            "table_id",
-            "table_name",
-            role.alias("table_role"),
-            "history_name",
-            "retention_enabled",
-            "retention_period",
-            "retention_unit",
-        )
-        .join(counts, "table_id", "left")
-    )
+    tables = {name: read_versioned(spark, data_dir, name) for name in VERSIONED_PAIRS}
+    return describe_tables(read_table(spark, data_dir, "table_catalog"), tables, now)
 
 
 @job
@@ -83,39 +58,3 @@ def storage_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     store.save(read_versioned(spark, data_dir, "employee").with_spec(history_grain="month").copy())
     parts = {"employee": store.storage(CURRENT), "employee_history": store.storage(HISTORY)}
     return union_labelled("table_name", parts)
-
-
-def _is_known_pair() -> Column:
-    is_versioned = F.col("temporal_type") == TABLE_ROLES["versioned"]
-    return is_versioned & F.col("table_name").isin(*VERSIONED_PAIRS)
-
-
-def _row_counts(
-    spark: SparkSession, data_dir: str, policies: DataFrame, now: datetime
-) -> DataFrame:
-    """Every cutoff lies a whole number of days back, so rows are counted by their age in days."""
-
-    def age_in_days(time: Column | str) -> Column:
-        elapsed = micros_between(time, instant(now)) + (MICROS_PER_DAY - 1)
-        return F.greatest(F.call_function("div", elapsed, F.lit(MICROS_PER_DAY)), F.lit(0))
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-    tables = {name: read_versioned(spark, data_dir, name).versions() for name in VERSIONED_PAIRS}
-    versions = union_labelled("table_name", tables)
-    ages = versions.groupBy("table_name", IS_CURRENT, age_in_days(VALID_TO).alias("age")).count()
-    cutoff = retention_cutoff(now, F.col("retention_period"), F.col("retention_unit"))
-    live = F.col(IS_CURRENT)
-    return (
-        policies.select("table_id", "table_name", cutoff.alias("cutoff"))
-        .join(ages, "table_name", "left")
-        .groupBy("table_id")
-        .agg(
-            rows_where(live).alias("live_rows"),
-            rows_where(~live).alias("closed_rows"),
-            rows_where(
-                ~live & F.col("cutoff").isNotNull() & (F.col("age") > age_in_days("cutoff"))
-            ).alias("expired_rows"),
-        )
-    )

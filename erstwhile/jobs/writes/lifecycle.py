@@ -32,7 +32,8 @@ def employee_lifecycle(
     """
     is_hire = F.col("employee_id").isNull() & value_fault(EMPLOYEE).isNull()
     hires = read_table(spark, data_dir, "employee_intake").where(is_hire)
-    renamed, in_help_desk = {"department": "Field Service"}, F.col("department") == "Help Desk"
+    renamed = {"department": "Field Service"}
+    in_help_desk = F.col("department") == "Help Desk"
     series = [
         lambda table, day: writes.insert_with_identity(table, hires, "intake_id", day)[0],
         lambda table, day: writes.update_where(table, renamed, in_help_desk, day),

@@ -75,7 +75,8 @@ def mend_history(table: VersionedTable, now: Instant) -> MendedHistory:
     rows that start together the longest is kept, and each is cut off where the next begins.
     Equal dropped rows may be reported as one; ``dropped_rows`` says how many it stands for.
     """
-    key, start = table.key, [*table.key, VALID_FROM]
+    key = table.key
+    start = [*table.key, VALID_FROM]
     row = F.struct(VALID_TO, *table.data_columns).alias("_row")
     candidates = table.history.where(has_duration()).select(*start, row)
     # A limit has no start, which sorts it ahead of the key's history.

@@ -27,7 +27,7 @@ State = Mapping[str, Any]
 Step = Callable[[State | None, Mapping[str, Any]], State]
 
 # The slices of a key run one after the other, so they are larger than those of a window.
-_SLICE_SCALE = 20
+_SLICE_SCALE = 10
 
 
 def fold_in_order(
@@ -69,12 +69,14 @@ def _fold(
     arrow_type = to_arrow_type(state_type)
 
     def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_key, state = object(), None
+        current_key = object()
+        state = None
         for batch in batches:
             states = []
             for row in batch.to_pylist():
                 if row[key] != current_key:
-                    current_key, state = row[key], resumed.get(row[key])
+                    current_key = row[key]
+                    state = resumed.get(row[key])
                 state = step(state, row)
                 states.append(state)
             yield batch.append_column(STATE, pa.array(states, arrow_type))

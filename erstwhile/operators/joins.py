@@ -109,7 +109,8 @@ def overlap_join(
 
 def _with_span(rows: DataFrame, keys: Sequence[str], span: Span, side: str) -> DataFrame:
     """Add the span's ends and its level: that of the finest grid where it takes 5 cells at most."""
-    low, high = F.least(*span), F.greatest(*span)
+    low = F.least(*span)
+    high = F.greatest(*span)
     bits = F.log2(high.cast("double") - low.cast("double") + 1)
     level = F.least(F.ceil((bits - 2) / _LEVEL_STEP) * _LEVEL_STEP, F.lit(_TOP_LEVEL))
     described = F.struct(low.alias("low"), high.alias("high"), level.cast("int").alias("level"))

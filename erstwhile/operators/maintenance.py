@@ -12,7 +12,8 @@ from erstwhile.functions.time import Instant
 from erstwhile.operators.intervals import merge_intervals
 from erstwhile.operators.joins import salted_join
 from erstwhile.operators.ordering import highest, total
-from erstwhile.operators.versioning import truncate
+from erstwhile.operators.versioning import switch_off, switch_on, truncate
+from erstwhile.operators.writes import delete_where
 from erstwhile.table import HISTORY, VersionedTable
 
 
@@ -33,12 +34,9 @@ def purge_deleted_keys(table: VersionedTable) -> VersionedTable:
 def apply_retention(table: VersionedTable, now: Instant | None = None) -> VersionedTable:
     """Remove history that ended longer ago than the table's retention period, if that is on."""
     retention = table.spec.retention
-    if retention is None or not retention.enabled:
-        return table
-    period, unit = F.lit(retention.period).cast("int"), F.lit(retention.unit).cast("string")
-    cutoff = retention_cutoff(table.spec.stamp(now), period, unit)
-    if table.spark.range(1).where(cutoff.isNotNull()).isEmpty():
+    if retention is None or not retention.removes_history:
         return table
+    cutoff = retention_cutoff(table.spec.stamp(now), F.lit(retention.period), F.lit(retention.unit))
     recent = table.history_data.ending_within(cutoff, None)
     return table.with_history(recent.where(F.col(VALID_TO) >= cutoff))
 
@@ -48,9 +46,7 @@ def archive_rows(
 ) -> VersionedTable:
     """Move the current rows that meet ``condition`` to history in bulk, ending at ``at``."""
     table.require_versioning("move rows between the two tables", on=False)
-    rows, aged = table.with_computed(table.current), holds(condition)
-    moved = rows.where(aged).withColumn(VALID_TO, table.spec.stamp(at))
-    return table.with_current(rows.where(~aged)).append_history(moved)
+    return switch_off(delete_where(switch_on(table, check=False), condition, at))
 
 
 def compacted_versions(table: VersionedTable) -> DataFrame:

@@ -85,7 +85,8 @@ class Ordered:
         be reduced on the map side first.
         """
         ordered = cls.of(rows, keys, order, measure)
-        rows, partition = ordered._rows, ordered._partition
+        rows = ordered._rows
+        partition = ordered._partition
         if partition and not ordered._slices.crowded:
             rows = rows.repartition(*partition)
         named = [aggregate.alias(name) for name, aggregate in aggregates.items()]

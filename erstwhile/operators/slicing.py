@@ -71,9 +71,11 @@ class Slices:
         coordinates = [key_hash, *(_as_long(rows.schema[name]) for name in order)]
         if keys:
             hot = HotKeys.measure(rows, keys, scale)
-            hot_rows, is_hot = sum(hot.sizes.values()), hot.is_hot()
+            hot_rows = sum(hot.sizes.values())
+            is_hot = hot.is_hot()
         else:
-            hot_rows, is_hot = rows.count(), F.lit(True)
+            hot_rows = rows.count()
+            is_hot = F.lit(True)
             size = min(size, hot_rows // spark.sparkContext.defaultParallelism + 1)
         if not hot_rows:
             return cls(coordinates)

@@ -38,7 +38,8 @@ def range_join(
     touches the range between them, as all conditions in ``functions.periods`` do, even for
     reversed bounds and backwards periods.
     """
-    asked, period = (micros(bounds[0]), micros(bounds[1])), (micros(VALID_FROM), micros(VALID_TO))
+    asked = (micros(bounds[0]), micros(bounds[1]))
+    period = (micros(VALID_FROM), micros(VALID_TO))
     return overlap_join(questions, versions, keys, asked, period).where(condition)
 
 

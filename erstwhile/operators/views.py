@@ -29,7 +29,7 @@ def register_views(table: VersionedTable, name: str) -> None:
         SELECT * FROM employee_between(:at - INTERVAL 1 DAY, :at)
 
     ``name_from_to`` and ``name_contained_in`` work alike. A hidden period shows only in
-    ``name_history`` and ``name_all``.
+    ``name_history`` and ``name_all``. Unlike ``reads``, the functions skip no stored history.
     """
     if not (name.isascii() and name.isidentifier()):
         raise SchemaError(f"{name!r} is not a plain SQL name")

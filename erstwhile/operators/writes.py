@@ -52,7 +52,8 @@ def insert_with_identity(
     identity = table.spec.identity
     if identity is None:
         raise SchemaError("the table has no identity column")
-    last, stamp = _last_identity(table), table.spec.stamp(at)
+    last = _last_identity(table)
+    stamp = table.spec.stamp(at)
     numbered = checkpoint(Ordered.of(rows, [], [order]).through(_number=total(F.lit(1))).rows)
     inserted = numbered.withColumns(
         {
@@ -112,7 +113,8 @@ def delete_where(
 ) -> VersionedTable:
     """Close the matching rows without a successor."""
     table.require_versioning("delete", on=True)
-    rows, matches = table.with_computed(table.current), holds(condition)
+    rows = table.with_computed(table.current)
+    matches = holds(condition)
     closed = rows.where(matches).withColumn(VALID_TO, table.spec.stamp(at))
     return table.with_current(rows.where(~matches)).append_history(closed)
 
@@ -125,7 +127,8 @@ def delete_all(table: VersionedTable, at: Instant | None = None) -> VersionedTab
 def write_diff(table: VersionedTable, diff: DataFrame, at: Instant | None = None) -> VersionedTable:
     """Apply the inserts, updates and deletes of a diff (see ``diffs``) as one write."""
     table.require_versioning("write", on=True)
-    stamp, touched = table.spec.stamp(at), diff.select(*table.key)
+    stamp = table.spec.stamp(at)
+    touched = diff.select(*table.key)
     closed = table.current.join(touched, table.key, "left_semi").withColumn(VALID_TO, stamp)
     untouched = table.current.join(touched, table.key, "left_anti")
     opened = _opened(table, diff.where(F.col(OP) != DELETE), stamp)

@@ -60,7 +60,8 @@ def extend_cover(state: Fields | None, backup: Fields) -> Fields:
     Of the logs that apply at a position, the one that reaches furthest is never a worse choice.
     ``extended`` marks a log that is the best so far for place number ``logs`` in the chain.
     """
-    start, end = backup["from_seq"], backup["to_seq"]
+    start = backup["from_seq"]
+    end = backup["to_seq"]
     if state is None:
         return {"logs": 0, "position": end, "reach": end, "extended": True}
     if not start <= state["reach"] < end:
@@ -71,7 +72,8 @@ def extend_cover(state: Fields | None, backup: Fields) -> Fields:
 
 
 def _status(state: Fields, step: Fields) -> str:
-    kind, position = step["kind"], state["position_after"]
+    kind = step["kind"]
+    position = state["position_after"]
     if state["recovered"]:
         return CLOSED
     if kind not in (FULL, DIFF, LOG):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from erstwhile.columns import VALID_TO
+from erstwhile.errors import SchemaError
 from erstwhile.functions.time import Instant, first_day, instant
 from erstwhile.operators.rows import no_rows, union_all
 from erstwhile.sources.files import unique_name
@@ -48,11 +49,13 @@ class Layout:
     def write(self, rows: DataFrame) -> Folder:
         """Write ``rows`` compressed to a new folder, without a shuffle."""
         path = f"{self.location}/{unique_name('write_id=w')}"
-        partition_by, sort_by = self.partition_by, self.sort_by
+        partition_by = self.partition_by
+        sort_by = self.sort_by
         if self.grain:
             rows = rows.withColumn(END_PARTITION, first_day(VALID_TO, self.grain))
             rows = rows.withColumn(END_DATE, F.col(VALID_TO).cast("date"))
-            partition_by, sort_by = (END_PARTITION,), (END_DATE, *sort_by)
+            partition_by = (END_PARTITION,)
+            sort_by = (END_DATE, *sort_by)
         if sort_by:
             rows = rows.sortWithinPartitions(*partition_by, *sort_by)
         rows.write.partitionBy(*partition_by).parquet(path, compression=COMPRESSION)
@@ -93,7 +96,10 @@ class Dataset:
         return replace(self, folders=self.folders[-1:]).rows
 
     def append(self, rows: DataFrame) -> Dataset:
+        """Add the dataset's columns of ``rows``, which must have the same types."""
         rows = rows.select(*self.schema.names)
+        if rows.schema.simpleString() != self.schema.simpleString():
+            raise SchemaError(f"cannot add {rows.schema} to a dataset of {self.schema}")
         return replace(self, unsaved=rows if self.unsaved is None else self.unsaved.union(rows))
 
     def emptied(self) -> Dataset:

@@ -37,7 +37,8 @@ class TableStore(Store):
         self._history_path = named or self.notes.get("history_path")
 
     def load(self) -> VersionedTable:
-        current, history = self.dataset(CURRENT), self.dataset(HISTORY)
+        current = self.dataset(CURRENT)
+        history = self.dataset(HISTORY)
         spec = TableSpec.from_dict(self.notes["spec"])
         return VersionedTable(spec, current, history, self.notes["versioned"])
 

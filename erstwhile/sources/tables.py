@@ -1,7 +1,8 @@
 """The input tables of the jobs: their declared schemas and the two versioned pairs.
 
 A data folder holds one ``<name>.parquet`` file or folder for each table. Schemas are declared
-and never inferred, so opening a table starts no Spark job.
+and never inferred, so opening a table starts no Spark job. A versioned table that has been saved
+to the folder ``<name>`` takes the place of its pair of files, so jobs can build on one another.
 """
 
 from __future__ import annotations
@@ -14,8 +15,9 @@ from pyspark.sql.types import StructType
 from erstwhile.functions.json import string_array_sql
 from erstwhile.sources.dataset import Dataset, Folder
 from erstwhile.sources.files import Files
+from erstwhile.sources.table_store import TableStore
 from erstwhile.spec import Identity, TableSpec
-from erstwhile.table import VersionedTable
+from erstwhile.table import CURRENT, VersionedTable
 
 _PERIOD = "valid_from timestamp_ntz, valid_to timestamp_ntz"
 _EMPLOYEE_DATA = """
@@ -104,6 +106,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_versioned(spark: SparkSession, data_dir: str, name: str) -> VersionedTable:
     """Open ``employee`` or ``people`` with its history, in place and without checking periods."""
+    store = TableStore(spark, f"{data_dir}/{name}")
+    if CURRENT in store.datasets:
+        return store.load()
     history_name, spec = VERSIONED_PAIRS[name]
     root = Files(spark, data_dir).root
     current, history = (

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 
 from erstwhile.errors import SchemaError
 from erstwhile.functions import time
+from erstwhile.functions.periods import RETENTION_UNITS
 from erstwhile.functions.time import MAX_PRECISION, Instant
 
 
@@ -35,6 +36,11 @@ class Retention:
     unit: str | None
     enabled: bool = True
 
+    @property
+    def removes_history(self) -> bool:
+        is_finite = self.unit in RETENTION_UNITS and self.period is not None and self.period >= 0
+        return self.enabled and is_finite
+
 
 @dataclass(frozen=True)
 class TableSpec:

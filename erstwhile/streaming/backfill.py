@@ -18,9 +18,13 @@ _DELIVERY = "delivery"
 Sink = TypeVar("Sink", bound=StoreSink)
 
 
-def read_inbox(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
-    """A stream of the Parquet files that appear anywhere under ``inbox``."""
-    return spark.readStream.schema(schema).parquet(inbox, recursiveFileLookup=True)
+def read_inbox(spark: SparkSession, inbox: str, schema: StructType, **options: str) -> DataFrame:
+    """A stream of the Parquet files that appear anywhere under ``inbox``.
+
+    ``options`` go to Spark's file source, where ``maxBytesPerTrigger`` bounds a batch.
+    """
+    reader = spark.readStream.schema(schema).options(**options)
+    return reader.parquet(inbox, recursiveFileLookup=True)
 
 
 def backfill(
@@ -34,8 +38,11 @@ def backfill(
     carries on with the deliveries that remain.
     """
     sink = open_sink()
-    spark, root = rows.sparkSession, sink.store.path
-    files, outbox, inbox = Files(spark, root), f"{root}/outbox", f"{root}/inbox"
+    spark = rows.sparkSession
+    root = sink.store.path
+    files = Files(spark, root)
+    outbox = f"{root}/outbox"
+    inbox = f"{root}/inbox"
 
     def catch_up() -> Sink:
         resumed = open_sink()

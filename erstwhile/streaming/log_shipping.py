@@ -163,7 +163,8 @@ def _hold_until_commit(store: Store, logged: DataFrame) -> _Passage:
         .agg(F.min("commit_seq").alias("known_seq"), F.min("seq").alias("arrived_seq"))
         .withColumn("commit_seq", F.least("known_seq", "arrived_seq"))
     )
-    was_committed, is_committed = F.col("known_seq").isNotNull(), F.col("commit_seq").isNotNull()
+    was_committed = F.col("known_seq").isNotNull()
+    is_committed = F.col("commit_seq").isNotNull()
     news = commits.where(~holds(F.col("commit_seq") == F.col("known_seq")))
 
     held = store.read(HELD).where(is_concerned)

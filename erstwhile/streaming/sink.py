@@ -39,7 +39,8 @@ class StoreSink(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or with an ``interval`` keep looking for more."""
-        spark, location = self.store.spark, f"{self.store.path}/checkpoint"
+        spark = self.store.spark
+        location = f"{self.store.path}/checkpoint"
         if _LAST_BATCH in self.store.notes and not Files(spark, location).exists(location):
             raise StoreError(f"{location} is gone, so new batches cannot be told from old ones")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}

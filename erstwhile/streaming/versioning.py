@@ -56,7 +56,8 @@ class VersioningSink(StoreSink):
     store: TableStore
 
     def absorb(self, batch: DataFrame, progress: Mapping[str, Any]) -> None:
-        key, last_seq = self.store.load().key, F.lit(self.store.notes.get(_LAST_SEQ)).cast("long")
+        key = self.store.load().key
+        last_seq = F.lit(self.store.notes.get(_LAST_SEQ)).cast("long")
         reached = batch.agg(F.greatest(F.max(CHANGE_SEQ), last_seq)).first()[0]
         screened = batch.withColumn(REASON, feed.unusable(key))
         screened = refuse(screened, F.col(CHANGE_SEQ) <= last_seq, REDELIVERED)

@@ -34,7 +34,8 @@ class VersionedTable:
     versioned: bool = True
 
     def __post_init__(self) -> None:
-        current, history = self.schema.simpleString(), self.history_data.schema.simpleString()
+        current = self.schema.simpleString()
+        history = self.history_data.schema.simpleString()
         if current != history:
             raise SchemaError(f"current rows are {current} but history is {history}")
         if missing := [name for name in (*self.key, *PERIOD) if name not in self.schema.names]:

@@ -84,7 +84,11 @@ def parts(table):
     return tuple(sorted(part, key=lambda row: (row[0], row[2:])) for part in (current, history))
 
 
+def executed_plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(rows):
     """The physical plan after running ``rows``, as adaptive execution left it."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return executed_plan(rows).split("== Initial Plan ==")[0]

@@ -94,6 +94,15 @@ def test_each_daily_log_can_be_read_alone(spark, tmp_path):
         assert spark.read.parquet(str(next(tmp_path.glob(name)))).count() == log.row_count
 
 
+def test_jobs_build_on_a_table_saved_in_the_data_folder(spark, tmp_path):
+    data_dir = write_tables(tmp_path, odd_tables(seed=2))
+    for day in ("2022-01-01", "2022-01-02"):
+        JOBS["update_all"](spark, data_dir, f"{data_dir}/people", at=day)
+    periods = JOBS["people_as_of"](spark, data_dir, at="2022-01-01 12:00").select("valid_to")
+    closed = periods.where("valid_to = '2022-01-02 00:00:00.000000'")
+    assert closed.count() == read_table(spark, data_dir, "people").count()
+
+
 def test_the_command_line_passes_typed_options(spark, sample_dir, tmp_path):
     result = str(tmp_path / "result")
     options = ["--at", "2020-01-01T02:00+02:00", "--result", result]

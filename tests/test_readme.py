@@ -13,3 +13,4 @@ def test_examples(spark):
         exec(example, names)
     assert bag(names["table"].current.select("id", "team")) == bag([(1, "Returns"), (2, "Fleet")])
     assert bag(names["chain"].restore(names["plan"].applied)) == bag([(1, "Ada", "Billing")])
+    assert bag(names["sink"].store.load().current.select("id")) == bag([(1,)])
