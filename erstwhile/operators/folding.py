@@ -52,7 +52,7 @@ def fold_in_order(
     for wave in slices.waves():
         part = sliced.where(F.col(SLICE).isin(wave)).drop(SLICE)
         folded.append(checkpoint(_fold(part, key, order, step, state_type, hot_states)))
-        last = latest_per_key(folded[-1].where(slices.is_hot()), [key], order).select(key, STATE)
+        last = latest_per_key(folded[-1].where(slices.is_hot), [key], order).select(key, STATE)
         hot_states = hot_states | {value: state.asDict() for value, state in last.collect()}
     return union_all(folded)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -16,6 +17,8 @@ MAX_HOT_KEYS = 8192
 SAMPLES_PER_SLICE = 16
 SAMPLE_SEED = 1
 
+_MAX_LITERALS = 128
+
 
 def slice_rows(spark: SparkSession) -> int:
     """The size of the pieces into which a hot key is divided. A key that fills two is hot."""
@@ -45,10 +48,26 @@ class HotKeys:
         counts = sample.groupBy(F.xxhash64(*columns)).count()
         hot = counts.where(F.col("count") >= 2 * piece * fraction)
         largest = hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-        return cls(columns, {key_hash: int(count / fraction) for key_hash, count in largest})
+        sizes = {key_hash: int(count / fraction) for key_hash, count in largest}
+        return cls(columns, sizes)
 
     def largest(self, count: int) -> HotKeys:
         return replace(self, sizes=dict(Counter(self.sizes).most_common(count)))
 
     def is_hot(self) -> Column:
-        return F.xxhash64(*self.columns).isin(list(self.sizes))
+        key_hash = F.xxhash64(*self.columns)
+        if len(self.sizes) <= _MAX_LITERALS:
+            return key_hash.isin(list(self.sizes))
+        buckets = [[] for _ in self.sizes]
+        for known in self.sizes:
+            buckets[known % len(buckets)].append(known)
+        place = F.pmod(key_hash, F.lit(len(buckets))).cast("int")
+        return F.array_contains(F.get(constant_table(buckets), place), key_hash)
+
+
+def constant_table(rows: Sequence[Sequence[int]]) -> Column:
+    """``rows`` as one constant ``array<array<bigint>>``.
+
+    As thousands of literals they would be walked with every change to the plan, for minutes.
+    """
+    return F.from_json(F.lit(json.dumps(rows)), "array<array<bigint>>")

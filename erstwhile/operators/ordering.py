@@ -174,7 +174,7 @@ class Ordered:
         """
         place = F.struct(*self._partition)
         inherited = (
-            self._rows.where(self._slices.is_hot())
+            self._rows.where(self._slices.is_hot)
             .groupBy(*self._partition)
             .agg(*[summary.alias(name) for name, summary in summaries.items()])
             .withColumns(dict(carried))

@@ -3,13 +3,13 @@
 A window partitioned by key sends all rows of a key through one task. ``Slices`` finds the keys
 for which that is too much and picks cut points along their sort order, so that work can be
 partitioned by key and slice instead. The cut points come from a sample but are then fixed as
-literals: a poor sample costs balance, never correctness, and a retried task slices its rows
+constants: a poor sample costs balance, never correctness, and a retried task slices its rows
 exactly as before.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -24,6 +24,7 @@ from erstwhile.operators.hot_keys import (
     SAMPLE_SEED,
     SAMPLES_PER_SLICE,
     HotKeys,
+    constant_table,
     slice_rows,
 )
 
@@ -45,14 +46,16 @@ class Slices:
     """Cut points for the hot keys of a DataFrame.
 
     Attributes:
-        coordinates: The expressions that turn a row into a ``Point``.
+        point: A row's ``Point``.
+        is_hot: Whether a row's key is hot.
         cuts: The sorted points at which a slice begins. The first one of each key is its bare
             hash, which sorts before all of the key's rows.
         crowded: Whether a single point holds a slice or more, as copies of one row may. No cut
             can divide those rows, so they have to be aggregated before they are shuffled.
     """
 
-    coordinates: Sequence[Column]
+    point: Column
+    is_hot: Column
     cuts: Sequence[Point] = ()
     crowded: bool = False
 
@@ -68,7 +71,7 @@ class Slices:
         spark = rows.sparkSession
         size = scale * slice_rows(spark)
         key_hash = F.xxhash64(*keys) if keys else F.lit(0).cast("long")
-        coordinates = [key_hash, *(_as_long(rows.schema[name]) for name in order)]
+        point = F.array(key_hash, *[_as_long(rows.schema[name]) for name in order])
         if keys:
             hot = HotKeys.measure(rows, keys, scale)
             hot_rows = sum(hot.sizes.values())
@@ -78,32 +81,33 @@ class Slices:
             is_hot = F.lit(True)
             size = min(size, hot_rows // spark.sparkContext.defaultParallelism + 1)
         if not hot_rows:
-            return cls(coordinates)
+            return cls(point, is_hot)
 
         size = max(size, hot_rows // MAX_SLICES)
         stride = min(size, SAMPLES_PER_SLICE)
         sample = rows.select(*keys, *order).sample(stride / size, SAMPLE_SEED)
-        points = sample.where(is_hot).select(F.array(*coordinates)).collect()
+        points = sample.where(is_hot).select(point).collect()
         cuts = _every_nth(sorted(tuple(row[0]) for row in points), stride)
         distinct = sorted(set(cuts))
-        return cls(coordinates, distinct, crowded=len(distinct) < len(cuts))
-
-    def is_hot(self) -> Column:
-        return self.coordinates[0].isin([cut[0] for cut in self.cuts if len(cut) == 1])
+        return cls(point, is_hot, distinct, crowded=len(distinct) < len(cuts))
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the ``_slice`` of each row: 0 unless its key is hot, then rising along the order.
 
-        The number is found by a binary search of the cuts, unrolled so that Spark compiles it.
+        The binary search of the cuts is a single expression. Spelled out as a column per step,
+        it would grow exponentially when the optimizer traces a join key back to its source.
         """
-        cuts = F.expr(_array_sql(_array_sql(f"{n}L" for n in cut) for cut in self.cuts))
-        point = F.when(self.is_hot(), F.array(*self.coordinates))
-        rows = rows.withColumns({_POINT: point, SLICE: F.lit(0)})
-        for bit in reversed(range(len(self.cuts).bit_length())):
-            further = F.col(SLICE) + 2**bit
-            is_beyond = F.col(_POINT) >= F.get(cuts, further - 1)
-            rows = rows.withColumn(SLICE, F.when(is_beyond, further).otherwise(F.col(SLICE)))
-        return rows.drop(_POINT)
+        cuts = constant_table(self.cuts)
+        point = F.col(_POINT)
+
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(point >= F.get(cuts, passed + step - 1), passed + step).otherwise(passed)
+
+        halving_steps = [2**bit for bit in reversed(range(len(self.cuts).bit_length()))]
+        cuts_passed = F.aggregate(F.lit(halving_steps), F.lit(0), advance)
+        number = F.when(point.isNotNull(), cuts_passed).otherwise(0)
+        located = rows.withColumn(_POINT, F.when(self.is_hot, self.point))
+        return located.withColumn(SLICE, number).drop(_POINT)
 
     def waves(self) -> list[list[int]]:
         """Slice numbers in groups: the first slice of every key, then every second, and so on."""
@@ -133,7 +137,3 @@ def _as_long(field: T.StructField) -> Column:
     else:
         raise SchemaError(f"sort column {field.name} must be an integer, boolean or timestamp_ntz")
     return F.coalesce(value, F.lit(_SMALLEST_LONG))
-
-
-def _array_sql(items: Iterable[str]) -> str:
-    return f"array({','.join(items)})"

@@ -1,5 +1,7 @@
 """Windows and folds over sliced keys give what they would over whole ones, in balanced pieces."""
 
+import time
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from erstwhile.operators.folding import fold_in_order
 from erstwhile.operators.hot_keys import DEFAULT_SLICE_ROWS
 from erstwhile.operators.ordering import Ordered, highest, lowest, total
 from erstwhile.operators.slicing import SLICE, Slices
-from tests.support import bag, final_plan
+from tests.support import bag, executed_plan, final_plan
 
 
 def skewed(spark, count, hot="1"):
@@ -48,6 +50,14 @@ def test_a_key_with_a_third_of_the_rows_is_cut_into_even_slices(spark):
     assert largest < 2 * DEFAULT_SLICE_ROWS and not slices.crowded
 
 
+def test_thousands_of_hot_keys_and_cuts_are_planned_quickly(strained_spark):
+    rows = strained_spark.range(40_000).selectExpr("id div 20 AS key", "id AS place")
+    began = time.monotonic()
+    numbered = Ordered.of(rows, ["key"], ["place"]).through(number=total(F.lit(1))).rows
+    assert SLICE in executed_plan(numbered) and time.monotonic() - began < 90
+    assert numbered.where("number = place % 20 + 1").count() == 40_000
+
+
 def test_copies_of_one_row_are_aggregated_before_the_shuffle(spark):
     rows = skewed(spark, 300_000).withColumn("place", F.lit(0))
     assert Slices.measure(rows, ["key"], ["place"]).crowded
