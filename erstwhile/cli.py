@@ -16,6 +16,10 @@ from erstwhile.session import build_session
 from erstwhile.sources.workspace import materialize
 
 _READERS = {datetime: to_utc, date: date.fromisoformat}
+_HINTS = {
+    "output_dir": "default: a new folder under spark.checkpoint.dir",
+    "history_dir": "default: inside the output folder",
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -56,7 +60,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument(flag, action="store_true")
         else:
             default = parameter.default
-            hint = None if default is None else f"default: {default}"
+            hint = _HINTS.get(name) if default is None else f"default: {default}"
             command.add_argument(flag, type=_READERS.get(kind, kind), default=default, help=hint)
     general = command.add_argument_group("options of every job")
     general.add_argument("--master", help="the Spark master; leave it out under spark-submit")

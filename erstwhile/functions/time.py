@@ -69,6 +69,11 @@ def micros(time: Column | str) -> Column:
     return micros_between(F.expr(_EPOCH), time)
 
 
+def without_zone(timestamp: Column | str) -> Column:
+    """A Spark ``timestamp`` as the same moment in UTC."""
+    return F.expr(_EPOCH) + F.expr(_ONE_MICROSECOND) * F.unix_micros(timestamp)
+
+
 def floor_to(time: Column | str, unit_micros: int) -> Column:
     """``time`` cut down to a multiple of ``unit_micros``."""
     if unit_micros == 1:

@@ -29,6 +29,7 @@ from erstwhile.columns import (
 from erstwhile.functions.logic import first_label, holds
 from erstwhile.functions.time import Instant, instant, is_closed
 from erstwhile.operators import constraints
+from erstwhile.operators.joins import MAX_BROADCAST_KEYS
 from erstwhile.operators.ordering import Ordered, lowest
 from erstwhile.operators.rows import latest_per_key, union_all
 from erstwhile.sources.workspace import checkpoint
@@ -111,6 +112,22 @@ def apply_changes(
     return table, screened.select(*changes.columns, REASON)
 
 
+def apply_batch(
+    table: VersionedTable, changes: DataFrame, deleted: DataFrame, row_count: int
+) -> tuple[VersionedTable, DataFrame]:
+    """``apply_changes`` in order of arrival, for a batch known to have at most ``row_count`` rows.
+
+    The keys of a small batch are broadcast, so that the rest of the table is not shuffled.
+    """
+    if row_count > MAX_BROADCAST_KEYS:
+        return apply_changes(table, changes, deleted, in_arrival_order=True)
+    touched = F.broadcast(changes.select(*table.key))
+    affected = table.with_current(table.current.join(touched, table.key, "left_semi"))
+    deleted = deleted.join(touched, table.key, "left_semi")
+    changed, screened = apply_changes(affected, changes, deleted, in_arrival_order=True)
+    return changed.append_current(table.current.join(touched, table.key, "left_anti")), screened
+
+
 def state_as_of(changes: DataFrame, spec: TableSpec, at: Instant) -> DataFrame:
     """For each key alive at ``at``, the usable change that set its row, with that row's period.
 

@@ -18,7 +18,9 @@ DEFAULT_PLAIN_JOIN_ROWS = 128
 # The two ends of a range of longs, in either order. Both belong to the range.
 Span = tuple[Column, Column]
 
-_MAX_BROADCAST_KEYS = 200_000
+# The most keys that are broadcast by hint, after counting them.
+MAX_BROADCAST_KEYS = 500_000
+
 _MAX_SALTED_KEYS = 128
 _MAX_SALTS = 1024
 _KEY_HASH = "_key_hash"
@@ -94,7 +96,7 @@ def overlap_join(
 
     dense = checkpoint(_dense_keys(left, right, keys))
     if dense_count := dense.count():
-        if dense_count <= _MAX_BROADCAST_KEYS:
+        if dense_count <= MAX_BROADCAST_KEYS:
             dense = F.broadcast(dense)
         pairs = (
             _on_grids(left, dense, keys, "_left", "_right")

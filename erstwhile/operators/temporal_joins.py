@@ -118,14 +118,21 @@ def _best_covering(instants: DataFrame, versions: DataFrame, keys: Sequence[str]
         return F.call_function("shiftright", point, F.col("_size"))
 
     # Blocks first to last lie inside the period; the next size up covers all but odd ones out.
-    first = block_of(micros(f"_version.{VALID_FROM}") - 1) + 1
-    last = block_of(micros(f"_version.{VALID_TO}")) - 1
+    first = block_of(F.col(VALID_FROM) - 1) + 1
+    last = block_of(F.col(VALID_TO)) - 1
     odd_ones = F.array(
         F.when(first.bitwiseAND(1) == 1, first), F.when(last.bitwiseAND(1) == 0, last)
     )
-    best = F.max("_version").alias("_version")
+    # Start and tier identify a version and rank it, so the blocks need carry only one number.
+    ranked = versions.select(
+        *keys,
+        "_version",
+        (micros(f"_version.{VALID_FROM}") * 2 + F.col("_version._tier")).alias("_rank"),
+    )
+    best = F.max("_rank").alias("_rank")
     blocks = (
-        versions.withColumn("_size", sizes)
+        ranked.withColumns({name: micros(f"_version.{name}") for name in PERIOD})
+        .withColumn("_size", sizes)
         .where(first <= last)
         .withColumn("_block", F.explode(odd_ones))
         .where(F.col("_block").isNotNull())
@@ -135,4 +142,4 @@ def _best_covering(instants: DataFrame, versions: DataFrame, keys: Sequence[str]
     probes = instants.select(*keys, "_at", sizes.alias("_size"))
     probes = probes.withColumn("_block", block_of(micros("_at")))
     covering = splittable_join(probes, blocks, [*keys, "_size", "_block"])
-    return covering.groupBy(*keys, "_at").agg(best)
+    return splittable_join(covering.groupBy(*keys, "_at").agg(best), ranked, [*keys, "_rank"])

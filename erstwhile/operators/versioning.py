@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from erstwhile.columns import PERIOD, VALID_FROM, VALID_TO
 from erstwhile.errors import ConsistencyError, SchemaError
-from erstwhile.functions.time import Instant
+from erstwhile.functions.time import Instant, without_zone
 from erstwhile.operators.consistency import period_violations
 from erstwhile.operators.constraints import require_primary_key
 from erstwhile.operators.rows import some_rows
@@ -33,9 +33,17 @@ def add_period(rows: DataFrame, spec: TableSpec, at: Instant | None = None) -> V
 
 
 def attach_history(
-    current: DataFrame, history: DataFrame, spec: TableSpec, check: bool = True
+    current: DataFrame,
+    history: DataFrame,
+    spec: TableSpec,
+    check: bool = True,
+    period: tuple[str, str] = PERIOD,
 ) -> VersionedTable:
-    """Pair two existing tables with the same columns and switch versioning on."""
+    """Pair two existing tables with the same columns and switch versioning on.
+
+    The columns named in ``period`` become ``valid_from`` and ``valid_to``.
+    """
+    current, history = _with_period(current, period), _with_period(history, period)
     if sorted(current.columns) == sorted(history.columns):
         history = history.select(*current.columns)
     pair = VersionedTable(spec, Dataset.of(current), Dataset.of(history), versioned=False)
@@ -78,3 +86,9 @@ def truncate(table: VersionedTable, part: str) -> VersionedTable:
     if part == HISTORY:
         return replace(table, history_data=table.history_data.emptied())
     raise ValueError(f"a versioned table has no part {part!r}")
+
+
+def _with_period(rows: DataFrame, period: tuple[str, str]) -> DataFrame:
+    zoned = [name for name, data_type in rows.dtypes if name in period and data_type == "timestamp"]
+    in_utc = rows.withColumns({name: without_zone(name) for name in zoned})
+    return in_utc.withColumnsRenamed(dict(zip(period, PERIOD)))

@@ -40,7 +40,8 @@ def seed_table(store: TableStore, table: VersionedTable) -> TableStore:
     Beside the table, the store remembers when keys were deleted, so that a change can be found
     late without reading history.
     """
-    if not store.release:
+    if DELETIONS not in store.datasets:
+        table = store.load() if store.release else table
         ends = Dataset.of(feed.history_ends(table))
         store.save(table, **{DELETIONS: ends.emptied() if table.history_data.is_blank else ends})
     return store
@@ -56,13 +57,16 @@ class VersioningSink(StoreSink):
     store: TableStore
 
     def absorb(self, batch: DataFrame, progress: Mapping[str, Any]) -> None:
-        key = self.store.load().key
-        last_seq = F.lit(self.store.notes.get(_LAST_SEQ)).cast("long")
-        reached = batch.agg(F.greatest(F.max(CHANGE_SEQ), last_seq)).first()[0]
-        screened = batch.withColumn(REASON, feed.unusable(key))
+        store = self.store
+        table = store.load()
+        last_seq = F.lit(store.notes.get(_LAST_SEQ)).cast("long")
+        size, reached = batch.agg(F.count("*"), F.greatest(F.max(CHANGE_SEQ), last_seq)).first()
+        screened = batch.withColumn(REASON, feed.unusable(table.key))
         screened = refuse(screened, F.col(CHANGE_SEQ) <= last_seq, REDELIVERED)
-        table, _, outputs = _apply(self.store, screened, in_arrival_order=True)
-        self.store.save(table, {**progress, _LAST_SEQ: reached}, **outputs)
+        table, applied = feed.apply_batch(table, passed(screened), store.read(DELETIONS), size)
+        decided = applied.unionByName(refused(screened).distinct())
+        outputs = _side_outputs(store, decided, table.key)
+        store.save(table, {**progress, _LAST_SEQ: reached}, **outputs)
 
 
 def pending_months(changes: DataFrame, store: TableStore) -> dict[date, DataFrame]:
@@ -84,15 +88,18 @@ def pending_months(changes: DataFrame, store: TableStore) -> dict[date, DataFram
 
 
 def load_month(store: TableStore, month: date, changes: DataFrame) -> None:
-    """Merge one month of changes into a seeded table; a finished month is left as it is.
+    """Merge the changes of a month that is over into a seeded table, unless that is done.
 
     The table, its rejects and the month's line in ``loads`` are published together, so after a
     failure the month is either done or untouched.
     """
     if month.isoformat() <= store.notes.get(_LAST_MONTH, ""):
         return
-    screened = changes.withColumn(REASON, feed.unusable(store.load().key))
-    table, decided, outputs = _apply(store, screened, in_arrival_order=False)
+    table = store.load()
+    screened = changes.withColumn(REASON, feed.unusable(table.key))
+    table, applied = feed.apply_changes(table, passed(screened), store.read(DELETIONS))
+    decided = applied.unionByName(refused(screened).distinct())
+    outputs = _side_outputs(store, decided, table.key)
     outputs[LOADS] = store.extended(LOADS, _load_report(month, decided, table))
     store.save(table, {_LAST_MONTH: month.isoformat()}, **outputs)
 
@@ -105,18 +112,11 @@ def finished_loads(store: TableStore) -> DataFrame:
     return no_rows(store.spark, f"{_MONTH} date, {counts}")
 
 
-def _apply(
-    store: TableStore, screened: DataFrame, in_arrival_order: bool
-) -> tuple[VersionedTable, DataFrame, dict[str, Dataset]]:
-    """The stored table after the changes, each change with its fate, and what else to publish."""
-    deleted = store.read(DELETIONS)
-    table, applied = feed.apply_changes(store.load(), passed(screened), deleted, in_arrival_order)
-    decided = applied.unionByName(refused(screened).distinct())
-    outputs = {
+def _side_outputs(store: TableStore, decided: DataFrame, key: list[str]) -> dict[str, Dataset]:
+    return {
         REJECTS: store.extended(REJECTS, refused(decided)),
-        DELETIONS: store.extended(DELETIONS, feed.deletions(passed(applied), table.key)),
+        DELETIONS: store.extended(DELETIONS, feed.deletions(passed(decided), key)),
     }
-    return table, decided, outputs
 
 
 def _load_report(month: date, screened: DataFrame, table: VersionedTable) -> DataFrame:

@@ -9,6 +9,7 @@ from erstwhile.analysis.changes import change_log
 from erstwhile.operators import feed
 from erstwhile.operators.consistency import period_violations
 from erstwhile.operators.constraints import refused
+from erstwhile.operators.joins import MAX_BROADCAST_KEYS
 from tests.support import ITEM, bag, day, frame, item_changes, item_table, parts
 
 CURRENT = [(1, "one", 3), (2, "two", 1)]
@@ -48,6 +49,15 @@ def test_bulk_changes_equal_single_ones(strained_spark, in_arrival_order, drawn)
     assert bag(refused(screened).select("change_seq")) == bag(late)
 
 
+def test_a_batch_gives_the_same_table_with_and_without_broadcasting_its_keys(spark):
+    table = item_table(spark, CURRENT, HISTORY)
+    changes = item_changes(spark, [(1, "U", 5, 1, "b"), (2, "I", 2, 3, "late")])
+    expected = ([(1, "b", 5), (2, "two", 1)], [HISTORY[0], (1, "one", 3, 5), HISTORY[1]])
+    for row_count in (2, MAX_BROADCAST_KEYS + 1):
+        changed, _ = feed.apply_batch(table, changes, feed.history_ends(table), row_count)
+        assert parts(changed) == expected
+
+
 def test_a_row_replaced_at_its_own_start_leaves_no_empty_version(spark):
     changes = item_changes(spark, [(1, "U", 3, 1, "b"), (2, "D", 1, 2, None)])
     table, _ = feed.apply_changes(item_table(spark, CURRENT, HISTORY), changes)

@@ -41,6 +41,16 @@ def test_overlaps_are_found_beyond_the_neighbouring_row(spark):
         versioning.switch_on(table)
 
 
+def test_a_period_with_other_names_and_a_zone_is_converted(strained_spark):
+    rows = strained_spark.sql("""
+        SELECT 1 AS id, 'a' AS name, TIMESTAMP '2020-01-01 02:00:00+02:00' AS began,
+            TIMESTAMP '9999-12-31 23:59:59Z' AS ended
+    """)
+    spec = TableSpec(key=("id",), precision=0)
+    table = versioning.attach_history(rows, rows.limit(0), spec, period=("began", "ended"))
+    assert parts(table) == ([(1, "a", 1)], [])
+
+
 def test_both_tables_need_one_schema(spark):
     table = item_table(spark)
     with pytest.raises(SchemaError):
