@@ -13,7 +13,7 @@ from erstwhile.functions.time import instant
 from erstwhile.jobs.common import empty_employee_table, listing, printed, usable_employee_changes
 from erstwhile.jobs.registry import job
 from erstwhile.operators import feed
-from erstwhile.operators.constraints import passed, refused
+from erstwhile.operators.constraints import refused
 from erstwhile.sources.table_store import TableStore
 from erstwhile.sources.tables import EMPLOYEE, read_table, read_versioned, schema_of
 from erstwhile.streaming.versioning import finished_loads, load_month, pending_months, seed_table
@@ -80,5 +80,5 @@ def feed_state_as_of(
 def _merge_feed(table: VersionedTable, data_dir: str, store: TableStore) -> VersionedTable:
     changes = read_table(table.spark, data_dir, "employee_changes")
     screened = changes.withColumn(REASON, feed.invalid(table.spec))
-    merged, applied = feed.apply_changes(table, passed(screened))
-    return store.save(merged, quarantine=refused(screened).distinct().union(refused(applied)))
+    merged, decided = feed.apply_changes(table, screened)
+    return store.save(merged, quarantine=refused(decided))

@@ -28,7 +28,7 @@ from erstwhile.columns import (
 )
 from erstwhile.functions.logic import first_label, holds
 from erstwhile.functions.time import Instant, instant, is_closed
-from erstwhile.operators import constraints
+from erstwhile.operators.constraints import NO_KEY, lacks_key, passed, refused, value_fault
 from erstwhile.operators.joins import MAX_BROADCAST_KEYS
 from erstwhile.operators.ordering import Ordered, lowest
 from erstwhile.operators.rows import latest_per_key, union_all
@@ -42,20 +42,17 @@ LATE = "late"
 
 def unusable(key: Sequence[str]) -> Column:
     """``no_key`` or ``bad_op`` if a change cannot be applied at all, else null."""
-    return first_label(
-        {constraints.NO_KEY: constraints.lacks_key(key), BAD_OP: ~holds(F.col(OP).isin(*WRITES))}
-    )
+    return first_label({NO_KEY: lacks_key(key), BAD_OP: ~holds(F.col(OP).isin(*WRITES))})
 
 
 def invalid(spec: TableSpec) -> Column:
     """Why a change is unusable or, being an upsert, breaks a column constraint; else null."""
-    value_fault = F.when(F.col(OP) != DELETE, constraints.value_fault(spec))
-    return F.coalesce(unusable(spec.key), value_fault)
+    return F.coalesce(unusable(spec.key), F.when(F.col(OP) != DELETE, value_fault(spec)))
 
 
 def usable_changes(feed: DataFrame, key: Sequence[str]) -> DataFrame:
     """The changes that have a key and a known ``op``; repeats stay."""
-    return feed.where(~constraints.lacks_key(key) & F.col(OP).isin(*WRITES))
+    return feed.where(~lacks_key(key) & F.col(OP).isin(*WRITES))
 
 
 def deletions(changes: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -75,11 +72,13 @@ def apply_changes(
     deleted: DataFrame | None = None,
     in_arrival_order: bool = False,
 ) -> tuple[VersionedTable, DataFrame]:
-    """Apply any number of usable changes in one shuffle; the order of the rows does not matter.
+    """Apply any number of changes in one shuffle; the order of the rows does not matter.
+
+    Of the changes to a key at one instant the last to arrive counts, so no empty version is made.
 
-    Returns the table, and each distinct change with a ``reason``: ``late`` if it was refused for
-    predating the last write to its key, since time never runs backwards. Of the changes to a key
-    at one instant the last to arrive counts, so no empty version is made.
+    Returns the table, and each distinct change with the ``reason`` for refusing it, if any: one
+    that it came with, that it is ``unusable``, or ``late`` if it predates the last write to its
+    key, since time never runs backwards.
 
     Args:
         deleted: The table's ``deletions``, if the caller has kept them. They spare a scan of
@@ -89,7 +88,8 @@ def apply_changes(
             on how a feed is cut into batches.
     """
     table.require_versioning("apply changes", on=True)
-    changes = table.conformed(changes)
+    given = F.col(REASON) if REASON in changes.columns else F.lit(None)
+    changes = table.conformed(changes).withColumn(REASON, F.coalesce(given, unusable(table.key)))
     pasts = _pasts(table, history_ends(table) if deleted is None else deleted)
     turn = F.col(CHANGE_SEQ) if in_arrival_order else F.lit(0)
     timeline = checkpoint(_timeline(pasts, changes, table.key, turn))
@@ -108,8 +108,8 @@ def apply_changes(
     next_write = F.col("_next_write")
     closed = versions.where(next_write > F.col(VALID_FROM)).withColumn(VALID_TO, next_write)
     table = table.with_current(versions.where(next_write.isNull())).append_history(closed)
-    screened = timeline.where(F.col("_change").isNotNull()).select("*", "_change.*")
-    return table, screened.select(*changes.columns, REASON)
+    considered = timeline.where(F.col("_change").isNotNull()).select("*", "_change.*")
+    return table, considered.select(*changes.columns).union(refused(changes).distinct())
 
 
 def apply_batch(
@@ -124,8 +124,8 @@ def apply_batch(
     touched = F.broadcast(changes.select(*table.key))
     affected = table.with_current(table.current.join(touched, table.key, "left_semi"))
     deleted = deleted.join(touched, table.key, "left_semi")
-    changed, screened = apply_changes(affected, changes, deleted, in_arrival_order=True)
-    return changed.append_current(table.current.join(touched, table.key, "left_anti")), screened
+    changed, decided = apply_changes(affected, changes, deleted, in_arrival_order=True)
+    return changed.append_current(table.current.join(touched, table.key, "left_anti")), decided
 
 
 def state_as_of(changes: DataFrame, spec: TableSpec, at: Instant) -> DataFrame:
@@ -194,12 +194,12 @@ def _timeline(pasts: DataFrame, changes: DataFrame, key: list[str], turn: Column
     is late, and otherwise it is the next write to be accepted.
     """
     order = [CHANGED_AT, CHANGE_SEQ]
-    carried = F.struct(*[name for name in changes.columns if name not in (*key, *order)])
-    writes = changes.select(*key, *order, carried.alias("_change"))
+    carried = F.struct(*[name for name in changes.columns if name not in (*key, *order, REASON)])
+    writes = passed(changes).select(*key, *order, carried.alias("_change"))
     one_copy = {name: F.any_value(name) for name in ("_change", "_live")}
     effect = F.struct(F.when(F.col(CHANGE_SEQ).isNotNull(), turn).alias("turn"), CHANGED_AT)
     return (
-        Ordered.grouped(union_all([pasts, writes]), key, order, measure=writes, **one_copy)
+        Ordered.grouped(union_all([pasts, writes]), key, order, measure=changes, **one_copy)
         .after(_next=lowest(effect))
         .rows.withColumn(REASON, F.when(F.col("_next") < effect, LATE))
         .withColumn("_next_write", F.col("_next")[CHANGED_AT])

@@ -64,8 +64,8 @@ class Ordered:
     ) -> Ordered:
         """Sort rows that are unique in ``keys`` and ``order``.
 
-        Hot keys are looked for in ``rows``, or in a part of them, ``measure``, that is cheaper
-        to read.
+        Hot keys are looked for in ``rows``, or in ``measure``, a stand-in for them that is
+        cheaper to read.
         """
         slices = Slices.measure(rows if measure is None else measure, keys, order)
         return cls(slices.assign(rows) if slices.cuts else rows, keys, order, slices)

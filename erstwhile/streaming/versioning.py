@@ -13,7 +13,7 @@ from erstwhile.columns import CHANGE_SEQ, IS_CURRENT, REASON, RECEIVED_AT
 from erstwhile.functions.logic import first_label
 from erstwhile.functions.time import first_day
 from erstwhile.operators import feed
-from erstwhile.operators.constraints import passed, refuse, refused
+from erstwhile.operators.constraints import passed, refused
 from erstwhile.operators.rows import no_rows
 from erstwhile.sources.dataset import Dataset
 from erstwhile.sources.files import Files
@@ -58,13 +58,10 @@ class VersioningSink(StoreSink):
 
     def absorb(self, batch: DataFrame, progress: Mapping[str, Any]) -> None:
         store = self.store
-        table = store.load()
         last_seq = F.lit(store.notes.get(_LAST_SEQ)).cast("long")
         size, reached = batch.agg(F.count("*"), F.greatest(F.max(CHANGE_SEQ), last_seq)).first()
-        screened = batch.withColumn(REASON, feed.unusable(table.key))
-        screened = refuse(screened, F.col(CHANGE_SEQ) <= last_seq, REDELIVERED)
-        table, applied = feed.apply_batch(table, passed(screened), store.read(DELETIONS), size)
-        decided = applied.unionByName(refused(screened).distinct())
+        screened = batch.withColumn(REASON, F.when(F.col(CHANGE_SEQ) <= last_seq, REDELIVERED))
+        table, decided = feed.apply_batch(store.load(), screened, store.read(DELETIONS), size)
         outputs = _side_outputs(store, decided, table.key)
         store.save(table, {**progress, _LAST_SEQ: reached}, **outputs)
 
@@ -95,10 +92,7 @@ def load_month(store: TableStore, month: date, changes: DataFrame) -> None:
     """
     if month.isoformat() <= store.notes.get(_LAST_MONTH, ""):
         return
-    table = store.load()
-    screened = changes.withColumn(REASON, feed.unusable(table.key))
-    table, applied = feed.apply_changes(table, passed(screened), store.read(DELETIONS))
-    decided = applied.unionByName(refused(screened).distinct())
+    table, decided = feed.apply_changes(store.load(), changes, store.read(DELETIONS))
     outputs = _side_outputs(store, decided, table.key)
     outputs[LOADS] = store.extended(LOADS, _load_report(month, decided, table))
     store.save(table, {_LAST_MONTH: month.isoformat()}, **outputs)
@@ -119,12 +113,12 @@ def _side_outputs(store: TableStore, decided: DataFrame, key: list[str]) -> dict
     }
 
 
-def _load_report(month: date, screened: DataFrame, table: VersionedTable) -> DataFrame:
+def _load_report(month: date, decided: DataFrame, table: VersionedTable) -> DataFrame:
     reason, live = F.col(REASON), F.col(IS_CURRENT)
     fate = first_label(
         {"accepted": reason.isNull(), "late": reason == feed.LATE, "unusable": F.lit(True)}
     )
     part = first_label({"current": live, "history": ~live})
-    kinds = screened.select(fate.alias("kind")).union(table.versions().select(part))
+    kinds = decided.select(fate.alias("kind")).union(table.versions().select(part))
     counts = [F.count_if(F.col("kind") == kind).alias(f"{kind}_rows") for kind in _COUNTED]
     return kinds.agg(F.lit(month).alias(_MONTH), *counts)

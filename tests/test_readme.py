@@ -1,16 +1,24 @@
-"""The examples in the README run as they stand."""
+"""The documentation is complete and its examples run as they stand."""
 
 import re
 from pathlib import Path
 
+from erstwhile.jobs.registry import all_jobs
 from tests.support import bag
 
+ROOT = Path(__file__).parent.parent
+
 
 def test_examples(spark):
-    text = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    text = (ROOT / "README.md").read_text(encoding="utf-8")
     names = {}
     for example in re.findall(r"```python\n(.*?)```", text, re.DOTALL):
         exec(example, names)
     assert bag(names["table"].current.select("id", "team")) == bag([(1, "Returns"), (2, "Fleet")])
     assert bag(names["chain"].restore(names["plan"].applied)) == bag([(1, "Ada", "Billing")])
     assert bag(names["sink"].store.load().current.select("id")) == bag([(1,)])
+
+
+def test_every_job_is_listed():
+    text = (ROOT / "erstwhile/jobs/README.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", text, re.MULTILINE)) == list(all_jobs())
