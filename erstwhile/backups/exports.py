@@ -23,8 +23,10 @@ from erstwhile.backups.fingerprints import (
 )
 from erstwhile.columns import CHANGE_SEQ, RECEIVED_AT
 from erstwhile.errors import BackupError
+from erstwhile.functions.logic import holds
 from erstwhile.functions.time import instant, to_utc
 from erstwhile.operators.diffs import apply_diff, diff_states
+from erstwhile.operators.feed import OVERTAKEN, mark_overtaken
 from erstwhile.operators.rows import latest_per_key, union_all
 from erstwhile.plans.rules import DIFF, FULL, LOG, OK, take_step
 from erstwhile.sources.files import Files, unique_name
@@ -114,9 +116,11 @@ class BackupChain:
             return self.exports[name]
         logs = self._regular(LOG)
         previous = logs[-1] if logs else self._regular_fulls()[0]
-        received = F.col(RECEIVED_AT)
-        new = changes.where((received >= instant(previous.taken_at)) & (received < instant(at)))
-        return self._export(name, LOG, new.distinct(), at, copy_only, previous)
+        # A restore may enter this log at its start or at any export taken since.
+        entries = [e.taken_at for e in self.exports.values() if e.to_seq >= previous.to_seq]
+        known = mark_overtaken(changes.where(F.col(RECEIVED_AT) < instant(at)), self.key, entries)
+        new = known.where(F.col(RECEIVED_AT) >= instant(previous.taken_at))
+        return self._export(name, LOG, new, at, copy_only, previous)
 
     def diff_base(self) -> Export:
         """The full on which a diff taken now would build."""
@@ -171,7 +175,8 @@ class BackupChain:
             return full
         changes = union_all(later)
         if applied[-1].kind == LOG:
-            changes = latest_per_key(changes, self.key, [CHANGE_SEQ])
+            effective = changes.where(~holds(F.col(OVERTAKEN)))
+            changes = latest_per_key(effective, self.key, [CHANGE_SEQ])
         return apply_diff(full, changes, self.key)
 
     def _regular(self, kind: str) -> list[Export]:

@@ -26,11 +26,11 @@ from erstwhile.columns import (
     VALID_TO,
     WRITES,
 )
-from erstwhile.functions.logic import first_label, holds
+from erstwhile.functions.logic import any_of, first_label, holds
 from erstwhile.functions.time import Instant, instant, is_closed
 from erstwhile.operators.constraints import NO_KEY, lacks_key, passed, refused, value_fault
 from erstwhile.operators.joins import MAX_BROADCAST_KEYS
-from erstwhile.operators.ordering import Ordered, lowest
+from erstwhile.operators.ordering import Ordered, highest, lowest
 from erstwhile.operators.rows import latest_per_key, union_all
 from erstwhile.sources.workspace import checkpoint
 from erstwhile.spec import TableSpec
@@ -38,6 +38,7 @@ from erstwhile.table import VersionedTable
 
 BAD_OP = "bad_op"
 LATE = "late"
+OVERTAKEN = "overtaken"
 
 
 def unusable(key: Sequence[str]) -> Column:
@@ -175,6 +176,29 @@ def received_states(
     }
 
 
+def mark_overtaken(
+    changes: DataFrame, key: Sequence[str], instants: Iterable[Instant]
+) -> DataFrame:
+    """Each distinct change, ``overtaken`` if replaying it on a state would undo a newer change.
+
+    That takes a change that was received after one of its key with a greater ``change_seq``.
+    Unless some change comes out of turn across one of ``instants``, the times of the states, it
+    cannot matter, and one aggregation shows that nothing needs marking.
+    """
+    seq = F.col(CHANGE_SEQ)
+
+    def out_of_turn(at: Instant) -> Column:
+        is_earlier = F.col(RECEIVED_AT) < instant(at)
+        return F.max(F.when(is_earlier, seq)) > F.min(F.when(~is_earlier, seq))
+
+    if not changes.agg(any_of(map(out_of_turn, instants))).first()[0]:
+        return changes.distinct().withColumn(OVERTAKEN, F.lit(False))
+    one_copy = F.any_value(F.struct(*changes.columns))
+    arrivals = Ordered.grouped(changes, key, [RECEIVED_AT, CHANGE_SEQ], _change=one_copy)
+    marked = arrivals.before(_newest=highest(CHANGE_SEQ)).rows
+    return marked.select("_change.*", holds(F.col("_newest") > seq).alias(OVERTAKEN))
+
+
 def _pasts(table: VersionedTable, deleted: DataFrame) -> DataFrame:
     """One row per key: ``changed_at`` of its last write, and its ``_live`` row if it has one."""
     live = F.struct(*table.data_columns, *PERIOD).alias("_live")

@@ -22,6 +22,10 @@ from erstwhile.sources.workspace import COMPRESSION
 END_PARTITION = "end_partition"
 END_DATE = "end_date"
 
+# Folders are named like partitions, with a value that is never a number, so that Spark can read
+# several partitioned ones in one scan.
+FOLDER_PREFIX = "write_id=w"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -48,7 +52,7 @@ class Layout:
 
     def write(self, rows: DataFrame) -> Folder:
         """Write ``rows`` compressed to a new folder, without a shuffle."""
-        path = f"{self.location}/{unique_name('write_id=w')}"
+        path = f"{self.location}/{unique_name(FOLDER_PREFIX)}"
         partition_by = self.partition_by
         sort_by = self.sort_by
         if self.grain:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from erstwhile.errors import StoreError
-from erstwhile.sources.dataset import Dataset, Folder, Layout
+from erstwhile.sources.dataset import FOLDER_PREFIX, Dataset, Folder, Layout
 from erstwhile.sources.files import Files
 from erstwhile.sources.workspace import concurrently, output_folder
 
@@ -78,19 +78,23 @@ class Store:
         self._release(kept, self.notes)
 
     def unused_folders(self) -> list[str]:
-        """Folders under ``path`` that the release does not list.
+        """Folders that this store wrote but its release does not list.
 
         They hold replaced data and the remains of stopped jobs. Whoever owns the storage can
-        delete them once no reader or writer is at work; the library never does.
+        delete them once no reader, writer or table saved from this one needs them; the library
+        never does.
         """
         used = {folder.path for data in self.datasets.values() for folder in data.folders}
         written = (
-            f"{self.path}/{dataset}/{name}"
-            for dataset in self._files.names(self.path)
-            for name in self._files.names(f"{self.path}/{dataset}")
-            if name.startswith("write_id=")
+            f"{location}/{name}"
+            for location in self._locations()
+            for name in self._files.names(location)
+            if name.startswith(FOLDER_PREFIX)
         )
-        return [path for path in written if path not in used]
+        return sorted(set(written) - used)
+
+    def _locations(self) -> list[str]:
+        return [f"{self.path}/{name}" for name in self._files.names(self.path)]
 
     def _release_file(self, number: int) -> str:
         return f"{self.path}/releases/{number:010d}.json"

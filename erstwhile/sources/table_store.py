@@ -27,7 +27,10 @@ _CODEC_SUFFIX = r"\.(zstd|snappy|gz|lz4|lz4raw|lzo|br)\.parquet$"
 
 
 class TableStore(Store):
-    """A store that holds one versioned table, with history under ``history_path`` if given."""
+    """A store that holds one versioned table.
+
+    History goes under ``history_path`` if that is given, a folder for this table alone.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str | None = None, history_path: str | None = None
@@ -95,6 +98,9 @@ class TableStore(Store):
         )
         return figures.fillna(0)
 
+    def _locations(self) -> list[str]:
+        return super()._locations() + ([self._history_path] if self._history_path else [])
+
     def _layouts(self, spec: TableSpec) -> dict[str, Layout]:
         history_path = self._history_path or f"{self.path}/{HISTORY}"
         return {

@@ -19,7 +19,7 @@ from erstwhile.columns import COMMIT, OP, TXN_ID, WRITES
 from erstwhile.functions.logic import holds
 from erstwhile.operators.hot_keys import HotKeys
 from erstwhile.operators.joins import salted_join, splittable_join
-from erstwhile.operators.rows import union_all, union_labelled
+from erstwhile.operators.rows import some_rows, union_all, union_labelled
 from erstwhile.plans import chains
 from erstwhile.plans.rules import FULL, LOG
 from erstwhile.plans.validation import applied_steps, refused_steps
@@ -73,9 +73,11 @@ class CommittedChangesSink(StoreSink):
 
     def changes(self) -> DataFrame:
         """The published changes, corrected where an earlier commit record turned up afterwards."""
+        published = self.store.read(COMMITTED)
         revisions = self.store.read(COMMITS).where("is_revision")
+        if not some_rows(revisions):
+            return published
         earliest = revisions.groupBy(*TRANSACTION).agg(F.min("commit_seq").alias("_revised"))
-        published = self.store.read(COMMITTED)
         corrected = splittable_join(published, earliest, TRANSACTION, "left")
         corrected = corrected.withColumn("commit_seq", F.least("commit_seq", "_revised"))
         return corrected.select(*published.columns)

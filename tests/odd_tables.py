@@ -112,7 +112,8 @@ class _Maker(random.Random):
         return tuple(self.maybe(value, chance) for value in values)
 
     def employee_tables(self):
-        arrivals = sorted(self.choices(FEED_TIMES[5:], k=260))
+        in_turn = sorted(self.choices(FEED_TIMES[5:], k=260))
+        arrivals = [self.maybe(at, 0.7) or self.choice(in_turn) for at in in_turn]
         ops, forms = [*"IUUUUUUDD", "u", None], ["as_of", "between", "from_to", "contained_in"]
         changes = [
             (7 * n, self.maybe(self.key(50)), self.choice(ops))

@@ -95,6 +95,14 @@ def test_a_rerun_keeps_finished_exports_and_lists_no_broken_one(spark, tmp_path)
     assert resumed.exports["full"] == stopped.exports["full"] and len(resumed.exports) == 3
 
 
+def test_a_log_does_not_undo_a_newer_change_that_the_full_holds(spark):
+    changes = item_changes(spark, [(9, "D", 1, 1, None), (8, "U", 3, 1, "overtaken")])
+    chain = BackupChain(spark, None, ["id"], verify=True)
+    chain.take_full("full", frame(spark, START[1:], ITEM), day(2))
+    assert chain.take_log("log", changes, day(4)).row_count == 1
+    assert bag(chain.restore(chain.plan(["full", "log"]).applied)) == bag(START[1:])
+
+
 def test_a_damaged_export_is_noticed(spark, tmp_path):
     chain = back_up(spark, tmp_path, SCHEDULE[:1])
     assert chain.errors("full").isEmpty()

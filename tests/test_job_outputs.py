@@ -86,6 +86,13 @@ def test_a_drill_records_refused_steps(spark, run, tmp_path):
     assert sum(notes["row_counts"].values()) == restored.count()
 
 
+def test_a_life_cycle_stores_each_write_and_is_refused_its_shortcuts(spark, run, tmp_path):
+    run("employee_lifecycle")
+    store = TableStore(spark, str(tmp_path))
+    assert store.release == 6 and store.load().current.isEmpty()
+    assert len(store.notes["refused"]) == 4
+
+
 def test_each_daily_log_can_be_read_alone(spark, tmp_path):
     data_dir = write_tables(tmp_path, odd_tables(seed=2))
     manifest = JOBS["export_logs"](spark, data_dir, str(tmp_path / "out")).where("row_count > 0")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from erstwhile import Identity, Retention, Store, TableStore
-from erstwhile.errors import StoreError
+from erstwhile.errors import SchemaError, StoreError
 from erstwhile.operators import reads, writes
 from erstwhile.sources.workspace import materialize, output_folder, shared_folder
 from tests.support import bag, day, final_plan, item_table, parts
@@ -55,6 +55,8 @@ def test_history_stays_at_its_named_location(spark, tmp_path):
     reopened = TableStore(spark, table_dir)
     files = reopened.save(writes.delete_all(reopened.load(), day(801))).history.inputFiles()
     assert len(files) == 3 and all(history_dir in name and ".zstd." in name for name in files)
+    reopened.save(reopened.load().copy())
+    assert sum(history_dir in folder for folder in reopened.unused_folders()) == 2
 
 
 def test_a_write_neither_reads_nor_rewrites_history(store, tmp_path):
@@ -109,6 +111,12 @@ def test_many_appends_are_read_by_one_scan(spark):
     assert final_plan(store.read("numbers")).count("FileScan") == 1
 
 
+def test_rows_of_other_types_cannot_be_appended(store):
+    table = store.load()
+    with pytest.raises(SchemaError):
+        table.append_history(table.history.withColumn("id", F.col("id").cast("int")))
+
+
 def test_loading_from_an_empty_folder_is_refused(spark, tmp_path):
     with pytest.raises(StoreError):
         TableStore(spark, str(tmp_path)).load()

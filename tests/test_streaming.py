@@ -86,6 +86,14 @@ def test_a_seeded_table_refuses_late_and_redelivered_changes(spark):
     assert bag(rejects) == bag([(1, "redelivered"), (3, "late")])
 
 
+def test_a_stream_can_take_over_a_table_that_is_already_stored(spark):
+    store = TableStore(spark)
+    store.save(item_table(spark, [(1, "a", 5)], [(2, "gone", 1, 5)]))
+    sink = VersioningSink(seed_table(store, item_table(spark)))
+    sink.process_batch(item_changes(spark, [(1, "I", 4, 2, "late"), (2, "D", 6, 1, None)]), 0)
+    assert parts(store.load()) == ([], [(1, "a", 5, 6), (2, "gone", 1, 5)])
+
+
 def test_a_stream_does_not_start_on_a_store_that_has_lost_its_checkpoint(spark, tmp_path):
     changes, sink = item_changes(spark, CHANGES), ReplicaSink(Store(spark), item_table(spark))
     sink.process_batch(changes, 0)
