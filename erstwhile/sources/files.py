@@ -1,12 +1,14 @@
 """The few file operations that Spark's readers and writers do not offer.
 
 They go through Hadoop's file system, so a path may name any store that Spark can read.
-Nothing here deletes a file.
+Nothing here deletes a file, except in a temporary folder of its own making.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +35,16 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
+    @contextmanager
+    def temporary_folder(self) -> Iterator[str]:
+        """A new folder under the root, removed with its content when the block ends."""
+        folder = f"{self.root}/{unique_name('scratch-')}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in ``folder``, without those that Spark treats as hidden."""
         if not self.exists(folder):
@@ -48,11 +60,14 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Make a new file appear whole or not at all; refuse to replace one."""
         draft = f"{path.rpartition('/')[0]}/{unique_name('_draft-')}"
         stream = self._fs.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, path)
