@@ -45,15 +45,20 @@ def annotate(
     return docs.withColumns({name: result[name] for name in schema.names})
 
 
+def unused_name(docs: DataFrame) -> str:
+    """A name for a working column that no column of ``docs`` has."""
+    name = "notes"
+    while name in {column.lower() for column in docs.columns}:
+        name += "_"
+    return name
+
+
 def with_notes(docs: DataFrame, notes: DataFrame) -> tuple[DataFrame, str]:
     """Join ``notes``, at most one row per ``document``, to the documents.
 
-    Returns them with a struct of the notes, null where there are none, and that column's name,
-    which no column of ``docs`` has.
+    Returns them with a struct of the notes, null where there are none, and that column's name.
     """
-    name = "notes"
-    while name in {column.lower() for column in docs.columns}:
-        name += "_"
+    name = unused_name(docs)
     packed = notes.select(F.struct("*").alias(name))
     return docs.join(packed, document_key() == F.col(name)["document"], "left"), name
 

@@ -1,9 +1,10 @@
 """Ready-made jobs that apply one operator to a whole table and report on every row.
 
 A data folder holds ``documents.parquet`` (doc_id, text, lang), ``labels.parquet`` (doc_id, toxic),
-``benchmark.parquet`` (item_id, text) and ``embeddings.parquet`` (vec_id, embedding). Jobs that
-learn hold a fixed part of the documents out, so that their report also measures the model. Long
-outputs are reported by their SHA-256, which makes two runs easy to compare.
+``benchmark.parquet`` (item_id, text), ``embeddings.parquet`` (vec_id, embedding) or
+``files.parquet`` (doc_id, path, text). Jobs that learn hold a fixed part of the documents out, so
+that their report also measures the model. Long outputs are reported by their SHA-256, which makes
+two runs easy to compare.
 """
 
 from __future__ import annotations
@@ -14,9 +15,13 @@ from pyspark.sql import functions as F
 from erstwhile.llm import bpe
 from erstwhile.llm.decontamination import WINDOW_WORDS, find_contamination
 from erstwhile.llm.language_id import LanguageIdentifier
+from erstwhile.llm.language_model import LanguageModel
+from erstwhile.llm.licenses import MIN_SIMILARITY, scan_licenses
 from erstwhile.llm.line_dedup import LineSimilarity, dedup_lines
+from erstwhile.llm.neighbours import NEIGHBOURS, VectorIndex
 from erstwhile.llm.repeats import MIN_BYTES, remove_repeats
 from erstwhile.llm.simhash import MAX_DISTANCE, SHINGLE_WORDS, near_duplicates
+from erstwhile.llm.toxicity import ToxicityClassifier
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -28,6 +33,39 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document for toxicity, having learned from four fifths of them."""
+    docs, held_out = read(spark, data_dir, "documents"), in_fold(0, 5)
+    model = ToxicityClassifier.fit(docs.where(~held_out), read(spark, data_dir, "labels"))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", held_out, "score", predicted)
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document under a language model that has learned from nine tenths of them."""
+    docs, held_out = read(spark, data_dir, "documents"), in_fold(0, 10)
+    model = LanguageModel.fit(docs.where(~held_out))
+    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def nearest_embeddings(
+    spark: SparkSession, data_dir: str, query_step: int = 100, k: int = NEIGHBOURS
+) -> DataFrame:
+    """Index all embeddings and find the nearest to those whose id is a multiple of the step."""
+    vectors = read(spark, data_dir, "embeddings")
+    return VectorIndex.build(vectors).search(vectors.where(F.col("vec_id") % query_step == 0), k)
+
+
+def file_licenses(
+    spark: SparkSession, data_dir: str, min_similarity: float = MIN_SIMILARITY
+) -> DataFrame:
+    """Name the licence that each file states or inherits from a folder above it."""
+    return scan_licenses(read(spark, data_dir, "files"), min_similarity=min_similarity)
+
+
 def benchmark_overlap(
     spark: SparkSession, data_dir: str, window_words: int = WINDOW_WORDS
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from erstwhile.llm.arrays import from_lists, owners, to_lists, to_struct
 from erstwhile.llm.cluster import scratch, share
-from erstwhile.llm.documents import annotate, drawn
+from erstwhile.llm.documents import annotate, drawn, unused_name
 from erstwhile.llm.logistic import Ftrl, fit_temperature, softmax
 from erstwhile.llm.texts import Texts, code_points
 from erstwhile.llm.tfidf import (
@@ -26,6 +26,7 @@ from erstwhile.llm.tfidf import (
 )
 
 UNDETERMINED = "und"
+MIN_SCORE = 0.5
 MAX_EXAMPLES = 20_000
 MAX_FEATURES = 1 << 16
 MAX_LANGUAGES = 1000
@@ -93,11 +94,25 @@ class LanguageIdentifier:
         columns = "lang_pred string, score double"
         return annotate(docs, lambda texts: model.value._identify(texts), columns)
 
+    def keep_identified(self, docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+        """The rows, with all their columns, that ``predict`` gives a language of ``min_score``.
+
+        A model that knows no language rejects only the texts without a letter.
+        """
+        model, name = share(docs.sparkSession, self), unused_name(docs)
+        min_score = min_score if self.languages else 0.0
+
+        def accepted(texts: Texts) -> pa.StructArray:
+            scores = model.value._identify(texts).field("score").to_numpy()
+            return to_struct(**{name: _have_letters(texts) & (scores >= min_score)})
+
+        return annotate(docs, accepted, f"{name} boolean").where(name).drop(name)
+
     def _identify(self, texts: Texts) -> pa.StructArray:
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
             chances = softmax(self._logits(texts) / self.temperature)
-            lettered = np.array([any(map(str.isalpha, text)) for text in texts.strings()])
+            lettered = _have_letters(texts)
             best[lettered] = chances[lettered].argmax(axis=1)
             score[lettered] = chances[lettered].max(axis=1)
         names = pa.array([*self.languages, UNDETERMINED])
@@ -138,6 +153,10 @@ def count_ngrams(texts: Texts) -> SparseRows:
     return SparseRows.count(len(texts), stretches())
 
 
+def _have_letters(texts: Texts) -> np.ndarray:
+    return np.array([any(map(str.isalpha, text)) for text in texts.strings()])
+
+
 def _ngrams(rows: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The row and bucket of each n-gram that has a letter and lies within one text."""
     found_rows, buckets = [], []

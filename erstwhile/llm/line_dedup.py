@@ -95,17 +95,27 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     are one document and get the same result. A null id comes before all others, and different
     texts that tie in their id are ordered by their hash. An empty table gives an empty one.
     """
-    found = docs.select(document_key(), F.posexplode(_lines()).alias("position", "line"))
-    first = F.min(F.struct("document", "position")).alias("first")
-    distinct = found.where(~_is_blank(F.col("line"))).groupBy("line").agg(first)
-    with scratch(docs.sparkSession) as save:
-        # The ids need only be unique, and are fixed from here on by being written.
-        lines = save(distinct.withColumn("node", F.monotonically_increasing_id()))
-        members = lines.select("node", "first").join(_roots(lines, similarity, save), "node", "left")
-        firsts = members.groupBy(F.coalesce("root", "node")).agg(F.min("first").alias("first"))
-        kept = firsts.select("first.*").groupBy("document")
-        kept = stage(kept.agg(F.collect_list("position").alias("kept")))
-    return _rewrite(docs, kept)
+    noted, name = _with_staying_lines(docs, similarity)
+    before, lines = F.col(name)["before"].cast("long"), F.col(name)["lines"]
+    text = F.when(F.col("text").isNotNull(), F.array_join(lines, "\n"))
+    results = {"text": text, "n_lines": before, "n_lines_removed": before - F.size(lines)}
+    return noted.withColumns(results).drop(name)
+
+
+def drop_repeated_lines(
+    docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), length_column: str | None = None
+) -> DataFrame:
+    """As ``dedup_lines``, but without new columns and without the rows that are left blank.
+
+    ``length_column``, if ``docs`` has it, is set to the characters of the new text.
+    """
+    noted, name = _with_staying_lines(docs, similarity)
+    text = F.array_join(F.col(name)["lines"], "\n")
+    rewritten = noted.where(F.col(name)["has_words"]).withColumn("text", text).drop(name)
+    if length_column not in docs.columns:
+        return rewritten
+    length = F.length("text").cast(docs.schema[length_column].dataType)
+    return rewritten.withColumn(length_column, length)
 
 
 def _lines() -> Column:
@@ -116,21 +126,30 @@ def _is_blank(line: Column) -> Column:
     return F.ltrim(line, F.lit(_BLANKS)) == ""
 
 
-def _rewrite(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    noted, name = with_notes(docs, kept)
-    notes = F.col(name)
-    firsts = F.coalesce(notes["kept"], F.array())
-    noted = noted.withColumn(name, F.struct(_lines().alias("lines"), firsts.alias("kept")))
-    lines = notes["lines"]
+def _with_staying_lines(docs: DataFrame, similarity: LineSimilarity) -> tuple[DataFrame, str]:
+    """The documents with a struct of the ``lines`` that stay, and that column's name."""
+    noted, name = with_notes(docs, _first_lines(docs, similarity))
+    lines, kept = F.col(name)["lines"], F.col(name)["kept"]
+    split = F.struct(_lines().alias("lines"), F.coalesce(kept, F.array()).alias("kept"))
     blanks = F.array_compact(F.transform(lines, lambda line, place: F.when(_is_blank(line), place)))
-    staying = F.transform(F.sort_array(F.concat(notes["kept"], blanks)), lambda place: lines[place])
-    noted = noted.withColumn(name, F.struct(F.size(lines).alias("before"), staying.alias("lines")))
-    results = {
-        "text": F.when(F.col("text").isNotNull(), F.array_join(lines, "\n")),
-        "n_lines": notes["before"].cast("long"),
-        "n_lines_removed": (notes["before"] - F.size(lines)).cast("long"),
-    }
-    return noted.withColumns(results).drop(name)
+    staying = F.transform(F.sort_array(F.concat(kept, blanks)), lambda place: lines[place])
+    counts = F.size(lines).alias("before"), (F.size(kept) > 0).alias("has_words")
+    noted = noted.withColumn(name, split)
+    return noted.withColumn(name, F.struct(*counts, staying.alias("lines"))), name
+
+
+def _first_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Per ``document``, the positions of the lines that are ``kept`` as the first of their kind."""
+    found = docs.select(document_key(), F.posexplode(_lines()).alias("position", "line"))
+    first = F.min(F.struct("document", "position")).alias("first")
+    distinct = found.where(~_is_blank(F.col("line"))).groupBy("line").agg(first)
+    with scratch(docs.sparkSession) as save:
+        # The ids need only be unique, and are fixed from here on by being written.
+        lines = save(distinct.withColumn("node", F.monotonically_increasing_id()))
+        members = lines.drop("line").join(_roots(lines, similarity, save), "node", "left")
+        firsts = members.groupBy(F.coalesce("root", "node")).agg(F.min("first").alias("first"))
+        by_document = firsts.select("first.*").groupBy("document")
+        return stage(by_document.agg(F.collect_list("position").alias("kept")))
 
 
 def _roots(lines: DataFrame, similarity: LineSimilarity, save: Stage) -> DataFrame:
