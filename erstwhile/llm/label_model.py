@@ -1,9 +1,9 @@
 """A generative model of voters that are neither equally good nor independent.
 
-A hidden label causes the votes. Given the label, each voter also depends on one other voter; these
-dependencies form the tree of greatest conditional mutual information (Chow and Liu, 1968), so
-voters that fire together for reasons of their own do not count twice. Expectation maximisation
-learns the tree and all probabilities from how often each pattern of votes occurs.
+A hidden label causes the votes. Given the label, a voter may also depend on one other voter. These
+dependencies form a forest of the strongest correlations that the label does not explain, so voters
+that fire together for reasons of their own do not count twice. Expectation maximisation learns
+the forest and all probabilities from how often each pattern of votes occurs.
 """
 
 from __future__ import annotations
@@ -15,12 +15,15 @@ import numpy as np
 _ITERATIONS = 50
 _PSEUDO_COUNT = 0.1
 
+# Weaker dependencies are left out. They would soak up the agreement that reveals the label.
+_MIN_CORRELATION = 0.4
+
 
 @dataclass(frozen=True)
 class LabelModel:
     """``fires[voter, label, parent's vote]`` is the chance that the voter fires.
 
-    The root of the tree is its own parent. ``joint[label, a, vote of a, b, vote of b]`` holds the
+    An independent voter is its own parent. ``joint[label, a, vote of a, b, vote of b]`` holds the
     expected counts from which all was estimated.
     """
 
@@ -56,11 +59,7 @@ class LabelModel:
 
     def correlations(self) -> np.ndarray:
         """The correlation of every two voters that the label does not explain."""
-        fired = self.joint[:, :, 1].sum(axis=-1)
-        expected = fired * fired.transpose(0, 2, 1) / self.joint.sum(axis=(2, 4))
-        covariance = (self.joint[:, :, 1, :, 1] - expected).sum(axis=0)
-        spread = np.sqrt((fired - expected).sum(axis=0).diagonal())
-        return covariance / np.outer(spread, spread)
+        return _correlations(self.joint)
 
     @classmethod
     def _estimate(cls, votes: np.ndarray, counts: np.ndarray, positive: np.ndarray) -> LabelModel:
@@ -69,21 +68,32 @@ class LabelModel:
         weights = counts * np.stack([1 - positive, positive])
         joint = np.stack([(outcomes.T * weight) @ outcomes for weight in weights])
         joint = joint.reshape(2, voters, 2, voters, 2) + _PSEUDO_COUNT
-        first, second = joint.sum(axis=4, keepdims=True), joint.sum(axis=2, keepdims=True)
-        independent = first * second / joint.sum(axis=(2, 4), keepdims=True)
-        parents = _spanning_tree((joint * np.log(joint / independent)).sum(axis=(0, 2, 4)))
+        parents = _spanning_forest(np.abs(_correlations(joint)))
 
-        with_parent = joint[:, np.arange(voters), :, parents, :]
-        with_parent[0] = with_parent[0].sum(axis=-1, keepdims=True)
+        everyone = np.arange(voters)
+        with_parent = joint[:, everyone, :, parents, :]
+        alone = parents == everyone
+        with_parent[alone] = with_parent[alone].sum(axis=-1, keepdims=True)
         prior = (weights[1].sum() + _PSEUDO_COUNT) / (counts.sum() + 2 * _PSEUDO_COUNT)
         return cls(prior, parents, with_parent[:, :, 1] / with_parent.sum(axis=2), joint)
 
 
-def _spanning_tree(weights: np.ndarray) -> np.ndarray:
-    """The parents in the heaviest spanning tree, grown from node 0."""
-    parents, inside = np.zeros(len(weights), int), np.arange(len(weights)) == 0
+def _correlations(joint: np.ndarray) -> np.ndarray:
+    fired = joint[:, :, 1].sum(axis=-1)
+    expected = fired * fired.transpose(0, 2, 1) / joint.sum(axis=(2, 4))
+    covariance = (joint[:, :, 1, :, 1] - expected).sum(axis=0)
+    # One more unit of variance keeps voters that hardly ever fire from seeming to agree.
+    spread = np.sqrt((fired - expected).sum(axis=0).diagonal() + 1)
+    return covariance / np.outer(spread, spread)
+
+
+def _spanning_forest(strengths: np.ndarray) -> np.ndarray:
+    """The parents in the heaviest spanning tree, without its weak edges."""
+    parents, inside = np.arange(len(strengths)), np.arange(len(strengths)) == 0
     while not inside.all():
-        crossing = np.where(inside[:, None] & ~inside, weights, -np.inf)
+        crossing = np.where(inside[:, None] & ~inside, strengths, -np.inf)
         parent, child = np.unravel_index(crossing.argmax(), crossing.shape)
-        parents[child], inside[child] = parent, True
+        inside[child] = True
+        if strengths[parent, child] >= _MIN_CORRELATION:
+            parents[child] = parent
     return parents

@@ -35,7 +35,7 @@ MAX_VOTERS = 22
 
 # The least log-likelihood ratio for a term to be a feature, and to be mined into a lexicon. A
 # mined term must also be this many times as common in toxic documents as in others.
-_FEATURE_EVIDENCE = 5.0
+_FEATURE_EVIDENCE = 4.0
 _LEXICON_EVIDENCE = 7.0
 _LEXICON_LIFT = 25.0
 _TEXT_BYTES_AT_ONCE = 1 << 21
