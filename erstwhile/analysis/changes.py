@@ -26,9 +26,9 @@ from erstwhile.sources.workspace import checkpoint
 from erstwhile.table import VersionedTable
 
 
-def distinct_versions(table: VersionedTable) -> DataFrame:
+def distinct_versions(table: VersionedTable, ending_from: Instant | None = None) -> DataFrame:
     """Every version that has a duration, with repeats counted once."""
-    return table.versions().where(has_duration()).drop(IS_CURRENT).distinct()
+    return table.versions(ending_from).where(has_duration()).drop(IS_CURRENT).distinct()
 
 
 def change_log(table: VersionedTable) -> DataFrame:
@@ -49,7 +49,7 @@ def column_changes(table: VersionedTable, at: Instant | None = None) -> DataFram
 
     An update is a pair of versions that meet. Nothing is compared across a gap.
     """
-    versions = distinct_versions(table)
+    versions = distinct_versions(table, at)
 
     def side(boundary: str, name: str) -> DataFrame:
         values = F.struct(*table.data_columns).alias(name)
@@ -67,7 +67,7 @@ def column_changes(table: VersionedTable, at: Instant | None = None) -> DataFram
         return F.when(~comparable(old, data_type).eqNullSafe(comparable(new, data_type)), described)
 
     moment = [*table.key, CHANGED_AT]
-    updates = side(VALID_TO, "_old").join(side(VALID_FROM, "_new"), moment)
+    updates = splittable_join(side(VALID_TO, "_old"), side(VALID_FROM, "_new"), moment)
     if at is not None:
         updates = updates.where(F.col(CHANGED_AT) == instant(at))
     changes = updates.select(*moment, F.inline(F.array(*map(change, table.data_columns))))

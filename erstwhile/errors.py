@@ -27,3 +27,7 @@ class BackupError(ErstwhileError):
 
 class StoreError(ErstwhileError):
     """A store lacks what was asked for, or another writer published first."""
+
+
+class ArrivalOrderError(ErstwhileError):
+    """A stream brought rows in an order from which the job cannot build the right result."""

@@ -11,10 +11,12 @@ from erstwhile.columns import IS_CURRENT, PERIOD
 from erstwhile.functions.time import time_text
 from erstwhile.operators.feed import usable_changes
 from erstwhile.operators.reads import all_versions
-from erstwhile.sources.tables import EMPLOYEE, read_table, schema_of
+from erstwhile.operators.writes import unguarded
+from erstwhile.sources.tables import EMPLOYEE, read_table, read_versioned, schema_of
 from erstwhile.table import VersionedTable
 
 # When writes take effect unless a job is told otherwise: the first day after the tables' data.
+# The command line passes the present instead.
 WRITE_TIME = datetime(2021, 11, 1)
 
 # When an update without a condition set is_employee on every row of people.
@@ -36,6 +38,17 @@ def money_total(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(38,2)")
 
 
+def read_for_writing(spark: SparkSession, data_dir: str, name: str) -> VersionedTable:
+    """Open a versioned table for a job that writes to it.
+
+    A table that a job has saved refuses a backdated write. A plain pair of files is ``unguarded``:
+    nobody has checked its periods, and a stray one is for ``check_periods`` to report.
+    """
+    table = read_versioned(spark, data_dir, name)
+    is_saved = all(folder.write for folder in table.current_data.folders)
+    return table if is_saved else unguarded(table)
+
+
 def empty_employee_table(spark: SparkSession) -> VersionedTable:
     return VersionedTable.empty(spark, schema_of("employee"), EMPLOYEE)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from erstwhile.columns import IS_CURRENT, VALID_FROM, VALID_TO
 from erstwhile.functions.logic import first_label
-from erstwhile.jobs.common import INCIDENT, WRITE_TIME, listing, printed
+from erstwhile.jobs.common import INCIDENT, WRITE_TIME, listing, printed, read_for_writing
 from erstwhile.jobs.registry import job
 from erstwhile.operators import reads, repair, writes
 from erstwhile.operators.joins import salted_join
@@ -41,7 +41,7 @@ def incident_repair_keep_history(
 
     Those values are kept as the dataset ``snapshot``. Returns every version afterwards.
     """
-    table = read_versioned(spark, data_dir, "people")
+    table = read_for_writing(spark, data_dir, "people")
     store = TableStore(spark, output_dir)
     good = _keep_snapshot(store, repair.state_before(table, incident))
     return listing(store.save(repair.revert_keep_history(table, good, at)))
@@ -84,7 +84,7 @@ def incident_repair_one_column(
 
     Returns the current rows afterwards, with ``was_repaired``.
     """
-    table = read_versioned(spark, data_dir, "people")
+    table = read_for_writing(spark, data_dir, "people")
     column = "is_employee"
     good = repair.closed_by(table, incident)
     fixes = checkpoint(repair.damaged_values(table, good, column, bad_value=True))
@@ -103,7 +103,7 @@ def undelete_rows(
     at: datetime = WRITE_TIME,
 ) -> DataFrame:
     """Insert again the people deleted at or after the incident, and return them."""
-    table = read_versioned(spark, data_dir, "people")
+    table = read_for_writing(spark, data_dir, "people")
     deleted = checkpoint(repair.deleted_since(table, incident))
     TableStore(spark, output_dir).save(writes.insert(table, deleted, at, check_keys=False))
     period = {VALID_FROM: table.spec.stamp(at), VALID_TO: table.spec.open_end}
@@ -119,7 +119,7 @@ def rollback_to_instant(
     at: datetime = WRITE_TIME,
 ) -> DataFrame:
     """Roll the people table back to a past instant in one write, and return that write's rows."""
-    table, diff = repair.rollback(read_versioned(spark, data_dir, "people"), target, at)
+    table, diff = repair.rollback(read_for_writing(spark, data_dir, "people"), target, at)
     TableStore(spark, output_dir).save(table)
     return diff
 
@@ -149,9 +149,10 @@ def incident_drill(
     """
     store = TableStore(spark, output_dir)
     start = store.save(read_versioned(spark, data_dir, "people"))
-    damaged = store.save(writes.update_all(start, {"is_salesperson": True}, incident))
+    mistake, next_day = {"is_salesperson": True}, incident + timedelta(days=1)
+    damaged = store.save(writes.update_all(writes.unguarded(start), mistake, incident))
     good = _keep_snapshot(store, damaged.history_data.newest())
-    kept = store.save(repair.revert_keep_history(damaged, good, incident + timedelta(days=1)))
+    kept = store.save(repair.revert_keep_history(writes.unguarded(damaged), good, next_day))
     erased = store.stage(repair.revert_erase_history(switch_off(kept), good, incident))
     erased, violations = switch_on_reporting(erased)
     erased = store.save(erased, violations=violations)

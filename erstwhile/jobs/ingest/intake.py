@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from erstwhile.columns import INSERT, OP, REASON, UPDATE, VALID_FROM, VALID_TO
 from erstwhile.functions.logic import first_label
 from erstwhile.functions.time import parse_time, truncate
-from erstwhile.jobs.common import WRITE_TIME, listing, printed
+from erstwhile.jobs.common import WRITE_TIME, listing, printed, read_for_writing
 from erstwhile.jobs.registry import job
 from erstwhile.operators import constraints, writes
 from erstwhile.operators.constraints import passed, refused
 from erstwhile.sources.table_store import TableStore
-from erstwhile.sources.tables import EMPLOYEE, read_table, read_versioned
+from erstwhile.sources.tables import EMPLOYEE, read_table
 from erstwhile.sources.workspace import checkpoint
 
 
@@ -50,7 +50,7 @@ def insert_with_identity(
     """
     hires = _intake(spark, data_dir).where(F.col("employee_id").isNull())
     screened = hires.withColumn(REASON, constraints.value_fault(EMPLOYEE))
-    table = read_versioned(spark, data_dir, "employee")
+    table = read_for_writing(spark, data_dir, "employee")
     table, inserted = writes.insert_with_identity(table, passed(screened), "intake_id", at)
     TableStore(spark, output_dir).save(table, quarantine=refused(screened))
     return printed(inserted.select("intake_id", *table.schema.names))
@@ -64,7 +64,7 @@ def insert_explicit_keys(
 
     Returns the outcome for each such row, with its period if it was inserted.
     """
-    table = read_versioned(spark, data_dir, "employee")
+    table = read_for_writing(spark, data_dir, "employee")
     screened = _screened_keyed_rows(spark, data_dir)
     screened = constraints.refuse_existing_keys(screened, table.current, table.key)
     screened = checkpoint(constraints.refuse_repeated_keys(screened, table.key))
@@ -92,7 +92,7 @@ def update_from_source(
 
     Returns every version afterwards.
     """
-    table = read_versioned(spark, data_dir, "employee")
+    table = read_for_writing(spark, data_dir, "employee")
     screened = _screened_keyed_rows(spark, data_dir)
     screened = checkpoint(constraints.refuse_repeated_keys(screened, table.key))
     columns = ["job_position", "department", "annual_salary"]
@@ -108,7 +108,7 @@ def intake_merge(
 
     Returns the current rows afterwards, each ``inserted``, ``updated`` or ``kept``.
     """
-    table = read_versioned(spark, data_dir, "employee")
+    table = read_for_writing(spark, data_dir, "employee")
     screened = constraints.screen_rows(_intake(spark, data_dir), EMPLOYEE)
     screened = checkpoint(constraints.refuse_superseded(screened, table.key, "intake_id"))
     table, diff = writes.merge(table, passed(screened), at)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erstwhile.columns import IS_CURRENT, VALID_FROM, VALID_TO
+from erstwhile.functions import periods
 from erstwhile.functions.time import instant, shift
 from erstwhile.jobs.common import printed
 from erstwhile.jobs.registry import job
@@ -31,14 +32,16 @@ def period_query_report(
     tick_before = shift(change_time, -1, "MILLISECOND")
     tick_after = shift(change_time, 1, "MILLISECOND")
     answers = {
-        "CURRENT": reads.current_rows(table),
-        "ALL": reads.all_versions(table),
-        "AS OF": reads.as_of(table, tick_before),
-        "BETWEEN": reads.between(table, day_before, change_time),
-        "FROM TO": reads.from_to(table, day_before, change_time),
-        "CONTAINED IN": reads.contained_in(table, day_before, tick_after),
+        "CURRENT": F.col(IS_CURRENT),
+        "ALL": F.lit(True),
+        "AS OF": periods.alive_at(tick_before),
+        "BETWEEN": periods.alive_between(day_before, change_time),
+        "FROM TO": periods.alive_from_to(day_before, change_time),
+        "CONTAINED IN": periods.lies_within(day_before, tick_after),
     }
-    return printed(union_labelled("query_type", answers))
+    labels = F.array(*[F.when(condition, label) for label, condition in answers.items()])
+    labelled = table.versions().select(F.explode(labels).alias("query_type"), *table.schema.names)
+    return printed(labelled.where(F.col("query_type").isNotNull()))
 
 
 @job

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from erstwhile.operators.maintenance import apply_retention
 from erstwhile.operators.rows import no_rows, union_all, union_labelled
 from erstwhile.sources.table_store import TableStore
 from erstwhile.sources.tables import VERSIONED_PAIRS, read_table, read_versioned
-from erstwhile.sources.workspace import output_folder
+from erstwhile.sources.workspace import concurrently, output_folder
+from erstwhile.spec import Retention
 from erstwhile.table import CURRENT, HISTORY
 
 _KEPT_SCHEMA = """
@@ -30,18 +32,23 @@ def retention_enforcement(
 ) -> DataFrame:
     """Age out history by each versioned table's policy in the catalog, where retention is on.
 
-    Each table is stored under its ``table_id``; its current rows are not even read. Returns the
-    id and period of the history that stays.
+    Each table is stored under its ``table_id``, with its current rows as they are. A later run
+    carries on from there and rewrites only what has expired since. Returns the id and period of
+    the history that stays.
     """
     output_dir = output_folder(spark, output_dir)
     catalog = read_table(spark, data_dir, "table_catalog")
-    kept = [no_rows(spark, _KEPT_SCHEMA)]
-    for table_id, name, retention in retention_policies(catalog, VERSIONED_PAIRS):
-        table = read_versioned(spark, data_dir, name).with_spec(retention=retention)
-        table = TableStore(spark, f"{output_dir}/{table_id}").save(apply_retention(table, now))
+
+    def enforce(table_id: int, name: str, retention: Retention) -> DataFrame:
+        store = TableStore(spark, f"{output_dir}/{table_id}")
+        table = store.load() if store.release else read_versioned(spark, data_dir, name)
+        table = store.save(apply_retention(table.with_spec(retention=retention), now))
         labels = F.lit(table_id).alias("table_id"), F.lit(name).alias("table_name")
-        kept.append(table.history.select(*labels, F.col(table.key[0]).alias("row_id"), *PERIOD))
-    return printed(union_all(kept))
+        return table.history.select(*labels, F.col(table.key[0]).alias("row_id"), *PERIOD)
+
+    policies = retention_policies(catalog, VERSIONED_PAIRS)
+    kept = concurrently(spark, [partial(enforce, *policy) for policy in policies])
+    return printed(union_all([no_rows(spark, _KEPT_SCHEMA), *kept]))
 
 
 @job
@@ -55,6 +62,6 @@ def versioning_report(spark: SparkSession, data_dir: str, now: datetime = WRITE_
 def storage_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the employee table with monthly history, and report rows, bytes and compression."""
     store = TableStore(spark, output_dir)
-    store.save(read_versioned(spark, data_dir, "employee").with_spec(history_grain="month").copy())
+    store.save(read_versioned(spark, data_dir, "employee").with_spec(history_grain="month"))
     parts = {"employee": store.storage(CURRENT), "employee_history": store.storage(HISTORY)}
     return union_labelled("table_name", parts)

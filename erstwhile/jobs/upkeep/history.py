@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from erstwhile.columns import VALID_FROM
 from erstwhile.functions.time import shift
-from erstwhile.jobs.common import WRITE_TIME, listing, printed
+from erstwhile.jobs.common import WRITE_TIME, listing, printed, read_for_writing
 from erstwhile.jobs.registry import job
 from erstwhile.operators import maintenance
 from erstwhile.operators.consistency import mend_history, period_violations
@@ -71,7 +71,7 @@ def rolling_window_archive(
     periodically and never moves a row twice. Returns every version with its ``placement``.
     """
     store = TableStore(spark, output_dir)
-    before = store.load() if store.release else read_versioned(spark, data_dir, "employee")
+    before = store.load() if store.release else read_for_writing(spark, data_dir, "employee")
     aged = F.col(VALID_FROM) < shift(at, -window_months, "MONTH")
     archived = maintenance.archive_rows(switch_off(before), aged, at)
     after = store.save(switch_on(archived, check=False))

@@ -44,7 +44,7 @@ def employee_lifecycle(
     store = TableStore(spark, output_dir)
     stages = [store.save(read_versioned(spark, data_dir, "employee"))]
     for days, write in enumerate(series):
-        stages.append(store.save(write(stages[-1], at + timedelta(days))))
+        stages.append(store.save(write(writes.unguarded(stages[-1]), at + timedelta(days))))
     store.publish({}, {"refused": _refused_shortcuts(store)})
 
     live = F.col(IS_CURRENT)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erstwhile.columns import IS_CURRENT, PERIOD, VALID_FROM, VALID_TO
-from erstwhile.jobs.common import WRITE_TIME, listing
+from erstwhile.jobs.common import WRITE_TIME, listing, read_for_writing
 from erstwhile.jobs.registry import job
 from erstwhile.operators import writes
 from erstwhile.operators.versioning import edit_current, switch_off, switch_on_reporting
@@ -24,7 +24,7 @@ def update_where(
     """Move Dispatch employees who earn under 50,000 to Fleet, with a raise of 1,500."""
     salary = F.col("annual_salary")
     table = writes.update_where(
-        read_versioned(spark, data_dir, "employee"),
+        read_for_writing(spark, data_dir, "employee"),
         {"department": "Fleet", "annual_salary": salary + 1500},
         (F.col("department") == "Dispatch") & (salary < 50_000),
         at,
@@ -37,7 +37,8 @@ def update_all(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, at: datetime = WRITE_TIME
 ) -> DataFrame:
     """Mark all people as employees, which versions even those who already are."""
-    table = writes.update_all(read_versioned(spark, data_dir, "people"), {"is_employee": True}, at)
+    table = read_for_writing(spark, data_dir, "people")
+    table = writes.update_all(table, {"is_employee": True}, at)
     return listing(TableStore(spark, output_dir).save(table))
 
 
@@ -47,7 +48,7 @@ def delete_where(
 ) -> DataFrame:
     """Delete the people who neither may log on nor sell, keeping their last versions."""
     unused = ~F.col("is_permitted_to_logon") & ~F.col("is_salesperson")
-    table = writes.delete_where(read_versioned(spark, data_dir, "people"), unused, at)
+    table = writes.delete_where(read_for_writing(spark, data_dir, "people"), unused, at)
     return listing(TableStore(spark, output_dir).save(table))
 
 
@@ -56,14 +57,14 @@ def delete_all(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, at: datetime = WRITE_TIME
 ) -> DataFrame:
     """Delete all employees, which empties the current table and loses no version."""
-    table = writes.delete_all(read_versioned(spark, data_dir, "employee"), at)
+    table = writes.delete_all(read_for_writing(spark, data_dir, "employee"), at)
     return listing(TableStore(spark, output_dir).save(table))
 
 
 @job
 def computed_columns(spark: SparkSession, data_dir: str, at: datetime = WRITE_TIME) -> DataFrame:
     """Fill in missing preferred names, with search names and languages following each version."""
-    table = read_versioned(spark, data_dir, "people").with_spec(computed=PEOPLE_COMPUTED)
+    table = read_for_writing(spark, data_dir, "people").with_spec(computed=PEOPLE_COMPUTED)
     unnamed = F.col("preferred_name").isNull()
     table = writes.update_where(table, {"preferred_name": F.col("full_name")}, unnamed, at)
     names = ["full_name", "preferred_name", *PEOPLE_COMPUTED]

@@ -26,9 +26,10 @@ from erstwhile.columns import (
     VALID_TO,
     WRITES,
 )
-from erstwhile.functions.logic import any_of, first_label, holds
-from erstwhile.functions.time import Instant, instant, is_closed
+from erstwhile.functions.logic import first_label, holds
+from erstwhile.functions.time import Instant, instant, is_closed, truncate
 from erstwhile.operators.constraints import NO_KEY, lacks_key, passed, refused, value_fault
+from erstwhile.operators.identities import remember_ids
 from erstwhile.operators.joins import MAX_BROADCAST_KEYS
 from erstwhile.operators.ordering import Ordered, highest, lowest
 from erstwhile.operators.rows import latest_per_key, union_all
@@ -72,13 +73,14 @@ def apply_changes(
     changes: DataFrame,
     deleted: DataFrame | None = None,
     in_arrival_order: bool = False,
+    as_given: bool = False,
 ) -> tuple[VersionedTable, DataFrame]:
     """Apply any number of changes in one shuffle; the order of the rows does not matter.
 
     Of the changes to a key at one instant the last to arrive counts, so no empty version is made.
 
     Returns the table, and each distinct change with the ``reason`` for refusing it, if any: one
-    that it came with, that it is ``unusable``, or ``late`` if it predates the last write to its
+    that it came with, that it is ``invalid``, or ``late`` if it predates the last write to its
     key, since time never runs backwards.
 
     Args:
@@ -87,10 +89,15 @@ def apply_changes(
         in_arrival_order: Decide as if the changes came one by one, so that a change is also late
             if one that arrived before it has a later instant. The outcome then does not depend
             on how a feed is cut into batches.
+        as_given: Ignore the table's column constraints and precision. Otherwise a change must
+            meet the first and its instant is cut down to the second.
     """
     table.require_versioning("apply changes", on=True)
     given = F.col(REASON) if REASON in changes.columns else F.lit(None)
-    changes = table.conformed(changes).withColumn(REASON, F.coalesce(given, unusable(table.key)))
+    fault = unusable(table.key) if as_given else invalid(table.spec)
+    changes = table.conformed(changes).withColumn(REASON, F.coalesce(given, fault))
+    if not as_given:
+        changes = changes.withColumn(CHANGED_AT, truncate(CHANGED_AT, table.spec.precision))
     pasts = _pasts(table, history_ends(table) if deleted is None else deleted)
     turn = F.col(CHANGE_SEQ) if in_arrival_order else F.lit(0)
     timeline = checkpoint(_timeline(pasts, changes, table.key, turn))
@@ -108,24 +115,30 @@ def apply_changes(
     )
     next_write = F.col("_next_write")
     closed = versions.where(next_write > F.col(VALID_FROM)).withColumn(VALID_TO, next_write)
+    table = remember_ids(table, versions)
     table = table.with_current(versions.where(next_write.isNull())).append_history(closed)
     considered = timeline.where(F.col("_change").isNotNull()).select("*", "_change.*")
     return table, considered.select(*changes.columns).union(refused(changes).distinct())
 
 
 def apply_batch(
-    table: VersionedTable, changes: DataFrame, deleted: DataFrame, row_count: int
+    table: VersionedTable,
+    changes: DataFrame,
+    deleted: DataFrame,
+    row_count: int,
+    as_given: bool = False,
 ) -> tuple[VersionedTable, DataFrame]:
     """``apply_changes`` in order of arrival, for a batch known to have at most ``row_count`` rows.
 
     The keys of a small batch are broadcast, so that the rest of the table is not shuffled.
     """
     if row_count > MAX_BROADCAST_KEYS:
-        return apply_changes(table, changes, deleted, in_arrival_order=True)
+        return apply_changes(table, changes, deleted, True, as_given)
+    table = remember_ids(table)
     touched = F.broadcast(changes.select(*table.key))
     affected = table.with_current(table.current.join(touched, table.key, "left_semi"))
     deleted = deleted.join(touched, table.key, "left_semi")
-    changed, decided = apply_changes(affected, changes, deleted, in_arrival_order=True)
+    changed, decided = apply_changes(affected, changes, deleted, True, as_given)
     return changed.append_current(table.current.join(touched, table.key, "left_anti")), decided
 
 
@@ -176,27 +189,15 @@ def received_states(
     }
 
 
-def mark_overtaken(
-    changes: DataFrame, key: Sequence[str], instants: Iterable[Instant]
-) -> DataFrame:
+def mark_overtaken(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each distinct change, ``overtaken`` if replaying it on a state would undo a newer change.
 
     That takes a change that was received after one of its key with a greater ``change_seq``.
-    Unless some change comes out of turn across one of ``instants``, the times of the states, it
-    cannot matter, and one aggregation shows that nothing needs marking.
     """
-    seq = F.col(CHANGE_SEQ)
-
-    def out_of_turn(at: Instant) -> Column:
-        is_earlier = F.col(RECEIVED_AT) < instant(at)
-        return F.max(F.when(is_earlier, seq)) > F.min(F.when(~is_earlier, seq))
-
-    if not changes.agg(any_of(map(out_of_turn, instants))).first()[0]:
-        return changes.distinct().withColumn(OVERTAKEN, F.lit(False))
     one_copy = F.any_value(F.struct(*changes.columns))
     arrivals = Ordered.grouped(changes, key, [RECEIVED_AT, CHANGE_SEQ], _change=one_copy)
     marked = arrivals.before(_newest=highest(CHANGE_SEQ)).rows
-    return marked.select("_change.*", holds(F.col("_newest") > seq).alias(OVERTAKEN))
+    return marked.select("_change.*", holds(F.col("_newest") > F.col(CHANGE_SEQ)).alias(OVERTAKEN))
 
 
 def _pasts(table: VersionedTable, deleted: DataFrame) -> DataFrame:

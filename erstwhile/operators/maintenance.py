@@ -9,6 +9,7 @@ from erstwhile.columns import IS_CURRENT, VALID_TO
 from erstwhile.functions.logic import holds
 from erstwhile.functions.periods import retention_cutoff
 from erstwhile.functions.time import Instant
+from erstwhile.operators.identities import remember_ids
 from erstwhile.operators.intervals import merge_intervals
 from erstwhile.operators.joins import salted_join
 from erstwhile.operators.ordering import highest, total
@@ -22,23 +23,31 @@ def purge_history(table: VersionedTable, condition: Column | None = None) -> Ver
     table.require_versioning("purge history", on=False)
     if condition is None:
         return truncate(table, HISTORY)
-    return table.with_history(table.with_computed(table.history).where(~holds(condition)))
+    return remember_ids(table).without_history(
+        condition, lambda affected: table.with_computed(affected.rows).where(~holds(condition))
+    )
 
 
 def purge_deleted_keys(table: VersionedTable) -> VersionedTable:
     """Remove the whole history of every key that has no current row."""
     table.require_versioning("purge history", on=False)
-    return table.with_history(salted_join(table.history, table.current, table.key, "left_semi"))
+    of_live_keys = salted_join(table.history, table.current, table.key, "left_semi")
+    return remember_ids(table).with_history(of_live_keys)
 
 
 def apply_retention(table: VersionedTable, now: Instant | None = None) -> VersionedTable:
-    """Remove history that ended longer ago than the table's retention period, if that is on."""
+    """Remove history that ended longer ago than the table's retention period, if that is on.
+
+    Of stored history, expired partitions are dropped and only the one on the border is rewritten.
+    """
     retention = table.spec.retention
     if retention is None or not retention.removes_history:
         return table
     cutoff = retention_cutoff(table.spec.stamp(now), F.lit(retention.period), F.lit(retention.unit))
-    recent = table.history_data.ending_within(cutoff, None)
-    return table.with_history(recent.where(F.col(VALID_TO) >= cutoff))
+    expired = F.col(VALID_TO) < cutoff
+    return remember_ids(table).without_history(
+        expired, lambda affected: affected.ending_within(cutoff, None).where(~expired), cutoff
+    )
 
 
 def archive_rows(

@@ -16,8 +16,10 @@ from erstwhile.columns import IS_CURRENT, VALID_FROM, VALID_TO
 from erstwhile.functions.periods import alive_at, alive_just_before, has_duration
 from erstwhile.functions.time import Instant, instant, is_closed
 from erstwhile.operators import writes
+from erstwhile.operators.identities import remember_ids
 from erstwhile.operators.joins import salted_join
 from erstwhile.operators.rows import latest_per_key
+from erstwhile.sources.dataset import Dataset
 from erstwhile.table import VersionedTable
 
 
@@ -64,15 +66,19 @@ def revert_erase_history(
     """Make the good versions current again, with their old start, as if nothing had happened.
 
     History rows of those keys that start or end at the incident are removed. Deleted keys stay
-    deleted and keep their history.
+    deleted and keep their history. Stored partitions without such a row are left in place.
     """
     table.require_versioning("erase history", on=False)
     key = table.key
     restored = good.join(table.current, key, "left_semi").withColumn(VALID_TO, table.spec.open_end)
     others = table.current.join(good, key, "left_anti")
-    spared = salted_join(table.history.where(_touches(incident)), restored, key, "left_anti")
-    history = table.history.where(~_touches(incident)).unionByName(spared)
-    return table.with_current(others).append_current(restored).with_history(history)
+
+    def survivors(affected: Dataset) -> DataFrame:
+        spared = salted_join(affected.rows.where(_touches(incident)), restored, key, "left_anti")
+        return affected.rows.where(~_touches(incident)).unionByName(spared)
+
+    erased = table.without_history(_touches(incident), survivors)
+    return erased.with_current(others).append_current(restored)
 
 
 def damaged_values(
@@ -113,7 +119,8 @@ def rewind(table: VersionedTable, target: Instant) -> VersionedTable:
     history = table.history_data.ending_within(None, target)
     retention = table.spec.retention and replace(table.spec.retention, enabled=False)
     return (
-        table.with_current(alive.withColumn(VALID_TO, table.spec.open_end))
+        remember_ids(table)
+        .with_current(alive.withColumn(VALID_TO, table.spec.open_end))
         .with_history(history.where(F.greatest(VALID_FROM, VALID_TO) <= instant(target)))
         .with_spec(retention=retention)
     )

@@ -12,6 +12,7 @@ from erstwhile.errors import ConsistencyError, SchemaError
 from erstwhile.functions.time import Instant, without_zone
 from erstwhile.operators.consistency import period_violations
 from erstwhile.operators.constraints import require_primary_key
+from erstwhile.operators.identities import remember_ids
 from erstwhile.operators.rows import some_rows
 from erstwhile.sources.dataset import Dataset
 from erstwhile.sources.workspace import checkpoint
@@ -60,7 +61,7 @@ def switch_on(table: VersionedTable, check: bool = True) -> VersionedTable:
         require_primary_key(table.current, table.key)
         if examples := some_rows(period_violations(table), _EXAMPLES):
             raise ConsistencyError(f"inconsistent periods, for example {examples}")
-    return replace(table, versioned=True)
+    return replace(remember_ids(table), versioned=True)
 
 
 def switch_on_reporting(table: VersionedTable) -> tuple[VersionedTable, DataFrame]:
@@ -75,12 +76,13 @@ def switch_on_reporting(table: VersionedTable) -> tuple[VersionedTable, DataFram
 def edit_current(table: VersionedTable, edit: Callable[[DataFrame], DataFrame]) -> VersionedTable:
     """Change or remove current rows, period included, without writing history."""
     table.require_versioning("edit rows without writing history", on=False)
-    return table.with_current(edit(table.current))
+    return remember_ids(table).with_current(edit(table.current))
 
 
 def truncate(table: VersionedTable, part: str) -> VersionedTable:
     """Empty the ``"current"`` or the ``"history"`` table without reading it."""
     table.require_versioning(f"truncate the {part} table", on=False)
+    table = remember_ids(table)
     if part == CURRENT:
         return replace(table, current_data=table.current_data.emptied())
     if part == HISTORY:

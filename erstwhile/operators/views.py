@@ -5,17 +5,20 @@ from __future__ import annotations
 from erstwhile.columns import PERIOD
 from erstwhile.errors import SchemaError
 from erstwhile.operators import reads
+from erstwhile.sources.dataset import END_DATE, END_PARTITION
 from erstwhile.table import VersionedTable
 
 _INSTANT = "_at TIMESTAMP_NTZ"
 _RANGE = "_lower TIMESTAMP_NTZ, _upper TIMESTAMP_NTZ"
 
-# Each period query with its parameters and its condition.
+# Each period query with its parameters, its condition, and which stored history it can skip.
+_ENDS_FROM = "{day} >= date({0}) AND {partition} >= trunc(date({0}), '{grain}')"
+_ENDS_BY = "{day} <= date({0}) AND {partition} <= date({0})"
 _PERIOD_FUNCTIONS = {
-    "as_of": (_INSTANT, "valid_from <= _at AND valid_to > _at"),
-    "between": (_RANGE, "valid_from <= _upper AND valid_to > _lower"),
-    "from_to": (_RANGE, "valid_from < _upper AND valid_to > _lower"),
-    "contained_in": (_RANGE, "valid_from >= _lower AND valid_to <= _upper"),
+    "as_of": (_INSTANT, "valid_from <= _at AND valid_to > _at", _ENDS_FROM, "_at"),
+    "between": (_RANGE, "valid_from <= _upper AND valid_to > _lower", _ENDS_FROM, "_lower"),
+    "from_to": (_RANGE, "valid_from < _upper AND valid_to > _lower", _ENDS_FROM, "_lower"),
+    "contained_in": (_RANGE, "valid_from >= _lower AND valid_to <= _upper", _ENDS_BY, "_upper"),
 }
 
 
@@ -29,7 +32,7 @@ def register_views(table: VersionedTable, name: str) -> None:
         SELECT * FROM employee_between(:at - INTERVAL 1 DAY, :at)
 
     ``name_from_to`` and ``name_contained_in`` work alike. A hidden period shows only in
-    ``name_history`` and ``name_all``. Unlike ``reads``, the functions skip no stored history.
+    ``name_history`` and ``name_all``. The functions skip stored history as ``reads`` does.
     """
     if not (name.isascii() and name.isidentifier()):
         raise SchemaError(f"{name!r} is not a plain SQL name")
@@ -37,9 +40,14 @@ def register_views(table: VersionedTable, name: str) -> None:
     current.createOrReplaceTempView(name)
     reads.history_rows(table).createOrReplaceTempView(f"{name}_history")
     reads.all_versions(table, also=PERIOD).createOrReplaceTempView(f"{name}_all")
+    dated = table.current_data.with_end_dates().union(table.history_data.with_end_dates())
+    table.with_computed(dated).createOrReplaceTempView(f"_{name}_dated")
+    yearly = any(folder.grain == "year" for folder in table.history_data.folders)
+    helpers = {"day": END_DATE, "partition": END_PARTITION, "grain": "year" if yearly else "month"}
     visible = ", ".join(f"`{column}`" for column in current.columns)
-    for form, (parameters, condition) in _PERIOD_FUNCTIONS.items():
+    for form, (parameters, condition, ends, bound) in _PERIOD_FUNCTIONS.items():
         table.spark.sql(
             f"CREATE OR REPLACE TEMPORARY FUNCTION {name}_{form}({parameters}) RETURNS TABLE "
-            f"RETURN SELECT {visible} FROM {name}_all WHERE {condition}"
+            f"RETURN SELECT {visible} FROM _{name}_dated "
+            f"WHERE {condition} AND {ends.format(bound, **helpers)}"
         )

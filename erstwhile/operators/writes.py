@@ -1,8 +1,11 @@
 """Versioned inserts, updates and deletes.
 
 Each returns a new table. All rows of one write share the instant ``at``, which is the present
-unless given, and should not precede the start of a row that it closes. To close a row is to add
-it to history, ending at that instant; existing history is neither read nor rewritten.
+unless given. To close a row is to add it to history, ending at that instant; existing history is
+never rewritten.
+
+Time does not run backwards. A write is refused if it would close a row before its start, or insert
+a key before its history ends, and a row closed at its own start leaves no version behind.
 
 As in SQL, a null condition matches nothing, and all assignments see the old row.
 """
@@ -16,17 +19,27 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erstwhile.columns import DELETE, OP, VALID_FROM, VALID_TO
-from erstwhile.errors import SchemaError
+from erstwhile.columns import DELETE, INSERT, OP, VALID_FROM, VALID_TO
+from erstwhile.errors import ConsistencyError, SchemaError
 from erstwhile.functions.logic import holds
-from erstwhile.functions.time import Instant
+from erstwhile.functions.time import Instant, is_closed
 from erstwhile.operators.constraints import enforced, require_primary_key
 from erstwhile.operators.diffs import diff_states
+from erstwhile.operators.identities import remember_ids
 from erstwhile.operators.ordering import Ordered, total
+from erstwhile.operators.rows import some_rows
 from erstwhile.sources.workspace import checkpoint
 from erstwhile.table import VersionedTable
 
 
+def unguarded(table: VersionedTable) -> VersionedTable:
+    """The table for writes that close every matching row at their instant, whatever its start.
+
+    This is for loading data whose periods are checked afterwards. It lasts until the next save.
+    """
+    return replace(table, guarded=False)
+
+
 def insert(
     table: VersionedTable, rows: DataFrame, at: Instant | None = None, check_keys: bool = True
 ) -> VersionedTable:
@@ -38,7 +51,8 @@ def insert(
     if check_keys:
         all_keys = table.current.select(*table.key).union(rows.select(*table.key))
         require_primary_key(all_keys, table.key)
-    return table.append_current(_opened(table, rows, table.spec.stamp(at)))
+    stamp = table.spec.stamp(at)
+    return _admit(table, rows, stamp).append_current(_opened(table, rows, stamp))
 
 
 def insert_with_identity(
@@ -47,12 +61,14 @@ def insert_with_identity(
     """Insert rows under generated ids; return the table, and the rows with id and period.
 
     Ids follow the unique column ``order`` without holes. They continue from the furthest id that
-    is current, in history or remembered by the table, so none is ever given out twice.
+    the table has ever held, so none is given out twice.
     """
+    table.require_versioning("insert", on=True)
+    table = remember_ids(table)
     identity = table.spec.identity
     if identity is None:
         raise SchemaError("the table has no identity column")
-    last = _last_identity(table)
+    last = identity.seed - identity.step if identity.last is None else identity.last
     stamp = table.spec.stamp(at)
     numbered = checkpoint(Ordered.of(rows, [], [order]).through(_number=total(F.lit(1))).rows)
     inserted = numbered.withColumns(
@@ -65,7 +81,9 @@ def insert_with_identity(
     table = table.with_spec(
         identity=replace(identity, last=last + numbered.count() * identity.step)
     )
-    return insert(table, inserted, stamp, check_keys=identity.column not in table.key), inserted
+    if identity.column in table.key:
+        return table.append_current(_opened(table, inserted, stamp)), inserted
+    return insert(table, inserted, stamp), inserted
 
 
 def update_where(
@@ -115,7 +133,7 @@ def delete_where(
     table.require_versioning("delete", on=True)
     rows = table.with_computed(table.current)
     matches = holds(condition)
-    closed = rows.where(matches).withColumn(VALID_TO, table.spec.stamp(at))
+    closed = _closed(table, rows.where(matches), table.spec.stamp(at))
     return table.with_current(rows.where(~matches)).append_history(closed)
 
 
@@ -128,8 +146,9 @@ def write_diff(table: VersionedTable, diff: DataFrame, at: Instant | None = None
     """Apply the inserts, updates and deletes of a diff (see ``diffs``) as one write."""
     table.require_versioning("write", on=True)
     stamp = table.spec.stamp(at)
+    table = _admit(table, diff.where(F.col(OP) == INSERT), stamp)
     touched = diff.select(*table.key)
-    closed = table.current.join(touched, table.key, "left_semi").withColumn(VALID_TO, stamp)
+    closed = _closed(table, table.current.join(touched, table.key, "left_semi"), stamp)
     untouched = table.current.join(touched, table.key, "left_anti")
     opened = _opened(table, diff.where(F.col(OP) != DELETE), stamp)
     return table.with_current(untouched).append_current(opened).append_history(closed)
@@ -165,8 +184,7 @@ def _assign(
     current = rows.withColumns(
         {name: F.when(matches, value).otherwise(F.col(name)) for name, value in values.items()}
     )
-    closed = rows.where(matches).withColumn(VALID_TO, stamp)
-    return table.with_current(current).append_history(closed)
+    return table.with_current(current).append_history(_closed(table, rows.where(matches), stamp))
 
 
 def _require_assignable(table: VersionedTable, names: Iterable[str]) -> None:
@@ -182,9 +200,20 @@ def _opened(table: VersionedTable, rows: DataFrame, stamp: Column) -> DataFrame:
     return rows.withColumns(values | {VALID_FROM: stamp, VALID_TO: table.spec.open_end})
 
 
-def _last_identity(table: VersionedTable) -> int:
-    identity = table.spec.identity
-    furthest_stored, furthest = (F.max, max) if identity.step > 0 else (F.min, min)
-    stored = table.versions().agg(furthest_stored(identity.column)).first()[0]
-    known = [value for value in (stored, identity.last) if value is not None]
-    return furthest(known, default=identity.seed - identity.step)
+def _closed(table: VersionedTable, rows: DataFrame, stamp: Column) -> DataFrame:
+    """``rows`` as history. Like ``enforced``, the check rides along and fails the save."""
+    if not table.guarded:
+        return rows.withColumn(VALID_TO, stamp)
+    refusal = F.raise_error("a write cannot precede the start of a row that it closes")
+    end = F.when(F.col(VALID_FROM) > stamp, refusal).otherwise(stamp)
+    return rows.where(F.col(VALID_FROM) != stamp).withColumn(VALID_TO, end)
+
+
+def _admit(table: VersionedTable, rows: DataFrame, stamp: Column) -> VersionedTable:
+    """The table ready for rows with new keys, none of which may have a history after ``stamp``."""
+    if table.guarded and not table.history_data.is_blank:
+        later = table.history_data.ending_within(stamp, None)
+        later = later.where((F.col(VALID_TO) > stamp) & is_closed(VALID_TO)).select(*table.key)
+        if clashes := some_rows(later.distinct().join(rows, table.key, "left_semi")):
+            raise ConsistencyError(f"an insert cannot precede the history of {clashes[0].asDict()}")
+    return remember_ids(table, rows)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -14,8 +15,8 @@ from erstwhile.columns import VALID_TO
 from erstwhile.errors import SchemaError
 from erstwhile.functions.time import Instant, first_day, instant
 from erstwhile.operators.rows import no_rows, union_all
-from erstwhile.sources.files import unique_name
-from erstwhile.sources.workspace import COMPRESSION
+from erstwhile.sources.files import Files, unique_name
+from erstwhile.sources.workspace import COMPRESSION, concurrently
 
 # Stored history carries two helper dates. Spark prunes partitions by the first, and skips row
 # groups and pages by the second, which it cannot do with a timestamp_ntz.
@@ -26,17 +27,37 @@ END_DATE = "end_date"
 # several partitioned ones in one scan.
 FOLDER_PREFIX = "write_id=w"
 
+_FILE = "_file"
+
 
 @dataclass(frozen=True)
 class Folder:
     """A Parquet folder or file that never changes.
 
-    With a ``grain``, it is partitioned by the ``"month"`` or ``"year"`` in which versions end.
+    With a ``grain``, it is partitioned by the ``"month"`` or ``"year"`` in which versions end,
+    or is one such partition.
     """
 
     path: str
     grain: str | None = None
 
+    @property
+    def location(self) -> str:
+        """The folder that holds this write and its siblings."""
+        return self.path.rpartition(f"/{FOLDER_PREFIX}" if self.write else "/")[0]
+
+    @property
+    def write(self) -> str:
+        """The id of the write, with any partition; empty for files that no store has written."""
+        _, found, rest = self.path.rpartition(f"/{FOLDER_PREFIX}")
+        return rest if found else ""
+
+    def partitions(self, spark: SparkSession) -> list[Folder]:
+        if self.grain is None or "/" in self.write:
+            return [self]
+        names = Files(spark, self.path).names(self.path)
+        return [Folder(f"{self.path}/{name}", self.grain) for name in names]
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -109,28 +130,70 @@ class Dataset:
     def emptied(self) -> Dataset:
         return Dataset(self.spark, self.schema)
 
+    def divided(
+        self,
+        select: Callable[[DataFrame], DataFrame],
+        earliest: Instant | None = None,
+        latest: Instant | None = None,
+    ) -> tuple[Dataset, Dataset]:
+        """The stored partitions that hold none of the rows that ``select`` keeps, and all else.
+
+        To change those rows, only the second part has to be written again. The bounds promise
+        that they end in that range.
+        """
+        stored = replace(self, folders=tuple(f for f in self.folders if f.write), unsaved=None)
+        if stored.is_blank:
+            return stored, self
+        write = F.regexp_extract(_FILE, f".*/{FOLDER_PREFIX}(.*)/", 1)
+        found = select(stored._read(earliest, latest, (_FILE,))).select(write).distinct()
+        hit = {row[0] for row in found.collect()}
+        hit_folders = {name.partition("/")[0] for name in hit}
+        parts = [
+            part
+            for folder in self.folders
+            for part in (folder.partitions(self.spark) if folder.write in hit_folders else [folder])
+        ]
+        untouched = tuple(part for part in parts if part.write and part.write not in hit)
+        affected = tuple(part for part in parts if not part.write or part.write in hit)
+        return replace(stored, folders=untouched), replace(self, folders=affected)
+
+    def with_end_dates(self) -> DataFrame:
+        """The rows with both helper dates, for filters that are not known yet."""
+        return self._read(None, None, (END_DATE, END_PARTITION))
+
     def saved(self, layout: Layout) -> Dataset:
-        """The same rows after writing the unsaved ones."""
-        if self.unsaved is None:
+        """The same rows, all under the layout's location. Those already there are not written."""
+        own = tuple(f for f in self.folders if f.write and f.location == layout.location)
+        borrowed = Dataset(self.spark, self.schema, tuple(f for f in self.folders if f not in own))
+        pending = (None if borrowed.is_blank else borrowed.rows, self.unsaved)
+        writes = [partial(layout.write, rows) for rows in pending if rows is not None]
+        if not writes:
             return self
-        return Dataset(self.spark, self.schema, (*self.folders, layout.write(self.unsaved)))
+        return Dataset(self.spark, self.schema, (*own, *concurrently(self.spark, writes)))
 
-    def _read(self, earliest: Instant | None, latest: Instant | None) -> DataFrame:
+    def _read(
+        self, earliest: Instant | None, latest: Instant | None, also: tuple[str, ...] = ()
+    ) -> DataFrame:
         # Sibling folders share a scan, so the plan does not grow with the number of appends.
         siblings = defaultdict(list)
         for folder in self.folders:
-            siblings[Folder(folder.path.rpartition("/")[0], folder.grain)].append(folder.path)
+            siblings[Folder(folder.location, folder.grain)].append(folder.path)
         parts = [self._scan(parent, paths, earliest, latest) for parent, paths in siblings.items()]
         if self.unsaved is not None:
             parts.append(self.unsaved)
-        return union_all(parts) if parts else no_rows(self.spark, self.schema)
+
+        def shown(part: DataFrame) -> DataFrame:
+            helpers = [_helper(name) if name not in part.columns else name for name in also]
+            return part.select(*self.schema.names, *helpers)
+
+        return union_all(map(shown, parts or [no_rows(self.spark, self.schema)]))
 
     def _scan(
         self, parent: Folder, paths: list[str], earliest: Instant | None, latest: Instant | None
     ) -> DataFrame:
         reader = self.spark.read.option("basePath", parent.path)
         if parent.grain is None:
-            return reader.schema(self.schema).parquet(*paths).select(*self.schema.names)
+            return reader.schema(self.schema).parquet(*paths)
         helpers = [StructField(name, DateType()) for name in (END_DATE, END_PARTITION)]
         rows = reader.schema(StructType(self.schema.fields + helpers)).parquet(*paths)
         if earliest is not None:
@@ -139,4 +202,10 @@ class Dataset:
         if latest is not None:
             last_day = instant(latest).cast("date")
             rows = rows.where((F.col(END_PARTITION) <= last_day) & (F.col(END_DATE) <= last_day))
-        return rows.select(*self.schema.names)
+        return rows
+
+
+def _helper(name: str) -> Column:
+    """A helper column for rows that do not store it."""
+    value = F.col("_metadata.file_path") if name == _FILE else F.col(VALID_TO).cast("date")
+    return value.alias(name)

@@ -7,7 +7,7 @@ Nothing here deletes a file, except in a temporary folder of its own making.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -52,6 +52,11 @@ class Files:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def total_size(self, files: Iterable[str]) -> int:
+        """The bytes in ``files``, given as URIs."""
+        paths = (self._path(self._jvm.java.net.URI(file)) for file in files)
+        return sum(self._fs.getFileStatus(path).getLen() for path in paths)
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

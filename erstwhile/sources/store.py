@@ -26,6 +26,9 @@ class Store:
 
     A store shows the release that was newest when it was opened, or the last one it published.
     It is meant for one writer at a time, and refuses to publish if another has done so since.
+
+    A store holds all of its data itself, so neither its inputs nor other stores matter to it once
+    it has published. ``superseded`` lists the folders that the release has stopped using.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
@@ -35,6 +38,7 @@ class Store:
         self.release = 0
         self.datasets: dict[str, Dataset] = {}
         self.notes: dict[str, Any] = {}
+        self.superseded: list[str] = []
         if published := self._files.names(f"{self.path}/releases"):
             self._open(int(published[-1].removesuffix(".json")))
 
@@ -51,7 +55,7 @@ class Store:
         return self.datasets[name].append(rows) if name in self.datasets else Dataset.of(rows)
 
     def write(self, name: str, rows: DataFrame | Dataset, layout: Layout | None = None) -> Dataset:
-        """Write what is unsaved of a dataset, so that it can be checked and then published."""
+        """Write what the store lacks of a dataset, so that it can be checked and then published."""
         return Dataset.of(rows).saved(layout or Layout(f"{self.path}/{name}"))
 
     def write_all(
@@ -80,17 +84,18 @@ class Store:
     def unused_folders(self) -> list[str]:
         """Folders that this store wrote but its release does not list.
 
-        They hold replaced data and the remains of stopped jobs. Whoever owns the storage can
-        delete them once no reader, writer or table saved from this one needs them; the library
-        never does.
+        They hold replaced or purged rows and the remains of stopped jobs. Whoever owns the storage
+        can delete them once no running reader or writer needs them; the library never does.
         """
-        used = {folder.path for data in self.datasets.values() for folder in data.folders}
-        written = (
-            f"{location}/{name}"
-            for location in self._locations()
-            for name in self._files.names(location)
-            if name.startswith(FOLDER_PREFIX)
-        )
+        used = _paths(self.datasets)
+        partly_used = {path.rpartition("/")[0] for path in used}
+        written = []
+        for location in self._locations():
+            for name in self._files.names(location):
+                if (folder := f"{location}/{name}") in partly_used:
+                    written += [f"{folder}/{partition}" for partition in self._files.names(folder)]
+                elif name.startswith(FOLDER_PREFIX):
+                    written.append(folder)
         return sorted(set(written) - used)
 
     def _locations(self) -> list[str]:
@@ -102,25 +107,44 @@ class Store:
     def _open(self, number: int) -> None:
         content = json.loads(self._files.read_text(self._release_file(number)))
         self.release, self.notes = number, content["notes"]
+        self.superseded = [self._resolved(path) for path in content.get("superseded", [])]
         self.datasets = {name: self._decode(entry) for name, entry in content["datasets"].items()}
 
     def _release(self, datasets: dict[str, Dataset], notes: dict[str, Any]) -> None:
         listed = {name: self._encode(dataset) for name, dataset in datasets.items()}
-        content = json.dumps({"datasets": listed, "notes": notes})
+        superseded = self._superseded_by(datasets)
+        replaced = [self._portable(path) for path in superseded]
+        content = json.dumps({"datasets": listed, "notes": notes, "superseded": replaced})
         self._files.create_text(self._release_file(self.release + 1), content)
         self.release, self.datasets, self.notes = self.release + 1, datasets, notes
+        self.superseded = superseded
+
+    def _superseded_by(self, datasets: Mapping[str, Dataset]) -> list[str]:
+        used = _paths(datasets)
+        partly_used = {path.rpartition("/")[0] for path in used}
+        before = {
+            part.path
+            for dataset in self.datasets.values()
+            for folder in dataset.folders
+            for part in (folder.partitions(self.spark) if folder.path in partly_used else [folder])
+        }
+        return sorted(before - used)
 
     def _encode(self, dataset: Dataset) -> dict[str, Any]:
-        # Paths inside the store are relative, so that the store can be copied elsewhere.
-        def portable(path: str) -> str:
-            return "." + path.removeprefix(self.path) if path.startswith(f"{self.path}/") else path
-
-        folders = [{"path": portable(f.path), "grain": f.grain} for f in dataset.folders]
+        folders = [{"path": self._portable(f.path), "grain": f.grain} for f in dataset.folders]
         return {"schema": dataset.schema.jsonValue(), "folders": folders}
 
     def _decode(self, entry: Mapping[str, Any]) -> Dataset:
-        def resolved(path: str) -> str:
-            return self.path + path[1:] if path.startswith("./") else path
-
-        folders = tuple(Folder(resolved(f["path"]), f["grain"]) for f in entry["folders"])
+        folders = tuple(Folder(self._resolved(f["path"]), f["grain"]) for f in entry["folders"])
         return Dataset(self.spark, StructType.fromJson(entry["schema"]), folders)
+
+    def _portable(self, path: str) -> str:
+        """Paths inside the store are relative, so that the store can be copied elsewhere."""
+        return "." + path.removeprefix(self.path) if path.startswith(f"{self.path}/") else path
+
+    def _resolved(self, path: str) -> str:
+        return self.path + path[1:] if path.startswith("./") else path
+
+
+def _paths(datasets: Mapping[str, Dataset]) -> set[str]:
+    return {folder.path for dataset in datasets.values() for folder in dataset.folders}

@@ -53,9 +53,9 @@ class TableStore(Store):
     ) -> VersionedTable:
         """Publish current rows, history and side outputs together; return the stored table.
 
-        Rows that are stored already, here or elsewhere, are listed and not written again, so
-        the cost of a write does not grow with history. Save ``table.copy()`` for a table that
-        stands alone, or to merge the folders of many small writes.
+        The first save writes the whole table. Later ones write only what this store lacks, so
+        their cost does not grow with history. Save ``table.copy()`` to merge the folders of many
+        small writes.
         """
         declaration = {
             "spec": table.spec.to_dict(),

@@ -16,7 +16,7 @@ from erstwhile.functions.time import MAX_PRECISION, Instant
 
 @dataclass(frozen=True)
 class Identity:
-    """A column that numbers new rows. ``last`` remembers ids whose rows have been purged."""
+    """A column that numbers new rows. ``last`` is the furthest id ever used, if it is known."""
 
     column: str
     seed: int = 1

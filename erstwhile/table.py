@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
@@ -25,13 +26,15 @@ class VersionedTable:
 
     Both parts have one schema: the key, the data columns and the period. A version is alive from
     ``valid_from`` up to, but not at, ``valid_to``. While ``versioned`` is false the parts are
-    two plain tables, which can be edited freely but take no versioned writes.
+    two plain tables, which can be edited freely but take no versioned writes. While
+    ``guarded`` is false, writes do not look at the periods that they close (see ``writes``).
     """
 
     spec: TableSpec
     current_data: Dataset
     history_data: Dataset
     versioned: bool = True
+    guarded: bool = True
 
     def __post_init__(self) -> None:
         current = self.schema.simpleString()
@@ -119,6 +122,20 @@ class VersionedTable:
     def append_history(self, rows: DataFrame) -> VersionedTable:
         return replace(self, history_data=self.history_data.append(rows))
 
+    def without_history(
+        self,
+        doomed: Column,
+        survivors: Callable[[Dataset], DataFrame],
+        ending_by: Instant | None = None,
+    ) -> VersionedTable:
+        """Replace the partitions of history that hold a ``doomed`` row by their ``survivors``."""
+        kept, affected = self.history_data.divided(
+            lambda rows: self.with_computed(rows).where(doomed), latest=ending_by
+        )
+        if affected.is_blank:
+            return self
+        return replace(self, history_data=kept.append(survivors(affected)))
+
     def copy(self) -> VersionedTable:
         """The same rows cut loose from their files, so that saving writes all of them anew."""
         return self.with_current(self.current).with_history(self.history)

@@ -65,6 +65,16 @@ def test_a_row_replaced_at_its_own_start_leaves_no_empty_version(spark):
     assert period_violations(table).isEmpty()
 
 
+def test_changes_obey_the_declaration_unless_taken_as_given(spark):
+    table = item_table(spark, precision=0, not_null=("name",), max_length={"name": 3})
+    changes = [(1, "I", 1.000001, 1, "a"), (2, "I", 1, 2, None), (3, "I", 1, 3, "long")]
+    changed, decided = feed.apply_changes(table, item_changes(spark, changes))
+    assert parts(changed) == ([(1, "a", 1)], [])
+    assert bag(refused(decided).select("id", "reason")) == bag([(2, "null_value"), (3, "too_long")])
+    changed, _ = feed.apply_changes(table, item_changes(spark, changes), as_given=True)
+    assert parts(changed) == ([(1, "a", 1.000001), (2, None, 1), (3, "long", 1)], [])
+
+
 def test_replaying_the_change_log_rebuilds_the_table(spark):
     table = item_table(spark, CURRENT, [*HISTORY, (3, "back", 6, 7), (3, None, 7, 9)])
     log = change_log(table).withColumn("change_seq", F.xxhash64("id", "changed_at"))

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from erstwhile import Identity, Retention, Store, TableStore
 from erstwhile.errors import SchemaError, StoreError
-from erstwhile.operators import reads, writes
+from erstwhile.operators import reads, repair, writes
+from erstwhile.operators.maintenance import apply_retention
+from erstwhile.operators.versioning import switch_off
+from erstwhile.operators.views import register_views
 from erstwhile.sources.workspace import materialize, output_folder, shared_folder
 from tests.support import bag, day, final_plan, item_table, parts
 
@@ -66,6 +69,45 @@ def test_a_write_neither_reads_nor_rewrites_history(store, tmp_path):
     assert [row.name for row in table.history_data.newest().collect()] == ["c"]
 
 
+def test_a_table_saved_from_another_store_stands_alone(spark, store, tmp_path):
+    other = TableStore(spark, str(tmp_path / "other"))
+    other.save(writes.delete_all(store.load(), day(801)))
+    garble(tmp_path / "table")
+    assert parts(other.load()) == ([], [*HISTORY, (1, "c", 800, 801)])
+
+
+def test_retention_rewrites_only_the_partition_on_the_border(spark, tmp_path):
+    history = [(1, "a", 1, 2), (1, "b", 2, 400), (1, "c", 400, 500), (1, "d", 500, 800)]
+    store = TableStore(spark, str(tmp_path))
+    store.save(item_table(spark, [], history, retention=Retention(400, "DAY")))
+    recent = [name for name in store.load().history.inputFiles() if "=2022" in name]
+    kept = store.save(apply_retention(store.load(), day(850)))
+    assert set(recent) < set(kept.history.inputFiles())
+    assert [name[-10:] for name in store.superseded] == ["2020-01-01", "2021-01-01"]
+    assert TableStore(spark, store.path).superseded == store.superseded == store.unused_folders()
+
+    for folder in store.unused_folders():
+        garble(folder.removeprefix("file:"))
+    again = store.save(apply_retention(TableStore(spark, store.path).load(), day(850)))
+    assert again.history_data.folders == kept.history_data.folders
+    assert parts(again) == ([], history[2:])
+
+
+def test_an_erasure_leaves_other_partitions_in_place(store):
+    table = switch_off(store.load())
+    old = [name for name in table.history.inputFiles() if "=2020" in name]
+    erased = repair.revert_erase_history(table, repair.closed_by(table, day(800)), day(800))
+    assert store.save(erased).history.inputFiles() == old
+    assert parts(store.load()) == ([(1, "b", 2)], HISTORY[:1])
+
+
+def test_period_functions_in_sql_skip_history_too(spark, store, tmp_path):
+    garble(next(tmp_path.glob("table/history/*/end_partition=2020-01-01")))
+    register_views(store.load(), "pruned")
+    recent = spark.sql("SELECT name FROM pruned_as_of(:at)", {"at": str(day(799))})
+    assert bag(recent) == bag([("b",)])
+
+
 def test_period_queries_skip_history_that_ended_too_early(store, tmp_path):
     garble(next(tmp_path.glob("table/history/*/end_partition=2020-01-01")))
     recent = reads.as_of(store.load(), day(799))

@@ -1,18 +1,22 @@
 """Versioned inserts, updates and deletes."""
 
+from contextlib import suppress
 from datetime import timedelta
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from erstwhile import Identity, TableSpec, TableStore, VersionedTable
-from erstwhile.errors import ConstraintError, SchemaError, VersioningError
+from erstwhile.errors import ConsistencyError, ConstraintError, SchemaError, VersioningError
 from erstwhile.functions.time import utc_now
-from erstwhile.operators import reads, versioning, writes
+from erstwhile.operators import feed, reads, versioning, writes
+from erstwhile.operators.consistency import period_violations
 from erstwhile.operators.maintenance import purge_history
 from erstwhile.operators.rows import generate_rows
-from tests.support import ITEM, bag, day, frame, item_table, parts
+from tests.support import ITEM, bag, day, frame, item_changes, item_table, parts
 
 
 def test_insert_update_delete_keep_every_version(spark):
@@ -125,3 +129,54 @@ def test_an_id_is_not_reused_after_its_history_is_purged(spark):
     table = TableStore(spark, store.path).load()
     table, _ = writes.insert_with_identity(table, generate_rows(spark, 1), "row_no", day(3))
     assert bag(table.versions().select("id")) == bag([(-30,)])
+
+
+@pytest.mark.parametrize("way_in", ["conversion", "insert", "merge", "feed"])
+def test_an_id_that_came_from_outside_is_not_reused_either(spark, way_in):
+    row, table = frame(spark, [(7, "a")], ITEM), item_table(spark, identity=Identity("id"))
+    ways = {
+        "conversion": lambda: versioning.switch_on(versioning.add_period(row, table.spec, day(1))),
+        "insert": lambda: writes.insert(table, row, day(1)),
+        "merge": lambda: writes.merge(table, row, day(1))[0],
+        "feed": lambda: feed.apply_changes(table, item_changes(spark, [(1, "I", 1, 7, "a")]))[0],
+    }
+    deleted = writes.delete_all(ways[way_in](), day(1))
+    assert parts(deleted) == ([], [])
+    table, _ = writes.insert_with_identity(deleted, row.toDF("place", "name"), "place", day(2))
+    assert parts(table) == ([(8, "a", 2)], [])
+
+
+def test_a_backdated_write_is_refused_unless_the_table_is_unguarded(spark):
+    table = item_table(spark, [(1, "a", 5)], [(2, "gone", 1, 5)])
+    with pytest.raises(Exception, match="cannot precede the start"):
+        TableStore(spark).save(writes.update_all(table, {"name": "b"}, day(4)))
+    with pytest.raises(ConsistencyError):
+        writes.insert(table, frame(spark, [(2, "back")], ITEM), day(4))
+    assert (1, "a", 5, 4) in parts(writes.delete_all(writes.unguarded(table), day(4)))[1]
+
+
+def test_two_writes_at_one_instant_leave_no_empty_version(spark):
+    table = item_table(spark, [(1, "a", 1)])
+    for name in "bc":
+        table = writes.update_all(table, {"name": name}, day(2))
+    assert parts(table) == ([(1, "c", 2)], [(1, "a", 1, 2)])
+
+
+some_write = st.tuples(st.sampled_from("IUDM"), st.integers(1, 2), st.integers(-2, 1))
+
+
+@settings(max_examples=4, deadline=None, derandomize=True, database=None)
+@given(series=st.lists(some_write, min_size=10, max_size=12, unique=True))
+def test_any_series_of_writes_is_refused_or_keeps_the_periods_sound(spark, series):
+    table = item_table(spark, [(1, "a", 3)], [(2, "gone", 1, 4)])
+    for number, (kind, key, offset) in enumerate(series):
+        row, at = frame(spark, [(key, f"v{number}")], ITEM), day(4 + number // 3 + offset)
+        ways = {
+            "I": lambda: writes.insert(table, row, at),
+            "U": lambda: writes.update_from(table, row, ["name"], at, check_keys=False),
+            "D": lambda: writes.delete_where(table, F.col("id") == key, at),
+            "M": lambda: writes.merge(table, row, at, deletes=True)[0],
+        }
+        with suppress(ConsistencyError, ConstraintError, SparkRuntimeException):
+            table = item_table(spark, *parts(ways[kind]()))
+    assert period_violations(table).isEmpty()
