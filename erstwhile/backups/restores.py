@@ -11,19 +11,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erstwhile.backups.records import large_transactions, records_of, surviving_rows, writes_a_row
+from erstwhile.backups.records import records_of, surviving_rows, writes_a_row
 from erstwhile.columns import COMMIT, OP, ROLLBACK, TXN_ID
 from erstwhile.functions.logic import holds
 from erstwhile.functions.time import Instant, instant
 from erstwhile.operators.hot_keys import HotKeys
 from erstwhile.operators.joins import salted_join, splittable_join
-from erstwhile.operators.rows import union_all
 from erstwhile.plans import chains
 from erstwhile.plans.chains import newest, of_kind, oldest, regular_logs
-from erstwhile.plans.rules import DIFF, FULL, LOG
+from erstwhile.plans.rules import FULL, LOG
 from erstwhile.plans.validation import applied_steps, refused_steps, validate_plans
 from erstwhile.sources.workspace import checkpoint, materialize
 
@@ -61,7 +60,7 @@ def recover_latest(manifest: DataFrame, records: DataFrame) -> Restored:
 
     The report gives the ``chain_ends``, and so the datasets without a full or with a gap.
     """
-    steps, problems = _follow_logs(chains.latest_bases(manifest), manifest)
+    steps, problems = follow_logs(chains.latest_bases(manifest), manifest)
     return Restored(_recover(steps, records, ["dataset_id", "restored_seq"]), problems)
 
 
@@ -93,19 +92,15 @@ def replay_without_recovery(manifest: DataFrame, records: DataFrame) -> Restored
     ``chain_ends``, and so the datasets without a full or with a gap.
     """
     table = ["dataset_id", "restored_seq"]
-    steps, problems = _follow_logs(oldest(of_kind(manifest, FULL)), manifest)
-    stored, logged, ends = _split_records(steps, records, table, "base_position")
-    outcomes = ends.groupBy(*table, TXN_ID).agg(F.max(F.col(OP) == ROLLBACK).alias("rolled_back"))
-    replayed = (
-        salted_join(logged, outcomes, [*table, TXN_ID], "left", large_transactions(records))
-        .where(~holds(F.col("rolled_back")))
-        .withColumn("is_pending", F.col("rolled_back").isNull())
-    )
-    writes = union_all([stored.withColumn("is_pending", F.lit(False)), replayed])
+    steps, problems = follow_logs(oldest(of_kind(manifest, FULL)), manifest)
+    rolled_back = F.max(F.col(OP) == ROLLBACK)
+    writes = writes_with_outcomes(steps, records, table, rolled_back=rolled_back)
+    is_pending = F.col("is_logged") & F.col("rolled_back").isNull()
+    writes = writes.where(~holds(F.col("rolled_back"))).withColumn("is_pending", is_pending)
     return Restored(surviving_rows(writes, table, also=["is_pending"]), problems)
 
 
-def _follow_logs(bases: DataFrame, manifest: DataFrame) -> tuple[DataFrame, DataFrame]:
+def follow_logs(bases: DataFrame, manifest: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The steps that apply, each with its dataset's ``restored_seq``, and the chain ends."""
     steps = checkpoint(chains.log_chains(bases, regular_logs(manifest)))
     ends = chains.chain_ends(steps, manifest)
@@ -114,31 +109,36 @@ def _follow_logs(bases: DataFrame, manifest: DataFrame) -> tuple[DataFrame, Data
     return applied, ends
 
 
-def _recover(
-    steps: DataFrame, records: DataFrame, table: Sequence[str], replay_after: str = "base_position"
+def writes_with_outcomes(
+    steps: DataFrame,
+    records: DataFrame,
+    table: Sequence[str],
+    replay_after: str = "base_position",
+    also: Sequence[str] = (),
+    **outcomes: Column,
 ) -> DataFrame:
-    """Roll committed transactions forward over the fulls and diffs, and discard the others."""
-    stored, logged, ends = _split_records(steps, records, table, replay_after)
-    transaction = [*table, TXN_ID]
-    committed = ends.where(F.col(OP) == COMMIT).select(*transaction).distinct()
-    kept = salted_join(logged, committed, transaction, "left_semi", large_transactions(records))
-    return surviving_rows(union_all([stored, kept]), table)
+    """The writes in the applied ``steps``, with the steps' columns ``table`` and ``also``.
 
+    ``is_logged`` marks those from logs. They get ``outcomes``, aggregates over the commit and
+    rollback records of their transaction, which are null if it never ended. A log may reach back
+    beyond the backup before it, so its writes count only after the position ``replay_after``.
+    """
+    is_logged = (F.col("kind") == LOG).alias("is_logged")
+    backups = steps.select("backup_id", *table, *also, is_logged, replay_after)
+    large_backups, large_transactions = HotKeys.measure_each(records, [["backup_id"], [TXN_ID]])
+    writes = records_of(records.where(writes_a_row()), backups, large_backups)
+    writes = writes.where(~F.col("is_logged") | (F.col("seq") > F.col(replay_after)))
+    ends = records.where(F.col(OP).isin(COMMIT, ROLLBACK))
+    transaction = [*table, "is_logged", TXN_ID]
+    ended = records_of(ends, backups.where("is_logged"), large_backups).groupBy(*transaction)
+    ended = ended.agg(*[outcome.alias(name) for name, outcome in outcomes.items()])
+    return salted_join(writes, ended, transaction, "left", large_transactions)
 
-def _split_records(
-    steps: DataFrame, records: DataFrame, table: Sequence[str], replay_after: str
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The writes in fulls and diffs, the writes in logs, and the ends of transactions.
 
-    A log may reach back beyond the backup before it, so its writes count only after the position
-    in the steps' column ``replay_after``.
-    """
-    snapshots = of_kind(steps, FULL, DIFF).select("backup_id", *table)
-    logs = of_kind(steps, LOG).select("backup_id", *table, replay_after)
-    writes = records.where(writes_a_row())
-    large = HotKeys.measure(records, ["backup_id"])
-    return (
-        records_of(writes, snapshots, large),
-        records_of(writes, logs, large).where(F.col("seq") > F.col(replay_after)),
-        records_of(records.where(F.col(OP).isin(COMMIT, ROLLBACK)), logs, large),
-    )
+def _recover(
+    steps: DataFrame, records: DataFrame, table: Sequence[str], replay_after: str = "base_position"
+) -> DataFrame:
+    """Roll committed transactions forward over the fulls and diffs, and discard the others."""
+    committed = F.max(F.col(OP) == COMMIT)
+    writes = writes_with_outcomes(steps, records, table, replay_after, committed=committed)
+    return surviving_rows(writes.where(~F.col("is_logged") | F.col("committed")), table)

@@ -1,21 +1,15 @@
 """Carrying a state through the ordered rows of each key, where no window function can.
 
 This is for rules under which each row's fate depends on the fate of the rows before it, such as
-the steps of a restore. It is the only place where Python runs on executors.
+the steps of a restore. The rule is a Spark expression, so no Python runs on executors.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from typing import Any
+from collections.abc import Callable, Sequence
 
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructField, StructType
 
 from erstwhile.operators.rows import latest_per_key, union_all
 from erstwhile.operators.slicing import SLICE, Slices
@@ -23,64 +17,74 @@ from erstwhile.sources.workspace import checkpoint, materialize
 
 STATE = "state"
 
-State = Mapping[str, Any]
-Step = Callable[[State | None, Mapping[str, Any]], State]
+Step = Callable[[Column, Column], Column]
 
 # The slices of a key run one after the other, so they are larger than those of a window.
-_SLICE_SCALE = 10
+_SLICE_SCALE = 5
+
+# Appending to an array copies it, so states are gathered in short stretches.
+_STRETCH = 64
 
 
 def fold_in_order(
-    rows: DataFrame, key: str, order: Sequence[str], step: Step, state_schema: str
+    rows: DataFrame, key: str, order: Sequence[str], step: Step, start: Column
 ) -> DataFrame:
-    """Add a struct ``state`` to each row: ``step(state after the previous row, row)``.
+    """Add a ``state`` to each row: ``step(state after the previous row, row as a struct)``.
 
-    The first row of a key is given ``None``. ``step`` is shipped with its module, so executors
-    need not have the library installed.
+    The first row of a key is given its value of ``start``, whose type ``step`` must return.
 
-    Keys run in parallel and rows stream through in Arrow batches. A hot key is folded one slice
-    at a time, each in a task of bounded size; only its last state passes between them.
+    Keys run in parallel. A hot key is folded one slice at a time, each in a task of bounded size;
+    only its last state passes between them.
     """
-    state_type = StructType.fromDDL(state_schema)
     slices = Slices.measure(rows, [key], order, scale=_SLICE_SCALE)
     if not slices.cuts:
-        return _fold(rows, key, order, step, state_type, {})
+        return fold_small_keys(rows, key, order, step, start)
 
     sliced = materialize(slices.assign(rows).sortWithinPartitions(SLICE))
-    hot_states: dict[Any, State] = {}
+    reached = rows.select(key, *order, start.alias(STATE)).limit(0)
     folded = []
     for wave in slices.waves():
-        part = sliced.where(F.col(SLICE).isin(wave)).drop(SLICE)
-        folded.append(checkpoint(_fold(part, key, order, step, state_type, hot_states)))
-        last = latest_per_key(folded[-1].where(slices.is_hot), [key], order).select(key, STATE)
-        hot_states = hot_states | {value: state.asDict() for value, state in last.collect()}
+        # There is one state per hot key, and the number of those is bounded.
+        resumed = F.broadcast(reached.select(F.col(key).alias("_key"), F.col(STATE).alias("_from")))
+        part = sliced.where(F.col(SLICE).isin(wave))
+        part = part.join(resumed, F.col(key).eqNullSafe(F.col("_key")), "left")
+        part = fold_small_keys(part, key, order, step, F.coalesce("_from", start))
+        folded.append(checkpoint(part.select(*rows.columns, STATE)))
+        ends = reached.union(folded[-1].where(slices.is_hot).select(*reached.columns))
+        reached = checkpoint(latest_per_key(ends, [key], order))
     return union_all(folded)
 
 
-def _fold(
-    rows: DataFrame,
-    key: str,
-    order: Sequence[str],
-    step: Step,
-    state_type: StructType,
-    resumed: Mapping[Any, State],
+def fold_small_keys(
+    rows: DataFrame, key: str, order: Sequence[str], step: Step, start: Column
 ) -> DataFrame:
-    cloudpickle.register_pickle_by_value(sys.modules[step.__module__])
-    arrow_type = to_arrow_type(state_type)
-
-    def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_key = object()
-        state = None
-        for batch in batches:
-            states = []
-            for row in batch.to_pylist():
-                if row[key] != current_key:
-                    current_key = row[key]
-                    state = resumed.get(row[key])
-                state = step(state, row)
-                states.append(state)
-            yield batch.append_column(STATE, pa.array(states, arrow_type))
-
-    schema = StructType([*rows.schema.fields, StructField(STATE, state_type)])
-    in_order = rows.repartition(key).sortWithinPartitions(key, *order)
-    return in_order.mapInArrow(fold_partition, schema)
+    """``fold_in_order`` for keys that are known to fit into a task each."""
+    others = [name for name in rows.columns if name not in order]
+    row = F.struct(*order, *others, start.alias("_start"))
+    in_order = F.col("_rows")
+
+    def last(values: Column) -> Column:
+        return F.element_at(values, -1)
+
+    def advance(states: Column, next_row: Column) -> Column:
+        return F.array_append(states, step(last(states), next_row))
+
+    def fold_stretch(done: Column, first: Column) -> Column:
+        stretch = F.slice(in_order, first, _STRETCH)
+        states = F.aggregate(stretch, _open_list(last(last(done))), advance)
+        return F.array_append(done, F.slice(states, 2, _STRETCH))
+
+    firsts = F.sequence(F.lit(1), F.size(in_order), F.lit(_STRETCH))
+    states = F.aggregate(firsts, _open_list(_open_list(in_order[0]["_start"])), fold_stretch)
+    states = F.slice(F.flatten(states), 2, F.size(in_order)).alias(STATE)
+    return (
+        rows.groupBy(key)
+        .agg(F.sort_array(F.collect_list(row)).alias("_rows"))
+        .select(F.inline(F.arrays_zip(in_order, states)))
+        .select(*[in_order[name].alias(name) for name in rows.columns], STATE)
+    )
+
+
+def _open_list(value: Column) -> Column:
+    """An array of ``value`` whose type allows nulls, as that of an appended array does."""
+    return F.array_append(F.slice(F.array(value), 1, 0), value)

@@ -6,6 +6,7 @@ import json
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,14 +43,23 @@ class HotKeys:
         This runs one job over ``columns``, so ``rows`` should be cheap to read again. With a
         ``scale``, a key must be that many times larger to be hot.
         """
+        return cls.measure_each(rows, [columns], scale)[0]
+
+    @classmethod
+    def measure_each(
+        cls, rows: DataFrame, keys: Sequence[Sequence[str]], scale: int = 1
+    ) -> list[HotKeys]:
+        """``measure`` several keys of the same rows in one job."""
         piece = scale * slice_rows(rows.sparkSession)
         fraction = min(1.0, SAMPLES_PER_SLICE / piece)
-        sample = rows.select(*columns).sample(fraction, SAMPLE_SEED)
-        counts = sample.groupBy(F.xxhash64(*columns)).count()
+        sample = rows.select(*dict.fromkeys(chain(*keys))).sample(fraction, SAMPLE_SEED)
+        hashes = F.posexplode(F.array(*[F.xxhash64(*key) for key in keys])).alias("key", "hash")
+        counts = sample.select(hashes).groupBy("key", "hash").count()
         hot = counts.where(F.col("count") >= 2 * piece * fraction)
-        largest = hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-        sizes = {key_hash: int(count / fraction) for key_hash, count in largest}
-        return cls(columns, sizes)
+        sizes = [{} for _ in keys]
+        for key, key_hash, count in hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect():
+            sizes[key][key_hash] = int(count / fraction)
+        return list(map(cls, keys, sizes))
 
     def largest(self, count: int) -> HotKeys:
         return replace(self, sizes=dict(Counter(self.sizes).most_common(count)))

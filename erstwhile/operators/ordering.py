@@ -96,6 +96,10 @@ class Ordered:
     def rows(self) -> DataFrame:
         return self._rows.drop(SLICE)
 
+    @property
+    def has_hot_keys(self) -> bool:
+        return bool(self._slices.cuts)
+
     def before(self, **running: Running) -> Ordered:
         """Add aggregates over the earlier rows of the key."""
         return self._running(running, F.asc, last_row=-1)

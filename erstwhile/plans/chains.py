@@ -5,11 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erstwhile.functions.logic import first_label
+from erstwhile.functions.logic import first_label, holds
+from erstwhile.operators.folding import fold_in_order, fold_small_keys
 from erstwhile.operators.joins import splittable_join
+from erstwhile.operators.ordering import Ordered, highest, lowest
 from erstwhile.operators.rows import latest_per_key, union_all
-from erstwhile.plans.rules import DIFF, FULL, GAP, LOG, OK
-from erstwhile.plans.validation import assess_steps
+from erstwhile.plans.rules import (
+    DIFF,
+    FULL,
+    GAP,
+    LOG,
+    OK,
+    WRONG_BASE,
+    log_status,
+    restore_state,
+    take_step,
+)
+from erstwhile.plans.validation import VERDICT, with_verdicts
+from erstwhile.sources.workspace import materialize
 
 NO_FULL = "no_full"
 
@@ -49,7 +62,11 @@ def log_chains(bases: DataFrame, logs: DataFrame) -> DataFrame:
     """Assess for each dataset its full and optional diff in ``bases``, then its logs in order."""
     stage = F.array_position(F.lit([FULL, DIFF, LOG]), F.col("kind"))
     steps = union_all([bases, logs]).withColumns({"stage": stage, "with_recovery": F.lit(False)})
-    return assess_steps(steps, "dataset_id", _CHAIN_ORDER)
+    ordered = Ordered.of(steps, ["dataset_id"], _CHAIN_ORDER, logs.withColumn("stage", stage))
+    if ordered.has_hot_keys:
+        return _settle_long_chains(ordered).select(*steps.columns, *VERDICT)
+    folded = fold_small_keys(steps, "dataset_id", _CHAIN_ORDER, take_step, restore_state())
+    return with_verdicts(folded)
 
 
 def latest_bases(manifest: DataFrame) -> DataFrame:
@@ -82,6 +99,37 @@ def chain_ends(chains: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
+def _settle_long_chains(steps: Ordered) -> DataFrame:
+    """Judge chains of any length in parallel, by running aggregates.
+
+    Up to its first gap, a chain stands at the furthest end so far. There it stalls, for good
+    unless a later log reaches back across the gap. Only what follows such a log is folded.
+    """
+    is_log, start, end = F.col("kind") == LOG, F.col("from_seq"), F.col("to_seq")
+    base, stall = F.col("_base")["to_seq"], F.col("_stall")
+    reach = F.when(base.isNotNull(), F.greatest(base, "_logged"))
+    snapshot = F.when(~is_log, F.struct("stage", "to_seq"))
+    marked = materialize(
+        steps.before(_base=highest(snapshot), _logged=highest(F.when(is_log, end)))
+        .through(_stall=lowest(F.when(is_log & (start > reach), reach)))
+        .through(_bridged=highest(holds((start <= stall) & (stall < end))))
+        .rows
+    )
+    position = F.coalesce(stall, reach)
+    status = F.when(~is_log, OK).when(position.isNull(), WRONG_BASE)
+    status = status.otherwise(log_status(position, start, end))
+    verdict = {
+        "status": status,
+        "base_position": F.when(is_log, base).otherwise(end),
+        "position_before": position,
+        "position_after": F.when(status == OK, end).otherwise(position),
+    }
+    dataset = F.col("dataset_id")
+    stalled = restore_state(dataset_id=dataset, base_position=base, position_after=stall)
+    folded = fold_in_order(marked.where("_bridged"), "dataset_id", _CHAIN_ORDER, take_step, stalled)
+    return marked.where("NOT _bridged").withColumns(verdict).unionByName(with_verdicts(folded))
+
+
 def _match_bases(manifest: DataFrame, fulls: DataFrame, how: str) -> DataFrame:
     bases = fulls.select("dataset_id", F.col("backup_id").alias("base_id"))
     return splittable_join(of_kind(manifest, DIFF), bases, bases.columns, how)

@@ -1,13 +1,11 @@
-"""Which backup may follow which.
-
-These functions run on executors and are shipped by value, so this module imports nothing from
-the library.
-"""
+"""Which backup may follow which, as steps for ``fold_in_order``."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from typing import Any
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from erstwhile.functions.logic import holds
 
 FULL = "full"
 DIFF = "diff"
@@ -20,70 +18,90 @@ WRONG_BASE = "wrong_base"
 GAP = "gap"
 STALE = "stale"
 
-Fields = Mapping[str, Any]
-
 # The verdict on the latest step, and where the last step that applied has left the restore.
-RESTORE_STATE = """
-    status string, backup_id bigint, dataset_id bigint, recovered boolean,
-    base_position bigint, position_before bigint, position_after bigint
-"""
+_RESTORE_STATE = {
+    "status": "string",
+    "backup_id": "bigint",
+    "dataset_id": "bigint",
+    "recovered": "boolean",
+    "base_position": "bigint",
+    "position_before": "bigint",
+    "position_after": "bigint",
+}
 
 # How many logs a chain has, where its last one begins to apply, and how far that one reaches.
-COVER_STATE = "logs int, position bigint, reach bigint, extended boolean"
+_COVER_STATE = {"logs": "int", "position": "bigint", "reach": "bigint", "extended": "boolean"}
+
+
+def restore_state(**fields: Column | str) -> Column:
+    """The state of a restore; without any ``fields``, that of one which has not begun."""
+    return _state(_RESTORE_STATE, fields)
 
-_NOTHING_APPLIED = {"recovered": False, "position_after": None}
 
+def cover_state(**fields: Column | int) -> Column:
+    """The state of a greedy chain; without any ``fields``, that of one which has no start."""
+    return _state(_COVER_STATE, fields)
 
-def take_step(state: Fields | None, step: Fields) -> Fields:
-    """The ``RESTORE_STATE`` after a step, which is a manifest row plus ``with_recovery``.
+
+def log_status(position: Column, from_seq: Column, to_seq: Column) -> Column:
+    """Whether a log applies at a position of its own dataset."""
+    return F.when(from_seq > position, GAP).when(to_seq <= position, STALE).otherwise(OK)
+
+
+def take_step(state: Column, step: Column) -> Column:
+    """The ``restore_state`` after a step, which is a manifest row plus ``with_recovery``.
 
     A refused step changes nothing but the status, so a log refused once may apply later.
     """
-    state = state or _NOTHING_APPLIED
     status = _status(state, step)
-    if status != OK:
-        return {**state, "status": status}
-    return {
-        "status": OK,
-        "backup_id": step["backup_id"],
-        "dataset_id": step["dataset_id"],
-        "recovered": step["with_recovery"],
-        "base_position": state["base_position"] if step["kind"] == LOG else step["to_seq"],
-        "position_before": state["position_after"],
-        "position_after": step["to_seq"],
-    }
-
-
-def extend_cover(state: Fields | None, backup: Fields) -> Fields:
-    """The ``COVER_STATE`` of a greedy chain: first its starting backup, then logs by ``from_seq``.
+    applied = restore_state(
+        status=OK,
+        backup_id=step["backup_id"],
+        dataset_id=step["dataset_id"],
+        recovered=step["with_recovery"],
+        base_position=F.when(step["kind"] == LOG, state["base_position"]).otherwise(step["to_seq"]),
+        position_before=state["position_after"],
+        position_after=step["to_seq"],
+    )
+    return F.when(status == OK, applied).otherwise(state.withField("status", status))
+
+
+def extend_cover(state: Column, backup: Column) -> Column:
+    """The ``cover_state`` of a greedy chain: first its starting backup, then logs by ``from_seq``.
 
     Of the logs that apply at a position, the one that reaches furthest is never a worse choice.
     ``extended`` marks a log that is the best so far for place number ``logs`` in the chain.
     """
-    start = backup["from_seq"]
-    end = backup["to_seq"]
-    if state is None:
-        return {"logs": 0, "position": end, "reach": end, "extended": True}
-    if not start <= state["reach"] < end:
-        return {**state, "extended": False}
-    if state["logs"] and start <= state["position"]:
-        return {**state, "reach": end, "extended": True}
-    return {"logs": state["logs"] + 1, "position": state["reach"], "reach": end, "extended": True}
-
-
-def _status(state: Fields, step: Fields) -> str:
-    kind = step["kind"]
-    position = state["position_after"]
-    if state["recovered"]:
-        return CLOSED
-    if kind not in (FULL, DIFF, LOG):
-        return MISSING
-    if position is None:
-        return OK if kind == FULL else WRONG_BASE
-    if kind == DIFF:
-        return OK if step["base_id"] == state["backup_id"] else WRONG_BASE
-    if kind == FULL or step["dataset_id"] != state["dataset_id"]:
-        return WRONG_BASE
-    if step["from_seq"] > position:
-        return GAP
-    return STALE if step["to_seq"] <= position else OK
+    start, end = backup["from_seq"], backup["to_seq"]
+    logs, position, reach = state["logs"], state["position"], state["reach"]
+
+    def extended(count: Column | int, since: Column) -> Column:
+        return cover_state(logs=count, position=since, reach=end, extended=True)
+
+    return (
+        F.when(reach.isNull(), extended(0, end))
+        .when((start > reach) | (end <= reach), state.withField("extended", F.lit(False)))
+        .when((logs > 0) & (start <= position), extended(logs, position))
+        .otherwise(extended(logs + 1, reach))
+    )
+
+
+def _status(state: Column, step: Column) -> Column:
+    kind, position = step["kind"], state["position_after"]
+
+    def ok_if(condition: Column) -> Column:
+        return F.when(condition, OK).otherwise(WRONG_BASE)
+
+    return (
+        F.when(state["recovered"], CLOSED)
+        .when(~holds(kind.isin(FULL, DIFF, LOG)), MISSING)
+        .when(position.isNull(), ok_if(kind == FULL))
+        .when(kind == DIFF, ok_if(step["base_id"] == state["backup_id"]))
+        .when((kind == FULL) | (step["dataset_id"] != state["dataset_id"]), WRONG_BASE)
+        .otherwise(log_status(position, step["from_seq"], step["to_seq"]))
+    )
+
+
+def _state(types: dict[str, str], fields: dict[str, Column | str | int]) -> Column:
+    declaration = ", ".join(f"{name}: {data_type}" for name, data_type in types.items())
+    return F.struct(*[F.lit(fields.get(name)) for name in types]).cast(f"struct<{declaration}>")

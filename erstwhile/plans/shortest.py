@@ -9,7 +9,7 @@ from erstwhile.operators.folding import STATE, fold_in_order
 from erstwhile.operators.joins import splittable_join
 from erstwhile.operators.rows import union_all
 from erstwhile.plans.chains import diffs_on, newest, of_kind
-from erstwhile.plans.rules import COVER_STATE, FULL, LOG, extend_cover
+from erstwhile.plans.rules import FULL, LOG, cover_state, extend_cover
 
 _DATASET = ["dataset_id"]
 
@@ -29,7 +29,8 @@ def shortest_chains(usable: DataFrame) -> DataFrame:
 
     # A start has no from_seq, which sorts it ahead of the logs.
     steps = union_all([_best_starts(usable, fulls, logs), log_steps])
-    covered = fold_in_order(steps, "dataset_id", ["from_seq", "to_seq"], extend_cover, COVER_STATE)
+    order = ["from_seq", "to_seq"]
+    covered = fold_in_order(steps, "dataset_id", order, extend_cover, cover_state())
     links = (
         covered.where(F.col(STATE)["extended"])
         .groupBy("dataset_id", F.col(STATE)["logs"].alias("place"))

@@ -2,33 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erstwhile.operators.folding import STATE, fold_in_order
 from erstwhile.operators.joins import salted_join
-from erstwhile.plans.rules import OK, RESTORE_STATE, take_step
+from erstwhile.plans.rules import OK, restore_state, take_step
 
-_VERDICT = ("status", "base_position", "position_before", "position_after")
+VERDICT = ("status", "base_position", "position_before", "position_after")
 
 
-def assess_steps(steps: DataFrame, plan: str, order: Sequence[str]) -> DataFrame:
-    """Add the ``status`` of each step, and the positions in the log that go with it.
+def with_verdicts(folded: DataFrame) -> DataFrame:
+    """Steps folded by ``take_step``, with their ``status`` and the positions that go with it.
 
-    A step is a manifest row plus ``with_recovery``. ``position_after`` is where the restore
-    stands after it. For a step that applies, ``position_before`` is where it stood before, and
-    ``base_position`` where it stood after the full or diff.
+    ``position_after`` is where the restore stands after a step. For one that applies,
+    ``position_before`` is where it stood before, and ``base_position`` where it stood after the
+    full or diff.
     """
-    folded = fold_in_order(steps, plan, order, take_step, RESTORE_STATE)
-    return folded.select(*steps.columns, *[f"{STATE}.{name}" for name in _VERDICT])
+    return folded.select("*", *[f"{STATE}.{name}" for name in VERDICT]).drop(STATE)
 
 
 def validate_plans(plans: DataFrame, manifest: DataFrame) -> DataFrame:
     """Assess written plans: ``plan_id``, ``step_no``, ``backup_id`` and ``with_recovery``."""
     backups = manifest.select("backup_id", "dataset_id", "kind", "from_seq", "to_seq", "base_id")
-    return assess_steps(salted_join(plans, backups, ["backup_id"], "left"), "plan_id", ["step_no"])
+    steps = salted_join(plans, backups, ["backup_id"], "left")
+    return with_verdicts(fold_in_order(steps, "plan_id", ["step_no"], take_step, restore_state()))
 
 
 def applied_steps(steps: DataFrame) -> DataFrame:

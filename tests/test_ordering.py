@@ -23,7 +23,7 @@ def skewed(spark, count, hot="1"):
 
 
 def digest(state, row):
-    return {"digest": ((state["digest"] if state else 7) * 31 + row["place"]) % 1009}
+    return (state * 31 + row["place"] + 1009) % 1009
 
 
 @pytest.mark.parametrize("keys, hot", [(["key"], "1"), (["key"], "NULL"), ([], "1")])
@@ -77,7 +77,7 @@ def test_a_fold_carries_its_state_from_slice_to_slice(either_spark):
     rows = skewed(either_spark, 900)
     expected, states = [], {}
     for row in rows.orderBy("place").collect():
-        states[row.key] = digest(states.get(row.key), row)
-        expected.append((row.place, states[row.key]["digest"]))
-    folded = fold_in_order(rows, "key", ["place"], digest, "digest bigint")
-    assert bag(folded.select("place", "state.digest")) == bag(expected)
+        states[row.key] = digest(states.get(row.key, 7), row)
+        expected.append((row.place, states[row.key]))
+    folded = fold_in_order(rows, "key", ["place"], digest, F.lit(7).cast("long"))
+    assert bag(folded.select("place", "state")) == bag(expected)

@@ -1,10 +1,14 @@
 """Recovery of a backup store, on a chain small enough to follow by eye."""
 
+import random
+
 import pytest
 
 from erstwhile.backups import restores
+from erstwhile.plans import chains
+from erstwhile.plans.validation import applied_steps
 from erstwhile.sources.tables import DECLARATIONS
-from tests.support import bag, day, frame
+from tests.support import bag, day, executed_plan, frame
 
 # Dataset 1 is whole, 2 has lost a log, and 3 has lost its full.
 BACKUPS = [
@@ -71,3 +75,35 @@ def test_recovering_too_early_closes_a_plan(spark, backup_store):
     rows, refused = restores.run_plans(plans, *backup_store)
     assert bag(rows) == bag([(7, "a", "full"), (7, "b", "full")])
     assert bag(refused) == bag([(7, 2, 3, "gap"), (7, 4, 3, "closed")])
+
+
+def test_recovery_reads_the_records_twice_beside_its_sample(spark, backup_store, tmp_path):
+    manifest, records = backup_store
+    records.write.parquet(str(tmp_path / "records"))
+    rows, _ = restores.recover_latest(manifest, spark.read.parquet(str(tmp_path / "records")))
+    assert executed_plan(rows).count("/records]") == 2
+
+
+def long_chains(session, bridged):
+    """The verdicts on chains with overlapping, nested and lost logs."""
+    draw, rows = random.Random(3), []
+    for dataset in range(5):
+        rows += [(dataset, "full", 20, 20, None)] if dataset else []
+        rows += [(dataset, "diff", 20, 45, len(rows) - 1)] if dataset == 2 else []
+        for end in range(10, 900, 10):
+            reach = draw.choice([10, 10, 15, 40] + [200] * bridged)
+            if dataset < 3 or not 400 <= end < 460:
+                rows.append((dataset, "log", end - reach, end, None))
+    rows = [(n, row[0], row[1], False, *row[2:], day(1)) for n, row in enumerate(rows)]
+    manifest = frame(session, rows, DECLARATIONS["backup_sets"])
+    steps = chains.log_chains(chains.latest_bases(manifest), chains.regular_logs(manifest))
+    return bag(steps.select("backup_id", "status", "position_after")), bag(applied_steps(steps))
+
+
+@pytest.mark.parametrize("bridged", [False, True])
+def test_long_chains_are_judged_like_short_ones(spark, strained_spark, monkeypatch, bridged):
+    if not bridged:
+        monkeypatch.delattr("erstwhile.operators.slicing.Slices.waves")
+    verdicts, applied = long_chains(strained_spark, bridged)
+    assert (verdicts, applied) == long_chains(spark, bridged)
+    assert {status for _, status, _ in verdicts} == {"ok", "gap", "stale", "wrong_base"}
