@@ -1,7 +1,4 @@
-"""Streaming jobs on the feed of employee changes.
-
-Each receives the feed in ``deliveries`` batches, and is stopped and restarted between them.
-"""
+"""Streaming jobs on the feed of employee changes."""
 
 from __future__ import annotations
 
@@ -17,7 +14,7 @@ from erstwhile.sources.table_store import TableStore
 from erstwhile.sources.tables import EMPLOYEE, read_table, read_versioned
 from erstwhile.sources.workspace import output_folder
 from erstwhile.streaming.alarms import ALARMS, MassChangeAlarmSink
-from erstwhile.streaming.backfill import backfill
+from erstwhile.streaming.backfill import BATCH_BYTES, catch_up
 from erstwhile.streaming.replica import ReplicaSink
 from erstwhile.streaming.validation import CHANGE_LOG, QUARANTINE, ValidationSink
 from erstwhile.streaming.versioning import VersioningSink, seed_table
@@ -25,39 +22,72 @@ from erstwhile.streaming.versioning import VersioningSink, seed_table
 
 @job
 def stream_versioning(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    inbox: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    deliveries: int = 3,
+    reject_disorder: bool = False,
 ) -> DataFrame:
-    """Grow a stored versioned table from the stream, rejecting changes that run backwards."""
+    """Grow a stored versioned table from the stream, rejecting changes that run backwards.
+
+    Values are kept as they come, nulls included. A change that arrives out of sequence stops the
+    job, or with ``reject_disorder`` goes to the dataset ``rejects``.
+    """
     path = seed_table(TableStore(spark, output_dir), empty_employee_table(spark)).path
     changes = read_table(spark, data_dir, "employee_changes")
-    sink = backfill(
-        changes, lambda: VersioningSink(TableStore(spark, path)), deliveries, in_order_of=CHANGE_SEQ
-    )
+
+    def open_sink() -> VersioningSink:
+        store = TableStore(spark, path)
+        return VersioningSink(store, as_given=True, reject_disorder=reject_disorder)
+
+    sink = catch_up(open_sink, changes, inbox, batch_bytes, deliveries, in_order_of=CHANGE_SEQ)
     return listing(sink.store.load())
 
 
 @job
 def stream_current_replica(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    inbox: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    deliveries: int = 3,
 ) -> DataFrame:
     """Keep a copy of the current employees up to date from changes that arrive in any order."""
     path = output_folder(spark, output_dir)
     table = read_versioned(spark, data_dir, "employee")
     changes = read_table(spark, data_dir, "employee_changes")
-    sink = backfill(changes, lambda: ReplicaSink(Store(spark, path), table), deliveries)
+
+    def open_sink() -> ReplicaSink:
+        return ReplicaSink(Store(spark, path), table)
+
+    sink = catch_up(open_sink, changes, inbox, batch_bytes, deliveries)
     return sink.copy.rows().withColumnRenamed(CHANGED_AT, "updated_at")
 
 
 @job
 def stream_feed_validation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    inbox: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    deliveries: int = 3,
+    state_partitions: int = 8,
 ) -> DataFrame:
-    """Land each change exactly once in a change log or a quarantine, and return the verdicts."""
+    """Land each change exactly once in a change log or a quarantine, and return the verdicts.
+
+    The first run fixes ``state_partitions`` for good; allow one per hundred million changes.
+    """
     path = output_folder(spark, output_dir)
     changes = read_table(spark, data_dir, "employee_changes")
-    store = backfill(
-        changes, lambda: ValidationSink(Store(spark, path), EMPLOYEE, changes.schema), deliveries
-    ).store
+
+    def open_sink() -> ValidationSink:
+        return ValidationSink(Store(spark, path), EMPLOYEE, changes.schema, state_partitions)
+
+    store = catch_up(open_sink, changes, inbox, batch_bytes, deliveries).store
     landed = union_all([store.read(CHANGE_LOG), store.read(QUARANTINE)])
     verdict = F.coalesce(REASON, F.lit("accepted")).alias("verdict")
     return landed.select(CHANGE_SEQ, *EMPLOYEE.key, OP, verdict)
@@ -68,6 +98,8 @@ def stream_mass_change_alarm(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    inbox: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
     deliveries: int = 3,
     one_in: int = 25,
 ) -> DataFrame:
@@ -75,7 +107,8 @@ def stream_mass_change_alarm(
     path = output_folder(spark, output_dir)
     changes = read_table(spark, data_dir, "employee_changes")
     min_keys = (read_versioned(spark, data_dir, "employee").current.count() + one_in - 1) // one_in
-    sink = backfill(
-        changes, lambda: MassChangeAlarmSink(Store(spark, path), EMPLOYEE.key, min_keys), deliveries
-    )
-    return sink.store.read(ALARMS)
+
+    def open_sink() -> MassChangeAlarmSink:
+        return MassChangeAlarmSink(Store(spark, path), EMPLOYEE.key, min_keys)
+
+    return catch_up(open_sink, changes, inbox, batch_bytes, deliveries).store.read(ALARMS)

@@ -1,7 +1,4 @@
-"""Streaming jobs on the log backups of the backup store.
-
-Each receives its input in ``deliveries`` batches, and is stopped and restarted between them.
-"""
+"""Streaming jobs on the log backups of the backup store."""
 
 from __future__ import annotations
 
@@ -11,32 +8,44 @@ from erstwhile.jobs.common import backup_store
 from erstwhile.jobs.registry import job
 from erstwhile.sources.store import Store
 from erstwhile.sources.workspace import output_folder
-from erstwhile.streaming.backfill import backfill
+from erstwhile.streaming.backfill import BATCH_BYTES, catch_up
 from erstwhile.streaming.log_shipping import CommittedChangesSink, StandbySink, shipped_logs
 
 
 @job
 def stream_committed_changes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    inbox: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    deliveries: int = 3,
 ) -> DataFrame:
     """Publish log records, arriving in any order, once their transaction has committed."""
     path = output_folder(spark, output_dir)
     manifest, records = backup_store(spark, data_dir)
-    sink = backfill(records, lambda: CommittedChangesSink(Store(spark, path), manifest), deliveries)
-    return sink.changes()
+
+    def open_sink() -> CommittedChangesSink:
+        return CommittedChangesSink(Store(spark, path), manifest)
+
+    return catch_up(open_sink, records, inbox, batch_bytes, deliveries).changes()
 
 
 @job
 def stream_log_replay(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    inbox: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    deliveries: int = 3,
 ) -> DataFrame:
     """Keep a standby copy of every dataset, apply each log as it arrives, and recover."""
     path = output_folder(spark, output_dir)
     manifest, records = backup_store(spark, data_dir)
-    sink = backfill(
-        shipped_logs(manifest, records),
-        lambda: StandbySink(Store(spark, path), manifest, records),
-        deliveries,
-        in_order_of="to_seq",
-    )
-    return sink.recovered()
+
+    def open_sink() -> StandbySink:
+        return StandbySink(Store(spark, path), manifest, records)
+
+    logs = shipped_logs(manifest, records)
+    return catch_up(open_sink, logs, inbox, batch_bytes, deliveries, "to_seq").recovered()

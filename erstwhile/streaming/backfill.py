@@ -1,4 +1,4 @@
-"""Feeding a stored table to a streaming job in several deliveries, as when catching up."""
+"""Feeding a streaming job in bounded batches: from an inbox, or from a stored table."""
 
 from __future__ import annotations
 
@@ -9,10 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from erstwhile.operators.hot_keys import constant_table
 from erstwhile.sources.files import Files, unique_name
 from erstwhile.sources.workspace import COMPRESSION
 from erstwhile.streaming.sink import StoreSink
 
+BATCH_BYTES = 64 << 30
+
 _DELIVERY = "delivery"
 
 Sink = TypeVar("Sink", bound=StoreSink)
@@ -27,15 +30,30 @@ def read_inbox(spark: SparkSession, inbox: str, schema: StructType, **options: s
     return reader.parquet(inbox, recursiveFileLookup=True)
 
 
+def drain(sink: Sink, inbox: str, schema: StructType, batch_bytes: int = BATCH_BYTES) -> Sink:
+    """Run a job over the files in ``inbox`` that it has not seen, and return it.
+
+    A batch takes the oldest files up to ``batch_bytes``, and one file at least.
+    """
+    stream = read_inbox(sink.store.spark, inbox, schema, maxBytesPerTrigger=str(batch_bytes))
+    sink.start(stream).awaitTermination()
+    return sink
+
+
 def backfill(
-    rows: DataFrame, open_sink: Callable[[], Sink], deliveries: int, in_order_of: str | None = None
+    rows: DataFrame,
+    open_sink: Callable[[], Sink],
+    deliveries: int,
+    in_order_of: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> Sink:
     """Stream all ``rows``, unchanged, through a job, and return it.
 
-    The rows are written once, divided into deliveries at random or into rising ranges of the
-    column ``in_order_of``. Each delivery is moved into the job's inbox, and the job is opened
-    afresh from its store and run until it has caught up. Calling this again after a failure
-    carries on with the deliveries that remain.
+    This is for a stored table whose files are too large or too disordered to ``drain``. The rows
+    are written once, divided at random or into rising ranges of the column ``in_order_of``, into
+    ``deliveries``, or as many more as ``batch_bytes`` need. Each is moved into the job's inbox, and
+    the job is opened afresh from its store and run until it has caught up. Calling this again
+    after a failure carries on with the deliveries that remain.
     """
     sink = open_sink()
     spark = rows.sparkSession
@@ -44,27 +62,48 @@ def backfill(
     outbox = f"{root}/outbox"
     inbox = f"{root}/inbox"
 
-    def catch_up() -> Sink:
+    def resume() -> Sink:
         resumed = open_sink()
         resumed.start(read_inbox(spark, inbox, rows.schema)).awaitTermination()
         return resumed
 
     if files.exists(outbox):
-        sink = catch_up()
+        sink = resume()
     else:
         draft = f"{root}/{unique_name('_outbox-')}"
+        deliveries = max(deliveries, _stored_bytes(rows) // batch_bytes + 1)
         divided = rows.withColumn(_DELIVERY, _delivery(rows, deliveries, in_order_of))
         divided.write.partitionBy(_DELIVERY).parquet(draft, compression=COMPRESSION)
         files.make_folder(inbox)
         files.move(draft, outbox)
     for number in sorted(int(name.partition("=")[2]) for name in files.names(outbox)):
         files.move(f"{outbox}/{_DELIVERY}={number}", f"{inbox}/{number}")
-        sink = catch_up()
+        sink = resume()
     return sink
 
 
+def catch_up(
+    open_sink: Callable[[], Sink],
+    stored: DataFrame,
+    inbox: str | None,
+    batch_bytes: int,
+    deliveries: int,
+    in_order_of: str | None = None,
+) -> Sink:
+    """``drain`` an inbox of rows like the ``stored`` ones, or without one ``backfill`` those."""
+    if inbox:
+        return drain(open_sink(), inbox, stored.schema, batch_bytes)
+    return backfill(stored, open_sink, deliveries, in_order_of, batch_bytes)
+
+
+def _stored_bytes(rows: DataFrame) -> int:
+    inputs = rows.inputFiles()
+    return Files(rows.sparkSession, inputs[0]).total_size(inputs) if inputs else 0
+
+
 def _delivery(rows: DataFrame, deliveries: int, order: str | None) -> Column:
     if order is None:
         return F.floor(F.rand(seed=0) * deliveries)
-    cuts = rows.approxQuantile(order, [n / deliveries for n in range(1, deliveries)], 0.01)
-    return sum(((F.col(order) > cut).cast("int") for cut in cuts), F.lit(0))
+    cuts = rows.approxQuantile(order, [n / deliveries for n in range(1, deliveries)], 1e-4)
+    table = constant_table([[int(cut) for cut in cuts]])[0]
+    return F.size(F.filter(table, lambda cut: cut < F.col(order)))

@@ -16,12 +16,13 @@ from erstwhile.backups.records import (
     writes_a_row,
 )
 from erstwhile.columns import COMMIT, OP, TXN_ID, WRITES
+from erstwhile.errors import ArrivalOrderError
 from erstwhile.functions.logic import holds
 from erstwhile.operators.hot_keys import HotKeys
 from erstwhile.operators.joins import salted_join, splittable_join
-from erstwhile.operators.rows import some_rows, union_all, union_labelled
+from erstwhile.operators.rows import some_rows, union_all
 from erstwhile.plans import chains
-from erstwhile.plans.rules import FULL, LOG
+from erstwhile.plans.rules import FULL, GAP, LOG
 from erstwhile.plans.validation import applied_steps, refused_steps
 from erstwhile.sources.dataset import Dataset
 from erstwhile.sources.store import Store
@@ -34,23 +35,31 @@ HELD = "held"
 COMMITTED = "committed"
 POSITIONS = "positions"
 REFUSED_LOGS = "refused_logs"
+WAITING = "waiting"
 
 _CHANGE = """
     record_id bigint, dataset_id bigint, txn_id bigint, seq bigint, op string, row_key string,
     payload string
 """
 _SCHEMAS = {
-    COMMITS: "dataset_id bigint, txn_id bigint, commit_seq bigint, is_revision boolean",
+    COMMITS: "dataset_id bigint, txn_id bigint, commit_seq bigint",
     HELD: _CHANGE,
     COMMITTED: f"{_CHANGE}, commit_seq bigint",
-    REFUSED_LOGS: "dataset_id bigint, backup_id bigint, status string, position_after bigint",
+    REFUSED_LOGS: """
+        dataset_id bigint, backup_id bigint, to_seq bigint, status string, position_after bigint
+    """,
 }
+_LOG = ["backup_id", "dataset_id", "from_seq", "to_seq"]
 
 
 class _Passage(NamedTuple):
-    """What a batch lets through, what must be remembered, and which stored rows can concern it."""
+    """What a batch lets through, what must be remembered, and which stored rows can concern it.
+
+    ``revisions`` are the transactions for which an earlier commit record has turned up.
+    """
 
     released: DataFrame
+    revisions: DataFrame
     remembered: dict[str, Dataset]
     is_concerned: Column
 
@@ -68,35 +77,48 @@ class CommittedChangesSink(StoreSink):
         passage = _hold_until_commit(self.store, checkpoint(log_records(batch, self._manifest)))
         published = self.store.read(COMMITTED).where(passage.is_concerned)
         new = passage.released.distinct().join(published, "record_id", "left_anti")
-        outputs = {COMMITTED: self.store.extended(COMMITTED, new)}
+        outputs = {COMMITTED: self._revised(passage).append(new)}
         self.store.publish(passage.remembered | outputs, progress)
 
     def changes(self) -> DataFrame:
-        """The published changes, corrected where an earlier commit record turned up afterwards."""
-        published = self.store.read(COMMITTED)
-        revisions = self.store.read(COMMITS).where("is_revision")
-        if not some_rows(revisions):
-            return published
-        earliest = revisions.groupBy(*TRANSACTION).agg(F.min("commit_seq").alias("_revised"))
-        corrected = splittable_join(published, earliest, TRANSACTION, "left")
-        corrected = corrected.withColumn("commit_seq", F.least("commit_seq", "_revised"))
-        return corrected.select(*published.columns)
+        """The published changes."""
+        return self.store.read(COMMITTED)
+
+    def _revised(self, passage: _Passage) -> Dataset:
+        """The published changes, with the folders rewritten that hold a revised transaction."""
+
+        def outdated(rows: DataFrame) -> DataFrame:
+            concerned = rows.where(passage.is_concerned)
+            return splittable_join(concerned, passage.revisions, TRANSACTION, "left_semi")
+
+        kept, affected = self.store.dataset(COMMITTED).divided(outdated)
+        if affected.is_blank:
+            return kept
+        rows = splittable_join(affected.rows, passage.revisions, TRANSACTION, "left")
+        return kept.append(rows.withColumn("commit_seq", F.least("commit_seq", "arrived_seq")))
 
 
 def shipped_logs(manifest: DataFrame, records: DataFrame) -> DataFrame:
     """Regular logs as a standby receives them: each record with its log's place in the chain.
 
-    An empty log is a single row without a record, because it still moves the position.
+    Every log, even an empty one, also has a row without a record. It gives the number of distinct
+    records in ``record_count``, by which the standby knows when the log is complete.
     """
-    logs = chains.regular_logs(manifest).select("backup_id", "dataset_id", "from_seq", "to_seq")
-    return union_all([logs, records_of(records, logs)])
+    logs = chains.regular_logs(manifest).select(*_LOG)
+    sizes = records.groupBy("backup_id").agg(F.count_distinct("record_id").alias("record_count"))
+    headers = logs.join(sizes, "backup_id", "left").fillna(0, "record_count")
+    return union_all([headers, records_of(records, logs)])
 
 
 class StandbySink(StoreSink):
-    """Keeps a copy of each dataset open and applies ``shipped_logs``, which must arrive whole.
+    """Keeps a copy of each dataset open and applies ``shipped_logs``.
 
     A copy starts from the dataset's oldest full. Changes enter it when their transaction
     commits, so recovery is a plain read and the copy can go on taking logs afterwards.
+
+    A log may be spread over batches. Its rows, and those of later logs of its dataset, stay in
+    ``waiting`` until it is complete. A log that closes a gap after a later one has been refused
+    for that gap stops the stream, as the refused log would now be missing from the copy.
     """
 
     def __init__(self, store: Store, manifest: DataFrame, records: DataFrame) -> None:
@@ -117,8 +139,13 @@ class StandbySink(StoreSink):
             store.publish(start | blanks)
 
     def absorb(self, batch: DataFrame, progress: Mapping[str, Any]) -> None:
-        steps = checkpoint(self._assess_logs(batch))
+        if WAITING in self.store.datasets:
+            batch = batch.unionByName(self.store.read(WAITING))
+        arrived = checkpoint(self._arrived_logs(batch))
+        steps = checkpoint(self._assess_logs(arrived.where("is_ready").select(*_LOG)))
         applied = applied_steps(steps)
+        self._require_order(chains.of_kind(applied, LOG))
+        unready = arrived.where("NOT is_ready").select("backup_id")
         logs = chains.of_kind(applied, LOG).select("backup_id", "full_seq")
         matters = (F.col(OP) == COMMIT) | (writes_a_row() & (F.col("seq") > F.col("full_seq")))
         logged = records_of(batch.where(F.col(TXN_ID).isNotNull()), logs).where(matters)
@@ -129,6 +156,7 @@ class StandbySink(StoreSink):
                 F.max("position_after").alias("restored_seq")
             ),
             REFUSED_LOGS: self.store.extended(REFUSED_LOGS, refused_steps(steps)),
+            WAITING: splittable_join(batch, unready, ["backup_id"], "left_semi"),
         }
         self.store.publish(passage.remembered | outputs, progress)
 
@@ -138,23 +166,37 @@ class StandbySink(StoreSink):
         rows = salted_join(self._copy.rows(), self.store.read(POSITIONS), ["dataset_id"], hot=large)
         return rows.select("dataset_id", "row_key", "payload", "restored_seq")
 
-    def _assess_logs(self, batch: DataFrame) -> DataFrame:
+    def _arrived_logs(self, batch: DataFrame) -> DataFrame:
+        """The logs of which any row is here, and whether each ``is_ready`` to be judged."""
+        is_whole = holds(F.count_distinct("record_id") >= F.max("record_count"))
+        logs = batch.groupBy(*_LOG).agg(is_whole.alias("is_whole"))
+        logs = splittable_join(logs, self.store.read(POSITIONS), ["dataset_id"], "left")
+        is_awaited = ~F.col("is_whole") & (F.col("to_seq") > F.col("restored_seq"))
+        awaited = F.min(F.when(is_awaited, F.col("to_seq"))).alias("awaited_seq")
+        logs = splittable_join(logs, logs.groupBy("dataset_id").agg(awaited), ["dataset_id"])
+        return logs.withColumn("is_ready", ~holds(F.col("to_seq") >= F.col("awaited_seq")))
+
+    def _require_order(self, applied: DataFrame) -> None:
+        gaps = self.store.read(REFUSED_LOGS).where(F.col("status") == GAP)
+        refused = gaps.groupBy("dataset_id").agg(F.max("to_seq").alias("refused_seq"))
+        overdue = splittable_join(applied, refused, ["dataset_id"]).where("to_seq < refused_seq")
+        if late := some_rows(overdue.select("backup_id")):
+            raise ArrivalOrderError(f"log {late[0][0]} arrived after a later log that needs it")
+
+    def _assess_logs(self, logs: DataFrame) -> DataFrame:
         """To the logs that follow it, an open copy is like a full taken at its position."""
         positions = self.store.read(POSITIONS)
         copies = positions.select("dataset_id", F.col("restored_seq").alias("to_seq"))
-        logs = batch.select("backup_id", "dataset_id", "from_seq", "to_seq").distinct()
-        steps = chains.log_chains(
-            copies.withColumn("kind", F.lit(FULL)), logs.withColumn("kind", F.lit(LOG))
-        )
+        copies = copies.withColumns({"kind": F.lit(FULL), "base_id": F.lit(None).cast("long")})
+        steps = chains.log_chains(copies, logs.withColumn("kind", F.lit(LOG)))
         return splittable_join(steps, positions.drop("restored_seq"), ["dataset_id"], "left")
 
 
 def _hold_until_commit(store: Store, logged: DataFrame) -> _Passage:
     """Release the changes whose transaction has committed by now, and hold back the rest.
 
-    Both stored datasets only grow. A held change is released by the first commit of its
-    transaction, so it needs no removal. Stored rows are read only within the batch's range of
-    transactions, which lets Parquet skip most of the past.
+    ``held`` keeps only the changes of unfinished transactions. Stored commits are read only within
+    the batch's range of transactions, which lets Parquet skip most of the past.
     """
     first_txn, last_txn = logged.agg(F.min(TXN_ID), F.max(TXN_ID)).first()
     is_concerned = F.col(TXN_ID).between(F.lit(first_txn), F.lit(last_txn))
@@ -165,17 +207,16 @@ def _hold_until_commit(store: Store, logged: DataFrame) -> _Passage:
         .agg(F.min("commit_seq").alias("known_seq"), F.min("seq").alias("arrived_seq"))
         .withColumn("commit_seq", F.least("known_seq", "arrived_seq"))
     )
-    was_committed = F.col("known_seq").isNotNull()
     is_committed = F.col("commit_seq").isNotNull()
     news = commits.where(~holds(F.col("commit_seq") == F.col("known_seq")))
+    revisions = news.where(F.col("known_seq").isNotNull()).select(*TRANSACTION, "arrived_seq")
 
-    held = store.read(HELD).where(is_concerned)
-    changes = logged.where(F.col(OP).isin(*WRITES)).select(*held.columns)
-    candidates = union_labelled("was_held", {True: held, False: changes})
-    candidates = checkpoint(salted_join(candidates, commits, TRANSACTION, "left"))
-    released = candidates.where(is_committed & ~(F.col("was_held") & was_committed))
+    held = store.read(HELD)
+    changes = held.union(logged.where(F.col(OP).isin(*WRITES)).select(*held.columns))
+    changes = checkpoint(salted_join(changes, commits, TRANSACTION, "left"))
     remembered = {
-        COMMITS: store.extended(COMMITS, news.withColumn("is_revision", was_committed)),
-        HELD: store.extended(HELD, candidates.where(~is_committed & ~F.col("was_held"))),
+        COMMITS: store.extended(COMMITS, news),
+        HELD: store.dataset(HELD).emptied().append(changes.where(~is_committed)),
     }
-    return _Passage(released.select(*held.columns, "commit_seq"), remembered, is_concerned)
+    released = changes.where(is_committed).select(*held.columns, "commit_seq")
+    return _Passage(released, revisions, remembered, is_concerned)

@@ -35,19 +35,26 @@ class ValidationSink(StoreSink):
 
     A repeat is recognized however late it comes, so there is no watermark and the stream's state
     holds every sequence number. It is kept on disk, unless the session says otherwise.
+
+    ``state_partitions`` defaults to the session's shuffle partitions. The first start fixes it for
+    the life of the stream, so choose it for the size that the feed will reach.
     """
 
-    def __init__(self, store: Store, spec: TableSpec, schema: StructType) -> None:
+    def __init__(
+        self, store: Store, spec: TableSpec, schema: StructType, state_partitions: int | None = None
+    ) -> None:
         super().__init__(store)
-        self._spec = spec
+        self._spec, self._state_partitions = spec, state_partitions
         if not store.release:
             with_reason = StructType([*schema.fields, StructField(REASON, StringType())])
             store.publish({CHANGE_LOG: self._blank(schema), QUARANTINE: self._blank(with_reason)})
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         spark = self.store.spark
-        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with _defaults(spark, _STATE_ON_DISK | partitions):
+        settings = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
+        if self._state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self._state_partitions)
+        with _settings(spark, settings):
             return super().start(stream, interval)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -66,13 +73,16 @@ class ValidationSink(StoreSink):
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings while a stream starts and takes its own copy of them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings while a stream starts and takes its own copy of them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

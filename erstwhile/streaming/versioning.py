@@ -6,27 +6,31 @@ from collections.abc import Mapping
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erstwhile.columns import CHANGE_SEQ, IS_CURRENT, REASON, RECEIVED_AT
+from erstwhile.errors import ArrivalOrderError
 from erstwhile.functions.logic import first_label
 from erstwhile.functions.time import first_day
 from erstwhile.operators import feed
 from erstwhile.operators.constraints import passed, refused
-from erstwhile.operators.rows import no_rows
+from erstwhile.operators.joins import splittable_join
+from erstwhile.operators.rows import no_rows, some_rows
 from erstwhile.sources.dataset import Dataset
 from erstwhile.sources.files import Files
 from erstwhile.sources.table_store import TableStore
-from erstwhile.sources.workspace import COMPRESSION, output_folder
+from erstwhile.sources.workspace import COMPRESSION, checkpoint, output_folder
 from erstwhile.streaming.sink import StoreSink
 from erstwhile.table import VersionedTable
 
 REJECTS = "rejects"
 DELETIONS = "deletions"
 LOADS = "loads"
+SEEN = "seen"
 
 REDELIVERED = "redelivered"
+OUT_OF_ORDER = "out_of_order"
 
 _LAST_SEQ = "last_change_seq"
 _LAST_MONTH = "last_month"
@@ -50,21 +54,49 @@ def seed_table(store: TableStore, table: VersionedTable) -> TableStore:
 class VersioningSink(StoreSink):
     """Applies a stream of changes, arriving in ``change_seq`` order, to a seeded table.
 
-    Unusable and late changes go to ``rejects``, and so does a change whose number an earlier
-    batch has passed. A batch rewrites the current rows and only appends to history.
+    Invalid and late changes go to ``rejects``, and so does a repeat from an earlier batch. A batch
+    rewrites the current rows and only appends to history and to ``seen``, the numbers met so far.
+
+    A change that first arrives after a batch with a greater number cannot be applied in its turn.
+    It stops the stream, unless ``reject_disorder`` sends it to ``rejects`` as ``out_of_order``.
+    ``as_given`` is passed on to ``apply_changes``.
     """
 
     store: TableStore
 
+    def __init__(
+        self, store: TableStore, as_given: bool = False, reject_disorder: bool = False
+    ) -> None:
+        super().__init__(store)
+        self._as_given, self._reject_disorder = as_given, reject_disorder
+
     def absorb(self, batch: DataFrame, progress: Mapping[str, Any]) -> None:
         store = self.store
         last_seq = F.lit(store.notes.get(_LAST_SEQ)).cast("long")
-        size, reached = batch.agg(F.count("*"), F.greatest(F.max(CHANGE_SEQ), last_seq)).first()
-        screened = batch.withColumn(REASON, F.when(F.col(CHANGE_SEQ) <= last_seq, REDELIVERED))
-        table, decided = feed.apply_batch(store.load(), screened, store.read(DELETIONS), size)
+        is_behind = F.col(CHANGE_SEQ) <= last_seq
+        size, reached, oldest = batch.agg(
+            F.count("*"),
+            F.greatest(F.max(CHANGE_SEQ), last_seq),
+            F.min(F.when(is_behind, F.col(CHANGE_SEQ))),
+        ).first()
+        if oldest is not None:
+            batch = self._screen_latecomers(batch, is_behind, oldest)
+        deleted = store.read(DELETIONS)
+        table, decided = feed.apply_batch(store.load(), batch, deleted, size, self._as_given)
         outputs = _side_outputs(store, decided, table.key)
+        outputs[SEEN] = store.extended(SEEN, batch.select(CHANGE_SEQ))
         store.save(table, {**progress, _LAST_SEQ: reached}, **outputs)
 
+    def _screen_latecomers(self, batch: DataFrame, is_behind: Column, oldest: int) -> DataFrame:
+        seen = self.store.read(SEEN).where(F.col(CHANGE_SEQ) >= oldest).distinct()
+        known = splittable_join(batch, seen.withColumn("_seen", F.lit(True)), [CHANGE_SEQ], "left")
+        reason = first_label({REDELIVERED: F.col("_seen"), OUT_OF_ORDER: is_behind})
+        screened = checkpoint(known.select(*batch.columns, reason.alias(REASON)))
+        strays = screened.where(F.col(REASON) == OUT_OF_ORDER).select(CHANGE_SEQ)
+        if not self._reject_disorder and (examples := some_rows(strays)):
+            raise ArrivalOrderError(f"change {examples[0][0]} arrived after later ones")
+        return screened
+
 
 def pending_months(changes: DataFrame, store: TableStore) -> dict[date, DataFrame]:
     """The changes of each month of arrival that the store has not loaded yet, in order.
@@ -84,7 +116,7 @@ def pending_months(changes: DataFrame, store: TableStore) -> dict[date, DataFram
     }
 
 
-def load_month(store: TableStore, month: date, changes: DataFrame) -> None:
+def load_month(store: TableStore, month: date, changes: DataFrame, as_given: bool = False) -> None:
     """Merge the changes of a month that is over into a seeded table, unless that is done.
 
     The table, its rejects and the month's line in ``loads`` are published together, so after a
@@ -92,7 +124,8 @@ def load_month(store: TableStore, month: date, changes: DataFrame) -> None:
     """
     if month.isoformat() <= store.notes.get(_LAST_MONTH, ""):
         return
-    table, decided = feed.apply_changes(store.load(), changes, store.read(DELETIONS))
+    deleted = store.read(DELETIONS)
+    table, decided = feed.apply_changes(store.load(), changes, deleted, as_given=as_given)
     outputs = _side_outputs(store, decided, table.key)
     outputs[LOADS] = store.extended(LOADS, _load_report(month, decided, table))
     store.save(table, {_LAST_MONTH: month.isoformat()}, **outputs)

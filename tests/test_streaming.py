@@ -6,11 +6,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from erstwhile import Store, TableStore
-from erstwhile.errors import StoreError
+from erstwhile.errors import ArrivalOrderError, StoreError
 from erstwhile.sources.tables import DECLARATIONS
 from erstwhile.streaming import versioning
 from erstwhile.streaming.alarms import MassChangeAlarmSink
-from erstwhile.streaming.backfill import backfill, read_inbox
+from erstwhile.streaming.backfill import backfill, drain, read_inbox
 from erstwhile.streaming.log_shipping import CommittedChangesSink, StandbySink, shipped_logs
 from erstwhile.streaming.replica import KeyedCopy, ReplicaSink
 from erstwhile.streaming.validation import ValidationSink
@@ -86,6 +86,41 @@ def test_a_seeded_table_refuses_late_and_redelivered_changes(spark):
     assert bag(rejects) == bag([(1, "redelivered"), (3, "late")])
 
 
+def inbox_of(folder, *deliveries):
+    """An inbox with one file for each delivery, in this order."""
+    for delivery in deliveries:
+        delivery.coalesce(1).write.parquet(str(folder), mode="append")
+    return str(folder)
+
+
+def test_one_file_per_batch_gives_the_same_table(spark, tmp_path):
+    files = [item_changes(spark, part) for part in (CHANGES[:2], CHANGES[1:4], CHANGES[4:])]
+    sink = VersioningSink(seed_table(TableStore(spark), item_table(spark)))
+    drain(sink, inbox_of(tmp_path, *files), files[0].schema, batch_bytes=1)
+    assert sink.store.notes["last_batch"] == 2
+    assert parts(sink.store.load()) == ([(1, "c", 40)], [(1, "a", 1, 40)])
+
+
+def test_a_change_out_of_sequence_stops_the_stream_or_is_set_aside(spark, tmp_path):
+    files = [item_changes(spark, part) for part in (CHANGES[2:3], CHANGES[:1])]
+    store, inbox = seed_table(TableStore(spark), item_table(spark)), inbox_of(tmp_path, *files)
+    with pytest.raises(StreamingQueryException, match="change 1 arrived after"):
+        drain(VersioningSink(store), inbox, files[0].schema, batch_bytes=1)
+    drain(VersioningSink(store, reject_disorder=True), inbox, files[0].schema, batch_bytes=1)
+    assert bag(store.read("rejects").select("change_seq", "reason")) == bag([(1, "out_of_order")])
+
+
+def test_a_large_table_is_backfilled_in_more_deliveries(spark, tmp_path):
+    stored = spark.read.parquet(inbox_of(tmp_path, item_changes(spark, CHANGES)))
+    size, path = next(tmp_path.glob("*.parquet")).stat().st_size, Store(spark).path
+
+    def open_sink():
+        return ReplicaSink(Store(spark, path), item_table(spark))
+
+    sink = backfill(stored, open_sink, 1, "change_seq", batch_bytes=size * 2 // 5)
+    assert sink.store.notes["last_batch"] == 2
+
+
 def test_a_stream_can_take_over_a_table_that_is_already_stored(spark):
     store = TableStore(spark)
     store.save(item_table(spark, [(1, "a", 5)], [(2, "gone", 1, 5)]))
@@ -169,6 +204,8 @@ def test_changes_wait_for_their_commit_and_are_published_once(spark):
     assert bag(sink.changes().select("row_key", "commit_seq")) == bag([("a", 9)])
     sink.process_batch(records(spark, early, (1, 3, 7, "D", "b"), (1, 5, 7, "C", None)), 2)
     assert bag(sink.changes().select("row_key", "commit_seq")) == bag([("a", 5), ("b", 5)])
+    assert bag(Store(spark, sink.store.path).read("committed")) == bag(sink.changes())
+    assert bag(sink.store.read("held").select("row_key")) == bag([("never committed",)])
 
 
 def test_a_standby_takes_empty_logs_and_records_refused_ones(spark):
@@ -182,3 +219,27 @@ def test_a_standby_takes_empty_logs_and_records_refused_ones(spark):
     assert bag(sink.recovered()) == bag([(1, "a", None, 40), (1, "b", None, 40)])
     refused = sink.store.read("refused_logs").select("backup_id", "status")
     assert bag(refused) == bag([(2, "stale"), (6, "gap")])
+
+
+@pytest.fixture
+def standby(spark):
+    backups = manifest(spark, (1, "full", 10, 10), (2, "log", 10, 20), (3, "log", 20, 30))
+    writes = [(2, 11, 7, "I", "a"), (2, 12, 7, "I", "b"), (3, 21, 7, "C", None)]
+    logged = records(spark, *writes, writes[0])
+    return StandbySink(Store(spark), backups, logged), shipped_logs(backups, logged)
+
+
+def test_a_standby_waits_for_the_rest_of_a_log(standby):
+    sink, shipped = standby
+    sink.process_batch(shipped.where("seq IS DISTINCT FROM 12"), 0)
+    assert sink.recovered().isEmpty()
+    sink.process_batch(shipped.where("seq = 12"), 1)
+    assert bag(sink.recovered()) == bag([(1, "a", None, 30), (1, "b", None, 30)])
+    assert sink.store.read("waiting").isEmpty() and sink.store.read("refused_logs").isEmpty()
+
+
+def test_a_log_that_comes_after_its_successor_stops_a_standby(standby):
+    sink, shipped = standby
+    sink.process_batch(shipped.where("backup_id = 3"), 0)
+    with pytest.raises(ArrivalOrderError):
+        sink.process_batch(shipped.where("backup_id = 2"), 1)
