@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from erstwhile.columns import CHANGE_SEQ, CHANGED_AT, DELETE, OP, TXN_ID, VALID_FROM
 from erstwhile.functions.logic import comparable
 from erstwhile.operators.constraints import value_fault
-from erstwhile.operators.ordering import Ordered
+from erstwhile.operators.ordering import Ordered, total
 from erstwhile.operators.rows import union_all
 from erstwhile.sources.workspace import checkpoint
 from erstwhile.table import VersionedTable
@@ -23,29 +23,36 @@ SIGNALS = ("changed_keys", "deletes", "unchanged_updates", "same_value_updates",
 
 # Without a floor, a single occurrence of something rare would outweigh a write of every row.
 _MIN_SPREAD = 0.5
+_SCORE_DIGITS = 6
+_TRANSACTION = "_transaction"
 
 
 def transaction_profiles(table: VersionedTable, changes: DataFrame) -> DataFrame:
-    """For each ``txn_id`` among the usable changes, its ``first_change_at`` and ``SIGNALS``."""
+    """For each transaction among the usable changes, its ``first_change_at`` and ``SIGNALS``.
+
+    Changes without a ``txn_id`` are taken to be one transaction if they share their instant.
+    """
+    unnamed = F.when(F.col(TXN_ID).isNull(), F.col(CHANGED_AT)).alias(CHANGED_AT)
     writes = checkpoint(_with_replaced_values(table, changes))
+    writes = writes.withColumn(_TRANSACTION, F.struct(TXN_ID, unnamed))
     old, new = F.col("_old"), F.col("_new")
     same_values = (
-        writes.select(TXN_ID, old, F.posexplode(new).alias("_column", "_value"))
+        writes.select(_TRANSACTION, old, F.posexplode(new).alias("_column", "_value"))
         .where(F.col("_value") != F.get(old, "_column"))
-        .groupBy(TXN_ID, "_column", "_value")
+        .groupBy(_TRANSACTION, "_column", "_value")
         .count()
-        .groupBy(TXN_ID)
+        .groupBy(_TRANSACTION)
         .agg(F.max("count").alias("same_value_updates"))
     )
-    profiles = writes.groupBy(TXN_ID).agg(
+    profiles = writes.groupBy(_TRANSACTION).agg(
         F.min(CHANGED_AT).alias("first_change_at"),
         F.count_distinct(*table.key).alias("changed_keys"),
         F.count_if(new.isNull()).alias("deletes"),
         F.count_if(new == old).alias("unchanged_updates"),
         F.count_if("_invalid").alias("invalid_rows"),
     )
-    profiles = profiles.join(same_values, TXN_ID, "left").fillna(0, "same_value_updates")
-    return profiles.select(TXN_ID, "first_change_at", *SIGNALS)
+    profiles = profiles.join(same_values, _TRANSACTION, "left").fillna(0, "same_value_updates")
+    return profiles.select(f"{_TRANSACTION}.{TXN_ID}", "first_change_at", *SIGNALS)
 
 
 def learn_ordinary(profiles: DataFrame) -> DataFrame:
@@ -65,11 +72,21 @@ def score_transactions(profiles: DataFrame, model: DataFrame) -> DataFrame:
         for signal, (mean, spread) in model.first().asDict().items()
     }
     # Rounding keeps ties tied, whatever the order in which the model's sums were taken.
-    score = F.round(F.sqrt(sum(excess**2 for excess in excesses.values())), 6)
+    score = F.round(F.sqrt(sum(excess**2 for excess in excesses.values())), _SCORE_DIGITS)
     named = [F.struct(e.alias("excess"), F.lit(s).alias("signal")) for s, e in excesses.items()]
     return profiles.withColumns({"score": score, "main_signal": F.greatest(*named)["signal"]})
 
 
+def ranked(scores: DataFrame) -> DataFrame:
+    """All scored transactions, led by their ``place``: highest score first, then most keys."""
+    ranking = {
+        "_by_score": -F.round(F.col("score") * 10**_SCORE_DIGITS).cast("long"),
+        "_by_size": -F.col("changed_keys"),
+    }
+    ordered = Ordered.of(scores.withColumns(ranking), [], [*ranking, TXN_ID, "first_change_at"])
+    return ordered.through(place=total(F.lit(1))).rows.select("place", *scores.columns)
+
+
 def _with_replaced_values(table: VersionedTable, changes: DataFrame) -> DataFrame:
     """Each distinct change with hashes of its ``_new`` values and the ``_old`` ones before it."""
     values = [comparable(F.col(n), table.schema[n].dataType) for n in table.data_columns]
@@ -82,5 +99,5 @@ def _with_replaced_values(table: VersionedTable, changes: DataFrame) -> DataFram
     return (
         Ordered.grouped(union_all([start, writes]), table.key, [CHANGED_AT, CHANGE_SEQ], **one_copy)
         .preceding(_old="_new")
-        .rows.where(F.col(TXN_ID).isNotNull())
+        .rows.where(F.col(CHANGE_SEQ).isNotNull())
     )

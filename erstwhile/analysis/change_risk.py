@@ -1,14 +1,17 @@
 """A model of which rows will change again soon, learned from how they changed before.
 
-It is a logistic regression on how often a row has changed and how long it has existed. Bulk
-writes, such as a yearly pay rise, say nothing about a single row and are left out of both the
-features and the outcomes; counting them makes every row look busy.
+It is a logistic regression on how often a row has changed and how long it has existed. A bulk
+write, such as a yearly pay rise, says little about a single row, so changes are also counted as
+their share of the write that made them. A bulk write can make a whole training horizon look busy,
+so each horizon has an intercept of its own, and the model keeps the median one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from itertools import starmap
+from statistics import median
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 from erstwhile.columns import IS_CURRENT, VALID_FROM, VALID_TO
 from erstwhile.functions.periods import alive_at
 from erstwhile.functions.time import instant
+from erstwhile.operators.joins import salted_join
 from erstwhile.sources.workspace import checkpoint
 from erstwhile.table import VersionedTable
 
@@ -27,88 +31,66 @@ LOOKBACK_DAYS = (365, 730)
 # The model learns from this many consecutive horizons, the last of which ends at the cutoff.
 TRAINING_HORIZONS = 3
 
-# A bulk write closes at least this many versions, and one in this many of all closed so far.
-BULK_MIN_ROWS = 10
-BULK_ONE_IN = 200
-
+_FEATURES = 2 * len(LOOKBACK_DAYS) + 1
 _REGULARIZATION = 0.001
 
 
-def changes_between(start: datetime, end: datetime, ignoring: Sequence[datetime] = ()) -> Column:
+def changes_between(start: datetime, end: datetime, weight: Column | int = 1) -> Column:
     """Aggregate over versions: how many were closed after ``start`` and by ``end``."""
-    closed_at = F.col(VALID_TO)
-    in_range = (closed_at > instant(start)) & (closed_at <= instant(end))
-    return F.count_if(~F.col(IS_CURRENT) & in_range & ~closed_at.isin([*map(instant, ignoring)]))
+    in_range = (F.col(VALID_TO) > instant(start)) & (F.col(VALID_TO) <= instant(end))
+    return F.sum(F.when(~F.col(IS_CURRENT) & in_range, weight).otherwise(0))
 
 
 def train(table: VersionedTable, cutoff: datetime, horizon: timedelta) -> DataFrame:
-    """Fit the model on what was known at ``cutoff``.
-
-    The result is one row: ``intercept``, ``weights`` and the instants of the ``bulk_writes``.
-    """
-    bulk_writes = _bulk_writes(table, cutoff)
+    """Fit the model on what was known at ``cutoff``: one row of ``intercept`` and ``weights``."""
     cutoffs = [cutoff - horizon * n for n in range(1, TRAINING_HORIZONS + 1)]
-    examples = _examples(table, cutoffs, horizon, bulk_writes).select("counts", "label")
+    examples = _examples(table, cutoffs, horizon).select("counts", "label", "horizon")
 
     # One example of each outcome keeps the fit defined on a table with little or no history.
-    outcome = F.col("id")
-    smoothing = table.spark.range(2).select(
-        F.array_repeat(outcome, len(LOOKBACK_DAYS) + 1), outcome.cast("double")
-    )
-    # Equal examples are merged, which leaves the iterations of the fit very little to read.
-    weighted = checkpoint(examples.union(smoothing).groupBy("counts", "label").count())
-    features = array_to_vector(F.transform("counts", lambda count: F.log1p(count)))
+    outcome = F.col("id").cast("double")
+    smoothing = table.spark.range(2).select(F.array_repeat(outcome, _FEATURES), outcome, F.lit(0))
+    # Equal examples are merged, which leaves the iterations of the fit little to read.
+    weighted = checkpoint(examples.union(smoothing).groupBy(*examples.columns).count())
+    horizons = [(F.col("horizon") == n).cast("double") for n in range(TRAINING_HORIZONS)]
+    features = F.concat(F.transform("counts", lambda count: F.log1p(count)), F.array(*horizons))
     regression = LogisticRegression(weightCol="count", regParam=_REGULARIZATION, tol=1e-4)
-    fitted = regression.fit(weighted.withColumn("features", features))
+    fitted = regression.fit(weighted.withColumn("features", array_to_vector(features)))
+    weights = fitted.coefficients.toArray().tolist()
     return table.spark.range(1).select(
-        F.lit(fitted.intercept).alias("intercept"),
-        F.lit(fitted.coefficients.toArray().tolist()).alias("weights"),
-        F.array(*map(instant, bulk_writes)).cast("array<timestamp_ntz>").alias("bulk_writes"),
+        F.lit(fitted.intercept + median(weights[_FEATURES:])).alias("intercept"),
+        F.lit(weights[:_FEATURES]).alias("weights"),
     )
 
 
 def score(table: VersionedTable, model: DataFrame, cutoff: datetime) -> DataFrame:
     """The ``risk`` of each key alive at ``cutoff``, from what was known then."""
-    intercept, weights, bulk_writes = model.select("intercept", "weights", "bulk_writes").first()
+    intercept, weights = model.select("intercept", "weights").first()
     terms = (weight * F.log1p(F.col("counts")[place]) for place, weight in enumerate(weights))
     risk = 1 / (1 + F.exp(-sum(terms, F.lit(intercept))))
-    examples = _examples(table, [cutoff], timedelta(), bulk_writes)
-    return examples.select(*table.key, risk.alias("risk"))
-
-
-def _bulk_writes(table: VersionedTable, cutoff: datetime) -> list[datetime]:
-    """The instants of the bulk writes up to ``cutoff``; there are ``BULK_ONE_IN`` at most."""
-    history = table.history_data.ending_within(None, cutoff)
-    known = history.where(F.greatest(VALID_FROM, VALID_TO) <= instant(cutoff))
-    least = F.greatest(known.agg(F.count("*")).scalar() / BULK_ONE_IN, F.lit(BULK_MIN_ROWS))
-    bulk = known.groupBy(VALID_TO).count().where(F.col("count") >= least)
-    return sorted(row[VALID_TO] for row in bulk.collect())
+    return _examples(table, [cutoff], timedelta()).select(*table.key, risk.alias("risk"))
 
 
-def _examples(
-    table: VersionedTable,
-    cutoffs: Sequence[datetime],
-    horizon: timedelta,
-    bulk_writes: Sequence[datetime],
-) -> DataFrame:
+def _examples(table: VersionedTable, cutoffs: Sequence[datetime], horizon: timedelta) -> DataFrame:
     """For each cutoff and key alive at it, the ``counts`` before and the ``label`` after."""
 
-    def example(cutoff: datetime) -> Column:
+    def example(number: int, cutoff: datetime) -> Column:
         starts = [cutoff - timedelta(days) for days in LOOKBACK_DAYS]
-        changes = [changes_between(start, cutoff, bulk_writes) for start in starts]
+        changes = [changes_between(start, cutoff) for start in starts]
+        shares = [F.round(changes_between(start, cutoff, F.col("_share")), 1) for start in starts]
         age = F.datediff(instant(cutoff).cast("date"), F.min(VALID_FROM).cast("date"))
-        changed_next = changes_between(cutoff, cutoff + horizon, bulk_writes) > 0
         return F.struct(
             F.bool_or(alive_at(cutoff)).alias("alive"),
-            F.array(*changes, F.least(age, F.lit(max(LOOKBACK_DAYS)))).alias("counts"),
-            changed_next.cast("double").alias("label"),
+            F.array(*changes, *shares, F.least(age, F.lit(max(LOOKBACK_DAYS)))).alias("counts"),
+            (changes_between(cutoff, cutoff + horizon) > 0).cast("double").alias("label"),
+            F.lit(number).alias("horizon"),
         )
 
+    known = table.versions().where(F.col(VALID_FROM) <= instant(max(cutoffs) + horizon))
+    writes = known.groupBy(VALID_TO).agg((1 / F.count("*")).alias("_share"))
     return (
-        table.versions()
-        .where(F.col(VALID_FROM) <= instant(max(cutoffs) + horizon))
+        salted_join(known, writes, [VALID_TO])
         .groupBy(*table.key)
-        .agg(F.array(*map(example, cutoffs)).alias("_examples"))
+        .agg(F.array(*starmap(example, enumerate(cutoffs))).alias("_examples"))
         .select(*table.key, F.inline("_examples"))
         .where("alive")
     )

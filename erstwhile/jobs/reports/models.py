@@ -5,13 +5,10 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from erstwhile.analysis import anomalies, change_risk
-from erstwhile.columns import TXN_ID
 from erstwhile.jobs.common import usable_employee_changes
 from erstwhile.jobs.registry import job
-from erstwhile.operators.rows import top_ranked
 from erstwhile.sources.store import Store
 from erstwhile.sources.tables import read_versioned
 from erstwhile.sources.workspace import checkpoint
@@ -50,11 +47,11 @@ def change_risk_model(
 
 @job
 def suspicious_transactions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, count: int = 100
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Rank the feed's transactions by how likely they are to be accidents that need repair.
 
-    All are scored and stored as the dataset ``scores``. Returns the first ``count``, each with
+    All are scored and stored as the dataset ``scores``. Returns them all, each with its place,
     the instant that a repair needs and the signal that sets it apart most.
     """
     table = read_versioned(spark, data_dir, "employee")
@@ -63,5 +60,4 @@ def suspicious_transactions(
     profiles = checkpoint(anomalies.transaction_profiles(table, changes))
     model = store.write("model", anomalies.learn_ordinary(profiles))
     store.publish({"model": model, "scores": anomalies.score_transactions(profiles, model.rows)})
-    ranking = [F.desc("score"), F.desc("changed_keys"), TXN_ID]
-    return top_ranked(store.read("scores"), ranking, count)
+    return anomalies.ranked(store.read("scores"))

@@ -203,12 +203,12 @@ def storage_report(rows, sql):
 def suspicious_transactions(rows, sql):
     facts = sql(f"""
         SELECT txn_id, min(changed_at), count(DISTINCT employee_id), count(*) FILTER (op = 'D')
-        FROM {USABLE} WHERE txn_id NOTNULL GROUP BY txn_id
+        FROM {USABLE} GROUP BY txn_id, if(txn_id ISNULL, changed_at, NULL)
     """)
     ranked = sorted(rows)
-    assert [row.place for row in ranked] == list(range(1, min(len(facts), 100) + 1))
+    assert [row.place for row in ranked] == list(range(1, len(facts) + 1))
     assert [row.score for row in ranked] == sorted((row.score for row in rows), reverse=True)
-    assert {row[1:5] for row in rows} <= set(facts)
+    assert bag(row[1:5] for row in rows) == bag(facts)
     employees = len(sql("SELECT 1 FROM employee"))
     mass_writes = {txn for txn, _, keys, _ in facts if keys > max(20, employees / 5)}
     assert mass_writes <= {row.txn_id for row in ranked[:5]}

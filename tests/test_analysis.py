@@ -6,13 +6,13 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from erstwhile.analysis import capacity, change_risk, population
+from erstwhile.analysis import anomalies, capacity, change_risk, population
 from erstwhile.analysis.lineage import chain_roots
 from erstwhile.functions.time import Months, instant
 from erstwhile.jobs.reports.models import change_risk_model
 from erstwhile.sources.tables import read_versioned
 from tests.job_checks import area_under_curve
-from tests.support import bag, frame, item_table
+from tests.support import bag, day, frame, item_changes, item_table
 
 
 def test_long_trails_reach_their_root_and_cycles_reach_none(spark):
@@ -85,3 +85,15 @@ def test_the_risk_model_beats_counting_recent_changes_on_later_outcomes(spark):
     naive = area_under_curve([row.recent_changes for row in rows], outcomes)
     assert area_under_curve([row.risk for row in rows], outcomes) > naive + 0.03
     assert sum(row.risk for row in rows) == pytest.approx(sum(outcomes), rel=0.15)
+
+
+def test_a_mass_write_without_a_transaction_id_ranks_first(spark):
+    table = item_table(spark, [(key, f"name {key}", 1) for key in range(150)])
+    ordinary = [(key, "U", 2 + key, key, f"new {key}") for key in range(150)]
+    accident = [(1000 + key, "U", 200, key, "the same") for key in range(150)]
+    changes = item_changes(spark, ordinary + accident)
+    changes = changes.withColumn("txn_id", F.when(F.col("change_seq") < 1000, F.col("change_seq")))
+    profiles = anomalies.transaction_profiles(table, changes)
+    scores = anomalies.score_transactions(profiles, anomalies.learn_ordinary(profiles))
+    ranking = sorted(anomalies.ranked(scores).collect())
+    assert len(ranking) == 151 and ranking[0][:4] == (1, None, day(200), 150)
