@@ -1,7 +1,8 @@
 """Taking, restoring and auditing backups.
 
-``exports`` and ``daily_logs`` back up one table of any schema to Parquet. The other modules work
-on a whole backup store at once: a manifest (see ``plans``) of many datasets, and their records.
+``exports`` and ``daily_logs`` back up one plain table of any schema to Parquet, and ``tables`` and
+``open_copies`` a versioned one. The other modules work on a whole backup store at once: a manifest
+(see ``plans``) of many datasets, and their records.
 A record has ``record_id``, ``backup_id``, ``file_id``, ``seq``, ``logged_at``, ``txn_id``, ``op``,
 ``row_key`` and ``payload``.
 """

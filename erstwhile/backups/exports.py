@@ -1,94 +1,32 @@
-"""A chain of full, differential and log exports of one table, and restores from it.
-
-Each export is a compressed Parquet folder. Its entry in the manifest is a JSON file that appears
-only when the folder is complete, so a job that stops can be run again and keeps what it finished.
-"""
+"""Backups of a plain keyed table, from its states and its change feed, and restores from them."""
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from erstwhile.backups.fingerprints import (
-    Fingerprint,
-    fingerprint,
-    fingerprint_errors,
-    write_fingerprinted,
-)
+
+from erstwhile.backups.chain import Export, ExportChain
 from erstwhile.columns import CHANGE_SEQ, RECEIVED_AT
-from erstwhile.errors import BackupError
-from erstwhile.functions.logic import holds
-from erstwhile.functions.time import instant, to_utc
+from erstwhile.functions.logic import any_of, holds
+from erstwhile.functions.time import instant
 from erstwhile.operators.diffs import apply_diff, diff_states
 from erstwhile.operators.feed import OVERTAKEN, mark_overtaken
+from erstwhile.operators.joins import splittable_join
 from erstwhile.operators.rows import latest_per_key, union_all
-from erstwhile.plans.rules import DIFF, FULL, LOG, OK, take_step
-from erstwhile.sources.files import Files, unique_name
-from erstwhile.sources.workspace import output_folder
-
-MANIFEST_SCHEMA = """
-    name string, backup_id bigint, kind string, copy_only boolean, from_seq bigint, to_seq bigint,
-    base_id bigint, taken_at timestamp_ntz, folder string, row_count bigint, checksum decimal(38,0)
-"""
-
-
-@dataclass(frozen=True)
-class Export:
-    """An entry of the manifest.
-
-    Exports are numbered from 1, and the number is both ``backup_id`` and position ``to_seq``.
-    With a position of its own, an empty log that must apply after a full can be told from a log
-    that is stale after a diff of the same instant.
-    """
-
-    name: str
-    backup_id: int
-    kind: str
-    copy_only: bool
-    from_seq: int
-    to_seq: int
-    base_id: int | None
-    taken_at: str
-    folder: str
-    row_count: int
-    checksum: int
-    schema: str
+from erstwhile.plans.rules import DIFF, FULL, LOG
 
 
-@dataclass(frozen=True)
-class RestorePlan:
-    """The exports of a plan that apply, in order, and the others as name and reason."""
-
-    applied: Sequence[Export]
-    refused: Sequence[tuple[str, str]]
-
-
-class BackupChain:
-    """The exports under ``path`` of a table with primary key ``key``.
-
-    An export taken at an instant covers what was received before it. Asking for an export whose
-    name is listed already returns that one and writes nothing. With ``verify``, an export is read
-    back and compared with what was written before it is listed.
-    """
+class BackupChain(ExportChain):
+    """The exports under ``path`` of a table with primary key ``key``."""
 
     def __init__(
         self, spark: SparkSession, path: str | None, key: Sequence[str], verify: bool = False
     ) -> None:
-        self.spark = spark
+        super().__init__(spark, path, verify)
         self.key = list(key)
-        self._verify = verify
-        self._files = Files(spark, output_folder(spark, path))
-        self.path = self._files.root
-        self._manifest = f"{self.path}/manifest"
-        entries = (f"{self._manifest}/{name}" for name in self._files.names(self._manifest))
-        listed = (Export(**json.loads(self._files.read_text(entry))) for entry in entries)
-        self.exports = {export.name: export for export in listed}
 
     def take_full(
         self, name: str, state: DataFrame, at: datetime, copy_only: bool = False
@@ -109,57 +47,47 @@ class BackupChain:
     ) -> Export:
         """Export the usable ``changes`` received since the last regular log, each once.
 
-        The first log starts at the first regular full. Neither a later full nor a copy-only log
-        moves the start of the next.
+        Each log notes the greatest ``change_seq`` so far, so the next reads only its own stretch
+        of the feed. It looks further back only for keys that bring a smaller number than that.
         """
         if name in self.exports:
             return self.exports[name]
-        logs = self._regular(LOG)
-        previous = logs[-1] if logs else self._regular_fulls()[0]
-        # A restore may enter this log at its start or at any export taken since.
-        entries = [e.taken_at for e in self.exports.values() if e.to_seq >= previous.to_seq]
-        known = mark_overtaken(changes.where(F.col(RECEIVED_AT) < instant(at)), self.key, entries)
-        new = known.where(F.col(RECEIVED_AT) >= instant(previous.taken_at))
-        return self._export(name, LOG, new, at, copy_only, previous)
-
-    def diff_base(self) -> Export:
-        """The full on which a diff taken now would build."""
-        return self._regular_fulls()[-1]
-
-    def manifest(self) -> DataFrame:
-        """The manifest as it is stored."""
-        return self.spark.read.schema(MANIFEST_SCHEMA).json(self._manifest)
-
-    def read(self, name: str) -> DataFrame:
-        """The rows of an export, read with the schema that the manifest records."""
-        export = self.exports[name]
-        schema = StructType.fromJson(json.loads(export.schema))
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{export.folder}")
-
-    def errors(self, name: str) -> DataFrame:
-        """How an export's files differ from its entry in the manifest; no rows if they do not."""
-        export = self.exports[name]
-        return fingerprint_errors(self.read(name), Fingerprint(export.row_count, export.checksum))
-
-    def plan(self, names: Sequence[str]) -> RestorePlan:
-        """Check a sequence of exports against the manifest. A refused step changes nothing."""
-        applied = []
-        refused = []
-        state = None
-        for name in names:
-            entry = asdict(self.exports[name]) if name in self.exports else {"kind": None}
-            state = take_step(state, {**entry, "dataset_id": self.path, "with_recovery": False})
-            if state["status"] == OK:
-                applied.append(self.exports[name])
-            else:
-                refused.append((name, state["status"]))
-        return RestorePlan(applied, refused)
+        previous, *entries = self._log_entries()
+        seq = F.col(CHANGE_SEQ)
+
+        def before(export_time: datetime | str) -> Column:
+            return F.col(RECEIVED_AT) < instant(export_time)
+
+        def out_of_turn(entry: Export) -> Column:
+            is_earlier = before(entry.taken_at)
+            return F.max(F.when(is_earlier, seq)) > F.min(F.when(~is_earlier, seq))
+
+        earlier = changes.where(before(previous.taken_at))
+        new = changes.where(~before(previous.taken_at) & before(at))
+        is_first = previous.kind == FULL
+        mark = earlier.agg(F.max(seq)).first()[0] if is_first else previous.notes["last_change_seq"]
+        is_behind = seq < F.lit(mark).cast("long")
+        oldest_behind, reached, disordered = new.agg(
+            F.min(F.when(is_behind, seq)),
+            F.greatest(F.max(seq), F.lit(mark).cast("long")),
+            any_of(map(out_of_turn, entries)),
+        ).first()
+
+        if oldest_behind is not None:
+            keys = new.where(is_behind).select(*self.key).distinct()
+            newer = earlier.where(seq > oldest_behind)
+            rivals = splittable_join(newer, keys, self.key, "left_semi")
+            marked = mark_overtaken(new.unionByName(rivals), self.key)
+            marked = marked.where(~before(previous.taken_at))
+        elif disordered:
+            marked = mark_overtaken(new, self.key)
+        else:
+            marked = new.distinct().withColumn(OVERTAKEN, F.lit(False))
+        return self._export(name, LOG, marked, at, copy_only, previous, last_change_seq=reached)
 
     def applied_records(self, applied: Sequence[Export]) -> list[DataFrame]:
         """What counts of each applied export: a log skips what its full or diff already holds."""
-        snapshots = [export for export in applied if export.kind != LOG]
-        if not snapshots:
-            raise BackupError("a restore must begin with a full")
+        snapshots = self._snapshots(applied)
         is_new = F.col(RECEIVED_AT) >= instant(snapshots[-1].taken_at)
         logs = [self.read(export.name).where(is_new) for export in applied[len(snapshots) :]]
         return [self.read(export.name) for export in snapshots] + logs
@@ -178,46 +106,3 @@ class BackupChain:
             effective = changes.where(~holds(F.col(OVERTAKEN)))
             changes = latest_per_key(effective, self.key, [CHANGE_SEQ])
         return apply_diff(full, changes, self.key)
-
-    def _regular(self, kind: str) -> list[Export]:
-        return [e for e in self.exports.values() if e.kind == kind and not e.copy_only]
-
-    def _regular_fulls(self) -> list[Export]:
-        if fulls := self._regular(FULL):
-            return fulls
-        raise BackupError("the chain must be seeded with a regular full")
-
-    def _export(
-        self,
-        name: str,
-        kind: str,
-        rows: DataFrame,
-        at: datetime,
-        copy_only: bool,
-        since: Export | None,
-    ) -> Export:
-        if any(to_utc(earlier.taken_at) > to_utc(at) for earlier in self.exports.values()):
-            raise BackupError(f"{name} would be older than an export before it")
-        number = len(self.exports) + 1
-        folder = unique_name(f"{name}-")
-        path = f"{self.path}/{folder}"
-        written = write_fingerprinted(rows, path)
-        if self._verify and fingerprint(self.spark.read.parquet(path)) != written:
-            raise BackupError(f"{name} does not read back as it was written")
-        export = Export(
-            name=name,
-            backup_id=number,
-            kind=kind,
-            copy_only=copy_only,
-            from_seq=since.to_seq if since else number,
-            to_seq=number,
-            base_id=since.backup_id if kind == DIFF else None,
-            taken_at=to_utc(at).isoformat(),
-            folder=folder,
-            row_count=written.row_count,
-            checksum=written.checksum,
-            schema=rows.schema.json(),
-        )
-        self._files.create_text(f"{self._manifest}/{number:010d}.json", json.dumps(asdict(export)))
-        self.exports[name] = export
-        return export

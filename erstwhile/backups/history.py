@@ -1,16 +1,17 @@
-"""Row history for tables that never had versioning, rebuilt from their full backups."""
+"""Row history for tables that never had versioning, rebuilt from their backups."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erstwhile.backups.records import records_of
-from erstwhile.columns import VALID_FROM, VALID_TO
+from erstwhile.backups.records import RECORD_ORDER, records_of
+from erstwhile.backups.restores import Restored, follow_logs, writes_with_outcomes
+from erstwhile.columns import COMMIT, DELETE, IS_CURRENT, OP, TXN_ID, VALID_FROM, VALID_TO
 from erstwhile.functions.logic import holds
 from erstwhile.functions.time import open_end
 from erstwhile.operators.ordering import Ordered, total
-from erstwhile.plans.chains import of_kind
+from erstwhile.plans.chains import of_kind, oldest
 from erstwhile.plans.rules import FULL
 from erstwhile.sources.workspace import materialize
 
@@ -45,3 +46,30 @@ def history_from_fulls(manifest: DataFrame, records: DataFrame) -> DataFrame:
         F.min_by("seen.taken_at", order).alias(VALID_FROM),
         F.coalesce(F.max_by("seen.next_taken_at", order), open_end()).alias(VALID_TO),
     ).select(*row, "first_backup_id", "payload", VALID_FROM, VALID_TO)
+
+
+def history_from_logs(manifest: DataFrame, records: DataFrame) -> Restored:
+    """One version, with its ``txn_id``, for each row of the oldest full and each committed upsert.
+
+    A logged write takes effect when its transaction commits, and of several at one instant the
+    last counts. The report gives the ``chain_ends``, and so the datasets without a full or with a
+    gap, after which nothing more is known.
+    """
+    steps, ends = follow_logs(oldest(of_kind(manifest, FULL)), manifest)
+    committed_at = F.min(F.when(F.col(OP) == COMMIT, F.col("logged_at")))
+    writes = writes_with_outcomes(
+        steps, records, ["dataset_id"], also=["taken_at"], committed_at=committed_at
+    )
+    effect = F.when(F.col("is_logged"), F.col("committed_at")).otherwise(F.col("taken_at"))
+    row = ["dataset_id", "row_key"]
+    writes = writes.select(*row, effect.alias(VALID_FROM), OP, "payload", TXN_ID, *RECORD_ORDER)
+    last = F.max_by(F.struct(OP, "payload", TXN_ID), F.struct(*RECORD_ORDER))
+    versions = (
+        Ordered.grouped(materialize(writes.dropna(subset=VALID_FROM)), row, [VALID_FROM], last=last)
+        .following(next_write=VALID_FROM)
+        .rows.where(F.col("last")[OP] != DELETE)
+    )
+    end = F.coalesce("next_write", open_end()).alias(VALID_TO)
+    is_current = F.col("next_write").isNull().alias(IS_CURRENT)
+    columns = [*row, "last.payload", f"last.{TXN_ID}", VALID_FROM, end, is_current]
+    return Restored(versions.select(*columns), ends)

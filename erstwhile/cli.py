@@ -6,25 +6,27 @@ import argparse
 import inspect
 import sys
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
 from erstwhile.errors import ErstwhileError
-from erstwhile.functions.time import to_utc
-from erstwhile.jobs.registry import Job, all_jobs
+from erstwhile.functions.time import to_utc, utc_now
+from erstwhile.jobs.common import WRITE_TIME
+from erstwhile.jobs.registry import Job, all_commands
 from erstwhile.session import build_session
 from erstwhile.sources.workspace import materialize
 
 _READERS = {datetime: to_utc, date: date.fromisoformat}
 _HINTS = {
     "output_dir": "default: a new folder under spark.checkpoint.dir",
+    "inbox": "a folder in which Parquet files arrive; default: catch up on the stored table",
     "history_dir": "default: inside the output folder",
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
     """Run the job that ``arguments`` name, show the start of its result and give an exit code."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(jobs or all_commands()).parse_args(arguments))
     run, master, result_dir, shown = (options.pop(n) for n in ("run", "master", "result", "show"))
     try:
         result = run(build_session(master), **options)
@@ -38,12 +40,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="erstwhile", description="Run a job on versioned tables or backups."
-    )
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="erstwhile", description="Run one job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "")
         _add_options(commands.add_parser(name, help=about.splitlines()[0], description=about), job)
     return parser
@@ -58,6 +58,8 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         kind = next(iter(typing.get_args(hints[name])), hints[name])
         if kind is bool:
             command.add_argument(flag, action="store_true")
+        elif parameter.default is WRITE_TIME:
+            command.add_argument(flag, type=to_utc, default=utc_now(), help="default: the present")
         else:
             default = parameter.default
             hint = _HINTS.get(name) if default is None else f"default: {default}"

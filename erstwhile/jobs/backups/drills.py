@@ -11,7 +11,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erstwhile.backups.exports import BackupChain, Export, RestorePlan
+from erstwhile.backups.chain import Export, RestorePlan
+from erstwhile.backups.exports import BackupChain
 from erstwhile.backups.fingerprints import fingerprint, restore_errors
 from erstwhile.backups.schedules import Planned
 from erstwhile.jobs.backups.exports import CHAIN_SCHEDULE, back_up_employees

@@ -1,6 +1,6 @@
 """Restoring the datasets of the backup store.
 
-Each job publishes what it restores as the dataset ``rows``, together with its reports, and returns
+Each restore publishes its result as the dataset ``rows``, together with its reports, and returns
 those rows. A restore that stops midway is never visible and can be run again.
 """
 
@@ -11,13 +11,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erstwhile.backups import restores
+from erstwhile.backups import history, restores
 from erstwhile.backups.fingerprints import key_errors
-from erstwhile.jobs.common import backup_store
+from erstwhile.columns import IS_CURRENT
+from erstwhile.jobs.common import backup_store, listing
 from erstwhile.jobs.registry import job
 from erstwhile.sources.dataset import Dataset
 from erstwhile.sources.store import Store
+from erstwhile.sources.table_store import TableStore
 from erstwhile.sources.tables import read_table
+from erstwhile.sources.workspace import materialize
+from erstwhile.spec import TableSpec
+from erstwhile.table import VersionedTable
 
 ROWS = "rows"
 
@@ -85,6 +90,21 @@ def restore_plans_run(
     return _publish(Store(spark, output_dir), rows, refused_steps=refused)
 
 
+@job
+def history_from_logs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Mine the logs into a versioned table that shows every committed write and its transaction.
+
+    Datasets without a full or with a gap are reported as ``broken_chains``. Returns every version.
+    """
+    versions, ends = history.history_from_logs(*backup_store(spark, data_dir))
+    spec = TableSpec(key=("dataset_id", "row_key"))
+    table = VersionedTable.empty(spark, versions.drop(IS_CURRENT).schema, spec)
+    table = table.with_versions(materialize(versions))
+    return listing(TableStore(spark, output_dir).save(table, broken_chains=_broken(ends)))
+
+
 def _broken(ends: DataFrame) -> DataFrame:
     return ends.where(F.col("problem").isNotNull())
 

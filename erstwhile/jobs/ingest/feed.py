@@ -14,8 +14,11 @@ from erstwhile.jobs.common import empty_employee_table, listing, printed, usable
 from erstwhile.jobs.registry import job
 from erstwhile.operators import feed
 from erstwhile.operators.constraints import refused
+from erstwhile.operators.splicing import late_changes, spliced_history
+from erstwhile.operators.versioning import switch_off, switch_on_reporting
 from erstwhile.sources.table_store import TableStore
 from erstwhile.sources.tables import EMPLOYEE, read_table, read_versioned, schema_of
+from erstwhile.sources.workspace import materialize
 from erstwhile.streaming.versioning import finished_loads, load_month, pending_months, seed_table
 from erstwhile.table import VersionedTable
 
@@ -63,10 +66,27 @@ def change_feed_resumable_load(
     store = seed_table(TableStore(spark, output_dir), empty_employee_table(spark))
     months = pending_months(read_table(spark, data_dir, "employee_changes"), store)
     for month, changes in islice(months.items(), stop_after):
-        load_month(TableStore(spark, store.path), month, changes)
+        load_month(TableStore(spark, store.path), month, changes, as_given=True)
     return finished_loads(TableStore(spark, store.path))
 
 
+@job
+def late_change_backfill(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Splice the changes that came too late for a merge into history, at their true instants.
+
+    Current rows stay as they are, and the period check that follows is stored as the dataset
+    ``violations``. Returns the new history, each row ``kept``, ``cut`` or ``added``.
+    """
+    table = switch_off(read_versioned(spark, data_dir, "employee"))
+    late = late_changes(table, read_table(spark, data_dir, "employee_changes"))
+    history = materialize(spliced_history(table, materialize(late)))
+    table, violations = switch_on_reporting(table.with_history(history))
+    TableStore(spark, output_dir).save(table, violations=violations)
+    return printed(history)
+
+
 @job
 def feed_state_as_of(
     spark: SparkSession, data_dir: str, at: datetime = datetime(2021, 8, 15)
@@ -80,5 +100,5 @@ def feed_state_as_of(
 def _merge_feed(table: VersionedTable, data_dir: str, store: TableStore) -> VersionedTable:
     changes = read_table(table.spark, data_dir, "employee_changes")
     screened = changes.withColumn(REASON, feed.invalid(table.spec))
-    merged, decided = feed.apply_changes(table, screened)
+    merged, decided = feed.apply_changes(table, screened, as_given=True)
     return store.save(merged, quarantine=refused(decided))

@@ -11,7 +11,7 @@ from erstwhile.functions.periods import alive_between, alive_from_to, lies_withi
 from erstwhile.jobs.common import printed
 from erstwhile.jobs.registry import job
 from erstwhile.operators import reads
-from erstwhile.operators.temporal_joins import as_of_join, range_join
+from erstwhile.operators.temporal_joins import as_of_join, lookback_join, range_join
 from erstwhile.sources.tables import read_table, read_versioned
 
 _RANGE_FORMS = {"between": alive_between, "from_to": alive_from_to, "contained_in": lies_within}
@@ -45,3 +45,12 @@ def period_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     fits = any_of((form == name) & rule(*map(F.col, bounds)) for name, rule in _RANGE_FORMS.items())
     answers = range_join(requests, reads.all_versions(table), table.key, bounds, fits)
     return printed(answers.select("request_id", *table.schema.names))
+
+
+@job
+def audit_lookback(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
+    """Show for each request the latest versions that led up to its instant, or that it has none."""
+    table = read_versioned(spark, data_dir, "employee")
+    requests = read_table(spark, data_dir, "audit_requests")
+    found = lookback_join(requests, reads.all_versions(table), table.key, "lower_at", count)
+    return printed(found.select("request_id", "place", *table.schema.names))

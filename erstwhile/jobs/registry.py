@@ -16,11 +16,18 @@ Job = Callable[..., DataFrame]
 AnyJob = TypeVar("AnyJob", bound=Job)
 
 _JOBS: dict[str, Job] = {}
+_COMMANDS: dict[str, Job] = {}
 
 
 def job(function: AnyJob) -> AnyJob:
-    """Offer a function on the command line under its own name."""
+    """A ``command`` that runs on the declared input tables."""
     _JOBS[function.__name__] = function
+    return command(function)
+
+
+def command(function: AnyJob) -> AnyJob:
+    """Offer a function on the command line under its own name."""
+    _COMMANDS[function.__name__] = function
     return function
 
 
@@ -30,6 +37,10 @@ def all_jobs() -> dict[str, Job]:
     return dict(sorted(_JOBS.items()))
 
 
+def all_commands() -> dict[str, Job]:
+    return dict(sorted((all_jobs() | _COMMANDS).items()))
+
+
 def equivalent_sql(function: Job) -> str | None:
     """The DuckDB statement of a job's result under its default parameters, if it has one."""
     package = function.__module__.rpartition(".")[0]

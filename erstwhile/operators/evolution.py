@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from erstwhile.columns import PERIOD
+from erstwhile.columns import IS_CURRENT, PERIOD, VALID_FROM
 from erstwhile.errors import ConstraintError, SchemaError
+from erstwhile.functions.logic import first_label
 from erstwhile.functions.periods import has_duration
 from erstwhile.functions.time import truncate
+from erstwhile.operators.joins import salted_join, splittable_join
 from erstwhile.operators.rows import some_rows
 from erstwhile.sources.dataset import Dataset
+from erstwhile.sources.workspace import checkpoint
 from erstwhile.table import VersionedTable
 
 
@@ -58,6 +61,40 @@ def drop_column(table: VersionedTable, name: str) -> VersionedTable:
     )
 
 
+def recover_column(
+    table: VersionedTable, backup: VersionedTable, name: str
+) -> tuple[VersionedTable, DataFrame]:
+    """Bring a column back from an older copy of the table, replacing any column of that name.
+
+    Returns the table, and its versions with their ``value_source``. A version that the copy has
+    gets its own value (``backup``), a later one that of its key's newest version there
+    (``carried``), and one whose key the copy lacks null (``lost``).
+    """
+    _require_data_column(backup, name, "recover")
+    start = [*table.key, VALID_FROM]
+    live, value = F.col(IS_CURRENT), F.struct(name)
+    saved = backup.versions()
+    own = saved.groupBy(*start).agg(
+        F.max_by(value, live).alias("_if_current"), F.min_by(value, live).alias("_if_closed")
+    )
+    last = F.max_by(value, F.struct(VALID_FROM, live))
+    newest = saved.groupBy(*table.key).agg(last.alias("_newest"))
+    versions = salted_join(table.versions().drop(name), newest, table.key, "left")
+    found = F.when(live, F.col("_if_current")).otherwise(F.col("_if_closed"))
+    sources = {"backup": found.isNotNull(), "carried": F.col("_newest").isNotNull()}
+    names = [n for n in backup.schema.names if n == name or n in table.schema.names]
+    names += [n for n in table.schema.names if n not in names]
+    versions = checkpoint(
+        splittable_join(versions, own, start, "left")
+        .withColumn(name, F.coalesce(found, "_newest")[name])
+        .select(*names, live, F.coalesce(first_label(sources), F.lit("lost")).alias("value_source"))
+    )
+    current, history = (Dataset.of(versions.where(part).select(*names)) for part in (live, ~live))
+    limit = {n: most for n, most in backup.spec.max_length.items() if n == name}
+    table = table.with_spec(max_length={**table.spec.max_length, **limit})
+    return replace(table, current_data=current, history_data=history), versions
+
+
 def reduce_precision(table: VersionedTable, precision: int) -> VersionedTable:
     """Cut the period down to fewer fractional digits, dropping history too short to survive."""
     if precision > table.spec.precision:

@@ -1,4 +1,4 @@
-"""Joins with the versions of a table: at an instant, over a range, and over all time.
+"""Joins with the versions of a table: at an instant, before one, over a range, and over all time.
 
 In each, the two sides may have no column in common but the keys and, where stated, the period.
 """
@@ -7,16 +7,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erstwhile.columns import PERIOD, VALID_FROM, VALID_TO
 from erstwhile.functions.periods import has_duration
 from erstwhile.functions.time import micros
 from erstwhile.operators.joins import overlap_join, salted_join, splittable_join
-from erstwhile.operators.ordering import Ordered, highest
-from erstwhile.operators.rows import union_all
-from erstwhile.sources.workspace import checkpoint
+from erstwhile.operators.ordering import Ordered, highest, total
+from erstwhile.operators.rows import union_all, union_labelled
+from erstwhile.sources.workspace import checkpoint, materialize
 
 # Blocks of time are 2**n microseconds long; 2**58 reach from 1970 beyond the open end.
 _LONGEST_BLOCK = 58
@@ -105,6 +105,40 @@ def as_of_join(
     return salted_join(questions, answers, [*keys, at], "left").select(*questions.columns, name)
 
 
+def lookback_join(
+    questions: DataFrame, versions: DataFrame, keys: Sequence[str], at: str, count: int
+) -> DataFrame:
+    """Pair each question with the last ``count`` distinct versions that began by its ``at``.
+
+    ``place`` numbers them from 1 by latest start, latest end and greatest other values. A question
+    that finds none is kept, with place 0.
+
+    Versions are numbered along a timeline that also holds the questions, so each question knows
+    the numbers that it wants and fetches just those, however many versions its key has.
+    """
+    others = [column for column in versions.columns if column not in (*keys, *PERIOD)]
+    rivals = Window.partitionBy(*keys, *PERIOD).orderBy(*map(F.desc, others), VALID_TO)
+    distinct = versions.where(has_duration()).distinct()
+    ranked = distinct.withColumn("_rank", F.row_number().over(rivals))
+    ranked = ranked.where(F.col("_rank") <= count).withColumn("_rank", -F.col("_rank"))
+    asked = questions.select(*keys, F.col(at).alias(VALID_FROM)).dropna().distinct()
+    timeline = materialize(union_labelled("_is_question", {False: ranked, True: asked}))
+    is_question = F.col("_is_question")
+    numbered = Ordered.of(timeline, keys, [VALID_FROM, "_is_question", VALID_TO, "_rank"])
+    numbered = checkpoint(numbered.through(_number=total((~is_question).cast("int"))).rows)
+
+    latest = numbered.where(is_question).select(*keys, F.col(VALID_FROM).alias(at), "_number")
+    places = F.filter(F.lit(list(range(1, count + 1))), lambda place: place <= F.col("_number"))
+    wanted = (
+        salted_join(questions, latest, [*keys, at], "left")
+        .withColumn("place", F.explode_outer(places))
+        .withColumn("_wanted", F.struct(*keys, F.expr("_number - place + 1 AS _number")))
+    )
+    answer = numbered.where(~is_question & (F.struct(*keys, "_number") == F.col("_wanted").outer()))
+    answered = wanted.lateralJoin(answer.select(*others, *PERIOD), how="left").fillna(0, "place")
+    return answered.select(*questions.columns, "place", *others, *PERIOD)
+
+
 def _best_covering(instants: DataFrame, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each key and ``_at`` of ``instants``, the greatest ``_version`` alive then.
 

@@ -1,5 +1,6 @@
 """Exporting one table and restoring it from the files."""
 
+from itertools import permutations
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,10 @@ from erstwhile.backups.schedules import Planned, run_schedule
 from erstwhile.errors import BackupError
 from erstwhile.operators.diffs import apply_diff, diff_states
 from erstwhile.operators.feed import received_states
-from tests.support import ITEM, bag, day, frame, item_changes
+from erstwhile.plans.validation import refused_steps, validate_plans
+from erstwhile.sources.tables import DECLARATIONS
+from erstwhile.sources.workspace import materialize
+from tests.support import ITEM, bag, day, executed_plan, frame, item_changes
 
 START = [(1, "a"), (2, "b"), (3, None)]
 CHANGES = [
@@ -103,6 +107,36 @@ def test_a_log_does_not_undo_a_newer_change_that_the_full_holds(spark):
     assert bag(chain.restore(chain.plan(["full", "log"]).applied)) == bag(START[1:])
 
 
+def test_a_log_looks_back_across_earlier_logs_only_for_changes_out_of_turn(spark, monkeypatch):
+    feed = [(9, "D", 1, 1, None), (10, "U", 3, 2, "c"), (11, "U", 5, 2, "d"), (8, "U", 7, 1, "old")]
+    changes, chain = materialize(item_changes(spark, feed)), BackupChain(spark, None, ["id"])
+    chain.take_full("full", frame(spark, START[1:], ITEM), day(2))
+    chain.take_log("log1", changes, day(4))
+
+    plans, export = [], chain._export
+
+    def watched(name, kind, rows, *details, **notes):
+        plans.append(executed_plan(rows))
+        return export(name, kind, rows, *details, **notes)
+
+    monkeypatch.setattr(chain, "_export", watched)
+    chain.take_log("log2", changes, day(6))
+    (scan,) = [line for line in plans[0].splitlines() if "FileScan" in line]
+    assert "GreaterThanOrEqual(received_at" in scan and "LessThan(received_at" in scan
+    chain.take_log("log3", changes, day(8))
+    assert bag(chain.restore(chain.plan(list(chain.exports)).applied)) == bag([(2, "d"), (3, None)])
+
+
+def test_a_chain_judges_plans_as_a_whole_backup_store_does(spark, chain):
+    plans = list(permutations(chain.exports, 3))
+    ids = [[chain.exports[name].backup_id for name in plan] for plan in plans]
+    steps = [(n, *step, False) for n, plan in enumerate(ids) for step in enumerate(plan)]
+    manifest = chain.manifest().withColumn("dataset_id", F.lit(1))
+    verdicts = validate_plans(frame(spark, steps, DECLARATIONS["restore_steps"]), manifest)
+    refusals = [(n, why) for n, plan in enumerate(plans) for _, why in chain.plan(plan).refused]
+    assert bag(refused_steps(verdicts).select("plan_id", "status")) == bag(refusals)
+
+
 def test_a_damaged_export_is_noticed(spark, tmp_path):
     chain = back_up(spark, tmp_path, SCHEDULE[:1])
     assert chain.errors("full").isEmpty()

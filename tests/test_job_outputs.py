@@ -1,16 +1,47 @@
 """What jobs leave in their output folder, and the command line that starts them."""
 
+import shutil
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+from types import SimpleNamespace
+
 import pytest
 
 from erstwhile import Store, TableStore
 from erstwhile.cli import main
+from erstwhile.jobs.common import INCIDENT
 from erstwhile.jobs.registry import all_jobs
 from erstwhile.operators import reads
-from erstwhile.sources.tables import read_table, read_versioned
+from erstwhile.sources.tables import DECLARATIONS, read_table, read_versioned, schema_of
 from tests.odd_tables import odd_tables, write_tables
 from tests.support import bag
 
 JOBS = all_jobs()
+SAVING_JOBS = """
+    versioned_table_build insert_with_identity insert_explicit_keys update_from_source update_where
+    delete_where undelete_rows incident_repair_keep_history incident_repair_erase_history
+    retention_enforcement late_change_backfill export_logs restore_full restore_latest replay_logs
+    history_from_logs copy_only_backup_drill versioned_backup_restore
+""".split()
+
+
+@pytest.fixture(scope="module")
+def outputs(spark, sample_dir, tmp_path_factory):
+    """The folder and rows of each saving job, run on a copy of the input that is then emptied."""
+    root = tmp_path_factory.mktemp("outputs")
+    files = [f"{name}.parquet" for name in DECLARATIONS]
+    copies = [shutil.copyfile(Path(sample_dir, file), root / file) for file in files]
+
+    def output(name):
+        folder = str(root / name)
+        return SimpleNamespace(folder=folder, rows=JOBS[name](spark, str(root), folder).collect())
+
+    with ThreadPoolExecutor(6) as pool:
+        found = dict(zip(SAVING_JOBS, pool.map(output, SAVING_JOBS)))
+    for copy in copies:
+        copy.write_bytes(b"")
+    return found
 
 
 @pytest.fixture
@@ -31,6 +62,61 @@ def test_a_merged_feed_is_published_with_its_quarantine(spark, run, tmp_path):
     assert quarantine.count() == quarantine.select("change_seq").distinct().count()
 
 
+@pytest.mark.parametrize(
+    "name, wanted",
+    [
+        ("versioned_table_build", {"no_key", "bad_op", "null_value", "too_long"}),
+        ("insert_with_identity", {"null_value", "too_long"}),
+        ("insert_explicit_keys", {"null_value", "too_long", "key_exists", "repeated_key"}),
+        ("update_from_source", {"null_value", "too_long", "repeated_key"}),
+        ("export_logs", {"no_key", "bad_op"}),
+    ],
+)
+def test_refused_rows_are_quarantined_with_their_reasons(spark, outputs, name, wanted):
+    assert reasons(Store(spark, outputs[name].folder).read("quarantine")) == wanted
+
+
+@pytest.mark.parametrize("name", SAVING_JOBS)
+def test_what_a_job_stores_does_not_depend_on_its_input(spark, outputs, name):
+    releases = Path(outputs[name].folder).rglob("releases")
+    stores = [Store(spark, str(path.parent)) for path in releases]
+    assert stores
+    for store in stores:
+        for dataset in store.datasets.values():
+            assert all(folder.path.startswith(store.path) for folder in dataset.folders)
+            dataset.rows.collect()
+
+
+@pytest.mark.parametrize("name", ["incident_repair_keep_history", "incident_repair_erase_history"])
+def test_a_repair_keeps_the_state_that_it_restored(spark, outputs, name):
+    snapshot = Store(spark, outputs[name].folder).read("snapshot").collect()
+    assert len({row.person_id for row in snapshot}) == len(snapshot) > 0
+    assert all(row.valid_from < INCIDENT <= row.valid_to for row in snapshot)
+
+
+def test_restores_store_their_reports(spark, outputs):
+    def report(name, dataset, folder=""):
+        return Store(spark, outputs[name].folder + folder).read(dataset)
+
+    counts = Counter(row.dataset_id for row in outputs["restore_full"].rows)
+    assert bag(report("restore_full", "row_counts")) == bag(counts.items())
+    positions = report("replay_logs", "positions").select("dataset_id", "restored_seq")
+    reached = {(row.dataset_id, row.restored_seq) for row in outputs["replay_logs"].rows}
+    assert reached <= set(bag(positions))
+    assert report("restore_latest", "key_errors").isEmpty()
+    assert report("copy_only_backup_drill", "errors", "/restored").isEmpty()
+    assert report("versioned_backup_restore", "errors", "/all_logs").isEmpty()
+    broken = [bag(report(name, "broken_chains")) for name in ("history_from_logs", "replay_logs")]
+    assert broken[0] == broken[1]
+
+
+def test_retention_stores_the_remaining_history_with_all_its_columns(spark, outputs):
+    kept = Counter((row.table_id, row.table_name) for row in outputs["retention_enforcement"].rows)
+    for (table_id, name), count in kept.items():
+        files = spark.read.parquet(f"{outputs['retention_enforcement'].folder}/{table_id}/history")
+        assert files.count() == count and set(schema_of(name).names) <= set(files.columns)
+
+
 def test_an_intake_merge_writes_history_for_updated_rows_only(spark, run, sample_dir, tmp_path):
     updated = run("intake_merge").where("merge_action = 'updated'")
     store = TableStore(spark, str(tmp_path))
