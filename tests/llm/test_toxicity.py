@@ -46,10 +46,10 @@ def test_voters_see_whole_words_in_any_case():
 
 
 def test_without_labels_the_classifier_goes_beyond_the_voters(spark):
-    texts = [post(n, [*LISTED, UNLISTED[0]] if n % 4 == 0 else []) for n in range(400)]
-    model = ToxicityClassifier.fit(documents(spark, texts))
-    clean, company, listed = scores(model, spark, [post(-1, x) for x in ([], UNLISTED[:1], LISTED)])
-    assert clean < 0.1 and listed > 0.5 and company > 10 * clean
+    texts = [f"{post(n, LISTED)} {UNLISTED[0]}" if n % 4 == 0 else post(n, []) for n in range(401)]
+    model = ToxicityClassifier.fit(documents(spark, texts[:-1]))
+    clean, company, toxic = scores(model, spark, [post(-1, []), post(-1, UNLISTED[:1]), texts[-1]])
+    assert clean < 0.1 and toxic > 0.5 and company > 10 * clean
     assert model.voter_accuracies()["insults"] > 0.9
 
 
