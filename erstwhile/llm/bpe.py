@@ -18,9 +18,11 @@ import base64
 import heapq
 import os
 from array import array
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -31,7 +33,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erstwhile.llm.arrays import from_lists, offsets_of, row_sums, run_offsets, slabs, to_lists
+from erstwhile.llm.arrays import (
+    from_lists,
+    offsets_of,
+    row_sums,
+    run_offsets,
+    slabs,
+    to_lists,
+    whole_groups,
+)
 from erstwhile.llm.cluster import Batches, map_batches, share, stage
 from erstwhile.llm.documents import text_bytes
 from erstwhile.llm.texts import Texts
@@ -40,9 +50,12 @@ from erstwhile.llm.texts import Texts
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
 
-BLOCK_BYTES = 16 << 20
+# The size of a block in words, where a distinct word takes the memory of this many more.
+BLOCK_WORDS = 14_000_000
+_DISTINCT_WORD_COST = 16
+
 _REMEMBERED_WORDS = 1 << 20
-_VALUES_AT_ONCE = 1 << 19
+_VALUES_AT_ONCE = 1 << 16
 
 # A row holds either the positions of a block or its words for one shard.
 _EXPLODED = """
@@ -109,7 +122,7 @@ class Vocabulary:
         return [rank_of(word[start:end]) for start, end in enumerate(ends) if end]
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, block_words: int = BLOCK_WORDS) -> DataFrame:
     """The ``doc_id`` and ``token_ids`` of every row. Special tokens are ordinary text.
 
     A null or empty text has no ids, and a text or word of any length is encoded whole. Null and
@@ -120,13 +133,14 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYT
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes())
     # As many shards as input partitions give each about one partition's worth of words.
     shards = max(texts.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-    exploded = stage(_explode(texts, vocabulary.pattern, shards, block_bytes))
+    exploded = stage(_explode(texts, vocabulary.pattern, shards, block_words))
     is_words = F.col("shard").isNotNull()
     words = exploded.where(is_words).select("block", "shard", "lengths", "words")
     answers = _encode_distinct(words.repartitionById(shards, "shard"), vocabulary)
     blocks = exploded.where(~is_words).drop("shard", "lengths", "words")
-    joined = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-    return joined.applyInArrow(_reassemble, "doc_id bigint, token_ids array<int>")
+    joined = blocks.unionByName(answers, allowMissingColumns=True).repartition("block")
+    joined = joined.sortWithinPartitions("block", F.asc_nulls_first("shard"))
+    return map_batches(joined, _reassemble, "doc_id bigint, token_ids array<int>")
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -157,33 +171,44 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.withColumn("decoded", decoded("token_ids"))
 
 
-def _explode(texts: DataFrame, pattern: str, shards: int, block_bytes: int) -> DataFrame:
+def _explode(texts: DataFrame, pattern: str, shards: int, block_words: int) -> DataFrame:
     def explode_words(batches: Batches) -> Batches:
-        block = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            column = Texts.of(batch["text"])
-            for low, high in slabs(column.offsets, block_bytes):
-                layout, *bundles = _block_rows(column.rows(low, high), pattern, shards)
-                layout["doc_ids"] = batch["doc_id"][low:high].to_pylist()
-                rows = [{"block": block, **row} for row in (layout, *bundles)]
-                yield pa.RecordBatch.from_pylist(rows, _EXPLODED_FIELDS)
-                block += 1
+        split = partial(regex.compile(pattern).findall, concurrent=False)
+        docs = (
+            (doc_id, split(text.decode(errors="replace")))
+            for batch in batches
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), Texts.of(batch["text"]))
+        )
+        for block in count(TaskContext.get().partitionId() << 32):
+            rows = [{"block": block, **row} for row in _next_block(docs, shards, block_words)]
+            if not rows:
+                return
+            yield pa.RecordBatch.from_pylist(rows, _EXPLODED_FIELDS)
 
     return map_batches(texts, explode_words, _EXPLODED)
 
 
-def _block_rows(texts: Texts, pattern: str, shards: int) -> list[dict]:
-    """The positions of a block, then its distinct words for each shard."""
-    split = regex.compile(pattern).findall
-    words = [pa.array(split(text.decode(errors="replace")), pa.string()) for text in texts]
-    counts = [len(of_text) for of_text in words]
-    words = pa.concat_arrays(words).dictionary_encode()
+def _next_block(docs: Iterator[tuple[int, list[str]]], shards: int, block_words: int) -> list[dict]:
+    """The positions of the next documents, then their distinct words for each shard."""
+    numbers, positions, doc_ids, counts = defaultdict(count().__next__), array("I"), [], []
+    for doc_id, words in docs:
+        positions.extend(map(numbers.__getitem__, words))
+        doc_ids.append(doc_id)
+        counts.append(len(words))
+        if len(positions) + _DISTINCT_WORD_COST * len(numbers) >= block_words:
+            break
+    if not doc_ids:
+        return []
+    distinct, positions = pa.array(numbers.keys(), pa.string()), np.frombuffer(positions, np.uint32)
+    numbers.clear()
     # Frequent words get the small numbers, which pack best.
-    by_frequency = np.argsort(-np.bincount(words.indices.to_numpy()), kind="stable")
-    positions = np.argsort(by_frequency).astype(np.uint32)[words.indices.to_numpy()]
-    distinct = words.dictionary.take(by_frequency)
+    frequency = np.zeros(len(distinct), np.int64)
+    np.add.at(frequency, positions, 1)
+    by_frequency = np.argsort(-frequency, kind="stable")
+    positions = _pack(np.argsort(by_frequency).astype(np.uint32)[positions])
+    distinct = distinct.take(by_frequency)
     shard = (Texts.of(distinct).hashes() % np.uint64(shards)).astype(np.uint32)
-    rows = [{"word_counts": counts, "positions": _pack(positions), "shards": _pack(shard)}]
+    rows = [dict(doc_ids=doc_ids, word_counts=counts, positions=positions, shards=_pack(shard))]
 
     by_shard = np.argsort(shard, kind="stable")
     dealt, cuts = Texts.of(distinct.take(by_shard)), run_offsets(shard[by_shard])
@@ -218,9 +243,15 @@ def _encode_distinct(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return map_batches(words, encode_words, _ANSWERS)
 
 
-def _reassemble(block: pa.Table, answers: pa.Table) -> pa.Table:
-    (layout,) = block.to_pylist()
-    answers = answers.sort_by("shard")
+def _reassemble(batches: Batches) -> Batches:
+    for batch in whole_groups(batches, "block"):
+        cuts = run_offsets(batch["block"].to_numpy())
+        for low, high in zip(cuts, cuts[1:]):
+            yield from _block_ids(batch[low : low + 1].to_pylist()[0], batch[low + 1 : high])
+
+
+def _block_ids(layout: dict, answers: pa.RecordBatch) -> Batches:
+    """Put the ids of each word at its positions. The answers come in the order of the shards."""
     lengths, ids = (
         np.concatenate([_unpack([]), *(_unpack(cell.as_py()) for cell in answers[name])])
         for name in ("lengths", "ids")
@@ -229,12 +260,10 @@ def _reassemble(block: pa.Table, answers: pa.Table) -> pa.Table:
     ids_of_word = to_lists(offsets_of(lengths), ids.view(np.int32)).take(np.argsort(by_shard))
     positions, offsets = _unpack(layout["positions"]), offsets_of(layout["word_counts"])
     doc_ids = pa.array(layout["doc_ids"], pa.int64())
-    batches = []
     for low, high in slabs(offsets, _VALUES_AT_ONCE):
         starts, tokens = from_lists(ids_of_word.take(positions[offsets[low] : offsets[high]]))
         token_ids = to_lists(starts[offsets[low : high + 1] - offsets[low]], tokens)
-        batches.append(pa.record_batch({"doc_id": doc_ids[low:high], "token_ids": token_ids}))
-    return pa.Table.from_batches(batches)
+        yield pa.record_batch({"doc_id": doc_ids[low:high], "token_ids": token_ids})
 
 
 def _pack(numbers: np.ndarray) -> list[bytes]:
@@ -253,5 +282,5 @@ def _unpack(planes: list[bytes]) -> np.ndarray:
     for packed in reversed(planes):
         plane = np.frombuffer(zstandard.decompress(packed), np.uint8)
         higher, numbers = numbers, (plane & 0x7F).astype(np.uint32)
-        numbers[np.flatnonzero(plane > 0x7F)] |= higher << 7
+        numbers[plane > 0x7F] |= higher << 7
     return numbers

@@ -26,12 +26,18 @@ Batches = Iterator[pa.RecordBatch]
 MATRIX_ROWS = "row int, cells array<double>"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 12 << 20
 _PACKAGE = Path(__file__).parents[1]
 _SUPPLIED: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
-def supply_code(spark: SparkSession) -> None:
-    """Send this library to the executors once, unless it already runs from a shipped archive."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Bound the batches that Python workers get, unless the session does, and send them this code.
+
+    The library is sent once, and not at all if it already runs from a shipped archive.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     if spark.sparkContext in _SUPPLIED or not _PACKAGE.is_dir():
         return
     content = io.BytesIO()
@@ -47,12 +53,12 @@ def supply_code(spark: SparkSession) -> None:
 
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast a model or table. The caller must have bounded its size."""
-    supply_code(spark)
+    prepare_workers(spark)
     return spark.sparkContext.broadcast(value)
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    supply_code(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 

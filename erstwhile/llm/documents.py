@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from erstwhile.llm.cluster import supply_code
+from erstwhile.llm.cluster import prepare_workers
 from erstwhile.llm.texts import BLOCK_BYTES, Texts
 
 # The type of ``document_key``.
@@ -34,7 +34,7 @@ def annotate(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Add ``columns``, computed from the texts block by block, replacing any of the same name."""
-    supply_code(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     schema = StructType.fromDDL(columns)
 
     @F.arrow_udf(schema)

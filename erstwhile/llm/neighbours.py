@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erstwhile.llm.arrays import from_lists, offsets_of, ranges, run_offsets, to_lists
-from erstwhile.llm.cluster import parts_for, stage, supply_code
+from erstwhile.llm.cluster import parts_for, prepare_workers, stage
 from erstwhile.llm.hnsw import NO_NODE, Graph
 
 NEIGHBOURS = 10
@@ -56,7 +56,7 @@ class VectorIndex:
         non-finite component. A repeated row counts once, and other columns are ignored. Rows are
         dealt to shards by id, so copies of one vector spread evenly; in a shard they are one node.
         """
-        supply_code(vectors.sparkSession)
+        prepare_workers(vectors.sparkSession)
         usable = _usable(vectors)
         shards = parts_for(usable.count(), shard_vectors)
 
@@ -120,7 +120,7 @@ class VectorIndex:
 
     def _nearest(self, queries: DataFrame, k: int, finder: Finder, block_queries: int) -> DataFrame:
         """Let every block of queries meet every shard, and merge what the shards find."""
-        supply_code(queries.sparkSession)
+        prepare_workers(queries.sparkSession)
         queries, degree = _usable(queries).distinct(), self.degree
         blocks = parts_for(queries.count(), block_queries)
 
