@@ -131,3 +131,17 @@ def token_round_trip(
         F.sha2(in_digits, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+JOBS = (
+    toxicity_scores,
+    text_likelihoods,
+    nearest_embeddings,
+    file_licenses,
+    benchmark_overlap,
+    document_languages,
+    repeated_passages,
+    near_duplicate_groups,
+    deduplicated_lines,
+    token_round_trip,
+)

@@ -132,7 +132,8 @@ class LanguageModel:
             )
 
         columns = "n_tokens bigint, unigram double, chain double, rare array<binary>"
-        scored = annotate(docs.select("doc_id", "text"), score_symbols, columns, _SCORED_BYTES_AT_ONCE)
+        docs = docs.select("doc_id", "text")
+        scored = annotate(docs, score_symbols, columns, _SCORED_BYTES_AT_ONCE)
         scored = stage(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
         scored = scored.drop("rare").join(self._rare_words(scored), "row", "left")
         among_rare = F.coalesce("among_rare", F.lit(0.0))

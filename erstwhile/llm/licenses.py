@@ -46,7 +46,7 @@ def scan_licenses(
     licence and a wording. A file has the licence whose template is most like one of its passages,
     where any grant beats "all rights reserved" and a tie goes to the first in the alphabet. A file
     without one inherits from the best licence file, then the first by path, in the nearest folder
-    that has any. A licence file that matches nothing states ``NOASSERTION``, which is inherited too.
+    that has any. A licence file that matches nothing states and bequeaths ``NOASSERTION``.
 
     Long texts are scanned whole, and a null or empty one states nothing. A file with a null path
     neither inherits nor bequeaths. Where no licence applies, the result columns are null. Null

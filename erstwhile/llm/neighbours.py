@@ -1,4 +1,8 @@
-"""Approximate nearest neighbours: a small-world graph per shard, and the shards' results merged."""
+"""Approximate nearest neighbours: a small-world graph per shard, and the shards' results merged.
+
+More data makes more shards, not larger ones, so neither recall nor the memory of a task depends
+on the size of the table.
+"""
 
 from __future__ import annotations
 
@@ -136,7 +140,8 @@ class VectorIndex:
         keys = ("shard", "dimension", "block")
         nodes = self.nodes.withColumn("block", _each_of(blocks))
         asked = queries.withColumns({"block": _part_among(blocks), "shard": _each_of(self.shards)})
-        found = nodes.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(search_shard, _FOUND)
+        meetings = nodes.groupBy(*keys).cogroup(asked.groupBy(*keys))
+        found = meetings.applyInArrow(search_shard, _FOUND)
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
         ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
         return ranked.where(F.col("rank") <= k)
@@ -151,7 +156,8 @@ def _best_of_shard(
     offsets, ids = from_lists(vec_ids)
     # A node's ids are sorted, and one of them may be the query's own.
     copies = np.minimum(np.diff(offsets)[node], k + 1)
-    query, score, ids = query.repeat(copies), score.repeat(copies), ids[ranges(offsets[node], copies)]
+    query, score = query.repeat(copies), score.repeat(copies)
+    ids = ids[ranges(offsets[node], copies)]
     order = np.lexsort((ids, score, query))
     order = order[ids[order] != query_ids[query[order]]]
     cuts = run_offsets(query[order])
@@ -163,8 +169,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda component: F.abs(component) < float("inf"))
     usable = F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda part: part != 0)
-    columns = F.col("vec_id").cast("long"), vector.alias("vector"), F.size(vector).alias("dimension")
-    return vectors.where(usable).select(*columns)
+    kept = vectors.where(usable).select(F.col("vec_id").cast("long"), vector.alias("vector"))
+    return kept.withColumn("dimension", F.size("vector"))
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -87,8 +87,8 @@ def remove_repeats(
             pieces = fetched.where(crowded).select(*_PIECE, "text")
             if pieces.isEmpty():
                 break
-        spans = reduce(DataFrame.union, found).groupBy("document")
-        spans = stage(spans.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")))
+        in_order = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
+        spans = stage(reduce(DataFrame.union, found).groupBy("document").agg(in_order))
     noted, notes = with_notes(docs, spans)
     result = F.arrow_udf(_cut_out, _RESULT)(text_bytes(), F.col(notes)["spans"])
     columns = ("kept", "n_bytes", "n_removed", "removed_spans")
@@ -140,7 +140,7 @@ def _anchor_runs(texts: Texts, min_bytes: int, windows: int) -> tuple[np.ndarray
 
 
 def _minimizers(data: np.ndarray, width: int, count: int) -> np.ndarray:
-    """Where the leftmost least of ``count`` hashes in a row moves, to which place, and its value."""
+    """Where the leftmost least of ``count`` hashes in a row moves, its place and its value."""
     found = []
     for start in range(0, len(data) - width - count + 2, _WINDOWS_AT_ONCE):
         hashes = rolling_hashes(data[start : start + _WINDOWS_AT_ONCE + width + count - 2], width)

@@ -116,8 +116,8 @@ class ToxicityClassifier:
 
     def _examples(self, sample: DataFrame) -> DataFrame:
         model = share(sample.sparkSession, self)
-        found = annotate(sample, lambda texts: model.value._inputs(texts).to_arrow(), SPARSE_COLUMNS)
-        return found.select("terms", "weights", F.array(1 - F.col("toxic"), "toxic").alias("target"))
+        rows = annotate(sample, lambda texts: model.value._inputs(texts).to_arrow(), SPARSE_COLUMNS)
+        return rows.select("terms", "weights", F.array(1 - F.col("toxic"), "toxic").alias("target"))
 
 
 def _version() -> Column:
@@ -125,7 +125,7 @@ def _version() -> Column:
 
 
 def _balanced(rows: DataFrame, key: str, most: int) -> tuple[DataFrame, np.ndarray]:
-    """At most ``most`` rows to broadcast, and the rates at which clean and toxic ones were drawn."""
+    """At most ``most`` rows to broadcast, and the sampling rates of clean and toxic ones."""
     is_toxic = F.col("toxic") >= 0.5
     sizes = np.array(rows.agg(F.count_if(~is_toxic), F.count_if(is_toxic)).first())
     rates = np.minimum(most / 2 / np.maximum(sizes, 1), 1)

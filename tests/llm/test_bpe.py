@@ -40,7 +40,7 @@ def test_tables_without_rows_or_words(spark, vocabulary):
 
 def test_ids_that_stand_for_nothing_decode_to_null(spark, vocabulary):
     lists = [None, [None], [-1], [10**6], [], [vocabulary.ranks[b"\xff"]]]
-    rows = spark.createDataFrame([(ids, "x") for ids in lists], "token_ids array<int>, decoded string")
+    rows = spark.createDataFrame([(ids, 0) for ids in lists], "token_ids array<int>, decoded int")
     decoded = [row.decoded for row in bpe.decode(rows, vocabulary).collect()]
     assert decoded == [None, None, None, None, b"", b"\xff"]
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import pairwise
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -26,7 +27,7 @@ def test_words_are_those_of_the_regular_expressions(texts):
     patterns = {NON_SPACE: rb"[^\x20\x09-\x0D]+", ALPHANUMERIC: rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"}
     for alphabet, pattern in patterns.items():
         words = Texts.of(texts).words(alphabet)
-        found = [list(words.spellings.rows(*ends)) for ends in zip(words.offsets, words.offsets[1:])]
+        found = [list(words.spellings.rows(*ends)) for ends in pairwise(words.offsets)]
         assert found == [re.findall(pattern, text.lower()) for text in texts]
 
 

@@ -27,7 +27,7 @@ def model(spark):
 
 
 def test_held_out_texts_are_identified_with_confidence(spark, model):
-    rows = [(prose(f"new {n}", 12, kit), lang) for lang, kit in LANGUAGES.items() for n in range(50)]
+    rows = [(prose(100 + n, 12, kit), lang) for lang, kit in LANGUAGES.items() for n in range(50)]
     found = model.predict(labelled(spark, rows + [(text.upper(), lang) for text, lang in rows]))
     found = found.collect()
     assert model.languages == tuple(LANGUAGES)

@@ -26,7 +26,8 @@ def test_likelihoods_and_counts_equal_the_sums_over_all_paths():
         chances *= model.emission[paths, symbols].prod(axis=1)
         likelihoods.append(math.log10(chances.sum()))
         for path, share in zip(paths, chances / chances.sum()):
-            np.add.at(counts, ([*symbols, *(4 + path[:-1]), -1], [*path, *path[1:], path[0]]), share)
+            events = [*symbols, *(4 + path[:-1]), -1]
+            np.add.at(counts, (events, [*path, *path[1:], path[0]]), share)
 
     flat = offsets_of([len(symbols) for symbols in SEQUENCES]), np.concatenate(SEQUENCES)
     assert model.log10_likelihoods(*flat) == pytest.approx(likelihoods, rel=1e-12)

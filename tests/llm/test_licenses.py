@@ -14,7 +14,8 @@ from tests.llm.corpus import LONG_TEXT, bag, prose, with_clashing_columns
 
 def tree(spark, files):
     rows = [(number or None, path, text) for number, (path, text) in enumerate(files)]
-    return with_clashing_columns(spark.createDataFrame(rows, "doc_id long, path string, text string"))
+    schema = "doc_id long, path string, text string"
+    return with_clashing_columns(spark.createDataFrame(rows, schema))
 
 
 def with_header(notice):
@@ -43,7 +44,8 @@ def test_the_similarity_is_the_tfidf_cosine(spark):
     def vector(text):
         counts = Counter(re.findall(r"\w+", text))
         in_docs = {word: sum(word in other.split() for other in texts) for word in counts}
-        return {w: (1 + math.log(n)) * (1 + math.log(4 / (1 + in_docs[w]))) for w, n in counts.items()}
+        idf = {word: 1 + math.log(4 / (1 + in_docs[word])) for word in counts}
+        return {word: (1 + math.log(count)) * idf[word] for word, count in counts.items()}
 
     left, right = vector(texts[0]), vector(template)
     norms = math.hypot(*left.values()) * math.hypot(*right.values())
@@ -81,7 +83,8 @@ def test_files_inherit_from_the_nearest_folder(spark):
 
 def test_a_licence_at_the_top_covers_all_but_files_without_a_path(spark):
     found = scan_licenses(tree(spark, [("LICENSE", NOTICES["MIT"]), ("a/b", ""), (None, "")]))
-    assert bag(found.select("path", "license")) == [("LICENSE", "MIT"), ("a/b", "MIT"), (None, None)]
+    licenses = dict(found.select("path", "license").collect())
+    assert licenses == {"LICENSE": "MIT", "a/b": "MIT", None: None}
 
 
 def test_an_empty_table(spark):

@@ -10,7 +10,15 @@ from erstwhile.llm.repeats import remove_repeats
 from erstwhile.llm.run_index import RunIndex
 from erstwhile.llm.texts import Texts
 from tests.llm import plain
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, bag, documents, edited, prose, with_clashing_columns
+from tests.llm.corpus import (
+    LONG_TEXT,
+    ODD_ROWS,
+    bag,
+    documents,
+    edited,
+    prose,
+    with_clashing_columns,
+)
 
 
 def assert_as_brute_force(docs, rows, size, **options):

@@ -28,7 +28,8 @@ def test_chains_of_near_copies_form_one_group(spark):
 @pytest.mark.parametrize("distance, cell_size", [(0, 4096), (2, 4096), (2, 40), (3, 100)])
 def test_crowded_cells_lose_no_pair(spark, distance, cell_size):
     draw = random.Random(0)
-    noise = [sum(1 << bit for bit in draw.sample(range(64), draw.randint(0, 4))) for _ in range(400)]
+    bits = [1 << place for place in range(64)]
+    noise = [sum(draw.sample(bits, draw.randint(0, 4))) for _ in range(400)]
     values = sorted({(0x0123456789ABCDEF ^ flips) - 2**63 for flips in noise})
     prints = spark.createDataFrame([(value,) for value in values], "fingerprint long")
     found = set(simhash.close_pairs(prints, distance, cell_size).collect())
