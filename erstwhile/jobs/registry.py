@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import importlib
+import inspect
 import pkgutil
 from collections.abc import Callable
-from importlib import resources
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
@@ -43,6 +44,5 @@ def all_commands() -> dict[str, Job]:
 
 def equivalent_sql(function: Job) -> str | None:
     """The DuckDB statement of a job's result under its default parameters, if it has one."""
-    package = function.__module__.rpartition(".")[0]
-    statement = resources.files(package) / f"{function.__name__}.sql"
+    statement = Path(inspect.getfile(function)).with_name(f"{function.__name__}.sql")
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
