@@ -19,7 +19,7 @@ from erstwhile.columns import CHANGE_SEQ, CHANGED_AT, COMMIT, OP, PERIOD, RECEIV
 from erstwhile.errors import BackupError
 from erstwhile.functions.logic import holds
 from erstwhile.functions.time import instant, is_closed
-from erstwhile.operators.feed import apply_changes
+from erstwhile.operators.feed import apply_changes, deletions
 from erstwhile.operators.joins import splittable_join
 from erstwhile.operators.rows import union_all
 from erstwhile.plans.rules import CLOSED, LOG, MISSING, OK
@@ -98,7 +98,7 @@ class OpenCopy:
         barriers = barriers.agg(F.min(CHANGED_AT).alias("_barrier"))
         changes = checkpoint(splittable_join(changes, barriers, table.key, "left"))
         must_wait = holds(F.col(CHANGED_AT) >= F.col("_barrier"))
-        table, _ = apply_changes(table, changes.where(~must_wait), as_given=True)
+        table = _rolled_forward(table, changes.where(~must_wait))
         pending = changes.where(must_wait).drop("_barrier")
         self.store.save(table, {"position": position.name}, **{PENDING: pending})
 
@@ -109,7 +109,7 @@ class OpenCopy:
         table, reports = self.store.load(), {}
         if PENDING in self.store.datasets:
             pending = self.store.read(PENDING)
-            table, _ = apply_changes(table, pending.where("is_committed"), as_given=True)
+            table = _rolled_forward(table, pending.where("is_committed"))
             lost = pending.where("NOT is_committed").groupBy(_transaction())
             lost = lost.agg(F.count("*").alias("changes")).select(f"{_TRANSACTION}.*", "changes")
             reports = {PENDING: self.store.dataset(PENDING).emptied(), ROLLED_BACK: lost}
@@ -128,6 +128,11 @@ class OpenCopy:
         return joined.withColumn("is_committed", is_committed).drop(_TRANSACTION, "_ends")
 
 
+def _rolled_forward(table: VersionedTable, changes: DataFrame) -> VersionedTable:
+    """Logged changes are never late, so history need not be searched for deleted keys."""
+    return apply_changes(table, changes, deletions(changes, table.key).limit(0), as_given=True)[0]
+
+
 def _transaction() -> Column:
     alone = F.when(F.col(TXN_ID).isNull(), F.col(CHANGE_SEQ))
     return F.struct(TXN_ID, alone.alias(CHANGE_SEQ)).alias(_TRANSACTION)

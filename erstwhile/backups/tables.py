@@ -3,26 +3,32 @@
 Every export holds versions with their ``is_current`` and a number of ``copies``. In a diff or log
 that is how many copies were added, or if negative removed, so a purge is a change like any other
 and history needs no key.
+
+Stored partitions never change, and each export notes those that history had. A diff or log of a
+saved table therefore compares only current rows, new partitions and years that were rewritten.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erstwhile.backups.chain import Export, ExportChain
-from erstwhile.backups.fingerprints import Fingerprint, fingerprint, fingerprint_errors, key_errors
-from erstwhile.columns import IS_CURRENT
+from erstwhile.backups.fingerprints import Fingerprint, fingerprint_errors, key_errors
+from erstwhile.columns import IS_CURRENT, VALID_TO
 from erstwhile.errors import BackupError
+from erstwhile.functions.checksums import checksum, row_crc
 from erstwhile.operators.consistency import period_violations
 from erstwhile.operators.joins import splittable_join
-from erstwhile.operators.rows import union_all
+from erstwhile.operators.rows import union_all, union_labelled
 from erstwhile.plans.rules import DIFF, FULL, LOG
-from erstwhile.sources.dataset import Dataset
+from erstwhile.sources.dataset import Dataset, Folder
+from erstwhile.sources.workspace import checkpoint
 from erstwhile.spec import TableSpec
 from erstwhile.table import VersionedTable
 
@@ -31,6 +37,7 @@ COPIES = "_copies"
 # In a log: the position of the export after which the change happened.
 _AFTER = "_after"
 _VERSION = "_version"
+_PARTITIONS = "history_partitions"
 
 
 class TableExports(ExportChain):
@@ -58,8 +65,8 @@ class TableBackups(TableExports):
         if name in self.exports:
             return self.exports[name]
         base = self.diff_base()
-        changes = _difference(self.read(base.name), table.versions())
-        return self._export(name, DIFF, changes, at, False, base, **_described(table))
+        changes = checkpoint(self._changes_since(base, table))
+        return self._export(name, DIFF, changes, at, False, base, **_after(base, changes, table))
 
     def take_log(
         self, name: str, table: VersionedTable, at: datetime, copy_only: bool = False
@@ -68,12 +75,11 @@ class TableBackups(TableExports):
         if name in self.exports:
             return self.exports[name]
         entries = self._log_entries()
-        states = [*map(self._versions_at, entries), table.versions()]
-        changes = union_all(
-            _difference(old, new).withColumn(_AFTER, F.lit(entry.to_seq))
-            for entry, old, new in zip(entries, states, states[1:])
-        )
-        return self._export(name, LOG, changes, at, copy_only, entries[0], **_described(table))
+        steps = [*map(self._changes_between, entries, entries[1:])]
+        steps.append(self._changes_since(entries[-1], table))
+        changes = checkpoint(union_labelled(_AFTER, {e.to_seq: s for e, s in zip(entries, steps)}))
+        notes = _after(entries[0], changes, table)
+        return self._export(name, LOG, changes, at, copy_only, entries[0], **notes)
 
     def restore(self, applied: Sequence[Export]) -> VersionedTable:
         """The table after the applied exports of a plan, declared as it was at the last."""
@@ -81,10 +87,27 @@ class TableBackups(TableExports):
 
     def restore_errors(self, table: VersionedTable, applied: Sequence[Export]) -> DataFrame:
         """``table_errors``, and any difference in count or checksum from the table backed up."""
-        last = applied[-1]
-        expected = Fingerprint(*last.notes.get("fingerprint", (last.row_count, last.checksum)))
+        expected = _fingerprint_at(applied[-1])
         return table_errors(table).union(fingerprint_errors(table.versions(), expected))
 
+    def _changes_since(self, export: Export, table: VersionedTable) -> DataFrame:
+        old, known = self._versions_at(export), export.notes[_PARTITIONS]
+        if known is None:
+            return _difference(old, table.versions())
+        parts = _partitions(table.history_data)
+        rewritten = {_year(name) for name in set(known) - {part.write for part in parts}}
+        unchanged = {name for name in known if _year(name) not in rewritten}
+        others = tuple(part for part in parts if part.write not in unchanged)
+        new = replace(table, history_data=replace(table.history_data, folders=others)).versions()
+        return _difference(old.where(_current_or_ended_in(rewritten)), new)
+
+    def _changes_between(self, earlier: Export, later: Export) -> DataFrame:
+        old, new = (export.notes[_PARTITIONS] for export in (earlier, later))
+        compared = F.lit(True)
+        if old is not None and new is not None:
+            compared = _current_or_ended_in({_year(name) for name in set(old) ^ set(new)})
+        return _difference(*(self._versions_at(e).where(compared) for e in (earlier, later)))
+
     def _versions_at(self, export: Export) -> DataFrame:
         """The state at an export, by way of the exports on which it builds."""
         by_position = {other.to_seq: other for other in self.exports.values()}
@@ -122,11 +145,34 @@ def table_errors(table: VersionedTable) -> DataFrame:
 
 
 def _declared(table: VersionedTable) -> dict[str, Any]:
-    return {"spec": table.spec.to_dict(), "versioned": table.versioned}
+    history = table.history_data
+    is_stored = history.unsaved is None and all(folder.grain for folder in history.folders)
+    partitions = [part.write for part in _partitions(history)] if is_stored else None
+    return {"spec": table.spec.to_dict(), "versioned": table.versioned, _PARTITIONS: partitions}
+
+
+def _after(export: Export, changes: DataFrame, table: VersionedTable) -> dict[str, Any]:
+    """The notes on a table that differs by ``changes`` from what it was at an export."""
+    crc = row_crc(table.versions().schema) * F.col(COPIES)
+    growth = changes.agg(F.coalesce(F.sum(COPIES), F.lit(0)), checksum(crc)).first()
+    figures = [before + int(more) for before, more in zip(_fingerprint_at(export), growth)]
+    return {**_declared(table), "fingerprint": figures}
+
+
+def _fingerprint_at(export: Export) -> Fingerprint:
+    return Fingerprint(*export.notes.get("fingerprint", (export.row_count, export.checksum)))
+
+
+def _partitions(history: Dataset) -> list[Folder]:
+    return [part for folder in history.folders for part in folder.partitions(history.spark)]
+
+
+def _year(partition: str) -> int:
+    return int(partition.rpartition("=")[2][:4])
 
 
-def _described(table: VersionedTable) -> dict[str, Any]:
-    return {**_declared(table), "fingerprint": fingerprint(table.versions())}
+def _current_or_ended_in(years: set[int]) -> Column:
+    return F.col(IS_CURRENT) | F.year(VALID_TO).isin(sorted(years))
 
 
 def _table(versions: DataFrame, export: Export) -> VersionedTable:

@@ -78,22 +78,24 @@ def versioned_backup_restore(
 ) -> DataFrame:
     """Back up people through an update, a purge and a delete, and restore them three ways.
 
-    Each restored table is stored under its plan's name. Returns the versions of all three.
+    The living table is stored as ``people``, and each restored one under its plan's name. Returns
+    the versions of all three.
     """
     output_dir = output_folder(spark, output_dir)
     backups = TableBackups(spark, backup_dir or f"{output_dir}/backups")
-    table = writes.unguarded(read_versioned(spark, data_dir, "people"))
+    store = TableStore(spark, f"{output_dir}/people")
+    table = store.save(read_versioned(spark, data_dir, "people"))
     backups.take_full("full", table, at)
 
-    is_external = F.col("is_external_logon_provider")
-    table = writes.update_where(table, {"is_permitted_to_logon": False}, is_external, at)
+    barred, is_external = {"is_permitted_to_logon": False}, F.col("is_external_logon_provider")
+    table = writes.update_where(writes.unguarded(table), barred, is_external, at)
     is_old = F.col(VALID_TO) < shift(at, -5, "YEAR")
-    table = switch_on(purge_history(switch_off(table), is_old), check=False)
+    table = store.save(switch_on(purge_history(switch_off(table), is_old), check=False))
     backups.take_log("log1", table, at)
     backups.take_diff("diff", table, at)
 
-    next_day = at + timedelta(days=1)
-    table = writes.delete_where(table, F.col("is_salesperson"), next_day)
+    next_day, sells = at + timedelta(days=1), F.col("is_salesperson")
+    table = store.save(writes.delete_where(writes.unguarded(table), sells, next_day))
     backups.take_log("log2", table, next_day)
 
     restores = [

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from erstwhile.columns import CHANGE_SEQ, CHANGED_AT, DELETE, OP, PERIOD, VALID_FROM, VALID_TO
 from erstwhile.operators import feed
-from erstwhile.operators.joins import salted_join
+from erstwhile.operators.joins import salted_join, splittable_join
 from erstwhile.operators.ordering import Ordered, lowest
 from erstwhile.operators.rows import union_all
-from erstwhile.sources.workspace import checkpoint
+from erstwhile.sources.workspace import checkpoint, materialize
 from erstwhile.table import VersionedTable
 
 ORIGIN = "origin"
@@ -38,8 +38,9 @@ def spliced_history(table: VersionedTable, late: DataFrame) -> DataFrame:
     table.require_versioning("edit history", on=False)
     key = table.key
     change = F.struct(OP, *table.data_columns).alias("_change")
-    bounds = table.versions().select(*key, F.explode(F.array(*PERIOD)).alias(CHANGED_AT))
-    instants = union_all([bounds, late.select(*key, CHANGED_AT, CHANGE_SEQ, change)])
+    concerned = splittable_join(table.versions(), late.select(*key).distinct(), key, "left_semi")
+    bounds = concerned.select(*key, F.explode(F.array(*PERIOD)).alias(CHANGED_AT))
+    instants = materialize(union_all([bounds, late.select(*key, CHANGED_AT, CHANGE_SEQ, change)]))
     late_at = F.when(F.col("_change").isNotNull(), F.col(CHANGED_AT))
     timeline = checkpoint(
         Ordered.grouped(instants, key, [CHANGED_AT], _change=F.max_by("_change", CHANGE_SEQ))

@@ -12,16 +12,16 @@ from erstwhile.columns import CHANGE_SEQ, CHANGED_AT, DELETE, OP
 from erstwhile.functions.time import MICROS_PER_MINUTE, floor_to, micros
 from erstwhile.operators.feed import usable_changes
 from erstwhile.operators.joins import splittable_join
-from erstwhile.operators.rows import latest_per_key
+from erstwhile.operators.rows import latest_per_key, union_all
 from erstwhile.sources.dataset import Layout
 from erstwhile.sources.store import Store
-from erstwhile.sources.workspace import materialize
 from erstwhile.streaming.sink import StoreSink
 
 ALARMS = "alarms"
 SEEN = "seen"
 TALLIES = "tallies"
 
+_TALLY_SCHEMA = "minute bigint, count bigint, added bigint"
 _ALARM_SCHEMA = """
     minute_start timestamp_ntz, changed_keys bigint, change_count bigint, delete_count bigint,
     first_change_at timestamp_ntz
@@ -32,8 +32,8 @@ class MassChangeAlarmSink(StoreSink):
     """Keeps ``alarms``: the minutes in which at least ``min_keys`` distinct keys were written.
 
     Counts are exact however late a change or its repeat arrives, yet a quiet minute costs almost
-    nothing. A batch adds a few columns of its rows to ``seen`` and its rows per minute to
-    ``tallies``. Only a minute that the batch touches, and whose tally is high enough for an
+    nothing. A batch adds a few columns of its rows to ``seen``, and ``tallies`` keeps one count
+    per minute. Only a minute that the batch touches, and whose tally is high enough for an
     alarm, is then counted exactly from what has been seen.
     """
 
@@ -41,7 +41,7 @@ class MassChangeAlarmSink(StoreSink):
         super().__init__(store)
         self._key, self._min_keys = key, min_keys
         if not store.release:
-            store.publish({ALARMS: self._blank(_ALARM_SCHEMA)})
+            store.publish({ALARMS: self._blank(_ALARM_SCHEMA), TALLIES: self._blank(_TALLY_SCHEMA)})
 
     def transform(self, stream: DataFrame) -> DataFrame:
         minute = micros(floor_to(CHANGED_AT, MICROS_PER_MINUTE)).alias("minute")
@@ -50,14 +50,14 @@ class MassChangeAlarmSink(StoreSink):
 
     def absorb(self, batch: DataFrame, progress: Mapping[str, Any]) -> None:
         store = self.store
-        tallies = store.extended(TALLIES, batch.groupBy("minute").count())
-        outputs = store.write_all(
-            {SEEN: store.extended(SEEN, batch), TALLIES: tallies},
-            {SEEN: Layout(f"{store.path}/{SEEN}", sort_by=("minute",))},
-        )
-        totals = outputs[TALLIES].rows.groupBy("minute").agg(F.sum("count").alias("count"))
-        busy = totals.where(F.col("count") >= self._min_keys)
-        busy = materialize(busy.join(outputs[TALLIES].newest(), "minute", "left_semi"))
+        seen = store.extended(SEEN, batch)
+        outputs = {SEEN: store.write(SEEN, seen, Layout(f"{store.path}/{SEEN}", ("minute",)))}
+        counts = [outputs[SEEN].newest().select("minute", F.lit(1).alias("added"))]
+        counts.append(store.read(TALLIES).drop("added"))
+        count = F.sum(F.coalesce("added", "count")).alias("count")
+        tallies = union_all(counts).groupBy("minute").agg(count, F.count("added").alias("added"))
+        outputs[TALLIES] = store.write(TALLIES, tallies)
+        busy = outputs[TALLIES].rows.where("added > 0").where(F.col("count") >= self._min_keys)
         first, last = busy.agg(F.min("minute"), F.max("minute")).first()
         if first is not None:
             in_range = outputs[SEEN].rows.where(F.col("minute").between(first, last))

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erstwhile.columns import CHANGE_SEQ, IS_CURRENT, REASON, RECEIVED_AT
+from erstwhile.columns import CHANGE_SEQ, CHANGED_AT, IS_CURRENT, REASON, RECEIVED_AT
 from erstwhile.errors import ArrivalOrderError
 from erstwhile.functions.logic import first_label
 from erstwhile.functions.time import first_day
@@ -35,6 +35,7 @@ OUT_OF_ORDER = "out_of_order"
 _LAST_SEQ = "last_change_seq"
 _LAST_MONTH = "last_month"
 _MONTH = "load_month"
+_MAX_DELETION_FOLDERS = 16
 _COUNTED = ("accepted", "late", "unusable", "current", "history")
 
 
@@ -140,10 +141,10 @@ def finished_loads(store: TableStore) -> DataFrame:
 
 
 def _side_outputs(store: TableStore, decided: DataFrame, key: list[str]) -> dict[str, Dataset]:
-    return {
-        REJECTS: store.extended(REJECTS, refused(decided)),
-        DELETIONS: store.extended(DELETIONS, feed.deletions(passed(decided), key)),
-    }
+    deleted = store.extended(DELETIONS, feed.deletions(passed(decided), key))
+    if len(deleted.folders) >= _MAX_DELETION_FOLDERS:
+        deleted = Dataset.of(deleted.rows.groupBy(*key).agg(F.max(CHANGED_AT).alias(CHANGED_AT)))
+    return {REJECTS: store.extended(REJECTS, refused(decided)), DELETIONS: deleted}
 
 
 def _load_report(month: date, decided: DataFrame, table: VersionedTable) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -84,6 +85,14 @@ def parts(table):
     return tuple(sorted(part, key=lambda row: (row[0], row[2:])) for part in (current, history))
 
 
+def garble(folder):
+    """Overwrite the data files with made-up bytes, so that any read of them fails."""
+    files = list(Path(folder).rglob("*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(b"garbled")
+
+
 def executed_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 

@@ -1,7 +1,6 @@
 """Saving, publishing and loading."""
 
 import shutil
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -14,7 +13,7 @@ from erstwhile.operators.maintenance import apply_retention
 from erstwhile.operators.versioning import switch_off
 from erstwhile.operators.views import register_views
 from erstwhile.sources.workspace import materialize, output_folder, shared_folder
-from tests.support import bag, day, final_plan, item_table, parts
+from tests.support import bag, day, final_plan, garble, item_table, parts
 
 CURRENT = [(1, "c", 800)]
 HISTORY = [(1, "a", 1, 2), (1, "b", 2, 800)]
@@ -27,14 +26,6 @@ def store(spark, tmp_path):
     return saved
 
 
-def garble(folder):
-    """Overwrite the data files with made-up bytes, so that any read of them fails."""
-    files = list(Path(folder).rglob("*.parquet"))
-    assert files
-    for file in files:
-        file.write_bytes(b"garbled")
-
-
 def test_a_table_comes_back_with_its_declaration(spark, tmp_path):
     table = item_table(
         spark,

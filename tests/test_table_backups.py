@@ -1,5 +1,7 @@
 """Backing up a versioned table as one unit, and restores that stay open."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from erstwhile.errors import BackupError
 from erstwhile.operators import evolution, reads, writes
 from erstwhile.operators.maintenance import purge_history
 from erstwhile.operators.versioning import switch_off
-from tests.support import bag, day, item_changes, item_table, parts
+from tests.support import bag, day, garble, item_changes, item_table, parts
 
 CURRENT = [(1, "b", 3), (2, None, 1)]
 HISTORY = [(1, "a", 1, 3), (3, "twice", 1, 2), (3, "twice", 1, 2)]
@@ -57,6 +59,23 @@ def test_a_diff_holds_only_changes_and_a_wrong_restore_is_noticed(backups, state
         backups.take_diff("other", evolution.drop_column(states[0], "name"), day(9))
 
 
+def test_a_log_of_a_saved_table_reads_no_history_that_has_not_changed(spark, tmp_path):
+    store, chain = TableStore(spark, str(tmp_path)), TableBackups(spark, None)
+    history = [(1, "a", 1, 3), (3, "gone", 1, 400), (4, "kept", 1, 401)]
+    chain.take_full("full", store.save(item_table(spark, CURRENT, history)), day(402))
+    garble(next(tmp_path.glob("history/*/end_partition=2020-01-01")))
+    table = store.save(writes.delete_where(store.load(), F.col("id") == 2, day(403)))
+    chain.take_diff("diff", table, day(404))
+    kept, recent = table.history_data.divided(lambda rows: rows, earliest=day(400))
+    table = store.save(replace(table, history_data=kept.append(recent.rows.where("id != 3"))))
+    assert chain.take_log("log", table, day(405)).row_count == 3
+
+    for steps in (["full", "log"], ["full", "diff", "log"]):
+        restored = chain.restore(applied := chain.plan(steps).applied)
+        assert parts(restored) == (CURRENT[:1], [history[0], (2, None, 1, 403), history[2]])
+        assert chain.restore_errors(restored, applied).isEmpty()
+
+
 def test_the_command_line_backs_up_and_restores_any_stored_table(spark, states, tmp_path):
     table, saved, restored = (str(tmp_path / name) for name in ("table", "saved", "restored"))
     for state, kind in zip(states, ("full", "log")):
