@@ -54,6 +54,9 @@ DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
 BLOCK_WORDS = 14_000_000
 _DISTINCT_WORD_COST = 16
 
+# A block's id is its input partition followed by this many bits of its number there.
+_BLOCK_BITS = 32
+
 _REMEMBERED_WORDS = 1 << 20
 _VALUES_AT_ONCE = 1 << 16
 
@@ -63,6 +66,7 @@ _EXPLODED = """
     shards array<binary>, shard int, lengths array<binary>, words binary
 """
 _ANSWERS = "block bigint, shard int, lengths array<binary>, ids array<binary>"
+_ENCODED = "doc_id bigint, token_ids array<int>"
 _PACKED = pa.list_(pa.binary())
 _EXPLODED_FIELDS = pa.schema(
     {
@@ -96,6 +100,11 @@ class Vocabulary:
         lines = (line.split() for line in file.read_bytes().splitlines() if line)
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
+    def token_bytes(self) -> pa.Array:
+        """The token of every id, with null for an unused id and for one past the last."""
+        by_id = {rank: token for token, rank in self.ranks.items()}
+        return pa.array(map(by_id.get, range(max(by_id) + 2)), pa.binary())
+
     def encode_word(self, word: bytes) -> list[int]:
         """Merge the neighbours of lowest rank, leftmost first, until no pair is a token."""
         rank_of, size = self.ranks.get, len(word)
@@ -129,18 +138,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_words: int = BLOCK_WOR
     repeated ids are carried along, a repeated row is returned as often as it occurs, and other
     columns are ignored. An empty table gives an empty one.
     """
-    spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), text_bytes())
-    # As many shards as input partitions give each about one partition's worth of words.
-    shards = max(texts.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-    exploded = stage(_explode(texts, vocabulary.pattern, shards, block_words))
-    is_words = F.col("shard").isNotNull()
-    words = exploded.where(is_words).select("block", "shard", "lengths", "words")
-    answers = _encode_distinct(words.repartitionById(shards, "shard"), vocabulary)
-    blocks = exploded.where(~is_words).drop("shard", "lengths", "words")
-    joined = blocks.unionByName(answers, allowMissingColumns=True).repartition("block")
-    joined = joined.sortWithinPartitions("block", F.asc_nulls_first("shard"))
-    return map_batches(joined, _reassemble, "doc_id bigint, token_ids array<int>")
+    return map_batches(_answered_blocks(docs, vocabulary, block_words), _reassemble, _ENCODED)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -149,28 +147,55 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     The table of token bytes is no larger than the vocabulary, so it is broadcast and joined to
     the ids where they lie. A null list, or one with a null or unknown id, decodes to null.
     """
-    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    unknown = max(by_id) + 1
-    table = share(rows.sparkSession, pa.array(map(by_id.get, range(unknown + 1)), pa.binary()))
-
-    def joined(lists: pa.Array) -> pa.Array:
-        offsets, ids = from_lists(lists)
-        ids = np.where((ids >= 0) & (ids < unknown), ids, unknown).astype(np.int32)
-        tokens = table.value.take(ids)
-        spelt = Texts.of(tokens)
-        missing = row_sums(tokens.is_null().to_numpy(zero_copy_only=False), offsets) > 0
-        missing |= lists.is_null().to_numpy(zero_copy_only=False)
-        texts = Texts(spelt.data, spelt.offsets[offsets]).to_arrow()
-        return texts.take(pa.array(np.arange(len(lists)), mask=missing))
+    table = share(rows.sparkSession, vocabulary.token_bytes())
 
     @F.arrow_udf("binary")
     def decoded(lists: pa.Array) -> pa.Array:
         parts = slabs(from_lists(lists)[0], _VALUES_AT_ONCE)
-        return pa.concat_arrays([joined(lists[low:high]) for low, high in parts])
+        return pa.concat_arrays([_join_bytes(lists[low:high], table.value) for low, high in parts])
 
     return rows.withColumn("decoded", decoded("token_ids"))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``decode`` after ``encode``, with one Python worker per task where those would take two."""
+    table = share(docs.sparkSession, vocabulary.token_bytes())
+
+    def reassemble_and_decode(batches: Batches) -> Batches:
+        for encoded in _reassemble(batches):
+            yield encoded.append_column("decoded", _join_bytes(encoded["token_ids"], table.value))
+
+    blocks = _answered_blocks(docs, vocabulary, BLOCK_WORDS)
+    return map_batches(blocks, reassemble_and_decode, f"{_ENCODED}, decoded binary")
+
+
+def _join_bytes(lists: pa.Array, token_bytes: pa.Array) -> pa.Array:
+    offsets, ids = from_lists(lists)
+    unknown = len(token_bytes) - 1
+    tokens = token_bytes.take(np.where((ids >= 0) & (ids < unknown), ids, unknown).astype(np.int32))
+    spelt = Texts.of(tokens)
+    missing = row_sums(tokens.is_null().to_numpy(zero_copy_only=False), offsets) > 0
+    missing |= lists.is_null().to_numpy(zero_copy_only=False)
+    texts = Texts(spelt.data, spelt.offsets[offsets]).to_arrow()
+    return texts.take(pa.array(np.arange(len(lists)), mask=missing))
+
+
+def _answered_blocks(docs: DataFrame, vocabulary: Vocabulary, block_words: int) -> DataFrame:
+    """The positions of each block, followed by the ids of its words from each shard in turn."""
+    spark = docs.sparkSession
+    texts = docs.select(F.col("doc_id").cast("long"), text_bytes())
+    # As many shards as input partitions give each about one partition's worth of words.
+    shards = max(texts.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    exploded = stage(_explode(texts, vocabulary.pattern, shards, block_words))
+    is_words = F.col("shard").isNotNull()
+    words = exploded.where(is_words).select("block", "shard", "lengths", "words")
+    answers = _encode_distinct(words.repartitionById(shards, "shard"), vocabulary)
+    blocks = exploded.where(~is_words).drop("shard", "lengths", "words")
+    joined = blocks.unionByName(answers, allowMissingColumns=True)
+    joined = joined.repartitionById(shards, F.shiftright("block", _BLOCK_BITS).cast("int"))
+    return joined.sortWithinPartitions("block", F.asc_nulls_first("shard"))
+
+
 def _explode(texts: DataFrame, pattern: str, shards: int, block_words: int) -> DataFrame:
     def explode_words(batches: Batches) -> Batches:
         split = partial(regex.compile(pattern).findall, concurrent=False)
@@ -179,7 +204,7 @@ def _explode(texts: DataFrame, pattern: str, shards: int, block_words: int) -> D
             for batch in batches
             for doc_id, text in zip(batch["doc_id"].to_pylist(), Texts.of(batch["text"]))
         )
-        for block in count(TaskContext.get().partitionId() << 32):
+        for block in count(TaskContext.get().partitionId() << _BLOCK_BITS):
             rows = [{"block": block, **row} for row in _next_block(docs, shards, block_words)]
             if not rows:
                 return

@@ -122,10 +122,9 @@ def token_round_trip(
     spark: SparkSession, data_dir: str, ranks_file: str | None = None
 ) -> DataFrame:
     """Encode each document with a byte-level BPE vocabulary, and decode the ids again."""
-    vocabulary = bpe.Vocabulary.load(ranks_file)
-    encoded = bpe.encode(read(spark, data_dir, "documents"), vocabulary)
+    docs = read(spark, data_dir, "documents")
     in_digits = F.concat_ws(" ", F.col("token_ids").cast("array<string>"))
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(docs, bpe.Vocabulary.load(ranks_file)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(in_digits, 256).alias("ids_sha256"),

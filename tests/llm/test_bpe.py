@@ -28,7 +28,7 @@ def test_texts_in_many_blocks_are_encoded_and_decoded(spark, vocabulary, tokeniz
 
 
 def test_odd_rows(spark, vocabulary, tokenize):
-    decoded = bpe.decode(bpe.encode(odd_documents(spark), vocabulary), vocabulary)
+    decoded = bpe.round_trip(odd_documents(spark), vocabulary)
     rows = [(doc_id, text or "") for doc_id, text in ODD_ROWS]
     assert bag(decoded) == bag((n, tokenize(t), t.encode()) for n, t in rows)
 
