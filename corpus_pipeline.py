@@ -29,30 +29,44 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Keep the documents that are more likely than not in one of the corpus's languages.
 
     The model learns from the rows that have a ``lang``. Null, empty and letterless texts go. If no
-    row has a ``lang``, there is nothing to judge by and all other texts stay.
+    row has a ``lang``, there is nothing to judge by and all other texts stay. Repeated rows share
+    their fate, and a text that ties between two languages stays.
     """
     return LanguageIdentifier.fit(docs).keep_identified(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of every group of similar lines, and the documents that still have a line."""
+    """Keep the first of every group of similar lines, and the documents that still have a line.
+
+    Null, empty and blank texts go. First means by ``doc_id``, null before all, then by position.
+    Repeated rows are one document and all stay. ``n_chars`` follows the new text.
+    """
     return drop_repeated_lines(docs, length_column="n_chars")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of every group of near copies or repeated rows: that of the smallest id."""
+    """Keep one row of every group of near copies or repeated rows: that of the smallest id.
+
+    Null, empty and blank texts are one group. A null id loses to any other, and rows that tie in
+    their id are told apart by a hash of the text.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold no passage of the benchmark in the data folder."""
+    """Keep the documents that hold no passage of the benchmark in the data folder.
+
+    Null and empty texts stay, ids play no part, and repeated rows share their fate.
+    """
     return drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``token_ids`` and ``n_tokens`` of each row, and the bytes that they decode to."""
-    vocabulary = bpe.Vocabulary.load()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    """``doc_id``, ``token_ids`` and ``n_tokens`` of each row, and its decoded ``n_bytes``.
+
+    A null or empty text has no tokens. Null ids and repeated rows are kept; other columns are not.
+    """
+    decoded = bpe.round_trip(docs, bpe.Vocabulary.load())
     sizes = "bigint(size(token_ids)) AS n_tokens", "bigint(length(decoded)) AS n_bytes"
     return decoded.selectExpr("doc_id", "token_ids", *sizes)
 
