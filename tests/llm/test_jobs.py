@@ -15,7 +15,7 @@ import corpus_pipeline
 from erstwhile.llm import bpe, jobs
 from erstwhile.llm.license_templates import NOTICES
 from tests.llm import plain
-from tests.llm.corpus import bag, documents, edited, odd_documents, prose
+from tests.llm.corpus import ODD_ROWS, bag, documents, edited, odd_documents, prose
 
 
 def table(folder, name, *columns):
@@ -153,6 +153,22 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("language_id", [4, 6, 7, 7, 8, 8, None, -9]),
+        ("line_dedup", [4, 5, 6, 7, 7, 8, 8, None, -9]),
+        ("simhash_near_dedup", [1, 4, 5, 6, 7, 8, 8, None, -9]),
+        ("benchmark_decontamination", [doc_id for doc_id, _ in ODD_ROWS]),
+        ("byte_level_bpe", [doc_id for doc_id, _ in ODD_ROWS]),
+    ],
+)
+def test_each_stage_takes_odd_rows(spark, sample_dir, name, kept):
+    docs = odd_documents(spark).withColumn("lang", F.lit(None).cast("string"))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, sample_dir).collect()
+    assert bag((row.doc_id,) for row in result) == bag((doc_id,) for doc_id in kept)
+
+
 def test_the_pipeline_on_an_empty_table(spark, tmp_path):
     write_inputs(spark, tmp_path, documents(spark, []).withColumn("lang", F.lit("aa")), "item")
     assert bag(corpus_pipeline.run(spark, str(tmp_path))) == []

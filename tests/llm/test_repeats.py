@@ -75,3 +75,8 @@ def test_odd_rows(spark):
 
 def test_an_empty_table(spark):
     assert bag(remove_repeats(documents(spark, []))) == []
+
+
+def test_a_table_of_texts_that_are_all_too_short(spark):
+    rows = list(enumerate(["x" * 399] * 3))
+    assert_as_brute_force(documents(spark, rows).coalesce(1), rows, 400)
