@@ -2,5 +2,5 @@
 
 With an ``inbox``, a job takes the files that have arrived there since its last run, at most
 ``batch_bytes`` at a time. Without one, it catches up on the stored table in the data folder, in
-``deliveries`` batches or more, and is stopped and restarted between them.
+``deliveries`` batches or more. Either way it carries on where a stopped run left off.
 """

@@ -11,10 +11,10 @@ from erstwhile.jobs.registry import job
 from erstwhile.operators.rows import union_all
 from erstwhile.sources.store import Store
 from erstwhile.sources.table_store import TableStore
-from erstwhile.sources.tables import EMPLOYEE, read_table, read_versioned
+from erstwhile.sources.tables import EMPLOYEE, read_table, read_versioned, schema_of, table_path
 from erstwhile.sources.workspace import output_folder
 from erstwhile.streaming.alarms import ALARMS, MassChangeAlarmSink
-from erstwhile.streaming.backfill import BATCH_BYTES, catch_up
+from erstwhile.streaming.backfill import BATCH_BYTES, catch_up, catch_up_in_order
 from erstwhile.streaming.replica import ReplicaSink
 from erstwhile.streaming.validation import CHANGE_LOG, QUARANTINE, ValidationSink
 from erstwhile.streaming.versioning import VersioningSink, seed_table
@@ -42,7 +42,7 @@ def stream_versioning(
         store = TableStore(spark, path)
         return VersioningSink(store, as_given=True, reject_disorder=reject_disorder)
 
-    sink = catch_up(open_sink, changes, inbox, batch_bytes, deliveries, in_order_of=CHANGE_SEQ)
+    sink = catch_up_in_order(open_sink, changes, CHANGE_SEQ, inbox, batch_bytes, deliveries)
     return listing(sink.store.load())
 
 
@@ -58,12 +58,12 @@ def stream_current_replica(
     """Keep a copy of the current employees up to date from changes that arrive in any order."""
     path = output_folder(spark, output_dir)
     table = read_versioned(spark, data_dir, "employee")
-    changes = read_table(spark, data_dir, "employee_changes")
+    feed, schema = table_path(data_dir, "employee_changes"), schema_of("employee_changes")
 
     def open_sink() -> ReplicaSink:
         return ReplicaSink(Store(spark, path), table)
 
-    sink = catch_up(open_sink, changes, inbox, batch_bytes, deliveries)
+    sink = catch_up(open_sink, feed, schema, inbox, batch_bytes, deliveries)
     return sink.copy.rows().withColumnRenamed(CHANGED_AT, "updated_at")
 
 
@@ -82,12 +82,12 @@ def stream_feed_validation(
     The first run fixes ``state_partitions`` for good; allow one per hundred million changes.
     """
     path = output_folder(spark, output_dir)
-    changes = read_table(spark, data_dir, "employee_changes")
+    feed, schema = table_path(data_dir, "employee_changes"), schema_of("employee_changes")
 
     def open_sink() -> ValidationSink:
-        return ValidationSink(Store(spark, path), EMPLOYEE, changes.schema, state_partitions)
+        return ValidationSink(Store(spark, path), EMPLOYEE, schema, state_partitions)
 
-    store = catch_up(open_sink, changes, inbox, batch_bytes, deliveries).store
+    store = catch_up(open_sink, feed, schema, inbox, batch_bytes, deliveries).store
     landed = union_all([store.read(CHANGE_LOG), store.read(QUARANTINE)])
     verdict = F.coalesce(REASON, F.lit("accepted")).alias("verdict")
     return landed.select(CHANGE_SEQ, *EMPLOYEE.key, OP, verdict)
@@ -105,10 +105,10 @@ def stream_mass_change_alarm(
 ) -> DataFrame:
     """Raise an alarm for each minute in which an unusual share of the employees is written."""
     path = output_folder(spark, output_dir)
-    changes = read_table(spark, data_dir, "employee_changes")
+    feed, schema = table_path(data_dir, "employee_changes"), schema_of("employee_changes")
     min_keys = (read_versioned(spark, data_dir, "employee").current.count() + one_in - 1) // one_in
 
     def open_sink() -> MassChangeAlarmSink:
         return MassChangeAlarmSink(Store(spark, path), EMPLOYEE.key, min_keys)
 
-    return catch_up(open_sink, changes, inbox, batch_bytes, deliveries).store.read(ALARMS)
+    return catch_up(open_sink, feed, schema, inbox, batch_bytes, deliveries).store.read(ALARMS)

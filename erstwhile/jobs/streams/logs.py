@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from erstwhile.jobs.common import backup_store
 from erstwhile.jobs.registry import job
 from erstwhile.sources.store import Store
+from erstwhile.sources.tables import table_path
 from erstwhile.sources.workspace import output_folder
-from erstwhile.streaming.backfill import BATCH_BYTES, catch_up
+from erstwhile.streaming.backfill import BATCH_BYTES, catch_up, catch_up_in_order
 from erstwhile.streaming.log_shipping import CommittedChangesSink, StandbySink, shipped_logs
 
 
@@ -28,7 +29,8 @@ def stream_committed_changes(
     def open_sink() -> CommittedChangesSink:
         return CommittedChangesSink(Store(spark, path), manifest)
 
-    return catch_up(open_sink, records, inbox, batch_bytes, deliveries).changes()
+    stored = table_path(data_dir, "backup_rows")
+    return catch_up(open_sink, stored, records.schema, inbox, batch_bytes, deliveries).changes()
 
 
 @job
@@ -48,4 +50,4 @@ def stream_log_replay(
         return StandbySink(Store(spark, path), manifest, records)
 
     logs = shipped_logs(manifest, records)
-    return catch_up(open_sink, logs, inbox, batch_bytes, deliveries, "to_seq").recovered()
+    return catch_up_in_order(open_sink, logs, "to_seq", inbox, batch_bytes, deliveries).recovered()

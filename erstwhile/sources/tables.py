@@ -99,9 +99,13 @@ def schema_of(name: str) -> StructType:
     return StructType.fromDDL(DECLARATIONS[name])
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
-    return spark.read.schema(schema_of(name)).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(schema_of(name)).parquet(table_path(data_dir, name))
 
 
 def read_versioned(spark: SparkSession, data_dir: str, name: str) -> VersionedTable:
@@ -112,7 +116,7 @@ def read_versioned(spark: SparkSession, data_dir: str, name: str) -> VersionedTa
     history_name, spec = VERSIONED_PAIRS[name]
     root = Files(spark, data_dir).root
     current, history = (
-        Dataset(spark, schema_of(part), (Folder(f"{root}/{part}.parquet"),))
+        Dataset(spark, schema_of(part), (Folder(table_path(root, part)),))
         for part in (name, history_name)
     )
     return VersionedTable(spec, current, history)
@@ -122,7 +126,7 @@ def read_undeclared_pair(spark: SparkSession, data_dir: str, name: str) -> Versi
     """Open a pair, versioning off, with the schemas found in its files; they must be equal."""
     history_name, spec = VERSIONED_PAIRS[name]
     current, history = (
-        Dataset.of(spark.read.parquet(f"{data_dir}/{part}.parquet"))
+        Dataset.of(spark.read.parquet(table_path(data_dir, part)))
         for part in (name, history_name)
     )
     return VersionedTable(spec, current, history, versioned=False)

@@ -83,17 +83,38 @@ def backfill(
 
 
 def catch_up(
+    open_sink: Callable[[], Sink],
+    table: str,
+    schema: StructType,
+    inbox: str | None,
+    batch_bytes: int,
+    deliveries: int,
+) -> Sink:
+    """Run a job that takes rows in any order over an ``inbox``, or else over a stored ``table``.
+
+    A table with a file for each of the ``deliveries`` is streamed where it lies.
+    """
+    sink = open_sink()
+    if inbox:
+        return drain(sink, inbox, schema, batch_bytes)
+    stored = sink.store.spark.read.schema(schema).parquet(table)
+    if len(stored.inputFiles()) < max(deliveries, 2):
+        return backfill(stored, open_sink, deliveries, batch_bytes=batch_bytes)
+    return drain(sink, table, schema, min(batch_bytes, _stored_bytes(stored) // deliveries))
+
+
+def catch_up_in_order(
     open_sink: Callable[[], Sink],
     stored: DataFrame,
+    order: str,
     inbox: str | None,
     batch_bytes: int,
     deliveries: int,
-    in_order_of: str | None = None,
 ) -> Sink:
-    """``drain`` an inbox of rows like the ``stored`` ones, or without one ``backfill`` those."""
+    """Run a job over an ``inbox`` that fills in order, or else over the ``stored`` rows."""
     if inbox:
         return drain(open_sink(), inbox, stored.schema, batch_bytes)
-    return backfill(stored, open_sink, deliveries, in_order_of, batch_bytes)
+    return backfill(stored, open_sink, deliveries, order, batch_bytes)
 
 
 def _stored_bytes(rows: DataFrame) -> int:

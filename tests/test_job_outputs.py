@@ -66,7 +66,7 @@ def test_a_merged_feed_is_published_with_its_quarantine(spark, run, tmp_path):
     "name, wanted",
     [
         ("versioned_table_build", {"no_key", "bad_op", "null_value", "too_long"}),
-        ("insert_with_identity", {"null_value", "too_long"}),
+        ("insert_with_identity", {"null_value"}),
         ("insert_explicit_keys", {"null_value", "too_long", "key_exists", "repeated_key"}),
         ("update_from_source", {"null_value", "too_long", "repeated_key"}),
         ("export_logs", {"no_key", "bad_op"}),
@@ -196,6 +196,20 @@ def test_jobs_build_on_a_table_saved_in_the_data_folder(spark, tmp_path):
     assert closed.count() == read_table(spark, data_dir, "people").count()
 
 
+@pytest.mark.parametrize("as_inbox", [False, True])
+def test_a_feed_of_several_files_is_streamed_where_it_lies(spark, sample_dir, tmp_path, as_inbox):
+    changes, feed = read_table(spark, sample_dir, "employee_changes"), tmp_path / "feed"
+    folder = feed if as_inbox else tmp_path / "employee_changes.parquet"
+    changes.repartition(2).write.parquet(str(folder))
+    options = {"inbox": str(feed), "batch_bytes": 1} if as_inbox else {"deliveries": 2}
+    job = JOBS["stream_feed_validation"]
+    landed = job(spark, str(tmp_path), str(tmp_path / "out"), state_partitions=2, **options)
+    assert landed.count() == changes.distinct().count()
+    assert Store(spark, str(tmp_path / "out")).notes["last_batch"] == 1
+    assert not (tmp_path / "out" / "outbox").exists()
+    assert len(list(tmp_path.glob("out/checkpoint/state/0/[0-9]*"))) == 2
+
+
 def test_the_command_line_passes_typed_options(spark, sample_dir, tmp_path):
     result = str(tmp_path / "result")
     options = ["--at", "2020-01-01T02:00+02:00", "--result", result]

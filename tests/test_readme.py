@@ -3,7 +3,7 @@
 import re
 from pathlib import Path
 
-from erstwhile.jobs.registry import all_jobs
+from erstwhile.jobs.registry import all_commands
 from tests.support import bag
 
 ROOT = Path(__file__).parent.parent
@@ -21,4 +21,4 @@ def test_examples(spark):
 
 def test_every_job_is_listed():
     text = (ROOT / "erstwhile/jobs/README.md").read_text(encoding="utf-8")
-    assert sorted(re.findall(r"^\| `(\w+)`", text, re.MULTILINE)) == list(all_jobs())
+    assert sorted(re.findall(r"^\| `(\w+)`", text, re.MULTILINE)) == list(all_commands())
