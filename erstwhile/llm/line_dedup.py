@@ -26,17 +26,18 @@ from erstwhile.llm.arrays import (
     run_offsets,
     slabs,
     to_lists,
+    to_struct,
     whole_groups,
 )
 from erstwhile.llm.cluster import Batches, Stage, map_batches, parts_for, scratch, stage
 from erstwhile.llm.components import LINKS, connected_components, union_find
-from erstwhile.llm.documents import document_key, with_notes
+from erstwhile.llm.documents import document_key, text_bytes, with_notes
 from erstwhile.llm.texts import BLOCK_BYTES, Texts, code_points
 from erstwhile.operators.joins import splittable_join
 
 _BLANKS = " \t\r\x0b\x0c"
 _KEYS_PER_SLOT = 1 << 19
-_SHINGLES_AT_ONCE = 1 << 13
+_CELLS_AT_ONCE = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -74,10 +75,9 @@ class LineSimilarity:
         shingles ^= shingles >> 15
         multipliers = mix(np.arange(1, self.bands * self.band_rows + 1)).astype(np.uint32) | 1
         signatures = np.empty((len(multipliers), len(lines)), np.uint32)
-        permuted = np.empty_like(shingles)
         for multiplier, minima in zip(multipliers, signatures):
-            np.multiply(shingles, multiplier, out=permuted)
-            np.minimum.reduceat(permuted, offsets[:-1], out=minima)
+            shingles *= multiplier
+            np.minimum.reduceat(shingles, offsets[:-1], out=minima)
         buckets = mix(np.arange(1, self.bands + 1))[:, None]
         for minima in signatures.reshape(self.band_rows, self.bands, -1):
             buckets = mix(buckets ^ minima)
@@ -95,11 +95,10 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     are one document and get the same result. A null id comes before all others, and different
     texts that tie in their id are ordered by their hash. An empty table gives an empty one.
     """
-    noted, name = _with_staying_lines(docs, similarity)
-    before, lines = F.col(name)["before"].cast("long"), F.col(name)["lines"]
-    text = F.when(F.col("text").isNotNull(), F.array_join(lines, "\n"))
-    results = {"text": text, "n_lines": before, "n_lines_removed": before - F.size(lines)}
-    return noted.withColumns(results).drop(name)
+    noted, name = _rewritten(docs, similarity)
+    text = F.when(F.col("text").isNotNull(), F.col(name)["text"].cast("string"))
+    counts = {count: F.col(name)[count] for count in ("n_lines", "n_lines_removed")}
+    return noted.withColumns({"text": text, **counts}).drop(name)
 
 
 def drop_repeated_lines(
@@ -109,52 +108,58 @@ def drop_repeated_lines(
 
     ``length_column``, if ``docs`` has it, is set to the characters of the new text.
     """
-    noted, name = _with_staying_lines(docs, similarity)
-    text = F.array_join(F.col(name)["lines"], "\n")
-    rewritten = noted.where(F.col(name)["has_words"]).withColumn("text", text).drop(name)
+    noted, name = _rewritten(docs, similarity, blank_too=False)
+    rewritten = noted.withColumn("text", F.col(name)["text"].cast("string")).drop(name)
     if length_column not in docs.columns:
         return rewritten
     length = F.length("text").cast(docs.schema[length_column].dataType)
     return rewritten.withColumn(length_column, length)
 
 
-def _lines() -> Column:
-    return F.when(F.col("text") != "", F.split("text", "\n")).otherwise(F.array())
-
+def _rewritten(
+    docs: DataFrame, similarity: LineSimilarity, blank_too: bool = True
+) -> tuple[DataFrame, str]:
+    """The documents with a struct of their new text and their line counts, and its name."""
+    noted, name = with_notes(docs, _first_lines(docs, similarity))
+    if not blank_too:
+        noted = noted.where(F.col(name).isNotNull())
+    rewrite = F.arrow_udf(_keep_lines, "text binary, n_lines bigint, n_lines_removed bigint")
+    return noted.withColumn(name, rewrite(text_bytes(), F.col(name)["kept"])), name
 
-def _is_blank(line: Column) -> Column:
-    return F.ltrim(line, F.lit(_BLANKS)) == ""
 
-
-def _with_staying_lines(docs: DataFrame, similarity: LineSimilarity) -> tuple[DataFrame, str]:
-    """The documents with a struct of the ``lines`` that stay, and that column's name."""
-    noted, name = with_notes(docs, _first_lines(docs, similarity))
-    lines, kept = F.col(name)["lines"], F.col(name)["kept"]
-    split = F.struct(_lines().alias("lines"), F.coalesce(kept, F.array()).alias("kept"))
-    blanks = F.array_compact(F.transform(lines, lambda line, place: F.when(_is_blank(line), place)))
-    staying = F.transform(F.sort_array(F.concat(kept, blanks)), lambda place: lines[place])
-    counts = F.size(lines).alias("before"), (F.size(kept) > 0).alias("has_words")
-    noted = noted.withColumn(name, split)
-    return noted.withColumn(name, F.struct(*counts, staying.alias("lines"))), name
+def _keep_lines(texts: pa.Array, kept: pa.Array) -> pa.Array:
+    offsets, positions = (part.tolist() for part in from_lists(kept))
+    rewritten, counts = [], []
+    for text, low, high in zip(Texts.of(texts), offsets, offsets[1:]):
+        lines, firsts = text.split(b"\n") if text else [], set(positions[low:high])
+        staying = [line for place, line in enumerate(lines) if place in firsts or not line.strip()]
+        rewritten.append(b"\n".join(staying))
+        counts.append((len(lines), len(lines) - len(staying)))
+    before, removed = np.array(counts, np.int64).T
+    return to_struct(text=pa.array(rewritten, pa.binary()), n_lines=before, n_lines_removed=removed)
 
 
 def _first_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Per ``document``, the positions of the lines that are ``kept`` as the first of their kind."""
-    found = docs.select(document_key(), F.posexplode(_lines()).alias("position", "line"))
-    first = F.min(F.struct("document", "position")).alias("first")
-    distinct = found.where(~_is_blank(F.col("line"))).groupBy("line").agg(first)
+    found = docs.select(document_key(), F.posexplode(F.split("text", "\n")))
+    found = found.toDF("document", "position", "line").where(F.ltrim("line", F.lit(_BLANKS)) != "")
+    distinct = found.groupBy("line").agg(F.min(F.struct("document", "position")).alias("first"))
     with scratch(docs.sparkSession) as save:
         # The ids need only be unique, and are fixed from here on by being written.
         lines = save(distinct.withColumn("node", F.monotonically_increasing_id()))
-        members = lines.drop("line").join(_roots(lines, similarity, save), "node", "left")
-        firsts = members.groupBy(F.coalesce("root", "node")).agg(F.min("first").alias("first"))
-        by_document = firsts.select("first.*").groupBy("document")
-        return stage(by_document.agg(F.collect_list("position").alias("kept")))
+        members = save(_shared_buckets(lines, similarity))
+        candidates = save(lines.join(members.select("node").distinct(), "node"))
+        grouped = candidates.join(_roots(members, candidates, similarity, save), "node", "left")
+        leaders = grouped.groupBy(F.coalesce("root", "node")).agg(F.min("first").alias("first"))
+        loners = lines.join(candidates, "node", "left_anti")
+        firsts = leaders.select("first.*").union(loners.select("first.*")).repartition("document")
+        return stage(firsts.groupBy("document").agg(F.collect_list("position").alias("kept")))
 
 
-def _roots(lines: DataFrame, similarity: LineSimilarity, save: Stage) -> DataFrame:
+def _roots(
+    members: DataFrame, lines: DataFrame, similarity: LineSimilarity, save: Stage
+) -> DataFrame:
     """The components of the lines that share a bucket and are verified to be similar."""
-    members = save(_shared_buckets(lines, similarity))
     tiles = F.ceil(F.count("*") / similarity.tile_lines).alias("tiles")
     crowded = members.groupBy("bucket").agg(tiles, F.min("node").alias("leader")).where("tiles > 1")
     crowded = save(crowded.hint("rebalance"))
@@ -260,13 +265,13 @@ def _verify(tiles: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> D
 
 def _overlaps(offsets: np.ndarray, shingles: np.ndarray) -> np.ndarray:
     """How many distinct shingles the lines of a tile have in common."""
-    distinct, column = np.unique(shingles[offsets[0] : offsets[-1]], return_inverse=True)
-    line, count = owners(offsets), len(offsets) - 1
-    overlaps = np.zeros((count, count))
-    for start in range(0, len(distinct), _SHINGLES_AT_ONCE):
-        width = min(_SHINGLES_AT_ONCE, len(distinct) - start)
-        inside = (column >= start) & (column < start + width)
-        has = np.zeros((count, width), np.float32)
-        has[line[inside], column[inside] - start] = 1
+    count, shingles = len(offsets) - 1, shingles[offsets[0] : offsets[-1]]
+    order = shingles.argsort()
+    line, cuts = owners(offsets)[order], run_offsets(shingles[order])
+    overlaps, width = np.zeros((count, count)), _CELLS_AT_ONCE // count
+    for start in range(0, len(cuts) - 1, width):
+        some = cuts[start : start + width + 1]
+        has = np.zeros((count, len(some) - 1), np.float32)
+        has[line[some[0] : some[-1]], owners(some)] = 1
         overlaps += has @ has.T
     return overlaps

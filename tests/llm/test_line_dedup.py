@@ -35,6 +35,13 @@ def test_bands_find_similar_lines_as_often_as_promised():
     assert np.mean((left == right).any(axis=1)) > similarity.recall(0.8) - 0.003 > 0.99
 
 
+def test_very_long_lines_are_compared_whole(spark):
+    line = prose("very long", 250_000)
+    texts = [line, edited(line, 1, 2000), line[: len(line) // 2] + prose("other", 125_000, "xyzäö")]
+    found = dedup_lines(documents(spark, texts)).select("doc_id", "text")
+    assert bag(found) == bag(enumerate(plain.line_dedup(texts)))
+
+
 def test_odd_rows(spark):
     found = dedup_lines(odd_documents(spark))
     wanted = [(n, text, text.count("\n") + 1 if text else 0, 0, "theirs") for n, text in ODD_ROWS]
