@@ -33,7 +33,7 @@ from erstwhile.llm.cluster import Batches, Stage, map_batches, parts_for, scratc
 from erstwhile.llm.components import LINKS, connected_components, union_find
 from erstwhile.llm.documents import document_key, text_bytes, with_notes
 from erstwhile.llm.texts import BLOCK_BYTES, Texts, code_points
-from erstwhile.operators.joins import splittable_join
+from erstwhile.operators.joins import MAX_BROADCAST_KEYS, splittable_join
 
 _BLANKS = " \t\r\x0b\x0c"
 _KEYS_PER_SLOT = 1 << 19
@@ -148,12 +148,22 @@ def _first_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
         # The ids need only be unique, and are fixed from here on by being written.
         lines = save(distinct.withColumn("node", F.monotonically_increasing_id()))
         members = save(_shared_buckets(lines, similarity))
-        candidates = save(lines.join(members.select("node").distinct(), "node"))
+        sharing = save(members.select("node").distinct())
+        if sharing.count() <= MAX_BROADCAST_KEYS:
+            sharing = F.broadcast(sharing)
+        candidates = save(lines.join(sharing, "node", "left_semi"))
         grouped = candidates.join(_roots(members, candidates, similarity, save), "node", "left")
         leaders = grouped.groupBy(F.coalesce("root", "node")).agg(F.min("first").alias("first"))
-        loners = lines.join(candidates, "node", "left_anti")
-        firsts = leaders.select("first.*").union(loners.select("first.*")).repartition("document")
-        return stage(firsts.groupBy("document").agg(F.collect_list("position").alias("kept")))
+        loners = lines.join(sharing, "node", "left_anti")
+        return stage(_by_document(leaders.select("first.*").union(loners.select("first.*"))))
+
+
+def _by_document(firsts: DataFrame) -> DataFrame:
+    # Spark sorts plain numbers much faster than structs of them.
+    key = ["doc_id", "version"]
+    flat = firsts.select("document.*", "position").repartition(*key)
+    kept = flat.groupBy(*key).agg(F.collect_list("position").alias("kept"))
+    return kept.select(F.struct(*key).alias("document"), "kept")
 
 
 def _roots(
