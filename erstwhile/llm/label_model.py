@@ -18,6 +18,9 @@ _PSEUDO_COUNT = 0.1
 # Weaker dependencies are left out. They would soak up the agreement that reveals the label.
 _MIN_CORRELATION = 0.4
 
+# Under a vague first guess all good voters look dependent, so the guess is sharpened without any.
+_INDEPENDENT_ITERATIONS = 5
+
 
 @dataclass(frozen=True)
 class LabelModel:
@@ -40,8 +43,9 @@ class LabelModel:
 
         ``labels`` is NaN for a pattern of unlabelled rows. Known labels stay fixed.
         """
-        for _ in range(_ITERATIONS):
-            model = cls._estimate(votes, counts, np.where(np.isnan(labels), guess, labels))
+        for iteration in range(_ITERATIONS):
+            positive = np.where(np.isnan(labels), guess, labels)
+            model = cls._estimate(votes, counts, positive, iteration >= _INDEPENDENT_ITERATIONS)
             guess = model.posterior(votes)
         return model
 
@@ -62,13 +66,15 @@ class LabelModel:
         return _correlations(self.joint)
 
     @classmethod
-    def _estimate(cls, votes: np.ndarray, counts: np.ndarray, positive: np.ndarray) -> LabelModel:
+    def _estimate(
+        cls, votes: np.ndarray, counts: np.ndarray, positive: np.ndarray, dependent: bool
+    ) -> LabelModel:
         voters = votes.shape[1]
         outcomes = np.stack([1 - votes, votes], axis=-1).reshape(len(votes), 2 * voters)
         weights = counts * np.stack([1 - positive, positive])
         joint = np.stack([(outcomes.T * weight) @ outcomes for weight in weights])
         joint = joint.reshape(2, voters, 2, voters, 2) + _PSEUDO_COUNT
-        parents = _spanning_forest(np.abs(_correlations(joint)))
+        parents = _spanning_forest(np.abs(_correlations(joint)) * dependent)
 
         everyone = np.arange(voters)
         with_parent = joint[:, everyone, :, parents, :]
