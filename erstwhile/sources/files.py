@@ -58,9 +58,12 @@ class Files:
         return sum(self._fs.getFileStatus(path).getLen() for path in paths)
 
     def read_text(self, path: str) -> str:
+        return self.read(path).decode()
+
+    def read(self, path: str) -> bytes:
         stream = self._fs.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
