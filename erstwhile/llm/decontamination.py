@@ -6,8 +6,8 @@ A stretch of text that holds ``k`` of a window's ``n`` shingles must hold one of
 rarest, so only that prefix is joined to the documents. A candidate has to fit its document in
 length and position, and its containment is then counted exactly, on the words themselves.
 
-The benchmark is the small side. It is broadcast in blocks of bounded size, each of which costs two
-scans of the corpus; no text is ever shuffled.
+A benchmark whose measured size allows it is broadcast, and no text is shuffled. A larger one is
+joined by a shuffle (``window_join``), with the same result. Either way the corpus is scanned twice.
 """
 
 from __future__ import annotations
@@ -29,14 +29,16 @@ from erstwhile.llm.cluster import (
     add_up,
     map_batches,
     matrix_rows,
-    parts_for,
+    scratch,
     share,
+    stage,
 )
 from erstwhile.llm.documents import annotate, document_key, text_bytes, with_notes
 from erstwhile.llm.texts import ALPHANUMERIC, Texts
+from erstwhile.llm.window_join import shuffled_matches
 
 WINDOW_WORDS = 10
-BENCHMARK_BLOCK_BYTES = 2 << 20
+BROADCAST_BYTES = 2 << 20
 
 _NO_WORD = -1
 _TEXT_BYTES_AT_ONCE = 1 << 20
@@ -49,7 +51,7 @@ def find_contamination(
     benchmark: DataFrame,
     window_words: int = WINDOW_WORDS,
     min_containment: float = 1.0,
-    block_bytes: int = BENCHMARK_BLOCK_BYTES,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_words``, the ``hit_words`` and the ``item_ids`` that occur.
 
@@ -62,8 +64,9 @@ def find_contamination(
     a null id hits words but is not listed; repeated items count once. Rows that are equal in
     ``doc_id`` and ``text`` are one document, and a null id is an id like any other. Other columns
     are ignored. No documents give no rows, and with an empty benchmark nothing is hit.
+    ``broadcast_bytes`` chooses the plan and does not change the result.
     """
-    matches = _matches(docs, benchmark, window_words, min_containment, block_bytes)
+    matches = _matches(docs, benchmark, window_words, min_containment, broadcast_bytes)
     return matches.select("document.doc_id", "n_words", "hit_words", "item_ids")
 
 
@@ -74,7 +77,7 @@ def drop_contaminated(
     min_containment: float = 1.0,
 ) -> DataFrame:
     """The rows, with all their columns, in which ``find_contamination`` hits no word."""
-    matches = _matches(docs, benchmark, window_words, min_containment, BENCHMARK_BLOCK_BYTES)
+    matches = _matches(docs, benchmark, window_words, min_containment, BROADCAST_BYTES)
     noted, notes = with_notes(docs, matches.where(F.size("hit_words") > 0).select("document"))
     return noted.where(F.col(notes).isNull()).drop(notes)
 
@@ -96,11 +99,9 @@ class _Windows:
     def of(cls, items: pa.Table, width: int) -> _Windows:
         words = Texts.of(items["text"]).words(ALPHANUMERIC)
         coded = words.spellings.to_arrow().dictionary_encode()
-        sizes = np.diff(words.offsets)
-        counts = np.where(sizes > 0, np.maximum(sizes - width + 1, 1), 0)
-        item = owners(offsets_of(counts))
-        cut = _stretches(coded.indices.to_numpy(), ranges(words.offsets[:-1], counts), width)
-        cut[np.arange(width) >= sizes[item, None]] = _NO_WORD
+        item, start, length = words.windows(width)
+        cut = _stretches(coded.indices.to_numpy(), start, width)
+        cut[np.arange(width) >= length[:, None]] = _NO_WORD
         windows, window = np.unique(cut, axis=0, return_inverse=True)
 
         lengths = (windows != _NO_WORD).sum(axis=1)
@@ -207,30 +208,30 @@ class _PrefixIndex:
 
 
 def _matches(
-    docs: DataFrame, benchmark: DataFrame, width: int, min_containment: float, block_bytes: int
+    docs: DataFrame, benchmark: DataFrame, width: int, min_containment: float, broadcast_bytes: int
 ) -> DataFrame:
     if width < 2 or not 0 < min_containment <= 1:
         raise ValueError("a window needs two words or more, and a containment in (0, 1]")
     docs = docs.select("doc_id", "text")
     items = benchmark.select(F.col("item_id").cast("string"), text_bytes()).distinct()
     size = F.length("text") + F.coalesce(F.octet_length("item_id"), F.lit(0))
-    blocks = parts_for(items.agg(F.sum(size)).first()[0] or 0, block_bytes)
-    block_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    found = []
-    for block in range(blocks):
-        windows = _Windows.of(items.where(block_of_item == block).toArrow(), width)
-        found.append(_join(docs, windows, min_containment))
+    if (items.agg(F.sum(size)).first()[0] or 0) < broadcast_bytes:
+        windows = _Windows.of(items.toArrow(), width)
+        return _by_document(_broadcast_matches(docs, windows, min_containment))
+    with scratch(docs.sparkSession) as save:
+        return stage(_by_document(shuffled_matches(docs, items, width, min_containment, save)))
 
+
+def _by_document(matches: DataFrame) -> DataFrame:
     def united(name: str) -> Column:
         values = F.array_compact(F.flatten(F.collect_set(name)))
         return F.sort_array(F.array_distinct(values)).alias(name)
 
-    by_document = reduce(DataFrame.union, found).groupBy("document")
     n_words = F.max("n_words").alias("n_words")
-    return by_document.agg(n_words, united("hit_words"), united("item_ids"))
+    return matches.groupBy("document").agg(n_words, united("hit_words"), united("item_ids"))
 
 
-def _join(docs: DataFrame, windows: _Windows, min_containment: float) -> DataFrame:
+def _broadcast_matches(docs: DataFrame, windows: _Windows, min_containment: float) -> DataFrame:
     frequency = _corpus_frequencies(docs, windows)
     index = share(docs.sparkSession, _PrefixIndex.of(windows, frequency, min_containment))
     matched = annotate(docs, lambda texts: index.value.match(texts), _MATCHES, _TEXT_BYTES_AT_ONCE)

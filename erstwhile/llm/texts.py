@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from erstwhile.llm.arrays import GOLDEN, mix, offsets_of, ranges, slabs
+from erstwhile.llm.arrays import GOLDEN, mix, offsets_of, owners, ranges, slabs
 
 # A block is small enough for its working arrays to stay in the processor's cache.
 BLOCK_BYTES = 1 << 17
@@ -114,6 +114,13 @@ class Words:
     starts: np.ndarray
     offsets: np.ndarray
 
+    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text, first word and length of each run of ``width`` words, or of a shorter text."""
+        sizes = np.diff(self.offsets)
+        counts = np.where(sizes > 0, np.maximum(sizes - width + 1, 1), 0)
+        text = owners(offsets_of(counts))
+        return text, ranges(self.offsets[:-1], counts), np.minimum(sizes, width)[text]
+
 
 def code_points(strings: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The offsets and the characters of strings laid end to end."""

@@ -1,8 +1,11 @@
 """The prefix-filtered join against a lookup of every window."""
 
+from functools import partial
+
 import pytest
+from pyspark.sql import functions as F
 
-from erstwhile.llm.decontamination import drop_contaminated, find_contamination
+from erstwhile.llm.decontamination import BROADCAST_BYTES, drop_contaminated, find_contamination
 from tests.llm import plain
 from tests.llm.corpus import (
     LONG_TEXT,
@@ -24,40 +27,58 @@ def expected(rows, items, width=10):
     return bag((doc_id, *result) for (doc_id, _), result in zip(rows, found))
 
 
-@pytest.mark.parametrize("block_bytes", [10**6, 200])
-def test_windows_over_a_tiny_vocabulary(spark, block_bytes):
+@pytest.fixture(params=[BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
+def find(request):
+    return partial(find_contamination, broadcast_bytes=request.param)
+
+
+def test_windows_over_a_tiny_vocabulary(spark, find):
     items = [(number, prose(number, 2 + number, "a")) for number in range(12)] + [(99, "b")]
     rows = [(number, prose(-number, 25, "ab" if number % 2 else "a")) for number in range(40)]
     docs, benchmark = documents(spark, rows), benchmark_of(spark, items)
-    found = find_contamination(docs, benchmark, window_words=6, block_bytes=block_bytes)
-    assert bag(found) == expected(rows, items, width=6)
+    assert bag(find(docs, benchmark, window_words=6)) == expected(rows, items, width=6)
+
+
+def test_the_corpus_is_scanned_twice(spark, find):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    docs = documents(spark, [prose(number, 40) for number in range(30)])
+    benchmark = docs.select(F.col("doc_id").alias("item_id"), "text").where("item_id < 20")
+    found = find(docs.mapInArrow(tally, docs.schema), benchmark).collect()
+    assert sum(len(row.hit_words) for row in found) == 20 * 40
+    assert rows_read.value == 2 * 30
 
 
-def test_a_window_never_spans_two_documents(spark):
+def test_a_window_never_spans_two_documents(spark, find):
     words = prose("item", 10).split()
     rows = list(enumerate([" ".join(words[:5]), " ".join(words[5:]), ", ".join(words).upper()]))
     benchmark = benchmark_of(spark, [(1, " ".join(words))])
-    found = find_contamination(documents(spark, rows).coalesce(1), benchmark)
+    found = find(documents(spark, rows).coalesce(1), benchmark)
     assert bag(found) == [(0, 5, [], []), (1, 5, [], []), (2, 10, list(range(10)), ["1"])]
 
 
-def test_a_lower_containment_finds_an_edited_passage(spark):
+def test_a_lower_containment_finds_an_edited_passage(spark, find):
     benchmark = benchmark_of(spark, [(1, "a b c d e f g h i j")])
     docs = documents(spark, ["a b c d X f g h i j", "a b X d e f X h i j"])
-    found = find_contamination(docs, benchmark, min_containment=0.75)
+    found = find(docs, benchmark, min_containment=0.75)
     assert bag(found.select("doc_id", "item_ids")) == [(0, ["1"]), (1, [])]
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, find):
     items = [(1, None), (2, "?!"), (3, "X"), (3, "X"), (None, "12 345"), (10, LONG_TEXT[-200:])]
     items += [(9, LONG_TEXT[-150:]), (4, "größe ÉTÉ")]
     docs, benchmark = odd_documents(spark), benchmark_of(spark, items)
-    assert bag(find_contamination(docs, benchmark)) == expected(list(set(ODD_ROWS)), items)
+    assert bag(find(docs, benchmark)) == expected(list(set(ODD_ROWS)), items)
     clean = drop_contaminated(docs, benchmark)
     assert bag(clean) == bag(row for row in docs.collect() if row.doc_id not in (4, 5, 6, -9))
 
 
-def test_empty_tables(spark):
-    assert bag(find_contamination(documents(spark, []), benchmark_of(spark, [(1, "a")]))) == []
-    found = find_contamination(documents(spark, ["a b", None]), benchmark_of(spark, []))
+def test_empty_tables(spark, find):
+    assert bag(find(documents(spark, []), benchmark_of(spark, [(1, "a")]))) == []
+    found = find(documents(spark, ["a b", None]), benchmark_of(spark, []))
     assert bag(found) == [(0, 2, [], []), (1, 0, [], [])]
