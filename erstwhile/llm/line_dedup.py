@@ -2,86 +2,28 @@
 
 1. Equal lines are merged, and each distinct line remembers where it occurs first.
 2. A line's MinHash signature over character shingles is cut into bands. Lines that agree in a band
-   share a bucket.
+   share a bucket (``line_buckets``).
 3. Buckets are verified by the exact Jaccard similarity of the shingle sets, in tiles of bounded
-   size. A crowded bucket takes several tiles, which share one line. Whatever that leaves outside
-   the bucket's main component is then held against the whole bucket, so no link is lost.
+   size. However crowded a bucket is, it loses no link (``line_links``).
 4. Union-find joins the verified links, and the first line of each component stays.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erstwhile.llm.arrays import (
-    from_lists,
-    mix,
-    owners,
-    rolling_hashes,
-    run_offsets,
-    slabs,
-    to_lists,
-    to_struct,
-    whole_groups,
-)
-from erstwhile.llm.cluster import Batches, Stage, map_batches, parts_for, scratch, stage
-from erstwhile.llm.components import LINKS, connected_components, union_find
+from erstwhile.llm.arrays import from_lists, to_struct
+from erstwhile.llm.cluster import scratch, stage
 from erstwhile.llm.documents import document_key, text_bytes, with_notes
-from erstwhile.llm.texts import BLOCK_BYTES, Texts, code_points
-from erstwhile.operators.joins import MAX_BROADCAST_KEYS, splittable_join
+from erstwhile.llm.line_buckets import LineSimilarity, shared_buckets
+from erstwhile.llm.line_links import line_roots
+from erstwhile.llm.texts import Texts
+from erstwhile.operators.joins import MAX_BROADCAST_KEYS
 
 _BLANKS = " \t\r\x0b\x0c"
-_KEYS_PER_SLOT = 1 << 19
-_CELLS_AT_ONCE = 1 << 21
-
-
-@dataclass(frozen=True)
-class LineSimilarity:
-    """When two lines count as the same, and how they are found.
-
-    Lines are compared in lower case and without white space at their ends; one that is shorter
-    than a shingle is one shingle. ``tile_lines`` bounds the work of a task and not the result.
-    """
-
-    threshold: float = 0.8
-    shingle_characters: int = 7
-    bands: int = 16
-    band_rows: int = 5
-    tile_lines: int = 256
-
-    def recall(self, similarity: float) -> float:
-        """The chance that two lines of this similarity share a bucket; 0.998 at the default."""
-        return 1 - (1 - similarity**self.band_rows) ** self.bands
-
-    def shingles(self, lines: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The offsets and the 64-bit hashes of the lines' shingles, repeats included."""
-        width = self.shingle_characters
-        plain = [line.strip().lower().ljust(width, "\n") for line in lines.strings()]
-        offsets, points = code_points(plain)
-        hashes = rolling_hashes(points, width)
-        inside = np.ones(len(points), bool)
-        inside[offsets[1:, None] - np.arange(1, width)] = False
-        return offsets - np.arange(len(offsets)) * (width - 1), hashes[inside[: len(hashes)]]
-
-    def buckets(self, lines: Texts) -> np.ndarray:
-        """The bucket of each line in each band."""
-        offsets, hashes = self.shingles(lines)
-        shingles = (hashes >> np.uint64(32)).astype(np.uint32)
-        shingles ^= shingles >> 15
-        multipliers = mix(np.arange(1, self.bands * self.band_rows + 1)).astype(np.uint32) | 1
-        signatures = np.empty((len(multipliers), len(lines)), np.uint32)
-        for multiplier, minima in zip(multipliers, signatures):
-            shingles *= multiplier
-            np.minimum.reduceat(shingles, offsets[:-1], out=minima)
-        buckets = mix(np.arange(1, self.bands + 1))[:, None]
-        for minima in signatures.reshape(self.band_rows, self.bands, -1):
-            buckets = mix(buckets ^ minima)
-        return buckets.view(np.int64).T
 
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -147,12 +89,12 @@ def _first_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     with scratch(docs.sparkSession) as save:
         # The ids need only be unique, and are fixed from here on by being written.
         lines = save(distinct.withColumn("node", F.monotonically_increasing_id()))
-        members = save(_shared_buckets(lines, similarity))
+        members = save(shared_buckets(lines, similarity))
         sharing = save(members.select("node").distinct())
         if sharing.count() <= MAX_BROADCAST_KEYS:
             sharing = F.broadcast(sharing)
         candidates = save(lines.join(sharing, "node", "left_semi"))
-        grouped = candidates.join(_roots(members, candidates, similarity, save), "node", "left")
+        grouped = candidates.join(line_roots(members, candidates, similarity, save), "node", "left")
         leaders = grouped.groupBy(F.coalesce("root", "node")).agg(F.min("first").alias("first"))
         loners = lines.join(sharing, "node", "left_anti")
         return stage(_by_document(leaders.select("first.*").union(loners.select("first.*"))))
@@ -164,124 +106,3 @@ def _by_document(firsts: DataFrame) -> DataFrame:
     flat = firsts.select("document.*", "position").repartition(*key)
     kept = flat.groupBy(*key).agg(F.collect_list("position").alias("kept"))
     return kept.select(F.struct(*key).alias("document"), "kept")
-
-
-def _roots(
-    members: DataFrame, lines: DataFrame, similarity: LineSimilarity, save: Stage
-) -> DataFrame:
-    """The components of the lines that share a bucket and are verified to be similar."""
-    tiles = F.ceil(F.count("*") / similarity.tile_lines).alias("tiles")
-    crowded = members.groupBy("bucket").agg(tiles, F.min("node").alias("leader")).where("tiles > 1")
-    crowded = save(crowded.hint("rebalance"))
-    placed = splittable_join(members, crowded, ["bucket"], "left")
-    roots = connected_components(_verify(_tiles(placed), lines, similarity), save=save)
-    if crowded.isEmpty():
-        return roots
-    placed = save(placed.where("tiles > 1").join(roots, "node", "left").hint("rebalance"))
-    missed = _verify(_stray_tiles(placed, similarity.tile_lines), lines, similarity)
-    return connected_components(roots.union(missed), save=save)
-
-
-def _shared_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """``bucket`` and ``node`` for the few buckets that hold more than one line.
-
-    Memberships travel in arrays, to the slot of their bucket. Of those that one batch has in the
-    same bucket only the first goes there; the rest are known to be shared and are spread evenly.
-    """
-    slots = parts_for(lines.count() * similarity.bands, _KEYS_PER_SLOT)
-
-    def deal_buckets(batches: Batches) -> Batches:
-        for batch in batches:
-            blocks = Texts.of(batch["line"]).blocks()
-            buckets = np.concatenate([similarity.buckets(block) for block in blocks]).ravel()
-            order, shared, leading = _group(buckets)
-            buckets, nodes = buckets[order], batch["node"].to_numpy()[order // similarity.bands]
-            slot = (np.where(leading, buckets, nodes) % slots).astype(np.int32)
-            order = np.argsort(slot)
-            cuts = run_offsets(slot[order])
-            columns = {"buckets": buckets, "nodes": nodes, "shared": shared}
-            columns = {name: to_lists(cuts, values[order]) for name, values in columns.items()}
-            yield pa.record_batch({"slot": slot[order[cuts[:-1]]], **columns})
-
-    def keep_shared(slot: pa.Table) -> pa.Table:
-        buckets, nodes, known = (from_lists(slot[n])[1] for n in ("buckets", "nodes", "shared"))
-        order, shared, _ = _group(buckets)
-        wanted = order[shared | known[order]]
-        return pa.table({"bucket": buckets[wanted], "node": nodes[wanted]})
-
-    schema = "slot int, buckets array<bigint>, nodes array<bigint>, shared array<boolean>"
-    dealt = map_batches(lines.select("node", "line"), deal_buckets, schema)
-    return dealt.groupBy("slot").applyInArrow(keep_shared, "bucket bigint, node bigint")
-
-
-def _group(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorting order, and along it which keys repeat and which are the first of their kind."""
-    order = np.argsort(keys)
-    cuts = np.zeros(len(keys) + 1, bool)
-    cuts[run_offsets(keys[order])] = True
-    return order, ~(cuts[:-1] & cuts[1:]), cuts[:-1]
-
-
-def _tile_among(tiles: str) -> Column:
-    return F.pmod(F.xxhash64("node"), F.col(tiles))
-
-
-def _tiles(members: DataFrame) -> DataFrame:
-    """``tile`` and ``node``. Lines that meet in several bands and nobody else are verified once."""
-    nodes = F.array_append(F.collect_list("node"), F.col("leader"))
-    nodes = F.sort_array(F.array_distinct(F.array_compact(nodes))).alias("nodes")
-    tiles = members.groupBy("bucket", "leader", _tile_among("tiles")).agg(nodes)
-    distinct = tiles.select("nodes").distinct().withColumn("tile", F.xxhash64("nodes"))
-    return distinct.select("tile", F.explode("nodes").alias("node"))
-
-
-def _stray_tiles(members: DataFrame, tile_lines: int) -> DataFrame:
-    """Tiles in which the lines outside a crowded bucket's main component meet all its lines."""
-    members = members.withColumn("root", F.coalesce("root", "node"))
-    strays = F.ceil((F.sum("count") - F.max("count")) / tile_lines).alias("stray_tiles")
-    main = F.max(F.struct("count", "root"))["root"].alias("main")
-    split = members.groupBy("bucket", "root").count().groupBy("bucket").agg(main, strays)
-    members = splittable_join(members, split.where("stray_tiles > 0"), ["bucket"])
-
-    def each_of(tiles: str) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(tiles) - 1))
-
-    everyone = members.select("bucket", each_of("stray_tiles"), _tile_among("tiles"), "node")
-    outside = members.where(F.col("root") != F.col("main"))
-    outside = outside.select("bucket", _tile_among("stray_tiles"), each_of("tiles"), "node")
-    meetings = everyone.union(outside).toDF("bucket", "row", "column", "node")
-    return meetings.select(F.xxhash64("bucket", "row", "column").alias("tile"), "node")
-
-
-def _verify(tiles: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Links that span the similar lines of each tile."""
-
-    def verify_tiles(batches: Batches) -> Batches:
-        for batch in whole_groups(batches, "tile"):
-            texts, cuts = Texts.of(batch["line"]), run_offsets(batch["tile"].to_numpy())
-            for low, high in slabs(texts.offsets[cuts], 4 * BLOCK_BYTES):
-                offsets, shingles = similarity.shingles(texts.rows(cuts[low], cuts[high]))
-                edges, pairs = (cuts[low : high + 1] - cuts[low]).tolist(), []
-                for start, end in zip(edges, edges[1:]):
-                    overlaps = _overlaps(offsets[start : end + 1], shingles)
-                    sizes = overlaps.diagonal()
-                    jaccard = overlaps / (sizes[:, None] + sizes - overlaps)
-                    pairs.append(np.argwhere(jaccard >= similarity.threshold) + start)
-                yield union_find(*batch["node"].to_numpy()[np.concatenate(pairs).T + cuts[low]])
-
-    filled = splittable_join(tiles, lines.select("node", "line"), ["node"])
-    return map_batches(filled.repartition("tile").sortWithinPartitions("tile"), verify_tiles, LINKS)
-
-
-def _overlaps(offsets: np.ndarray, shingles: np.ndarray) -> np.ndarray:
-    """How many distinct shingles the lines of a tile have in common."""
-    count, shingles = len(offsets) - 1, shingles[offsets[0] : offsets[-1]]
-    order = shingles.argsort()
-    line, cuts = owners(offsets)[order], run_offsets(shingles[order])
-    overlaps, width = np.zeros((count, count)), _CELLS_AT_ONCE // count
-    for start in range(0, len(cuts) - 1, width):
-        some = cuts[start : start + width + 1]
-        has = np.zeros((count, len(some) - 1), np.float32)
-        has[line[some[0] : some[-1]], owners(some)] = 1
-        overlaps += has @ has.T
-    return overlaps

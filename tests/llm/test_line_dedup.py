@@ -1,13 +1,23 @@
 """Line deduplication against the Jaccard similarity of all pairs."""
 
+from itertools import combinations
+
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from erstwhile.llm import line_links
+from erstwhile.llm.cluster import stage
+from erstwhile.llm.line_buckets import rare_shingle_buckets
 from erstwhile.llm.line_dedup import LineSimilarity, dedup_lines, drop_repeated_lines
 from erstwhile.llm.texts import Texts
+from erstwhile.llm.tfidf import TERM_BUCKETS
 from tests.llm import plain
 from tests.llm.corpus import ODD_ROWS, bag, documents, edited, odd_documents, prose
 
+ANY_FREQUENCY = np.random.default_rng(0).integers(0, 3, TERM_BUCKETS)
+
 
 @pytest.mark.parametrize("tile_lines", [256, 3])
 def test_one_line_of_each_component_stays(spark, tile_lines):
@@ -25,6 +35,36 @@ def test_one_line_of_each_component_stays(spark, tile_lines):
     assert bag(found) == bag((n, text, 5, removed[n]) for n, text in enumerate(wanted))
 
 
+@pytest.mark.parametrize("max_stray_tiles", [0, 8, 1000])
+def test_the_lines_of_a_template_lose_no_link(spark, monkeypatch, max_stray_tiles):
+    monkeypatch.setattr(line_links, "MAX_STRAY_TILES", max_stray_tiles)
+    lines = [f"{prose('template', 40)} {prose(n, 4 + n % 12)}" for n in range(150)]
+    lines += [f"{line} {prose(line, 1)}" for line in lines[::5]]
+    wanted = plain.line_dedup(lines)
+    assert 30 < wanted.count("") < 120
+    found = dedup_lines(documents(spark, lines), LineSimilarity(tile_lines=4))
+    assert bag(found.select("doc_id", "text")) == bag(enumerate(wanted))
+
+
+def test_the_unlike_lines_of_a_template_share_hardly_any_rare_shingle(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    rows = [(n, n, f"{prose('template', 40)} {prose(n, 14, letters)}") for n in range(2000)]
+    lines = spark.createDataFrame(rows, "node bigint, root bigint, line string")
+    sizes = rare_shingle_buckets(lines, LineSimilarity(), stage).groupBy("bucket").count()
+    assert sum(size * (size - 1) // 2 for _, size in sizes.collect()) < len(rows)
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("abc", min_size=3), min_size=2), st.sampled_from([0.3, 0.5, 0.8, 1.0]))
+def test_similar_lines_share_a_shingle_of_their_prefixes(lines, threshold):
+    similarity = LineSimilarity(threshold, shingle_characters=3)
+    line, hashes, very_rare = similarity.prefixes(Texts.of(lines), ANY_FREQUENCY)
+    sets = [{text[at : at + 3] for at in range(len(text) - 2)} for text in lines]
+    for a, b in combinations(sorted(range(len(lines)), key=lambda n: len(sets[n])), 2):
+        if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold:
+            assert np.isin(hashes[(line == a) & very_rare], hashes[line == b]).any()
+
+
 def test_bands_find_similar_lines_as_often_as_promised():
     similarity = LineSimilarity()
     lines = [prose(seed, 60) for seed in range(1500)]
