@@ -45,7 +45,7 @@ PATTERNS = {
 STEM_BYTES = 4
 
 # Latin-1 signs, general punctuation and pictographs, which separate words as ASCII marks do.
-_OTHER_MARKS = re.compile("[ -¿ -⯿　-〿\U0001f000-\U0001faff]")
+_OTHER_MARKS = re.compile("[\u00a0-\u00bf\u2000-\u2bff\u3000-\u303f\U0001f000-\U0001faff]")
 _FILTER_MASK = (1 << 18) - 1
 
 
