@@ -54,6 +54,9 @@ DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
 BLOCK_WORDS = 14_000_000
 _DISTINCT_WORD_COST = 16
 
+# More shards than this would leave a block only a few words for each bundle.
+MAX_SHARDS = 8192
+
 # A block's id is its input partition followed by this many bits of its number there.
 _BLOCK_BITS = 32
 
@@ -184,15 +187,15 @@ def _answered_blocks(docs: DataFrame, vocabulary: Vocabulary, block_words: int)
     """The positions of each block, followed by the ids of its words from each shard in turn."""
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes())
-    # As many shards as input partitions give each about one partition's worth of words.
-    shards = max(texts.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    partitions = max(texts.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    shards = min(partitions, MAX_SHARDS)
     exploded = stage(_explode(texts, vocabulary.pattern, shards, block_words))
     is_words = F.col("shard").isNotNull()
     words = exploded.where(is_words).select("block", "shard", "lengths", "words")
     answers = _encode_distinct(words.repartitionById(shards, "shard"), vocabulary)
     blocks = exploded.where(~is_words).drop("shard", "lengths", "words")
     joined = blocks.unionByName(answers, allowMissingColumns=True)
-    joined = joined.repartitionById(shards, F.shiftright("block", _BLOCK_BITS).cast("int"))
+    joined = joined.repartitionById(partitions, F.shiftright("block", _BLOCK_BITS).cast("int"))
     return joined.sortWithinPartitions("block", F.asc_nulls_first("shard"))
 
 

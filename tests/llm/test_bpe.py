@@ -20,7 +20,11 @@ def test_a_word_is_merged_as_tiktoken_does(vocabulary, tokenize_word, word):
     assert vocabulary.encode_word(word.encode()) == tokenize_word(word)
 
 
-def test_texts_in_many_blocks_are_encoded_and_decoded(spark, vocabulary, tokenize):
+@pytest.mark.parametrize("shards", [bpe.MAX_SHARDS, 2])
+def test_texts_in_many_blocks_are_encoded_and_decoded(
+    spark, vocabulary, tokenize, monkeypatch, shards
+):
+    monkeypatch.setattr(bpe, "MAX_SHARDS", shards)
     texts = AWKWARD + [prose(seed, 60) for seed in range(40)]
     encoded = bpe.encode(documents(spark, texts), vocabulary, block_words=3000)
     wanted = [(n, tokenize(t), t.encode()) for n, t in enumerate(texts)]
