@@ -5,7 +5,7 @@ result is written as Parquet and read back, so that no stage is ever computed tw
 last return the columns of their input, whatever those are, with nulls left as they were. An empty
 table passes through as one, and texts of any length are read whole.
 
-    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR [--resume]
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from erstwhile.llm.jobs import read
 from erstwhile.llm.language_id import LanguageIdentifier
 from erstwhile.llm.line_dedup import drop_repeated_lines
 from erstwhile.llm.simhash import drop_near_duplicates
+from erstwhile.sources.files import Files
 from erstwhile.sources.workspace import output_folder
 
 
@@ -80,12 +81,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``, leaving a table for each in ``output_dir``."""
-    folder = output_folder(spark, output_dir)
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False
+) -> DataFrame:
+    """Apply all stages to ``documents``, leaving a table for each in ``output_dir``.
+
+    With ``resume``, a run on the same input carries on after the stages that an earlier one
+    finished. Nothing is ever overwritten, so first remove the folder of a stage that was cut short.
+    """
+    files = Files(spark, output_folder(spark, output_dir))
     docs = read(spark, sf_dir, "documents")
     for name, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir), f"{folder}/{name}")
+        path = f"{files.root}/{name}"
+        resume = resume and files.exists(f"{path}/_SUCCESS")
+        docs = spark.read.parquet(path) if resume else stage(function(spark, docs, sf_dir), path)
     return docs
 
 
@@ -93,5 +102,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder of documents.parquet and benchmark.parquet")
     parser.add_argument("output_dir", help="a new folder for the result of every stage")
+    parser.add_argument("--resume", action="store_true", help="keep the stages already finished")
     options = parser.parse_args()
-    run(build_session(), options.data_dir, options.output_dir)
+    run(build_session(), options.data_dir, options.output_dir, options.resume)

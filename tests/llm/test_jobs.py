@@ -9,6 +9,7 @@ import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -169,6 +170,22 @@ def test_each_stage_takes_odd_rows(spark, sample_dir, name, kept):
     assert bag((row.doc_id,) for row in result) == bag((doc_id,) for doc_id in kept)
 
 
+def test_a_resumed_pipeline_keeps_only_finished_stages(spark, tmp_path, monkeypatch):
+    def run(*conditions, resume=True):
+        stages = [lambda _, docs, __, kept=kept: docs.where(kept) for kept in conditions]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(zip(("first", "second"), stages)))
+        return corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/stages", resume)
+
+    write_inputs(spark, tmp_path, documents(spark, ["a", "b", "c"]), "item")
+    run("doc_id > 0")
+    assert bag(run("false", "doc_id < 2")) == [(1, "b")]
+    with pytest.raises(AnalysisException, match="already exists"):
+        run("true", resume=False)
+    (tmp_path / "stages" / "second" / "_SUCCESS").unlink()
+    with pytest.raises(AnalysisException, match="second already exists"):
+        run("true", "true")
+
+
 def test_the_pipeline_on_an_empty_table(spark, tmp_path):
     write_inputs(spark, tmp_path, documents(spark, []).withColumn("lang", F.lit("aa")), "item")
     assert bag(corpus_pipeline.run(spark, str(tmp_path))) == []
