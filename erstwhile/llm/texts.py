@@ -91,17 +91,17 @@ class Texts:
         totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed)])
         return np.diff(totals[offsets_of(counts)])
 
-    def words(self, alphabet: bytes) -> Words:
-        """The longest runs of the alphabet's bytes in each text, with A to Z in lower case."""
-        lowered = self.data.tobytes().lower()
-        inside = np.frombuffer(lowered.translate(alphabet), bool)
+    def words(self, alphabet: bytes, keep_case: bool = False) -> Words:
+        """The longest runs of the alphabet's bytes in each text, by default with A to Z lowered."""
+        content = self.data.tobytes() if keep_case else self.data.tobytes().lower()
+        inside = np.frombuffer(content.translate(alphabet), bool)
         joined = np.zeros(len(inside) + 1, bool)
         joined[1:-1] = inside[1:] & inside[:-1]
         joined[self.offsets] = False
         starts = np.flatnonzero(inside & ~joined[:-1])
         ends = np.flatnonzero(inside & ~joined[1:]) + 1
         outside = bytes(byte for byte, member in enumerate(alphabet) if not member)
-        letters = np.frombuffer(lowered.translate(None, outside), np.uint8)
+        letters = np.frombuffer(content.translate(None, outside), np.uint8)
         spellings = Texts(letters, offsets_of(ends - starts))
         return Words(spellings, starts, np.searchsorted(starts, self.offsets))
 
