@@ -1,10 +1,10 @@
 """Ready-made jobs that apply one operator to a whole table and report on every row.
 
 A data folder holds ``documents.parquet`` (doc_id, text, lang), ``labels.parquet`` (doc_id, toxic),
-``benchmark.parquet`` (item_id, text), ``embeddings.parquet`` (vec_id, embedding) or
-``files.parquet`` (doc_id, path, text). Jobs that learn hold a fixed part of the documents out, so
-that their report also measures the model. Long outputs are reported by their SHA-256, which makes
-two runs easy to compare.
+``benchmark.parquet`` (item_id, text), ``embeddings.parquet`` (vec_id, embedding),
+``conversations.parquet`` (conv_id, turn, role, text) or ``files.parquet`` (doc_id, path, text).
+Jobs that learn hold a fixed part of the documents out, so that their report also measures the
+model. Long outputs are reported by their SHA-256, which makes two runs easy to compare.
 """
 
 from __future__ import annotations
@@ -13,16 +13,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erstwhile.llm import bpe
+from erstwhile.llm.conversations import CHUNK_ROWS, repair_conversations
 from erstwhile.llm.decontamination import WINDOW_WORDS, find_contamination
 from erstwhile.llm.language_id import LanguageIdentifier
 from erstwhile.llm.language_model import LanguageModel
 from erstwhile.llm.licenses import MIN_SIMILARITY, scan_licenses
 from erstwhile.llm.line_dedup import LineSimilarity, dedup_lines
 from erstwhile.llm.neighbours import NEIGHBOURS, VectorIndex
+from erstwhile.llm.periodic_runs import MIN_REPEATS, MIN_WORDS, collapse_runs
+from erstwhile.llm.pii import PiiTagger, label_by_patterns, redact
+from erstwhile.llm.pii_patterns import KINDS
 from erstwhile.llm.repeats import MIN_BYTES, remove_repeats
 from erstwhile.llm.simhash import MAX_DISTANCE, SHINGLE_WORDS, near_duplicates
 from erstwhile.llm.toxicity import ToxicityClassifier
 
+_RUN = ("start", "length", "period")
+_SPAN = ("kind", "start", "end")
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
@@ -132,6 +139,69 @@ def token_round_trip(
     )
 
 
+def repaired_conversations(
+    spark: SparkSession, data_dir: str, chunk_rows: int = CHUNK_ROWS
+) -> DataFrame:
+    """Rewrite each conversation so that user and assistant take turns, with the fewest edits."""
+    return repair_conversations(read(spark, data_dir, "conversations"), chunk_rows).turns()
+
+
+def periodic_runs(
+    spark: SparkSession, data_dir: str, min_words: int = MIN_WORDS, min_repeats: int = MIN_REPEATS
+) -> DataFrame:
+    """Find the stretches in which each document repeats itself, and report the longest."""
+    return run_report(read(spark, data_dir, "documents"), min_words, min_repeats)
+
+
+def run_report(
+    docs: DataFrame, min_words: int = MIN_WORDS, min_repeats: int = MIN_REPEATS
+) -> DataFrame:
+    """Per document: its number of runs, the first of the longest, and digests of the outcome."""
+    runs = F.col("runs")
+    longest = F.get(runs, F.array_position(runs["length"], F.array_max(runs["length"])) - 1)
+    lines = F.transform(runs, lambda run: F.concat(_joined(run, ",", *_RUN), F.lit("\n")))
+    return collapse_runs(docs.select("doc_id", "text"), min_words, min_repeats).select(
+        "doc_id",
+        F.size(runs).cast("long").alias("n_runs"),
+        *[longest[name].alias(name) for name in _RUN],
+        F.call_function("div", 1000 * longest["length"], longest["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the personal data that patterns find in each document, and list all that is found."""
+
+    def count(kind: str) -> Column:
+        own = F.filter("base_spans", lambda span: span["kind"] == kind)
+        return F.size(own).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: _joined(span, ":", *_SPAN)), ",")
+
+    return _with_personal_data(read(spark, data_dir, "documents")).select(
+        "doc_id",
+        *map(count, KINDS),
+        F.sha2(listed("base_spans"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def redacted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite each document with a mark in place of every piece of personal data."""
+    return redact(_with_personal_data(read(spark, data_dir, "documents"))).select("doc_id", "text")
+
+
+def _with_personal_data(docs: DataFrame) -> DataFrame:
+    docs = docs.select("doc_id", "text")
+    return PiiTagger.fit(label_by_patterns(docs)).tag(docs)
+
+
+def _joined(record: Column, separator: str, *fields: str) -> Column:
+    return F.concat_ws(separator, *[record[name].cast("string") for name in fields])
+
+
 JOBS = (
     toxicity_scores,
     text_likelihoods,
@@ -143,4 +213,8 @@ JOBS = (
     near_duplicate_groups,
     deduplicated_lines,
     token_round_trip,
+    repaired_conversations,
+    periodic_runs,
+    personal_data_spans,
+    redacted_documents,
 )
