@@ -20,7 +20,7 @@ from erstwhile.operators import feed
 from erstwhile.operators.constraints import passed, refused, require_primary_key
 from erstwhile.operators.rows import generate_rows, union_all, union_labelled
 from erstwhile.plans.rules import DIFF, FULL, LOG
-from erstwhile.sources.dataset import Layout
+from erstwhile.sources.layouts import Layout
 from erstwhile.sources.store import Store
 from erstwhile.sources.tables import EMPLOYEE, read_table, read_versioned
 from erstwhile.sources.workspace import concurrently, output_folder

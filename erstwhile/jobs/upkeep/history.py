@@ -7,11 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erstwhile.analysis.scans import scan_cost
 from erstwhile.columns import VALID_FROM
 from erstwhile.functions.time import shift
 from erstwhile.jobs.common import WRITE_TIME, listing, printed, read_for_writing
 from erstwhile.jobs.registry import job
-from erstwhile.operators import maintenance
+from erstwhile.operators import maintenance, reads
+from erstwhile.operators.clustering import BLOCK_NO, BLOCKS
 from erstwhile.operators.consistency import mend_history, period_violations
 from erstwhile.operators.rows import union_labelled
 from erstwhile.operators.versioning import switch_off, switch_on, switch_on_reporting
@@ -104,3 +106,28 @@ def history_sample(
     """Store a share of the employees with their whole history, to rehearse a repair on."""
     sample = maintenance.sample_keys(read_versioned(spark, data_dir, "employee"), fraction, seed)
     return listing(TableStore(spark, output_dir).save(sample))
+
+
+@job
+def history_reorganize(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    blocks: int = BLOCKS,
+    probe_keys: str = "9,3017",
+    probe_at: datetime = datetime(2016, 3, 13, 8),
+) -> DataFrame:
+    """Rewrite the history of people so that reads of a few keys or of any instant skip most of it.
+
+    The note ``probe`` of the release tells how much is read, before and after, to find the persons
+    ``probe_keys`` as of ``probe_at``. Returns the stored history with each row's ``block_no``.
+    """
+    store, table = TableStore(spark, output_dir), read_versioned(spark, data_dir, "people")
+    states = {"before": table, "after": store.reorganized(table, blocks)}
+    is_wanted = reads.among_keys(table, [int(key) for key in probe_keys.split(",")])
+    probe = {
+        name: scan_cost(reads.as_of(state, probe_at).where(is_wanted))._asdict()
+        for name, state in states.items()
+    }
+    stored = store.save(states["after"], {"probe": probe})
+    return printed(stored.history_data.with_helpers(BLOCK_NO))

@@ -28,6 +28,7 @@ from erstwhile.columns import (
 )
 from erstwhile.functions.logic import first_label, holds
 from erstwhile.functions.time import Instant, instant, is_closed, truncate
+from erstwhile.operators.buckets import narrowed_to_keys, widened
 from erstwhile.operators.constraints import NO_KEY, lacks_key, passed, refused, value_fault
 from erstwhile.operators.identities import remember_ids
 from erstwhile.operators.joins import MAX_BROADCAST_KEYS
@@ -98,6 +99,7 @@ def apply_changes(
     changes = table.conformed(changes).withColumn(REASON, F.coalesce(given, fault))
     if not as_given:
         changes = changes.withColumn(CHANGED_AT, truncate(CHANGED_AT, table.spec.precision))
+    table, spared = narrowed_to_keys(table, passed(changes))
     pasts = _pasts(table, history_ends(table) if deleted is None else deleted)
     turn = F.col(CHANGE_SEQ) if in_arrival_order else F.lit(0)
     timeline = checkpoint(_timeline(pasts, changes, table.key, turn))
@@ -118,7 +120,8 @@ def apply_changes(
     table = remember_ids(table, versions)
     table = table.with_current(versions.where(next_write.isNull())).append_history(closed)
     considered = timeline.where(F.col("_change").isNotNull()).select("*", "_change.*")
-    return table, considered.select(*changes.columns).union(refused(changes).distinct())
+    decided = considered.select(*changes.columns).union(refused(changes).distinct())
+    return widened(table, spared), decided
 
 
 def apply_batch(
@@ -130,16 +133,17 @@ def apply_batch(
 ) -> tuple[VersionedTable, DataFrame]:
     """``apply_changes`` in order of arrival, for a batch known to have at most ``row_count`` rows.
 
-    The keys of a small batch are broadcast, so that the rest of the table is not shuffled.
+    The keys of a small batch are broadcast, so that other keys take no part in the window.
     """
     if row_count > MAX_BROADCAST_KEYS:
         return apply_changes(table, changes, deleted, True, as_given)
-    table = remember_ids(table)
+    table, spared = narrowed_to_keys(remember_ids(table), usable_changes(changes, table.key))
     touched = F.broadcast(changes.select(*table.key))
     affected = table.with_current(table.current.join(touched, table.key, "left_semi"))
     deleted = deleted.join(touched, table.key, "left_semi")
     changed, decided = apply_changes(affected, changes, deleted, True, as_given)
-    return changed.append_current(table.current.join(touched, table.key, "left_anti")), decided
+    untouched = table.current.join(touched, table.key, "left_anti")
+    return widened(changed.append_current(untouched), spared), decided
 
 
 def state_as_of(changes: DataFrame, spec: TableSpec, at: Instant) -> DataFrame:

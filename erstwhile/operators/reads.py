@@ -2,14 +2,15 @@
 
 Every read is a filter over a union, with no shuffle. It returns the table's visible columns,
 computed ones included. ``also`` names what is otherwise left out: ``is_current``, and the period
-columns of a table that hides them.
+columns of a table that hides them. A further filter on ``among_keys`` reaches the stored files too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erstwhile.columns import IS_CURRENT, PERIOD, VALID_FROM, VALID_TO
@@ -38,45 +39,72 @@ def all_versions(table: VersionedTable, also: Sequence[str] = ()) -> DataFrame:
 
 def as_of(table: VersionedTable, at: Instant, also: Sequence[str] = ()) -> DataFrame:
     """The table as it stood at ``at``."""
-    return _visible(table, table.versions(at).where(periods.alive_at(at)), also)
+    return _visible(table, table.versions(at, starting_by=at).where(periods.alive_at(at)), also)
 
 
 def just_before(table: VersionedTable, at: Instant, also: Sequence[str] = ()) -> DataFrame:
     """The table as it stood one tick before ``at``, without the writes of that instant."""
-    return _visible(table, table.versions(at).where(periods.alive_just_before(at)), also)
+    versions = table.versions(at, starting_by=at)
+    return _visible(table, versions.where(periods.alive_just_before(at)), also)
 
 
 def between(
     table: VersionedTable, lower: Instant, upper: Instant, also: Sequence[str] = ()
 ) -> DataFrame:
     """The versions alive in a range, including those that start at ``upper``."""
-    return _visible(table, table.versions(lower).where(periods.alive_between(lower, upper)), also)
+    versions = table.versions(lower, starting_by=upper)
+    return _visible(table, versions.where(periods.alive_between(lower, upper)), also)
 
 
 def from_to(
     table: VersionedTable, lower: Instant, upper: Instant, also: Sequence[str] = ()
 ) -> DataFrame:
     """The versions alive in a range, excluding those that start at ``upper``."""
-    return _visible(table, table.versions(lower).where(periods.alive_from_to(lower, upper)), also)
+    versions = table.versions(lower, starting_by=upper)
+    return _visible(table, versions.where(periods.alive_from_to(lower, upper)), also)
 
 
 def contained_in(
     table: VersionedTable, lower: Instant, upper: Instant, also: Sequence[str] = ()
 ) -> DataFrame:
     """The versions that both began and ended in a range, bounds included."""
-    versions = table.versions(ending_by=upper)
+    versions = table.versions(ending_by=upper, starting_from=lower)
     return _visible(table, versions.where(periods.lies_within(lower, upper)), also)
 
 
-def audit_trail(table: VersionedTable, keys: DataFrame) -> DataFrame:
+def among_keys(table: VersionedTable, keys: Collection[Any]) -> Column:
+    """Whether a row has one of a few ``keys``, which are tuples if the key has several columns.
+
+    Each column is also tested alone, in the form that Parquet holds against the statistics and the
+    Bloom filter of a row group before it reads any of its rows.
+    """
+    types = [table.schema[name].dataType for name in table.key]
+    whole = [key if len(types) > 1 else (key,) for key in keys]
+    typed = [[F.lit(v).cast(to) for v, to in zip(key, types)] for key in whole if None not in key]
+    condition = F.lit(True)
+    if len(types) > 1:
+        rows = [F.struct(*[v.alias(name) for v, name in zip(key, table.key)]) for key in typed]
+        condition = F.struct(*table.key).isin(rows)
+    for place, name in enumerate(table.key):
+        condition &= F.col(name).isin([key[place] for key in typed])
+    return condition
+
+
+def audit_trail(table: VersionedTable, keys: DataFrame | Collection[Any]) -> DataFrame:
     """All versions of the ``keys``, sorted by key and end.
 
-    ``version_no`` numbers the distinct periods of a key from 1; repeated periods share a number.
+    Keys in a DataFrame may be any number. A few given as values, as for ``among_keys``, are found
+    without a full scan. ``version_no`` numbers the distinct periods of a key from 1; repeated
+    periods share a number.
     """
-    wanted = keys.select(*table.key).distinct()
     # Sorting last by where a row came from lets the sort divide many copies of one period.
-    versions = table.versions().withColumn("_origin", F.spark_partition_id())
-    versions = checkpoint(salted_join(versions, wanted, table.key, "left_semi"))
+    origin = F.spark_partition_id().alias("_origin")
+    if isinstance(keys, DataFrame):
+        wanted = keys.select(*table.key).distinct()
+        versions = salted_join(table.versions().select("*", origin), wanted, table.key, "left_semi")
+    else:
+        versions = table.versions().where(among_keys(table, keys)).select("*", origin)
+    versions = checkpoint(versions)
     order = [VALID_TO, VALID_FROM]
     numbers = Ordered.grouped(versions, table.key, order, version_no=F.lit(1))
     numbers = numbers.through(version_no=total("version_no")).rows

@@ -5,20 +5,26 @@ from __future__ import annotations
 from erstwhile.columns import PERIOD
 from erstwhile.errors import SchemaError
 from erstwhile.operators import reads
-from erstwhile.sources.dataset import END_DATE, END_PARTITION
+from erstwhile.operators.rows import union_all
+from erstwhile.sources.layouts import END_DATE, END_PARTITION, START_DATE
 from erstwhile.table import VersionedTable
 
-_INSTANT = "_at TIMESTAMP_NTZ"
-_RANGE = "_lower TIMESTAMP_NTZ, _upper TIMESTAMP_NTZ"
-
-# Each period query with its parameters, its condition, and which stored history it can skip.
-_ENDS_FROM = "{day} >= date({0}) AND {partition} >= trunc(date({0}), '{grain}')"
-_ENDS_BY = "{day} <= date({0}) AND {partition} <= date({0})"
+_INSTANT = ("_at",)
+_RANGE = ("_lower", "_upper")
+
+# Each period query with its parameters, its condition, and which stored history can meet it.
+_ALIVE = """
+    {end} >= date({0}) AND {partition} >= trunc(date({0}), '{grain}')
+    AND ({start} IS NULL OR {start} <= date({1}))
+"""
+_WITHIN = """
+    {end} <= date({1}) AND {partition} <= date({1}) AND ({start} IS NULL OR {start} >= date({0}))
+"""
 _PERIOD_FUNCTIONS = {
-    "as_of": (_INSTANT, "valid_from <= _at AND valid_to > _at", _ENDS_FROM, "_at"),
-    "between": (_RANGE, "valid_from <= _upper AND valid_to > _lower", _ENDS_FROM, "_lower"),
-    "from_to": (_RANGE, "valid_from < _upper AND valid_to > _lower", _ENDS_FROM, "_lower"),
-    "contained_in": (_RANGE, "valid_from >= _lower AND valid_to <= _upper", _ENDS_BY, "_upper"),
+    "as_of": (_INSTANT, "valid_from <= _at AND valid_to > _at", _ALIVE),
+    "between": (_RANGE, "valid_from <= _upper AND valid_to > _lower", _ALIVE),
+    "from_to": (_RANGE, "valid_from < _upper AND valid_to > _lower", _ALIVE),
+    "contained_in": (_RANGE, "valid_from >= _lower AND valid_to <= _upper", _WITHIN),
 }
 
 
@@ -40,14 +46,17 @@ def register_views(table: VersionedTable, name: str) -> None:
     current.createOrReplaceTempView(name)
     reads.history_rows(table).createOrReplaceTempView(f"{name}_history")
     reads.all_versions(table, also=PERIOD).createOrReplaceTempView(f"{name}_all")
-    dated = table.current_data.with_end_dates().union(table.history_data.with_end_dates())
+    helpers = {"start": START_DATE, "end": END_DATE, "partition": END_PARTITION}
+    parts = (table.current_data, table.history_data)
+    dated = union_all(part.with_helpers(*helpers.values()) for part in parts)
     table.with_computed(dated).createOrReplaceTempView(f"_{name}_dated")
     yearly = any(folder.grain == "year" for folder in table.history_data.folders)
-    helpers = {"day": END_DATE, "partition": END_PARTITION, "grain": "year" if yearly else "month"}
+    grain = "year" if yearly else "month"
     visible = ", ".join(f"`{column}`" for column in current.columns)
-    for form, (parameters, condition, ends, bound) in _PERIOD_FUNCTIONS.items():
+    for form, (bounds, condition, stored) in _PERIOD_FUNCTIONS.items():
+        parameters = ", ".join(f"{bound} TIMESTAMP_NTZ" for bound in bounds)
         table.spark.sql(
             f"CREATE OR REPLACE TEMPORARY FUNCTION {name}_{form}({parameters}) RETURNS TABLE "
             f"RETURN SELECT {visible} FROM _{name}_dated "
-            f"WHERE {condition} AND {ends.format(bound, **helpers)}"
+            f"WHERE {condition} AND {stored.format(bounds[0], bounds[-1], grain=grain, **helpers)}"
         )

@@ -2,7 +2,7 @@
 
 Each returns a new table. All rows of one write share the instant ``at``, which is the present
 unless given. To close a row is to add it to history, ending at that instant; existing history is
-never rewritten.
+never rewritten, and of current rows in ``buckets`` only those buckets that a write touches.
 
 Time does not run backwards. A write is refused if it would close a row before its start, or insert
 a key before its history ends, and a row closed at its own start leaves no version behind.
@@ -23,6 +23,7 @@ from erstwhile.columns import DELETE, INSERT, OP, VALID_FROM, VALID_TO
 from erstwhile.errors import ConsistencyError, SchemaError
 from erstwhile.functions.logic import holds
 from erstwhile.functions.time import Instant, is_closed
+from erstwhile.operators.buckets import narrowed_to_keys, narrowed_to_matches, widened
 from erstwhile.operators.constraints import enforced, require_primary_key
 from erstwhile.operators.diffs import diff_states
 from erstwhile.operators.identities import remember_ids
@@ -49,7 +50,8 @@ def insert(
     """
     table.require_versioning("insert", on=True)
     if check_keys:
-        all_keys = table.current.select(*table.key).union(rows.select(*table.key))
+        rivals = narrowed_to_keys(table, rows)[0].current
+        all_keys = rivals.select(*table.key).union(rows.select(*table.key))
         require_primary_key(all_keys, table.key)
     stamp = table.spec.stamp(at)
     return _admit(table, rows, stamp).append_current(_opened(table, rows, stamp))
@@ -96,7 +98,9 @@ def update_where(
 
     ``assignments`` map data columns to expressions or literals.
     """
-    return _assign(table, table.with_computed(table.current), assignments, holds(condition), at)
+    table, spared = narrowed_to_matches(table, condition)
+    rows = table.with_computed(table.current)
+    return widened(_assign(table, rows, assignments, holds(condition), at), spared)
 
 
 def update_all(
@@ -120,10 +124,11 @@ def update_from(
     """
     if check_keys:
         require_primary_key(source.dropna(subset=table.key), table.key)
+    table, spared = narrowed_to_keys(table, source)
     offered = source.select(*table.key, F.struct(*columns).alias("_source"))
     rows = table.current.join(offered, table.key, "left")
     assignments = {name: F.col("_source")[name] for name in columns}
-    return _assign(table, rows, assignments, F.col("_source").isNotNull(), at)
+    return widened(_assign(table, rows, assignments, F.col("_source").isNotNull(), at), spared)
 
 
 def delete_where(
@@ -131,10 +136,11 @@ def delete_where(
 ) -> VersionedTable:
     """Close the matching rows without a successor."""
     table.require_versioning("delete", on=True)
+    table, spared = narrowed_to_matches(table, condition)
     rows = table.with_computed(table.current)
     matches = holds(condition)
     closed = _closed(table, rows.where(matches), table.spec.stamp(at))
-    return table.with_current(rows.where(~matches)).append_history(closed)
+    return widened(table.with_current(rows.where(~matches)).append_history(closed), spared)
 
 
 def delete_all(table: VersionedTable, at: Instant | None = None) -> VersionedTable:
@@ -148,10 +154,12 @@ def write_diff(table: VersionedTable, diff: DataFrame, at: Instant | None = None
     stamp = table.spec.stamp(at)
     table = _admit(table, diff.where(F.col(OP) == INSERT), stamp)
     touched = diff.select(*table.key)
+    table, spared = narrowed_to_keys(table, touched)
     closed = _closed(table, table.current.join(touched, table.key, "left_semi"), stamp)
     untouched = table.current.join(touched, table.key, "left_anti")
     opened = _opened(table, diff.where(F.col(OP) != DELETE), stamp)
-    return table.with_current(untouched).append_current(opened).append_history(closed)
+    written = table.with_current(untouched).append_current(opened).append_history(closed)
+    return widened(written, spared)
 
 
 def merge(
@@ -163,7 +171,8 @@ def merge(
     ``deletes``, rows that the source lacks are deleted.
     """
     wanted = table.conformed(source).select(*table.key, *table.data_columns)
-    diff = checkpoint(diff_states(table.current, wanted, table.key, deletes))
+    compared = table if deletes else narrowed_to_keys(table, wanted)[0]
+    diff = checkpoint(diff_states(compared.current, wanted, table.key, deletes))
     return write_diff(table, diff, at), diff
 
 

@@ -6,85 +6,39 @@ from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
+from itertools import filterfalse
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from erstwhile.columns import VALID_TO
+from erstwhile.columns import VALID_FROM, VALID_TO
 from erstwhile.errors import SchemaError
 from erstwhile.functions.time import Instant, first_day, instant
+from erstwhile.operators.clustering import BLOCK_NO
 from erstwhile.operators.rows import no_rows, union_all
-from erstwhile.sources.files import Files, unique_name
-from erstwhile.sources.workspace import COMPRESSION, concurrently
-
-# Stored history carries two helper dates. Spark prunes partitions by the first, and skips row
-# groups and pages by the second, which it cannot do with a timestamp_ntz.
-END_PARTITION = "end_partition"
-END_DATE = "end_date"
-
-# Folders are named like partitions, with a value that is never a number, so that Spark can read
-# several partitioned ones in one scan.
-FOLDER_PREFIX = "write_id=w"
+from erstwhile.sources.layouts import (
+    BLOCK,
+    END_DATE,
+    END_PARTITION,
+    FOLDER_PREFIX,
+    START_DATE,
+    Folder,
+    Layout,
+)
+from erstwhile.sources.workspace import concurrently
 
 _FILE = "_file"
 
 
-@dataclass(frozen=True)
-class Folder:
-    """A Parquet folder or file that never changes.
-
-    With a ``grain``, it is partitioned by the ``"month"`` or ``"year"`` in which versions end,
-    or is one such partition.
-    """
-
-    path: str
-    grain: str | None = None
-
-    @property
-    def location(self) -> str:
-        """The folder that holds this write and its siblings."""
-        return self.path.rpartition(f"/{FOLDER_PREFIX}" if self.write else "/")[0]
-
-    @property
-    def write(self) -> str:
-        """The id of the write, with any partition; empty for files that no store has written."""
-        _, found, rest = self.path.rpartition(f"/{FOLDER_PREFIX}")
-        return rest if found else ""
+class Bounds(NamedTuple):
+    """A reader's promise that it has no use for versions that start or end outside these ranges."""
 
-    def partitions(self, spark: SparkSession) -> list[Folder]:
-        if self.grain is None or "/" in self.write:
-            return [self]
-        names = Files(spark, self.path).names(self.path)
-        return [Folder(f"{self.path}/{name}", self.grain) for name in names]
-
-
-@dataclass(frozen=True)
-class Layout:
-    """Where new folders of a dataset go, and how their rows are arranged.
-
-    Rows are partitioned either by a ``grain`` of their period's end or by columns of their own.
-    """
-
-    location: str
-    sort_by: tuple[str, ...] = ()
-    grain: str | None = None
-    partition_by: tuple[str, ...] = ()
-
-    def write(self, rows: DataFrame) -> Folder:
-        """Write ``rows`` compressed to a new folder, without a shuffle."""
-        path = f"{self.location}/{unique_name(FOLDER_PREFIX)}"
-        partition_by = self.partition_by
-        sort_by = self.sort_by
-        if self.grain:
-            rows = rows.withColumn(END_PARTITION, first_day(VALID_TO, self.grain))
-            rows = rows.withColumn(END_DATE, F.col(VALID_TO).cast("date"))
-            partition_by = (END_PARTITION,)
-            sort_by = (END_DATE, *sort_by)
-        if sort_by:
-            rows = rows.sortWithinPartitions(*partition_by, *sort_by)
-        rows.write.partitionBy(*partition_by).parquet(path, compression=COMPRESSION)
-        return Folder(path, self.grain)
+    ending_from: Instant | None = None
+    ending_by: Instant | None = None
+    starting_from: Instant | None = None
+    starting_by: Instant | None = None
 
 
 @dataclass(frozen=True)
@@ -103,7 +57,7 @@ class Dataset:
 
     @cached_property
     def rows(self) -> DataFrame:
-        return self._read(None, None)
+        return self._read(Bounds())
 
     @property
     def is_blank(self) -> bool:
@@ -112,7 +66,25 @@ class Dataset:
 
     def ending_within(self, earliest: Instant | None, latest: Instant | None) -> DataFrame:
         """At least the versions that end in the range, skipping stored data that cannot."""
-        return self.rows if earliest is None and latest is None else self._read(earliest, latest)
+        return self.within(Bounds(earliest, latest))
+
+    def within(self, bounds: Bounds) -> DataFrame:
+        """At least the versions within the bounds, skipping stored data that cannot be."""
+        return self.rows if all(bound is None for bound in bounds) else self._read(bounds)
+
+    def partitions(self) -> list[Folder]:
+        """The stored folders, each divided into its partitions or buckets if it has any."""
+        return [part for folder in self.folders for part in folder.partitions(self.spark)]
+
+    def without(self, other: Dataset) -> Dataset:
+        """The dataset less the stored partitions that ``other`` has too."""
+        common = set(self.folders) & set(other.folders)
+        own, others = (
+            replace(side, folders=tuple(f for f in side.folders if f not in common)).partitions()
+            for side in (self, other)
+        )
+        common = set(others)
+        return replace(self, folders=tuple(part for part in own if part not in common))
 
     def newest(self) -> DataFrame:
         """The rows that were added last."""
@@ -145,7 +117,7 @@ class Dataset:
         if stored.is_blank:
             return stored, self
         write = F.regexp_extract(_FILE, f".*/{FOLDER_PREFIX}(.*)/", 1)
-        found = select(stored._read(earliest, latest, (_FILE,))).select(write).distinct()
+        found = select(stored._read(Bounds(earliest, latest), (_FILE,))).select(write).distinct()
         hit = {row[0] for row in found.collect()}
         hit_folders = {name.partition("/")[0] for name in hit}
         parts = [
@@ -157,28 +129,26 @@ class Dataset:
         affected = tuple(part for part in parts if not part.write or part.write in hit)
         return replace(stored, folders=untouched), replace(self, folders=affected)
 
-    def with_end_dates(self) -> DataFrame:
-        """The rows with both helper dates, for filters that are not known yet."""
-        return self._read(None, None, (END_DATE, END_PARTITION))
+    def with_helpers(self, *names: str) -> DataFrame:
+        """The rows with some of the helper columns of ``layouts``, whether stored or not."""
+        return self._read(Bounds(), names)
 
     def saved(self, layout: Layout) -> Dataset:
         """The same rows, all under the layout's location. Those already there are not written."""
-        own = tuple(f for f in self.folders if f.write and f.location == layout.location)
-        borrowed = Dataset(self.spark, self.schema, tuple(f for f in self.folders if f not in own))
+        own = tuple(filter(layout.holds, self.folders))
+        borrowed = Dataset(self.spark, self.schema, tuple(filterfalse(layout.holds, self.folders)))
         pending = (None if borrowed.is_blank else borrowed.rows, self.unsaved)
         writes = [partial(layout.write, rows) for rows in pending if rows is not None]
         if not writes:
             return self
         return Dataset(self.spark, self.schema, (*own, *concurrently(self.spark, writes)))
 
-    def _read(
-        self, earliest: Instant | None, latest: Instant | None, also: tuple[str, ...] = ()
-    ) -> DataFrame:
+    def _read(self, bounds: Bounds, also: tuple[str, ...] = ()) -> DataFrame:
         # Sibling folders share a scan, so the plan does not grow with the number of appends.
         siblings = defaultdict(list)
         for folder in self.folders:
-            siblings[Folder(folder.location, folder.grain)].append(folder.path)
-        parts = [self._scan(parent, paths, earliest, latest) for parent, paths in siblings.items()]
+            siblings[replace(folder, path=folder.location)].append(folder.path)
+        parts = [self._scan(parent, paths, bounds) for parent, paths in siblings.items()]
         if self.unsaved is not None:
             parts.append(self.unsaved)
 
@@ -188,24 +158,36 @@ class Dataset:
 
         return union_all(map(shown, parts or [no_rows(self.spark, self.schema)]))
 
-    def _scan(
-        self, parent: Folder, paths: list[str], earliest: Instant | None, latest: Instant | None
-    ) -> DataFrame:
+    def _scan(self, parent: Folder, paths: list[str], bounds: Bounds) -> DataFrame:
         reader = self.spark.read.option("basePath", parent.path)
         if parent.grain is None:
             return reader.schema(self.schema).parquet(*paths)
-        helpers = [StructField(name, DateType()) for name in (END_DATE, END_PARTITION)]
+        is_dated = parent.grain != BLOCK
+        names = (END_DATE, START_DATE, END_PARTITION) if is_dated else (END_DATE, START_DATE)
+        helpers = [StructField(name, DateType()) for name in names]
         rows = reader.schema(StructType(self.schema.fields + helpers)).parquet(*paths)
-        if earliest is not None:
-            rows = rows.where(F.col(END_PARTITION) >= first_day(instant(earliest), parent.grain))
-            rows = rows.where(F.col(END_DATE) >= instant(earliest).cast("date"))
-        if latest is not None:
-            last_day = instant(latest).cast("date")
-            rows = rows.where((F.col(END_PARTITION) <= last_day) & (F.col(END_DATE) <= last_day))
+        days = Bounds(*(None if at is None else instant(at).cast("date") for at in bounds))
+        rows = _between(rows, END_DATE, days.ending_from, days.ending_by)
+        rows = _between(rows, START_DATE, days.starting_from, days.starting_by)
+        if is_dated:
+            first = None if days.ending_from is None else first_day(days.ending_from, parent.grain)
+            rows = _between(rows, END_PARTITION, first, days.ending_by)
         return rows
 
 
+def _between(rows: DataFrame, helper: str, first: Column | None, last: Column | None) -> DataFrame:
+    """A file that was written without the helper has nulls there, and is never skipped."""
+    day = F.col(helper)
+    if first is not None:
+        rows = rows.where(day.isNull() | (day >= first))
+    return rows if last is None else rows.where(day.isNull() | (day <= last))
+
+
 def _helper(name: str) -> Column:
     """A helper column for rows that do not store it."""
-    value = F.col("_metadata.file_path") if name == _FILE else F.col(VALID_TO).cast("date")
-    return value.alias(name)
+    values = {
+        _FILE: F.col("_metadata.file_path"),
+        BLOCK_NO: F.lit(None).cast("int"),
+        START_DATE: F.col(VALID_FROM).cast("date"),
+    }
+    return values.get(name, F.col(VALID_TO).cast("date")).alias(name)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
+from dataclasses import asdict
 from functools import partial
 from typing import Any
 
@@ -16,22 +17,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from erstwhile.errors import StoreError
-from erstwhile.sources.dataset import FOLDER_PREFIX, Dataset, Folder, Layout
+from erstwhile.sources.dataset import Dataset
 from erstwhile.sources.files import Files
+from erstwhile.sources.layouts import FOLDER_PREFIX, Folder, Layout
 from erstwhile.sources.workspace import concurrently, output_folder
 
+RELEASES = "releases"
+
 
 class Store:
     """Named datasets and notes under ``path``, by default a new folder in shared storage.
 
-    A store shows the release that was newest when it was opened, or the last one it published.
-    It is meant for one writer at a time, and refuses to publish if another has done so since.
+    A store shows the ``release`` that it was opened at, by default the newest, or the last one it
+    published. It is meant for one writer at a time, and refuses to publish if a later one exists.
 
     A store holds all of its data itself, so neither its inputs nor other stores matter to it once
     it has published. ``superseded`` lists the folders that the release has stopped using.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str | None = None, release: int | None = None
+    ) -> None:
         self.spark = spark
         self._files = Files(spark, output_folder(spark, path))
         self.path = self._files.root
@@ -39,8 +45,10 @@ class Store:
         self.datasets: dict[str, Dataset] = {}
         self.notes: dict[str, Any] = {}
         self.superseded: list[str] = []
-        if published := self._files.names(f"{self.path}/releases"):
-            self._open(int(published[-1].removesuffix(".json")))
+        if release is None and (published := self._files.names(f"{self.path}/{RELEASES}")):
+            release = int(published[-1].removesuffix(".json"))
+        if release:
+            self._open(release)
 
     def dataset(self, name: str) -> Dataset:
         if name not in self.datasets:
@@ -102,7 +110,7 @@ class Store:
         return [f"{self.path}/{name}" for name in self._files.names(self.path)]
 
     def _release_file(self, number: int) -> str:
-        return f"{self.path}/releases/{number:010d}.json"
+        return f"{self.path}/{RELEASES}/{number:010d}.json"
 
     def _open(self, number: int) -> None:
         content = json.loads(self._files.read_text(self._release_file(number)))
@@ -131,11 +139,11 @@ class Store:
         return sorted(before - used)
 
     def _encode(self, dataset: Dataset) -> dict[str, Any]:
-        folders = [{"path": self._portable(f.path), "grain": f.grain} for f in dataset.folders]
+        folders = [asdict(f) | {"path": self._portable(f.path)} for f in dataset.folders]
         return {"schema": dataset.schema.jsonValue(), "folders": folders}
 
     def _decode(self, entry: Mapping[str, Any]) -> Dataset:
-        folders = tuple(Folder(self._resolved(f["path"]), f["grain"]) for f in entry["folders"])
+        folders = tuple(Folder(**f | {"path": self._resolved(f["path"])}) for f in entry["folders"])
         return Dataset(self.spark, StructType.fromJson(entry["schema"]), folders)
 
     def _portable(self, path: str) -> str:

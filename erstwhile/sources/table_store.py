@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erstwhile.columns import VALID_TO
+from erstwhile.operators.clustering import BLOCK_NO, BLOCKS
 from erstwhile.operators.rows import union_all
-from erstwhile.sources.dataset import END_PARTITION, Dataset, Layout
+from erstwhile.sources.dataset import Dataset
 from erstwhile.sources.files import Files
+from erstwhile.sources.layouts import BLOCK, END_PARTITION, Layout
 from erstwhile.sources.store import Store
 from erstwhile.spec import TableSpec
 from erstwhile.table import CURRENT, HISTORY, VersionedTable
@@ -21,6 +23,7 @@ from erstwhile.table import CURRENT, HISTORY, VersionedTable
 _PARTITION_NAMES = {
     "year": rf"/{END_PARTITION}=(\d+)-[^/]*/[^/]*$",
     "month": rf"/{END_PARTITION}=(\d+-\d+)-[^/]*/[^/]*$",
+    BLOCK: rf"/({BLOCK_NO}=\d+)/[^/]*$",
 }
 _WHOLE = "all"
 _CODEC_SUFFIX = r"\.(zstd|snappy|gz|lz4|lz4raw|lzo|br)\.parquet$"
@@ -33,9 +36,13 @@ class TableStore(Store):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str | None = None, history_path: str | None = None
+        self,
+        spark: SparkSession,
+        path: str | None = None,
+        history_path: str | None = None,
+        release: int | None = None,
     ) -> None:
-        super().__init__(spark, path)
+        super().__init__(spark, path, release)
         named = history_path and Files(spark, history_path).root
         self._history_path = named or self.notes.get("history_path")
 
@@ -72,6 +79,16 @@ class TableStore(Store):
         written = self.write_all(parts, self._layouts(table.spec))
         return replace(table, current_data=written[CURRENT], history_data=written[HISTORY])
 
+    def reorganized(self, table: VersionedTable, blocks: int = BLOCKS) -> VersionedTable:
+        """``stage`` the table with all of its history rewritten into equally large ``blocks``.
+
+        History is written in the order of its ends, which helps reads of recent times only. Each
+        block, and each row group in it, is narrow in the key, the start and the end, so reads of
+        early times and of a few keys skip most of it too. Later writes append as usual.
+        """
+        layout = replace(self._layouts(table.spec)[HISTORY], grain=None, blocks=blocks)
+        return self.stage(replace(table, history_data=self.write(HISTORY, table.history, layout)))
+
     def drop(self, name: str) -> None:
         """Stop publishing a dataset; refused for either part of a table that is versioned."""
         if name in (CURRENT, HISTORY) and self.notes.get("versioned"):
@@ -103,9 +120,10 @@ class TableStore(Store):
 
     def _layouts(self, spec: TableSpec) -> dict[str, Layout]:
         history_path = self._history_path or f"{self.path}/{HISTORY}"
+        keyed = {"key": spec.key, "key_filters": spec.key_filters}
         return {
-            CURRENT: Layout(f"{self.path}/{CURRENT}", spec.key),
-            HISTORY: Layout(history_path, (*spec.key, VALID_TO), spec.history_grain),
+            CURRENT: Layout(f"{self.path}/{CURRENT}", spec.key, buckets=spec.buckets, **keyed),
+            HISTORY: Layout(history_path, (*spec.key, VALID_TO), spec.history_grain, **keyed),
         }
 
     def _file_sizes(self, dataset: Dataset, grain: str | None) -> DataFrame:

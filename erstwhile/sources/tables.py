@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from erstwhile.functions.json import string_array_sql
-from erstwhile.sources.dataset import Dataset, Folder
+from erstwhile.sources.dataset import Dataset
 from erstwhile.sources.files import Files
+from erstwhile.sources.layouts import Folder
 from erstwhile.sources.table_store import TableStore
 from erstwhile.spec import Identity, TableSpec
 from erstwhile.table import CURRENT, VersionedTable

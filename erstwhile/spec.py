@@ -13,6 +13,9 @@ from erstwhile.functions import time
 from erstwhile.functions.periods import RETENTION_UNITS
 from erstwhile.functions.time import MAX_PRECISION, Instant
 
+# A release lists each bucket, and a write fetches the numbers of those that it touches.
+MAX_BUCKETS = 65_536
+
 
 @dataclass(frozen=True)
 class Identity:
@@ -57,6 +60,10 @@ class TableSpec:
         identity: The generated key, if there is one.
         retention: When history expires, if ever.
         history_grain: Whether stored history is partitioned by ``"year"`` or by ``"month"``.
+        buckets: Into how many parts stored current rows are divided by the hash of their key. A
+            write then rewrites only the parts that it touches. Allow one for each file's worth.
+        key_filters: Whether stored rows carry Bloom filters of their key, by which a read of a
+            few keys skips the row groups that lack them.
     """
 
     key: tuple[str, ...]
@@ -68,6 +75,8 @@ class TableSpec:
     identity: Identity | None = None
     retention: Retention | None = None
     history_grain: str = "year"
+    buckets: int | None = None
+    key_filters: bool = True
 
     def __post_init__(self) -> None:
         if not self.key or isinstance(self.key, str):
@@ -76,6 +85,8 @@ class TableSpec:
             raise SchemaError(f"the precision must lie between 0 and {MAX_PRECISION}")
         if self.history_grain not in ("year", "month"):
             raise SchemaError("history is partitioned by 'year' or by 'month'")
+        if self.buckets is not None and not 1 <= self.buckets <= MAX_BUCKETS:
+            raise SchemaError(f"the number of buckets must lie between 1 and {MAX_BUCKETS}")
 
     @property
     def open_end(self) -> Column:

@@ -13,7 +13,7 @@ from erstwhile.functions.time import MICROS_PER_MINUTE, floor_to, micros
 from erstwhile.operators.feed import usable_changes
 from erstwhile.operators.joins import splittable_join
 from erstwhile.operators.rows import latest_per_key, union_all
-from erstwhile.sources.dataset import Layout
+from erstwhile.sources.layouts import Layout
 from erstwhile.sources.store import Store
 from erstwhile.streaming.sink import StoreSink
 

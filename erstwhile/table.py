@@ -13,7 +13,7 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType
 from erstwhile.columns import IS_CURRENT, PERIOD
 from erstwhile.errors import SchemaError, VersioningError
 from erstwhile.functions.time import Instant
-from erstwhile.sources.dataset import Dataset
+from erstwhile.sources.dataset import Bounds, Dataset
 from erstwhile.spec import TableSpec
 
 CURRENT = "current"
@@ -81,14 +81,19 @@ class VersionedTable:
         return self.history_data.rows
 
     def versions(
-        self, ending_from: Instant | None = None, ending_by: Instant | None = None
+        self,
+        ending_from: Instant | None = None,
+        ending_by: Instant | None = None,
+        starting_from: Instant | None = None,
+        starting_by: Instant | None = None,
     ) -> DataFrame:
         """Both parts as stored, told apart by ``is_current``.
 
-        The bounds are no filter. They promise that the caller has no use for versions that end
-        outside them, which lets the scan skip stored history.
+        The bounds are no filter. They promise that the caller has no use for versions that end or
+        start outside them, which lets the scan skip stored history.
         """
-        history = self.history_data.ending_within(ending_from, ending_by)
+        bounds = Bounds(ending_from, ending_by, starting_from, starting_by)
+        history = self.history_data.within(bounds)
         return self.current.withColumn(IS_CURRENT, F.lit(True)).union(
             history.withColumn(IS_CURRENT, F.lit(False))
         )

@@ -230,3 +230,59 @@ def verify_backups(rows, sql):
         problems[backup, "null_key"] += count if key is None else 0
         problems[backup, "repeated_key"] += key is not None and count > 1
     assert bag(rows) == bag((*problem, count) for problem, count in problems.items() if count)
+
+
+def locate_damaged_rows(rows, sql):
+    in_file = _grouped(sql("SELECT file_id, op, row_key, payload FROM backup_rows"))
+    files = sql("SELECT file_id, backup_id, row_count, checksum FROM backup_files")
+    damaged = {
+        backup
+        for file, backup, count, checksum in files
+        if count != len(in_file[file]) or checksum not in (None, _checksum(in_file[file]))
+    }
+    held = _grouped(
+        sql("SELECT backup_id, seq, record_id, txn_id, op, row_key, payload FROM backup_rows")
+    )
+    fulls = sql("SELECT dataset_id, to_seq, backup_id FROM backup_sets WHERE kind = 'full'")
+    logs = sql("""
+        SELECT dataset_id, from_seq, to_seq, backup_id FROM backup_sets
+        WHERE kind = 'log' AND NOT copy_only
+    """)
+    bases, logs = (_grouped(b for b in kind if b[-1] not in damaged) for kind in (fulls, logs))
+    wanted = []
+    for dataset, end, full in (full for full in fulls if full[-1] in damaged):
+        start, base = max((b for b in bases[dataset] if b[0] < end), default=(end, None))
+        reach = start
+        for low, high, _ in sorted(logs[dataset]):
+            reach = max(reach, high) if low <= reach else reach
+        if base is None or reach < end:
+            wanted.append((full, None, "unverifiable", None))
+            continue
+        logged = [record for *_, log in logs[dataset] for record in held[log]]
+        committed = {txn for seq, _, txn, op, _, _ in logged if op == "C" and seq <= end} - {None}
+        counted = held[base] + [r for r in logged if r[0] > start and r[2] in committed]
+        last = {r[4]: r for r in sorted(counted, key=lambda r: r[:2]) if r[3] in ("I", "U", "D")}
+        expected = {key: r[5] for key, r in last.items() if key is not None and r[3] != "D"}
+        found = _grouped(record[4:] for record in held[full])
+        for key in expected.keys() | found.keys():
+            problems = {
+                "lost": not found[key],
+                "extra": key not in expected,
+                "altered": key in expected and any(p != expected[key] for (p,) in found[key]),
+                "repeated": len(found[key]) > 1,
+            }
+            wanted += [(full, key, name, expected.get(key)) for name in problems if problems[name]]
+    assert bag(rows) == bag(wanted)
+
+
+def history_reorganize(rows, sql):
+    given = [(*row[:-2], _text(row[-2]), _text(row[-1])) for row in sql("FROM people_archive")]
+    assert bag(row[:-1] for row in rows) == bag(given)
+    blocks = _grouped((row.block_no, row.person_id, row.valid_from, row.valid_to) for row in rows)
+    assert set(blocks) <= set(range(64))
+    assert max(map(len, blocks.values())) <= math.ceil(len(rows) / 32)
+    for column in range(3):
+        values = [[row[column] for row in block] for block in blocks.values()]
+        ranges = [(min(own), max(own)) for own in values]
+        straddles = sum(low < v < high for own in values for v in own for low, high in ranges)
+        assert straddles / len(rows) <= 0.25 * len(blocks)
