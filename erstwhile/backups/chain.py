@@ -23,6 +23,7 @@ from erstwhile.backups.fingerprints import (
 )
 from erstwhile.errors import BackupError
 from erstwhile.functions.time import to_utc
+from erstwhile.operators.rows import union_all
 from erstwhile.plans.rules import DIFF, FULL, GAP, LOG, MISSING, OK, STALE, WRONG_BASE
 from erstwhile.sources.files import Files, unique_name
 from erstwhile.sources.workspace import output_folder
@@ -39,7 +40,8 @@ class Export:
 
     Exports are numbered from 1, and the number is both ``backup_id`` and position ``to_seq``.
     With a position of its own, an empty log that must apply after a full can be told from a log
-    that is stale after a diff of the same instant.
+    that is stale after a diff of the same instant. ``attached`` gives the folder, row count,
+    checksum and schema of any further tables that belong to the export.
     """
 
     name: str
@@ -55,6 +57,7 @@ class Export:
     checksum: int
     schema: str
     notes: Mapping[str, Any] = field(default_factory=dict)
+    attached: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
 
     def status_after(self, last: Export | None) -> str:
         """Whether this export applies to a restore whose ``last`` applied export is given."""
@@ -101,16 +104,18 @@ class ExportChain:
         """The manifest as it is stored."""
         return self.spark.read.schema(MANIFEST_SCHEMA).json(self._manifest)
 
-    def read(self, name: str) -> DataFrame:
-        """The rows of an export, read with the schema that the manifest records."""
+    def read(self, name: str, attachment: str | None = None) -> DataFrame:
+        """The rows of an export or of one of its attachments, with the schema on record."""
         export = self.exports[name]
-        schema = StructType.fromJson(json.loads(export.schema))
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{export.folder}")
+        return self._read(export.attached[attachment] if attachment else vars(export))
 
     def errors(self, name: str) -> DataFrame:
         """How an export's files differ from its entry in the manifest; no rows if they do not."""
         export = self.exports[name]
-        return fingerprint_errors(self.read(name), Fingerprint(export.row_count, export.checksum))
+        return union_all(
+            fingerprint_errors(self._read(part), Fingerprint(part["row_count"], part["checksum"]))
+            for part in (vars(export), *export.attached.values())
+        )
 
     def plan(self, names: Sequence[str]) -> RestorePlan:
         """Check a sequence of exports against the manifest. A refused step changes nothing."""
@@ -157,16 +162,13 @@ class ExportChain:
         at: datetime,
         copy_only: bool,
         since: Export | None,
+        attached: Mapping[str, DataFrame] | None = None,
         **notes: Any,
     ) -> Export:
         if any(to_utc(earlier.taken_at) > to_utc(at) for earlier in self.exports.values()):
             raise BackupError(f"{name} would be older than an export before it")
         number = len(self.exports) + 1
-        folder = unique_name(f"{name}-")
-        path = f"{self.path}/{folder}"
-        written = write_fingerprinted(rows, path)
-        if self._verify and fingerprint(self.spark.read.parquet(path)) != written:
-            raise BackupError(f"{name} does not read back as it was written")
+        attachments = (attached or {}).items()
         export = Export(
             name=name,
             backup_id=number,
@@ -176,12 +178,22 @@ class ExportChain:
             to_seq=number,
             base_id=since.backup_id if kind == DIFF else None,
             taken_at=to_utc(at).isoformat(),
-            folder=folder,
-            row_count=written.row_count,
-            checksum=written.checksum,
-            schema=rows.schema.json(),
             notes=notes,
+            attached={part: self._write(f"{name}-{part}", held) for part, held in attachments},
+            **self._write(name, rows),
         )
         self._files.create_text(f"{self._manifest}/{number:010d}.json", json.dumps(asdict(export)))
         self.exports[name] = export
         return export
+
+    def _write(self, name: str, rows: DataFrame) -> dict[str, Any]:
+        folder = unique_name(f"{name}-")
+        path = f"{self.path}/{folder}"
+        written = write_fingerprinted(rows, path)
+        if self._verify and fingerprint(self.spark.read.parquet(path)) != written:
+            raise BackupError(f"{name} does not read back as it was written")
+        return {"folder": folder, "schema": rows.schema.json(), **written._asdict()}
+
+    def _read(self, part: Mapping[str, Any]) -> DataFrame:
+        schema = StructType.fromJson(json.loads(part["schema"]))
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{part['folder']}")

@@ -1,138 +1,175 @@
-"""Transaction logs of a versioned table, and restores that stay open for more of them.
+"""Backups taken while transactions run, and restores that stay open for more of them.
 
-A log holds each change at the time it was made and each commit at the time of the commit, so a
-transaction may span logs or never end. A restore is therefore left open until no more logs are
-to come. Recovery then rolls back whatever has not committed.
+Every backup notes its position in the transaction log. A full or diff holds the committed table,
+and beside it the changes that were pending (see ``transactions``). A restore can therefore enter
+a log in its middle: it skips what lies before its position, and still has the beginning of every
+transaction that commits later. It is left open until no more logs are to come, and recovery then
+rolls back whatever has not committed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import pairwise
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from erstwhile.backups import transactions
 from erstwhile.backups.chain import Export
 from erstwhile.backups.tables import TableExports, table_errors
-from erstwhile.columns import CHANGE_SEQ, CHANGED_AT, COMMIT, OP, PERIOD, RECEIVED_AT, TXN_ID
+from erstwhile.columns import CHANGED_AT
 from erstwhile.errors import BackupError
-from erstwhile.functions.logic import holds
-from erstwhile.functions.time import instant, is_closed
-from erstwhile.operators.feed import apply_changes, deletions
-from erstwhile.operators.joins import splittable_join
+from erstwhile.functions.time import instant, to_utc
 from erstwhile.operators.rows import union_all
-from erstwhile.plans.rules import CLOSED, LOG, MISSING, OK
+from erstwhile.plans.rules import CLOSED, FULL, LOG, MISSING, OK
 from erstwhile.sources.table_store import TableStore
-from erstwhile.sources.workspace import checkpoint
 from erstwhile.table import VersionedTable
 
 PENDING = "pending"
 ROLLED_BACK = "rolled_back"
 ERRORS = "errors"
 
-_TRANSACTION = "_transaction"
-
-
-def transaction_log(table: VersionedTable, changes: DataFrame) -> DataFrame:
-    """The distinct usable changes that follow all the table knows of their key, and their commits.
-
-    A transaction commits when its last change has been made and received; a change without a
-    ``txn_id`` is one of its own. A commit record has that time in ``changed_at``.
-    """
-    bounds = [F.when(is_closed(bound), F.col(bound)) for bound in PERIOD]
-    known = table.versions().groupBy(*table.key).agg(F.max(F.greatest(*bounds)).alias("_known"))
-    dated = splittable_join(changes.distinct(), known, table.key, "left")
-    new = checkpoint(dated.where(~holds(F.col(CHANGED_AT) <= F.col("_known"))).drop("_known"))
-    committed_at = F.max(F.greatest(CHANGED_AT, RECEIVED_AT)).alias(CHANGED_AT)
-    commits = new.groupBy(_transaction()).agg(committed_at)
-    commits = commits.select(f"{_TRANSACTION}.*", CHANGED_AT, F.lit(COMMIT).alias(OP))
-    return union_all([new, commits])
+# In the notes of an export: the instant before which it accounts for every record, if any.
+LOGGED_UNTIL = "logged_until"
 
 
 class TransactionBackups(TableExports):
-    """Fulls of a versioned table, and logs cut from its ``transaction_log``."""
+    """Fulls and diffs of a versioned table, and logs cut from its ``transaction_log``."""
+
+    def take_full(
+        self,
+        name: str,
+        table: VersionedTable,
+        at: datetime,
+        copy_only: bool = False,
+        records: DataFrame | None = None,
+    ) -> Export:
+        """Export a table that holds exactly the transactions committed before ``at``.
+
+        Pass the log's ``records`` unless no transaction is open; a restore that needs a change
+        which the full lacks is refused. Without them, the first full is where the log begins.
+        """
+        if name in self.exports:
+            return self.exports[name]
+        return self._full(name, table, at, copy_only, **self._position(table, at, records))
 
-    def take_log(self, name: str, records: DataFrame, at: datetime) -> Export:
-        """Export the records from the last log's time, if there is one, until before ``at``."""
+    def take_diff(
+        self, name: str, table: VersionedTable, at: datetime, records: DataFrame | None = None
+    ) -> Export:
+        """As ``take_full``, with only the versions that differ from ``diff_base``."""
+        if name in self.exports:
+            return self.exports[name]
+        return self._diff(name, table, at, **self._position(table, at, records))
+
+    def take_log(
+        self, name: str, records: DataFrame, at: datetime, copy_only: bool = False
+    ) -> Export:
+        """Export the records from the last regular log's position until before ``at``."""
         if name in self.exports:
             return self.exports[name]
         previous = self._log_entries()[0]
-        new = records.where(F.col(CHANGED_AT) < instant(at))
-        if previous.kind == LOG:
-            new = new.where(F.col(CHANGED_AT) >= instant(previous.taken_at))
-        return self._export(name, LOG, new, at, False, previous)
+        new = _following(previous, records).where(F.col(CHANGED_AT) < instant(at))
+        position = {LOGGED_UNTIL: to_utc(at).isoformat()}
+        return self._export(name, LOG, new, at, copy_only, previous, **position)
+
+    def reopened(self, snapshot: Export) -> tuple[VersionedTable, DataFrame | None]:
+        """The settled table of a full or diff, and its pending changes if it has recorded any."""
+        table = self._table_at(snapshot)
+        if PENDING not in snapshot.attached:
+            return table, None
+        pending = self.read(snapshot.name, PENDING)
+        return transactions.rewound(table, pending), pending
+
+    def _position(
+        self, table: VersionedTable, at: datetime, records: DataFrame | None
+    ) -> dict[str, Any]:
+        """The log is read only from the last backup that recorded its pending changes."""
+        if records is None:
+            return {LOGGED_UNTIL: to_utc(at).isoformat() if self._regular(FULL) else None}
+        pending, records = None, records.where(F.col(CHANGED_AT) < instant(at))
+        if earlier := [export for export in self.exports.values() if PENDING in export.attached]:
+            pending = self.read(earlier[-1].name, PENDING)
+            records = _following(earlier[-1], records)
+        pending = transactions.settle(pending, records, table.key).pending
+        return {LOGGED_UNTIL: to_utc(at).isoformat(), "attached": {PENDING: pending}}
 
 
 class OpenCopy:
-    """A restore in ``store``. Each step is one release, and another process may take the next.
+    """A restore in ``store``. Each call is one release, and another process may make the next.
 
-    The table holds only committed changes. ``pending`` has those of unfinished transactions, and
-    committed ones that follow such a change to the same key, as they must be applied after it.
+    The table holds only settled changes, and the dataset ``pending`` the others.
     """
 
     def __init__(self, store: TableStore, backups: TransactionBackups) -> None:
         self.store, self._backups = store, backups
 
-    def restore(self, full: str) -> None:
-        """Begin with the full of that name."""
+    def restore(self, full: str, *later: str) -> None:
+        """Begin with the full of that name, and ``apply`` any ``later`` backups with it."""
         if self.store.release:
             raise BackupError(f"{self.store.path} already holds a table")
-        self.store.save(self._backups.restore_full(full), {"position": full, "recovered": False})
-
-    def apply(self, logs: Sequence[str]) -> None:
-        """Add logs in the given order. If one leaves a gap, is stale or comes too late, none is."""
-        position = self._backups.exports[self.store.notes["position"]]
-        for name in logs:
-            log = self._backups.exports.get(name)
-            status = log.status_after(position) if log else MISSING
-            status = CLOSED if self.store.notes["recovered"] else status
-            if status != OK:
-                raise BackupError(f"{name} cannot be applied: {status}")
-            position = log
-
-        records = union_all(map(self._backups.read, logs))
-        changes = checkpoint(self._with_commits(records))
-        table, is_committed = self.store.load(), F.col("is_committed")
-        barriers = changes.where(~is_committed).groupBy(*table.key)
-        barriers = barriers.agg(F.min(CHANGED_AT).alias("_barrier"))
-        changes = checkpoint(splittable_join(changes, barriers, table.key, "left"))
-        must_wait = holds(F.col(CHANGED_AT) >= F.col("_barrier"))
-        table = _rolled_forward(table, changes.where(~must_wait))
-        pending = changes.where(must_wait).drop("_barrier")
-        self.store.save(table, {"position": position.name}, **{PENDING: pending})
+        self.apply([full, *later])
+
+    def apply(self, names: Sequence[str]) -> None:
+        """Add a diff on the restored full, or logs, or both, in the given order.
+
+        If one builds on another full, leaves a gap, is stale or comes after recovery, none is.
+        """
+        steps = self._checked(names)
+        snapshots = [step for step in steps[1:] if step.kind != LOG]
+        if snapshots:
+            table, pending = self._backups.reopened(snapshots[-1])
+        else:
+            table, pending = self.store.load(), self._pending()
+        logs = pairwise(steps[len(snapshots) :])
+        if records := [_following(last, self._backups.read(log.name)) for last, log in logs]:
+            ready, pending = transactions.settle(pending, union_all(records), table.key)
+            table = transactions.rolled_forward(table, ready)
+        self._save(table, pending, {"position": steps[-1].name, "recovered": False})
 
     def recover(self) -> VersionedTable:
         """Finish, reporting the transactions ``rolled_back`` and any ``errors`` in the table."""
-        if self.store.notes["recovered"]:
-            return self.store.load()
         table, reports = self.store.load(), {}
-        if PENDING in self.store.datasets:
-            pending = self.store.read(PENDING)
-            table = _rolled_forward(table, pending.where("is_committed"))
-            lost = pending.where("NOT is_committed").groupBy(_transaction())
-            lost = lost.agg(F.count("*").alias("changes")).select(f"{_TRANSACTION}.*", "changes")
-            reports = {PENDING: self.store.dataset(PENDING).emptied(), ROLLED_BACK: lost}
+        if self.store.notes["recovered"]:
+            return table
+        if (pending := self._pending()) is not None:
+            table = transactions.rolled_forward(table, pending.where(transactions.IS_COMMITTED))
+            reports[ROLLED_BACK] = transactions.unfinished(pending)
         table = self.store.stage(table)
         reports[ERRORS] = table_errors(table)
-        return self.store.save(table, {"recovered": True}, **reports)
-
-    def _with_commits(self, records: DataFrame) -> DataFrame:
-        """The pending and the newly logged changes, with whether each ``is_committed`` by now."""
-        is_commit = F.col(OP) == COMMIT
-        changes = records.where(~is_commit).withColumn("is_committed", F.lit(False))
-        changes = self.store.extended(PENDING, changes).rows.select("*", _transaction())
-        commits = records.where(is_commit).select(_transaction(), is_commit.alias("_ends"))
-        joined = splittable_join(changes, commits, [_TRANSACTION], "left")
-        is_committed = F.coalesce("_ends", "is_committed")
-        return joined.withColumn("is_committed", is_committed).drop(_TRANSACTION, "_ends")
-
-
-def _rolled_forward(table: VersionedTable, changes: DataFrame) -> VersionedTable:
-    """Logged changes are never late, so history need not be searched for deleted keys."""
-    return apply_changes(table, changes, deletions(changes, table.key).limit(0), as_given=True)[0]
-
-
-def _transaction() -> Column:
-    alone = F.when(F.col(TXN_ID).isNull(), F.col(CHANGE_SEQ))
-    return F.struct(TXN_ID, alone.alias(CHANGE_SEQ)).alias(_TRANSACTION)
+        return self._save(table, None, {"recovered": True}, **reports)
+
+    def _checked(self, names: Sequence[str]) -> list[Export | None]:
+        """The last backup that the copy has taken, if any, and then the named ones."""
+        steps = [self._backups.exports.get(self.store.notes.get("position"))]
+        for name in names:
+            export = self._backups.exports.get(name)
+            status = export.status_after(steps[-1]) if export else MISSING
+            status = CLOSED if self.store.notes.get("recovered") else status
+            if status != OK:
+                raise BackupError(f"{name} cannot be applied: {status}")
+            steps.append(export)
+        return steps
+
+    def _pending(self) -> DataFrame | None:
+        return self.store.read(PENDING) if PENDING in self.store.datasets else None
+
+    def _save(
+        self,
+        table: VersionedTable,
+        pending: DataFrame | None,
+        notes: dict[str, Any],
+        **reports: DataFrame,
+    ) -> VersionedTable:
+        if pending is not None:
+            reports[PENDING] = pending
+        elif PENDING in self.store.datasets:
+            reports[PENDING] = self.store.dataset(PENDING).emptied()
+        return self.store.save(table, notes, **reports)
+
+
+def _following(export: Export, records: DataFrame) -> DataFrame:
+    position = export.notes[LOGGED_UNTIL]
+    return records.where(F.col(CHANGED_AT) >= instant(position)) if position else records

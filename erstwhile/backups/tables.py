@@ -1,8 +1,9 @@
 """Backups of a versioned table as one unit: current rows, history and declaration.
 
-Every export holds versions with their ``is_current`` and a number of ``copies``. In a diff or log
-that is how many copies were added, or if negative removed, so a purge is a change like any other
-and history needs no key.
+Every export holds versions with their ``is_current``. A diff or log holds a ``multisets``
+difference of them, so a purge is a change like any other and history needs no key. Where columns
+were retyped, dropped or added, it notes ``schema_steps`` and compares the rows after them, so the
+chain goes on and each point is restored with the columns that it had.
 
 Stored partitions never change, and each export notes those that history had. A diff or log of a
 saved table therefore compares only current rows, new partitions and years that were rewritten.
@@ -10,64 +11,124 @@ saved table therefore compares only current rows, new partitions and years that
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from datetime import datetime
-from typing import Any
+from itertools import pairwise
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erstwhile.backups.chain import Export, ExportChain
-from erstwhile.backups.fingerprints import Fingerprint, fingerprint_errors, key_errors
+from erstwhile.backups.fingerprints import Fingerprint, fingerprint, fingerprint_errors, key_errors
+from erstwhile.backups.schema_steps import SchemaStep, migrated, schema_steps
 from erstwhile.columns import IS_CURRENT, VALID_TO
-from erstwhile.errors import BackupError
 from erstwhile.functions.checksums import checksum, row_crc
 from erstwhile.operators.consistency import period_violations
-from erstwhile.operators.joins import splittable_join
+from erstwhile.operators.multisets import COPIES, difference, patched
 from erstwhile.operators.rows import union_all, union_labelled
 from erstwhile.plans.rules import DIFF, FULL, LOG
-from erstwhile.sources.dataset import Dataset, Folder
+from erstwhile.sources.dataset import Dataset
+from erstwhile.sources.layouts import END_PARTITION
 from erstwhile.sources.workspace import checkpoint
 from erstwhile.spec import TableSpec
 from erstwhile.table import VersionedTable
 
-COPIES = "_copies"
-
 # In a log: the position of the export after which the change happened.
 _AFTER = "_after"
-_VERSION = "_version"
 _PARTITIONS = "history_partitions"
+_STEPS = "schema_steps"
+
+
+class _Changes(NamedTuple):
+    """What happened ``after`` a position: steps on the columns, and then a difference of rows."""
+
+    after: int
+    steps: list[SchemaStep]
+    rows: DataFrame
+
+    @classmethod
+    def between(cls, earlier: Export, old: DataFrame, new: DataFrame) -> _Changes:
+        steps = schema_steps(old, new.schema)
+        return cls(earlier.to_seq, steps, difference(migrated(old, steps), new))
 
 
 class TableExports(ExportChain):
-    """A chain whose fulls hold a whole versioned table."""
+    """A chain whose fulls and diffs hold a versioned table."""
 
     def take_full(
         self, name: str, table: VersionedTable, at: datetime, copy_only: bool = False
     ) -> Export:
         """Export every version. A copy-only full never becomes the base of a diff."""
-        if name in self.exports:
-            return self.exports[name]
-        return self._export(name, FULL, table.versions(), at, copy_only, None, **_declared(table))
+        return self.exports.get(name) or self._full(name, table, at, copy_only)
+
+    def take_diff(self, name: str, table: VersionedTable, at: datetime) -> Export:
+        """Export the net changes since ``diff_base``; diffs are cumulative, not incremental."""
+        return self.exports.get(name) or self._diff(name, table, at)
 
     def restore_full(self, name: str) -> VersionedTable:
         """The table as the full of that name holds it."""
         (full,) = self._snapshots(self.plan([name]).applied)
-        return _table(self.read(name), full)
+        return self._table_at(full)
+
+    def _full(
+        self, name: str, table: VersionedTable, at: datetime, copy_only: bool, **more: Any
+    ) -> Export:
+        notes = _declared(table) | more
+        return self._export(name, FULL, table.versions(), at, copy_only, None, **notes)
+
+    def _diff(self, name: str, table: VersionedTable, at: datetime, **more: Any) -> Export:
+        base = self.diff_base()
+        changes = self._changes_since(base, table)
+        rows = checkpoint(changes.rows)
+        notes = _after(base, [changes], rows, table) | more
+        return self._export(name, DIFF, rows, at, False, base, **notes)
+
+    def _changes_since(self, export: Export, table: VersionedTable) -> _Changes:
+        old, known = self._versions_at(export), export.notes[_PARTITIONS]
+        history = table.history_data
+        parts = history.partitions()
+        rewritten = None if known is None else _years(set(known) - {part.write for part in parts})
+        if rewritten is None:
+            return _Changes.between(export, old, table.versions())
+        added = replace(history, folders=tuple(part for part in parts if part.write not in known))
+        if rewritten:
+            kept = tuple(part for part in parts if part.write in known)
+            kept = replace(history.emptied(), folders=kept).with_helpers(END_PARTITION)
+            added = added.append(kept.where(F.year(END_PARTITION).isin(rewritten)))
+        new = replace(table, history_data=added).versions()
+        return _Changes.between(export, old.where(_current_or_ended_in(rewritten)), new)
+
+    def _table_at(self, export: Export) -> VersionedTable:
+        return _table(self._versions_at(export), export)
+
+    def _versions_at(self, export: Export) -> DataFrame:
+        """The state at an export, by way of the exports on which it builds."""
+        by_position = {other.to_seq: other for other in self.exports.values()}
+        applied = [export]
+        while applied[0].kind != FULL:
+            applied.insert(0, by_position[applied[0].base_id or applied[0].to_seq - 1])
+        return self._versions(applied)
+
+    def _versions(self, applied: Sequence[Export]) -> DataFrame:
+        """Bring everything to the last schema and add up all changes, then join the full once."""
+        parts = [self.read(self._snapshots(applied)[0].name)]
+        for last, export in pairwise(applied):
+            steps = [step for after, *step in export.notes.get(_STEPS, ()) if after >= last.to_seq]
+            changes = self.read(export.name)
+            if export.kind == LOG:
+                changes = changes.where(F.col(_AFTER) >= last.to_seq).drop(_AFTER)
+            parts = [*(migrated(part, steps) for part in parts), changes]
+        full, *later = parts
+        if not later:
+            return full
+        return patched(full.select(*later[-1].drop(COPIES).columns), union_all(later))
 
 
 class TableBackups(TableExports):
     """Fulls, diffs and logs that are all taken from the table itself."""
 
-    def take_diff(self, name: str, table: VersionedTable, at: datetime) -> Export:
-        """Export the net changes since ``diff_base``; diffs are cumulative, not incremental."""
-        if name in self.exports:
-            return self.exports[name]
-        base = self.diff_base()
-        changes = checkpoint(self._changes_since(base, table))
-        return self._export(name, DIFF, changes, at, False, base, **_after(base, changes, table))
-
     def take_log(
         self, name: str, table: VersionedTable, at: datetime, copy_only: bool = False
     ) -> Export:
@@ -75,11 +136,15 @@ class TableBackups(TableExports):
         if name in self.exports:
             return self.exports[name]
         entries = self._log_entries()
-        steps = [*map(self._changes_between, entries, entries[1:])]
-        steps.append(self._changes_since(entries[-1], table))
-        changes = checkpoint(union_labelled(_AFTER, {e.to_seq: s for e, s in zip(entries, steps)}))
-        notes = _after(entries[0], changes, table)
-        return self._export(name, LOG, changes, at, copy_only, entries[0], **notes)
+        stretches = [*map(self._changes_between, entries, entries[1:])]
+        stretches.append(self._changes_since(entries[-1], table))
+        parts = {}
+        for after, steps, rows in stretches:
+            parts = {position: migrated(part, steps) for position, part in parts.items()}
+            parts[after] = rows
+        rows = checkpoint(union_labelled(_AFTER, parts).select(_AFTER, *stretches[-1].rows.columns))
+        notes = _after(entries[0], stretches, rows, table)
+        return self._export(name, LOG, rows, at, copy_only, entries[0], **notes)
 
     def restore(self, applied: Sequence[Export]) -> VersionedTable:
         """The table after the applied exports of a plan, declared as it was at the last."""
@@ -90,52 +155,12 @@ class TableBackups(TableExports):
         expected = _fingerprint_at(applied[-1])
         return table_errors(table).union(fingerprint_errors(table.versions(), expected))
 
-    def _changes_since(self, export: Export, table: VersionedTable) -> DataFrame:
-        old, known = self._versions_at(export), export.notes[_PARTITIONS]
-        if known is None:
-            return _difference(old, table.versions())
-        parts = _partitions(table.history_data)
-        rewritten = {_year(name) for name in set(known) - {part.write for part in parts}}
-        unchanged = {name for name in known if _year(name) not in rewritten}
-        others = tuple(part for part in parts if part.write not in unchanged)
-        new = replace(table, history_data=replace(table.history_data, folders=others)).versions()
-        return _difference(old.where(_current_or_ended_in(rewritten)), new)
-
-    def _changes_between(self, earlier: Export, later: Export) -> DataFrame:
+    def _changes_between(self, earlier: Export, later: Export) -> _Changes:
         old, new = (export.notes[_PARTITIONS] for export in (earlier, later))
-        compared = F.lit(True)
-        if old is not None and new is not None:
-            compared = _current_or_ended_in({_year(name) for name in set(old) ^ set(new)})
-        return _difference(*(self._versions_at(e).where(compared) for e in (earlier, later)))
-
-    def _versions_at(self, export: Export) -> DataFrame:
-        """The state at an export, by way of the exports on which it builds."""
-        by_position = {other.to_seq: other for other in self.exports.values()}
-        applied = [export]
-        while applied[0].kind != FULL:
-            applied.insert(0, by_position[applied[0].base_id or applied[0].to_seq - 1])
-        return self._versions(applied)
-
-    def _versions(self, applied: Sequence[Export]) -> DataFrame:
-        """Add up all changes first, so that the full is joined once however long the chain is."""
-        full = self.read(self._snapshots(applied)[0].name)
-        later = [
-            self.read(export.name).where(F.col(_AFTER) >= last.to_seq).drop(_AFTER)
-            if export.kind == LOG
-            else self.read(export.name)
-            for last, export in zip(applied, applied[1:])
-        ]
-        if not later:
-            return full
-        version = F.struct(*full.columns).alias(_VERSION)
-        stored = full.select(version, F.lit(1).alias(COPIES))
-        changes = _net(union_all(later).select(version, COPIES))
-        untouched, touched = (
-            splittable_join(stored, changes, [_VERSION], how) for how in ("left_anti", "left_semi")
-        )
-        each_copy = F.explode(F.sequence(F.lit(1), F.col(COPIES)))
-        changed = _net(touched.union(changes)).where(F.col(COPIES) > 0).select(_VERSION, each_copy)
-        return untouched.union(changed).select(f"{_VERSION}.*")
+        years = None if old is None or new is None else _years(set(old) ^ set(new))
+        compared = F.lit(True) if years is None else _current_or_ended_in(years)
+        states = (self._versions_at(export).where(compared) for export in (earlier, later))
+        return _Changes.between(earlier, *states)
 
 
 def table_errors(table: VersionedTable) -> DataFrame:
@@ -147,32 +172,36 @@ def table_errors(table: VersionedTable) -> DataFrame:
 def _declared(table: VersionedTable) -> dict[str, Any]:
     history = table.history_data
     is_stored = history.unsaved is None and all(folder.grain for folder in history.folders)
-    partitions = [part.write for part in _partitions(history)] if is_stored else None
+    partitions = [part.write for part in history.partitions()] if is_stored else None
     return {"spec": table.spec.to_dict(), "versioned": table.versioned, _PARTITIONS: partitions}
 
 
-def _after(export: Export, changes: DataFrame, table: VersionedTable) -> dict[str, Any]:
-    """The notes on a table that differs by ``changes`` from what it was at an export."""
-    crc = row_crc(table.versions().schema) * F.col(COPIES)
-    growth = changes.agg(F.coalesce(F.sum(COPIES), F.lit(0)), checksum(crc)).first()
-    figures = [before + int(more) for before, more in zip(_fingerprint_at(export), growth)]
-    return {**_declared(table), "fingerprint": figures}
+def _after(
+    export: Export, stretches: Sequence[_Changes], rows: DataFrame, table: VersionedTable
+) -> dict[str, Any]:
+    """The notes on a table that differs by the ``rows`` of some stretches from an export."""
+    steps = [(stretch.after, *step) for stretch in stretches for step in stretch.steps]
+    if steps:
+        figures = fingerprint(table.versions())
+    else:
+        crc = row_crc(table.versions().schema) * F.col(COPIES)
+        growth = rows.agg(F.coalesce(F.sum(COPIES), F.lit(0)), checksum(crc)).first()
+        figures = [before + int(more) for before, more in zip(_fingerprint_at(export), growth)]
+    return {**_declared(table), "fingerprint": figures, _STEPS: steps}
 
 
 def _fingerprint_at(export: Export) -> Fingerprint:
     return Fingerprint(*export.notes.get("fingerprint", (export.row_count, export.checksum)))
 
 
-def _partitions(history: Dataset) -> list[Folder]:
-    return [part for folder in history.folders for part in folder.partitions(history.spark)]
+def _years(partitions: Iterable[str]) -> list[int] | None:
+    """The years in which the versions of these partitions end; None if one may hold any."""
+    days = [name.partition(f"{END_PARTITION}=")[2] for name in partitions]
+    return sorted({int(day[:4]) for day in days}) if all(days) else None
 
 
-def _year(partition: str) -> int:
-    return int(partition.rpartition("=")[2][:4])
-
-
-def _current_or_ended_in(years: set[int]) -> Column:
-    return F.col(IS_CURRENT) | F.year(VALID_TO).isin(sorted(years))
+def _current_or_ended_in(years: list[int]) -> Column:
+    return F.col(IS_CURRENT) | F.year(VALID_TO).isin(years)
 
 
 def _table(versions: DataFrame, export: Export) -> VersionedTable:
@@ -180,14 +209,3 @@ def _table(versions: DataFrame, export: Export) -> VersionedTable:
     parts = (Dataset.of(versions.where(part).drop(IS_CURRENT)) for part in (live, ~live))
     spec = TableSpec.from_dict(export.notes["spec"])
     return VersionedTable(spec, *parts, export.notes["versioned"])
-
-
-def _difference(old: DataFrame, new: DataFrame) -> DataFrame:
-    if old.dtypes != new.dtypes:
-        raise BackupError("the table's columns have changed, so it needs a new chain")
-    return _net(new.withColumn(COPIES, F.lit(1)).union(old.withColumn(COPIES, F.lit(-1))))
-
-
-def _net(changes: DataFrame) -> DataFrame:
-    summed = changes.groupBy(*changes.drop(COPIES).columns).agg(F.sum(COPIES).alias(COPIES))
-    return summed.where(F.col(COPIES) != 0)

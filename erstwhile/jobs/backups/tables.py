@@ -1,22 +1,27 @@
-"""Backing up a versioned table as one unit, and three ways of getting it back.
+"""Backing up a versioned table as one unit, and several ways of getting it back.
 
 Backups go to ``backup_dir``, by default the folder ``backups`` under the output folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime, timedelta
+from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erstwhile.backups.open_copies import OpenCopy, TransactionBackups, transaction_log
+from erstwhile.backups.chain import ExportChain
+from erstwhile.backups.open_copies import OpenCopy, TransactionBackups
 from erstwhile.backups.tables import TableBackups
-from erstwhile.columns import VALID_FROM, VALID_TO
+from erstwhile.backups.transactions import committed_state, transaction_log
+from erstwhile.columns import IS_CURRENT, PERIOD, VALID_FROM, VALID_TO
+from erstwhile.errors import BackupError
 from erstwhile.functions.time import instant, shift
 from erstwhile.jobs.common import WRITE_TIME, listing, printed, usable_employee_changes
-from erstwhile.jobs.registry import command, job
+from erstwhile.jobs.registry import Job, command, job
 from erstwhile.operators import evolution, writes
 from erstwhile.operators.maintenance import purge_history
 from erstwhile.operators.rows import union_labelled
@@ -27,6 +32,21 @@ from erstwhile.sources.tables import read_versioned
 from erstwhile.sources.workspace import concurrently, materialize, output_folder
 
 RESTORE_PLANS = {"full_only": "full", "with_diff": "full,diff", "all_logs": "full,log1,log2"}
+SCHEMA_PLANS = {"full_only": "full", "first_log": "full,log1", "with_diff": "full,diff,log2"}
+
+# These plans also try a diff on the wrong full, a gap and stale logs, all of which are refused.
+ONLINE_PLANS = {
+    "from_full1": "full1,diff,log2,log1,log2",
+    "from_full2": "full2,log1,log2",
+    "with_diff": "full2,diff,log2,log3",
+}
+ONLINE_SCHEDULE = (
+    ("log1", LOG, datetime(2021, 8, 1)),
+    ("full2", FULL, datetime(2021, 8, 15)),
+    ("log2", LOG, datetime(2021, 9, 1)),
+    ("diff", DIFF, datetime(2021, 9, 15)),
+    ("log3", LOG, datetime(2021, 10, 1)),
+)
 
 FULL_TIME = datetime(2021, 6, 1)
 LOG_TIMES = {
@@ -68,6 +88,24 @@ def restore_table(
     return listing(store.save(table, {"refused_steps": plan.refused}, errors=errors))
 
 
+@command
+def recover_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, steps: str = "full1"
+) -> DataFrame:
+    """Restore a table through the transaction logs in ``data_dir``, recover, and list its versions.
+
+    ``steps`` are as for ``restore_table``. The datasets ``rolled_back`` and ``errors`` have the
+    transactions that never committed and what the check of keys and periods finds.
+    """
+    backups, store = TransactionBackups(spark, data_dir), TableStore(spark, output_dir)
+    plan, copy = backups.plan(steps.split(",")), OpenCopy(store, backups)
+    if not plan.applied:
+        raise BackupError("a restore must begin with a full")
+    copy.restore(*[export.name for export in plan.applied])
+    store.publish({}, {"refused_steps": plan.refused})
+    return listing(copy.recover())
+
+
 @job
 def versioned_backup_restore(
     spark: SparkSession,
@@ -97,12 +135,72 @@ def versioned_backup_restore(
     next_day, sells = at + timedelta(days=1), F.col("is_salesperson")
     table = store.save(writes.delete_where(writes.unguarded(table), sells, next_day))
     backups.take_log("log2", table, next_day)
+    return union_labelled("plan_name", _restored(restore_table, backups, output_dir, RESTORE_PLANS))
 
-    restores = [
-        partial(restore_table, spark, backups.path, f"{output_dir}/{name}", steps)
-        for name, steps in RESTORE_PLANS.items()
-    ]
-    return union_labelled("plan_name", dict(zip(RESTORE_PLANS, concurrently(spark, restores))))
+
+@job
+def schema_change_restore(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    backup_dir: str | None = None,
+    at: datetime = WRITE_TIME,
+) -> DataFrame:
+    """Keep one chain going while the salary is retyped and then dropped, and restore three points.
+
+    The living table is stored as ``employee``, and each restored one under its plan's name with
+    the columns that it had then. Returns the versions of all three, the salary as text.
+    """
+    output_dir = output_folder(spark, output_dir)
+    backups = TableBackups(spark, backup_dir or f"{output_dir}/backups")
+    store = TableStore(spark, f"{output_dir}/employee")
+    days = [at + timedelta(days=number) for number in range(5)]
+    department, salary = F.col("department"), "annual_salary"
+    in_service = department == "Field Service"
+    table = writes.unguarded(read_versioned(spark, data_dir, "employee"))
+    backups.take_full("full", table, at)
+
+    moved = {"department": "Field Service"}
+    table = writes.update_where(table, moved, department == "Help Desk", days[0])
+    table = evolution.alter_column(table, salary, "decimal(19,4)", nullable=False)
+    raised = {salary: F.col(salary) * Decimal("1.03")}
+    table = store.save(writes.update_where(table, raised, in_service, days[2]))
+    backups.take_log("log1", table, days[2])
+    backups.take_diff("diff", table, days[2])
+
+    table = writes.unguarded(evolution.drop_column(table, salary))
+    table = store.save(writes.update_where(table, {"department": "Dispatch"}, in_service, days[4]))
+    backups.take_log("log2", table, days[4])
+
+    def with_salary_text(versions: DataFrame) -> DataFrame:
+        value = F.col(salary) if salary in versions.columns else F.lit(None)
+        shown = [*table.key, *table.data_columns, value.cast("string").alias("salary_text")]
+        return versions.select(*shown, *PERIOD, IS_CURRENT)
+
+    restored = _restored(restore_table, backups, output_dir, SCHEMA_PLANS)
+    return union_labelled("plan_name", {n: with_salary_text(rows) for n, rows in restored.items()})
+
+
+@job
+def online_backup_restore(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, backup_dir: str | None = None
+) -> DataFrame:
+    """Take a full and a diff while transactions run, and recover through the logs that span them.
+
+    Each recovered table is stored under its plan's name. Returns the versions of all three.
+    """
+    output_dir = output_folder(spark, output_dir)
+    backups = TransactionBackups(spark, backup_dir or f"{output_dir}/backups")
+    table = read_versioned(spark, data_dir, "employee")
+    backups.take_full("full1", table, FULL_TIME)
+    records = materialize(transaction_log(table, usable_employee_changes(spark, data_dir)))
+    for name, kind, at in ONLINE_SCHEDULE:
+        if kind == LOG:
+            backups.take_log(name, records, at)
+        else:
+            take = backups.take_full if kind == FULL else backups.take_diff
+            take(name, committed_state(table, records, at), at, records=records)
+    return union_labelled("plan_name", _restored(recover_table, backups, output_dir, ONLINE_PLANS))
 
 
 @job
@@ -157,3 +255,14 @@ def dropped_column_recovery(
     recovered, versions = evolution.recover_column(store.load(), backup, column)
     store.save(recovered)
     return printed(versions)
+
+
+def _restored(
+    restore: Job, backups: ExportChain, output_dir: str, plans: Mapping[str, str]
+) -> dict[str, DataFrame]:
+    """Carry out the plans side by side, each from the files alone and into a folder of its own."""
+    runs = [
+        partial(restore, backups.spark, backups.path, f"{output_dir}/{name}", steps)
+        for name, steps in plans.items()
+    ]
+    return dict(zip(plans, concurrently(backups.spark, runs)))

@@ -1,19 +1,18 @@
-"""Backing up a versioned table as one unit, and restores that stay open."""
+"""Backing up a versioned table as one unit, also while its columns change."""
 
 from dataclasses import replace
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from erstwhile import Retention, TableStore
-from erstwhile.backups.open_copies import OpenCopy, TransactionBackups, transaction_log
+from erstwhile import Retention, TableSpec, TableStore
 from erstwhile.backups.tables import TableBackups
 from erstwhile.cli import main
-from erstwhile.errors import BackupError
 from erstwhile.operators import evolution, reads, writes
 from erstwhile.operators.maintenance import purge_history
-from erstwhile.operators.versioning import switch_off
-from tests.support import bag, day, garble, item_changes, item_table, parts
+from erstwhile.operators.versioning import add_period, switch_off, switch_on
+from tests.support import bag, day, frame, garble, item_table, parts
 
 CURRENT = [(1, "b", 3), (2, None, 1)]
 HISTORY = [(1, "a", 1, 3), (3, "twice", 1, 2), (3, "twice", 1, 2)]
@@ -55,8 +54,6 @@ def test_a_diff_holds_only_changes_and_a_wrong_restore_is_noticed(backups, state
     assert backups.exports["diff"].row_count == 3
     errors = backups.restore_errors(states[2], backups.plan(["full"]).applied)
     assert bag(errors) == bag([("row_count", 1), ("checksum", 1)])
-    with pytest.raises(BackupError, match="columns have changed"):
-        backups.take_diff("other", evolution.drop_column(states[0], "name"), day(9))
 
 
 def test_a_log_of_a_saved_table_reads_no_history_that_has_not_changed(spark, tmp_path):
@@ -85,43 +82,83 @@ def test_the_command_line_backs_up_and_restores_any_stored_table(spark, states,
     assert parts(TableStore(spark, restored).load()) == parts(states[1])
 
 
+def priced_table(spark, rows, declaration):
+    plain = frame(spark, rows, f"id bigint, {declaration}")
+    return switch_on(add_period(plain, TableSpec(key=("id",)), day(1)), check=False)
+
+
 @pytest.fixture(scope="module")
-def logs(spark):
-    """Transaction 1 spans both logs, 2 overtakes it on one key, and 3 commits too late."""
-    table = item_table(spark, CURRENT)
-    feed = [(10, "U", 4, 1, "c"), (20, "U", 5, 1, "d"), (11, "D", 7, 2, None)]
-    feed += [(30, "U", 8, 1, "lost"), (40, "U", 8.5, 1, "e"), (31, "I", 12, 4, "lost")]
-    changes = item_changes(spark, [*feed, (50, "U", 3, 1, "already known")])
-    records = transaction_log(table, changes.withColumn("txn_id", F.expr("change_seq div 10")))
-    chain = TransactionBackups(spark, None)
-    chain.take_full("full", table, day(3))
-    for name, end in (("log1", 6), ("log2", 9)):
-        chain.take_log(name, records, day(end))
-    return chain
-
-
-@pytest.mark.parametrize("sittings", [[["log1", "log2"]], [["log1"], ["log2"]]])
-def test_where_a_restore_pauses_does_not_matter(spark, logs, sittings):
-    path = TableStore(spark).path
-    OpenCopy(TableStore(spark, path), logs).restore("full")
-    for names in sittings:
-        OpenCopy(TableStore(spark, path), logs).apply(names)
-    copy = OpenCopy(TableStore(spark, path), logs)
-    history = [(1, "b", 3, 4), (1, "c", 4, 5), (1, "d", 5, 8.5), (2, None, 1, 7)]
-    assert parts(copy.recover()) == ([(1, "e", 8.5)], history)
-    assert bag(copy.store.read("rolled_back")) == bag([(3, None, 1)])
-    assert copy.store.read("errors").isEmpty()
-
-
-def test_an_open_copy_refuses_gaps_stale_logs_and_logs_after_recovery(spark, logs):
-    copy = OpenCopy(TableStore(spark), logs)
-    copy.restore("full")
-    for names, reason in ((["log2"], "gap"), (["log1", "log1"], "stale"), (["lost"], "missing")):
-        with pytest.raises(BackupError, match=reason):
-            copy.apply(names)
-    assert parts(copy.recover()) == (CURRENT, [])
-    with pytest.raises(BackupError, match="closed"):
-        copy.apply(["log1"])
+def evolving(spark):
+    """A chain over a retype, a drop and a recovered column, with the table at each backup."""
+    store, chain, tables = TableStore(spark), TableBackups(spark, None), {}
+    rows = [(n, Decimal(n) / 4, f"item {n}") for n in range(40)]
+
+    def back_up(name, table):
+        tables[name] = store.save(table)
+        getattr(chain, f"take_{name[:-1]}")(name, tables[name], day(10))
+        return tables[name]
+
+    first = back_up("full1", priced_table(spark, rows, "price decimal(4,2), name string"))
+    table = evolution.alter_column(first, "price", "decimal(9,4)")
+    table = writes.update_where(table, {"price": Decimal("1.2345")}, F.col("id") == 1, day(2))
+    table = back_up("full2", writes.delete_where(back_up("diff1", table), F.col("id") == 2, day(3)))
+    table = back_up("log1", evolution.drop_column(table, "price"))
+    back_up("log2", evolution.recover_column(table, first, "price")[0])
+    return TableBackups(spark, chain.path), tables
+
+
+@pytest.mark.parametrize(
+    "steps", ["full1", "full1 diff1", "full1 log1", "full2 log1", "full1 diff1 log1 log2"]
+)
+def test_each_point_is_restored_with_the_columns_that_it_had(evolving, steps):
+    chain, tables = evolving
+    applied = chain.plan(steps.split()).applied
+    restored, original = chain.restore(applied), tables[steps.split()[-1]]
+    assert restored.versions().dtypes == original.versions().dtypes
+    assert bag(restored.versions()) == bag(original.versions())
+    assert chain.restore_errors(restored, applied).isEmpty()
+
+
+def test_a_column_change_costs_a_line_and_no_rows(evolving):
+    exports = evolving[0].exports
+    steps = [(*step, field["name"]) for *step, field in exports["log1"].notes["schema_steps"]]
+    assert steps == [(1, "retype", "price"), (3, "drop", "price")]
+    assert (exports["diff1"].row_count, exports["log1"].row_count) == (3, 5)
+
+
+@pytest.mark.parametrize("new_type, value", [("tinyint", F.lit(7)), ("array<int>", F.lit([7]))])
+def test_a_new_type_need_not_fit_the_old_values(spark, new_type, value):
+    chain, old = TableBackups(spark, None), priced_table(spark, [(1, 7), (2, 999)], "size int")
+    new = priced_table(spark, [(1, None)], f"size {new_type}")
+    new = writes.update_all(new, {"size": value}, day(1))
+    applied = [chain.take_full("full", old, day(2)), chain.take_log("log", new, day(3))]
+    assert chain.restore(applied).versions().collect() == new.versions().collect()
+
+
+def test_maps_survive_a_full_a_diff_and_a_log(spark):
+    rows = [(n, {"b": n, "a": None}, [{"x": 1}]) for n in range(3)]
+    table = priced_table(spark, rows, "tags map<string,int>, nested array<map<string,int>>")
+    chain, retagged = TableBackups(spark, None), {"tags": F.create_map(F.lit("c"), F.lit(5))}
+    applied = [chain.take_full("full", table, day(2))]
+    table = writes.update_where(table, retagged, F.col("id") == 1, day(3))
+    applied.append(chain.take_diff("diff", table, day(3)))
+    table = writes.delete_where(table, F.col("id") == 2, day(4))
+    applied.append(chain.take_log("log", table, day(4)))
+    restored, order = chain.restore(applied), ("id", "valid_from")
+    assert restored.versions().sort(*order).collect() == table.versions().sort(*order).collect()
+    assert chain.restore_errors(restored, applied).isEmpty()
+
+
+def test_a_chain_goes_on_over_reorganized_history(spark):
+    store, chain = TableStore(spark), TableBackups(spark, None)
+    table = store.save(item_table(spark, CURRENT, [(1, "a", 1, 3), (3, "gone", 1, 2)]))
+    applied = [chain.take_full("full", table, day(5))]
+    table = store.save(writes.delete_all(store.reorganized(table, blocks=2), day(6)))
+    applied.append(chain.take_log("log1", table, day(6)))
+    table = store.save(purge_history(switch_off(table), F.col("id") == 2))
+    applied.append(chain.take_log("log2", table, day(7)))
+    assert [export.row_count for export in applied] == [4, 4, 1]
+    assert parts(chain.restore(applied)) == parts(table)
 
 
 def test_a_recovered_column_ignores_what_was_written_since(spark):
