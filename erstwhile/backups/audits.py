@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from erstwhile.backups.records import (
     RECORD_ORDER,
     TRANSACTION,
-    commits,
-    large_transactions,
+    committed_between,
     log_records,
     records_of,
     writes_a_row,
@@ -21,7 +20,7 @@ from erstwhile.functions.checksums import checksum, row_crc
 from erstwhile.functions.logic import every_label, first_label, holds
 from erstwhile.functions.time import Instant, instant
 from erstwhile.operators.intervals import interval_gaps
-from erstwhile.operators.joins import overlap_join, salted_join, splittable_join
+from erstwhile.operators.joins import splittable_join
 from erstwhile.operators.ordering import Ordered, lowest
 from erstwhile.operators.rows import union_all
 from erstwhile.plans.chains import of_kind, regular_logs
@@ -38,17 +37,7 @@ def backup_errors(manifest: DataFrame, files: DataFrame, records: DataFrame) ->
     Files are checked against their recorded ``row_count`` and ``checksum``, and fulls and diffs
     for a ``null_key`` or ``repeated_key``.
     """
-    found = _found_in_files(files, records)
-    file_problems = every_label(
-        {
-            "row_count": F.col("row_count") != F.col("found_rows"),
-            "checksum": F.col("checksum") != F.col("found_checksum"),
-        }
-    )
-    in_files = found.select(
-        "backup_id", F.explode(file_problems).alias("problem"), F.lit(1).alias("occurrences")
-    )
-
+    in_files = file_errors(files, records).withColumn("occurrences", F.lit(1))
     snapshots = of_kind(manifest, FULL, DIFF).select("backup_id")
     is_null = F.col("row_key").isNull()
     in_keys = (
@@ -66,6 +55,17 @@ def backup_errors(manifest: DataFrame, files: DataFrame, records: DataFrame) ->
     return problems.agg(F.sum("occurrences").alias("occurrences"))
 
 
+def file_errors(files: DataFrame, records: DataFrame) -> DataFrame:
+    """``backup_id`` and ``problem`` for each wrong ``row_count`` or ``checksum`` of a file."""
+    problems = every_label(
+        {
+            "row_count": F.col("row_count") != F.col("found_rows"),
+            "checksum": F.col("checksum") != F.col("found_checksum"),
+        }
+    )
+    return _found_in_files(files, records).select("backup_id", F.explode(problems).alias("problem"))
+
+
 def complete_backups(manifest: DataFrame, files: DataFrame, records: DataFrame) -> DataFrame:
     """The backups that have files, each still holding the recorded number of records."""
     complete = F.bool_and(F.col("row_count") == F.col("found_rows"))
@@ -180,7 +180,7 @@ def diff_log_mismatches(manifest: DataFrame, records: DataFrame) -> DataFrame:
     row = ["diff_id", "base_id", "row_key"]
 
     in_diff = records_of(writes, diffs.withColumn("backup_id", F.col("diff_id")))
-    in_logs = _logged_for_diffs(diffs, manifest, records)
+    in_logs = committed_between(diffs, manifest, records, "diff_seq")
     touched = (
         union_all(
             [in_diff.select(*row, record.alias("diff")), in_logs.select(*row, record.alias("log"))]
@@ -235,19 +235,6 @@ def _checkable_diffs(manifest: DataFrame) -> DataFrame:
     )
 
 
-def _logged_for_diffs(diffs: DataFrame, manifest: DataFrame, records: DataFrame) -> DataFrame:
-    """Pair each diff with the writes logged after its base and committed by its own position."""
-    logged = log_records(records, manifest)
-    large = large_transactions(records)
-    committed = salted_join(logged.where(writes_a_row()), commits(logged), TRANSACTION, hot=large)
-    committed = checkpoint(
-        committed.select("dataset_id", "row_key", *RECORD_ORDER, OP, "payload", "commit_seq")
-    )
-    seq, commit_seq, base_seq, diff_seq = map(F.col, ("seq", "commit_seq", "base_seq", "diff_seq"))
-    pairs = overlap_join(committed, diffs, _DATASET, (seq, commit_seq), (base_seq, diff_seq))
-    return pairs.where((seq > base_seq) & (commit_seq <= diff_seq))
-
-
 def _found_in_files(files: DataFrame, records: DataFrame) -> DataFrame:
     """Each file with the ``found_rows`` and ``found_checksum`` of its records."""
     found = records.groupBy("file_id").agg(

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from erstwhile.columns import COMMIT, DELETE, OP, TXN_ID, WRITES
 from erstwhile.operators.hot_keys import HotKeys
-from erstwhile.operators.joins import salted_join
+from erstwhile.operators.joins import overlap_join, salted_join
 from erstwhile.operators.rows import latest_per_key
 from erstwhile.plans.chains import regular_logs
+from erstwhile.sources.workspace import checkpoint
 
 # Of several records for one row, the last in this order decides.
 RECORD_ORDER = ["seq", "record_id"]
@@ -47,6 +48,21 @@ def commits(logged: DataFrame) -> DataFrame:
     return ends.groupBy(*TRANSACTION).agg(F.min("seq").alias("commit_seq"))
 
 
+def committed_between(
+    stretches: DataFrame, manifest: DataFrame, records: DataFrame, end: str
+) -> DataFrame:
+    """Pair each stretch with its dataset's writes after ``base_seq`` that commit by its ``end``."""
+    logged = log_records(records, manifest)
+    large = large_transactions(records)
+    committed = salted_join(logged.where(writes_a_row()), commits(logged), TRANSACTION, hot=large)
+    committed = checkpoint(
+        committed.select("dataset_id", "row_key", *RECORD_ORDER, OP, "payload", "commit_seq")
+    )
+    seq, commit_seq, low, high = map(F.col, ("seq", "commit_seq", "base_seq", end))
+    pairs = overlap_join(committed, stretches, ["dataset_id"], (seq, commit_seq), (low, high))
+    return pairs.where((seq > low) & (commit_seq <= high))
+
+
 def surviving_rows(writes: DataFrame, table: Sequence[str], also: Sequence[str] = ()) -> DataFrame:
     """The rows that ``writes`` leave in each table, with ``also`` from the deciding record.
 

@@ -40,6 +40,16 @@ def row_crc(fields: Iterable[T.StructField]) -> Column:
     return F.crc32(F.concat_ws(SEPARATOR, *texts).cast("binary"))
 
 
+def row_hash(fields: Iterable[T.StructField]) -> Column:
+    """A 64-bit hash of ``fields`` that, unlike Spark's own, tells where the nulls are."""
+    parts = []
+    for field in fields:
+        value = F.col(field.name)
+        is_flat = isinstance(field.dataType, T.AtomicType)
+        parts += [value.isNull(), value if is_flat else value_text(value, field.dataType)]
+    return F.xxhash64(*parts)
+
+
 def checksum(crc: Column) -> Column:
     """Aggregate: the sum of ``row_crc`` values; 0 for no rows.
 

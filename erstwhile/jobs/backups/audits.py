@@ -8,13 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erstwhile.backups import audits
+from erstwhile.backups.checksum_tree import damaged_rows
+from erstwhile.backups.damage import locate_damage
 from erstwhile.backups.history import history_from_fulls
+from erstwhile.columns import VALID_FROM
+from erstwhile.errors import SchemaError
 from erstwhile.functions.time import instant, micros_between
 from erstwhile.jobs.common import WRITE_TIME, backup_store, printed
-from erstwhile.jobs.registry import job
+from erstwhile.jobs.registry import command, job
 from erstwhile.plans.chains import chain_ends, latest_bases, log_chains, regular_logs
 from erstwhile.plans.shortest import shortest_chains
 from erstwhile.plans.validation import validate_plans
+from erstwhile.sources.store import Store
+from erstwhile.sources.table_store import TableStore
 from erstwhile.sources.tables import read_table
 from erstwhile.sources.workspace import checkpoint
 
@@ -26,6 +32,34 @@ def verify_backups(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.backup_errors(manifest, read_table(spark, data_dir, "backup_files"), records)
 
 
+@job
+def locate_damaged_rows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Name the lost, extra, altered and repeated rows of every damaged full; errors only.
+
+    Each is held against an earlier sound full and the logs since. Its rows as they are found go to
+    the dataset ``restored``. Returns the dataset ``findings``.
+    """
+    manifest, records = backup_store(spark, data_dir)
+    damage = locate_damage(manifest, read_table(spark, data_dir, "backup_files"), records)
+    store = Store(spark, output_dir)
+    store.publish({"restored": damage.found, "findings": damage.findings})
+    return store.read("findings")
+
+
+@command
+def compare_tables(spark: SparkSession, data_dir: str, copy_dir: str | None = None) -> DataFrame:
+    """Name the versions in which the table in ``copy_dir`` differs from the one in ``data_dir``.
+
+    A version is known by its key and its start, so the original must pass ``check_periods``.
+    """
+    original, copy = (TableStore(spark, folder).load() for folder in (data_dir, copy_dir))
+    if original.current.dtypes != copy.current.dtypes:
+        raise SchemaError("the two tables have different columns")
+    return damaged_rows(original.versions(), copy.versions(), [*original.key, VALID_FROM])
+
+
 @job
 def validate_restore_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every step of every restore plan as ``ok`` or refused, from the manifest alone."""
