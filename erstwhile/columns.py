@@ -6,6 +6,11 @@ VALID_TO = "valid_to"
 PERIOD = (VALID_FROM, VALID_TO)
 IS_CURRENT = "is_current"
 
+# When a version was known, in history with two periods
+KNOWN_FROM = "known_from"
+KNOWN_TO = "known_to"
+KNOWN_PERIOD = (KNOWN_FROM, KNOWN_TO)
+
 # Change feeds
 OP = "op"
 CHANGE_SEQ = "change_seq"

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erstwhile.columns import IS_CURRENT, PERIOD
+from erstwhile.columns import IS_CURRENT, KNOWN_PERIOD, PERIOD
 from erstwhile.functions.time import time_text
 from erstwhile.operators.feed import usable_changes
 from erstwhile.operators.reads import all_versions
@@ -24,8 +24,9 @@ INCIDENT = datetime(2021, 10, 26, 18, 53, 8, 816458)
 
 
 def printed(rows: DataFrame) -> DataFrame:
-    """``rows`` with their period as text."""
-    return rows.withColumns({name: time_text(name) for name in PERIOD if name in rows.columns})
+    """``rows`` with their periods as text."""
+    bounds = [name for name in (*PERIOD, *KNOWN_PERIOD) if name in rows.columns]
+    return rows.withColumns({name: time_text(name) for name in bounds})
 
 
 def listing(table: VersionedTable) -> DataFrame:

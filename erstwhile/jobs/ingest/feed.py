@@ -8,19 +8,22 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erstwhile.columns import REASON, RECEIVED_AT
+from erstwhile.columns import KNOWN_FROM, REASON, RECEIVED_AT, VALID_FROM
 from erstwhile.functions.time import instant
 from erstwhile.jobs.common import empty_employee_table, listing, printed, usable_employee_changes
 from erstwhile.jobs.registry import job
 from erstwhile.operators import feed
-from erstwhile.operators.constraints import refused
+from erstwhile.operators.bitemporal import bitemporal_versions
+from erstwhile.operators.constraints import passed, refused
 from erstwhile.operators.splicing import late_changes, spliced_history
 from erstwhile.operators.versioning import switch_off, switch_on_reporting
+from erstwhile.sources.layouts import Layout
+from erstwhile.sources.store import Store
 from erstwhile.sources.table_store import TableStore
 from erstwhile.sources.tables import EMPLOYEE, read_table, read_versioned, schema_of
 from erstwhile.sources.workspace import materialize
 from erstwhile.streaming.versioning import finished_loads, load_month, pending_months, seed_table
-from erstwhile.table import VersionedTable
+from erstwhile.table import HISTORY, VersionedTable
 
 
 @job
@@ -87,6 +90,26 @@ def late_change_backfill(
     return printed(history)
 
 
+@job
+def bitemporal_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Record when each version of the feed held and when it was known, to reproduce old answers.
+
+    Changes without a key or with an unknown operation go to the dataset ``quarantine``. Returns the
+    stored dataset ``history``; ``bitemporal.as_known_at`` turns it into the table of any past day.
+    """
+    changes = read_table(spark, data_dir, "employee_changes")
+    screened = changes.withColumn(REASON, feed.unusable(EMPLOYEE.key))
+    columns = empty_employee_table(spark).data_columns
+    history = bitemporal_versions(passed(screened), EMPLOYEE, columns)
+    store, order = Store(spark, output_dir), (*EMPLOYEE.key, VALID_FROM, KNOWN_FROM)
+    layout = Layout(f"{store.path}/{HISTORY}", order, key=EMPLOYEE.key, key_filters=True)
+    outputs = {HISTORY: history, "quarantine": refused(screened).distinct()}
+    store.publish(outputs, layouts={HISTORY: layout})
+    return printed(store.read(HISTORY))
+
+
 @job
 def feed_state_as_of(
     spark: SparkSession, data_dir: str, at: datetime = datetime(2021, 8, 15)
