@@ -7,14 +7,22 @@ from pyspark.sql import functions as F
 
 from erstwhile.columns import CHANGE_SEQ, CHANGED_AT, OP, REASON
 from erstwhile.jobs.common import empty_employee_table, listing
-from erstwhile.jobs.registry import job
+from erstwhile.jobs.registry import command, job
 from erstwhile.operators.rows import union_all
 from erstwhile.sources.store import Store
 from erstwhile.sources.table_store import TableStore
 from erstwhile.sources.tables import EMPLOYEE, read_table, read_versioned, schema_of, table_path
 from erstwhile.sources.workspace import output_folder
 from erstwhile.streaming.alarms import ALARMS, MassChangeAlarmSink
-from erstwhile.streaming.backfill import BATCH_BYTES, catch_up, catch_up_in_order
+from erstwhile.streaming.backfill import (
+    BATCH_BYTES,
+    backfill,
+    catch_up,
+    drain,
+    stream_in_place,
+    with_files,
+)
+from erstwhile.streaming.capture import RELEASES_PER_BATCH, CaptureSink, read_releases
 from erstwhile.streaming.replica import ReplicaSink
 from erstwhile.streaming.validation import CHANGE_LOG, QUARANTINE, ValidationSink
 from erstwhile.streaming.versioning import VersioningSink, seed_table
@@ -29,21 +37,49 @@ def stream_versioning(
     batch_bytes: int = BATCH_BYTES,
     deliveries: int = 3,
     reject_disorder: bool = False,
+    buckets: int = 16,
 ) -> DataFrame:
     """Grow a stored versioned table from the stream, rejecting changes that run backwards.
 
     Values are kept as they come, nulls included. A change that arrives out of sequence stops the
-    job, or with ``reject_disorder`` goes to the dataset ``rejects``.
+    job, or with ``reject_disorder`` goes to the dataset ``rejects``. A batch rewrites only the
+    ``buckets`` of current rows that it touches; the first run fixes their number. A stored feed is
+    streamed where it lies if its files are sorted, and else divided into ``deliveries`` first.
     """
-    path = seed_table(TableStore(spark, output_dir), empty_employee_table(spark)).path
+    seed = empty_employee_table(spark).with_spec(buckets=buckets)
+    path = seed_table(TableStore(spark, output_dir), seed).path
     changes = read_table(spark, data_dir, "employee_changes")
 
     def open_sink() -> VersioningSink:
         store = TableStore(spark, path)
         return VersioningSink(store, as_given=True, reject_disorder=reject_disorder)
 
-    sink = catch_up_in_order(open_sink, changes, CHANGE_SEQ, inbox, batch_bytes, deliveries)
-    return listing(sink.store.load())
+    feed = table_path(data_dir, "employee_changes"), changes.schema, with_files(changes)
+    if inbox:
+        drain(open_sink(), inbox, changes.schema, batch_bytes)
+    elif not stream_in_place(open_sink(), *feed, CHANGE_SEQ, batch_bytes, deliveries):
+        backfill(changes, open_sink, deliveries, CHANGE_SEQ, batch_bytes)
+    return listing(TableStore(spark, path).load())
+
+
+@command
+def capture_changes(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    checkpoint_dir: str | None = None,
+    releases_per_batch: int = RELEASES_PER_BATCH,
+    interval: str | None = None,
+) -> DataFrame:
+    """Publish each insert, update and delete of the table stored in ``data_dir``, exactly once.
+
+    The changes are appended to the dataset ``changes``, an update as the row before and the row
+    after. The job carries on where it last stopped, and ends when it has caught up unless an
+    ``interval`` such as "1 minute" tells it to keep looking. Returns all changes published.
+    """
+    sink = CaptureSink(Store(spark, output_dir), data_dir, checkpoint_dir)
+    sink.start(read_releases(spark, data_dir, releases_per_batch), interval).awaitTermination()
+    return sink.changes()
 
 
 @job

@@ -9,8 +9,21 @@ from erstwhile.jobs.registry import job
 from erstwhile.sources.store import Store
 from erstwhile.sources.tables import table_path
 from erstwhile.sources.workspace import output_folder
-from erstwhile.streaming.backfill import BATCH_BYTES, catch_up, catch_up_in_order
-from erstwhile.streaming.log_shipping import CommittedChangesSink, StandbySink, shipped_logs
+from erstwhile.streaming.backfill import (
+    BATCH_BYTES,
+    backfill,
+    catch_up,
+    drain,
+    stream_in_place,
+    with_files,
+)
+from erstwhile.streaming.log_shipping import (
+    CommittedChangesSink,
+    StandbySink,
+    StoredLogsSink,
+    in_logs,
+    shipped_logs,
+)
 
 
 @job
@@ -42,12 +55,23 @@ def stream_log_replay(
     batch_bytes: int = BATCH_BYTES,
     deliveries: int = 3,
 ) -> DataFrame:
-    """Keep a standby copy of every dataset, apply each log as it arrives, and recover."""
+    """Keep a standby copy of every dataset, apply each log as it arrives, and recover.
+
+    Stored records are streamed where they lie if their files follow the positions of their logs.
+    """
     path = output_folder(spark, output_dir)
     manifest, records = backup_store(spark, data_dir)
 
     def open_sink() -> StandbySink:
         return StandbySink(Store(spark, path), manifest, records)
 
+    if not inbox and len(records.inputFiles()) > 1:
+        sink = StoredLogsSink(Store(spark, path), manifest, records)
+        stored, placed = table_path(data_dir, "backup_rows"), in_logs(manifest, with_files(records))
+        if stream_in_place(sink, stored, records.schema, placed, "to_seq", batch_bytes, deliveries):
+            sink.finish()
+            return sink.recovered()
     logs = shipped_logs(manifest, records)
-    return catch_up_in_order(open_sink, logs, "to_seq", inbox, batch_bytes, deliveries).recovered()
+    if inbox:
+        return drain(open_sink(), inbox, logs.schema, batch_bytes).recovered()
+    return backfill(logs, open_sink, deliveries, "to_seq", batch_bytes).recovered()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Callable
 from typing import TypeVar
 
@@ -17,6 +19,9 @@ from erstwhile.streaming.sink import StoreSink
 BATCH_BYTES = 64 << 30
 
 _DELIVERY = "delivery"
+_FILE = "_file"
+_ANY_AGE = "36500d"
+_GLOB_MARK = re.compile(r"(?=[\\*?,\[\]{}])")
 
 Sink = TypeVar("Sink", bound=StoreSink)
 
@@ -103,18 +108,66 @@ def catch_up(
     return drain(sink, table, schema, min(batch_bytes, _stored_bytes(stored) // deliveries))
 
 
-def catch_up_in_order(
-    open_sink: Callable[[], Sink],
-    stored: DataFrame,
+def with_files(stored: DataFrame) -> DataFrame:
+    """A scan of a table with the file of each row, as ``stream_in_place`` needs it."""
+    return stored.withColumn(_FILE, F.struct("_metadata.file_name", "_metadata.file_size"))
+
+
+def stream_in_place(
+    sink: StoreSink,
+    table: str,
+    schema: StructType,
+    placed: DataFrame,
     order: str,
-    inbox: str | None,
-    batch_bytes: int,
-    deliveries: int,
-) -> Sink:
-    """Run a job over an ``inbox`` that fills in order, or else over the ``stored`` rows."""
-    if inbox:
-        return drain(open_sink(), inbox, stored.schema, batch_bytes)
-    return backfill(stored, open_sink, deliveries, order, batch_bytes)
+    batch_bytes: int = BATCH_BYTES,
+    deliveries: int = 1,
+) -> bool:
+    """Stream the files of a sorted ``table`` through a job in rising ``order``, copying nothing.
+
+    ``placed`` has the table's rows ``with_files`` and with their value of ``order``. Spark's file
+    source goes by the age of files, so it is shown one batch of them at a time. Files whose ranges
+    overlap stay together. If that leaves too few batches or one over ``batch_bytes``, nothing is
+    done and the result is false. Calling this again after a failure carries on with the same plan.
+    """
+    spark, root = sink.store.spark, sink.store.path
+    files, plan = Files(spark, root), f"{root}/_deliveries.json"
+    if not files.exists(plan):
+        groups = [] if sink.batches_done else _file_groups(placed, order)
+        if len(groups) < deliveries or any(size > batch_bytes for _, size in groups):
+            return False
+        limit = min(batch_bytes, sum(size for _, size in groups) // deliveries)
+        files.create_text(plan, json.dumps(_batched(groups, limit)))
+    for names in json.loads(files.read_text(plan))[sink.batches_done :]:
+        glob = "{" + ",".join(_GLOB_MARK.sub(r"\\", name) for name in names) + "}"
+        stream = read_inbox(spark, table, schema, pathGlobFilter=glob, maxFileAge=_ANY_AGE)
+        sink.start(stream).awaitTermination()
+    return True
+
+
+def _file_groups(placed: DataFrame, order: str) -> list[tuple[list[str], int]]:
+    """The names and the size of each run of files whose ranges overlap, in rising order."""
+    ranges = placed.groupBy(_FILE).agg(F.min(order).alias("low"), F.max(order).alias("high"))
+    ranges = ranges.groupBy(f"{_FILE}.file_name").agg(
+        F.min("low").alias("low"), F.max("high"), F.sum(f"{_FILE}.file_size")
+    )
+    groups, reach = [], None
+    for name, low, high, size in sorted(ranges.collect(), key=lambda file: file.low):
+        names, total = groups.pop() if groups and low <= reach else ([], 0)
+        reach = max(reach, high) if names else high
+        names.append(name)
+        groups.append((names, total + size))
+    return groups
+
+
+def _batched(groups: list[tuple[list[str], int]], limit: int) -> list[list[str]]:
+    batches, room = [], 0
+    for names, size in groups:
+        if size > room:
+            batches.append([])
+            room = limit
+        batches[-1] += names
+        room -= size
+    return batches
 
 
 def _stored_bytes(rows: DataFrame) -> int:

@@ -49,6 +49,7 @@ _SCHEMAS = {
         dataset_id bigint, backup_id bigint, to_seq bigint, status string, position_after bigint
     """,
 }
+_SHIPPED = "shipped_seq"
 _LOG = ["backup_id", "dataset_id", "from_seq", "to_seq"]
 
 
@@ -107,7 +108,12 @@ def shipped_logs(manifest: DataFrame, records: DataFrame) -> DataFrame:
     logs = chains.regular_logs(manifest).select(*_LOG)
     sizes = records.groupBy("backup_id").agg(F.count_distinct("record_id").alias("record_count"))
     headers = logs.join(sizes, "backup_id", "left").fillna(0, "record_count")
-    return union_all([headers, records_of(records, logs)])
+    return union_all([headers, in_logs(manifest, records)])
+
+
+def in_logs(manifest: DataFrame, records: DataFrame) -> DataFrame:
+    """The records of regular logs, each with its log's place in the chain."""
+    return records_of(records, chains.regular_logs(manifest).select(*_LOG))
 
 
 class StandbySink(StoreSink):
@@ -192,6 +198,31 @@ class StandbySink(StoreSink):
         return splittable_join(steps, positions.drop("restored_seq"), ["dataset_id"], "left")
 
 
+class StoredLogsSink(StandbySink):
+    """A standby that takes the store's records as they are, whole logs in rising ``to_seq``.
+
+    The manifest tells it of the logs that have no records. ``finish`` applies the last of those.
+    """
+
+    def __init__(self, store: Store, manifest: DataFrame, records: DataFrame) -> None:
+        super().__init__(store, manifest, records)
+        self._manifest, self._no_records = manifest, records.limit(0)
+
+    def absorb(self, batch: DataFrame, progress: Mapping[str, Any]) -> None:
+        reached = in_logs(self._manifest, batch).agg(F.max("to_seq")).first()[0]
+        self._ship(batch, reached, progress)
+
+    def finish(self) -> None:
+        last = chains.regular_logs(self._manifest).agg(F.max("to_seq")).first()[0]
+        if last != self.store.notes.get(_SHIPPED):
+            self._ship(self._no_records, last, {})
+
+    def _ship(self, records: DataFrame, reached: int, progress: Mapping[str, Any]) -> None:
+        position, shipped = F.col("to_seq"), F.lit(self.store.notes.get(_SHIPPED))
+        due = self._manifest.where(~holds(position <= shipped) & (position <= reached))
+        super().absorb(checkpoint(shipped_logs(due, records)), {**progress, _SHIPPED: reached})
+
+
 def _hold_until_commit(store: Store, logged: DataFrame) -> _Passage:
     """Release the changes whose transaction has committed by now, and hold back the rest.
 

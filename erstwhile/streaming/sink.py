@@ -23,11 +23,16 @@ class StoreSink(ABC):
 
     The release records the number of its batch. When Spark repeats a batch after a failure, it
     is skipped if it was published and done again if it was not, so nothing is lost or doubled.
-    The stream's checkpoint lives in the store, beside the data that it belongs to.
+    Unless it is given a place, the stream's checkpoint lives in the store, beside its data.
     """
 
-    def __init__(self, store: Store) -> None:
+    def __init__(self, store: Store, checkpoint_dir: str | None = None) -> None:
         self.store = store
+        self._checkpoint_dir = checkpoint_dir or f"{store.path}/checkpoint"
+
+    @property
+    def batches_done(self) -> int:
+        return self.store.notes.get(_LAST_BATCH, -1) + 1
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job."""
@@ -39,8 +44,7 @@ class StoreSink(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or with an ``interval`` keep looking for more."""
-        spark = self.store.spark
-        location = f"{self.store.path}/checkpoint"
+        spark, location = self.store.spark, self._checkpoint_dir
         if _LAST_BATCH in self.store.notes and not Files(spark, location).exists(location):
             raise StoreError(f"{location} is gone, so new batches cannot be told from old ones")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -53,7 +57,7 @@ class StoreSink(ABC):
         )
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id > self.store.notes.get(_LAST_BATCH, -1):
+        if batch_id >= self.batches_done:
             self.absorb(batch, {_LAST_BATCH: batch_id})
 
     def _blank(self, schema: StructType | str) -> Dataset:

@@ -13,9 +13,8 @@ from erstwhile.columns import CHANGE_SEQ, CHANGED_AT, IS_CURRENT, REASON, RECEIV
 from erstwhile.errors import ArrivalOrderError
 from erstwhile.functions.logic import first_label
 from erstwhile.functions.time import first_day
-from erstwhile.operators import feed
+from erstwhile.operators import bitmaps, feed
 from erstwhile.operators.constraints import passed, refused
-from erstwhile.operators.joins import splittable_join
 from erstwhile.operators.rows import no_rows, some_rows
 from erstwhile.sources.dataset import Dataset
 from erstwhile.sources.files import Files
@@ -35,7 +34,7 @@ OUT_OF_ORDER = "out_of_order"
 _LAST_SEQ = "last_change_seq"
 _LAST_MONTH = "last_month"
 _MONTH = "load_month"
-_MAX_DELETION_FOLDERS = 16
+_MAX_FOLDERS = 16
 _COUNTED = ("accepted", "late", "unusable", "current", "history")
 
 
@@ -56,7 +55,8 @@ class VersioningSink(StoreSink):
     """Applies a stream of changes, arriving in ``change_seq`` order, to a seeded table.
 
     Invalid and late changes go to ``rejects``, and so does a repeat from an earlier batch. A batch
-    rewrites the current rows and only appends to history and to ``seen``, the numbers met so far.
+    rewrites the current rows, or just its own buckets of them if the table has any. It appends to
+    history and to ``seen``, a compressed bitmap of the numbers met so far.
 
     A change that first arrives after a batch with a greater number cannot be applied in its turn.
     It stops the stream, unless ``reject_disorder`` sends it to ``rejects`` as ``out_of_order``.
@@ -85,12 +85,12 @@ class VersioningSink(StoreSink):
         deleted = store.read(DELETIONS)
         table, decided = feed.apply_batch(store.load(), batch, deleted, size, self._as_given)
         outputs = _side_outputs(store, decided, table.key)
-        outputs[SEEN] = store.extended(SEEN, batch.select(CHANGE_SEQ))
+        seen = store.extended(SEEN, bitmaps.bitmap_of(batch, CHANGE_SEQ))
+        outputs[SEEN] = bitmaps.compacted(seen.rows) if len(seen.folders) >= _MAX_FOLDERS else seen
         store.save(table, {**progress, _LAST_SEQ: reached}, **outputs)
 
     def _screen_latecomers(self, batch: DataFrame, is_behind: Column, oldest: int) -> DataFrame:
-        seen = self.store.read(SEEN).where(F.col(CHANGE_SEQ) >= oldest).distinct()
-        known = splittable_join(batch, seen.withColumn("_seen", F.lit(True)), [CHANGE_SEQ], "left")
+        known = bitmaps.with_membership(batch, CHANGE_SEQ, self.store.read(SEEN), "_seen", oldest)
         reason = first_label({REDELIVERED: F.col("_seen"), OUT_OF_ORDER: is_behind})
         screened = checkpoint(known.select(*batch.columns, reason.alias(REASON)))
         strays = screened.where(F.col(REASON) == OUT_OF_ORDER).select(CHANGE_SEQ)
@@ -142,7 +142,7 @@ def finished_loads(store: TableStore) -> DataFrame:
 
 def _side_outputs(store: TableStore, decided: DataFrame, key: list[str]) -> dict[str, Dataset]:
     deleted = store.extended(DELETIONS, feed.deletions(passed(decided), key))
-    if len(deleted.folders) >= _MAX_DELETION_FOLDERS:
+    if len(deleted.folders) >= _MAX_FOLDERS:
         deleted = Dataset.of(deleted.rows.groupBy(*key).agg(F.max(CHANGED_AT).alias(CHANGED_AT)))
     return {REJECTS: store.extended(REJECTS, refused(decided)), DELETIONS: deleted}
 

@@ -16,13 +16,16 @@ from erstwhile.operators import reads
 from erstwhile.sources.tables import DECLARATIONS, read_table, read_versioned, schema_of
 from tests.odd_tables import odd_tables, write_tables
 from tests.support import bag
+from tests.test_jobs import assert_result
 
 JOBS = all_jobs()
 SAVING_JOBS = """
     versioned_table_build insert_with_identity insert_explicit_keys update_from_source update_where
     delete_where undelete_rows incident_repair_keep_history incident_repair_erase_history
     retention_enforcement late_change_backfill export_logs restore_full restore_latest replay_logs
-    history_from_logs copy_only_backup_drill versioned_backup_restore
+    history_from_logs copy_only_backup_drill versioned_backup_restore open_restore_recovery
+    dropped_column_recovery online_backup_restore schema_change_restore locate_damaged_rows
+    history_reorganize bitemporal_history
 """.split()
 
 
@@ -70,6 +73,7 @@ def test_a_merged_feed_is_published_with_its_quarantine(spark, run, tmp_path):
         ("insert_explicit_keys", {"null_value", "too_long", "key_exists", "repeated_key"}),
         ("update_from_source", {"null_value", "too_long", "repeated_key"}),
         ("export_logs", {"no_key", "bad_op"}),
+        ("bitemporal_history", {"no_key", "bad_op"}),
     ],
 )
 def test_refused_rows_are_quarantined_with_their_reasons(spark, outputs, name, wanted):
@@ -110,6 +114,28 @@ def test_restores_store_their_reports(spark, outputs):
     assert broken[0] == broken[1]
 
 
+def test_online_restores_record_what_they_refuse_and_roll_back(spark, outputs):
+    folder = outputs["online_backup_restore"].folder
+    first, second = (Store(spark, f"{folder}/from_{full}") for full in ("full1", "full2"))
+    assert first.notes["refused_steps"] == [["diff", "wrong_base"], ["log2", "gap"]]
+    assert second.notes["refused_steps"] == [["log1", "stale"]]
+    assert bag(first.read("rolled_back")) == bag(second.read("rolled_back")) != bag([])
+
+
+def test_restored_tables_are_stored_with_the_columns_of_their_time(spark, outputs):
+    wanted = {"full_only": "decimal(10,2)", "first_log": "decimal(19,4)", "with_diff": None}
+    for plan, salary_type in wanted.items():
+        store = TableStore(spark, f"{outputs['schema_change_restore'].folder}/{plan}")
+        assert dict(store.load().history.dtypes).get("annual_salary") == salary_type
+        assert store.read("errors").where("problem IN ('row_count', 'checksum')").isEmpty()
+
+
+def test_a_reorganization_reports_how_much_less_is_read(spark, outputs):
+    probe = Store(spark, outputs["history_reorganize"].folder).notes["probe"]
+    assert probe["after"]["rows_returned"] == probe["before"]["rows_returned"]
+    assert probe["after"]["rows_read"] < probe["before"]["rows_read"] / 2
+
+
 def test_retention_stores_the_remaining_history_with_all_its_columns(spark, outputs):
     kept = Counter((row.table_id, row.table_name) for row in outputs["retention_enforcement"].rows)
     for (table_id, name), count in kept.items():
@@ -210,6 +236,24 @@ def test_a_feed_of_several_files_is_streamed_where_it_lies(spark, sample_dir, tm
     assert len(list(tmp_path.glob("out/checkpoint/state/0/[0-9]*"))) == 2
 
 
+@pytest.mark.parametrize("name", ["stream_versioning", "stream_log_replay"])
+def test_a_sorted_table_is_streamed_in_order_without_a_copy(spark, sample_dir, tmp_path, name):
+    sets, records = (read_table(spark, sample_dir, t) for t in ("backup_sets", "backup_rows"))
+    records = records.join(sets.select("backup_id", "to_seq"), "backup_id")
+    changes = read_table(spark, sample_dir, "employee_changes")
+    tables = {
+        "backup_sets": sets,
+        "backup_rows": records.repartitionByRange(2, "to_seq").drop("to_seq"),
+        "employee_changes": changes.repartitionByRange(2, changes.change_seq.desc()),
+    }
+    for table, rows in tables.items():
+        rows.write.parquet(f"{tmp_path}/{table}.parquet")
+    result = JOBS[name](spark, str(tmp_path), f"{tmp_path}/out", deliveries=2)
+    assert_result(name, sample_dir, result.columns, result.collect())
+    assert Store(spark, f"{tmp_path}/out").notes["last_batch"] == 1
+    assert not (tmp_path / "out" / "outbox").exists()
+
+
 def test_the_command_line_passes_typed_options(spark, sample_dir, tmp_path):
     result = str(tmp_path / "result")
     options = ["--at", "2020-01-01T02:00+02:00", "--result", result]

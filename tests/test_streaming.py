@@ -10,7 +10,7 @@ from erstwhile.errors import ArrivalOrderError, StoreError
 from erstwhile.sources.tables import DECLARATIONS
 from erstwhile.streaming import versioning
 from erstwhile.streaming.alarms import MassChangeAlarmSink
-from erstwhile.streaming.backfill import backfill, drain, read_inbox
+from erstwhile.streaming.backfill import backfill, drain, read_inbox, stream_in_place, with_files
 from erstwhile.streaming.log_shipping import CommittedChangesSink, StandbySink, shipped_logs
 from erstwhile.streaming.replica import KeyedCopy, ReplicaSink
 from erstwhile.streaming.validation import ValidationSink
@@ -121,6 +121,36 @@ def test_a_large_table_is_backfilled_in_more_deliveries(spark, tmp_path):
     assert sink.store.notes["last_batch"] == 2
 
 
+@pytest.mark.parametrize("moment", ["before", "after"])
+def test_sorted_files_are_streamed_by_their_ranges_across_a_failure(spark, tmp_path, moment):
+    files = [item_changes(spark, part) for part in (CHANGES[4:], CHANGES[:2], CHANGES[2:4])]
+    table, sink_type = inbox_of(tmp_path, *files), failing_once(VersioningSink, moment)
+    stored, path = spark.read.parquet(table), seed_table(TableStore(spark), item_table(spark)).path
+
+    def run(deliveries):
+        sink, feed = sink_type(TableStore(spark, path)), (table, stored.schema, with_files(stored))
+        return stream_in_place(sink, *feed, "change_seq", deliveries=deliveries)
+
+    assert not run(4)
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        run(3)
+    assert run(3) and (store := TableStore(spark, path)).notes["last_batch"] == 2
+    assert parts(store.load()) == ([(1, "c", 40)], [(1, "a", 1, 40)])
+    assert bag(store.read("rejects").select("change_seq")) == bag([(4,), (6,)])
+
+
+def test_a_small_bitmap_tells_repeats_from_strays_after_a_restart(spark, monkeypatch):
+    monkeypatch.setattr(versioning, "_MAX_FOLDERS", 1)
+    path = seed_table(TableStore(spark), item_table(spark)).path
+    batches = [[n for n in range(20_000) if n != 7_000], [6_999, 7_000, 20_000]]
+    for number, batch in enumerate(batches):
+        sink = VersioningSink(TableStore(spark, path), reject_disorder=True)
+        sink.process_batch(item_changes(spark, [(n, "U", 1, n % 9, "a") for n in batch]), number)
+        assert sink.store.read("seen").count() == (4, 2)[number]
+    rejects = sink.store.read("rejects").select("change_seq", "reason")
+    assert bag(rejects) == bag([(6_999, "redelivered"), (7_000, "out_of_order")])
+
+
 def test_a_stream_can_take_over_a_table_that_is_already_stored(spark):
     store = TableStore(spark)
     store.save(item_table(spark, [(1, "a", 5)], [(2, "gone", 1, 5)]))
