@@ -21,13 +21,12 @@ from array import array
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import lru_cache
 from itertools import count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -44,6 +43,7 @@ from erstwhile.llm.arrays import (
 )
 from erstwhile.llm.cluster import Batches, map_batches, share, stage
 from erstwhile.llm.documents import text_bytes
+from erstwhile.llm.splitting import Splitter
 from erstwhile.llm.texts import Texts
 
 # The usual split pattern of byte-level vocabularies: contractions, letters, digits, marks, space.
@@ -200,8 +200,10 @@ def _answered_blocks(docs: DataFrame, vocabulary: Vocabulary, block_words: int)
 
 
 def _explode(texts: DataFrame, pattern: str, shards: int, block_words: int) -> DataFrame:
+    splitter = Splitter.of(pattern)
+
     def explode_words(batches: Batches) -> Batches:
-        split = partial(regex.compile(pattern).findall, concurrent=False)
+        split = splitter.compiled()
         docs = (
             (doc_id, split(text.decode(errors="replace")))
             for batch in batches

@@ -1,10 +1,14 @@
 """Byte-level BPE against the tiktoken library, and the way back."""
 
+import sys
+
 import pytest
+import tiktoken
 from hypothesis import given
 from hypothesis import strategies as st
 
 from erstwhile.llm import bpe
+from erstwhile.llm.splitting import Splitter
 from tests.llm.corpus import ODD_ROWS, bag, documents, odd_documents, prose
 
 AWKWARD = [
@@ -52,3 +56,18 @@ def test_ids_that_stand_for_nothing_decode_to_null(spark, vocabulary):
 def test_a_vocabulary_must_cover_every_byte():
     with pytest.raises(ValueError, match="256 bytes"):
         bpe.Vocabulary({b"a": 0})
+
+
+def test_every_code_point_is_split_as_by_tiktoken(vocabulary):
+    """A character's class shows in whether the letter, digit or mark after it joins its word."""
+    split = Splitter.of(vocabulary.pattern).compiled()
+    pairs = [bytes([byte, follower]) for byte in range(256) for follower in b"a1!"]
+    ranks = {token: n for n, token in enumerate([*(bytes([n]) for n in range(256)), *pairs])}
+    splitting, not_splitting = (
+        tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        for pattern in (vocabulary.pattern, r"[^\x00]+")
+    )
+    characters = [chr(n) for n in range(1, sys.maxunicode + 1) if not 0xD800 <= n < 0xE000]
+    for follower in "a1!":
+        text = follower.join(characters)
+        assert not_splitting.encode("\0".join(split(text))) == splitting.encode(text)
