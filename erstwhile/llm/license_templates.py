@@ -4,30 +4,63 @@ from __future__ import annotations
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
+# The conditions that a Creative Commons licence may add to attribution, short and in full.
+_CC_CONDITIONS = {
+    "": "",
+    "-SA": "-ShareAlike",
+    "-ND": "-NoDerivatives",
+    "-NC": "-NonCommercial",
+    "-NC-SA": "-NonCommercial-ShareAlike",
+    "-NC-ND": "-NonCommercial-NoDerivatives",
+}
+_CC_EDITIONS = {"3.0": "Unported", "4.0": "International"}
+
+# The name, version and date that head each GNU licence.
+_GNU_TITLES = {
+    "AGPL-3.0": ("GNU Affero General Public License", "3", "19 November 2007"),
+    "GFDL-1.2": ("GNU Free Documentation License", "1.2", "November 2002"),
+    "GFDL-1.3": ("GNU Free Documentation License", "1.3", "3 November 2008"),
+    "GPL-1.0": ("GNU General Public License", "1", "February 1989"),
+    "GPL-2.0": ("GNU General Public License", "2", "June 1991"),
+    "GPL-3.0": ("GNU General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": ("GNU Library General Public License", "2", "June 1991"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1", "February 1999"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3", "29 June 2007"),
+}
+
 # What each licence is commonly called.
 NAMES = {
-    "AGPL-3.0": ("GNU Affero General Public License, version 3", "GNU AGPLv3"),
     "Apache-2.0": ("Apache License, Version 2.0",),
     "BSD-2-Clause": ("BSD 2-Clause License", "Simplified BSD License"),
     "BSD-3-Clause": ("BSD 3-Clause License", "New BSD License"),
-    "CC-BY-4.0": ("CC BY 4.0", "Creative Commons Attribution 4.0 International License"),
-    "CC-BY-NC-4.0": (
-        "CC BY-NC 4.0",
-        "Creative Commons Attribution-NonCommercial 4.0 International License",
-    ),
-    "CC-BY-SA-4.0": (
-        "CC BY-SA 4.0",
-        "Creative Commons Attribution-ShareAlike 4.0 International License",
-    ),
     "CC0-1.0": ("CC0 1.0 Universal",),
-    "GPL-2.0": ("GNU General Public License, version 2", "GNU GPLv2"),
-    "GPL-3.0": ("GNU General Public License, version 3", "GNU GPLv3"),
     "ISC": ("ISC License",),
-    "LGPL-3.0": ("GNU Lesser General Public License, version 3", "GNU LGPLv3"),
     "MIT": ("MIT License",),
+    "MPL-1.1": ("Mozilla Public License, Version 1.1",),
     "MPL-2.0": ("Mozilla Public License, Version 2.0",),
+    **{
+        f"CC-BY{short}-{version}": (
+            f"CC BY{short} {version}",
+            f"Creative Commons Attribution{full} {version} {edition} License",
+        )
+        for short, full in _CC_CONDITIONS.items()
+        for version, edition in _CC_EDITIONS.items()
+    },
+    **{
+        license_id: (f"{name}, version {version}", f"GNU {license_id.split('-')[0]}v{version}")
+        for license_id, (name, version, _) in _GNU_TITLES.items()
+    },
 }
 
+# Words that decide which licence is meant, however little they weigh in a cosine: those that name
+# a family or a condition, those that give a version, and those that deny or restrict.
+QUALIFIERS = """
+    affero agpl apache bsd cc0 commercial derivatives gfdl gpl isc lesser lgpl library mit mozilla
+    mpl nc nd noderivatives noderivs noncommercial sa sharealike simplified
+""".split()
+VERSIONS = "1 2 3 4 5 6 7 8 9 agplv3 gfdlv1 gplv1 gplv2 gplv3 lgplv2 lgplv3".split()
+NEGATIONS = "cannot except formerly isn neither never no non nor not previously unless".split()
+
 # The usual one-line grants.
 PHRASINGS = (
     "{name}",
@@ -38,7 +71,7 @@ PHRASINGS = (
 )
 
 _GNU_NOTICE = """
-    This program is free software: you can redistribute it and/or modify it under the terms of the
+    This {work} is free software: you can redistribute it and/or modify it under the terms of the
     {name} as published by the Free Software Foundation, either version {version} of the License,
     or (at your option) any later version.
 """
@@ -68,23 +101,29 @@ _BSD_DISCLAIMER = """
     possibility of such damage.
 """
 
+
+def _gnu_notices(work: str) -> dict[str, str]:
+    return {
+        license_id: _GNU_NOTICE.format(work=work, name=name, version=version)
+        for license_id, (name, version, _) in _GNU_TITLES.items()
+        if "GPL" in license_id
+    }
+
+
 # The standard header of each licence, or the granting part of its text.
 NOTICES = {
-    "AGPL-3.0": _GNU_NOTICE.format(name="GNU Affero General Public License", version=3),
+    **_gnu_notices("program"),
     "Apache-2.0": """
         Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
         except in compliance with the License.
     """,
     "BSD-2-Clause": _BSD_CONDITIONS + _BSD_DISCLAIMER,
     "BSD-3-Clause": _BSD_CONDITIONS + _BSD_ENDORSEMENT + _BSD_DISCLAIMER,
-    "GPL-2.0": _GNU_NOTICE.format(name="GNU General Public License", version=2),
-    "GPL-3.0": _GNU_NOTICE.format(name="GNU General Public License", version=3),
     "ISC": """
         Permission to use, copy, modify, and/or distribute this software for any purpose with or
         without fee is hereby granted, provided that the above copyright notice and this permission
         notice appear in all copies.
     """,
-    "LGPL-3.0": _GNU_NOTICE.format(name="GNU Lesser General Public License", version=3),
     "MIT": """
         Permission is hereby granted, free of charge, to any person obtaining a copy of this
         software and associated documentation files (the "Software"), to deal in the Software
@@ -110,4 +149,5 @@ def standard_templates() -> list[tuple[str, str]]:
         for phrasing in PHRASINGS
     ]
     tags = [(license_id, f"SPDX-License-Identifier: {license_id}") for license_id in NAMES]
-    return [*grants, *tags, *NOTICES.items()]
+    titles = [(key, "{} Version {}, {}".format(*title)) for key, title in _GNU_TITLES.items()]
+    return [*grants, *tags, *titles, *NOTICES.items(), *_gnu_notices("library").items()]

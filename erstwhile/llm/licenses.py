@@ -3,12 +3,16 @@
 Headers and notices are short beside the files that carry them, so a text is compared passage by
 passage: each sentence, line, paragraph and block of comment lines, and the whole. Passages and
 templates are sparse TF-IDF vectors, with the document frequencies of the scanned corpus.
+
+One short word can turn a licence into another or deny it, and hardly moves a cosine. A similar
+passage therefore names a licence only if it also agrees with the template in such words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +22,13 @@ from pyspark.sql import functions as F
 from erstwhile.llm.arrays import offsets_of, owners, ranges, row_sums, run_offsets, to_struct
 from erstwhile.llm.cluster import share, stage
 from erstwhile.llm.documents import annotate
-from erstwhile.llm.license_templates import ALL_RIGHTS_RESERVED, standard_templates
+from erstwhile.llm.license_templates import (
+    ALL_RIGHTS_RESERVED,
+    NEGATIONS,
+    QUALIFIERS,
+    VERSIONS,
+    standard_templates,
+)
 from erstwhile.llm.texts import ALPHANUMERIC, Texts, Words
 from erstwhile.llm.tfidf import TERM_BUCKETS, SparseRows, document_frequencies, numbering
 from erstwhile.operators.joins import salted_join, splittable_join
@@ -48,6 +58,10 @@ def scan_licenses(
     without one inherits from the best licence file, then the first by path, in the nearest folder
     that has any. A licence file that matches nothing states and bequeaths ``NOASSERTION``.
 
+    A passage must share two words with a template, or its only one. If it differs from every
+    similar template in a qualifier or the version, or adds a negation, it states ``NOASSERTION``,
+    which loses to a grant and beats "all rights reserved".
+
     Long texts are scanned whole, and a null or empty one states nothing. A file with a null path
     neither inherits nor bequeaths. Where no licence applies, the result columns are null. Null
     ids are carried along, a repeated row is returned as often as it occurs, other columns are
@@ -92,12 +106,16 @@ def _bequests(files: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Matcher:
-    """The templates in the order of their licences, as the columns of ``vectors``."""
+    """The templates in the order of their licences, as the columns of ``vectors``.
+
+    ``deciding`` has the rows of the qualifiers, of the versions and of the negations.
+    """
 
     licenses: list[str]
     idf: np.ndarray
     numbers: np.ndarray
     vectors: np.ndarray
+    deciding: tuple[np.ndarray, ...]
     min_similarity: float
 
     @classmethod
@@ -106,40 +124,70 @@ class _Matcher:
     ) -> _Matcher:
         licenses, wordings = zip(*sorted(templates))
         rows = _count_words(Texts.of(wordings)).tfidf(idf)
-        terms = np.unique(rows.terms)
-        vectors = rows.renumbered(numbering(terms)).to_dense(len(terms)).T
-        return cls(list(licenses), idf, numbering(terms), vectors, min_similarity)
+        lists = (" ".join(words) for words in (QUALIFIERS, VERSIONS, NEGATIONS))
+        deciding = [_count_words(Texts.of([words])).terms for words in lists]
+        terms = np.unique(np.concatenate([rows.terms, *deciding]))
+        numbers = numbering(terms)
+        vectors = rows.renumbered(numbers).to_dense(len(terms)).T
+        deciding = tuple(numbers[listed] for listed in deciding)
+        return cls(list(licenses), idf, numbers, vectors, deciding, min_similarity)
 
     def match(self, texts: Texts) -> pa.StructArray:
-        words = texts.words(ALPHANUMERIC)
+        words, names = texts.words(ALPHANUMERIC), np.array([*self.licenses, UNRECOGNISED])
         terms = _buckets(words)
-        best = np.zeros((len(texts), len(self.licenses)), np.float32)
+        best = np.zeros((len(texts), len(names)))
         for offsets in _passages(texts, words):
             passages = SparseRows.count(len(offsets) - 1, [(owners(offsets), terms)])
             text = np.searchsorted(words.offsets, offsets[:-1], side="right") - 1
-            for passage, cosines in self._cosines(passages):
-                np.maximum.at(best, text[passage], cosines)
-        best = best.astype(np.float64).round(4)
-        is_grant = np.array(self.licenses) != ALL_RIGHTS_RESERVED
-        template = np.where(best >= self.min_similarity, best + is_grant, 0).argmax(axis=1)
-        similarity = best[np.arange(len(texts)), template]
-        unmatched = similarity < self.min_similarity
+            for passage, vectors in self._similar(passages):
+                np.maximum.at(best, text[passage], self._verdicts(vectors))
+        precedence = np.select([names == ALL_RIGHTS_RESERVED, names == UNRECOGNISED], [0, 2], 4)
+        chosen = np.where(best > 0, best + precedence, 0).argmax(axis=1)
+        similarity = best[np.arange(len(texts)), chosen]
         return to_struct(
-            license=pa.array(self.licenses).take(pa.array(template, mask=unmatched)),
-            similarity=pa.array(similarity, mask=unmatched),
+            license=pa.array(names[chosen], pa.string(), mask=similarity == 0),
+            similarity=pa.array(similarity, mask=similarity == 0),
         )
 
-    def _cosines(self, counts: SparseRows) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passages whose weight on template terms allows a match, and their cosines."""
+    def _similar(self, counts: SparseRows) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The passages that may be like some template, and their vectors.
+
+        Most passages have too little weight on template terms to need a cosine at all.
+        """
         rows = counts.tfidf(self.idf).renumbered(self.numbers)
         sizes = np.diff(rows.offsets)
         bound = np.sqrt(row_sums(rows.weights**2, rows.offsets)).round(4)
-        possible = np.flatnonzero((bound >= self.min_similarity) & (sizes >= _MIN_SHARED_TERMS))
+        possible = np.flatnonzero(bound >= self.min_similarity)
         for start in range(0, len(possible), _PASSAGES_AT_ONCE):
             some = possible[start : start + _PASSAGES_AT_ONCE]
             entries = ranges(rows.offsets[some], sizes[some])
             picked = SparseRows(offsets_of(sizes[some]), rows.terms[entries], rows.weights[entries])
-            yield some, picked.to_dense(len(self.vectors)) @ self.vectors
+            is_similar = picked.dot(self._heaviest)[:, 0].round(4) >= self.min_similarity
+            if is_similar.any():
+                yield some[is_similar], picked.to_dense(len(self.vectors))[is_similar]
+
+    @cached_property
+    def _heaviest(self) -> np.ndarray:
+        """Each term's greatest weight in any template, with which no cosine can be exceeded."""
+        return self.vectors.max(axis=1, keepdims=True)
+
+    def _verdicts(self, passages: np.ndarray) -> np.ndarray:
+        """Per passage, its cosine to each template that it states, and last to one it does not."""
+        cosines = (passages @ self.vectors).astype(np.float64).round(4)
+        says, lists = (passages > 0).astype(np.float32), (self.vectors > 0).astype(np.float32)
+        has_enough = says @ lists >= np.minimum(lists.sum(axis=0), _MIN_SHARED_TERMS)
+        cosines *= has_enough & (cosines >= self.min_similarity)
+
+        def added(words: np.ndarray) -> np.ndarray:
+            return says[:, words] @ (1 - lists[words]) > 0
+
+        def differing(words: np.ndarray) -> np.ndarray:
+            return added(words) | ((1 - says[:, words]) @ lists[words] > 0)
+
+        qualifiers, versions, negations = self.deciding
+        other_version = differing(versions) & lists[versions].any(axis=0)
+        stated = cosines * ~(differing(qualifiers) | other_version | added(negations))
+        return np.column_stack([stated, cosines.max(axis=1) * ~stated.any(axis=1)])
 
 
 def _passages(texts: Texts, words: Words) -> Iterator[np.ndarray]:

@@ -38,6 +38,29 @@ def test_headers_and_one_line_grants_are_told_apart(spark):
     assert licenses == [*texts.values(), *[None] * 40]
 
 
+def test_a_qualifier_version_or_negation_is_never_overlooked(spark):
+    texts = {
+        "Licensed under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0",
+        "Licensed under CC BY-ND 4.0": "CC-BY-ND-4.0",
+        "Licensed under the CC BY-NC-ND 2.0": UNRECOGNISED,
+        "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 2.1, February 1999": "LGPL-2.1",
+        "GNU GENERAL PUBLIC LICENSE\nVersion 1, February 1989": "GPL-1.0",
+        "Distributed under the terms of the GNU General Public License": UNRECOGNISED,
+        "MOZILLA PUBLIC LICENSE\nVersion 1.1\n\nAll Rights Reserved.": "MPL-1.1",
+        "This work is not licensed under the MIT License. All rights reserved.": UNRECOGNISED,
+        "This work is licensed under the MIT License, non-commercial": UNRECOGNISED,
+    }
+    fillers = [prose(seed, 30) for seed in range(200)]
+    found = scan_licenses(tree(spark, [("file", text) for text in [*texts, *fillers]]))
+    assert [row.license for row in found.orderBy("doc_id").take(len(texts))] == [*texts.values()]
+
+
+def test_a_template_of_one_word_can_match(spark):
+    files = tree(spark, [("a", "Some words.\nConfidential"), ("b", "Not confidential at all")])
+    found = scan_licenses(files, [("Secret", "confidential")]).select("path", "license")
+    assert bag(found) == [("a", "Secret"), ("b", None)]
+
+
 def test_the_similarity_is_the_tfidf_cosine(spark):
     texts, template = ["share share alike freely", "share it", "other words"], "share alike"
 
