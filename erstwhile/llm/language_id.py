@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from erstwhile.llm.arrays import from_lists, owners, to_lists, to_struct
+from erstwhile.llm.arrays import find, from_lists, owners, row_sums, to_lists, to_struct
 from erstwhile.llm.cluster import scratch, share
 from erstwhile.llm.documents import annotate, drawn, unused_name
 from erstwhile.llm.logistic import Ftrl, fit_temperature, softmax
@@ -28,24 +28,30 @@ from erstwhile.llm.tfidf import (
 UNDETERMINED = "und"
 MIN_SCORE = 0.5
 MAX_EXAMPLES = 20_000
-MAX_FEATURES = 1 << 16
+MIN_FAMILIAR = 0.5
+WEIGHT_ROWS = 1 << 18
 MAX_LANGUAGES = 1000
 
 _LONGEST_NGRAM = 3
-_CALIBRATION_SHARE = 0.1
-_MIN_TEXTS_TO_CALIBRATE = 20
+_CALIBRATION_STEP = 10
+_COMMON_SHARE = 0.001
 _CHARACTERS_AT_ONCE = 1 << 20
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A trained model: ``weights`` has a row for each n-gram in ``features`` (-1 for none)."""
+    """A trained model.
+
+    For each hashed n-gram, ``features`` gives its row of ``weights`` or -1, and ``familiar`` tells
+    whether it has a weight or is common in the training texts.
+    """
 
     languages: tuple[str, ...]
     idf: np.ndarray
     features: np.ndarray
     weights: np.ndarray
+    familiar: np.ndarray
     temperature: float = 1.0
 
     @classmethod
@@ -53,34 +59,37 @@ class LanguageIdentifier:
         cls,
         docs: DataFrame,
         max_examples: int = MAX_EXAMPLES,
-        max_features: int = MAX_FEATURES,
+        weight_rows: int = WEIGHT_ROWS,
         training: Ftrl = Ftrl(),
     ) -> LanguageIdentifier:
         """Learn from ``text`` and ``lang``, ignoring other columns and rows with either null.
 
-        Document frequencies are counted over all those rows, and the ``max_features`` most common
-        n-grams may get weights. The weights are fitted on about ``max_examples`` distinct texts at
-        most, shared equally among the languages. A tenth of them is set aside to fit the
-        temperature. With nothing to learn from, the model knows no language.
+        Document frequencies are counted over all those rows. Every n-gram in them takes part; if
+        there are more than ``weight_rows``, they share rows by their hash. The weights are fitted
+        on about ``max_examples`` distinct texts at most, shared equally among the languages. Every
+        tenth of each language is set aside to fit the temperature. With nothing to learn from, the
+        model knows no language.
         """
         labelled = docs.select("text", "lang").dropna()
         sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
         if len(sizes) > MAX_LANGUAGES:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
         frequencies, idf = document_frequencies(labelled, count_ngrams)
-        common = np.argsort(-frequencies, kind="stable")[:max_features]
-        common = np.sort(common[frequencies[common] > 0])
-        untrained = np.zeros((len(common), len(sizes)), np.float32)
-        model = cls(tuple(sorted(sizes)), idf, numbering(common), untrained)
+        rows = numbering(np.flatnonzero(frequencies))
+        rows[rows >= 0] %= weight_rows
+        untrained = np.zeros((rows.max() + 1, len(sizes)), np.float32)
+        is_common = frequencies > _COMMON_SHARE * sum(sizes.values())
+        model = cls(tuple(sorted(sizes)), idf, rows, untrained, is_common)
         if not sizes:
             return model
 
         with scratch(docs.sparkSession) as save:
-            sample = save(_sample(labelled, sizes, max_examples))
+            sample = save(_sample(labelled, sizes, max_examples).repartition("text"))
             examples = save(model._vectors(sample.where(~F.col("set_aside"))).drop("text"))
             weights = training.fit(examples, *untrained.shape).astype(np.float32)
-            used = weights.any(axis=1)
-            model = replace(model, features=numbering(common[used]), weights=weights[used])
+            used = np.flatnonzero(weights.any(axis=1))
+            features = find(used, rows).astype(np.int32)
+            model = cls(model.languages, idf, features, weights[used], is_common | (features >= 0))
             return model._calibrated(sample.where("set_aside"))
 
     def predict(self, docs: DataFrame) -> DataFrame:
@@ -92,48 +101,68 @@ class LanguageIdentifier:
         """
         model = share(docs.sparkSession, self)
         columns = "lang_pred string, score double"
-        return annotate(docs, lambda texts: model.value._identify(texts), columns)
-
-    def keep_identified(self, docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-        """The rows, with all their columns, that ``predict`` gives a language of ``min_score``.
+        return annotate(docs, lambda some: model.value._identify(some, count_ngrams(some)), columns)
 
-        A model that knows no language rejects only the texts without a letter.
+    def keep_identified(
+        self,
+        docs: DataFrame,
+        min_score: float = MIN_SCORE,
+        languages: Collection[str] | None = None,
+        min_familiar: float = MIN_FAMILIAR,
+    ) -> DataFrame:
+        """The rows, with all their columns, that are in one of ``languages``, by default in any.
+
+        ``predict`` must give that language ``min_score``. A score only says which known language
+        fits best, so a share ``min_familiar`` of the text's n-grams must be familiar as well. A
+        model that knows no language rejects only the texts without a letter.
         """
+        if unknown := set(languages or ()) - set(self.languages):
+            raise ValueError(f"the model has not learned {sorted(unknown)}")
         model, name = share(docs.sparkSession, self), unused_name(docs)
-        min_score = min_score if self.languages else 0.0
+        wanted = [*(self.languages if languages is None else languages)]
 
         def accepted(texts: Texts) -> pa.StructArray:
-            scores = model.value._identify(texts).field("score").to_numpy()
-            return to_struct(**{name: _have_letters(texts) & (scores >= min_score)})
+            if not model.value.languages:
+                return to_struct(**{name: _have_letters(texts)})
+            counts = count_ngrams(texts)
+            language, score = map(np.asarray, model.value._identify(texts, counts).flatten())
+            excess = counts.weights * (model.value.familiar[counts.terms] - min_familiar)
+            is_sure = (score >= min_score) & (row_sums(excess, counts.offsets) >= 0)
+            return to_struct(**{name: is_sure & np.isin(language, wanted)})
 
         return annotate(docs, accepted, f"{name} boolean").where(name).drop(name)
 
-    def _identify(self, texts: Texts) -> pa.StructArray:
+    def _identify(self, texts: Texts, counts: SparseRows) -> pa.StructArray:
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
-            chances = softmax(self._logits(texts) / self.temperature)
+            chances = softmax(self._logits(counts) / self.temperature)
             lettered = _have_letters(texts)
             best[lettered] = chances[lettered].argmax(axis=1)
             score[lettered] = chances[lettered].max(axis=1)
         names = pa.array([*self.languages, UNDETERMINED])
         return to_struct(lang_pred=names.take(best), score=score)
 
-    def _inputs(self, texts: Texts) -> SparseRows:
-        return count_ngrams(texts).tfidf(self.idf).renumbered(self.features)
+    def _inputs(self, counts: SparseRows) -> SparseRows:
+        return counts.tfidf(self.idf).renumbered(self.features)
 
-    def _logits(self, texts: Texts) -> np.ndarray:
-        return self._inputs(texts).dot(self.weights)
+    def _logits(self, counts: SparseRows) -> np.ndarray:
+        return self._inputs(counts).dot(self.weights)
 
     def _vectors(self, docs: DataFrame) -> DataFrame:
         model = share(docs.sparkSession, self)
-        return annotate(docs, lambda texts: model.value._inputs(texts).to_arrow(), SPARSE_COLUMNS)
+
+        def vectors_of(texts: Texts) -> pa.StructArray:
+            return model.value._inputs(count_ngrams(texts)).to_arrow()
+
+        return annotate(docs, vectors_of, SPARSE_COLUMNS)
 
     def _calibrated(self, held_out: DataFrame) -> LanguageIdentifier:
         model, width = share(held_out.sparkSession, self), len(self.languages)
 
         def logits_of(texts: Texts) -> pa.StructArray:
             offsets = np.arange(len(texts) + 1) * width
-            return to_struct(logits=to_lists(offsets, model.value._logits(texts).ravel()))
+            logits = model.value._logits(count_ngrams(texts))
+            return to_struct(logits=to_lists(offsets, logits.ravel()))
 
         found = annotate(held_out, logits_of, "logits array<double>").select("logits", "target")
         logits, targets = (from_lists(c)[1].reshape(-1, width) for c in found.toArrow().columns)
@@ -190,5 +219,6 @@ def _sample(labelled: DataFrame, sizes: Mapping[str, int], max_examples: int) ->
     size = size_of[F.col("lang")]
     sample = labelled.where(drawn(max_examples / len(sizes) / size, "example")).distinct()
     target = F.array(*[(F.col("lang") == name).cast("float") for name in languages])
-    set_aside = drawn(_CALIBRATION_SHARE, "calibration") & (size >= _MIN_TEXTS_TO_CALIBRATE)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
+    set_aside = place % _CALIBRATION_STEP == 0
     return sample.select("text", target.alias("target"), set_aside.alias("set_aside"))

@@ -68,9 +68,10 @@ class SparseRows:
         return np.column_stack([row_sums(product, self.offsets) for product in products])
 
     def to_dense(self, width: int) -> np.ndarray:
-        dense = np.zeros((len(self), width), np.float32)
-        dense[owners(self.offsets), self.terms] = self.weights
-        return dense
+        """The matrix, in which terms that were given one number add up."""
+        dense = np.zeros(len(self) * width, np.float32)
+        np.add.at(dense, owners(self.offsets) * width + self.terms, self.weights)
+        return dense.reshape(len(self), width)
 
     def to_arrow(self) -> pa.StructArray:
         """The rows as ``SPARSE_COLUMNS``."""

@@ -27,7 +27,6 @@ from erstwhile.llm.tfidf import SPARSE_COLUMNS, SparseRows
 from erstwhile.llm.voters import Lexicon, Panel, TermSet, is_stem, terms_of
 
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 1 << 14
 TRAINING = Ftrl(rate=1.0, l1=0.5, l2=0.01, damping=1.0, epochs=3, min_steps=300)
 
 # This bounds the patterns of votes, all of which are fetched to fit the label model.
@@ -61,7 +60,8 @@ class ToxicityClassifier:
         """Learn from the texts, and from any ``labels`` (``doc_id``, ``toxic``) that they have.
 
         The label model sees every distinct text. Lexicons are mined from at most ``max_examples``
-        labelled documents and the classifier is fitted on as many, half of them toxic.
+        labelled documents and the classifier is fitted on as many, half of them toxic. Every term
+        that bears on toxicity there is a feature, and the L1 penalty decides which get a weight.
 
         Null labels, null ids and labels of absent documents are ignored, and where repeated
         labels disagree toxic wins. Other columns are ignored. With no documents, or no sign of
@@ -83,7 +83,7 @@ class ToxicityClassifier:
             chosen, rates = _balanced(posteriors, "version", max_examples)
             sample = save(docs.select(_version(), "text").join(chosen, "version").distinct())
             vocabulary = TermSet(np.sort(_telling_terms(sample)["term"].to_numpy()))
-            model = cls(panel, label_model, vocabulary, np.zeros((len(vocabulary.terms) + 1, 2)))
+            model = cls(panel, label_model, vocabulary, np.zeros((vocabulary.width + 1, 2)))
             weights = TRAINING.fit(save(model._examples(sample)), *model.weights.shape)
         # Undo the balancing of the sample in the intercept. A slight tilt settles ties as clean.
         weights[0] += np.array([1e-6, 0]) - np.log(rates)
@@ -173,7 +173,7 @@ def _mined_lexicons(labelled: DataFrame) -> list[Lexicon]:
 
 
 def _telling_terms(sample: DataFrame) -> pa.Table:
-    """``term``, ``evidence`` and ``lift`` of the terms that tell most about ``toxic``."""
+    """``term``, ``evidence`` and ``lift`` of all the sample's terms that tell about ``toxic``."""
 
     def tally_terms(batches: Batches) -> Batches:
         for batch in batches:
@@ -199,5 +199,5 @@ def _telling_terms(sample: DataFrame) -> pa.Table:
     evidence += clean * F.log(clean / (toxic + clean) / (1 - prior))
     lift = toxic / prior / ((clean + 0.25) / (1 - prior))
     terms = tallies.groupBy("term").agg(evidence.alias("evidence"), lift.alias("lift"))
-    telling = terms.where(F.col("evidence") >= _FEATURE_EVIDENCE)
-    return telling.orderBy(F.desc("evidence"), "term").limit(MAX_TERMS).toArrow()
+    telling = terms.where(F.col("evidence") >= _FEATURE_EVIDENCE).toArrow()
+    return telling.sort_by([("evidence", "descending"), ("term", "ascending")])

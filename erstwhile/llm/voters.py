@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 
 from erstwhile.llm.arrays import find, owners
 from erstwhile.llm.texts import ALPHANUMERIC, Texts
-from erstwhile.llm.tfidf import SparseRows
+from erstwhile.llm.tfidf import TERM_BUCKETS, SparseRows
 
 # Common words of abuse, by kind and language. Many also have harmless uses.
 WORD_LISTS = {
@@ -77,12 +77,18 @@ class TermSet:
 
     terms: np.ndarray
 
+    @property
+    def width(self) -> int:
+        """The number of columns in ``count``. Terms beyond a million share them by their hash."""
+        return min(len(self.terms), TERM_BUCKETS)
+
     def count(self, texts: Texts) -> SparseRows:
         """How often each occurs in each text."""
         rows, terms = terms_of(texts)
         possible = np.flatnonzero(self._filter[terms & _FILTER_MASK])
         numbers = find(self.terms, terms[possible])
-        return SparseRows.count(len(texts), [(rows[possible[numbers >= 0]], numbers[numbers >= 0])])
+        rows, columns = rows[possible[numbers >= 0]], numbers[numbers >= 0] % TERM_BUCKETS
+        return SparseRows.count(len(texts), [(rows, columns)])
 
     @cached_property
     def _filter(self) -> np.ndarray:

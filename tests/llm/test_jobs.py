@@ -82,6 +82,17 @@ def test_document_languages(spark, sample_dir):
     assert np.mean([row.lang_pred == languages[row.doc_id] for row in found if row.held_out]) > 0.95
 
 
+@pytest.mark.parametrize(
+    "job, fold", [(jobs.toxicity_scores, (0, 5)), (jobs.document_languages, (1, 3))]
+)
+def test_held_out_labels_change_no_result(spark, sample_dir, tmp_path, job, fold):
+    for name, label, wrong in (("documents", "lang", "xx"), ("labels", "toxic", 1)):
+        value = F.when(jobs.in_fold(*fold), wrong).otherwise(F.col(label))
+        altered = jobs.read(spark, sample_dir, name).withColumn(label, value)
+        altered.write.parquet(f"{tmp_path}/{name}.parquet")
+    assert bag(job(spark, str(tmp_path))) == list(map(pytest.approx, bag(job(spark, sample_dir))))
+
+
 def test_file_licenses(spark, tmp_path):
     rows = [(1, "app/LICENSE", NOTICES["MIT"]), (2, "app/main.py", "pass")]
     files = spark.createDataFrame(rows, "doc_id long, path string, text string")

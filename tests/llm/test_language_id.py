@@ -1,5 +1,8 @@
 """Language identification on three made-up languages."""
 
+from collections import Counter
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -65,6 +68,35 @@ def test_an_unknown_script_ties_and_is_rejected(spark, model):
     assert bag(model.keep_identified(docs)) == []
 
 
+def test_two_languages_reject_others_and_lose_no_ngram_to_few_rows(spark):
+    rows = [(prose(n, 30, LANGUAGES[lang]), lang) for lang, n in product(("aa", "bb"), range(40))]
+    model = LanguageIdentifier.fit(labelled(spark, rows[:43]), weight_rows=128)
+    texts = [prose(-1, 20, kit) for kit in LANGUAGES.values()] + ["東京 大阪", "qqq zzz xxx jjj"]
+    assert len(model.weights) <= 128 < (model.features >= 0).sum()
+    assert bag(model.keep_identified(documents(spark, texts))) == [*enumerate(texts[:2])]
+    assert bag(model.keep_identified(documents(spark, texts), languages=["bb"])) == [(1, texts[1])]
+
+
+def test_a_prediction_equals_the_model_worked_out_plainly(spark, model):
+    def bucket(ngram):
+        state = 1
+        for letter in ngram:
+            state = ((state ^ state >> 15) + ord(letter)) * 0x9E3779B1 % 2**32
+        return state >> 12
+
+    text = "Schber, 12 BAloäu дане"
+    letters = "".join(c.lower() if c.isalpha() else "\0" for c in f" {text} ")
+    ngrams = [letters[at : at + n] for n in (1, 2, 3) for at in range(len(letters) - n + 1)]
+    counts = Counter(bucket(ngram) for ngram in ngrams if ngram.strip("\0"))
+    vector = {term: (1 + np.log(count)) * model.idf[term] for term, count in counts.items()}
+    weighted = [(model.features[term], weight) for term, weight in vector.items()]
+    logits = sum(model.weights[row] * weight for row, weight in weighted if row >= 0)
+    odds = np.exp(logits / np.linalg.norm([*vector.values()]) / model.temperature)
+    found = model.predict(documents(spark, [text])).first()
+    assert found.lang_pred == model.languages[odds.argmax()]
+    assert found.score == pytest.approx(odds.max() / odds.sum(), rel=1e-4)
+
+
 def test_empty_tables(spark, model):
     assert bag(model.predict(documents(spark, []))) == []
     ignorant = LanguageIdentifier.fit(labelled(spark, []))

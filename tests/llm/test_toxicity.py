@@ -1,6 +1,7 @@
 """Weak supervision on made-up posts; the abuse in them is invented for the test."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from erstwhile.llm.label_model import LabelModel
 from erstwhile.llm.texts import Texts
 from erstwhile.llm.toxicity import ToxicityClassifier
-from erstwhile.llm.voters import Panel
+from erstwhile.llm.voters import Panel, terms_of
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, bag, documents, odd_documents, prose
 
 LISTED = ["idiot", "moron", "stupid", "pathetic", "crap"]
@@ -52,12 +53,18 @@ def test_without_labels_the_classifier_goes_beyond_the_voters(spark):
     assert clean < 0.1 and toxic > 0.5 and company > 10 * clean
     assert model.voter_accuracies()["insults"] > 0.9
 
+    rows = dict(zip(model.vocabulary.terms.tolist(), model.weights[1:]))
+    counts = Counter(term for word in texts[-1].split() for term in terms_of(Texts.of([word]))[1])
+    logits = model.weights[0] + sum(rows.get(t, 0) * (1 + np.log(n)) for t, n in counts.items())
+    assert toxic == pytest.approx(1 / (1 + np.exp(logits[0] - logits[1])))
+
 
 def test_labels_teach_words_that_no_list_has(spark):
     rows = [(100 + n, post(n, UNLISTED if n % 5 == 0 else [])) for n in range(400)]
     labels = [(100 + n, int(n % 5 == 0)) for n in range(150)]
     labels += [(100, 0), (101, None), (None, 1), (9999, 1)]
     labels = spark.createDataFrame(labels, "doc_id bigint, toxic int")
+    labels = labels.selectExpr("*", "'theirs' AS text", "0 AS version", "1 AS ballot")
     model = ToxicityClassifier.fit(documents(spark, rows + ODD_ROWS), labels, max_examples=300)
 
     held_out = [post(-n, UNLISTED if n % 2 else []) for n in range(1, 41)]
