@@ -29,9 +29,10 @@ from erstwhile.sources.workspace import output_folder
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are more likely than not in one of the corpus's languages.
 
-    The model learns from the rows that have a ``lang``. Null, empty and letterless texts go. If no
-    row has a ``lang``, there is nothing to judge by and all other texts stay. Repeated rows share
-    their fate, and a text that ties between two languages stays.
+    The model learns from the rows that have a ``lang``. Null, empty and letterless texts go, and
+    so do those in a script or spelling that those rows do not show. If no row has a ``lang``, there
+    is nothing to judge by and all texts with a letter stay. Repeated rows share their fate, and a
+    text that ties between two languages stays.
     """
     return LanguageIdentifier.fit(docs).keep_identified(docs)
 
