@@ -51,12 +51,19 @@ class HiddenMarkovModel:
         The result has a column per state, and rows for each symbol emitted, for each state that
         came before, and for beginning a sequence.
         """
+        places, belief, moved = self.posteriors(offsets, symbols)
+        symbols = symbols[places].astype(np.intp)
+        emitted = [np.bincount(symbols, state, self.emission.shape[1]) for state in belief]
+        began = belief[:, : len(offsets) - 1].sum(axis=1)
+        return np.vstack([np.column_stack(emitted), moved, began])
+
+    def posteriors(self, offsets: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Places in ``symbols``, the chance of each state at each, and the expected transitions."""
         order, running = _longest_first(offsets)
         steps = offsets_of(running)
-        symbols = symbols[offsets[order][ranges(np.zeros_like(running), running)] + owners(steps)]
-        symbols = symbols.astype(np.intp)
+        places = offsets[order][ranges(np.zeros_like(running), running)] + owners(steps)
         transition = self.transition.astype(np.float32)
-        likely = self.emission.astype(np.float32).take(symbols, axis=1)
+        likely = self.emission.astype(np.float32).take(symbols[places].astype(np.intp), axis=1)
         spans = [slice(low, high) for low, high in zip(steps.tolist(), steps[1:].tolist())]
 
         belief = np.empty_like(likely)
@@ -77,10 +84,7 @@ class HiddenMarkovModel:
                 ahead = likely[:, spans[step]] * backward[:, :count]
                 moved += belief[:, spans[step - 1]][:, :count] @ ahead.T
                 backward[:, :count] = transition @ ahead
-
-        emitted = [np.bincount(symbols, state, self.emission.shape[1]) for state in belief]
-        began = belief[:, spans[0]].sum(axis=1)
-        return np.vstack([np.column_stack(emitted), moved * self.transition, began])
+        return places, belief, moved * self.transition
 
     def log10_likelihoods(self, offsets: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The exact probability of each whole sequence, by the scaled forward recursion."""

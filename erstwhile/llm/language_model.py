@@ -1,15 +1,17 @@
 """Scoring texts by their probability under a hidden Markov language model.
 
 A text is its words, with A to Z in lower case, and then an end token. Every word of the training
-corpus is counted, and the counts stay in the cluster. The commonest words are symbols of the
-hidden Markov model. All others share one symbol, whose probability is divided among them by their
-counts, so the model is a proper distribution over the same tokens as the unigram baseline.
+corpus has emission chances of its own. Those of the commonest words travel with the model, and
+those of all others stay in a table in the cluster. While the states take shape, the rare words
+share one symbol; a last expectation step then divides each state's chance of that symbol among
+them. The model is a proper distribution over the same tokens as the unigram baseline.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erstwhile.llm.arrays import offsets_of, ranges, row_sums, slabs, to_lists, to_struct
+from erstwhile.llm.arrays import from_lists, offsets_of, row_sums, slabs, to_lists, to_struct
 from erstwhile.llm.cluster import (
     MATRIX_ROWS,
     Batches,
@@ -38,15 +40,17 @@ COMMON_WORDS = 50_000
 SMOOTHING = 0.1
 
 _RARE, _END, _FIRST_WORD = 0, 1, 2
-_SYMBOL = np.dtype("<u2")
 _MIN_COMMON_COUNT = 2
-_MIN_COMMON_SHARE = 2**-22
 
-# Baum-Welch holds a belief per token, so it takes long texts in pieces. Scoring never does.
-_PIECE_TOKENS = 256
-_TOKENS_AT_ONCE = 1 << 18
+# A state's share of a rare word is stored in one byte, as a number of eighths of a halving.
+_LEVELS_PER_HALVING = 8
+
+_READ = "symbols binary, rare array<binary>"
+_SCORED = """
+    doc_id bigint, among_rare double, unknown bigint, n_tokens bigint, unigram double, chain double
+"""
+_TOKENS_AT_ONCE = 1 << 20
 _TEXT_BYTES_AT_ONCE = 1 << 21
-_SCORED_BYTES_AT_ONCE = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -56,29 +60,58 @@ class Symbols:
     words: pa.Array
     weights: np.ndarray
 
-    def read(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-        """The offsets and symbols of the texts, and the words that have no symbol of their own."""
-        lengths, symbols, rare = [], [], []
-        for block in texts.blocks(_TEXT_BYTES_AT_ONCE):
-            words = block.words(NON_SPACE)
-            spellings = words.spellings.to_arrow()
-            numbers = pc.index_in(spellings, self.words)
-            rare.append(spellings.filter(numbers.is_null()))
-            numbers = numbers.fill_null(_RARE - _FIRST_WORD).to_numpy() + _FIRST_WORD
-            symbols.append(np.insert(numbers.astype(_SYMBOL), words.offsets[1:], _END))
-            lengths.append(np.diff(words.offsets) + 1)
-        return offsets_of(np.concatenate(lengths)), np.concatenate(symbols), pa.concat_arrays(rare)
+    @property
+    def dtype(self) -> np.dtype:
+        return np.min_scalar_type(len(self.weights)).newbyteorder("<")
+
+    def read(self, docs: DataFrame) -> DataFrame:
+        """Replace ``text`` by its packed ``symbols``, and the ``rare`` words that have none."""
+        shared = share(docs.sparkSession, self)
+        read = annotate(docs, lambda texts: shared.value._read(texts), _READ, _TEXT_BYTES_AT_ONCE)
+        return read.drop("text")
+
+    def unpacked(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The offsets and the symbols of texts that were ``read``."""
+        packed = Texts.of(column)
+        return packed.offsets // self.dtype.itemsize, packed.data.view(self.dtype)
+
+    def _read(self, texts: Texts) -> pa.StructArray:
+        words = texts.words(NON_SPACE)
+        spellings = words.spellings.to_arrow()
+        numbers = pc.index_in(spellings, self.words)
+        numbers = numbers.fill_null(_RARE - _FIRST_WORD).to_numpy() + _FIRST_WORD
+        symbols = np.insert(numbers.astype(self.dtype), words.offsets[1:], _END)
+        offsets = (words.offsets + np.arange(len(texts) + 1)) * self.dtype.itemsize
+        is_rare = numbers == _RARE
+        return to_struct(
+            symbols=Texts(symbols.view(np.uint8), offsets).to_arrow(),
+            rare=to_lists(offsets_of(is_rare)[words.offsets], spellings.filter(is_rare)),
+        )
+
+
+@dataclass(frozen=True)
+class RareWords:
+    """How each state divides its chance of the rare symbol among words.
+
+    ``table`` has each ``word``, its ``count``, and the ``levels`` of the states' shares of it.
+    ``unknown`` are the levels of a word that was never seen. A word's part is its smoothed count
+    times the state's share, over the state's entry in ``totals``.
+    """
+
+    table: DataFrame
+    unknown: np.ndarray
+    totals: np.ndarray
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model; ``word_counts`` has the ``count`` of every ``word`` that it has seen."""
+    """A trained model; ``chain`` emits the ``symbols``, one of which stands for the ``rare``."""
 
-    word_counts: DataFrame
     tokens: int
     distinct_tokens: int
     symbols: Symbols
     chain: HiddenMarkovModel
+    rare: RareWords
 
     @classmethod
     def fit(
@@ -90,25 +123,29 @@ class LanguageModel:
     ) -> LanguageModel:
         """Count all tokens of all texts, and run ``iterations`` of Baum-Welch over all of them.
 
-        Only ``text`` is read. A null text is an empty one, and a repeated row counts each time.
-        Words that tie for the last of the ``common_words`` places are taken in byte order.
+        Only ``text`` is read, and a text of any length is one sequence. A null text is an empty
+        one, and a repeated row counts each time. Words that tie for the last of the
+        ``common_words`` places are taken in byte order. An empty table gives a model of no word.
         """
-        if common_words + _FIRST_WORD > 1 << 8 * _SYMBOL.itemsize:
-            raise ValueError("too many common words for 16-bit symbols")
         texts = docs.select(text_bytes())
-        counts = map_batches(texts, _count_words, "word binary, count bigint")
-        counts = stage(counts.groupBy("word").agg(F.sum("count").alias("count")))
-        distinct, words = counts.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-        ends = texts.count()
-
-        frequent = counts.where(F.col("count") >= max(_MIN_COMMON_COUNT, words * _MIN_COMMON_SHARE))
-        common = frequent.orderBy(F.desc("count"), "word").limit(common_words).toArrow()
-        weights = np.concatenate([[0, ends], common["count"].to_numpy()]) + SMOOTHING
-        weights[_RARE] += words - common["count"].to_numpy().sum()
-        weights[_RARE] += SMOOTHING * (distinct - common.num_rows)
-        symbols = Symbols(common["word"].combine_chunks(), weights)
-        chain = _baum_welch(texts, symbols, states, iterations)
-        return cls(counts, words + ends, distinct + (ends > 0), symbols, chain)
+        with scratch(docs.sparkSession) as save:
+            counts = map_batches(texts, _count_words, "word binary, count bigint")
+            counts = save(counts.groupBy("word").agg(F.sum("count").alias("count")))
+            distinct, words = counts.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+            ends = texts.count()
+
+            frequent = counts.where(F.col("count") >= _MIN_COMMON_COUNT)
+            common = frequent.orderBy(F.desc("count"), "word").limit(common_words).toArrow()
+            weights = np.concatenate([[0, ends], common["count"].to_numpy()]) + SMOOTHING
+            weights[_RARE] += words - common["count"].to_numpy().sum()
+            weights[_RARE] += SMOOTHING * (distinct - common.num_rows)
+            symbols = Symbols(common["word"].combine_chunks(), weights)
+
+            # Texts advance in step, so those of a like length are put together.
+            sequences = save(symbols.read(texts).sortWithinPartitions(F.length("symbols").desc()))
+            chain, rare_states = _baum_welch(sequences, symbols, states, iterations)
+            rare = _rare_words(sequences, symbols, chain, rare_states)
+        return cls(words + ends, distinct + (ends > 0), symbols, chain, rare)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
@@ -119,23 +156,28 @@ class LanguageModel:
         carried along, other columns are ignored, and an empty table gives an empty one. A model
         trained on nothing knows no token and has the base score 0.
         """
-        shared = share(docs.sparkSession, (self.symbols, self.chain))
-
-        def score_symbols(texts: Texts) -> pa.StructArray:
-            symbols, chain = shared.value
-            offsets, sequence, rare = symbols.read(texts)
-            return to_struct(
-                n_tokens=np.diff(offsets),
-                unigram=row_sums(np.log10(symbols.weights)[sequence], offsets),
-                chain=chain.log10_likelihoods(offsets, sequence),
-                rare=to_lists(np.searchsorted(np.flatnonzero(sequence == _RARE), offsets), rare),
-            )
-
-        columns = "n_tokens bigint, unigram double, chain double, rare array<binary>"
-        docs = docs.select("doc_id", "text")
-        scored = annotate(docs, score_symbols, columns, _SCORED_BYTES_AT_ONCE)
-        scored = stage(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
-        scored = scored.drop("rare").join(self._rare_words(scored), "row", "left")
+        shared = share(docs.sparkSession, (self.symbols, self.chain, self.rare.totals))
+
+        def score_texts(batches: Batches) -> Batches:
+            symbols, chain, totals = shared.value
+            for batch in batches:
+                offsets, sequence = symbols.unpacked(batch["symbols"])
+                unigram = row_sums(np.log10(symbols.weights)[sequence], offsets)
+                shares = _shares(batch["levels"].flatten(), len(totals))
+                own = (shares * chain.emission[:, _RARE] * symbols.weights[_RARE] / totals).T
+                sequence = sequence.astype(np.int32)
+                sequence[sequence == _RARE] = len(symbols.weights) + np.arange(len(shares))
+                extended = replace(chain, emission=np.hstack([chain.emission, own]))
+                likelihoods = extended.log10_likelihoods(offsets, sequence)
+                scores = {"n_tokens": np.diff(offsets), "unigram": unigram, "chain": likelihoods}
+                carried = {name: batch[name] for name in ("doc_id", "among_rare", "unknown")}
+                yield pa.record_batch(carried | scores)
+
+        with scratch(docs.sparkSession) as save:
+            read = self.symbols.read(docs.select(F.col("doc_id").cast("long"), "text"))
+            read = save(read.withColumn("row", F.monotonically_increasing_id()))
+            met = read.drop("rare").join(save(self._looked_up(read)), "row", "left")
+            scored = stage(map_batches(met, score_texts, _SCORED))
         among_rare = F.coalesce("among_rare", F.lit(0.0))
         total = math.log10(self.tokens + SMOOTHING * (self.distinct_tokens + 1))
         return scored.select(
@@ -146,13 +188,16 @@ class LanguageModel:
             (F.col("chain") + among_rare).alias("score"),
         )
 
-    def _rare_words(self, scored: DataFrame) -> DataFrame:
-        """Per ``row``: the log10 probability of its words ``among_rare`` ones, and the unknown."""
-        words = scored.select("row", F.explode("rare").alias("word"))
+    def _looked_up(self, read: DataFrame) -> DataFrame:
+        """Per ``row``: its rare words' ``levels``, their chance ``among_rare``, and the unknown."""
+        words = read.select("row", F.posexplode("rare").alias("place", "word"))
         portion = (F.zeroifnull("count") + SMOOTHING) / float(self.symbols.weights[_RARE])
-        unknown = F.count_if(F.col("count").isNull()).alias("unknown")
-        counted = words.join(self.word_counts, "word", "left")
-        return counted.groupBy("row").agg(F.sum(F.log10(portion)).alias("among_rare"), unknown)
+        levels = F.coalesce("levels", F.lit(self.rare.unknown.tobytes())).alias("levels")
+        return words.join(self.rare.table, "word", "left").groupBy("row").agg(
+            F.sort_array(F.collect_list(F.struct("place", levels)))["levels"].alias("levels"),
+            F.sum(F.log10(portion)).alias("among_rare"),
+            F.count_if(F.col("count").isNull()).alias("unknown"),
+        )
 
 
 def _count_words(batches: Batches) -> Batches:
@@ -162,40 +207,87 @@ def _count_words(batches: Batches) -> Batches:
         yield pa.record_batch(words.value_counts().flatten(), names=["word", "count"])
 
 
-def _baum_welch(texts: DataFrame, symbols: Symbols, states: int, rounds: int) -> HiddenMarkovModel:
-    shared = share(texts.sparkSession, symbols)
+def _baum_welch(
+    sequences: DataFrame, symbols: Symbols, states: int, rounds: int
+) -> tuple[HiddenMarkovModel, np.ndarray]:
+    """The trained chain, and the states' shares of the rare symbol."""
+    unigram = symbols.weights / symbols.weights.sum()
+    chain, rare = HiddenMarkovModel.initial(unigram, states), np.ones(states)
+    for _ in range(rounds):
+        counts = _expected_counts(sequences, symbols, chain)
+        chain, rare = HiddenMarkovModel.from_counts(counts, unigram), counts[_RARE] + 1
+    return chain, rare / rare.sum()
 
-    def to_symbols(block: Texts) -> pa.StructArray:
-        offsets, sequence, _ = shared.value.read(block)
-        packed = Texts(sequence.view(np.uint8), offsets * _SYMBOL.itemsize)
-        return to_struct(symbols=packed.to_arrow())
 
-    unigram = symbols.weights / symbols.weights.sum()
-    chain = HiddenMarkovModel.initial(unigram, states)
-    with scratch(texts.sparkSession) as save:
-        sequences = annotate(texts, to_symbols, "symbols binary", _TEXT_BYTES_AT_ONCE)
-        sequences = save(sequences.select("symbols"))
-        for _ in range(rounds):
-            chain = HiddenMarkovModel.from_counts(_expected_counts(sequences, chain), unigram)
-    return chain
+def _slabs(symbols: Symbols, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The offsets and symbols of a few whole texts at a time."""
+    offsets, sequence = symbols.unpacked(column)
+    for low, high in slabs(offsets, _TOKENS_AT_ONCE):
+        yield offsets[low : high + 1] - offsets[low], sequence[offsets[low] : offsets[high]]
 
 
-def _expected_counts(sequences: DataFrame, chain: HiddenMarkovModel) -> np.ndarray:
-    shared, shape = share(sequences.sparkSession, chain), chain.counts_shape
+def _expected_counts(
+    sequences: DataFrame, symbols: Symbols, chain: HiddenMarkovModel
+) -> np.ndarray:
+    shared, shape = share(sequences.sparkSession, (symbols, chain)), chain.counts_shape
 
     def count_states(batches: Batches) -> Batches:
-        counts = np.zeros(shape)
+        (symbols, chain), counts = shared.value, np.zeros(shape)
         for batch in batches:
-            packed = Texts.of(batch["symbols"])
-            symbols, offsets = packed.data.view(_SYMBOL), packed.offsets // _SYMBOL.itemsize
-            pieces = (np.diff(offsets) + _PIECE_TOKENS - 1) // _PIECE_TOKENS
-            within = ranges(np.zeros_like(pieces), pieces) * _PIECE_TOKENS
-            cuts = np.append(np.repeat(offsets[:-1], pieces) + within, len(symbols))
-            for low, high in slabs(cuts, _TOKENS_AT_ONCE):
-                some = symbols[cuts[low] : cuts[high]]
-                counts += shared.value.expected_counts(cuts[low : high + 1] - cuts[low], some)
+            for slab in _slabs(symbols, batch["symbols"]):
+                counts += chain.expected_counts(*slab)
         yield matrix_rows(counts)
 
-    counts = add_up(map_batches(sequences, count_states, MATRIX_ROWS), shape)
+    counts = add_up(map_batches(sequences.select("symbols"), count_states, MATRIX_ROWS), shape)
     shared.destroy()
     return counts
+
+
+def _rare_words(
+    sequences: DataFrame, symbols: Symbols, chain: HiddenMarkovModel, prior: np.ndarray
+) -> RareWords:
+    """Count each rare word in each state. One more occurrence is divided as the ``prior`` is."""
+    shared, states = share(sequences.sparkSession, (symbols, chain)), len(prior)
+    columns = [f"state{state}" for state in range(states)]
+
+    def count_states(batches: Batches) -> Batches:
+        symbols, chain = shared.value
+        for batch in batches:
+            words, done = batch["rare"].flatten().dictionary_encode(), 0
+            numbers, counts = words.indices.to_numpy(), np.zeros((states, len(words.dictionary)))
+            for offsets, sequence in _slabs(symbols, batch["symbols"]):
+                places, belief, _ = chain.posteriors(offsets, sequence)
+                rare = np.flatnonzero(sequence[places] == _RARE)
+                for own, chances in zip(counts, belief[:, rare[places[rare].argsort()]]):
+                    own += np.bincount(numbers[done : done + len(rare)], chances, len(own))
+                done += len(rare)
+            found = {"word": words.dictionary, "count": np.bincount(numbers)}
+            yield pa.record_batch(found | dict(zip(columns, counts.astype(np.float32))))
+
+    def to_levels(batches: Batches) -> Batches:
+        for batch in batches:
+            counts = from_lists(batch["states"])[1].reshape(-1, states) + prior
+            levels = _levels(counts / counts.sum(axis=1, keepdims=True)).ravel()
+            packed = Texts(levels, np.arange(batch.num_rows + 1) * states).to_arrow()
+            yield batch.drop_columns("states").append_column("levels", packed)
+
+    def add_parts(batches: Batches) -> Batches:
+        for batch in batches:
+            counts = batch["count"].to_numpy() + SMOOTHING
+            yield matrix_rows(counts[None, :] @ _shares(batch["levels"], states))
+
+    schema = ", ".join(["word binary, count bigint", *(f"{name} float" for name in columns)])
+    sums = F.sum("count").alias("count"), F.array(*map(F.sum, columns)).alias("states")
+    counted = map_batches(sequences, count_states, schema).groupBy("word").agg(*sums)
+    table = stage(map_batches(counted, to_levels, "word binary, count bigint, levels binary"))
+    (seen,) = add_up(map_batches(table.drop("word"), add_parts, MATRIX_ROWS), (1, states))
+    unknown = _levels(prior)
+    return RareWords(table, unknown, seen + SMOOTHING * _shares([unknown.tobytes()], states)[0])
+
+
+def _levels(shares: np.ndarray) -> np.ndarray:
+    return np.minimum(np.rint(-_LEVELS_PER_HALVING * np.log2(shares)), 255).astype(np.uint8)
+
+
+def _shares(levels: pa.Array | list[bytes], states: int) -> np.ndarray:
+    return np.exp2(-np.arange(256) / _LEVELS_PER_HALVING)[Texts.of(levels).data].reshape(-1, states)

@@ -21,7 +21,7 @@ from erstwhile.llm.cluster import stage
 from erstwhile.llm.hmm import HiddenMarkovModel
 from erstwhile.llm.label_model import LabelModel
 from erstwhile.llm.language_id import LanguageIdentifier
-from erstwhile.llm.language_model import LanguageModel, Symbols
+from erstwhile.llm.language_model import LanguageModel, RareWords, Symbols
 from erstwhile.llm.neighbours import VectorIndex
 from erstwhile.llm.pii import PiiTagger
 from erstwhile.llm.texts import Texts
@@ -31,7 +31,10 @@ from erstwhile.sources.files import Files
 
 Model = LanguageIdentifier | LanguageModel | PiiTagger | ToxicityClassifier | VectorIndex
 
-_PARTS = (HiddenMarkovModel, LabelModel, Lexicon, Network, Panel, Pattern, Symbols, TermSet, Texts)
+_PARTS = (
+    HiddenMarkovModel, LabelModel, Lexicon, Network, Panel, Pattern, RareWords, Symbols, TermSet,
+    Texts,
+)
 _KINDS = {kind.__name__: kind for kind in (*Model.__args__, *_PARTS)}
 _DESCRIPTION, _ARRAYS = "model.json", "arrays.npz"
 

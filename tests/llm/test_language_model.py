@@ -55,6 +55,39 @@ def test_hidden_states_beat_the_baseline_and_notice_mixed_text(spark):
     assert min(pure) > 15 and mixed < 0
 
 
+def test_training_and_scoring_equal_the_plain_recursions_over_whole_texts(spark):
+    texts = [prose(1, 700, "ab"), prose(2, 300, "cd"), "b a b a"]
+    model = LanguageModel.fit(documents(spark, texts), states=3, iterations=1, common_words=9)
+    common = {word.decode(): n for n, word in enumerate(model.symbols.words.to_pylist(), 2)}
+    unigram = model.symbols.weights / model.symbols.weights.sum()
+    first = HiddenMarkovModel.initial(unigram, 3)
+    sequences = [np.array([*(common.get(word, 0) for word in text.split()), 1]) for text in texts]
+    counts = sum(first.expected_counts(offsets_of([len(whole)]), whole) for whole in sequences)
+    chain = HiddenMarkovModel.from_counts(counts, unigram)
+    for name in ("start", "transition", "emission"):
+        assert getattr(model.chain, name) == pytest.approx(getattr(chain, name), rel=1e-4)
+
+    rows = [*model.rare.table.collect(), (b"never", 0, model.rare.unknown.tobytes())]
+    parts = {w.decode(): (n + 0.1) * 2 ** (-np.array([*levels]) / 8) for w, n, levels in rows}
+    emits = {w: chain.emission[:, 0] * part / sum(parts.values()) for w, part in parts.items()}
+    emits |= {word: chain.emission[:, n] for word, n in [*common.items(), (None, 1)]}
+    text, predicted, wanted = f"{texts[1]} never {texts[0]}", chain.start, 0
+    for word in [*text.split(), None]:
+        joint = predicted * emits[word]
+        predicted, wanted = joint / joint.sum() @ chain.transition, wanted + math.log10(joint.sum())
+    assert model.score(documents(spark, [text])).first().score == pytest.approx(wanted, rel=1e-6)
+
+
+def test_rare_words_have_states_of_their_own_and_ties_go_by_bytes(spark):
+    halves = [prose(n, 150, ("ab", "cd")[n % 2]) for n in range(40)]
+    training = [*(f"{half} rare{n} {half}" for n, half in enumerate(halves)), "z y z y"]
+    model = LanguageModel.fit(documents(spark, training), states=4, common_words=29)
+    alike, mixed = (" ".join(f"rare{n}" for n in ns) for ns in (range(0, 40, 2), range(20)))
+    alike, mixed = model.score(documents(spark, [alike, mixed])).orderBy("doc_id").collect()
+    assert alike.base_score == pytest.approx(mixed.base_score) and alike.score > mixed.score + 1
+    assert model.symbols.words[-1].as_py() == b"y"
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     model = LanguageModel.fit(docs, iterations=1)

@@ -47,7 +47,7 @@ def test_a_language_model(docs, reloaded, training_rows):
     model = LanguageModel.fit(docs.where(F.col("doc_id") < training_rows), iterations=1)
     again = reloaded(model)
     assert bag(again.score(docs)) == [pytest.approx(row) for row in bag(model.score(docs))]
-    assert all("/copy/" in file for file in again.word_counts.inputFiles())
+    assert all("/copy/" in file for file in again.rare.table.inputFiles())
 
 
 def test_a_vector_index(spark, reloaded):
