@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
@@ -29,6 +30,8 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 12 << 20
 _PACKAGE = Path(__file__).parents[1]
 _SUPPLIED: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_CLEANUP_USERS: weakref.WeakKeyDictionary[SparkSession, list[str]] = weakref.WeakKeyDictionary()
+_CLEANUP_LOCK = threading.Lock()
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -100,10 +103,16 @@ def add_up(shares: DataFrame, shape: tuple[int, int]) -> np.ndarray:
 
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark drop shuffle files as soon as their query ends, not at some later collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    """Let Spark drop shuffle files as soon as their query ends, not at some later collection.
+
+    Where threads overlap, the last to leave puts back what the first one found.
+    """
+    with _CLEANUP_LOCK:
+        found = _CLEANUP_USERS.setdefault(spark, [])
+        found.append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        with _CLEANUP_LOCK:
+            spark.conf.set(_SHUFFLE_CLEANUP, found.pop())
