@@ -21,14 +21,14 @@ from erstwhile.functions.periods import alive_at, has_duration
 from erstwhile.functions.time import Instant, instant, is_closed
 from erstwhile.operators.joins import splittable_join
 from erstwhile.operators.ordering import Ordered, total
-from erstwhile.operators.rows import top_ranked, union_all
+from erstwhile.operators.rows import distinct_rows, top_ranked, union_all
 from erstwhile.sources.workspace import checkpoint
 from erstwhile.table import VersionedTable
 
 
 def distinct_versions(table: VersionedTable, ending_from: Instant | None = None) -> DataFrame:
     """Every version that has a duration, with repeats counted once."""
-    return table.versions(ending_from).where(has_duration()).drop(IS_CURRENT).distinct()
+    return distinct_rows(table.versions(ending_from).where(has_duration()).drop(IS_CURRENT))
 
 
 def change_log(table: VersionedTable) -> DataFrame:

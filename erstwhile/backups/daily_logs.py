@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erstwhile.columns import CHANGE_SEQ, RECEIVED_AT
+from erstwhile.operators.rows import distinct_rows
 
 LOG_COLUMNS = ("log_date", "copy_only")
 COPY_ONLY_HOUR = 12
@@ -17,7 +18,7 @@ def daily_log_records(changes: DataFrame) -> DataFrame:
     A day has a copy-only log at noon and a regular one at midnight. The copy-only log does not
     move the chain on, so the regular one holds the morning's changes again.
     """
-    records = changes.distinct().select("*", _log_date(), _both_logs())
+    records = distinct_rows(changes).select("*", _log_date(), _both_logs())
     return records.where(_is_morning() | ~F.col("copy_only")).hint("rebalance", *LOG_COLUMNS)
 
 

@@ -15,7 +15,7 @@ from erstwhile.functions.time import instant
 from erstwhile.operators.diffs import apply_diff, diff_states
 from erstwhile.operators.feed import OVERTAKEN, mark_overtaken
 from erstwhile.operators.joins import splittable_join
-from erstwhile.operators.rows import latest_per_key, union_all
+from erstwhile.operators.rows import distinct_rows, latest_per_key, union_all
 from erstwhile.plans.rules import DIFF, FULL, LOG
 
 
@@ -82,7 +82,7 @@ class BackupChain(ExportChain):
         elif disordered:
             marked = mark_overtaken(new, self.key)
         else:
-            marked = new.distinct().withColumn(OVERTAKEN, F.lit(False))
+            marked = distinct_rows(new).withColumn(OVERTAKEN, F.lit(False))
         return self._export(name, LOG, marked, at, copy_only, previous, last_change_seq=reached)
 
     def applied_records(self, applied: Sequence[Export]) -> list[DataFrame]:

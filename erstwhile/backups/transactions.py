@@ -32,7 +32,7 @@ from erstwhile.functions.logic import holds
 from erstwhile.functions.time import instant, is_closed
 from erstwhile.operators.feed import apply_changes, deletions
 from erstwhile.operators.joins import splittable_join
-from erstwhile.operators.rows import some_rows, union_all
+from erstwhile.operators.rows import distinct_rows, some_rows, union_all
 from erstwhile.sources.workspace import checkpoint
 from erstwhile.table import VersionedTable
 
@@ -59,7 +59,7 @@ def transaction_log(table: VersionedTable, changes: DataFrame) -> DataFrame:
     """
     bounds = [F.when(is_closed(bound), F.col(bound)) for bound in PERIOD]
     known = table.versions().groupBy(*table.key).agg(F.max(F.greatest(*bounds)).alias("_known"))
-    dated = splittable_join(changes.distinct(), known, table.key, "left")
+    dated = splittable_join(distinct_rows(changes), known, table.key, "left")
     new = checkpoint(dated.where(~holds(F.col(CHANGED_AT) <= F.col("_known"))).drop("_known"))
     committed_at = F.max(F.greatest(CHANGED_AT, RECEIVED_AT)).alias(CHANGED_AT)
     commits = new.groupBy(_transaction()).agg(committed_at, F.count("*").alias(CHANGE_COUNT))

@@ -36,9 +36,13 @@ def every_label(cases: Mapping[str, Column]) -> Column:
     return F.array_compact(F.array(*[F.when(case, label) for label, case in cases.items()]))
 
 
+def has_map(data_type: DataType) -> bool:
+    return "map<" in data_type.simpleString()
+
+
 def comparable(value: Column, data_type: DataType) -> Column:
     """``value`` in a form that Spark can compare: maps become their sorted entries."""
-    if "map<" not in data_type.simpleString():
+    if not has_map(data_type):
         return value
     if isinstance(data_type, MapType):
         plain = F.transform_values(value, lambda _, item: comparable(item, data_type.valueType))

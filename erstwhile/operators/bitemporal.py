@@ -29,7 +29,7 @@ from erstwhile.functions.periods import has_duration
 from erstwhile.functions.time import Instant, instant, is_closed
 from erstwhile.operators.joins import splittable_join
 from erstwhile.operators.ordering import Ordered, highest, lowest, total
-from erstwhile.operators.rows import union_all
+from erstwhile.operators.rows import distinct_rows, union_all
 from erstwhile.sources.dataset import Dataset
 from erstwhile.sources.workspace import checkpoint
 from erstwhile.spec import TableSpec
@@ -68,7 +68,7 @@ def bitemporal_versions(
         .select(CHANGE_SEQ, *PERIOD, *KNOWN_PERIOD)
     )
     shown = [CHANGE_SEQ, *spec.key, *data_columns]
-    upserts = changes.where(F.col(OP) != DELETE).select(*shown).distinct()
+    upserts = distinct_rows(changes.where(F.col(OP) != DELETE).select(*shown))
     versions = splittable_join(revisions.where(has_duration()), upserts, [CHANGE_SEQ])
     return versions.select(*shown, *PERIOD, *KNOWN_PERIOD)
 

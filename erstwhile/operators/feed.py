@@ -33,7 +33,7 @@ from erstwhile.operators.constraints import NO_KEY, lacks_key, passed, refused,
 from erstwhile.operators.identities import remember_ids
 from erstwhile.operators.joins import MAX_BROADCAST_KEYS
 from erstwhile.operators.ordering import Ordered, highest, lowest
-from erstwhile.operators.rows import latest_per_key, union_all
+from erstwhile.operators.rows import distinct_rows, latest_per_key, union_all
 from erstwhile.sources.workspace import checkpoint
 from erstwhile.spec import TableSpec
 from erstwhile.table import VersionedTable
@@ -120,7 +120,7 @@ def apply_changes(
     table = remember_ids(table, versions)
     table = table.with_current(versions.where(next_write.isNull())).append_history(closed)
     considered = timeline.where(F.col("_change").isNotNull()).select("*", "_change.*")
-    decided = considered.select(*changes.columns).union(refused(changes).distinct())
+    decided = considered.select(*changes.columns).union(distinct_rows(refused(changes)))
     return widened(table, spared), decided
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from erstwhile.functions.logic import comparable
 from erstwhile.operators.joins import splittable_join
+from erstwhile.operators.rows import grouped_by_value
 
 COPIES = "_copies"
 
@@ -28,7 +29,7 @@ def difference(old: DataFrame, new: DataFrame) -> DataFrame:
 def net(changes: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Add up the copies of equal rows, and the columns ``also``; drop the rows that cancel."""
     sums = [F.sum(name).alias(name) for name in (COPIES, *also)]
-    summed = changes.groupBy(*changes.drop(COPIES, *also).columns).agg(*sums)
+    summed = grouped_by_value(changes, changes.drop(COPIES, *also).columns, *sums)
     return summed.where(F.col(COPIES) != 0)
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from erstwhile.functions.logic import comparable, has_map
+
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
@@ -26,6 +28,24 @@ def union_labelled(label: str, frames: Mapping[Any, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
+def grouped_by_value(rows: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``groupBy(columns).agg(aggregates)`` for columns of any type.
+
+    Spark's own grouping by a map can turn its null values into zeros. So maps are compared by
+    their sorted entries, and one of each group is carried along.
+    """
+    maps = [name for name in columns if has_map(rows.schema[name].dataType)]
+    entries = {f"_{n}_entries": comparable(F.col(n), rows.schema[n].dataType) for n in maps}
+    groups = rows.withColumns(entries).groupBy(*[n for n in columns if n not in maps], *entries)
+    found = groups.agg(F.lit(0).alias("_any"), *[F.first(n).alias(n) for n in maps], *aggregates)
+    return found.select(*columns, *found.drop(*columns, *entries, "_any").columns)
+
+
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """``distinct`` for columns of any type."""
+    return grouped_by_value(rows, rows.columns) if has_map(rows.schema) else rows.distinct()
+
+
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from erstwhile.functions.periods import has_duration
 from erstwhile.functions.time import micros
 from erstwhile.operators.joins import overlap_join, salted_join, splittable_join
 from erstwhile.operators.ordering import Ordered, highest, total
-from erstwhile.operators.rows import union_all, union_labelled
+from erstwhile.operators.rows import distinct_rows, union_all, union_labelled
 from erstwhile.sources.workspace import checkpoint, materialize
 
 # Blocks of time are 2**n microseconds long; 2**58 reach from 1970 beyond the open end.
@@ -118,7 +118,7 @@ def lookback_join(
     """
     others = [column for column in versions.columns if column not in (*keys, *PERIOD)]
     rivals = Window.partitionBy(*keys, *PERIOD).orderBy(*map(F.desc, others), VALID_TO)
-    distinct = versions.where(has_duration()).distinct()
+    distinct = distinct_rows(versions.where(has_duration()))
     ranked = distinct.withColumn("_rank", F.row_number().over(rivals))
     ranked = ranked.where(F.col("_rank") <= count).withColumn("_rank", -F.col("_rank"))
     asked = questions.select(*keys, F.col(at).alias(VALID_FROM)).dropna().distinct()

@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from erstwhile.operators import bitmaps, multisets
+from erstwhile.operators.rows import distinct_rows
 from tests.support import bag, frame
 
 
@@ -37,3 +38,10 @@ def test_a_difference_patches_one_table_into_the_other(spark):
 def test_a_row_is_repeated_any_number_of_times(spark):
     rows = multisets.repeated(numbers(spark, [None, -1, 0, 1, 65_536, 200_000]), F.col("n"))
     assert bag(rows.groupBy("n").count()) == bag((n, n) for n in (1, 65_536, 200_000))
+
+
+def test_maps_are_equal_in_any_order_and_keep_their_nulls(spark):
+    maps = [{"a": None, "b": 1}, {"b": 1, "a": None}, {"a": 0, "b": 1}, None]
+    rows = distinct_rows(frame(spark, [(tags,) for tags in maps], "tags map<string,int>"))
+    found = [row.tags for row in rows.collect()]
+    assert len(found) == 3 and all(tags in found for tags in maps)

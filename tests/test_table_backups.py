@@ -126,7 +126,7 @@ def test_a_column_change_costs_a_line_and_no_rows(evolving):
     assert (exports["diff1"].row_count, exports["log1"].row_count) == (3, 5)
 
 
-@pytest.mark.parametrize("new_type, value", [("tinyint", F.lit(7)), ("array<int>", F.lit([7]))])
+@pytest.mark.parametrize("new_type, value", [("tinyint", 7), ("array<int>", [7])])
 def test_a_new_type_need_not_fit_the_old_values(spark, new_type, value):
     chain, old = TableBackups(spark, None), priced_table(spark, [(1, 7), (2, 999)], "size int")
     new = priced_table(spark, [(1, None)], f"size {new_type}")
