@@ -17,6 +17,9 @@ def test_examples(spark):
     assert bag(names["table"].current.select("id", "team")) == bag([(1, "Returns"), (2, "Fleet")])
     assert bag(names["chain"].restore(names["plan"].applied)) == bag([(1, "Ada", "Billing")])
     assert bag(names["sink"].store.load().current.select("id")) == bag([(1,)])
+    deleted = names["capture"].changes().where("change_type = 'delete'")
+    assert bag(deleted.select("name")) == bag([("Bo",)])
+    assert bag(names["ada"].select("team")) == bag([("Billing",)])
 
 
 def test_every_job_is_listed():
