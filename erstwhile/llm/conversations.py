@@ -55,7 +55,7 @@ class Repair:
         return self._numbered(F.col("steps"), "step")
 
     def turns(self) -> DataFrame:
-        """The mended conversations: ``conv_id``, ``turn`` from 0 without gaps, ``role``, ``text``."""
+        """The mended conversations: ``conv_id``, ``turn`` counted from 0, ``role`` and ``text``."""
         numbered = self._numbered(_surviving(), "place")
         return numbered.select("conv_id", F.col("place").alias("turn"), "role", "text")
 
@@ -104,7 +104,7 @@ class Repair:
 def repair_conversations(turns: DataFrame, chunk_rows: int = CHUNK_ROWS) -> Repair:
     """Find the cheapest edits that give each conversation a legal order of speakers.
 
-    ``turns`` has ``conv_id``, an integer ``turn``, ``role`` and ``text``; other columns are ignored.
+    ``turns`` has ``conv_id``, an integer ``turn``, ``role`` and ``text``; all else is ignored.
     A role counts by its first letter. A row's fault is the first that applies of ``blank``,
     ``duplicate`` (its role and text came earlier in the conversation) and ``truncated`` (its text
     does not end in ``.``, ``!`` or ``?``). Blank and duplicate rows must be deleted. Others are

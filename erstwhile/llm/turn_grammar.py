@@ -91,7 +91,7 @@ _BEFORE = {c: [COST_VECTORS.index(_costs_before(c, v)) for v in COST_VECTORS] fo
 
 
 def backward_costs(codes: str, exit_costs: int) -> list[int]:
-    """The Viterbi recursion: the cost vector before each turn, and ``exit_costs`` after the last."""
+    """The Viterbi recursion: the cost vector before each turn, and lastly ``exit_costs``."""
     vectors = [exit_costs]
     for code in reversed(codes):
         vectors.append(_BEFORE[code][vectors[-1]])

@@ -1,4 +1,4 @@
-"""Slow and obvious versions of conversation repair, run detection and the personal data patterns."""
+"""Slow and obvious versions of conversation repair, run detection and personal data patterns."""
 
 import hashlib
 import heapq

@@ -1,4 +1,4 @@
-"""Conversation repair against a search over all edit scripts. All turns are made up for the test."""
+"""Conversation repair against a search over edit scripts. All turns are made up for the test."""
 
 import random
 from collections import defaultdict
