@@ -30,6 +30,9 @@ BLOCK = "block"
 # several partitioned ones in one scan.
 FOLDER_PREFIX = "write_id=w"
 
+# Parquet keeps the smallest Bloom filter that suffices, of this many sizes from a megabyte down.
+_FILTER_SIZES = 11
+
 
 def key_bucket(key: Sequence[Column | str], buckets: int) -> Column:
     """The bucket of a row. The key must have the types that it has in the table."""
@@ -120,11 +123,13 @@ class Layout:
         writer.parquet(path, compression=COMPRESSION)
         return Folder(path, grain, self.buckets)
 
-    def _filter_options(self) -> dict[str, bool]:
+    def _filter_options(self) -> dict[str, int]:
         if not self.key_filters:
             return {}
-        columns = {f"parquet.bloom.filter.enabled#{name}": True for name in self.key}
-        return {"parquet.bloom.filter.adaptive.enabled": True, **columns}
+        options = {"adaptive.enabled": True}
+        for name in self.key:
+            options |= {f"enabled#{name}": True, f"candidates.number#{name}": _FILTER_SIZES}
+        return {f"parquet.bloom.filter.{option}": value for option, value in options.items()}
 
 
 def _extended(rows: DataFrame, helpers: dict[str, Column]) -> DataFrame:

@@ -132,7 +132,8 @@ def stream_in_place(
     spark, root = sink.store.spark, sink.store.path
     files, plan = Files(spark, root), f"{root}/_deliveries.json"
     if not files.exists(plan):
-        groups = [] if sink.batches_done else _file_groups(placed, order)
+        is_possible = not sink.batches_done and len(placed.inputFiles()) >= deliveries
+        groups = _file_groups(placed, order) if is_possible else []
         if len(groups) < deliveries or any(size > batch_bytes for _, size in groups):
             return False
         limit = min(batch_bytes, sum(size for _, size in groups) // deliveries)
