@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from erstwhile.errors import StoreError
 from erstwhile.llm.bilstm import Network
+from erstwhile.llm.cells import Cells
 from erstwhile.llm.cluster import stage
 from erstwhile.llm.hmm import HiddenMarkovModel
 from erstwhile.llm.label_model import LabelModel
@@ -32,8 +33,8 @@ from erstwhile.sources.files import Files
 Model = LanguageIdentifier | LanguageModel | PiiTagger | ToxicityClassifier | VectorIndex
 
 _PARTS = (
-    HiddenMarkovModel, LabelModel, Lexicon, Network, Panel, Pattern, RareWords, Symbols, TermSet,
-    Texts,
+    Cells, HiddenMarkovModel, LabelModel, Lexicon, Network, Panel, Pattern, RareWords, Symbols,
+    TermSet, Texts,
 )
 _KINDS = {kind.__name__: kind for kind in (*Model.__args__, *_PARTS)}
 _DESCRIPTION, _ARRAYS = "model.json", "arrays.npz"

@@ -1,7 +1,8 @@
 """Approximate nearest neighbours: a small-world graph per shard, and the shards' results merged.
 
 More data makes more shards, not larger ones, so neither recall nor the memory of a task depends
-on the size of the table.
+on the size of the table. A shard holds vectors of one of the ``cells``, and a query goes only to
+the shards of the cells nearest to it.
 """
 
 from __future__ import annotations
@@ -15,8 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erstwhile.llm.arrays import from_lists, offsets_of, ranges, run_offsets, to_lists
+from erstwhile.llm.cells import Cells
 from erstwhile.llm.cluster import parts_for, prepare_workers, stage
 from erstwhile.llm.hnsw import NO_NODE, Graph
+from erstwhile.operators.hot_keys import constant_table
 
 NEIGHBOURS = 10
 SHARD_VECTORS = 8192
@@ -24,9 +27,10 @@ BLOCK_QUERIES = 16384
 DEGREE = 16
 BUILD_BEAM = 64
 SEARCH_BEAM = 128
+MAX_EXAMPLES = 32_768
 
 _NODES = """
-    shard int, dimension int, node int, vec_ids array<bigint>, vector array<double>,
+    cell int, shard int, dimension int, node int, vec_ids array<bigint>, vector array<double>,
     neighbours array<int>
 """
 _FOUND = "query_id bigint, vec_id bigint, score double"
@@ -39,10 +43,14 @@ Finder = Callable[[Graph, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """A stored index. Each row of ``nodes`` holds a vector and its flat array of neighbours."""
+    """A stored index. Each row of ``nodes`` holds a vector and its flat array of neighbours.
+
+    The shards of a cell are numbered from its entry in ``first_shards`` up to that of the next.
+    """
 
     nodes: DataFrame
-    shards: int
+    cells: Cells
+    first_shards: np.ndarray
     degree: int = DEGREE
 
     @classmethod
@@ -53,16 +61,24 @@ class VectorIndex:
         shard_vectors: int = SHARD_VECTORS,
         degree: int = DEGREE,
         beam: int = BUILD_BEAM,
+        max_examples: int = MAX_EXAMPLES,
     ) -> VectorIndex:
         """Index every usable row of ``vec_id`` and ``embedding``, and store that under ``path``.
 
         A row takes no part if its id is null, or its vector is null, empty, zero, or has a null or
-        non-finite component. A repeated row counts once, and other columns are ignored. Rows are
-        dealt to shards by id, so copies of one vector spread evenly; in a shard they are one node.
+        non-finite component. A repeated row counts once, different vectors under one id each count,
+        and other columns are ignored. The cells are fitted on at most ``max_examples`` vectors, and
+        need 32 each. Within a cell, rows are dealt to shards by id, so copies of one vector spread
+        evenly; in a shard they are one node.
         """
         prepare_workers(vectors.sparkSession)
         usable = _usable(vectors)
-        shards = parts_for(usable.count(), shard_vectors)
+        count = usable.count()
+        # Cells are uneven, so they are made a little smaller than a shard.
+        cells = Cells.fit(usable, count, parts_for(4 * count // 3, shard_vectors), max_examples)
+        usable = usable.withColumn("cell", cells.nearest(vectors.sparkSession, 1)[0])
+        shards = _parts_of_cells(usable, cells, shard_vectors)
+        first_shards = offsets_of(shards)
 
         def build_graph(rows: pa.Table) -> pa.Table:
             ids = rows["vec_id"].to_numpy()
@@ -72,8 +88,7 @@ class VectorIndex:
             graph = Graph.build(distinct[order], degree, beam)
             count, dimension = distinct.shape
             columns = {
-                "shard": rows["shard"][:count],
-                "dimension": rows["dimension"][:count],
+                **{name: rows[name][:count] for name in ("cell", "shard", "dimension")},
                 "node": np.arange(count, dtype=np.int32),
                 "vec_ids": to_lists(offsets_of(np.bincount(node)), ids[np.lexsort((ids, node))]),
                 "vector": to_lists(np.arange(count + 1) * dimension, graph.vectors.ravel()),
@@ -81,9 +96,11 @@ class VectorIndex:
             }
             return pa.table(columns)
 
-        dealt = usable.distinct().withColumn("shard", _part_among(shards))
-        dealt = dealt.repartitionById(shards, "shard").groupBy("shard", "dimension")
-        return cls(stage(dealt.applyInArrow(build_graph, _NODES), path), shards, degree)
+        shard = _of_cell(first_shards) + _part_among(_of_cell(shards))
+        dealt = usable.distinct().withColumn("shard", shard)
+        dealt = dealt.repartitionById(int(first_shards[-1]), "shard").groupBy("shard", "dimension")
+        nodes = stage(dealt.applyInArrow(build_graph, _NODES), path)
+        return cls(nodes, cells, first_shards, degree)
 
     def search(
         self,
@@ -91,29 +108,31 @@ class VectorIndex:
         k: int = NEIGHBOURS,
         beam: int = SEARCH_BEAM,
         block_queries: int = BLOCK_QUERIES,
+        probes: int | None = None,
     ) -> DataFrame:
         """The ``k`` nearest found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
         ``queries`` are read as in ``build``. ``score`` is the exact Euclidean distance in double
         precision, and a tie goes to the smaller id. A query finds neither its own id nor vectors
         of another length, and gets fewer rows if there are fewer. Empty tables give no rows.
+        ``probes`` is the number of cells asked, by default the one that ``build`` found to suffice.
         """
 
         def walk(graph: Graph, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             nodes = graph.search(points, max(beam, k + 1))
             return np.nonzero(nodes != NO_NODE)[0], nodes[nodes != NO_NODE]
 
-        return self._nearest(queries, k, walk, block_queries)
+        return self._nearest(queries, k, walk, block_queries, probes or self.cells.probes)
 
     def search_exactly(self, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
-        """As ``search``, by brute force."""
+        """As ``search``, by brute force over all shards."""
 
         def scan(graph: Graph, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             distances = np.stack([np.square(graph.vectors - point).sum(axis=1) for point in points])
             place = min(k, len(graph.vectors) - 1)
             return np.nonzero(distances <= np.partition(distances, place)[:, [place]])
 
-        return self._nearest(queries, k, scan, BLOCK_QUERIES)
+        return self._nearest(queries, k, scan, BLOCK_QUERIES, len(self.cells.centroids))
 
     def recall(self, queries: DataFrame, k: int = NEIGHBOURS, beam: int = SEARCH_BEAM) -> float:
         """The share of the true neighbours that ``search`` finds; 1 if there are none."""
@@ -122,11 +141,15 @@ class VectorIndex:
         found, wanted = both.agg(F.count("rank"), F.count("*")).first()
         return found / wanted if wanted else 1.0
 
-    def _nearest(self, queries: DataFrame, k: int, finder: Finder, block_queries: int) -> DataFrame:
-        """Let every block of queries meet every shard, and merge what the shards find."""
+    def _nearest(
+        self, queries: DataFrame, k: int, finder: Finder, block_queries: int, probes: int
+    ) -> DataFrame:
+        """Let the queries of each cell meet its shards in blocks, and merge what those find."""
         prepare_workers(queries.sparkSession)
-        queries, degree = _usable(queries).distinct(), self.degree
-        blocks = parts_for(queries.count(), block_queries)
+        cell, degree = F.explode(self.cells.nearest(queries.sparkSession, probes)), self.degree
+        queries = _usable(queries).distinct().withColumn("cell", cell)
+        blocks = _of_cell(_parts_of_cells(queries, self.cells, block_queries))
+        shards = _of_cell(self.first_shards), _of_cell(self.first_shards[1:] - 1)
 
         def search_shard(nodes: pa.Table, asked: pa.Table) -> pa.Table:
             found = []
@@ -138,8 +161,9 @@ class VectorIndex:
             return pa.Table.from_batches(found, _NOTHING_FOUND)
 
         keys = ("shard", "dimension", "block")
-        nodes = self.nodes.withColumn("block", _each_of(blocks))
-        asked = queries.withColumns({"block": _part_among(blocks), "shard": _each_of(self.shards)})
+        nodes = self.nodes.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        asked = queries.withColumn("shard", F.explode(F.sequence(*shards)))
+        asked = asked.withColumn("block", _part_among(blocks))
         meetings = nodes.groupBy(*keys).cogroup(asked.groupBy(*keys))
         found = meetings.applyInArrow(search_shard, _FOUND)
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
@@ -177,9 +201,15 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return from_lists(column)[1].reshape(len(column), -1)
 
 
-def _part_among(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
+def _parts_of_cells(rows: DataFrame, cells: Cells, per_part: int) -> np.ndarray:
+    """How many parts the rows of each cell need; one at least."""
+    sizes = dict(rows.groupBy("cell").count().collect())
+    return np.array([parts_for(sizes.get(n, 0), per_part) for n in range(len(cells.centroids))])
+
+
+def _of_cell(values: np.ndarray) -> Column:
+    return constant_table([values.tolist()])[0][F.col("cell")].cast("int")
 
 
-def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+def _part_among(parts: Column) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), parts).cast("int")

@@ -44,6 +44,22 @@ def test_shards_and_query_blocks_merge_to_the_true_neighbours(spark):
     assert index.recall(queries) == 1
 
 
+def test_clustered_vectors_are_found_in_a_few_of_many_shards(spark):
+    draw = np.random.default_rng(2)
+    points = draw.normal(size=(3000, 12)) + 4 * draw.normal(size=(50, 12)).repeat(60, axis=0)
+    rows = [*enumerate(points.tolist()), (-50, [1.0]), (-1, [2.0])]
+    vectors = embeddings(spark, rows)
+    index = VectorIndex.build(vectors, shard_vectors=150, max_examples=2000)
+    assert len(index.cells.centroids) > 25 and index.cells.probes <= 4
+    assert index.recall(vectors.where("vec_id % 50 = 0")) >= 0.95
+    assert bag(index.search(vectors.where("vec_id = -50"))) == [(-50, 1, -1, 1.0)]
+
+
+def test_two_vectors_under_one_id_each_take_a_rank(spark):
+    index = VectorIndex.build(embeddings(spark, [(2, [3.0]), (2, [4.0])]))
+    assert bag(index.search(embeddings(spark, [(1, [1.0])]))) == [(1, 1, 2, 2.0), (1, 2, 2, 3.0)]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0]), (4, [1.0] * 900)]
