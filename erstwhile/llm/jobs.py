@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erstwhile.llm import bpe
+from erstwhile.llm import bpe, repeats
 from erstwhile.llm.conversations import CHUNK_ROWS, repair_conversations
 from erstwhile.llm.decontamination import WINDOW_WORDS, find_contamination
+from erstwhile.llm.documents import document_key
 from erstwhile.llm.language_id import LanguageIdentifier
 from erstwhile.llm.language_model import LanguageModel
 from erstwhile.llm.licenses import MIN_SIMILARITY, scan_licenses
@@ -23,7 +24,6 @@ from erstwhile.llm.neighbours import NEIGHBOURS, VectorIndex
 from erstwhile.llm.periodic_runs import MIN_REPEATS, MIN_WORDS, collapse_runs
 from erstwhile.llm.pii import PiiTagger, label_by_patterns, redact
 from erstwhile.llm.pii_patterns import KINDS
-from erstwhile.llm.repeats import MIN_BYTES, remove_repeats
 from erstwhile.llm.simhash import MAX_DISTANCE, SHINGLE_WORDS, near_duplicates
 from erstwhile.llm.toxicity import ToxicityClassifier
 
@@ -95,15 +95,28 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.predict(docs).select("doc_id", held_out, "lang_pred", "score")
 
 
-def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """Cut long passages that occur twice out of every document, and report what is left."""
-    return remove_repeats(read(spark, data_dir, "documents"), min_bytes).select(
+def repeated_passages(
+    spark: SparkSession,
+    data_dir: str,
+    min_bytes: int = repeats.MIN_BYTES,
+    min_words: int = repeats.MIN_WORDS,
+) -> DataFrame:
+    """Cut long passages that occur twice out of every document, and report what is left.
+
+    A passage of many short words can stay under ``min_bytes``. It is not cut, but the last column
+    counts the words in all repeated passages of ``min_words``.
+    """
+    docs = read(spark, data_dir, "documents")
+    report = repeats.remove_repeats(docs, min_bytes).select(
+        document_key(),
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    in_words = report.join(repeats.count_repeated_words(docs, min_words), "document", "left")
+    return in_words.drop("document").fillna(0, "n_repeated_words")
 
 
 def near_duplicate_groups(

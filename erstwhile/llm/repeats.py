@@ -4,10 +4,11 @@ No task could index a whole corpus, so the windows (all strings of the minimum l
 out in such a way that equal ones meet. A window's anchor is the least hash among its substrings
 of a fixed length. Neighbouring windows mostly share their anchor and travel as one segment.
 
-Segments with an anchor of their own cannot match and are left out, and equal segments are counted
-instead of being sent. The rest goes by anchor into run-length Burrows-Wheeler indexes, whose
-matching statistics mark the long matches. An anchor with too many different segments for one
-index is dealt out again by longer substrings, so no repeat is ever missed.
+Segments with an anchor of their own cannot match and are left out, and equal segments are sent once
+with their number. They go by anchor into run-length Burrows-Wheeler indexes, whose matching
+statistics mark the long matches, and each mark returns to every place of its segment. An anchor
+with too many different segments for one index is dealt out again by longer substrings, so no repeat
+is ever missed.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -32,12 +33,13 @@ from erstwhile.llm.arrays import (
     whole_groups,
 )
 from erstwhile.llm.cluster import Batches, Stage, map_batches, scratch, stage
-from erstwhile.llm.documents import DOCUMENT, document_key, text_bytes, with_notes
+from erstwhile.llm.documents import DOCUMENT, annotate, document_key, text_bytes, with_notes
 from erstwhile.llm.run_index import RunIndex
-from erstwhile.llm.texts import Texts
+from erstwhile.llm.texts import NON_SPACE, Texts
 from erstwhile.operators.joins import splittable_join
 
 MIN_BYTES = 400
+MIN_WORDS = 51
 MAX_SEGMENTS = 2048
 
 # The most windows in a segment at each level. At the last, an anchor is the hash of its window.
@@ -46,13 +48,21 @@ _INDEX_BYTES = 1 << 19
 _WINDOWS_AT_ONCE = 1 << 15
 _POSITION_MASK = np.uint64(2 * _WINDOWS_AT_ONCE - 1)
 
+# A word is spelled as three bytes of its hash. Only the first has its high bit set.
+_WORD_BYTES = 3
+
 _PIECE = ["document", "origin"]
 _VARIANT = ["anchor", "digest_high", "digest_low"]
+_VARIANT_COLUMNS = "anchor bigint, digest_high bigint, digest_low bigint"
 _SEGMENTS = f"""
     document {DOCUMENT}, origin bigint, start bigint, size bigint, periodic boolean,
-    anchor bigint, digest_high bigint, digest_low bigint
+    {_VARIANT_COLUMNS}
+"""
+_FETCHED = f"""
+    document {DOCUMENT}, origin bigint, text binary, {_VARIANT_COLUMNS}, copies bigint,
+    variants bigint
 """
-_SPANS = f"document {DOCUMENT}, start bigint, end bigint"
+_MARKS = f"{_VARIANT_COLUMNS}, low bigint, high bigint"
 _RESULT = """
     kept binary, n_bytes bigint, n_removed bigint,
     removed_spans array<struct<start: bigint, end: bigint>>
@@ -73,26 +83,67 @@ def remove_repeats(
     repeated row or under a null id. An empty table gives an empty one. ``max_segments`` bounds
     the size of an index and does not change the result.
     """
+    spans = _repeated_spans(docs.select(document_key(), text_bytes()), min_bytes, max_segments)
+    noted, notes = with_notes(docs, spans)
+    result = F.arrow_udf(_cut_out, _RESULT)(text_bytes(), F.col(notes)["spans"])
+    columns = ("kept", "n_bytes", "n_removed", "removed_spans")
+    return noted.withColumns({name: result[name] for name in columns}).drop(notes)
+
+
+def count_repeated_words(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Count the words inside any passage of ``min_words`` that also starts somewhere else.
+
+    Counted in words, a passage is found however short its words are and however its lines are
+    broken. The same indexes do the work, on texts in which each word is 21 bits of its hash.
+    Returns ``document`` (see ``document_key``) and ``n_repeated_words`` for the texts that have
+    any. Odd rows are treated as by ``remove_repeats``.
+    """
+
+    def spell(texts: Texts) -> pa.StructArray:
+        words = texts.words(NON_SPACE, keep_case=True)
+        codes = words.spellings.hashes().view(np.uint8).reshape(-1, 8)[:, :_WORD_BYTES] & 0x7F
+        codes[:, 0] |= 0x80
+        return to_struct(text=Texts(codes.ravel(), words.offsets * _WORD_BYTES).to_arrow())
+
+    def covered(so_far: Column, span: Column) -> Column:
+        start, end = F.ceil(span["start"] / _WORD_BYTES), F.floor(span["end"] / _WORD_BYTES)
+        count, reach = so_far[0], so_far[1]
+        added = F.greatest(end - F.greatest(start, reach), F.lit(0))
+        return F.array(count + added, F.greatest(reach, end))
+
+    with scratch(docs.sparkSession) as save:
+        spelled = save(annotate(docs.select(document_key(), "text"), spell, "text binary"))
+        spans = _repeated_spans(spelled, min_words * _WORD_BYTES, MAX_SEGMENTS)
+    count = F.aggregate("spans", F.lit([0, 0]).cast("array<bigint>"), covered)[0]
+    return spans.select("document", count.alias("n_repeated_words"))
+
+
+def _repeated_spans(texts: DataFrame, min_bytes: int, max_segments: int) -> DataFrame:
+    """Each ``document`` with a repeat, and sorted ``spans`` that cover its repeats."""
     if min_bytes < 1:
-        raise ValueError("a repeat has one byte at least")
-    pieces = docs.select(document_key(), F.lit(0).cast("long").alias("origin"), text_bytes())
+        raise ValueError("a repeat cannot be empty")
+    pieces = texts.select("document", F.lit(0).cast("long").alias("origin"), "text")
     found = []
-    with scratch(docs.sparkSession) as save:
+    with scratch(texts.sparkSession) as save:
         for windows in _SEGMENT_WINDOWS:
             segments = save(_segments(pieces, min_bytes, min(windows, 2 * min_bytes // 3 or 1)))
-            copies, unsettled = _sort_out(segments, save)
-            fetched = save(_fetch(pieces, unsettled))
+            shared, variants = _sort_out(segments, save)
+            fetched = save(_fetch(pieces, variants))
             crowded = (F.col("variants") > max_segments) & F.lit(windows > 1)
-            found += [copies, _long_matches(fetched.where(~crowded), min_bytes)]
+            # A segment with copies finds its matches in any index, so it need not wait its turn.
+            route = F.when(crowded, F.col("digest_high")).otherwise(F.col("anchor")).alias("route")
+            indexed = fetched.where(~crowded | (F.col("copies") > 1))
+            marks = _long_matches(indexed.select(route, *_VARIANT, "copies", "text"), min_bytes)
+            found.append(
+                splittable_join(shared, marks, _VARIANT).selectExpr(
+                    "document", "origin + start + low AS start", "origin + start + high AS end"
+                )
+            )
             pieces = fetched.where(crowded).select(*_PIECE, "text")
             if pieces.isEmpty():
                 break
         in_order = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
-        spans = stage(reduce(DataFrame.union, found).groupBy("document").agg(in_order))
-    noted, notes = with_notes(docs, spans)
-    result = F.arrow_udf(_cut_out, _RESULT)(text_bytes(), F.col(notes)["spans"])
-    columns = ("kept", "n_bytes", "n_removed", "removed_spans")
-    return noted.withColumns({name: result[name] for name in columns}).drop(notes)
+        return stage(reduce(DataFrame.union, found).groupBy("document").agg(in_order))
 
 
 def _segments(pieces: DataFrame, min_bytes: int, windows: int) -> DataFrame:
@@ -154,26 +205,20 @@ def _minimizers(data: np.ndarray, width: int, count: int) -> np.ndarray:
 
 
 def _sort_out(segments: DataFrame, save: Stage) -> tuple[DataFrame, DataFrame]:
-    """The spans of segments that have a copy, and one place of each segment to be indexed."""
+    """The segments that can match, and one place of each distinct one with its ``copies``."""
     can_match = (F.count("*") > 1) | F.bool_or("periodic")
     anchors = segments.groupBy("anchor").agg(can_match.alias("can_match")).where("can_match")
     shared = save(splittable_join(segments, anchors.select("anchor"), ["anchor"], "left_semi"))
-    place = F.min(F.struct(*_PIECE, "start", "size", "periodic")).alias("place")
+    place = F.min(F.struct(*_PIECE, "start", "size")).alias("place")
     variants = shared.groupBy(*_VARIANT).agg(F.count("*").alias("copies"), place)
     variants = save(variants.select(*_VARIANT, "copies", "place.*"))
-
-    repeated = variants.where("copies > 1").select(*_VARIANT)
-    start = F.col("origin") + F.col("start")
-    copies = splittable_join(shared, repeated, _VARIANT, "left_semi")
-    copies = copies.select("document", start.alias("start"), (start + F.col("size")).alias("end"))
-
-    is_open = (can_match & (F.min("copies") == 1)).alias("is_open")
-    anchors = variants.groupBy("anchor").agg(F.count("*").alias("variants"), is_open)
-    return copies, splittable_join(variants, anchors.where("is_open"), ["anchor"])
+    anchors = variants.groupBy("anchor").agg(F.count("*").alias("variants"))
+    return shared, splittable_join(variants, anchors, ["anchor"])
 
 
 def _fetch(pieces: DataFrame, segments: DataFrame) -> DataFrame:
-    """The segments as pieces of their own, with their ``anchor`` and its number of ``variants``."""
+    """The segments as pieces of their own, with all that is known about them."""
+    known = [*_VARIANT, "copies", "variants"]
 
     def fetch_segments(batches: Batches) -> Batches:
         for whole in batches:
@@ -188,38 +233,36 @@ def _fetch(pieces: DataFrame, segments: DataFrame) -> DataFrame:
                     "document": batch["document"].take(piece),
                     "origin": batch["origin"].to_numpy()[piece] + start,
                     "text": Texts(data, offsets_of(size)).to_arrow(),
-                    "anchor": wanted["anchor"],
-                    "variants": wanted["variants"],
                 }
-                yield pa.record_batch(columns)
+                yield pa.record_batch(columns | {name: wanted[name] for name in known})
 
-    wanted = F.collect_list(F.struct("start", "size", "anchor", "variants")).alias("wanted")
-    schema = f"document {DOCUMENT}, origin bigint, text binary, anchor bigint, variants bigint"
+    wanted = F.collect_list(F.struct("start", "size", *known)).alias("wanted")
     requests = segments.groupBy(*_PIECE).agg(wanted)
-    return map_batches(splittable_join(pieces, requests, _PIECE), fetch_segments, schema)
+    return map_batches(splittable_join(pieces, requests, _PIECE), fetch_segments, _FETCHED)
 
 
 def _long_matches(segments: DataFrame, min_bytes: int) -> DataFrame:
-    """Index the segments, many anchors at a time, and give the spans of their long matches."""
+    """Index the segments, those of many routes at a time, and mark their long matches."""
 
     def index_segments(batches: Batches) -> Batches:
-        for batch in whole_groups(batches, "anchor"):
-            all_texts, cuts = Texts.of(batch["text"]), run_offsets(batch["anchor"].to_numpy())
+        for batch in whole_groups(batches, "route"):
+            all_texts, cuts = Texts.of(batch["text"]), run_offsets(batch["route"].to_numpy())
+            copies = np.minimum(batch["copies"].to_numpy(), 2)
             for low, high in slabs(all_texts.offsets[cuts], _INDEX_BYTES):
                 texts = all_texts.rows(cuts[low], cuts[high])
                 repeated = np.zeros(len(texts.data), bool)
-                for string, place, length in RunIndex.build(texts).matching_statistics(min_bytes):
+                index = RunIndex.build(texts, copies[cuts[low] : cuts[high]])
+                for string, place, length in index.matching_statistics(min_bytes):
                     repeated[(texts.offsets[string] + place)[length == min_bytes]] = True
                 starts = np.flatnonzero(repeated)
                 string = np.searchsorted(texts.offsets, starts, side="right") - 1
                 string, start, end = _united(string, starts, starts + min_bytes)
-                row = cuts[low] + string
-                shift = batch["origin"].to_numpy()[row] - texts.offsets[string]
-                spans = {"start": start + shift, "end": end + shift}
-                yield pa.record_batch({"document": batch["document"].take(row), **spans})
+                marks = {"low": start - texts.offsets[string], "high": end - texts.offsets[string]}
+                variants = {name: batch[name].take(cuts[low] + string) for name in _VARIANT}
+                yield pa.record_batch(variants | marks)
 
-    dealt = segments.drop("variants").repartition("anchor").sortWithinPartitions("anchor")
-    return map_batches(dealt, index_segments, _SPANS)
+    dealt = segments.repartition("route").sortWithinPartitions("route")
+    return map_batches(dealt, index_segments, _MARKS)
 
 
 def _united(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from erstwhile.llm.arrays import offsets_of, run_offsets
+from erstwhile.llm.arrays import offsets_of, owners, run_offsets
 from erstwhile.llm.texts import Texts
 
 # The text is the strings with a separator after each, and then a unique end. Bytes sort after both.
@@ -34,20 +34,23 @@ class RunIndex:
     end_rows: np.ndarray
 
     @classmethod
-    def build(cls, strings: Texts) -> RunIndex:
+    def build(cls, strings: Texts, copies: np.ndarray | int = 1) -> RunIndex:
+        """Index that many ``copies`` of each string. They lengthen runs and need no sorting."""
         text = strings.data.astype(np.uint16) + _FIRST_BYTE
         text = np.append(np.insert(text, strings.offsets[1:], _SEPARATOR), np.uint16(_END))
         suffixes, row_of = suffix_array(text)
         transform = text[suffixes - 1]
-        rows = run_offsets(transform)
+        rows, lengths = run_offsets(transform), np.diff(strings.offsets)
+        weights = np.append(np.broadcast_to(copies, len(lengths)).repeat(lengths + 1), 1)
+        with_copies = offsets_of(weights.astype(np.int32)[suffixes])
         return cls(
             text=text,
             letters=transform[rows[:-1]],
-            rows=rows,
+            rows=with_copies[rows],
             first_suffix=suffixes[rows[:-1]],
             last_suffix=suffixes[rows[1:] - 1],
-            lengths=np.diff(strings.offsets),
-            end_rows=row_of[strings.offsets[1:] + np.arange(len(strings))],
+            lengths=lengths,
+            end_rows=with_copies[row_of[strings.offsets[1:] + np.arange(len(strings))]],
         )
 
     def matching_statistics(self, limit: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -69,10 +72,11 @@ class RunIndex:
         string = np.argsort(-self.lengths, kind="stable")
         lengths, row = self.lengths[string], self.end_rows[string]
         above, below = np.zeros((2, len(string)), np.int64)
+        run_of_row = owners(self.rows, np.int32)
         for walked in range(1, lengths.max(initial=0) + 1):
             count = np.count_nonzero(lengths >= walked)
             row = row[:count]
-            run = np.searchsorted(self.rows, row, side="right") - 1
+            run = run_of_row[row].astype(np.intp)
             depth = row - self.rows[run]
             above = np.where(depth > 0, above[:count] + 1, above_run[run])
             below = np.where(row + 1 < self.rows[run + 1], below[:count] + 1, below_run[run])

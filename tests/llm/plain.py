@@ -100,3 +100,12 @@ def line_dedup(texts, threshold=0.8, width=7):
         "\n".join(line for line in text.split("\n") if not line.strip() or unused.pop(line, False))
         for text in texts
     ]
+
+
+def repeated_words(texts, size):
+    """For each text, how many words lie in a passage of ``size`` that occurs twice."""
+    words = [(text or "").encode().split() for text in texts]
+    passages = [[tuple(own[at : at + size]) for at in range(len(own) - size + 1)] for own in words]
+    counts = Counter(passage for own in passages for passage in own)
+    starts = ([at for at, passage in enumerate(own) if counts[passage] > 1] for own in passages)
+    return [len({at + step for at in own for step in range(size)}) for own in starts]

@@ -106,6 +106,7 @@ def test_repeated_passages(spark, sample_dir, texts):
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), sha256(kept))
         for (doc_id, text), (kept, spans) in zip(texts.items(), plain.repeats(texts.values(), 400))
     ]
+    wanted = [(*row, n) for row, n in zip(wanted, plain.repeated_words(texts.values(), 51))]
     assert bag(jobs.repeated_passages(spark, sample_dir)) == bag(wanted)
 
 
@@ -142,6 +143,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         (21, f"{edited(banner, 1, 1)}\n{prose(21, 50)}"),
         (22, story),
         (23, textwrap.fill(story, 300)),
+        (25, textwrap.fill(f"{story} afterword", 700)),
         (24, f"{prose(24, 50)} {item}"),
     ]
     docs = odd_documents(spark).where("doc_id IS NULL OR doc_id NOT IN (4, 6)")
@@ -155,7 +157,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         kept = spark.read.parquet(f"{tmp_path}/stages/{name}")
         assert kept.dtypes == docs.dtypes
         dropped.append(left - (left := {row.doc_id for row in kept.collect()}))
-    assert dropped == [{1, 2, 3, 5}, set(), {23}, {24}]
+    assert dropped == [{1, 2, 3, 5}, set(), {23, 25}, {24}]
     assert bag(kept.where("doc_id IN (7, 21)").select("text")) == bag(
         [(prose("repeated", 120),), (prose(21, 50),)]
     )

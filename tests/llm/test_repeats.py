@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from erstwhile.llm.repeats import remove_repeats
+from erstwhile.llm.repeats import count_repeated_words, remove_repeats
 from erstwhile.llm.run_index import RunIndex
 from erstwhile.llm.texts import Texts
 from tests.llm import plain
@@ -45,6 +45,18 @@ def test_matching_statistics(strings, limit):
     assert {(n, at): length for step in steps for n, at, length in zip(*step)} == wanted
 
 
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.text("ab").map(str.encode), st.integers(1, 3)), min_size=1))
+def test_counted_copies_match_as_real_ones_do(counted):
+    def statistics(*indexed):
+        steps = RunIndex.build(*indexed).matching_statistics(9)
+        return sorted(entry for step in steps for entry in zip(*step) if entry[0] < len(counted))
+
+    strings, copies = zip(*counted)
+    further = [string for string, count in counted for _ in range(count - 1)]
+    assert statistics(Texts.of(strings), copies) == statistics(Texts.of([*strings, *further]))
+
+
 def test_copies_add_hardly_any_runs():
     text = prose("copied", 200)
     once, often = (len(RunIndex.build(Texts.of([text] * n)).letters) for n in (1, 30))
@@ -80,3 +92,14 @@ def test_an_empty_table(spark):
 def test_a_table_of_texts_that_are_all_too_short(spark):
     rows = list(enumerate(["x" * 399] * 3))
     assert_as_brute_force(documents(spark, rows).coalesce(1), rows, 400)
+
+
+def test_passages_are_counted_in_words_however_they_are_spaced(spark):
+    long, short = prose("long", 51, "ab"), prose("short", 50)
+    texts = [f"{long} x {short}", f"y\n{long.replace(' ', '  ')} z {short}", "la " * 60]
+    rows = [*enumerate(texts, 100), *ODD_ROWS]
+    counts = plain.repeated_words([text for _, text in rows], 51)
+    found = count_repeated_words(with_clashing_columns(documents(spark, rows)))
+    wanted = {(doc_id, count) for (doc_id, _), count in zip(rows, counts) if count}
+    assert bag(found.select("document.doc_id", "n_repeated_words")) == bag(wanted)
+    assert counts[:3] == [51, 51, 60] and bag(count_repeated_words(documents(spark, []))) == []
