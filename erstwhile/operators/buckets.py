@@ -21,19 +21,20 @@ from erstwhile.table import VersionedTable
 Narrowed = tuple[VersionedTable, tuple[Folder, ...]]
 
 
+def touched_buckets(table: VersionedTable) -> Column:
+    """Aggregate: the buckets of the table in which the keys of some rows belong."""
+    key = [F.col(name).try_cast(table.schema[name].dataType) for name in table.key]
+    return F.collect_set(key_bucket(key, table.spec.buckets or 1))
+
+
 def narrowed_to_keys(table: VersionedTable, keys: DataFrame) -> Narrowed:
     """The buckets in which any of ``keys`` belongs. No stored row is read to find them."""
     if not _is_bucketed(table):
         return table, ()
-    table, buckets = remember_ids(table), table.spec.buckets
-    key = [F.col(name).try_cast(table.schema[name].dataType) for name in table.key]
-    touched = {row[0] for row in keys.select(key_bucket(key, buckets)).distinct().collect()}
-    affected, spared = [], []
-    for part in table.current_data.partitions():
-        is_spared = part.buckets == buckets and part.bucket not in touched
-        (spared if is_spared else affected).append(part)
-    current = replace(table.current_data, folders=tuple(affected))
-    return replace(table, current_data=current), tuple(spared)
+    table = remember_ids(table)
+    touched = set(keys.agg(touched_buckets(table)).first()[0])
+    current, spared = table.current_data.by_buckets(table.spec.buckets, touched)
+    return replace(table, current_data=current), spared
 
 
 def narrowed_to_matches(table: VersionedTable, condition: Column) -> Narrowed:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Container
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from itertools import filterfalse
@@ -76,6 +76,16 @@ class Dataset:
         """The stored folders, each divided into its partitions or buckets if it has any."""
         return [part for folder in self.folders for part in folder.partitions(self.spark)]
 
+    def by_buckets(
+        self, buckets: int, wanted: Container[int]
+    ) -> tuple[Dataset, tuple[Folder, ...]]:
+        """What may hold keys of the ``wanted`` among so many ``buckets``, and the other folders."""
+        affected, spared = [], []
+        for part in self.partitions():
+            is_spared = part.buckets == buckets and part.bucket not in wanted
+            (spared if is_spared else affected).append(part)
+        return replace(self, folders=tuple(affected)), tuple(spared)
+
     def without(self, other: Dataset) -> Dataset:
         """The dataset less the stored partitions that ``other`` has too."""
         common = set(self.folders) & set(other.folders)

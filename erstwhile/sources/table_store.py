@@ -19,6 +19,9 @@ from erstwhile.sources.store import Store
 from erstwhile.spec import TableSpec
 from erstwhile.table import CURRENT, HISTORY, VersionedTable
 
+# A side output with the table's key, which is divided into the same buckets as the current rows.
+DELETIONS = "deletions"
+
 # The part of a file's path that names its partition, for each grain.
 _PARTITION_NAMES = {
     "year": rf"/{END_PARTITION}=(\d+)-[^/]*/[^/]*$",
@@ -121,8 +124,10 @@ class TableStore(Store):
     def _layouts(self, spec: TableSpec) -> dict[str, Layout]:
         history_path = self._history_path or f"{self.path}/{HISTORY}"
         keyed = {"key": spec.key, "key_filters": spec.key_filters}
+        current = Layout(f"{self.path}/{CURRENT}", spec.key, buckets=spec.buckets, **keyed)
         return {
-            CURRENT: Layout(f"{self.path}/{CURRENT}", spec.key, buckets=spec.buckets, **keyed),
+            CURRENT: current,
+            DELETIONS: replace(current, location=f"{self.path}/{DELETIONS}", key_filters=False),
             HISTORY: Layout(history_path, (*spec.key, VALID_TO), spec.history_grain, **keyed),
         }
 

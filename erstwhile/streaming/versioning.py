@@ -14,17 +14,17 @@ from erstwhile.errors import ArrivalOrderError
 from erstwhile.functions.logic import first_label
 from erstwhile.functions.time import first_day
 from erstwhile.operators import bitmaps, feed
+from erstwhile.operators.buckets import touched_buckets
 from erstwhile.operators.constraints import passed, refused
 from erstwhile.operators.rows import no_rows, some_rows
 from erstwhile.sources.dataset import Dataset
 from erstwhile.sources.files import Files
-from erstwhile.sources.table_store import TableStore
+from erstwhile.sources.table_store import DELETIONS, TableStore
 from erstwhile.sources.workspace import COMPRESSION, checkpoint, output_folder
 from erstwhile.streaming.sink import StoreSink
 from erstwhile.table import VersionedTable
 
 REJECTS = "rejects"
-DELETIONS = "deletions"
 LOADS = "loads"
 SEEN = "seen"
 
@@ -72,18 +72,19 @@ class VersioningSink(StoreSink):
         self._as_given, self._reject_disorder = as_given, reject_disorder
 
     def absorb(self, batch: DataFrame, progress: Mapping[str, Any]) -> None:
-        store = self.store
+        store, table = self.store, self.store.load()
         last_seq = F.lit(store.notes.get(_LAST_SEQ)).cast("long")
         is_behind = F.col(CHANGE_SEQ) <= last_seq
-        size, reached, oldest = batch.agg(
+        size, reached, oldest, touched = batch.agg(
             F.count("*"),
             F.greatest(F.max(CHANGE_SEQ), last_seq),
             F.min(F.when(is_behind, F.col(CHANGE_SEQ))),
+            touched_buckets(table),
         ).first()
         if oldest is not None:
             batch = self._screen_latecomers(batch, is_behind, oldest)
-        deleted = store.read(DELETIONS)
-        table, decided = feed.apply_batch(store.load(), batch, deleted, size, self._as_given)
+        deleted, _ = store.dataset(DELETIONS).by_buckets(table.spec.buckets or 1, set(touched))
+        table, decided = feed.apply_batch(table, batch, deleted.rows, size, self._as_given)
         outputs = _side_outputs(store, decided, table.key)
         seen = store.extended(SEEN, bitmaps.bitmap_of(batch, CHANGE_SEQ))
         outputs[SEEN] = bitmaps.compacted(seen.rows) if len(seen.folders) >= _MAX_FOLDERS else seen

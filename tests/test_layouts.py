@@ -54,15 +54,18 @@ def test_a_write_to_one_key_writes_one_bucket_and_gives_the_same_table(spark, na
 
 
 def test_a_stream_batch_neither_reads_nor_writes_other_buckets(spark, tmp_path):
-    store = seed_table(TableStore(spark, str(tmp_path)), item_table(spark, CURRENT, buckets=8))
+    table = item_table(spark, CURRENT, [(key, "gone", 0, 1) for key in range(80, 160)], buckets=8)
+    store = seed_table(TableStore(spark, str(tmp_path)), table)
     own = store.load().current.where(is_seven()).select("_metadata.file_path").first()[0]
-    others = [Path(f.removeprefix("file:")) for f in store.load().current.inputFiles()]
-    for file in others:
-        if file.parent.name != Path(own).parent.name:
-            garble(file.parent)
-    for batch, change in enumerate([(1, "U", 2, 7, "new"), (2, "D", 3, 7, None)]):
+    for bucket in tmp_path.glob("*/*/key_bucket=*"):
+        if bucket.name != Path(own).parent.name:
+            garble(bucket)
+    changes = [(1, "U", 2, 7, "new"), (2, "D", 4, 7, None), (3, "I", 3, 7, "before the delete")]
+    for batch, change in enumerate(changes):
         VersioningSink(store).process_batch(item_changes(spark, [change]), batch)
-    assert bag(store.load().history.select("id", "name")) == bag([(7, "old"), (7, "new")])
+    assert bag(store.load().history.where(is_seven()).select("name")) == bag([("old",), ("new",)])
+    assert bag(store.read("rejects").select("change_seq", "reason")) == bag([(3, "late")])
+    assert len(bucket_names(store.read("deletions").inputFiles())) == 8
     assert len(bucket_names(store.load().current.inputFiles())) == 8
 
 
