@@ -20,6 +20,7 @@ from erstwhile.llm import crf
 _LEARNING_RATE = 0.02
 _MOMENTUM, _SQUARE_DECAY = 0.9, 0.99
 _MAX_GRADIENT_NORM = 5.0
+_STEPS_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
@@ -59,18 +60,33 @@ class Network:
         return self.embedding, self.gates, self.emission, self.bias, self.transitions
 
     def scores(self, symbols: np.ndarray) -> np.ndarray:
-        """Tag scores as (positions, tags, sequences), for symbols as (positions, sequences)."""
-        return self._emitted(self._unrolled(symbols))
+        """Tag scores as (positions, tags, sequences), for symbols as (positions, sequences).
+
+        They are given relative to the outside tag. The steps are taken a few at a time, so that
+        their outputs are still in the processor's cache when they are turned into scores.
+        """
+        both, state = np.stack([symbols, symbols[::-1]], axis=1), self._start(symbols)
+        emission = self.emission - self.emission[:, [crf.OUTSIDE]]
+        scores = np.empty((len(symbols), len(self.bias), symbols.shape[1]), self.bias.dtype)
+        scores[:] = self.bias - self.bias[crf.OUTSIDE]
+        for low in range(0, len(symbols), _STEPS_AT_ONCE):
+            steps = slice(low, low + _STEPS_AT_ONCE)
+            emitted = emission @ self._unrolled(both[steps], state)[1:, :, : emission.shape[2]]
+            scores[steps] += emitted[:, 0]
+            scores[::-1][steps] += emitted[:, 1]
+        return scores
 
     def loss_and_gradients(self, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, Network]:
         """The negative log likelihood of ``tags`` and its gradients, by backpropagation."""
         hidden, tape = self.emission.shape[2], []
-        inputs = self._unrolled(symbols, tape)
-        scores = self._emitted(inputs)
+        both = np.stack([symbols, symbols[::-1]], axis=1)
+        inputs = self._unrolled(both, self._start(symbols), tape)
+        emitted = self.emission @ inputs[1:, :, :hidden]
+        scores = emitted[:, 0] + emitted[::-1, 1] + self.bias
         loss, by_score, by_move = crf.loss_and_gradients(scores, self.transitions, tags)
         by_score = np.stack([by_score, by_score[::-1]], axis=1).astype(inputs.dtype)
 
-        gates, cells = (np.stack(values) for values in zip(*tape))
+        gates, cells = (np.stack(values).swapaxes(1, 2).copy() for values in zip(*tape))
         admit, keep, show, candidate = np.split(gates, 4, axis=2)
         earlier = np.concatenate([np.zeros_like(cells[:1]), cells[:-1]])
         by_gate = np.concatenate([candidate, earlier, cells, admit], axis=2)
@@ -115,33 +131,38 @@ class Network:
                 array -= rate * mean / (np.sqrt(square) + 1e-6)
         return network
 
-    def _unrolled(self, symbols: np.ndarray, tape: list | None = None) -> np.ndarray:
-        """What each step of each direction reads; it begins with the output of the step before."""
-        (length, count), hidden = symbols.shape, self.emission.shape[2]
-        inputs = np.empty((length + 1, 2, self.gates.shape[2], count), self.gates.dtype)
-        inputs[0, :, :hidden], inputs[:, :, -1] = 0, 1
-        places = symbols.astype(np.intp)
+    def _start(self, symbols: np.ndarray) -> np.ndarray:
+        """The output and the cell before the first step, as (units, directions, sequences)."""
+        return np.zeros((2, self.emission.shape[2], 2, symbols.shape[1]), self.gates.dtype)
+
+    def _unrolled(
+        self, both: np.ndarray, state: np.ndarray, tape: list | None = None
+    ) -> np.ndarray:
+        """Advance ``state`` over the symbols of both directions, and return what each step read.
+
+        That is (steps + 1, directions, inputs, sequences), and begins with the last step's output.
+        """
+        (length, _, count), (output, cell) = both.shape, state
+        hidden = len(cell)
+        inputs = np.empty((self.gates.shape[2], length + 1, 2, count), state.dtype)
+        inputs[:hidden, 0], inputs[-1] = output, 1
+        places = both.astype(np.intp)
         for row, feature in enumerate(self.embedding, hidden):
-            values = feature.take(places)
-            inputs[:-1, 0, row], inputs[:-1, 1, row] = values, values[::-1]
-
-        gates = np.empty((2, 4 * hidden, count), inputs.dtype)
-        admit, keep, show, candidate = np.split(gates, 4, axis=1)
-        logistic, (zero, one) = gates[:, : 3 * hidden], np.arange(2, dtype=inputs.dtype)
-        cell, work = np.zeros((2, 2, hidden, count), inputs.dtype)
+            feature.take(places, mode="clip", out=inputs[row, :-1])
+
+        by_step, gates = inputs.transpose(1, 2, 0, 3), np.empty((4 * hidden, 2, count), state.dtype)
+        admit, keep, show, candidate = gates.reshape(4, hidden, 2, count)
+        by_direction, work, one = gates.swapaxes(0, 1), np.empty_like(cell), state.dtype.type(1)
+        # Read as integers, floats keep their order from zero up, and are clipped faster.
+        logistic = gates[: 3 * hidden].view(f"i{state.itemsize}")
+        shut, wide_open = np.array([0, one], state.dtype).view(logistic.dtype)
         for step in range(length):
-            np.matmul(self.gates, inputs[step], out=gates)
-            logistic.clip(zero, one, out=logistic)
+            np.matmul(self.gates, by_step[step], out=by_direction)
+            logistic.clip(shut, wide_open, out=logistic)
             cell *= keep
             cell += np.multiply(admit, candidate.clip(-one, one, out=candidate), out=work)
-            np.multiply(show, cell.clip(-one, one, out=cell), out=inputs[step + 1, :, :hidden])
+            np.multiply(show, cell.clip(-one, one, out=cell), out=output)
+            inputs[:hidden, step + 1] = output
             if tape is not None:
                 tape.append((gates.copy(), cell.copy()))
-        return inputs
-
-    def _emitted(self, inputs: np.ndarray) -> np.ndarray:
-        outputs = inputs[1:, :, : self.emission.shape[2]]
-        scores = self.emission[0] @ outputs[:, 0]
-        scores += self.emission[1] @ outputs[::-1, 1]
-        scores += self.bias
-        return scores
+        return by_step

@@ -50,21 +50,38 @@ def loss_and_gradients(
 
 
 def decode(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """The best tags of each sequence, as (positions, sequences).
-
-    If at every position the outside tag leads by more than any transitions could make up, the
-    best path stays outside throughout. Only the other sequences need the recursion.
-    """
+    """The best tags of each sequence, as (positions, sequences), for scores that are 0 outside."""
     transitions = constrained(transitions) - transitions[OUTSIDE, OUTSIDE]
-    most_gained = transitions.max(axis=0) + np.maximum(transitions[:, OUTSIDE], 0)
-    leads = (scores[:, 1:] - scores[:, :1]).max(axis=0) + most_gained[1:, None]
-    contested = np.flatnonzero((leads > 0).any(axis=0))
+    contested = np.flatnonzero(_best_span_gains(scores, transitions) > 0)
     tags = np.full((len(scores), scores.shape[2]), OUTSIDE, np.int16)
     if len(contested):
         tags[:, contested] = _viterbi(np.take(scores, contested, axis=2), transitions)
     return tags
 
 
+def _best_span_gains(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """For each sequence, the most that one span can add to a path, whatever its neighbours are.
+
+    Where no span gains anything, the best path stays outside, and the full recursion is spared.
+    """
+    begin = np.arange(1, len(transitions), 2)[:, None]
+    entering = transitions[OUTSIDE, begin]
+    to_next_span = (transitions[:, 1::2] - transitions[OUTSIDE, 1::2]).max(axis=1)
+    leaving = np.maximum(transitions[:, OUTSIDE], to_next_span)
+    shape = len(begin), scores.shape[2]
+    opening, staying = (np.full(shape, transitions[tag, begin + 1]) for tag in (begin, begin + 1))
+    firsts, others = scores[:, 1::2] + entering, scores[:, 2::2]
+    firsts[0] = scores[0, 1::2]
+    inside, best_inside = others[0].copy(), others[0].copy()
+    for first, other in zip(firsts, others[1:]):
+        inside += staying
+        np.maximum(inside, first + opening, out=inside)
+        inside += other
+        np.maximum(best_inside, inside, out=best_inside)
+    ended = firsts.max(axis=0) + leaving[begin], best_inside + leaving[begin + 1]
+    return np.max([*ended, firsts[-1], inside], axis=(0, 1))
+
+
 def _viterbi(best: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     for place in range(1, len(best)):
         best[place] += (best[place - 1, :, None] + transitions[:, :, None]).max(axis=0)

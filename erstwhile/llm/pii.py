@@ -51,7 +51,7 @@ SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 _FEATURES = 7
 _BATCH_PASSAGES = 32
-_BATCH_WINDOWS = 504
+_BATCH_WINDOWS = 1000
 _PASSAGES_PER_TEXT = 2
 _BLOCK_BYTES = 1 << 20
 

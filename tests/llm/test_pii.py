@@ -45,10 +45,12 @@ def test_patterns_equal_the_plain_expressions():
     assert match_patterns("a" * 10**6 + "@" + "1" * 10**6 + " " + "9" * 5000 + ".1.1.1") == []
 
 
-def test_the_crf_equals_a_sum_and_a_maximum_over_all_paths():
-    draw = np.random.default_rng(0)
-    scores, transitions = draw.normal(size=(4, 5, 60)), draw.normal(size=(5, 5))
-    scores[:, crf.OUTSIDE] += np.linspace(0, 7, 60)
+@pytest.mark.parametrize("seed", range(5))
+def test_the_crf_equals_a_sum_and_a_maximum_over_all_paths(seed):
+    draw = np.random.default_rng(seed)
+    scores, transitions = draw.normal(size=(4, 5, 600)), draw.normal(size=(5, 5))
+    scores -= np.linspace(0, 4, 600)
+    scores[:, crf.OUTSIDE] = 0
     paths = np.array(list(product(range(5), repeat=4)))
     totals = scores[np.arange(4), paths].sum(axis=1)
     totals += crf.constrained(transitions)[paths[:, :-1], paths[:, 1:]].sum(axis=1)[:, None]
@@ -111,7 +113,8 @@ def test_other_kinds_are_learned_from_labelled_spans(spark):
         return f"{lead}{badge} {prose(-number, 30)}", [("badge", len(lead), len(lead + badge))]
 
     faulty = [(None, None), ("abc", [None, ("badge", None, 2), ("badge", 7, 9), ("other", 0, 1)])]
-    rows = spark.createDataFrame([*map(example, range(200)), *faulty], f"text string, spans {SPANS}")
+    schema = f"text string, spans {SPANS}"
+    rows = spark.createDataFrame([*map(example, range(200)), *faulty], schema)
     model = PiiTagger.fit(with_clashing_columns(rows), ["badge"], max_examples=300, steps=120)
     texts, wanted = zip(*map(example, range(900, 940)))
     assert model.find(texts) == list(wanted)
