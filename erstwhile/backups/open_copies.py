@@ -16,16 +16,20 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from erstwhile.backups import transactions
 from erstwhile.backups.chain import Export
+from erstwhile.backups.schema_steps import SchemaStep, migrated, schema_steps
 from erstwhile.backups.tables import TableExports, table_errors
 from erstwhile.columns import CHANGED_AT
 from erstwhile.errors import BackupError
 from erstwhile.functions.time import instant, to_utc
 from erstwhile.operators.rows import union_all
 from erstwhile.plans.rules import CLOSED, FULL, LOG, MISSING, OK
+from erstwhile.sources.dataset import Dataset
 from erstwhile.sources.table_store import TableStore
+from erstwhile.spec import TableSpec
 from erstwhile.table import VersionedTable
 
 PENDING = "pending"
@@ -35,6 +39,8 @@ ERRORS = "errors"
 # In the notes of an export: the instant before which it accounts for every record, if any.
 LOGGED_UNTIL = "logged_until"
 
+_COLUMNS = "table_columns"
+
 
 class TransactionBackups(TableExports):
     """Fulls and diffs of a versioned table, and logs cut from its ``transaction_log``."""
@@ -65,15 +71,26 @@ class TransactionBackups(TableExports):
         return self._diff(name, table, at, **self._position(table, at, records))
 
     def take_log(
-        self, name: str, records: DataFrame, at: datetime, copy_only: bool = False
+        self,
+        name: str,
+        records: DataFrame,
+        at: datetime,
+        copy_only: bool = False,
+        table: VersionedTable | None = None,
     ) -> Export:
-        """Export the records from the last regular log's position until before ``at``."""
+        """Export the records from the last regular log's position until before ``at``.
+
+        If columns or the declaration have changed, pass the ``table`` as it is now, and records
+        with its columns. None of its rows is read; a restore makes the same change on its way.
+        """
         if name in self.exports:
             return self.exports[name]
         previous = self._log_entries()[0]
         new = _following(previous, records).where(F.col(CHANGED_AT) < instant(at))
-        position = {LOGGED_UNTIL: to_utc(at).isoformat()}
-        return self._export(name, LOG, new, at, copy_only, previous, **position)
+        notes = {LOGGED_UNTIL: to_utc(at).isoformat()}
+        if table is not None:
+            notes |= {_COLUMNS: table.schema.jsonValue(), "spec": table.spec.to_dict()}
+        return self._export(name, LOG, new, at, copy_only, previous, **notes)
 
     def reopened(self, snapshot: Export) -> tuple[VersionedTable, DataFrame | None]:
         """The settled table of a full or diff, and its pending changes if it has recorded any."""
@@ -123,8 +140,13 @@ class OpenCopy:
             table, pending = self._backups.reopened(snapshots[-1])
         else:
             table, pending = self.store.load(), self._pending()
-        logs = pairwise(steps[len(snapshots) :])
-        if records := [_following(last, self._backups.read(log.name)) for last, log in logs]:
+        records = []
+        for last, log in pairwise(steps[len(snapshots) :]):
+            table, column_steps = _as_declared_in(log, table)
+            pending = None if pending is None else migrated(pending, column_steps)
+            records = [migrated(earlier, column_steps) for earlier in records]
+            records.append(_following(last, self._backups.read(log.name)))
+        if records:
             ready, pending = transactions.settle(pending, union_all(records), table.key)
             table = transactions.rolled_forward(table, ready)
         self._save(table, pending, {"position": steps[-1].name, "recovered": False})
@@ -170,6 +192,17 @@ class OpenCopy:
         return self.store.save(table, notes, **reports)
 
 
+def _as_declared_in(log: Export, table: VersionedTable) -> tuple[VersionedTable, list[SchemaStep]]:
+    """The table with the columns and declaration that a log notes, and the steps to them."""
+    if _COLUMNS not in log.notes:
+        return table, []
+    schema, spec = StructType.fromJson(log.notes[_COLUMNS]), TableSpec.from_dict(log.notes["spec"])
+    parts = table.current_data, table.history_data
+    if steps := schema_steps(table.current, schema):
+        parts = (Dataset.of(migrated(part.rows, steps).select(*schema.names)) for part in parts)
+    return VersionedTable(spec, *parts, table.versioned), steps
+
+
 def _following(export: Export, records: DataFrame) -> DataFrame:
     position = export.notes[LOGGED_UNTIL]
     return records.where(F.col(CHANGED_AT) >= instant(position)) if position else records

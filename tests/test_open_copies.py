@@ -9,6 +9,7 @@ from erstwhile import TableStore
 from erstwhile.backups.open_copies import OpenCopy, TransactionBackups
 from erstwhile.backups.transactions import committed_state, transaction_log
 from erstwhile.errors import BackupError
+from erstwhile.operators.evolution import alter_column, drop_column
 from tests.support import bag, day, item_changes, item_table, parts
 
 CURRENT = [(1, "b", 3), (2, None, 1)]
@@ -134,3 +135,19 @@ def test_a_full_without_the_log_serves_only_if_no_transaction_spans_it(spark):
     assert restored(FEED[2:4]) == (CURRENT, [(5, "brief", 6.5, 7)])
     with pytest.raises(BackupError, match="do not hold all of transaction"):
         restored([*FEED[2:4], FEED[0], FEED[5]])
+
+
+def test_transaction_logs_go_on_while_a_column_is_retyped_and_dropped(spark):
+    table, chain = item_table(spark, CURRENT), TransactionBackups(spark, None)
+    records, copy = log_of(spark, table, FEED), OpenCopy(TableStore(spark), chain)
+    chain.take_full("full", table, day(3))
+    chain.take_log("log1", records, day(6))
+    as_bytes = records.withColumn("name", F.col("name").cast("binary"))
+    chain.take_log("log2", as_bytes, day(8), table=alter_column(table, "name", "binary"))
+    chain.take_log("log3", records.drop("name"), day(14), table=drop_column(table, "name"))
+
+    copy.restore("full", "log1", "log2")
+    assert parts(copy.store.load()) == ([(1, b"b", 3), (2, None, 1)], [(5, b"brief", 6.5, 7)])
+    copy.apply(["log3"])
+    history = [(key, day(start), day(end)) for key, _, start, end in RECOVERED[1]]
+    assert bag(copy.recover().history) == bag(history)
