@@ -12,6 +12,7 @@ from erstwhile.backups.checksum_tree import damaged_rows
 from erstwhile.backups.records import committed_between, records_of, surviving_rows, writes_a_row
 from erstwhile.operators.hot_keys import HotKeys
 from erstwhile.operators.intervals import merge_intervals
+from erstwhile.operators.joins import splittable_join
 from erstwhile.operators.ordering import Ordered, highest
 from erstwhile.operators.rows import union_all
 from erstwhile.plans.chains import of_kind, regular_logs
@@ -43,9 +44,11 @@ def locate_damage(manifest: DataFrame, files: DataFrame, records: DataFrame) ->
 
     large = HotKeys.measure(records, ["backup_id"])
     bases = checkable.select("full_id", F.col("base_id").alias("backup_id"))
+    datasets = checkable.select("dataset_id").distinct()
+    sound = splittable_join(backups.where("NOT is_damaged"), datasets, ["dataset_id"], "left_semi")
     writes = [
         records_of(records.where(writes_a_row()), bases, large),
-        committed_between(checkable, backups.where("NOT is_damaged"), records, "full_seq"),
+        committed_between(checkable, sound, records, "full_seq"),
     ]
     expected = materialize(surviving_rows(union_all(writes), ["full_id"]))
     found = records_of(records, fulls.withColumn("backup_id", F.col("full_id")), large)

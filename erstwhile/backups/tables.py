@@ -7,6 +7,7 @@ chain goes on and each point is restored with the columns that it had.
 
 Stored partitions never change, and each export notes those that history had. A diff or log of a
 saved table therefore compares only current rows, new partitions and years that were rewritten.
+Likewise a restore joins only current rows and the years of history from which rows were removed.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from datetime import datetime
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -39,6 +40,7 @@ from erstwhile.table import VersionedTable
 _AFTER = "_after"
 _PARTITIONS = "history_partitions"
 _STEPS = "schema_steps"
+_THINNED = "thinned_years"
 
 
 class _Changes(NamedTuple):
@@ -123,7 +125,10 @@ class TableExports(ExportChain):
         full, *later = parts
         if not later:
             return full
-        return patched(full.select(*later[-1].drop(COPIES).columns), union_all(later))
+        full = full.select(*later[-1].drop(COPIES).columns)
+        thinned = [export.notes.get(_THINNED) for export in applied[1:]]
+        may_go = F.lit(True) if None in thinned else _current_or_ended_in([*chain(*thinned)])
+        return full.where(~may_go).union(patched(full.where(may_go), union_all(later)))
 
 
 class TableBackups(TableExports):
@@ -181,13 +186,14 @@ def _after(
 ) -> dict[str, Any]:
     """The notes on a table that differs by the ``rows`` of some stretches from an export."""
     steps = [(stretch.after, *step) for stretch in stretches for step in stretch.steps]
+    crc = row_crc(table.versions().schema) * F.col(COPIES)
+    thinned = F.collect_set(F.when((F.col(COPIES) < 0) & ~F.col(IS_CURRENT), F.year(VALID_TO)))
+    *growth, years = rows.agg(F.zeroifnull(F.sum(COPIES)), checksum(crc), thinned).first()
     if steps:
         figures = fingerprint(table.versions())
     else:
-        crc = row_crc(table.versions().schema) * F.col(COPIES)
-        growth = rows.agg(F.coalesce(F.sum(COPIES), F.lit(0)), checksum(crc)).first()
         figures = [before + int(more) for before, more in zip(_fingerprint_at(export), growth)]
-    return {**_declared(table), "fingerprint": figures, _STEPS: steps}
+    return {**_declared(table), "fingerprint": figures, _STEPS: steps, _THINNED: sorted(years)}
 
 
 def _fingerprint_at(export: Export) -> Fingerprint:
@@ -201,7 +207,7 @@ def _years(partitions: Iterable[str]) -> list[int] | None:
 
 
 def _current_or_ended_in(years: list[int]) -> Column:
-    return F.col(IS_CURRENT) | F.year(VALID_TO).isin(years)
+    return F.col(IS_CURRENT) | F.col(VALID_TO).isNull() | F.year(VALID_TO).isin(years)
 
 
 def _table(versions: DataFrame, export: Export) -> VersionedTable:

@@ -37,7 +37,7 @@ def patched(rows: DataFrame, changes: DataFrame) -> DataFrame:
     """``rows`` with the copies in ``changes`` added or taken away."""
     whole = comparable(F.struct(*rows.columns), rows.schema)
     changes = net(changes.select(*rows.columns, COPIES))
-    sides = rows.withColumn(_ROW, whole), changes.select(whole.alias(_ROW))
+    sides = rows.withColumn(_ROW, whole), changes.where(F.col(COPIES) < 0).select(whole.alias(_ROW))
     untouched, touched = (
         splittable_join(*sides, [_ROW], how).drop(_ROW) for how in ("left_anti", "left_semi")
     )

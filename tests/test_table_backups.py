@@ -52,6 +52,8 @@ def test_a_restore_has_the_versions_and_the_declaration(backups, states, steps,
 
 def test_a_diff_holds_only_changes_and_a_wrong_restore_is_noticed(backups, states):
     assert backups.exports["diff"].row_count == 3
+    thinned = [backups.exports[name].notes["thinned_years"] for name in ("diff", "log1")]
+    assert thinned == [[], [2020]]
     errors = backups.restore_errors(states[2], backups.plan(["full"]).applied)
     assert bag(errors) == bag([("row_count", 1), ("checksum", 1)])
 
