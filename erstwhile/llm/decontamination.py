@@ -32,7 +32,7 @@ from erstwhile.llm.cluster import (
     share,
     stage,
 )
-from erstwhile.llm.documents import annotate, document_key, text_bytes, with_notes
+from erstwhile.llm.documents import annotate, counted, document_key, text_bytes, with_notes
 from erstwhile.llm.texts import ALPHANUMERIC, Texts
 from erstwhile.llm.window_join import shuffled_matches
 
@@ -77,7 +77,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, with all their columns, in which ``find_contamination`` hits no word."""
     matches = _matches(docs, benchmark, window_words, min_containment, BROADCAST_BYTES)
-    noted, notes = with_notes(docs, matches.where(F.size("hit_words") > 0).select("document"))
+    contaminated = matches.where(F.size("hit_words") > 0).select("document")
+    noted, notes = with_notes(docs, counted(contaminated))
     return noted.where(F.col(notes).isNull()).drop(notes)
 
 

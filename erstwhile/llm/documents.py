@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from erstwhile.llm.cluster import prepare_workers
+from erstwhile.llm.cluster import prepare_workers, stage
 from erstwhile.llm.texts import BLOCK_BYTES, Texts
+from erstwhile.operators.joins import MAX_BROADCAST_KEYS
 
 # The type of ``document_key``.
 DOCUMENT = "struct<doc_id: bigint, version: bigint>"
@@ -63,6 +64,12 @@ def with_notes(docs: DataFrame, notes: DataFrame) -> tuple[DataFrame, str]:
     return docs.join(packed, document_key() == F.col(name)["document"], "left"), name
 
 
+def counted(notes: DataFrame) -> DataFrame:
+    """Store notes of a fixed width. If they are few, ``with_notes`` then shuffles no text."""
+    notes = stage(notes)
+    return F.broadcast(notes) if notes.count() <= MAX_BROADCAST_KEYS else notes
+
+
 def drawn(share: Column | float, seed: str) -> Column:
     """True for about ``share`` of all texts, the same ones on every run."""
     return F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(2**40)) < share * 2**40

@@ -23,7 +23,7 @@ from xxhash import xxh64_intdigest
 from erstwhile.llm.arrays import mix, to_struct, whole_groups
 from erstwhile.llm.cluster import Batches, Stage, map_batches, scratch, stage
 from erstwhile.llm.components import connected_components
-from erstwhile.llm.documents import annotate, document_key, with_notes
+from erstwhile.llm.documents import annotate, counted, document_key, with_notes
 from erstwhile.llm.texts import Texts
 from erstwhile.operators.joins import salted_join, splittable_join
 
@@ -78,13 +78,14 @@ def drop_near_duplicates(
     Rows that tie in id and text are one document, of which one row stays.
     """
     groups = _groups(docs, shingle_words, max_distance, CELL_SIZE)
-    firsts = groups.where(F.col("document") == F.col("first.document")).groupBy("document").count()
-    noted, notes = with_notes(docs, firsts)
-    copies = F.col(notes)["count"]
-    single = noted.where(copies == 1).drop(notes)
-    if firsts.where(F.col("count") > 1).isEmpty():
+    stays = F.bool_or(F.col("document") == F.col("first.document")).alias("stays")
+    fates = groups.groupBy("document").agg(stays, F.count("*").alias("copies"))
+    affected = counted(fates.where("NOT stays OR copies > 1").drop("copies"))
+    noted, notes = with_notes(docs, affected)
+    single = noted.where(F.col(notes).isNull()).drop(notes)
+    if affected.where("stays").isEmpty():
         return single
-    return single.union(noted.where(copies > 1).dropDuplicates([notes]).drop(notes))
+    return single.union(noted.where(F.col(notes)["stays"]).dropDuplicates([notes]).drop(notes))
 
 
 def close_pairs(
