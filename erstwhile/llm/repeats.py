@@ -43,8 +43,8 @@ MIN_WORDS = 51
 MAX_SEGMENTS = 2048
 
 # The most windows in a segment at each level. At the last, an anchor is the hash of its window.
-_SEGMENT_WINDOWS = (256, 16, 1)
-_INDEX_BYTES = 1 << 19
+_SEGMENT_WINDOWS = (300, 16, 1)
+_INDEX_BYTES = 1 << 18
 _WINDOWS_AT_ONCE = 1 << 15
 _POSITION_MASK = np.uint64(2 * _WINDOWS_AT_ONCE - 1)
 
@@ -126,7 +126,7 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, max_segments: int) -> Data
     found = []
     with scratch(texts.sparkSession) as save:
         for windows in _SEGMENT_WINDOWS:
-            segments = save(_segments(pieces, min_bytes, min(windows, 2 * min_bytes // 3 or 1)))
+            segments = save(_segments(pieces, min_bytes, min(windows, 3 * min_bytes // 4 or 1)))
             shared, variants = _sort_out(segments, save)
             fetched = save(_fetch(pieces, variants))
             crowded = (F.col("variants") > max_segments) & F.lit(windows > 1)

@@ -62,25 +62,27 @@ class RunIndex:
         the edge of a run the new neighbour is the sampled end of the next run of that letter.
         """
         by_letter = np.argsort(self.letters, kind="stable")
-        target = np.empty(len(by_letter), np.int64)
-        target[by_letter] = offsets_of(np.diff(self.rows)[by_letter])[:-1]
         upper, lower = by_letter[:-1], by_letter[1:]
         across = self._common_lengths(self.last_suffix[upper], self.first_suffix[lower], limit)
-        above_run, below_run = np.zeros((2, len(by_letter)), np.int64)
+        # All that a step needs of a run lies side by side, so that it costs one read of memory.
+        runs = np.zeros((len(by_letter), 5), np.int32)
+        first, last, shift, above_run, below_run = runs.T
+        first[:], last[:] = self.rows[:-1], self.rows[1:] - 1
+        shift[by_letter] = offsets_of(np.diff(self.rows)[by_letter])[:-1]
+        shift -= first
         above_run[lower], below_run[upper] = across, across
+        run_of_row = owners(self.rows, np.int32)
 
         string = np.argsort(-self.lengths, kind="stable")
-        lengths, row = self.lengths[string], self.end_rows[string]
-        above, below = np.zeros((2, len(string)), np.int64)
-        run_of_row = owners(self.rows, np.int32)
-        for walked in range(1, lengths.max(initial=0) + 1):
-            count = np.count_nonzero(lengths >= walked)
+        lengths, row = self.lengths[string], self.end_rows[string].astype(np.int32)
+        above, below = np.zeros((2, len(string)), np.int32)
+        running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
+        for walked, count in enumerate(running.tolist(), 1):
             row = row[:count]
-            run = run_of_row[row].astype(np.intp)
-            depth = row - self.rows[run]
-            above = np.where(depth > 0, above[:count] + 1, above_run[run])
-            below = np.where(row + 1 < self.rows[run + 1], below[:count] + 1, below_run[run])
-            row = target[run] + depth
+            first, last, shift, above_run, below_run = runs.take(run_of_row.take(row), axis=0).T
+            above = np.where(row > first, above[:count] + 1, above_run)
+            below = np.where(row < last, below[:count] + 1, below_run)
+            row = row + shift
             longest = np.minimum(np.maximum(above, below), min(walked, limit))
             yield string[:count], lengths[:count] - walked, longest
 
@@ -101,7 +103,8 @@ class RunIndex:
 def suffix_array(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes of a text with a unique end in sorted order, and the row of each.
 
-    Prefix doubling: each round sorts only the suffixes that still tie, by twice as many symbols.
+    Each round sorts only the suffixes that still tie, by as many of their ranks as fit in a key.
+    For an index of the usual size that triples the symbols compared.
     """
     size = len(text)
     padded = np.append(text, np.zeros(_SYMBOLS_PER_KEY, text.dtype))
@@ -109,9 +112,10 @@ def suffix_array(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for place in range(_SYMBOLS_PER_KEY):
         keys <<= _SYMBOL_BITS
         keys |= padded[place : place + size]
-    suffixes = np.argsort(keys)
-    tied, rows, keys = suffixes.copy(), np.arange(size), keys[suffixes]
+    tied = np.argsort(keys)
+    rows, keys = np.arange(size), keys[tied]
     row_of, depth = np.empty(size, np.int32), _SYMBOLS_PER_KEY
+    ranks_per_key = 63 // size.bit_length()
     while len(tied):
         cuts = np.ones(len(keys) + 1, bool)
         cuts[1:-1] = keys[1:] != keys[:-1]
@@ -119,8 +123,12 @@ def suffix_array(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         row_of[tied] = group
         still = np.flatnonzero(~(cuts[:-1] & cuts[1:]))
         tied, rows = tied[still], rows[still]
-        keys = group[still] * size + row_of[tied + depth]
+        keys = group[still]
+        for part in range(1, ranks_per_key):
+            keys *= size
+            keys += row_of.take(tied + part * depth, mode="clip")
         order = np.argsort(keys, kind="stable")
-        tied, keys, depth = tied[order], keys[order], 2 * depth
-        suffixes[rows] = tied
+        tied, keys, depth = tied[order], keys[order], ranks_per_key * depth
+    suffixes = np.empty(size, np.intp)
+    suffixes[row_of] = np.arange(size)
     return suffixes, row_of
