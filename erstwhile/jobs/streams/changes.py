@@ -37,7 +37,7 @@ def stream_versioning(
     batch_bytes: int = BATCH_BYTES,
     deliveries: int = 3,
     reject_disorder: bool = False,
-    buckets: int = 16,
+    buckets: int = 8,
 ) -> DataFrame:
     """Grow a stored versioned table from the stream, rejecting changes that run backwards.
 

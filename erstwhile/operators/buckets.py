@@ -27,12 +27,18 @@ def touched_buckets(table: VersionedTable) -> Column:
     return F.collect_set(key_bucket(key, table.spec.buckets or 1))
 
 
-def narrowed_to_keys(table: VersionedTable, keys: DataFrame) -> Narrowed:
-    """The buckets in which any of ``keys`` belongs. No stored row is read to find them."""
+def narrowed_to_keys(
+    table: VersionedTable, keys: DataFrame, touched: set[int] | None = None
+) -> Narrowed:
+    """The buckets in which any of ``keys`` belongs. No stored row is read to find them.
+
+    A caller that has their ``touched_buckets`` already spares a scan of the keys.
+    """
     if not _is_bucketed(table):
         return table, ()
     table = remember_ids(table)
-    touched = set(keys.agg(touched_buckets(table)).first()[0])
+    if touched is None:
+        touched = set(keys.agg(touched_buckets(table)).first()[0])
     current, spared = table.current_data.by_buckets(table.spec.buckets, touched)
     return replace(table, current_data=current), spared
 

@@ -130,14 +130,16 @@ def apply_batch(
     deleted: DataFrame,
     row_count: int,
     as_given: bool = False,
+    buckets: set[int] | None = None,
 ) -> tuple[VersionedTable, DataFrame]:
     """``apply_changes`` in order of arrival, for a batch known to have at most ``row_count`` rows.
 
     The keys of a small batch are broadcast, so that other keys take no part in the window.
+    Pass the ``buckets`` that the batch touches if they are known.
     """
     if row_count > MAX_BROADCAST_KEYS:
         return apply_changes(table, changes, deleted, True, as_given)
-    table, spared = narrowed_to_keys(remember_ids(table), usable_changes(changes, table.key))
+    table, spared = narrowed_to_keys(remember_ids(table), changes, buckets)
     touched = F.broadcast(changes.select(*table.key))
     affected = table.with_current(table.current.join(touched, table.key, "left_semi"))
     deleted = deleted.join(touched, table.key, "left_semi")

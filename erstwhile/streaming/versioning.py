@@ -83,8 +83,9 @@ class VersioningSink(StoreSink):
         ).first()
         if oldest is not None:
             batch = self._screen_latecomers(batch, is_behind, oldest)
-        deleted, _ = store.dataset(DELETIONS).by_buckets(table.spec.buckets or 1, set(touched))
-        table, decided = feed.apply_batch(table, batch, deleted.rows, size, self._as_given)
+        touched = set(touched)
+        deleted, _ = store.dataset(DELETIONS).by_buckets(table.spec.buckets or 1, touched)
+        table, decided = feed.apply_batch(table, batch, deleted.rows, size, self._as_given, touched)
         outputs = _side_outputs(store, decided, table.key)
         seen = store.extended(SEEN, bitmaps.bitmap_of(batch, CHANGE_SEQ))
         outputs[SEEN] = bitmaps.compacted(seen.rows) if len(seen.folders) >= _MAX_FOLDERS else seen
