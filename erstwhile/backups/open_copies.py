@@ -5,16 +5,19 @@ and beside it the changes that were pending (see ``transactions``). A restore ca
 a log in its middle: it skips what lies before its position, and still has the beginning of every
 transaction that commits later. It is left open until no more logs are to come, and recovery then
 rolls back whatever has not committed.
+
+A restore can also leave a log in its middle. Stopped at an instant, the copy can be read, moved on
+through the same log, or recovered as it is: just before an accident, say.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 from itertools import pairwise
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,7 +29,7 @@ from erstwhile.columns import CHANGED_AT
 from erstwhile.errors import BackupError
 from erstwhile.functions.time import instant, to_utc
 from erstwhile.operators.rows import union_all
-from erstwhile.plans.rules import CLOSED, FULL, LOG, MISSING, OK
+from erstwhile.plans.rules import CLOSED, FULL, LOG, MISSING, OK, WRONG_BASE
 from erstwhile.sources.dataset import Dataset
 from erstwhile.sources.table_store import TableStore
 from erstwhile.spec import TableSpec
@@ -39,6 +42,9 @@ ERRORS = "errors"
 # In the notes of an export: the instant before which it accounts for every record, if any.
 LOGGED_UNTIL = "logged_until"
 
+# In the notes of a copy that has left a log in its middle: the instant at which it did.
+STOPPED_AT = "stopped_at"
+
 _COLUMNS = "table_columns"
 
 
@@ -92,6 +98,34 @@ class TransactionBackups(TableExports):
             notes |= {_COLUMNS: table.schema.jsonValue(), "spec": table.spec.to_dict()}
         return self._export(name, LOG, new, at, copy_only, previous, **notes)
 
+    def way_to(self, at: datetime, avoid: Collection[str] = ()) -> list[str]:
+        """The backups to restore, in order, for the transactions committed before ``at``.
+
+        The way starts from the newest full or diff from which logs lead there, so that the least
+        is replayed. It goes around the backups to ``avoid``, through copy-only ones if need be.
+        """
+        at = to_utc(at)
+        usable = {e.backup_id: e for e in self.exports.values() if e.name not in avoid}
+        logs = [export for export in usable.values() if export.kind == LOG]
+        for start in reversed(usable.values()):
+            way = [start] if start.kind == FULL else [usable.get(start.base_id), start]
+            if None in way or to_utc(start.taken_at) > at:
+                continue
+            while _logged_until(way[-1]) < at:
+                fitting = [log for log in logs if log.status_after(way[-1]) == OK]
+                if not fitting:
+                    break
+                way.append(max(fitting, key=lambda log: min(_logged_until(log), at)))
+            if to_utc(way[-1].taken_at) >= at:
+                return [export.name for export in way]
+        raise BackupError(f"no backups lead to {at}")
+
+    def commits(self) -> DataFrame:
+        """The commit record of every transaction in the regular logs, to find where to stop."""
+        if not (logs := self._regular(LOG)):
+            raise BackupError("the chain has no log")
+        return union_all(transactions.commit_records(self.read(log.name)) for log in logs)
+
     def reopened(self, snapshot: Export) -> tuple[VersionedTable, DataFrame | None]:
         """The settled table of a full or diff, and its pending changes if it has recorded any."""
         table = self._table_at(snapshot)
@@ -123,41 +157,52 @@ class OpenCopy:
     def __init__(self, store: TableStore, backups: TransactionBackups) -> None:
         self.store, self._backups = store, backups
 
-    def restore(self, full: str, *later: str) -> None:
+    def restore(self, full: str, *later: str, stop_at: datetime | None = None) -> None:
         """Begin with the full of that name, and ``apply`` any ``later`` backups with it."""
         if self.store.release:
             raise BackupError(f"{self.store.path} already holds a table")
-        self.apply([full, *later])
+        self.apply([full, *later], stop_at)
 
-    def apply(self, names: Sequence[str]) -> None:
+    def apply(self, names: Sequence[str], stop_at: datetime | None = None) -> None:
         """Add a diff on the restored full, or logs, or both, in the given order.
 
         If one builds on another full, leaves a gap, is stale or comes after recovery, none is.
+        With ``stop_at``, only what was logged before then is taken, and a log that has more can be
+        applied again. An instant that the copy has passed is refused. A change of columns has no
+        instant of its own, and is made as soon as its log is entered.
         """
         steps = self._checked(names)
         snapshots = [step for step in steps[1:] if step.kind != LOG]
+        steps = _needed(steps[len(snapshots) :], stop_at)
+        unread, progress = self._stretch(steps, stop_at)
         if snapshots:
             table, pending = self._backups.reopened(snapshots[-1])
         else:
             table, pending = self.store.load(), self._pending()
         records = []
-        for last, log in pairwise(steps[len(snapshots) :]):
+        for last, log in pairwise(steps):
             table, column_steps = _as_declared_in(log, table)
             pending = None if pending is None else migrated(pending, column_steps)
             records = [migrated(earlier, column_steps) for earlier in records]
-            records.append(_following(last, self._backups.read(log.name)))
+            records.append(_following(last, self._backups.read(log.name)).where(unread))
         if records:
             ready, pending = transactions.settle(pending, union_all(records), table.key)
             table = transactions.rolled_forward(table, ready)
-        self._save(table, pending, {"position": steps[-1].name, "recovered": False})
+        self._save(table, pending, {**progress, "recovered": False})
+
+    def committed(self) -> VersionedTable:
+        """The table as recovery would leave it now. The copy stays open."""
+        table, pending = self.store.load(), self._pending()
+        if pending is None or self.store.notes["recovered"]:
+            return table
+        return transactions.rolled_forward(table, pending.where(transactions.IS_COMMITTED))
 
     def recover(self) -> VersionedTable:
         """Finish, reporting the transactions ``rolled_back`` and any ``errors`` in the table."""
-        table, reports = self.store.load(), {}
+        table, reports = self.committed(), {}
         if self.store.notes["recovered"]:
             return table
         if (pending := self._pending()) is not None:
-            table = transactions.rolled_forward(table, pending.where(transactions.IS_COMMITTED))
             reports[ROLLED_BACK] = transactions.unfinished(pending)
         table = self.store.stage(table)
         reports[ERRORS] = table_errors(table)
@@ -169,12 +214,32 @@ class OpenCopy:
         for name in names:
             export = self._backups.exports.get(name)
             status = export.status_after(steps[-1]) if export else MISSING
+            if status == OK and export.kind != LOG and self.store.notes.get(STOPPED_AT):
+                status = WRONG_BASE
             status = CLOSED if self.store.notes.get("recovered") else status
             if status != OK:
                 raise BackupError(f"{name} cannot be applied: {status}")
             steps.append(export)
         return steps
 
+    def _stretch(
+        self, steps: Sequence[Export], stop_at: datetime | None
+    ) -> tuple[Column, dict[str, Any]]:
+        """Which records of the logs after the first step count, and the notes on where they end."""
+        unread, stopped = F.lit(True), self.store.notes.get(STOPPED_AT)
+        start = to_utc(stopped) if stopped else datetime.min
+        end = max(start, _logged_until(steps[-1]))
+        if stopped:
+            unread &= F.col(CHANGED_AT) >= instant(start)
+        if stop_at:
+            if to_utc(stop_at) < max(start, to_utc(steps[0].taken_at)):
+                raise BackupError(f"cannot stop at {stop_at}: the copy would be past it")
+            end = min(end, to_utc(stop_at))
+            unread &= F.col(CHANGED_AT) < instant(stop_at)
+        whole = [step for step in steps if _logged_until(step) <= end][-1]
+        inside = end.isoformat() if end > _logged_until(whole) else None
+        return unread, {"position": whole.name, STOPPED_AT: inside}
+
     def _pending(self) -> DataFrame | None:
         return self.store.read(PENDING) if PENDING in self.store.datasets else None
 
@@ -203,6 +268,19 @@ def _as_declared_in(log: Export, table: VersionedTable) -> tuple[VersionedTable,
     return VersionedTable(spec, *parts, table.versioned), steps
 
 
+def _needed(steps: list[Export], stop_at: datetime | None) -> list[Export]:
+    """The steps through the first that reaches ``stop_at``."""
+    for count, step in enumerate(steps, 1):
+        if stop_at and _logged_until(step) >= to_utc(stop_at):
+            return steps[:count]
+    return steps
+
+
+def _logged_until(export: Export) -> datetime:
+    position = export.notes[LOGGED_UNTIL]
+    return to_utc(position) if position else datetime.min
+
+
 def _following(export: Export, records: DataFrame) -> DataFrame:
     position = export.notes[LOGGED_UNTIL]
     return records.where(F.col(CHANGED_AT) >= instant(position)) if position else records

@@ -37,6 +37,7 @@ from erstwhile.sources.workspace import checkpoint
 from erstwhile.table import VersionedTable
 
 IS_COMMITTED = "is_committed"
+COMMITTED_AT = "committed_at"
 CHANGE_COUNT = "change_count"
 
 _TRANSACTION = "_transaction"
@@ -67,6 +68,12 @@ def transaction_log(table: VersionedTable, changes: DataFrame) -> DataFrame:
     return union_all([new, commits])
 
 
+def commit_records(records: DataFrame) -> DataFrame:
+    """``txn_id``, ``committed_at`` and ``change_count`` of the transactions that commit."""
+    ends = records.where(F.col(OP) == COMMIT)
+    return ends.select(TXN_ID, F.col(CHANGED_AT).alias(COMMITTED_AT), CHANGE_COUNT)
+
+
 def committed_state(table: VersionedTable, records: DataFrame, at: datetime) -> VersionedTable:
     """The table as a reader sees it at ``at``: with the transactions committed before then."""
     changes = _with_commits(None, records.where(F.col(CHANGED_AT) < instant(at)))

@@ -5,7 +5,7 @@ Backups go to ``backup_dir``, by default the folder ``backups`` under the output
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 from decimal import Decimal
 from functools import partial
@@ -16,10 +16,15 @@ from pyspark.sql import functions as F
 from erstwhile.backups.chain import ExportChain
 from erstwhile.backups.open_copies import OpenCopy, TransactionBackups
 from erstwhile.backups.tables import TableBackups
-from erstwhile.backups.transactions import committed_state, transaction_log
+from erstwhile.backups.transactions import (
+    CHANGE_COUNT,
+    COMMITTED_AT,
+    committed_state,
+    transaction_log,
+)
 from erstwhile.columns import IS_CURRENT, PERIOD, VALID_FROM, VALID_TO
 from erstwhile.errors import BackupError
-from erstwhile.functions.time import instant, shift
+from erstwhile.functions.time import instant, shift, to_utc
 from erstwhile.jobs.common import WRITE_TIME, listing, printed, usable_employee_changes
 from erstwhile.jobs.registry import Job, command, job
 from erstwhile.operators import evolution, writes
@@ -47,6 +52,7 @@ ONLINE_SCHEDULE = (
     ("diff", DIFF, datetime(2021, 9, 15)),
     ("log3", LOG, datetime(2021, 10, 1)),
 )
+ROUTINE_SCHEDULE = (*ONLINE_SCHEDULE[:3], ("log3", LOG, datetime(2021, 11, 1)))
 
 FULL_TIME = datetime(2021, 6, 1)
 LOG_TIMES = {
@@ -106,6 +112,29 @@ def recover_table(
     return listing(copy.recover())
 
 
+@command
+def recover_to_time(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stop_at: datetime | None = None,
+    avoid: str = "",
+) -> DataFrame:
+    """Recover a table from the backups in ``data_dir`` to an instant, choosing the steps itself.
+
+    It gets the transactions committed before ``stop_at``, by default before the last backup.
+    ``avoid`` names lost or damaged backups, separated by commas. The release notes the ``steps``
+    taken, and has the datasets of ``recover_table``. Returns every version.
+    """
+    backups, store = TransactionBackups(spark, data_dir), TableStore(spark, output_dir)
+    times = [to_utc(export.taken_at) for export in backups.exports.values()]
+    stop_at = stop_at or max(times, default=datetime.min)
+    steps, copy = backups.way_to(stop_at, avoid.split(",")), OpenCopy(store, backups)
+    copy.restore(*steps, stop_at=stop_at)
+    store.publish({}, {"steps": steps})
+    return listing(copy.recover())
+
+
 @job
 def versioned_backup_restore(
     spark: SparkSession,
@@ -191,18 +220,32 @@ def online_backup_restore(
     """
     output_dir = output_folder(spark, output_dir)
     backups = TransactionBackups(spark, backup_dir or f"{output_dir}/backups")
-    table = read_versioned(spark, data_dir, "employee")
-    backups.take_full("full1", table, FULL_TIME)
-    records = materialize(transaction_log(table, usable_employee_changes(spark, data_dir)))
-    for name, kind, at in ONLINE_SCHEDULE:
-        if kind == LOG:
-            backups.take_log(name, records, at)
-        else:
-            take = backups.take_full if kind == FULL else backups.take_diff
-            take(name, committed_state(table, records, at), at, records=records)
+    _back_up_online(backups, data_dir, ONLINE_SCHEDULE)
     return union_labelled("plan_name", _restored(recover_table, backups, output_dir, ONLINE_PLANS))
 
 
+@job
+def recovery_before_mass_write(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    backup_dir: str | None = None,
+    since: datetime = datetime(2021, 8, 1),
+) -> DataFrame:
+    """Find the largest transaction in the logs, and recover the employees to just before it.
+
+    Transactions that commit from ``since`` on are suspects, and the earliest wins a tie. Without
+    any, all logs are replayed. The table is stored as ``restored``. Returns its versions.
+    """
+    output_dir = output_folder(spark, output_dir)
+    backups = TransactionBackups(spark, backup_dir or f"{output_dir}/backups")
+    _back_up_online(backups, data_dir, ROUTINE_SCHEDULE)
+    suspects = backups.commits().where(F.col(COMMITTED_AT) >= instant(since))
+    largest = suspects.orderBy(F.desc(CHANGE_COUNT), COMMITTED_AT).first()
+    stop_at = largest[COMMITTED_AT] if largest else None
+    return recover_to_time(spark, backups.path, f"{output_dir}/restored", stop_at)
+
+
 @job
 def open_restore_recovery(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, backup_dir: str | None = None
@@ -257,6 +300,21 @@ def dropped_column_recovery(
     return printed(versions)
 
 
+def _back_up_online(
+    backups: TransactionBackups, data_dir: str, schedule: Sequence[tuple[str, str, datetime]]
+) -> None:
+    """Take ``full1`` of the employees, and then the scheduled backups while the feed is written."""
+    table = read_versioned(backups.spark, data_dir, "employee")
+    backups.take_full("full1", table, FULL_TIME)
+    records = materialize(transaction_log(table, usable_employee_changes(backups.spark, data_dir)))
+    for name, kind, at in schedule:
+        if kind == LOG:
+            backups.take_log(name, records, at)
+        else:
+            take = backups.take_full if kind == FULL else backups.take_diff
+            take(name, committed_state(table, records, at), at, records=records)
+
+
 def _restored(
     restore: Job, backups: ExportChain, output_dir: str, plans: Mapping[str, str]
 ) -> dict[str, DataFrame]:

@@ -9,6 +9,7 @@ from erstwhile import TableStore
 from erstwhile.backups.open_copies import OpenCopy, TransactionBackups
 from erstwhile.backups.transactions import committed_state, transaction_log
 from erstwhile.errors import BackupError
+from erstwhile.jobs.backups.tables import recover_to_time
 from erstwhile.operators.evolution import alter_column, drop_column
 from tests.support import bag, day, item_changes, item_table, parts
 
@@ -122,6 +123,63 @@ def test_a_backup_that_does_not_fit_leaves_no_copy(spark, online, steps, reason)
     assert copy.store.release == 0
 
 
+@pytest.mark.parametrize(
+    "at, avoid, way",
+    [
+        (5, "", "full1 log1"),
+        (7, "", "full1 log1 copy"),
+        (8, "", "full2"),
+        (10.5, "", "full2 diff copy"),
+        (14, "", "full2 diff log2"),
+        (14, "diff", "full2 log2"),
+        (14, "full2", "full1 log1 log2"),
+        (11, "log2 diff", "full2 copy"),
+    ],
+)
+def test_the_way_to_an_instant_starts_late_and_goes_around_lost_backups(online, at, avoid, way):
+    assert online.way_to(day(at), avoid.split()) == way.split()
+
+
+@pytest.mark.parametrize("at, avoid", [(2, ""), (15, ""), (7, "log1"), (12, "log2")])
+def test_an_instant_that_no_backups_reach_is_refused(online, at, avoid):
+    with pytest.raises(BackupError, match="no backups lead"):
+        online.way_to(day(at), avoid.split())
+
+
+def test_a_stopped_copy_can_be_read_and_moved_on_through_the_same_log(spark, online):
+    table, path = item_table(spark, CURRENT), TableStore(spark).path
+    records = log_of(spark, table, FEED)
+    for names, stop in (("full1 log1 log2", 5), ("log1 log2", 7), ("log2", 13), ("copy", 13)):
+        copy = OpenCopy(TableStore(spark, path), online)
+        copy.apply(names.split(), day(stop))
+        assert parts(copy.committed()) == parts(committed_state(table, records, day(stop)))
+    with pytest.raises(BackupError, match="past it"):
+        copy.apply(["log2"], day(12))
+    copy.apply(["log2"])
+    assert parts(copy.committed()) == parts(copy.recover()) == parts(copy.committed()) == RECOVERED
+
+
+def test_a_snapshot_neither_passes_the_stop_nor_follows_part_of_a_log(spark, online):
+    copy = OpenCopy(TableStore(spark), online)
+    with pytest.raises(BackupError, match="past it"):
+        copy.restore("full2", "diff", "log2", stop_at=day(9))
+    copy.restore("full2", "log2", stop_at=day(9))
+    with pytest.raises(BackupError, match="wrong_base"):
+        copy.apply(["diff"])
+
+
+def test_a_transaction_that_commits_at_the_stop_is_rolled_back(spark, online):
+    path = TableStore(spark).path
+    slow = online.commits().where("txn_id = 1").first()
+    assert slow == (1, day(13), 2)
+    recover_to_time(spark, online.path, path, slow.committed_at, avoid="diff")
+    store = TableStore(spark, path)
+    history = [(1, "b", 3, 5), (1, "fast", 5, 9), (5, "brief", 6.5, 7)]
+    assert parts(store.load()) == ([(1, "later", 9), (2, None, 1)], history)
+    assert bag(store.read("rolled_back")) == bag([(1, None, 1), (6, None, 1)])
+    assert store.notes["steps"] == ["full2", "log2"]
+
+
 def test_a_full_without_the_log_serves_only_if_no_transaction_spans_it(spark):
     def restored(feed):
         table, chain = item_table(spark, CURRENT), TransactionBackups(spark, None)
