@@ -1,4 +1,4 @@
-"""Naming the bad rows of damaged fulls, by what an earlier full and the logs say that they held."""
+"""Checking and rebuilding damaged fulls, by what an earlier full and the logs say they held."""
 
 from __future__ import annotations
 
@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from erstwhile.backups.audits import file_errors
 from erstwhile.backups.checksum_tree import damaged_rows
 from erstwhile.backups.records import committed_between, records_of, surviving_rows, writes_a_row
+from erstwhile.columns import INSERT, OP
+from erstwhile.functions.checksums import checksum, row_crc
+from erstwhile.functions.logic import first_label
 from erstwhile.operators.hot_keys import HotKeys
 from erstwhile.operators.intervals import merge_intervals
 from erstwhile.operators.joins import splittable_join
@@ -21,6 +24,9 @@ from erstwhile.sources.workspace import materialize
 
 UNVERIFIABLE = "unverifiable"
 
+# How a rebuilt full stands against what was recorded when its files were written.
+PROVEN, COUNT_AGREES, CONTRADICTED = "proven", "count_agrees", "contradicted"
+
 
 class Damage(NamedTuple):
     """The rows of the damaged fulls as they are ``found``, and the ``findings`` on them."""
@@ -29,6 +35,13 @@ class Damage(NamedTuple):
     findings: DataFrame
 
 
+class Rebuilt(NamedTuple):
+    """The ``rows`` that can replace those of damaged fulls, and the ``verdicts`` on all of them."""
+
+    rows: DataFrame
+    verdicts: DataFrame
+
+
 def locate_damage(manifest: DataFrame, files: DataFrame, records: DataFrame) -> Damage:
     """Compare every full that has a damaged file with a restore that goes around it.
 
@@ -37,20 +50,8 @@ def locate_damage(manifest: DataFrame, files: DataFrame, records: DataFrame) ->
     ``damaged_rows`` and the ``expected_payload``. A full that no such restore reaches has the one
     finding ``unverifiable``.
     """
-    damaged = file_errors(files, records).groupBy("backup_id").agg(F.lit(True).alias("is_damaged"))
-    backups = materialize(manifest.join(damaged, "backup_id", "left").fillna(False, "is_damaged"))
-    fulls = materialize(_with_bases(backups))
-    checkable = fulls.where("base_id IS NOT NULL")
-
     large = HotKeys.measure(records, ["backup_id"])
-    bases = checkable.select("full_id", F.col("base_id").alias("backup_id"))
-    datasets = checkable.select("dataset_id").distinct()
-    sound = splittable_join(backups.where("NOT is_damaged"), datasets, ["dataset_id"], "left_semi")
-    writes = [
-        records_of(records.where(writes_a_row()), bases, large),
-        committed_between(checkable, sound, records, "full_seq"),
-    ]
-    expected = materialize(surviving_rows(union_all(writes), ["full_id"]))
+    fulls, expected = _restored_around_damage(manifest, files, records, large)
     found = records_of(records, fulls.withColumn("backup_id", F.col("full_id")), large)
     found = materialize(found.select(*expected.columns, "base_id"))
 
@@ -65,6 +66,64 @@ def locate_damage(manifest: DataFrame, files: DataFrame, records: DataFrame) ->
     )
 
 
+def rebuild_fulls(manifest: DataFrame, files: DataFrame, records: DataFrame) -> Rebuilt:
+    """Rebuild every damaged full as ``locate_damage`` does, and test the outcome.
+
+    The row counts and checksums of a full's files date from before the damage, so they are an
+    independent witness. The ``verdict`` is ``proven`` if the rebuilt rows give both totals,
+    ``count_agrees`` if they give the count and some file has no checksum, and otherwise
+    ``contradicted`` or ``unverifiable``. Only fulls with one of the first two have ``rows``.
+    """
+    large = HotKeys.measure(records, ["backup_id"])
+    parts = _restored_around_damage(manifest, files, records, large)
+    fulls, rows = (part.withColumnRenamed("full_id", "backup_id") for part in parts)
+    rows = rows.select("backup_id", F.lit(INSERT).alias(OP), "row_key", "payload")
+    rebuilt = rows.groupBy("backup_id").agg(
+        F.count("*").alias("rebuilt_rows"),
+        checksum(row_crc(rows.drop("backup_id").schema)).alias("rebuilt_checksum"),
+    )
+    all_have_one = F.count("checksum") == F.count("*")
+    recorded = files.groupBy("backup_id").agg(
+        F.sum("row_count").alias("recorded_rows"),
+        F.when(all_have_one, F.sum(F.col("checksum").cast("decimal(20)"))).alias("checksum"),
+    )
+    is_reached = F.col("base_id").isNotNull()
+    count = F.when(is_reached, F.zeroifnull("rebuilt_rows"))
+    agrees = (count == F.col("recorded_rows")) & (
+        F.zeroifnull("rebuilt_checksum") == F.col("checksum")
+    )
+    verdict = first_label(
+        {UNVERIFIABLE: ~is_reached, PROVEN: agrees, CONTRADICTED: ~agrees, COUNT_AGREES: is_reached}
+    )
+    verdicts = materialize(
+        fulls.join(recorded, "backup_id")
+        .join(rebuilt, "backup_id", "left")
+        .withColumns({"rebuilt_rows": count, "verdict": verdict})
+        .select("backup_id", "dataset_id", "base_id", "recorded_rows", "rebuilt_rows", "verdict")
+    )
+    trusted = verdicts.where(F.col("verdict").isin(PROVEN, COUNT_AGREES))
+    return Rebuilt(splittable_join(rows, trusted, ["backup_id"], "left_semi"), verdicts)
+
+
+def _restored_around_damage(
+    manifest: DataFrame, files: DataFrame, records: DataFrame, large: HotKeys
+) -> tuple[DataFrame, DataFrame]:
+    """The damaged fulls, and the rows that sound backups give to those which they reach."""
+    damaged = file_errors(files, records).groupBy("backup_id").agg(F.lit(True).alias("is_damaged"))
+    backups = materialize(manifest.join(damaged, "backup_id", "left").fillna(False, "is_damaged"))
+    fulls = materialize(_with_bases(backups))
+    checkable = fulls.where("base_id IS NOT NULL")
+
+    bases = checkable.select("full_id", F.col("base_id").alias("backup_id"))
+    datasets = checkable.select("dataset_id").distinct()
+    sound = splittable_join(backups.where("NOT is_damaged"), datasets, ["dataset_id"], "left_semi")
+    writes = [
+        records_of(records.where(writes_a_row()), bases, large),
+        committed_between(checkable, sound, records, "full_seq"),
+    ]
+    return fulls, materialize(surviving_rows(union_all(writes), ["full_id"]))
+
+
 def _with_bases(backups: DataFrame) -> DataFrame:
     """Each damaged full, with the last sound one before it if sound logs lead from there to it."""
     logs = regular_logs(backups).where("NOT is_damaged")

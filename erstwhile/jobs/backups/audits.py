@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from erstwhile.backups import audits
 from erstwhile.backups.checksum_tree import damaged_rows
-from erstwhile.backups.damage import locate_damage
+from erstwhile.backups.damage import locate_damage, rebuild_fulls
 from erstwhile.backups.history import history_from_fulls
+from erstwhile.backups.mending import mend_copy
 from erstwhile.columns import VALID_FROM
 from erstwhile.errors import SchemaError
 from erstwhile.functions.time import instant, micros_between
@@ -48,6 +49,22 @@ def locate_damaged_rows(
     return store.read("findings")
 
 
+@job
+def rebuild_damaged_fulls(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Rebuild each damaged full from sound backups, and prove it by its recorded checksums.
+
+    Records that can replace the damaged ones go to the dataset ``rebuilt``. Returns the dataset
+    ``verdicts``, with a row for every damaged full.
+    """
+    manifest, records = backup_store(spark, data_dir)
+    rebuilt = rebuild_fulls(manifest, read_table(spark, data_dir, "backup_files"), records)
+    store = Store(spark, output_dir)
+    store.publish({"rebuilt": rebuilt.rows, "verdicts": rebuilt.verdicts})
+    return store.read("verdicts")
+
+
 @command
 def compare_tables(spark: SparkSession, data_dir: str, copy_dir: str | None = None) -> DataFrame:
     """Name the versions in which the table in ``copy_dir`` differs from the one in ``data_dir``.
@@ -60,6 +77,18 @@ def compare_tables(spark: SparkSession, data_dir: str, copy_dir: str | None = No
     return damaged_rows(original.versions(), copy.versions(), [*original.key, VALID_FROM])
 
 
+@command
+def mend_table_copy(spark: SparkSession, data_dir: str, copy_dir: str | None = None) -> DataFrame:
+    """Make the table in ``copy_dir`` equal to the one in ``data_dir``, rewriting only what differs.
+
+    Returns the dataset ``repairs`` of the copy's new release: the versions added and removed.
+    """
+    store = TableStore(spark, copy_dir)
+    mended = mend_copy(TableStore(spark, data_dir).load(), store.load())
+    store.save(mended.table, repairs=mended.repairs)
+    return printed(store.read("repairs"))
+
+
 @job
 def validate_restore_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every step of every restore plan as ``ok`` or refused, from the manifest alone."""

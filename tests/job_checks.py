@@ -232,7 +232,8 @@ def verify_backups(rows, sql):
     assert bag(rows) == bag((*problem, count) for problem, count in problems.items() if count)
 
 
-def locate_damaged_rows(rows, sql):
+def _damaged_fulls(sql):
+    """Dataset, id, base, expected rows and found records of each; no base if none reaches it."""
     in_file = _grouped(sql("SELECT file_id, op, row_key, payload FROM backup_rows"))
     files = sql("SELECT file_id, backup_id, row_count, checksum FROM backup_files")
     damaged = {
@@ -249,21 +250,45 @@ def locate_damaged_rows(rows, sql):
         WHERE kind = 'log' AND NOT copy_only
     """)
     bases, logs = (_grouped(b for b in kind if b[-1] not in damaged) for kind in (fulls, logs))
-    wanted = []
     for dataset, end, full in (full for full in fulls if full[-1] in damaged):
         start, base = max((b for b in bases[dataset] if b[0] < end), default=(end, None))
         reach = start
         for low, high, _ in sorted(logs[dataset]):
             reach = max(reach, high) if low <= reach else reach
         if base is None or reach < end:
-            wanted.append((full, None, "unverifiable", None))
+            yield dataset, full, None, None, held[full]
             continue
         logged = [record for *_, log in logs[dataset] for record in held[log]]
         committed = {txn for seq, _, txn, op, _, _ in logged if op == "C" and seq <= end} - {None}
         counted = held[base] + [r for r in logged if r[0] > start and r[2] in committed]
         last = {r[4]: r for r in sorted(counted, key=lambda r: r[:2]) if r[3] in ("I", "U", "D")}
         expected = {key: r[5] for key, r in last.items() if key is not None and r[3] != "D"}
-        found = _grouped(record[4:] for record in held[full])
+        yield dataset, full, base, expected, held[full]
+
+
+def rebuild_damaged_fulls(rows, sql):
+    recorded = _grouped(sql("SELECT backup_id, row_count, checksum FROM backup_files"))
+    wanted = []
+    for dataset, full, base, expected, _ in _damaged_fulls(sql):
+        counts, checksums = zip(*recorded[full])
+        if base is None:
+            wanted.append((full, dataset, None, sum(counts), None, "unverifiable"))
+            continue
+        total = _checksum(("I", *row) for row in expected.items())
+        agrees = len(expected) == sum(counts) and (None in checksums or total == sum(checksums))
+        verdict = "count_agrees" if None in checksums else "proven"
+        figures = sum(counts), len(expected), verdict if agrees else "contradicted"
+        wanted.append((full, dataset, base, *figures))
+    assert bag(rows) == bag(wanted)
+
+
+def locate_damaged_rows(rows, sql):
+    wanted = []
+    for _, full, base, expected, records in _damaged_fulls(sql):
+        if base is None:
+            wanted.append((full, None, "unverifiable", None))
+            continue
+        found = _grouped(record[4:] for record in records)
         for key in expected.keys() | found.keys():
             problems = {
                 "lost": not found[key],
