@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erstwhile.columns import IS_CURRENT, PERIOD, REASON, VALID_FROM, VALID_TO
-from erstwhile.functions.logic import every_label, first_label, holds
+from erstwhile.functions.logic import comparable, differs, every_label, first_label, holds
 from erstwhile.functions.periods import has_duration
 from erstwhile.functions.time import Instant, instant
 from erstwhile.operators.joins import salted_join
 from erstwhile.operators.ordering import Ordered, highest
-from erstwhile.operators.rows import union_all
+from erstwhile.operators.rows import grouped_by_value, union_all
 from erstwhile.sources.workspace import checkpoint
 from erstwhile.table import VersionedTable
 
@@ -81,7 +81,9 @@ def mend_history(table: VersionedTable, now: Instant) -> MendedHistory:
     candidates = table.history.where(has_duration()).select(*start, row)
     # A limit has no start, which sorts it ahead of the key's history.
     limits = table.current.select(*key, F.col(VALID_FROM).alias("_limit"))
-    rivalry = {"_best": F.max("_row"), "_rivals": F.count("*"), "_limit": F.max("_limit")}
+    row_type = candidates.schema["_row"].dataType
+    best = F.max_by("_row", comparable(F.col("_row"), row_type))
+    rivalry = {"_best": best, "_rivals": F.count("*"), "_limit": F.max("_limit")}
     starts = checkpoint(
         Ordered.grouped(union_all([limits, candidates]), key, [VALID_FROM], **rivalry)
         .following(_next_start=VALID_FROM)
@@ -99,13 +101,11 @@ def mend_history(table: VersionedTable, now: Instant) -> MendedHistory:
     )
 
     losses = starts.where(~in_time | (F.col("_rivals") > 1))
-    reason = first_label(
-        {TOO_RECENT: ~in_time, REPEATED: F.col("_row") == F.col("_best"), RIVAL: F.lit(True)}
-    )
+    is_rival = differs(F.col("_row"), F.col("_best"), row_type)
+    reason = first_label({TOO_RECENT: ~in_time, RIVAL: is_rival, REPEATED: F.lit(True)})
+    losers = salted_join(candidates, losses, start).withColumn(REASON, reason)
     lost = (
-        salted_join(candidates, losses, start)
-        .groupBy(*start, "_row", reason.alias(REASON))
-        .count()
+        grouped_by_value(losers, [*start, "_row", REASON], F.count("*").alias("count"))
         .withColumn("dropped_rows", F.col("count") - (F.col(REASON) == REPEATED).cast("int"))
         .where(F.col("dropped_rows") > 0)
         .select("*", "_row.*")

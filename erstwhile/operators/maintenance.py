@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erstwhile.columns import IS_CURRENT, VALID_TO
-from erstwhile.functions.logic import holds
+from erstwhile.functions.logic import comparable, has_map, holds
 from erstwhile.functions.periods import retention_cutoff
 from erstwhile.functions.time import Instant
 from erstwhile.operators.identities import remember_ids
 from erstwhile.operators.intervals import merge_intervals
 from erstwhile.operators.joins import salted_join
-from erstwhile.operators.ordering import highest, total
+from erstwhile.operators.ordering import Running, highest, total
 from erstwhile.operators.versioning import switch_off, switch_on, truncate
 from erstwhile.operators.writes import delete_where
 from erstwhile.table import HISTORY, VersionedTable
@@ -64,7 +64,12 @@ def compacted_versions(table: VersionedTable) -> DataFrame:
     ``merged_rows`` counts the versions behind each. Pass the result to ``with_versions``.
     """
     summaries = {IS_CURRENT: highest(IS_CURRENT), "merged_rows": total(F.lit(1))}
-    runs = merge_intervals(table.versions(), [*table.key, *table.data_columns], **summaries)
+    maps = [field for field in table.schema if has_map(field.dataType)]
+    entries = {f"_{f.name}_entries": comparable(F.col(f.name), f.dataType) for f in maps}
+    carried = {field.name: Running(field.name, F.first, F.coalesce) for field in maps}
+    values = [*(name for name in table.data_columns if name not in carried), *entries]
+    versions = table.versions().withColumns(entries)
+    runs = merge_intervals(versions, [*table.key, *values], **summaries, **carried)
     return runs.select(*table.schema.names, *summaries)
 
 

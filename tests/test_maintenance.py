@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from erstwhile import Retention, TableSpec
 from erstwhile.errors import ConstraintError, SchemaError, VersioningError
 from erstwhile.operators import evolution, maintenance, reads
-from erstwhile.operators.versioning import add_period, switch_off
+from erstwhile.operators.consistency import mend_history
+from erstwhile.operators.versioning import add_period, attach_history, switch_off
 from tests.support import bag, day, item_table, parts
 
 CURRENT = [(1, "3", 20), (2, "4", 2)]
@@ -58,6 +59,22 @@ def test_compaction_merges_equal_neighbours_but_bridges_no_gap(either_spark):
     assert bag(runs.select("merged_rows")) == bag([(19,), (2,), (1,)])
 
 
+def test_maps_are_equal_in_any_order_when_history_is_compacted_or_mended(either_spark):
+    history = [(1, name, n, n + 1) for n in range(1, 20) for name in ("a:1,b", "b,a:1")]
+    table = item_table(either_spark, [(1, "a:1,b:0", 20)], [*history, (1, "a:0", 3, 4)])
+    as_map = F.str_to_map("name").cast("map<string, int>")
+    sides = (rows.withColumn("name", as_map) for rows in (table.current, table.history))
+    table, usual = attach_history(*sides, table.spec, check=False), {"a": 1, "b": None}
+    assert parts(table.with_versions(maintenance.compacted_versions(table))) == (
+        [(1, {"a": 1, "b": 0}, 20)],
+        [(1, usual, 1, 20), (1, {"a": 0}, 3, 4)],
+    )
+    kept, dropped = mend_history(table, day(30))
+    assert parts(table.with_history(kept))[1] == [(1, usual, n, n + 1) for n in range(1, 20)]
+    losses = dropped.groupBy("reason").sum("dropped_rows")
+    assert bag(losses) == bag([("repeated", 19), ("rival", 1)])
+
+
 def test_a_sample_takes_whole_keys_whatever_the_row_order(spark):
     keys = range(2000)
     table = item_table(spark, [(n, "b", 2) for n in keys], [(n, "a", 1, 2) for n in reversed(keys)])
