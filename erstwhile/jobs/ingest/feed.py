@@ -8,12 +8,12 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erstwhile.columns import KNOWN_FROM, REASON, RECEIVED_AT, VALID_FROM
+from erstwhile.columns import CHANGE_SEQ, KNOWN_FROM, REASON, RECEIVED_AT, VALID_FROM
 from erstwhile.functions.time import instant
 from erstwhile.jobs.common import empty_employee_table, listing, printed, usable_employee_changes
 from erstwhile.jobs.registry import job
 from erstwhile.operators import feed
-from erstwhile.operators.bitemporal import bitemporal_versions
+from erstwhile.operators.bitemporal import bitemporal_versions, restatements
 from erstwhile.operators.constraints import passed, refused
 from erstwhile.operators.splicing import late_changes, spliced_history
 from erstwhile.operators.versioning import switch_off, switch_on_reporting
@@ -110,6 +110,28 @@ def bitemporal_history(
     return printed(store.read(HISTORY))
 
 
+@job
+def restated_closings(
+    spark: SparkSession,
+    data_dir: str,
+    closings: str = "2021-07-01,2021-08-01,2021-09-01,2021-10-01",
+) -> DataFrame:
+    """List the employees on whom a closing report has since been proved wrong by late changes.
+
+    ``closings`` are the instants of the reports, separated by commas. A row shows the change, the
+    department and the salary that were reported then, and those that are now known to have held.
+    """
+    columns = empty_employee_table(spark).data_columns
+    versions = bitemporal_versions(usable_employee_changes(spark, data_dir), EMPLOYEE, columns)
+    shown = [
+        F.col(side)[name].alias(f"{side}_{name}")
+        for side in ("reported", "final")
+        for name in (CHANGE_SEQ, "department", "annual_salary")
+    ]
+    restated = restatements(versions, EMPLOYEE, closings.split(","))
+    return restated.select("closing_at", *EMPLOYEE.key, "restatement", *shown)
+
+
 @job
 def feed_state_as_of(
     spark: SparkSession, data_dir: str, at: datetime = datetime(2021, 8, 15)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erstwhile.columns import (
@@ -25,6 +25,7 @@ from erstwhile.columns import (
     VALID_FROM,
     VALID_TO,
 )
+from erstwhile.functions.logic import differs, first_label
 from erstwhile.functions.periods import has_duration
 from erstwhile.functions.time import Instant, instant, is_closed
 from erstwhile.operators.joins import splittable_join
@@ -81,6 +82,45 @@ def as_known_at(versions: DataFrame, spec: TableSpec, at: Instant) -> VersionedT
     return VersionedTable(spec, *(Dataset.of(known.where(p)) for p in (~has_ended, has_ended)))
 
 
+def restatements(versions: DataFrame, spec: TableSpec, closings: Sequence[Instant]) -> DataFrame:
+    """The rows on which a report made at one of the ``closings`` has since proved wrong.
+
+    For each ``closing_at`` and key, the version ``reported`` then is held against the ``final`` one
+    that is known now for that instant. Both are structs of ``change_seq`` and the data columns. The
+    ``restatement`` is ``added``, ``removed`` or ``changed``; equal values give no row.
+
+    Each version goes only to the closings at which it was alive, so one shuffle serves them all.
+    """
+    data = versions.drop(CHANGE_SEQ, *spec.key, *PERIOD, *KNOWN_PERIOD).schema
+
+    def within(period: Sequence[str], at: Column) -> Column:
+        return (F.col(period[0]) <= at) & (at < F.col(period[1]))
+
+    def version_if(condition: Column) -> Column:
+        return F.any_value(F.when(condition, F.struct(CHANGE_SEQ, *data.names)), True)
+
+    def values(side: str) -> Column:
+        return F.struct(*[F.col(side)[name].alias(name) for name in data.names])
+
+    instants = F.array_distinct(F.array(*map(instant, closings)).cast("array<timestamp_ntz>"))
+    alive = F.explode(F.filter(instants, lambda at: within(PERIOD, at)))
+    was_known = within(KNOWN_PERIOD, F.col("closing_at"))
+    is_known = F.col(KNOWN_TO) == spec.open_end
+    kinds = {
+        "added": F.col("reported").isNull(),
+        "removed": F.col("final").isNull(),
+        "changed": differs(values("reported"), values("final"), data),
+    }
+    return (
+        versions.withColumn("closing_at", alive)
+        .where(was_known | is_known)
+        .groupBy("closing_at", *spec.key)
+        .agg(version_if(was_known).alias("reported"), version_if(is_known).alias("final"))
+        .withColumn("restatement", first_label(kinds))
+        .dropna(subset="restatement")
+    )
+
+
 def _successors(arrivals: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each pair of a key's instants that were ever neighbours, and from when that was known.
 

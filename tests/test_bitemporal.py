@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from erstwhile.functions.time import instant
-from erstwhile.operators.bitemporal import as_known_at, bitemporal_versions
+from erstwhile.operators.bitemporal import as_known_at, bitemporal_versions, restatements
 from erstwhile.operators.feed import apply_changes
 from erstwhile.sources.workspace import checkpoint
 from tests.support import ITEM_CHANGE, OPEN, bag, day, frame, item_table, parts
@@ -43,3 +43,21 @@ def test_what_was_known_is_the_table_built_from_what_had_arrived(strained_spark)
     for at in map(day, (0, 3, 17, 29)):
         built, _ = apply_changes(empty, changes.where(F.col("received_at") <= instant(at)))
         assert parts(as_known_at(versions, empty.spec, at)) == parts(built)
+
+
+def test_only_late_changes_that_alter_a_closing_restate_it(spark):
+    feed = [(key, "I", 1, key, "a", 1) for key in range(1, 6)]
+    feed += [(6, "U", 10, 1, None, 11), (7, "D", 5, 2, None, 25), (8, "U", 5, 3, "a", 11)]
+    feed += [(9, "U", 5, 4, "just in time", 10), (10, "U", 21, 5, "afterwards", 30)]
+    feed += [(11, "I", 15, 6, "new", 21)]
+    spec = item_table(spark).spec
+    versions = checkpoint(bitemporal_versions(received(spark, feed), spec, ["name"]))
+    assert bag(restatements(versions, spec, [day(10), day(20), day(10)])) == bag(
+        [
+            (day(10), 1, (1, "a"), (6, None), "changed"),
+            (day(10), 2, (2, "a"), None, "removed"),
+            (day(20), 2, (2, "a"), None, "removed"),
+            (day(20), 6, None, (11, "new"), "added"),
+        ]
+    )
+    assert restatements(versions, spec, []).isEmpty()
