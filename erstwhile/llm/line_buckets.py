@@ -1,4 +1,4 @@
-"""Buckets in which similar lines meet: by MinHash bands, or by their rarest shingles."""
+"""Buckets in which similar lines meet, by the bands of their MinHash signatures."""
 
 from __future__ import annotations
 
@@ -7,16 +7,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from erstwhile.llm.arrays import from_lists, mix, owners, rolling_hashes, run_offsets, to_lists
-from erstwhile.llm.cluster import Batches, Stage, map_batches, parts_for, share
+from erstwhile.llm.cluster import Batches, map_batches, parts_for
 from erstwhile.llm.texts import Texts, code_points
-from erstwhile.llm.tfidf import TERM_BITS, SparseRows, document_frequencies
-from erstwhile.operators.joins import splittable_join
 
 _KEYS_PER_SLOT = 1 << 19
-_TO_TERM = np.uint64(64 - TERM_BITS)
 
 
 @dataclass(frozen=True)
@@ -62,23 +58,13 @@ class LineSimilarity:
             buckets = mix(buckets ^ minima)
         return buckets.view(np.int64).T
 
-    def prefixes(self, lines: Texts, frequency: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The line and hash of each line's rarest shingles, and which are among the very rarest.
-
-        Two similar lines have ``t`` of the larger one's shingles in common, for a threshold ``t``,
-        and ``2t / (1 + t)`` of the smaller one's. Their rarest common shingle can therefore stand
-        only so far down either's order: among the rarest of both and the very rarest of one.
-        """
+    def distinct_shingles(self, lines: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The line and the hash of each line's shingles, without repeats."""
         offsets, hashes = self.shingles(lines)
         line = owners(offsets)
-        hashes = hashes[np.lexsort((hashes, frequency[hashes >> _TO_TERM], line))]
+        hashes = hashes[np.lexsort((hashes, line))]
         distinct = np.union1d(run_offsets(hashes)[:-1], offsets[:-1])
-        line, hashes = line[distinct], hashes[distinct]
-        offsets = run_offsets(line)
-        remaining = (offsets[line + 1] - np.arange(len(line))) / np.diff(offsets)[line] + 1e-9
-        rarest = remaining >= self.threshold
-        very_rare = remaining >= 2 * self.threshold / (1 + self.threshold)
-        return line[rarest], hashes[rarest].view(np.int64), very_rare[rarest]
+        return line[distinct], hashes[distinct].view(np.int64)
 
 
 def shared_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -113,36 +99,6 @@ def shared_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return dealt.groupBy("slot").applyInArrow(keep_shared, "bucket bigint, node bigint")
 
 
-def rare_shingle_buckets(lines: DataFrame, similarity: LineSimilarity, save: Stage) -> DataFrame:
-    """``bucket``, ``node`` and ``very_rare``, such that similar lines of unequal ``root`` meet.
-
-    Lines made from one template agree in many bands without being similar. Their rarest shingles
-    lie in the parts that were filled in, and so tell them apart. This misses no pair.
-    """
-
-    def count_shingles(texts: Texts) -> SparseRows:
-        offsets, hashes = similarity.shingles(texts)
-        return SparseRows.count(len(texts), [(owners(offsets), hashes >> _TO_TERM)])
-
-    frequency, _ = document_frequencies(lines.withColumnRenamed("line", "text"), count_shingles)
-    frequency = share(lines.sparkSession, frequency)
-
-    def list_prefixes(batches: Batches) -> Batches:
-        for batch in batches:
-            named = batch.select(["node", "root"])
-            for texts in Texts.of(batch["line"]).blocks():
-                line, bucket, very_rare = similarity.prefixes(texts, frequency.value)
-                columns = {name: named[name].take(line) for name in named.column_names}
-                yield pa.record_batch({**columns, "bucket": bucket, "very_rare": very_rare})
-                named = named[len(texts) :]
-
-    schema = "node bigint, root bigint, bucket bigint, very_rare boolean"
-    members = save(map_batches(lines, list_prefixes, schema))
-    can_link = (F.bool_or("very_rare") & (F.min("root") < F.max("root"))).alias("can_link")
-    useful = members.groupBy("bucket").agg(can_link).where("can_link").select("bucket")
-    return splittable_join(members.drop("root"), useful, ["bucket"], "left_semi")
-
-
 def _group(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorting order, and along it which keys repeat and which are the first of their kind."""
     order = np.argsort(keys)

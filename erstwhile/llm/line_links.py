@@ -3,7 +3,7 @@
 A crowded bucket takes several tiles, which share one line. If its lines are near copies, that
 joins nearly all of them, and the few strays are then held against the whole bucket. If it has many
 strays, as the lines of one template do, that would compare all pairs; such lines are put into new
-buckets by their rarest shingles first. Neither way loses a link.
+buckets by their rarest shingles first (``line_prefixes``). Neither way loses a link.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from erstwhile.llm.arrays import owners, run_offsets, slabs, whole_groups
 from erstwhile.llm.cluster import Batches, Stage, map_batches
 from erstwhile.llm.components import LINKS, connected_components, union_find
-from erstwhile.llm.line_buckets import LineSimilarity, rare_shingle_buckets
+from erstwhile.llm.line_buckets import LineSimilarity
+from erstwhile.llm.line_prefixes import rare_shingle_buckets
 from erstwhile.llm.texts import BLOCK_BYTES, Texts
 from erstwhile.operators.joins import splittable_join
 
@@ -39,12 +40,10 @@ def line_roots(
     if not any_crowded:
         return roots
     crowds, splits = _crowds(placed.withColumn("very_rare", F.lit(True)), roots, similarity, save)
-    is_scattered = F.col("stray_tiles") > MAX_STRAY_TILES
-    roots = linked(_stray_tiles(crowds, splits.where(~is_scattered)), roots)
-    if splits.where(is_scattered).isEmpty():
-        return roots
+    if splits.where(F.col("stray_tiles") > MAX_STRAY_TILES).isEmpty():
+        return linked(_stray_tiles(crowds, splits), roots)
 
-    scattered = splittable_join(crowds, splits.where(is_scattered), ["bucket"], "left_semi")
+    scattered = splittable_join(crowds, splits, ["bucket"], "left_semi")
     scattered = save(lines.join(scattered.select("node", "root").distinct(), "node"))
     members = save(rare_shingle_buckets(scattered, similarity, save))
     placed, any_crowded = _place(members, similarity.tile_lines, save)

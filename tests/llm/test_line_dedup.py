@@ -1,22 +1,38 @@
 """Line deduplication against the Jaccard similarity of all pairs."""
 
+import random
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from erstwhile.llm import line_links
 from erstwhile.llm.cluster import stage
-from erstwhile.llm.line_buckets import rare_shingle_buckets
 from erstwhile.llm.line_dedup import LineSimilarity, dedup_lines, drop_repeated_lines
+from erstwhile.llm.line_prefixes import rare_shingle_buckets
 from erstwhile.llm.texts import Texts
-from erstwhile.llm.tfidf import TERM_BUCKETS
 from tests.llm import plain
 from tests.llm.corpus import ODD_ROWS, bag, documents, edited, odd_documents, prose
 
-ANY_FREQUENCY = np.random.default_rng(0).integers(0, 3, TERM_BUCKETS)
+LINES = "node bigint, root bigint, line string"
+
+
+def assert_similar_lines_meet(spark, lines, similarity):
+    """Returns the sizes of the buckets."""
+    table = spark.createDataFrame([(n, n, line) for n, line in enumerate(lines)], LINES)
+    buckets, very_rare, sizes = defaultdict(set), defaultdict(set), defaultdict(int)
+    for row in rare_shingle_buckets(table, similarity, stage).collect():
+        buckets[row.node].add(row.bucket)
+        very_rare[row.node] |= {row.bucket} if row.very_rare else set()
+        sizes[row.bucket] += 1
+    width = similarity.shingle_characters
+    sets = [{text[at : at + width] for at in range(len(text) - width + 1)} for text in lines]
+    pairs = combinations(sorted(range(len(lines)), key=lambda n: len(sets[n])), 2)
+    least = similarity.threshold
+    links = [(a, b) for a, b in pairs if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= least]
+    assert links and all(very_rare[a] & buckets[b] for a, b in links)
+    return list(sizes.values())
 
 
 @pytest.mark.parametrize("tile_lines", [256, 3])
@@ -49,20 +65,24 @@ def test_the_lines_of_a_template_lose_no_link(spark, monkeypatch, max_stray_tile
 def test_the_unlike_lines_of_a_template_share_hardly_any_rare_shingle(spark):
     letters = "abcdefghijklmnopqrstuvwxyz"
     rows = [(n, n, f"{prose('template', 40)} {prose(n, 14, letters)}") for n in range(2000)]
-    lines = spark.createDataFrame(rows, "node bigint, root bigint, line string")
+    lines = spark.createDataFrame(rows, LINES)
     sizes = rare_shingle_buckets(lines, LineSimilarity(), stage).groupBy("bucket").count()
     assert sum(size * (size - 1) // 2 for _, size in sizes.collect()) < len(rows)
 
 
-@settings(deadline=None)
-@given(st.lists(st.text("abc", min_size=3), min_size=2), st.sampled_from([0.3, 0.5, 0.8, 1.0]))
-def test_similar_lines_share_a_shingle_of_their_prefixes(lines, threshold):
-    similarity = LineSimilarity(threshold, shingle_characters=3)
-    line, hashes, very_rare = similarity.prefixes(Texts.of(lines), ANY_FREQUENCY)
-    sets = [{text[at : at + 3] for at in range(len(text) - 2)} for text in lines]
-    for a, b in combinations(sorted(range(len(lines)), key=lambda n: len(sets[n])), 2):
-        if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold:
-            assert np.isin(hashes[(line == a) & very_rare], hashes[line == b]).any()
+@pytest.mark.parametrize("threshold", [0.3, 0.5, 0.8, 1.0])
+def test_similar_lines_share_a_bucket_of_their_prefixes(spark, threshold):
+    draw = random.Random(threshold)
+    lines = ["".join(draw.choices("abc", k=draw.randint(3, 14))) for _ in range(400)]
+    assert_similar_lines_meet(spark, lines, LineSimilarity(threshold, 3, tile_lines=16))
+
+
+def test_lines_without_any_rare_value_are_told_apart_by_several(spark):
+    draw = random.Random(0)
+    fields = [[f"{prose(f, 3)}={prose(f'{f} {v}', 4)}" for v in range(5)] for f in range(8)]
+    lines = [" ".join(map(draw.choice, fields)) for _ in range(700)]
+    sizes = assert_similar_lines_meet(spark, lines, LineSimilarity(tile_lines=8))
+    assert max(sizes) < len(lines) / 20
 
 
 def test_bands_find_similar_lines_as_often_as_promised():
