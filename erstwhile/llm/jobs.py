@@ -166,6 +166,16 @@ def periodic_runs(
     return run_report(read(spark, data_dir, "documents"), min_words, min_repeats)
 
 
+def unlooped_documents(
+    spark: SparkSession, data_dir: str, min_words: int = MIN_WORDS, min_repeats: int = MIN_REPEATS
+) -> DataFrame:
+    """Rewrite each document with one period of every stretch that loops, keeping its layout."""
+    docs = read(spark, data_dir, "documents")
+    text = F.when(F.col("text").isNotNull(), F.col("collapsed")).alias("text")
+    collapsed = collapse_runs(docs, min_words, min_repeats, keep_layout=True)
+    return collapsed.select("doc_id", "n_words", "n_dropped", text)
+
+
 def run_report(
     docs: DataFrame, min_words: int = MIN_WORDS, min_repeats: int = MIN_REPEATS
 ) -> DataFrame:
@@ -206,6 +216,12 @@ def redacted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return redact(_with_personal_data(read(spark, data_dir, "documents"))).select("doc_id", "text")
 
 
+def tagger_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold the tagger of personal data against the patterns, on a fifth that it has not seen."""
+    labelled, held_out = label_by_patterns(read(spark, data_dir, "documents")), in_fold(0, 5)
+    return PiiTagger.fit(labelled.where(~held_out)).evaluate(labelled.where(held_out))
+
+
 def _with_personal_data(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     return PiiTagger.fit(label_by_patterns(docs)).tag(docs)
@@ -228,6 +244,8 @@ JOBS = (
     token_round_trip,
     repaired_conversations,
     periodic_runs,
+    unlooped_documents,
     personal_data_spans,
     redacted_documents,
+    tagger_accuracy,
 )

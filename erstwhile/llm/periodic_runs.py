@@ -12,7 +12,9 @@ n log(n)**2 steps, however repetitive it is, and no text leaves the task that re
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,7 @@ MIN_WORDS = 6
 MIN_REPEATS = 4
 
 _FIRST_SCALE = 4
+_SPACED_WORD = re.compile(rb"\s*\S+")
 _RESULT = """
     runs array<struct<start: bigint, length: bigint, period: bigint>>, n_words bigint,
     n_dropped bigint, collapsed binary
@@ -46,7 +49,10 @@ Stretch = tuple[int, int, int]
 
 
 def collapse_runs(
-    docs: DataFrame, min_words: int = MIN_WORDS, min_repeats: int = MIN_REPEATS
+    docs: DataFrame,
+    min_words: int = MIN_WORDS,
+    min_repeats: int = MIN_REPEATS,
+    keep_layout: bool = False,
 ) -> DataFrame:
     """Find every run of repeated words, and keep only the first period of each.
 
@@ -59,6 +65,9 @@ def collapse_runs(
     replaced and others pass through, nulls included. A null or blank text has no words and
     collapses to an empty one. Texts of any length are read whole. Each row is treated alone, so
     ids, ties and repeated rows play no part, and an empty table gives an empty one.
+
+    With ``keep_layout``, a dropped word takes only the white space before it along. All other white
+    space stays, so a text without a run, even a blank one, comes back byte for byte.
     """
     if min_repeats < MIN_REPEATS:
         raise ValueError(f"minimizers are sure to find only runs of {MIN_REPEATS} periods or more")
@@ -79,13 +88,18 @@ def collapse_runs(
         np.add.at(depth, end - text, -1)
         is_kept = np.cumsum(depth[:-1]) == 0
         kept = to_lists(offsets_of(is_kept)[words.offsets], spellings.filter(is_kept))
+        if keep_layout:
+            masks = np.split(is_kept, words.offsets[1:-1])
+            remaining = pa.array(map(_in_layout, texts, masks), pa.binary())
+        else:
+            remaining = pc.binary_join(kept, pa.scalar(b" "))
         origin = text + words.offsets[text]
         runs = to_struct(start=start - origin, length=end - start, period=period)
         return to_struct(
             runs=to_lists(first_runs, runs),
             n_words=np.diff(words.offsets),
             n_dropped=np.diff(words.offsets) - kept.value_lengths().to_numpy(),
-            collapsed=pc.binary_join(kept, pa.scalar(b" ")),
+            collapsed=remaining,
         )
 
     collapsed = annotate(docs, collapse, _RESULT)
@@ -110,6 +124,13 @@ def find_runs(names: np.ndarray, longest: int, min_words: int, min_repeats: int)
     return np.array(runs, np.int64).reshape(-1, 3).T[[0, 2, 1]]
 
 
+def _in_layout(text: bytes, is_kept: np.ndarray) -> bytes:
+    if is_kept.all():
+        return text
+    body = text.rstrip()
+    return b"".join(compress(_SPACED_WORD.findall(body), is_kept)) + text[len(body) :]
+
+
 def _lag_scan(names: np.ndarray, lag: int, min_repeats: int) -> Iterator[Stretch]:
     matches = np.concatenate([[False], names[lag:] == names[:-lag], [False]])
     edges = np.flatnonzero(matches[1:] != matches[:-1])

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import random
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -54,6 +55,7 @@ _BATCH_PASSAGES = 32
 _BATCH_WINDOWS = 1000
 _PASSAGES_PER_TEXT = 2
 _BLOCK_BYTES = 1 << 20
+_TALLIES = ("labelled", "found", "exact")
 
 
 def label_by_patterns(docs: DataFrame) -> DataFrame:
@@ -131,6 +133,31 @@ class PiiTagger:
 
         return annotate(docs, tag_block, f"base_spans {SPANS}, spans {SPANS}", _BLOCK_BYTES)
 
+    def evaluate(self, labelled: DataFrame) -> DataFrame:
+        """Per ``kind``, how the network alone does on documents with ``text`` and ``spans``.
+
+        Of the spans that are ``labelled`` and those ``found``, the ``exact`` ones agree in kind,
+        start and end. ``precision`` and ``recall`` are null where there is nothing to divide by.
+        Labels are read as in ``fit``, but every row counts. An empty table gives an empty one.
+        """
+
+        def tally(batches: Batches) -> Batches:
+            for batch in batches:
+                labels, counts = iter(batch["spans"].to_pylist()), [Counter() for _ in _TALLIES]
+                for block in Texts.of(batch["text"]).blocks(_BLOCK_BYTES):
+                    for found, own in zip(self.find(block.strings()), labels):
+                        wanted = {Span(**span) for span in own or ()}
+                        for count, spans in zip(counts, (wanted, found, wanted & set(found))):
+                            count.update(span.kind for span in spans)
+                columns = [[count[kind] for kind in self.kinds] for count in counts]
+                yield pa.record_batch([self.kinds, *columns], names=["kind", *_TALLIES])
+
+        schema = "kind string, " + ", ".join(f"{name} bigint" for name in _TALLIES)
+        tallies = map_batches(_usable_labels(labelled, self.kinds), tally, schema)
+        totals = tallies.groupBy("kind").agg(*[F.sum(name).alias(name) for name in _TALLIES])
+        shares = {"precision": "found", "recall": "labelled"}
+        return totals.withColumns({name: F.try_divide("exact", of) for name, of in shares.items()})
+
 
 def redact(tagged: DataFrame) -> DataFrame:
     """Replace each of the sorted ``spans`` in ``text`` by its kind, as in ``[EMAIL]``.
@@ -162,6 +189,12 @@ def _with_added(base: list[Span], found: list[Span]) -> list[Span]:
     return sorted(base + added, key=lambda span: span.start)
 
 
+def _usable_labels(labelled: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    usable = F.filter("spans", lambda s: s["kind"].isin(*kinds) & (s["start"] < s["end"]))
+    spans = F.transform(usable, lambda span: F.struct(*[span[name] for name in Span._fields]))
+    return labelled.select(text_bytes(), spans.cast(SPANS).alias("spans"))
+
+
 def _sample(labelled: DataFrame, kinds: tuple[str, ...], max_examples: int) -> list[list[Passage]]:
     """Passages without a span and passages with one, up to half of ``max_examples`` each."""
 
@@ -174,10 +207,8 @@ def _sample(labelled: DataFrame, kinds: tuple[str, ...], max_examples: int) -> l
             marks = pa.array([cut.spans for cut in cuts], _ARROW_SPANS)
             yield pa.record_batch({"text": texts, "spans": marks})
 
-    usable = F.filter("spans", lambda s: s["kind"].isin(*kinds) & (s["start"] < s["end"]))
-    spans = F.transform(usable, lambda span: F.struct(*[span[name] for name in Span._fields]))
     chosen = labelled.where(drawn(min(1.0, 2 * max_examples / max(labelled.count(), 1)), "pii"))
-    chosen = chosen.select(text_bytes(), spans.cast(SPANS).alias("spans"))
+    chosen = _usable_labels(chosen, kinds)
     with scratch(labelled.sparkSession) as save:
         cuts = save(map_batches(chosen, cut_passages, f"text string, spans {SPANS}").distinct())
         halves = (

@@ -55,6 +55,13 @@ def test_runs_never_cross_documents_and_may_be_very_long(spark):
     assert result.select("n_words", "n_dropped").collect()[2] == (7, 5)
 
 
+def test_the_layout_can_be_kept(spark):
+    texts = ["  Title\n\n" + "go\ton\n" * 9 + "\nThe  end. \n", "é " * 7, " \n", None, LONG_TEXT]
+    result = collapse_runs(documents(spark, texts).coalesce(1), keep_layout=True)
+    wanted = ["  Title\n\ngo\ton\n\nThe  end. \n", "é ", " \n", "", LONG_TEXT]
+    assert [row.collapsed for row in result.collect()] == wanted
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     result = collapse_runs(docs)

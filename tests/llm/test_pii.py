@@ -107,6 +107,20 @@ def test_pattern_spans_stay_and_redaction_masks_all(spark, tagger, tmp_path):
     assert masked == ["\U0001f600 bace [EMAIL] difo [PHONE] guha", None]
 
 
+def test_evaluation_counts_only_exact_spans(spark, tagger):
+    text = "bace difo (202) 555-0143 guha"
+    labels = [[("phone", 10, 24)]] * 2 + [[("phone", 11, 24), None], None, [("email", 0, 4)]]
+    rows = [(text, spans) for spans in labels] + [(None, None), ("", [("other", 0, 1)])]
+    labelled = with_clashing_columns(spark.createDataFrame(rows, f"text string, spans {SPANS}"))
+    assert bag(tagger.evaluate(labelled)) == [
+        ("card", 0, 0, 0, None, None),
+        ("email", 1, 0, 0, None, 0.0),
+        ("ip", 0, 0, 0, None, None),
+        ("phone", 3, 5, 2, 2 / 5, 2 / 3),
+    ]
+    assert bag(tagger.evaluate(labelled.limit(0))) == []
+
+
 def test_other_kinds_are_learned_from_labelled_spans(spark):
     def example(number):
         lead, badge = prose(number, 8) + " ", f"ID-{number * 7919 % 10**5:05d}"
