@@ -8,6 +8,7 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 import numpy as np
@@ -32,6 +33,7 @@ _PACKAGE = Path(__file__).parents[1]
 _SUPPLIED: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 _CLEANUP_USERS: weakref.WeakKeyDictionary[SparkSession, list[str]] = weakref.WeakKeyDictionary()
 _CLEANUP_LOCK = threading.Lock()
+_STAGING_AREA: ContextVar[str | None] = ContextVar("staging_area", default=None)
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -67,6 +69,8 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
 
 def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` to shared storage, where they outlive any executor, and read them back."""
+    if path is None and (area := _STAGING_AREA.get()):
+        path = f"{area}/{unique_name('stage-')}"
     with _freeing_shuffles(rows.sparkSession):
         return materialize(rows, path)
 
@@ -78,6 +82,20 @@ def scratch(spark: SparkSession) -> Iterator[Stage]:
         yield lambda rows: stage(rows, f"{folder}/{unique_name('stage-')}")
 
 
+@contextmanager
+def staging_area(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block all tables that operators stage in it on this thread.
+
+    Their results and fitted models read those tables, so write or save them inside the block.
+    """
+    with Files(spark, shared_folder(spark)).temporary_folder() as folder:
+        outer = _STAGING_AREA.set(folder)
+        try:
+            yield
+        finally:
+            _STAGING_AREA.reset(outer)
+
+
 def parts_for(count: int, per_part: int) -> int:
     """How many parts hold ``count`` things; one at least."""
     return max(1, -(-count // per_part))

@@ -13,7 +13,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from erstwhile.llm.arrays import whole_groups
-from erstwhile.llm.cluster import scratch
+from erstwhile.llm.cluster import scratch, stage, staging_area
 from erstwhile.llm.components import connected_components
 from erstwhile.llm.logistic import Ftrl, fit_temperature, softmax
 from erstwhile.llm.texts import ALPHANUMERIC, NON_SPACE, Texts
@@ -62,6 +62,18 @@ def test_scratch_tables_are_removed(spark):
     assert not file.parent.parent.exists()
 
 
+def test_a_staging_area_removes_only_the_tables_that_were_given_no_place(spark, tmp_path):
+    def file_of(table):
+        return Path(urlparse(table.inputFiles()[0]).path)
+
+    with staging_area(spark):
+        files = [file_of(stage(spark.range(3), path)) for path in (None, f"{tmp_path}/named")]
+        assert files[0].exists()
+    files.append(file_of(stage(spark.range(3))))
+    assert [file.exists() for file in files] == [False, True, True]
+    assert not files[0].parent.parent.exists()
+
+
 def test_the_l1_penalty_drops_a_feature_that_tells_nothing(spark):
     rows = [([label, 2], [1.0, 1.0], [1.0 - label, float(label)]) for label in (0, 1) * 8]
     schema = "terms array<int>, weights array<float>, target array<float>"
