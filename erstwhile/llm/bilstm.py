@@ -17,9 +17,9 @@ import numpy as np
 
 from erstwhile.llm import crf
 
-_LEARNING_RATE = 0.02
+_LEARNING_RATE = 0.01
 _MOMENTUM, _SQUARE_DECAY = 0.9, 0.99
-_MAX_GRADIENT_NORM = 5.0
+_MAX_GRADIENT_NORM = 1.0
 _STEPS_AT_ONCE = 8
 
 

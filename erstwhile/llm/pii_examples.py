@@ -38,6 +38,7 @@ HARMLESS_SHAPES = (
     "$#,###.##", "#,###,###", "####-##-##", "##.##.####", "##/##/####", "##:##:##", "####-####",
     "(####)", "+##", "## ###", "~, ~, ~", "#.######", "@W", "W.T", "www.W.T/W", "W.W(W)", "[W]",
     "(W)", "W_W", "W#", 'W = "' + "^" * 40 + '"', "^" * 32, "^^^^^^^^-^^^^-^^^^-^^^^-" + "^" * 12,
+    "www.W.T", "W.W.T", "https://W.T/W/W", "http://www.W.T/W?W=##",
 )
 _DOMAINS = ("com", "org", "net", "edu", "io", "de", "fr", "es", "co.uk")
 _SURROUNDINGS = (("", "."), ("", ","), ("", "!!"), ("(", ")"), ("<", ">"), ('"', '"'))
