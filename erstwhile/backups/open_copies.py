@@ -134,6 +134,11 @@ class TransactionBackups(TableExports):
         pending = self.read(snapshot.name, PENDING)
         return transactions.rewound(table, pending), pending
 
+    def state_after(self, snapshot: Export, records: DataFrame, at: datetime) -> VersionedTable:
+        """The table as committed before ``at``, replaying only what follows a full or diff."""
+        table, pending = self.reopened(snapshot)
+        return transactions.committed_state(table, _following(snapshot, records), at, pending)
+
     def _position(
         self, table: VersionedTable, at: datetime, records: DataFrame | None
     ) -> dict[str, Any]:

@@ -4,6 +4,9 @@ A log holds each change at the time it was made and each commit at the time of t
 transaction may span backups or never end. A change is settled when it has committed and no earlier
 change to its key is still open. All others are pending: a committed one must wait for the open one
 before it, which would end up in the middle of the key's history.
+
+What is open is worked out from ids and times alone, and whole changes are then filtered where they
+lie. Records are therefore read several times, which should be cheap.
 """
 
 from __future__ import annotations
@@ -31,7 +34,7 @@ from erstwhile.errors import BackupError
 from erstwhile.functions.logic import holds
 from erstwhile.functions.time import instant, is_closed
 from erstwhile.operators.feed import apply_changes, deletions
-from erstwhile.operators.joins import splittable_join
+from erstwhile.operators.joins import sparse_join, splittable_join
 from erstwhile.operators.rows import distinct_rows, some_rows, union_all
 from erstwhile.sources.workspace import checkpoint
 from erstwhile.table import VersionedTable
@@ -74,10 +77,15 @@ def commit_records(records: DataFrame) -> DataFrame:
     return ends.select(TXN_ID, F.col(CHANGED_AT).alias(COMMITTED_AT), CHANGE_COUNT)
 
 
-def committed_state(table: VersionedTable, records: DataFrame, at: datetime) -> VersionedTable:
-    """The table as a reader sees it at ``at``: with the transactions committed before then."""
-    changes = _with_commits(None, records.where(F.col(CHANGED_AT) < instant(at)))
-    return rolled_forward(table, checkpoint(changes.where(IS_COMMITTED)))
+def committed_state(
+    table: VersionedTable, records: DataFrame, at: datetime, pending: DataFrame | None = None
+) -> VersionedTable:
+    """The table as a reader sees it at ``at``: with the transactions committed before then.
+
+    If the ``records`` begin in the middle of the log, pass the changes that were ``pending`` there.
+    """
+    changes, _ = _with_commits(pending, records.where(F.col(CHANGED_AT) < instant(at)))
+    return rolled_forward(table, changes.where(IS_COMMITTED))
 
 
 def settle(pending: DataFrame | None, records: DataFrame, key: Sequence[str]) -> Settlement:
@@ -85,10 +93,11 @@ def settle(pending: DataFrame | None, records: DataFrame, key: Sequence[str]) ->
 
     Refused if a transaction commits of which a change is missing or there twice.
     """
-    changes = checkpoint(_with_commits(pending, records))
-    _require_whole(changes, records)
+    changes, torn = _with_commits(pending, records)
+    if found := some_rows(torn):
+        raise BackupError(f"the backups do not hold all of transaction {found[0][0].asDict()}")
     barriers = changes.where(~F.col(IS_COMMITTED)).groupBy(*key).agg(_earliest())
-    changes = checkpoint(splittable_join(changes, barriers, key, "left"))
+    changes = sparse_join(changes, checkpoint(barriers), key)
     must_wait = holds(F.col(CHANGED_AT) >= F.col(_BARRIER))
     return Settlement(*(changes.where(part).drop(_BARRIER) for part in (~must_wait, must_wait)))
 
@@ -102,29 +111,25 @@ def rewound(table: VersionedTable, pending: DataFrame) -> VersionedTable:
     """A committed state without the committed changes that are ``pending``, to be applied again.
 
     For their keys, the versions that began since the first pending change go, and the one that
-    has ended since is current again. Only versions that reach into that time are shuffled.
+    has ended since is current again. The versions of other keys stay where they are.
     """
     barriers = pending.groupBy(*table.key).agg(_earliest(), F.bool_or(IS_COMMITTED).alias("_any"))
     barriers = checkpoint(barriers.where("_any").drop("_any"))
-    earliest = barriers.agg(F.min(_BARRIER)).first()[0]
-    if earliest is None:
+    if barriers.isEmpty():
         return table
 
-    def since(bound: str, barrier: Column) -> Column:
-        return holds(is_closed(bound) & (F.col(bound) >= barrier))
+    def since(bound: str) -> Column:
+        return holds(is_closed(bound) & (F.col(bound) >= F.col(_BARRIER)))
 
-    versions = table.versions()
-    is_recent = since(VALID_FROM, instant(earliest)) | since(VALID_TO, instant(earliest))
-    recent = splittable_join(versions.where(is_recent), barriers, table.key, "left")
-    reopens = since(VALID_TO, F.col(_BARRIER))
-    recent = recent.where(~since(VALID_FROM, F.col(_BARRIER))).withColumns(
+    versions, reopens = sparse_join(table.versions(), barriers, table.key), since(VALID_TO)
+    versions = versions.where(~since(VALID_FROM)).withColumns(
         {
             VALID_TO: F.when(reopens, table.spec.open_end).otherwise(F.col(VALID_TO)),
             IS_CURRENT: F.col(IS_CURRENT) | reopens,
         }
     )
-    recent = checkpoint(recent.drop(_BARRIER))
-    return table.with_versions(versions.where(~is_recent).unionByName(recent))
+    table = table.with_versions(versions)
+    return table.with_current(checkpoint(table.current))
 
 
 def unfinished(pending: DataFrame) -> DataFrame:
@@ -133,24 +138,28 @@ def unfinished(pending: DataFrame) -> DataFrame:
     return counted.select(f"{_TRANSACTION}.*", F.col("count").alias("changes"))
 
 
-def _with_commits(pending: DataFrame | None, records: DataFrame) -> DataFrame:
-    """The pending and the newly logged changes, with whether each ``is_committed`` by now."""
+def _with_commits(pending: DataFrame | None, records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pending and the newly logged changes, with whether each ``is_committed`` by now.
+
+    Also returns the transactions that commit with more or fewer changes than they promise.
+    """
     is_commit = F.col(OP) == COMMIT
     changes = records.where(~is_commit).drop(CHANGE_COUNT).withColumn(IS_COMMITTED, F.lit(False))
     if pending is not None:
         changes = changes.unionByName(pending)
-    commits = records.where(is_commit).select(_transaction(), is_commit.alias("_ends"))
-    joined = splittable_join(changes.select("*", _transaction()), commits, [_TRANSACTION], "left")
-    is_committed = F.coalesce("_ends", IS_COMMITTED)
-    return joined.withColumn(IS_COMMITTED, is_committed).drop(_TRANSACTION, "_ends")
-
-
-def _require_whole(changes: DataFrame, records: DataFrame) -> None:
-    promised = records.where(F.col(OP) == COMMIT).select(_transaction(), CHANGE_COUNT)
-    tallied = union_all([promised, changes.select(_transaction())]).groupBy(_TRANSACTION)
-    missing = F.max(CHANGE_COUNT) - F.count_if(F.col(CHANGE_COUNT).isNull())
-    if torn := some_rows(tallied.agg(missing.alias("missing")).where("missing != 0")):
-        raise BackupError(f"the backups do not hold all of transaction {torn[0][0].asDict()}")
+    commits = records.where(is_commit).select(_transaction(), CHANGE_COUNT)
+    entries = union_all([commits, changes.select(_transaction(), IS_COMMITTED)])
+    entries = entries.select(f"{_TRANSACTION}.*", CHANGE_COUNT, IS_COMMITTED)
+    ends = F.count_if(F.col(IS_COMMITTED).isNull())
+    tallied = entries.groupBy(TXN_ID, CHANGE_SEQ).agg(
+        ((ends == 0) & ~F.bool_and(IS_COMMITTED)).alias("_open"),
+        (F.max(CHANGE_COUNT) != F.count(IS_COMMITTED) * ends).alias("_torn"),
+    )
+    unusual = checkpoint(tallied.where("_open or _torn").select(_transaction(), "_open", "_torn"))
+    running = unusual.where("_open").drop("_torn")
+    joined = sparse_join(changes.select("*", _transaction()), running, [_TRANSACTION])
+    joined = joined.withColumn(IS_COMMITTED, F.col(IS_COMMITTED) | F.col("_open").isNull())
+    return joined.drop(_TRANSACTION, "_open"), unusual.where("_torn").select(_TRANSACTION)
 
 
 def _earliest() -> Column:

@@ -16,12 +16,7 @@ from pyspark.sql import functions as F
 from erstwhile.backups.chain import ExportChain
 from erstwhile.backups.open_copies import OpenCopy, TransactionBackups
 from erstwhile.backups.tables import TableBackups
-from erstwhile.backups.transactions import (
-    CHANGE_COUNT,
-    COMMITTED_AT,
-    committed_state,
-    transaction_log,
-)
+from erstwhile.backups.transactions import CHANGE_COUNT, COMMITTED_AT, transaction_log
 from erstwhile.columns import IS_CURRENT, PERIOD, VALID_FROM, VALID_TO
 from erstwhile.errors import BackupError
 from erstwhile.functions.time import instant, shift, to_utc
@@ -305,14 +300,14 @@ def _back_up_online(
 ) -> None:
     """Take ``full1`` of the employees, and then the scheduled backups while the feed is written."""
     table = read_versioned(backups.spark, data_dir, "employee")
-    backups.take_full("full1", table, FULL_TIME)
+    snapshot = backups.take_full("full1", table, FULL_TIME)
     records = materialize(transaction_log(table, usable_employee_changes(backups.spark, data_dir)))
     for name, kind, at in schedule:
         if kind == LOG:
             backups.take_log(name, records, at)
         else:
             take = backups.take_full if kind == FULL else backups.take_diff
-            take(name, committed_state(table, records, at), at, records=records)
+            snapshot = take(name, backups.state_after(snapshot, records, at), at, records=records)
 
 
 def _restored(

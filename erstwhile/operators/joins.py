@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erstwhile.operators.hot_keys import HotKeys, slice_rows
-from erstwhile.operators.rows import union_labelled
+from erstwhile.operators.rows import union_all, union_labelled
+from erstwhile.operators.sieves import Sieve
 from erstwhile.sources.workspace import checkpoint
 
 PLAIN_JOIN_ROWS_SETTING = "spark.erstwhile.plainJoinRows"
@@ -70,12 +71,23 @@ def splittable_join(
     the usual case, silently prevents it. Adding the key's hash to the join columns gives the
     join shuffles of its own, and shows Spark the true size of ``right`` in time to broadcast it.
     """
-    common_types = left.select(*keys).union(right.select(*keys)).schema
-    key_hash = F.xxhash64(*[F.col(field.name).cast(field.dataType) for field in common_types])
+    key_hash = _key_hash(left, right, keys)
     left, right = (side.withColumn(_KEY_HASH, key_hash) for side in (left, right))
     return left.join(right, [*keys, _KEY_HASH], how).drop(_KEY_HASH)
 
 
+def sparse_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join in which few rows of ``left`` have a partner, and the others stay where they are.
+
+    A narrow ``right`` is counted and broadcast. If it has too many rows for that, a ``Sieve`` of
+    its keys picks the rows to shuffle. Both sides are read again, which should be cheap.
+    """
+    if right.count() <= MAX_BROADCAST_KEYS:
+        return left.join(F.broadcast(right), list(keys), "left")
+    caught, others = Sieve.of(right, _key_hash(left, right, keys)).split(left)
+    return union_all([checkpoint(splittable_join(caught, right, keys, "left")), others])
+
+
 def overlap_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], left_span: Span, right_span: Span
 ) -> DataFrame:
@@ -109,6 +121,12 @@ def overlap_join(
     return overlapping.drop("_left", "_right", *_CELL)
 
 
+def _key_hash(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash on which the sides agree, also where the types of their keys differ."""
+    common_types = left.select(*keys).union(right.select(*keys)).schema
+    return F.xxhash64(*[F.col(field.name).cast(field.dataType) for field in common_types])
+
+
 def _with_span(rows: DataFrame, keys: Sequence[str], span: Span, side: str) -> DataFrame:
     """Add the span's ends and its level: that of the finest grid where it takes 5 cells at most."""
     low = F.least(*span)

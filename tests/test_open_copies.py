@@ -159,6 +159,12 @@ def test_a_stopped_copy_can_be_read_and_moved_on_through_the_same_log(spark, onl
     assert parts(copy.committed()) == parts(copy.recover()) == parts(copy.committed()) == RECOVERED
 
 
+@pytest.mark.parametrize("snapshot", ["full1", "full2", "diff"])
+def test_the_committed_state_follows_from_any_snapshot(spark, online, snapshot):
+    records = log_of(spark, item_table(spark, CURRENT), FEED)
+    assert parts(online.state_after(online.exports[snapshot], records, day(14))) == RECOVERED
+
+
 def test_a_snapshot_neither_passes_the_stop_nor_follows_part_of_a_log(spark, online):
     copy = OpenCopy(TableStore(spark), online)
     with pytest.raises(BackupError, match="past it"):
