@@ -36,6 +36,7 @@ from erstwhile.functions.time import instant, is_closed
 from erstwhile.operators.feed import apply_changes, deletions
 from erstwhile.operators.joins import sparse_join, splittable_join
 from erstwhile.operators.rows import distinct_rows, some_rows, union_all
+from erstwhile.operators.sieves import Sieve
 from erstwhile.sources.workspace import checkpoint
 from erstwhile.table import VersionedTable
 
@@ -60,15 +61,25 @@ def transaction_log(table: VersionedTable, changes: DataFrame) -> DataFrame:
     A transaction commits when its last change has been made and received; a change without a
     ``txn_id`` is one of its own. A commit record has that time in ``changed_at``, and the number
     of the transaction's changes in ``change_count``.
+
+    Only changes that may be repeated or outdated are shuffled whole. The others are not copied:
+    the result reads them from the feed, which should be stored and must not change.
     """
     bounds = [F.when(is_closed(bound), F.col(bound)) for bound in PERIOD]
     known = table.versions().groupBy(*table.key).agg(F.max(F.greatest(*bounds)).alias("_known"))
-    dated = splittable_join(distinct_rows(changes), known, table.key, "left")
-    new = checkpoint(dated.where(~holds(F.col(CHANGED_AT) <= F.col("_known"))).drop("_known"))
+    known, is_known = checkpoint(known), holds(F.col(CHANGED_AT) <= F.col("_known"))
+    early = changes.where(F.col(CHANGED_AT) <= known.agg(F.max("_known")).scalar())
+    outdated = splittable_join(early.select(*table.key, CHANGED_AT, CHANGE_SEQ), known, table.key)
+    repeated = changes.groupBy(CHANGE_SEQ).count().where(F.col("count") > 1)
+    doubtful = union_all(rows.select(CHANGE_SEQ) for rows in (outdated.where(is_known), repeated))
+    caught, sound = Sieve.of(doubtful, F.xxhash64(CHANGE_SEQ)).split(changes)
+    dated = splittable_join(distinct_rows(caught), known, table.key, "left")
+    new = checkpoint(dated.where(~is_known).drop("_known")).unionByName(sound)
+
     committed_at = F.max(F.greatest(CHANGED_AT, RECEIVED_AT)).alias(CHANGED_AT)
     commits = new.groupBy(_transaction()).agg(committed_at, F.count("*").alias(CHANGE_COUNT))
     commits = commits.select(f"{_TRANSACTION}.*", CHANGED_AT, CHANGE_COUNT, F.lit(COMMIT).alias(OP))
-    return union_all([new, commits])
+    return union_all([new, checkpoint(commits)])
 
 
 def commit_records(records: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ from erstwhile.operators.versioning import switch_off, switch_on
 from erstwhile.plans.rules import DIFF, FULL, LOG
 from erstwhile.sources.table_store import TableStore
 from erstwhile.sources.tables import read_versioned
-from erstwhile.sources.workspace import concurrently, materialize, output_folder
+from erstwhile.sources.workspace import concurrently, output_folder
 
 RESTORE_PLANS = {"full_only": "full", "with_diff": "full,diff", "all_logs": "full,log1,log2"}
 SCHEMA_PLANS = {"full_only": "full", "first_log": "full,log1", "with_diff": "full,diff,log2"}
@@ -254,7 +254,7 @@ def open_restore_recovery(
     backups = TransactionBackups(spark, backup_dir or f"{output_dir}/backups")
     table = read_versioned(spark, data_dir, "employee")
     backups.take_full("full", table, FULL_TIME)
-    records = materialize(transaction_log(table, usable_employee_changes(spark, data_dir)))
+    records = transaction_log(table, usable_employee_changes(spark, data_dir))
     for name, at in LOG_TIMES.items():
         backups.take_log(name, records, at)
 
@@ -301,7 +301,7 @@ def _back_up_online(
     """Take ``full1`` of the employees, and then the scheduled backups while the feed is written."""
     table = read_versioned(backups.spark, data_dir, "employee")
     snapshot = backups.take_full("full1", table, FULL_TIME)
-    records = materialize(transaction_log(table, usable_employee_changes(backups.spark, data_dir)))
+    records = transaction_log(table, usable_employee_changes(backups.spark, data_dir))
     for name, kind, at in schedule:
         if kind == LOG:
             backups.take_log(name, records, at)

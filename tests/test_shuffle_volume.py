@@ -112,3 +112,15 @@ def test_an_overfull_sieve_changes_no_join(session, monkeypatch):
     left = frame(session, [(key, 0) for key in (None, 3, *range(900))], "k int, l int")
     right = frame(session, [(key, 1) for key in (None, 3, *range(0, 900, 3))], "k long, r int")
     assert bag(joins.sparse_join(left, right, ["k"])) == bag(left.join(right, "k", "left"))
+
+
+def test_logging_shuffles_only_repeated_and_outdated_changes(table, feed):
+    outdated = feed.where("id = 5").withColumns({"change_seq": F.lit(-1), "changed_at": on(1)})
+    unnumbered = feed.where("id IN (6, 7)").withColumn("change_seq", F.lit(None))
+    sound = feed.union(unnumbered)
+    delivered = sound.union(outdated).union(sound.where("id IN (4, 6)"))
+    with shuffling_under(LITTLE):
+        records = transactions.transaction_log(table, delivered)
+        assert bag(records.where("op != 'C'").select(*feed.columns)) == bag(sound)
+    counts = transactions.commit_records(records).select("change_count")
+    assert bag(counts) == bag([(12,)] + [(10,)] * 99)
