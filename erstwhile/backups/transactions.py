@@ -33,7 +33,7 @@ from erstwhile.columns import (
 from erstwhile.errors import BackupError
 from erstwhile.functions.logic import holds
 from erstwhile.functions.time import instant, is_closed
-from erstwhile.operators.feed import apply_changes, deletions
+from erstwhile.operators.feed import apply_changes
 from erstwhile.operators.joins import sparse_join, splittable_join
 from erstwhile.operators.rows import distinct_rows, some_rows, union_all
 from erstwhile.operators.sieves import Sieve
@@ -115,7 +115,8 @@ def settle(pending: DataFrame | None, records: DataFrame, key: Sequence[str]) ->
 
 def rolled_forward(table: VersionedTable, changes: DataFrame) -> VersionedTable:
     """Apply logged changes. They are never late, so history is not searched for deleted keys."""
-    return apply_changes(table, changes, deletions(changes, table.key).limit(0), as_given=True)[0]
+    unused = [n for n in (TXN_ID, RECEIVED_AT, IS_COMMITTED) if n not in table.schema.names]
+    return apply_changes(table, changes.drop(*unused), as_given=True, never_late=True)[0]
 
 
 def rewound(table: VersionedTable, pending: DataFrame) -> VersionedTable:

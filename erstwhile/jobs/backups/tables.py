@@ -300,8 +300,9 @@ def _back_up_online(
 ) -> None:
     """Take ``full1`` of the employees, and then the scheduled backups while the feed is written."""
     table = read_versioned(backups.spark, data_dir, "employee")
-    snapshot = backups.take_full("full1", table, FULL_TIME)
-    records = transaction_log(table, usable_employee_changes(backups.spark, data_dir))
+    seed = partial(backups.take_full, "full1", table, FULL_TIME)
+    log = partial(transaction_log, table, usable_employee_changes(backups.spark, data_dir))
+    snapshot, records = concurrently(backups.spark, [seed, log])
     for name, kind, at in schedule:
         if kind == LOG:
             backups.take_log(name, records, at)

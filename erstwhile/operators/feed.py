@@ -34,6 +34,7 @@ from erstwhile.operators.identities import remember_ids
 from erstwhile.operators.joins import MAX_BROADCAST_KEYS
 from erstwhile.operators.ordering import Ordered, highest, lowest
 from erstwhile.operators.rows import distinct_rows, latest_per_key, union_all
+from erstwhile.operators.sieves import Sieve
 from erstwhile.sources.workspace import checkpoint
 from erstwhile.spec import TableSpec
 from erstwhile.table import VersionedTable
@@ -75,6 +76,7 @@ def apply_changes(
     deleted: DataFrame | None = None,
     in_arrival_order: bool = False,
     as_given: bool = False,
+    never_late: bool = False,
 ) -> tuple[VersionedTable, DataFrame]:
     """Apply any number of changes in one shuffle; the order of the rows does not matter.
 
@@ -92,6 +94,9 @@ def apply_changes(
             on how a feed is cut into batches.
         as_given: Ignore the table's column constraints and precision. Otherwise a change must
             meet the first and its instant is cut down to the second.
+        never_late: The caller vouches that no change predates a delete of its key, as in a log.
+            Neither history nor ``deleted`` is then searched, and if the changes are few, current
+            rows that they do not touch stay out of the shuffle.
     """
     table.require_versioning("apply changes", on=True)
     given = F.col(REASON) if REASON in changes.columns else F.lit(None)
@@ -100,7 +105,10 @@ def apply_changes(
     if not as_given:
         changes = changes.withColumn(CHANGED_AT, truncate(CHANGED_AT, table.spec.precision))
     table, spared = narrowed_to_keys(table, passed(changes))
-    pasts = _pasts(table, history_ends(table) if deleted is None else deleted)
+    if never_late:
+        pasts, untouched = _live_pasts(table, passed(changes))
+    else:
+        pasts, untouched = _pasts(table, history_ends(table) if deleted is None else deleted), None
     turn = F.col(CHANGE_SEQ) if in_arrival_order else F.lit(0)
     timeline = checkpoint(_timeline(pasts, changes, table.key, turn))
 
@@ -115,6 +123,8 @@ def apply_changes(
         .where(F.col("_version").isNotNull())
         .select(*table.key, "_next_write", "_version.*")
     )
+    if untouched is not None:
+        versions = union_all([versions, untouched])
     next_write = F.col("_next_write")
     closed = versions.where(next_write > F.col(VALID_FROM)).withColumn(VALID_TO, next_write)
     table = remember_ids(table, versions)
@@ -206,12 +216,30 @@ def mark_overtaken(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     return marked.select("_change.*", holds(F.col("_newest") > F.col(CHANGE_SEQ)).alias(OVERTAKEN))
 
 
-def _pasts(table: VersionedTable, deleted: DataFrame) -> DataFrame:
-    """One row per key: ``changed_at`` of its last write, and its ``_live`` row if it has one."""
+def _live_rows(table: VersionedTable) -> DataFrame:
     live = F.struct(*table.data_columns, *PERIOD).alias("_live")
-    current = table.current.select(*table.key, F.col(VALID_FROM).alias(CHANGED_AT), live)
+    return table.current.select(*table.key, F.col(VALID_FROM).alias(CHANGED_AT), live)
+
+
+def _live_pasts(table: VersionedTable, changes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """``_pasts`` from current rows alone, and any rows left out because no change touches them.
+
+    The rows need grouping only if a key repeats.
+    """
+    copies = table.current.groupBy(*table.key).agg(F.count("*").alias("_rows"))
+    keys, rows = copies.agg(F.count("*"), F.zeroifnull(F.sum("_rows"))).first()
+    if keys < rows:
+        return _pasts(table), None
+    if changes.count() >= keys:
+        return _live_rows(table), None
+    touched, untouched = Sieve.of(changes, F.xxhash64(*table.key)).split(table.current)
+    return _live_rows(table.with_current(touched)), untouched
+
+
+def _pasts(table: VersionedTable, *deleted: DataFrame) -> DataFrame:
+    """One row per key: ``changed_at`` of its last write, and its ``_live`` row if it has one."""
     return (
-        union_all([current, deleted])
+        union_all([_live_rows(table), *deleted])
         .groupBy(*table.key)
         .agg(F.max(CHANGED_AT).alias(CHANGED_AT), F.any_value("_live", True).alias("_live"))
     )

@@ -124,3 +124,14 @@ def test_logging_shuffles_only_repeated_and_outdated_changes(table, feed):
         assert bag(records.where("op != 'C'").select(*feed.columns)) == bag(sound)
     counts = transactions.commit_records(records).select("change_count")
     assert bag(counts) == bag([(12,)] + [(10,)] * 99)
+
+
+@pytest.mark.parametrize("touched, limit", [(10, LITTLE), (ROWS, 2 * ROWS * WIDTH + LITTLE)])
+def test_rolling_forward_shuffles_only_touched_rows_and_those_once(table, feed, touched, limit):
+    with shuffling_under(limit):
+        updated = transactions.rolled_forward(table, feed.where(F.col("id") < touched))
+        versions = updated.versions().collect()
+    before = [(key, "old", 1, key >= touched) for key in range(ROWS)]
+    after = [(key, "new", 2, True) for key in range(touched)]
+    found = [(r.id, r.name.lstrip(str(r.id))[:3], r.valid_from.day, r.is_current) for r in versions]
+    assert bag(found) == bag(before + after)
