@@ -32,7 +32,6 @@ from erstwhile.operators.rows import union_all, union_labelled
 from erstwhile.plans.rules import DIFF, FULL, LOG
 from erstwhile.sources.dataset import Dataset
 from erstwhile.sources.layouts import END_PARTITION
-from erstwhile.sources.workspace import checkpoint
 from erstwhile.spec import TableSpec
 from erstwhile.table import VersionedTable
 
@@ -53,7 +52,8 @@ class _Changes(NamedTuple):
     @classmethod
     def between(cls, earlier: Export, old: DataFrame, new: DataFrame) -> _Changes:
         steps = schema_steps(old, new.schema)
-        return cls(earlier.to_seq, steps, difference(migrated(old, steps), new))
+        ending_days = [F.col(IS_CURRENT), F.col(VALID_TO).cast("date")]
+        return cls(earlier.to_seq, steps, difference(migrated(old, steps), new, ending_days))
 
 
 class TableExports(ExportChain):
@@ -83,9 +83,8 @@ class TableExports(ExportChain):
     def _diff(self, name: str, table: VersionedTable, at: datetime, **more: Any) -> Export:
         base = self.diff_base()
         changes = self._changes_since(base, table)
-        rows = checkpoint(changes.rows)
-        notes = _after(base, [changes], rows, table) | more
-        return self._export(name, DIFF, rows, at, False, base, **notes)
+        notes = _after(base, [changes], changes.rows, table) | more
+        return self._export(name, DIFF, changes.rows, at, False, base, **notes)
 
     def _changes_since(self, export: Export, table: VersionedTable) -> _Changes:
         old, known = self._versions_at(export), export.notes[_PARTITIONS]
@@ -147,7 +146,7 @@ class TableBackups(TableExports):
         for after, steps, rows in stretches:
             parts = {position: migrated(part, steps) for position, part in parts.items()}
             parts[after] = rows
-        rows = checkpoint(union_labelled(_AFTER, parts).select(_AFTER, *stretches[-1].rows.columns))
+        rows = union_labelled(_AFTER, parts).select(_AFTER, *stretches[-1].rows.columns)
         notes = _after(entries[0], stretches, rows, table)
         return self._export(name, LOG, rows, at, copy_only, entries[0], **notes)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,14 +40,14 @@ def row_crc(fields: Iterable[T.StructField]) -> Column:
     return F.crc32(F.concat_ws(SEPARATOR, *texts).cast("binary"))
 
 
-def row_hash(fields: Iterable[T.StructField]) -> Column:
-    """A 64-bit hash of ``fields`` that, unlike Spark's own, tells where the nulls are."""
+def row_hash(fields: Iterable[T.StructField], method: Callable[..., Column] = F.xxhash64) -> Column:
+    """A hash of ``fields``, by default of 64 bits, that also tells where the nulls are."""
     parts = []
     for field in fields:
         value = F.col(field.name)
         is_flat = isinstance(field.dataType, T.AtomicType)
         parts += [value.isNull(), value if is_flat else value_text(value, field.dataType)]
-    return F.xxhash64(*parts)
+    return method(*parts)
 
 
 def checksum(crc: Column) -> Column:

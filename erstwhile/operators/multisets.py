@@ -1,6 +1,8 @@
 """Differences between tables that have no key, as rows with a signed number of copies.
 
-Rows are compared by all their columns, with null equal to null and maps equal in any order.
+Rows are compared by all their columns, with null equal to null and maps equal in any order. So that
+equal rows can cancel without being shuffled, two independent hashes of the columns stand in for
+them, 96 bits in all. That guards against chance, not against rows made to collide.
 """
 
 from __future__ import annotations
@@ -10,20 +12,37 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erstwhile.functions.logic import comparable
+from erstwhile.functions.checksums import row_hash
+from erstwhile.functions.logic import any_of, comparable
 from erstwhile.operators.joins import splittable_join
 from erstwhile.operators.rows import grouped_by_value
+from erstwhile.operators.sieves import Sieve
+from erstwhile.sources.workspace import checkpoint
 
 COPIES = "_copies"
 
 _ROW = "_row"
+_HASH = "_row_hash"
+_CHECK = "_row_check"
+_REGION = "_row_region"
 _COPIES_AT_ONCE = 65_536
 
 
-def difference(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Each row of which ``new`` has more or fewer copies than ``old``, and how many more."""
+def difference(old: DataFrame, new: DataFrame, regions: Sequence[Column] = ()) -> DataFrame:
+    """Each row of which ``new`` has more or fewer copies than ``old``, and how many more.
+
+    Rows cancel by their hashes, and of the rest only those that occur more than once are shuffled.
+    Both sides are read several times; the result is cheap to read again. If changes cluster by some
+    values of a row, such as a day, pass those as ``regions``: one that is the same on both sides
+    then cancels as a whole.
+    """
     signed = new.withColumn(COPIES, F.lit(1)).unionByName(old.withColumn(COPIES, F.lit(-1)))
-    return net(signed)
+    rest = checkpoint(_uncancelled(signed, regions))
+    shared = rest.groupBy(_HASH).count().where(F.col("count") > 1)
+    caught, single = Sieve.of(shared, F.col(_HASH)).split(rest)
+    one_copy = [F.any_value(name).alias(name) for name in new.columns]
+    summed = caught.groupBy(_HASH, _CHECK).agg(*one_copy, F.sum(COPIES).alias(COPIES))
+    return checkpoint(summed.where(F.col(COPIES) != 0)).unionByName(single).drop(_HASH, _CHECK)
 
 
 def net(changes: DataFrame, also: Sequence[str] = ()) -> DataFrame:
@@ -50,3 +69,22 @@ def repeated(rows: DataFrame, times: Column) -> DataFrame:
     laps = F.explode(F.sequence(times, F.lit(1), F.lit(-_COPIES_AT_ONCE))).alias("_left")
     each = F.explode(F.sequence(F.lit(1), F.least("_left", F.lit(_COPIES_AT_ONCE)))).alias("_each")
     return rows.where(times > 0).select("*", laps).select("*", each).drop("_left", "_each")
+
+
+def _uncancelled(signed: DataFrame, regions: Sequence[Column] = ()) -> DataFrame:
+    """``signed`` with its hashes, less most rows whose copies add up to 0. Only hashes move."""
+    fields = signed.drop(COPIES).schema
+    rows = signed.withColumns({_HASH: row_hash(fields), _CHECK: row_hash(fields, F.hash)})
+    if regions:
+        halves = [F.shiftright(F.shiftleft(_HASH, bits), 32) for bits in (0, 32)]
+        rows = rows.withColumn(_REGION, F.xxhash64(*regions))
+        rows = _unbalanced(rows, _REGION, [F.col(_CHECK), *halves])
+    return _unbalanced(rows, _HASH, [F.col(_CHECK)]).drop(_REGION)
+
+
+def _unbalanced(rows: DataFrame, group: str, weights: Sequence[Column]) -> DataFrame:
+    """At least the groups in which the copies, plain or by one of the weights, do not cancel."""
+    copies = F.col(COPIES).cast("long")
+    sums = [F.sum(copies), *[F.sum(copies * weight) for weight in weights]]
+    tallied = rows.groupBy(group).agg(any_of(total != 0 for total in sums).alias("_differs"))
+    return Sieve.of(tallied.where("_differs"), F.col(group)).split(rows)[0]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from erstwhile.backups import transactions
-from erstwhile.operators import joins, sieves
+from erstwhile.operators import joins, multisets, sieves
 from erstwhile.sources.workspace import materialize
 from tests.support import bag, frame, item_table, session_with
 
@@ -135,3 +135,24 @@ def test_rolling_forward_shuffles_only_touched_rows_and_those_once(table, feed,
     after = [(key, "new", 2, True) for key in range(touched)]
     found = [(r.id, r.name.lstrip(str(r.id))[:3], r.valid_from.day, r.is_current) for r in versions]
     assert bag(found) == bag(before + after)
+
+
+def test_a_difference_does_not_shuffle_the_rows_that_cancel(table):
+    old = table.current
+    new = old.where("id != 1").union(old.where("id = 2"))
+    with shuffling_under(LITTLE):
+        changes = multisets.difference(old, new).collect()
+    assert bag((row.id, row[multisets.COPIES]) for row in changes) == bag([(1, -1), (2, 1)])
+
+
+@pytest.mark.parametrize("block_bits", [1, 19])
+def test_regions_and_overfull_sieves_change_no_difference(session, monkeypatch, block_bits):
+    monkeypatch.setattr(sieves, "_BLOCK_BITS", block_bits)
+    before = [(n % 800, "x", None) for n in range(900)] + [(None, None, None)] * 3
+    after = [(n, None, "x") if n < 400 and n % 3 else (n, "x", None) for n in range(800)]
+    old, new = (frame(session, rows, "n int, a string, b string") for rows in (before, after))
+    changes = multisets.difference(old, new, [F.expr("n div 100")])
+    expected = bag(after)
+    expected.subtract(before)
+    assert bag(changes) == bag((*row, copies) for row, copies in expected.items() if copies)
+    assert bag(multisets.patched(old, changes)) == bag(after)
