@@ -7,7 +7,7 @@ chain goes on and each point is restored with the columns that it had.
 
 Stored partitions never change, and each export notes those that history had. A diff or log of a
 saved table therefore compares only current rows, new partitions and years that were rewritten.
-Likewise a restore joins only current rows and the years of history from which rows were removed.
+Likewise a restore searches only current rows and the years of history from which rows were removed.
 """
 
 from __future__ import annotations
@@ -113,7 +113,7 @@ class TableExports(ExportChain):
         return self._versions(applied)
 
     def _versions(self, applied: Sequence[Export]) -> DataFrame:
-        """Bring everything to the last schema and add up all changes, then join the full once."""
+        """Bring everything to the last schema and add up all changes, then patch the full once."""
         parts = [self.read(self._snapshots(applied)[0].name)]
         for last, export in pairwise(applied):
             steps = [step for after, *step in export.notes.get(_STEPS, ()) if after >= last.to_seq]

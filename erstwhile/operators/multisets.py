@@ -13,15 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erstwhile.functions.checksums import row_hash
-from erstwhile.functions.logic import any_of, comparable
-from erstwhile.operators.joins import splittable_join
+from erstwhile.functions.logic import any_of
 from erstwhile.operators.rows import grouped_by_value
 from erstwhile.operators.sieves import Sieve
 from erstwhile.sources.workspace import checkpoint
 
 COPIES = "_copies"
 
-_ROW = "_row"
 _HASH = "_row_hash"
 _CHECK = "_row_check"
 _REGION = "_row_region"
@@ -53,15 +51,17 @@ def net(changes: DataFrame, also: Sequence[str] = ()) -> DataFrame:
 
 
 def patched(rows: DataFrame, changes: DataFrame) -> DataFrame:
-    """``rows`` with the copies in ``changes`` added or taken away."""
-    whole = comparable(F.struct(*rows.columns), rows.schema)
-    changes = net(changes.select(*rows.columns, COPIES))
-    sides = rows.withColumn(_ROW, whole), changes.where(F.col(COPIES) < 0).select(whole.alias(_ROW))
-    untouched, touched = (
-        splittable_join(*sides, [_ROW], how).drop(_ROW) for how in ("left_anti", "left_semi")
-    )
-    changed = net(touched.withColumn(COPIES, F.lit(1)).union(changes))
-    return untouched.union(repeated(changed, F.col(COPIES)).drop(COPIES))
+    """``rows`` with the copies in ``changes`` added or taken away.
+
+    Rows of which no copy is taken stay where they are, and those that go altogether cancel by
+    their hashes as in ``difference``. The rest is shuffled once, however often the result is read.
+    """
+    signed = rows.withColumn(COPIES, F.lit(1)).union(changes.select(*rows.columns, COPIES))
+    copies = F.col(COPIES)
+    removed = Sieve.of(signed.where(copies < 0), row_hash(signed.drop(COPIES).schema))
+    caught, others = removed.split(signed)
+    remaining = checkpoint(net(_uncancelled(caught).drop(_HASH, _CHECK)))
+    return repeated(others.union(remaining), copies).drop(COPIES)
 
 
 def repeated(rows: DataFrame, times: Column) -> DataFrame:

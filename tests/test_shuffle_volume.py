@@ -156,3 +156,13 @@ def test_regions_and_overfull_sieves_change_no_difference(session, monkeypatch,
     expected.subtract(before)
     assert bag(changes) == bag((*row, copies) for row, copies in expected.items() if copies)
     assert bag(multisets.patched(old, changes)) == bag(after)
+
+
+def test_patching_shuffles_neither_the_rows_that_stay_nor_those_that_go(table):
+    old = table.current.union(table.current.where("id = 0"))
+    gone = table.current.where("id % 2 = 0")
+    added = gone.withColumn("valid_from", on(2))
+    signs = ((gone, -1), (added, 1))
+    changes = DataFrame.union(*(rows.withColumn(multisets.COPIES, F.lit(n)) for rows, n in signs))
+    with shuffling_under(LITTLE):
+        assert bag(multisets.patched(old, changes)) == bag(old) - bag(gone) + bag(added)
